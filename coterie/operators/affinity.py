@@ -47,12 +47,11 @@ def pair_evidence(graph: Graph, pairs: DataFrame) -> DataFrame:
     """
     graph.require_single()
     edges = checkpoint(graph.edges.select("src", "dst"))
-    degrees = checkpoint(Graph(edges.frame, graph.keys).degrees)
-    asked = Graph.of(pairs, simple=True)
+    degrees = checkpoint(graph.with_edges(edges.frame).degrees)
     src_is_low = "coalesce(src_degree, 0) <= coalesce(dst_degree, 0)"
     sized = checkpoint(
-        Graph(asked.edges, asked.keys.for_table(degrees.n_rows))
-        .attach(degrees.frame, "left")
+        Graph.of(pairs, simple=True)
+        .attach(degrees, "left")
         .selectExpr(
             f"IF({src_is_low}, src, dst) AS vertex_id",
             f"IF({src_is_low}, dst, src) AS goal",
@@ -60,7 +59,7 @@ def pair_evidence(graph: Graph, pairs: DataFrame) -> DataFrame:
             "greatest(src_degree, dst_degree, 0) AS high_degree",
         )
     )
-    walks = graph.keys.for_table(sized.n_rows).join(
+    walks = graph.ends.for_table(sized.n_rows).join(
         both_directions(edges.frame), sized.frame.select("vertex_id", "goal"), ["vertex_id"]
     )
     last_steps = walks.selectExpr("*", "least(neighbor_id, goal) AS src", "greatest(neighbor_id, goal) AS dst")

@@ -53,7 +53,7 @@ def pivot_label_updates(snapshot: Graph, changes: DataFrame, seed: int = 0) -> D
     last = checkpoint(last_changes(changes))
     touched = checkpoint(vertices(last.frame))
     live = live_edges(snapshot.edges, last.frame)
-    keys = snapshot.keys.plus(KeyProfile.of(last.frame, "src", "dst", n_rows=last.n_rows))
+    keys = snapshot.ends.plus(KeyProfile.of(last, "src", "dst"))
     arcs = keys.for_table(touched.n_rows).join(both_directions(live), touched.frame, ["vertex_id"], "left_semi")
     return (
         stack([arcs.selectExpr("vertex_id", f"{rank(seed, 'neighbor_id')} AS neighbor"), touched.frame])
@@ -82,9 +82,8 @@ def daily_cost_history(snapshot: Graph, changes: DataFrame, clustering: DataFram
     )
     was_live = "lag(live, 1, false) OVER (PARTITION BY src, dst ORDER BY change_day)"
     switches = states.selectExpr("change_day", "src", "dst", f"int(live) - int({was_live}) AS step")
-    keys = snapshot.keys.plus(KeyProfile.of(changes, "src", "dst")).for_table(clustering.count())
     steps = (
-        Graph(switches, keys)
+        Graph(switches, snapshot.ends.plus(KeyProfile.of(changes, "src", "dst")), table_rows=clustering.count())
         .attach(clustering, "left")
         .selectExpr("change_day", "step", "IF(src_cluster_id = dst_cluster_id, step, 0) AS inside_step")
     )

@@ -29,17 +29,16 @@ def connected_components(graph: Graph, last_step_edges: int = LAST_STEP_EDGES) -
     (Bögeholz, Brand and Todor 2020), so even a long chain takes O(log n) steps.
     """
     graph.require_single()
-    arcs = graph.keys.partition(both_directions(graph.edges), ["vertex_id"])
     steps = []
     while True:
+        arcs = graph.ends.partition(both_directions(graph.edges), ["vertex_id"])
         steps.append(checkpoint(_local_roots(arcs, seed=len(steps))))
-        between_roots = graph.attach(steps[-1].frame).selectExpr("src_root AS src", "dst_root AS dst")
+        between_roots = graph.attach(steps[-1]).selectExpr("src_root AS src", "dst_root AS dst")
         contracted = checkpoint(canonical_edges(between_roots, simple=True))
         log.debug("contraction %d leaves %d edges", len(steps), contracted.n_rows)
         if contracted.n_rows <= last_step_edges:
             break
         graph = Graph.of(contracted)
-        arcs = graph.keys.partition(both_directions(graph.edges), ["vertex_id"])
     if contracted.n_rows:
         steps.append(checkpoint(_local_roots(both_directions(contracted.frame).coalesce(1), seed=len(steps))))
 

@@ -11,7 +11,10 @@ from pyspark.sql.functions import expr
 
 from coterie.operators import edges as edge_tables
 from coterie.operators.joins import SALT, KeyProfile
-from coterie.sources.checkpoints import Checkpoint
+from coterie.sources.checkpoints import Checkpoint, checkpoint
+
+# The width of a vertex table that holds ten trials.
+WIDE_TABLE_COLUMNS = 12
 
 
 class GraphSize(NamedTuple):
@@ -19,6 +22,14 @@ class GraphSize(NamedTuple):
     n_edges: int
 
 
+class ArcCache(NamedTuple):
+    """Persisted arcs, the end that they are partitioned by, and the size of their graph."""
+
+    arcs: DataFrame
+    end: str
+    size: GraphSize
+
+
 @dataclass(frozen=True)
 class Graph:
     """Edges ``(src, dst)`` with ``src <= dst``, and what is known about their size and their hubs.
@@ -28,37 +39,42 @@ class Graph:
     shuffle in which the edges of every hub are split.
 
     Attributes:
+        ends: the profile of the edges' ends.
         by: columns that tell apart several graphs held in one table, which are then processed together.
         per: further columns that tell apart several vertex tables of one graph; see :meth:`for_solutions`.
+        table_rows: a bound on the rows of the vertex tables, if it is not the number of vertices.
     """
 
     edges: DataFrame
-    keys: KeyProfile
+    ends: KeyProfile
     by: tuple[str, ...] = ()
     per: tuple[str, ...] = ()
-    cached_arcs: DataFrame | None = None
-    cached_size: GraphSize | None = None
+    table_rows: int | None = None
+    known_vertices: Checkpoint | None = None
+    cache: ArcCache | None = None
 
     @classmethod
     def of(cls, rows: DataFrame | Checkpoint, simple: bool = False, by: Sequence[str] = ()) -> Self:
         """The graph of the rows without a null end. Repeats and loops count unless ``simple`` is set."""
-        frame, n_rows = (rows.frame, rows.n_rows) if isinstance(rows, Checkpoint) else (rows, None)
-        keys = KeyProfile.of(frame, "src", "dst", n_rows=n_rows)
-        if simple:
-            frame = frame.select(*by, "src", "dst")
-        return cls(edge_tables.canonical_edges(frame, simple), keys, tuple(by))
+        frame = rows.frame if isinstance(rows, Checkpoint) else rows
+        edges = edge_tables.canonical_edges(frame.select(*by, "src", "dst") if simple else frame, simple)
+        return cls(edges, KeyProfile.of(rows, "src", "dst"), tuple(by))
 
-    def for_solutions(self, per: Sequence[str], n_rows: int) -> Self:
-        """This graph, for vertex tables of at most ``n_rows`` rows that hold one solution per ``per``."""
-        return replace(self, per=tuple(per), keys=self.keys.for_table(n_rows))
+    def with_edges(self, edges: DataFrame) -> Self:
+        """The graph of some of these edges, which needs no profile of its own."""
+        return replace(self, edges=edges, known_vertices=None, cache=None)
 
-    def for_table(self, table: DataFrame) -> Self:
-        """This graph, for joins to a stored table that may list any number of non-vertices."""
-        return replace(self, keys=self.keys.for_table(max(self.keys.table_rows, table.count())))
+    def with_vertices(self, table: Checkpoint) -> Self:
+        """This graph, given a vertex table that lists exactly its vertices, which saves finding them."""
+        return replace(self, known_vertices=Checkpoint(table.frame.select(*self.by, "vertex_id"), table.n_rows))
 
-    def with_vertex_count(self, n_vertices: int) -> Self:
-        """This graph, with the exact size of its vertex tables in place of the bound from the edges."""
-        return replace(self, keys=self.keys.for_table(n_vertices))
+    def for_table(self, n_rows: int) -> Self:
+        """This graph, for vertex tables of at most ``n_rows`` rows, be they of vertices or not."""
+        return replace(self, table_rows=n_rows)
+
+    def for_solutions(self, per: Sequence[str], n_rows: int) -> Self:
+        """This graph, for vertex tables of at most ``n_rows`` rows that hold one solution per ``per``."""
+        return replace(self, per=tuple(per), table_rows=n_rows)
 
     def require_single(self) -> None:
         if self.scope:
@@ -69,24 +85,37 @@ class Graph:
         """The columns that identify one vertex table."""
         return (*self.by, *self.per)
 
+    @cached_property
+    def _counted_vertices(self) -> Checkpoint | None:
+        """The vertices, counted unless the number of edges already shows that their tables are small."""
+        if self.known_vertices or self.ends.broadcasts(WIDE_TABLE_COLUMNS):
+            return self.known_vertices
+        return checkpoint(edge_tables.vertices(self.edges, self.by))
+
+    @cached_property
+    def keys(self) -> KeyProfile:
+        """The profile for joining vertex tables to the edges."""
+        if self.table_rows is not None:
+            return self.ends.for_table(self.table_rows)
+        return self.ends.for_table(self._counted_vertices.n_rows) if self._counted_vertices else self.ends
+
     @property
     def size(self) -> GraphSize:
         """The exact numbers of vertices and edges; known without further work while the graph is cached."""
-        return self.cached_size or _measure(self.arcs)
+        return self.cache.size if self.cache else GraphSize(self.vertices.count(), self.edges.count())
 
     @cached_property
     def vertices(self) -> DataFrame:
         """``(vertex_id)``"""
-        if self.cached_arcs is None:
-            return edge_tables.vertices(self.edges, self.by)
-        return self.cached_arcs.where("links = 0").select(*self.by, "vertex_id")
+        return self._counted_vertices.frame if self._counted_vertices else edge_tables.vertices(self.edges, self.by)
 
     @cached_property
     def degrees(self) -> DataFrame:
         """``(vertex_id, degree)``"""
-        if self.cached_arcs is None:
+        if not self.cache:
             return edge_tables.degrees(self.edges, self.by)
-        return self.cached_arcs.groupBy(*self.by, "vertex_id").agg(expr("sum(links) AS degree"))
+        by_vertex = self.cache.arcs.groupBy(*self.by, expr(f"{self.cache.end} AS vertex_id"))
+        return by_vertex.agg(expr("sum(links) AS degree"))
 
     @cached_property
     def arcs(self) -> DataFrame:
@@ -96,21 +125,21 @@ class Graph:
         has an arc of no links to itself, so that one aggregation sees its own values beside those of
         its neighbours.
         """
-        if self.cached_arcs is not None:
-            return self.cached_arcs
+        if self.cache:
+            return self.cache.arcs
         linked = self.edges.selectExpr(
             *self.by,
             """stack(2, src, dst, IF(src = dst, 2, 1), dst, src, IF(src = dst, 0, 1))
                AS (vertex_id, neighbor_id, links)""",
         ).where("links > 0")
         own = self.vertices.selectExpr("*", "vertex_id AS neighbor_id", "0 AS links")
-        return self.keys.partition(linked.unionByName(own), self._arc_key)
+        return self.keys.partition(linked.unionByName(own), [*self.by, self._partitioned_end])
 
     @property
-    def _arc_key(self) -> list[str]:
-        # Arcs are joined on the neighbour and then grouped by vertex. Partition for the first of these
-        # steps that needs a shuffle.
-        return [*self.by, "vertex_id" if self.keys.broadcasts() and not self.keys.hot else "neighbor_id"]
+    def _partitioned_end(self) -> str:
+        # Arcs are joined on the neighbour and then grouped by vertex. They are partitioned for the first
+        # of these steps that needs a shuffle, and never so that all arcs of a hub meet in one task.
+        return "vertex_id" if self.keys.broadcasts() and not self.keys.hot() else "neighbor_id"
 
     @contextmanager
     def cached(self) -> Iterator[Self]:
@@ -119,20 +148,18 @@ class Graph:
         A lost partition is rebuilt from the input. Results that outlive the block should be
         checkpointed inside it. Nested use shares the outer cache.
         """
-        if self.cached_arcs is not None:
+        if self.cache:
             yield self
             return
-        arcs = self.arcs.sortWithinPartitions(*self._arc_key, *([SALT] if self.keys.hot else [])).persist()
+        end = self._partitioned_end
+        salt = [SALT] if self.keys.hot() and not self.keys.broadcasts() else []
+        arcs = self.arcs.sortWithinPartitions(*self.by, end, *salt).persist()
         try:
-            size = _measure(arcs)
+            size = GraphSize(*arcs.selectExpr("count_if(links = 0)", "coalesce(sum(links), 0) DIV 2").first())
             forward = arcs.where("vertex_id <= neighbor_id AND links > 0")
-            yield replace(
-                self,
-                edges=forward.selectExpr(*self.by, "vertex_id AS src", "neighbor_id AS dst"),
-                keys=self.keys if self.per else self.keys.for_table(size.n_vertices),
-                cached_arcs=arcs,
-                cached_size=size,
-            )
+            edges = forward.selectExpr(*self.by, "vertex_id AS src", "neighbor_id AS dst")
+            own = Checkpoint(arcs.where("links = 0"), size.n_vertices)
+            yield replace(self, edges=edges, cache=ArcCache(arcs, end, size)).with_vertices(own)
         finally:
             arcs.unpersist()
 
@@ -145,8 +172,10 @@ class Graph:
         neighbors = table.withColumnRenamed("vertex_id", "neighbor_id")
         return self.keys.join(self.arcs, neighbors, [*self.by, "neighbor_id"])
 
-    def attach(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        """The edges with both ends' values in a table of this graph's vertices, as ``src_*``, ``dst_*``."""
+    def attach(self, table: DataFrame | Checkpoint, how: str = "inner") -> DataFrame:
+        """The edges with both ends' values in a table of this graph's vertices, as ``src_*`` and ``dst_*``."""
+        if isinstance(table, Checkpoint):
+            return self.for_table(table.n_rows).attach(table.frame, how)
         values = [column for column in table.columns if column not in (*self.scope, "vertex_id")]
 
         def as_end(end: str) -> DataFrame:
@@ -155,8 +184,3 @@ class Graph:
 
         half = self.keys.join(self.edges, as_end("dst"), [*self.by, "dst"], how)
         return self.keys.join(half, as_end("src"), [*self.scope, "src"], how)
-
-
-def _measure(arcs: DataFrame) -> GraphSize:
-    counts = arcs.selectExpr("count_if(links = 0)", "coalesce(sum(links), 0) DIV 2")
-    return GraphSize(*counts.first())

@@ -51,12 +51,12 @@ def cluster_by_shared_group(memberships: DataFrame, seed: int = 0) -> DataFrame:
     """
     distinct = memberships.select("group_id", "vertex_id").dropna().distinct()
     members = checkpoint(distinct.selectExpr("*", f"{priority(seed, 'vertex_id')} AS priority"))
-    group_keys = KeyProfile.of(members.frame, "group_id", n_rows=members.n_rows)
-    vertex_keys = KeyProfile.of(members.frame, "vertex_id", n_rows=members.n_rows)
+    group_keys = KeyProfile.of(members, "group_id")
+    vertex_keys = KeyProfile.of(members, "vertex_id")
 
     active, n_active, claims = members.frame, members.n_rows, []
-    while (contests := checkpoint(_with_leader(active, group_keys.within(n_active)))).n_rows:
-        n_active, keys = contests.n_rows, vertex_keys.within(contests.n_rows)
+    while (contests := checkpoint(_with_leader(active, group_keys.for_table(n_active)))).n_rows:
+        n_active, keys = contests.n_rows, vertex_keys.for_table(contests.n_rows)
         behind = contests.compact.where("vertex_id <> leader")
         outranked = behind.selectExpr("vertex_id AS leader").distinct()
         behind_pivot = keys.join(behind, outranked, ["leader"], "left_anti")

@@ -5,116 +5,87 @@ which the rows of every hot key are salted over several tasks.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from functools import reduce
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cache, reduce
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coterie.session import broadcast_cells, hot_key_rows, shuffle_partitions
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 
-# The largest table to broadcast, in rows times columns. A cell takes about 16 bytes in memory.
-BROADCAST_CELLS_SETTING = "spark.coterie.broadcastCells"
-DEFAULT_BROADCAST_CELLS = 8_000_000
-
-# A key with fewer rows than this is never worth splitting.
-HOT_KEY_ROWS_SETTING = "spark.coterie.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
-
 NARROW_TABLE_COLUMNS = 4
 SAMPLED_ROWS_PER_HOT_KEY = 100
 MIN_PARTITION_ROWS = 10_000
 FULL_PARTITION_ROWS = 1_000_000
 SALT = "_salt"
 
+# For each key that would overload a task, the number of shards that its rows are split into.
+type Shards = Mapping[Any, int]
+
 
 @dataclass(frozen=True)
 class KeyProfile:
-    """What is known about a join key of a large table, measured once and reused for many joins.
+    """What is known about a join key of a large table, measured at most once and reused for many joins.
 
     Attributes:
         n_rows: an upper bound on the occurrences of the key.
         table_rows: an upper bound on the rows of the tables that will be joined on it.
-        broadcast_cells: the session's broadcast budget.
-        hot: for each key that would overload a task, the number of shards that it is split into.
+        budget: the largest table to broadcast, in rows times columns.
+        hot: finds the hot keys. It is only called when the rows have to be shuffled.
     """
 
     n_rows: int
     table_rows: int
-    broadcast_cells: int
-    hot: Mapping[Any, int] = field(default_factory=dict)
+    budget: int
+    hot: Callable[[], Shards] = dict
 
     @classmethod
-    def of(cls, rows: DataFrame, *columns: str, n_rows: int | None = None) -> Self:
+    def of(cls, rows: DataFrame | Checkpoint, *columns: str) -> Self:
         """Profile the keys in ``columns``, for joins to tables with one row for each of those keys."""
-        occurrences = len(columns) * (rows.count() if n_rows is None else n_rows)
-        profile = cls.even(rows.sparkSession, occurrences)
-        return profile if profile.broadcasts() else profile.with_hot_keys(rows, *columns)
+        frame, n_rows = (rows.frame, rows.n_rows) if isinstance(rows, Checkpoint) else (rows, rows.count())
+        profile = cls.even(frame.sparkSession, len(columns) * n_rows)
+        return replace(profile, hot=cache(lambda: hot_keys(frame, columns, n_rows)))
 
     @classmethod
     def even(cls, spark: SparkSession, n_rows: int) -> Self:
         """The profile of a key that cannot be hot."""
-        allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        budget = int(spark.conf.get(BROADCAST_CELLS_SETTING, str(DEFAULT_BROADCAST_CELLS)))
-        return cls(n_rows, n_rows, budget if allowed else 0)
-
-    def with_hot_keys(self, rows: DataFrame, *columns: str) -> Self:
-        """Find, from a sample, the keys that hold more than half a shuffle partition's share of rows.
-
-        That leaves room for about two keys per partition at most, however large the data. The sample
-        only steers where rows go and never changes a result.
-        """
-        spark = rows.sparkSession
-        floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        threshold = max(floor, self.n_rows / (2 * shuffle_partitions(spark)))
-        if self.n_rows <= threshold:
-            return self
-        fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
-        loads = (
-            rows.select(*columns)
-            .sample(fraction, seed=0)
-            .selectExpr(f"explode(array({', '.join(columns)})) AS key")
-            .groupBy("key")
-            .agg(F.expr(f"count(key) / {fraction * threshold}D AS load"))
-            .where("load >= 1")
-        )
-        return replace(self, hot={key: 4 ** math.ceil(1 + math.log(load, 4)) for key, load in loads.collect()})
+        return cls(n_rows, n_rows, broadcast_cells(spark))
 
     def for_table(self, table_rows: int) -> Self:
         """The same profile for joining tables of at most ``table_rows`` rows."""
         return replace(self, table_rows=table_rows)
 
-    def within(self, table_rows: int) -> Self:
-        """The same profile, given a second bound on the rows of the joined tables."""
-        return self.for_table(min(self.table_rows, table_rows))
-
     def plus(self, other: Self) -> Self:
         """The profile of the union of two profiled tables."""
-        hot = {key: max(self.hot.get(key, 1), other.hot.get(key, 1)) for key in {*self.hot, *other.hot}}
-        n_rows, table_rows = self.n_rows + other.n_rows, self.table_rows + other.table_rows
-        return replace(self, n_rows=n_rows, table_rows=table_rows, hot=hot)
+        return replace(
+            self,
+            n_rows=self.n_rows + other.n_rows,
+            table_rows=self.table_rows + other.table_rows,
+            hot=lambda: Counter(self.hot()) | Counter(other.hot()),
+        )
 
     def broadcasts(self, n_columns: int = NARROW_TABLE_COLUMNS) -> bool:
         """Whether a joined table of this width is proven to fit the broadcast budget."""
-        return self.table_rows * n_columns < self.broadcast_cells
+        return self.table_rows * n_columns < self.budget
 
     def partition(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Partition ``rows`` as :meth:`join` would, so that a cached copy is never shuffled again."""
         spark = rows.sparkSession
         wanted = max(spark.sparkContext.defaultParallelism, self.n_rows // FULL_PARTITION_ROWS)
         n_partitions = min(wanted, shuffle_partitions(spark), 2 + self.n_rows // MIN_PARTITION_ROWS)
-        if self.hot:
+        if self.hot():
             return self._salted(rows, on[-1]).repartition(n_partitions, *on, SALT)
         return rows.repartition(n_partitions, *on)
 
     def join(self, rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of ``rows`` to ``table``; the profiled key is last in ``on``."""
         if self.broadcasts(len(table.columns)):
-            return rows.join(F.broadcast(table), list(on), how).drop(SALT)
-        if not self.hot:
+            return rows.join(F.broadcast(table), list(on), how)
+        if not self.hot():
             return rows.join(table, list(on), how)
         salted = rows if SALT in rows.columns else self._salted(rows, on[-1])
         copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._shards(on[-1]) - 1)))
@@ -127,24 +98,45 @@ class KeyProfile:
 
     def _shards(self, key: str) -> Column:
         keys_by_shards = defaultdict(list)
-        for value, n_shards in self.hot.items():
+        for value, n_shards in self.hot().items():
             keys_by_shards[n_shards].append(value)
         cases = [F.when(F.col(key).isin(values), n_shards) for n_shards, values in keys_by_shards.items()]
         return F.coalesce(*cases, F.lit(1))
 
 
+def hot_keys(rows: DataFrame, columns: Sequence[str], n_rows: int) -> Shards:
+    """The keys in ``columns`` that hold more than half a shuffle partition's share of ``n_rows`` rows.
+
+    That leaves room for about two keys per partition at most, however large the data. They are found in
+    a sample, which only steers where rows go and never changes a result.
+    """
+    spark, occurrences = rows.sparkSession, len(columns) * n_rows
+    threshold = max(hot_key_rows(spark), occurrences / (2 * shuffle_partitions(spark)))
+    if n_rows <= threshold:
+        return {}
+    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
+    loads = (
+        rows.select(*columns)
+        .sample(fraction, seed=0)
+        .selectExpr(f"explode(array({', '.join(columns)})) AS key")
+        .groupBy("key")
+        .agg(F.expr(f"count(key) / {fraction * threshold}D AS load"))
+        .where("load >= 1")
+    )
+    # Powers of four keep the number of different shard counts, and so the salt expression, small.
+    return {key: 4 ** math.ceil(1 + math.log(load, 4)) for key, load in loads.collect()}
+
+
 def lookup(rows: DataFrame, table: DataFrame | Checkpoint, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A single :meth:`KeyProfile.join`. ``rows`` is only profiled if ``table`` is too large to broadcast."""
     saved = table if isinstance(table, Checkpoint) else checkpoint(table)
     profile = KeyProfile.even(rows.sparkSession, saved.n_rows)
     if not profile.broadcasts(len(saved.frame.columns)):
-        profile = replace(profile, n_rows=rows.count()).with_hot_keys(rows, on[-1])
+        profile = KeyProfile.of(rows, on[-1]).for_table(saved.n_rows)
     return profile.join(rows, saved.frame, on, how)
 
 
-def with_group_totals(
-    members: DataFrame, group: Sequence[str], *totals: str, max_rows: int | None = None
-) -> DataFrame:
+def with_group_totals(members: DataFrame, group: Sequence[str], *totals: str, max_rows: int | None = None) -> DataFrame:
     """Add aggregates of its group to every row of a vertex table that has at most ``max_rows`` rows.
 
     A window would put a giant group into one task. Here its members are salted by vertex, and the
@@ -177,7 +169,3 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     Grouping a stack replaces an outer join, and unlike a join it shrinks a hot key before the shuffle.
     """
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

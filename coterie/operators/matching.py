@@ -21,7 +21,7 @@ def greedy_matching(graph: Graph, seed: int = 0) -> DataFrame:
 
     It is maximal, and so at least half the largest possible size.
     """
-    return _match_in_order(graph.edges, priority(seed, *ENDS), graph.keys, graph.by).drop("position")
+    return _match_in_order(graph.edges, priority(seed, *ENDS), graph.ends, graph.by).drop("position")
 
 
 def maximal_matching(edges: DataFrame, keys: KeyProfile, by: Sequence[str] = ()) -> DataFrame:
@@ -35,7 +35,7 @@ def weighted_greedy_matching(graph: Graph) -> DataFrame:
     A pair that is listed several times has its highest weight. Ties go to the smaller ids.
     """
     pairs = graph.edges.where("weight > 0").groupBy(*graph.by, *ENDS).agg(expr("max(weight) AS weight"))
-    matched = _match_in_order(pairs, "-weight", graph.keys, graph.by)
+    matched = _match_in_order(pairs, "-weight", graph.ends, graph.by)
     return matched.selectExpr(*graph.by, *ENDS, "-position AS weight")
 
 
@@ -58,8 +58,9 @@ def augment_matching(graph: Graph, matching: DataFrame) -> DataFrame:
         offers = checkpoint(_offer_trades(wings.compact, attempt))
         if not offers.n_rows:
             break
-        made.append(greedy_packing(offers, ["src", "src_wing", "dst_wing"], graph.keys))
-        wings = checkpoint(_open_wings(wings.compact, offers.frame, made[-1], graph.keys.within(2 * offers.n_rows)))
+        made.append(greedy_packing(offers, ["src", "src_wing", "dst_wing"], graph.ends))
+        keys = graph.ends.for_table(2 * offers.n_rows)
+        wings = checkpoint(_open_wings(wings.compact, offers.frame, made[-1], keys))
     if not made:
         return matching
     trades = stack(made)

@@ -6,8 +6,6 @@ the smaller id among equals.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,7 +14,7 @@ from pyspark.sql.functions import expr
 from coterie.functions.ranking import priority, stratified_priority
 from coterie.operators.graph import Graph
 from coterie.operators.joins import KeyProfile, stack
-from coterie.sources.checkpoints import checkpoint
+from coterie.sources.checkpoints import Checkpoint, checkpoint
 from coterie.sources.tables import report_table
 
 log = logging.getLogger(__name__)
@@ -30,33 +28,36 @@ def vertex_priorities(vertices: DataFrame, seed: int = 0) -> DataFrame:
     return vertices.selectExpr("*", f"{priority(seed, 'vertex_id')} AS priority")
 
 
+def _first(ordering: str) -> str:
+    """An aggregate over arcs: the struct ``(priority, neighbor_id)`` of the first neighbour with a priority."""
+    return f"min(IF({ordering} IS NULL, NULL, struct({ordering} AS priority, neighbor_id)))"
+
+
+def _first_labels(arcs: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    return arcs.groupBy(*by, "vertex_id").agg(*(expr(f"{_first(c)}.neighbor_id AS {c}") for c in columns))
+
+
 def first_ranked(graph: Graph, priorities: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each ordering, the first vertex among each vertex and its neighbours.
+    """A vertex table in which each of ``columns`` holds the first of the vertex and its neighbours."""
+    return _first_labels(graph.around(priorities), columns, graph.by)
 
-    Each of ``columns`` comes back holding that vertex's id, with its priority in ``first_<column>`` and
-    the vertex's own in ``own_<column>``. A vertex with a null priority is never first.
-    """
-    firsts = (f"min(IF({c} IS NULL, NULL, struct({c} AS priority, neighbor_id))) AS {c}" for c in columns)
-    owns = (f"min(IF(links = 0, {c}, NULL)) AS own_{c}" for c in columns)
-    grouped = graph.around(priorities).groupBy(*graph.by, "vertex_id").agg(*map(expr, (*firsts, *owns)))
-    unpacked = ((f"{c}.neighbor_id AS {c}", f"{c}.priority AS first_{c}", f"own_{c}") for c in columns)
-    return grouped.selectExpr(*graph.by, "vertex_id", *chain.from_iterable(unpacked))
+
+def _own_and_first(graph: Graph, priorities: DataFrame) -> DataFrame:
+    """Each vertex's own ``priority``, and the ``first`` of itself and its neighbours."""
+    by_vertex = graph.around(priorities).groupBy(*graph.by, "vertex_id")
+    return by_vertex.agg(expr("min(IF(links = 0, priority, NULL)) AS priority"), expr(f"{_first('priority')} AS first"))
 
 
 def pivot_claims(graph: Graph, priorities: DataFrame) -> DataFrame:
-    """``(vertex_id, pivot_id, cluster_id)`` under the ``priority`` that ``priorities`` gives every vertex.
+    """``(vertex_id, priority, pivot_id, cluster_id)``, given a ``priority`` for every vertex.
 
     ``pivot_id`` is the first neighbour with a strictly lower priority, or null if there is none, so
     equal priorities make no claim. ``cluster_id`` falls back on the vertex itself.
     """
-    claimed = "first_priority < own_priority"
-    return first_ranked(graph, priorities, ["priority"]).selectExpr(
-        *graph.by,
-        "vertex_id",
-        "own_priority AS priority",
-        f"IF({claimed}, priority, NULL) AS pivot_id",
-        f"IF({claimed}, priority, vertex_id) AS cluster_id",
+    claims = _own_and_first(graph, priorities).selectExpr(
+        *graph.by, "vertex_id", "priority", "IF(first.priority < priority, first.neighbor_id, NULL) AS pivot_id"
     )
+    return claims.selectExpr("*", "coalesce(pivot_id, vertex_id) AS cluster_id")
 
 
 def pivot_cluster(graph: Graph, seed: int = 0, priorities: DataFrame | None = None) -> DataFrame:
@@ -68,8 +69,8 @@ def pivot_cluster(graph: Graph, seed: int = 0, priorities: DataFrame | None = No
     """
     if priorities is not None:
         return pivot_claims(graph, priorities).drop("pivot_id")
-    firsts = first_ranked(graph, vertex_priorities(graph.vertices, seed), ["priority"])
-    return firsts.selectExpr(*graph.by, "vertex_id", "own_priority AS priority", "priority AS cluster_id")
+    firsts = _own_and_first(graph, vertex_priorities(graph.vertices, seed))
+    return firsts.selectExpr(*graph.by, "vertex_id", "priority", "first.neighbor_id AS cluster_id")
 
 
 def stratified_pivot_cluster(graph: Graph, seed: int = 0) -> DataFrame:
@@ -77,8 +78,8 @@ def stratified_pivot_cluster(graph: Graph, seed: int = 0) -> DataFrame:
     priorities = graph.degrees.selectExpr(
         *graph.by, "vertex_id", f"{stratified_priority(seed, 'vertex_id', 'degree')} AS priority"
     )
-    return first_ranked(graph, priorities, ["priority"]).selectExpr(
-        *graph.by, "vertex_id", "own_priority.band AS degree_band", "priority AS cluster_id"
+    return _own_and_first(graph, priorities).selectExpr(
+        *graph.by, "vertex_id", "priority.band AS degree_band", "first.neighbor_id AS cluster_id"
     )
 
 
@@ -90,18 +91,17 @@ class ElectionRound(NamedTuple):
     n_claimed: int
 
 
-@dataclass(frozen=True)
-class Election:
-    """A priority table in which only the pivots keep their priority, and the rounds that it took."""
+class Election(NamedTuple):
+    """A vertex table with each vertex's pivot in every ordering, and the rounds that it took."""
 
-    pivot_priorities: DataFrame
+    labels: DataFrame
     rounds: list[ElectionRound]
 
 
 def elect_pivots(
-    graph: Graph, priorities: DataFrame, columns: Sequence[str], max_rounds: int | None = None
+    graph: Graph, priorities: Checkpoint, columns: Sequence[str], max_rounds: int | None = None
 ) -> Election:
-    """Find, for each ordering, the vertices that have no earlier pivot as a neighbour.
+    """Multi-round pivoting under several orderings: a vertex is a pivot unless an earlier one is adjacent.
 
     In a round, every active vertex that comes before all its active neighbours becomes a pivot and
     retires them. That equals one pass in order, and takes O(log n) rounds for a random order (Blelloch,
@@ -113,31 +113,32 @@ def elect_pivots(
     """
     if len(columns) > MAX_ORDERINGS:
         raise ValueError(f"at most {MAX_ORDERINGS} orderings can be elected together")
-    contests = checkpoint(_contests(graph, priorities, columns))
+    active = contests = checkpoint(_contests(graph, priorities, columns))
     claims, rounds = [], []
-    while contests.n_rows:
+    while active.n_rows:
         if len(rounds) == max_rounds:
-            raise RuntimeError(f"{contests.n_rows} edges are still active after {max_rounds} rounds")
-        keys = graph.keys.within(contests.n_rows)
-        outranked = checkpoint(_claims(contests.compact, keys, graph.by), n_claimed="count_if(claimed <> 0)")
-        claims.append(outranked.frame.where("claimed <> 0"))
-        rounds.append(ElectionRound(contests.n_rows, outranked.n_rows, outranked.totals["n_claimed"]))
+            raise RuntimeError(f"{active.n_rows} edges are still active after {max_rounds} rounds")
+        keys = graph.ends.for_table(min(priorities.n_rows, active.n_rows))
+        outranked = checkpoint(
+            _claims(active.compact, keys, graph.by),
+            n_claimed="count_if(claimed <> 0)",
+            n_waiting="count_if(claimed <> outranked)",
+        )
+        claims.append(outranked.frame.where("claimed <> 0").drop("outranked"))
+        rounds.append(ElectionRound(active.n_rows, outranked.n_rows, outranked.totals["n_claimed"]))
         log.debug("pivot round %d: %s", len(rounds), rounds[-1])
-        contests = checkpoint(_retire(contests.compact, claims[-1], keys, graph.by))
-    if not claims:
-        return Election(priorities, rounds)
-    vertex = [*graph.by, "vertex_id"]
-    claimed = stack(claims).groupBy(*vertex).agg(expr("bit_or(claimed) AS claimed"))
-    if_pivot = {c: expr(f"IF(bit_get(claimed, {bit}) = 1, NULL, {c})") for bit, c in enumerate(columns)}
-    return Election(priorities.join(claimed, vertex, "left").withColumns(if_pivot).drop("claimed"), rounds)
+        if not outranked.totals["n_waiting"]:
+            break
+        active = checkpoint(_retire(active.compact, claims[-1], keys, graph.by))
+    return Election(_assign(graph, contests.frame, priorities, claims, columns), rounds)
 
 
-def _contests(graph: Graph, priorities: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _contests(graph: Graph, priorities: Checkpoint, columns: Sequence[str]) -> DataFrame:
     """Edges as ``(early, late, active)``, with a bit for each ordering in which ``early`` is earlier."""
     src_first = " | ".join(f"IF(src_{c} <= dst_{c}, {1 << bit}L, 0L)" for bit, c in enumerate(columns))
     dst_first = f"src_first ^ {(1 << len(columns)) - 1}L"
     return (
-        graph.attach(priorities.select(*graph.by, "vertex_id", *columns))
+        graph.attach(priorities)
         .where("src <> dst")
         .selectExpr(*graph.by, "src", "dst", f"{src_first} AS src_first")
         .selectExpr(*graph.by, f"stack(2, src, dst, src_first, dst, src, {dst_first}) AS (early, late, active)")
@@ -146,12 +147,12 @@ def _contests(graph: Graph, priorities: DataFrame, columns: Sequence[str]) -> Da
 
 
 def _claims(contests: DataFrame, keys: KeyProfile, by: Sequence[str]) -> DataFrame:
-    """For each late end, the orderings in which an early end that nothing outranks has ``claimed`` it."""
+    """For each late end: the orderings in which it is ``outranked``, and ``claimed`` by one that is not."""
     outranked = contests.groupBy(*by, expr("late AS early")).agg(expr("bit_or(active) AS outranked"))
     return (
         keys.join(contests, outranked, [*by, "early"], "left")
         .groupBy(*by, expr("late AS vertex_id"))
-        .agg(expr("bit_or(active & ~coalesce(outranked, 0L)) AS claimed"))
+        .agg(expr("bit_or(active & ~coalesce(outranked, 0L)) AS claimed"), expr("bit_or(active) AS outranked"))
     )
 
 
@@ -166,25 +167,38 @@ def _retire(contests: DataFrame, claims: DataFrame, keys: KeyProfile, by: Sequen
     return contests
 
 
-def iterative_pivot_cluster(
-    graph: Graph, seed: int = 0, priorities: DataFrame | None = None, max_rounds: int | None = None
+def _assign(
+    graph: Graph, contests: DataFrame, priorities: Checkpoint, claims: Sequence[DataFrame], columns: Sequence[str]
 ) -> DataFrame:
-    """Multi-round pivoting, within three times the best cost in expectation (Ailon et al. 2008).
+    """Give each vertex its first adjacent pivot.
 
-    Vertices join their first adjacent pivot only after the last round, because an earlier pivot can
-    emerge after a later one has retired them.
+    This has to wait for the last round, because an earlier pivot can emerge after a later one has
+    retired the vertex.
     """
-    with graph.cached() as graph:
-        order = checkpoint(vertex_priorities(graph.vertices, seed) if priorities is None else priorities)
-        election = elect_pivots(graph, order.frame, ["priority"], max_rounds)
-        labels = first_ranked(graph, election.pivot_priorities, ["priority"])
-        return checkpoint(labels.selectExpr(*graph.by, "vertex_id", "priority AS cluster_id")).frame
+    if_pivot = (f"IF(bit_get(bit_or(claimed), {bit}) = 1, NULL, min({c})) AS {c}" for bit, c in enumerate(columns))
+    fates = stack([priorities.frame.selectExpr("*", "0L AS claimed"), *claims])
+    pivots = fates.groupBy(*graph.by, "vertex_id").agg(*map(expr, if_pivot))
+    offers = graph.ends.for_table(priorities.n_rows).join(
+        contests.selectExpr(*graph.by, "late AS vertex_id", "early AS neighbor_id"),
+        pivots.withColumnRenamed("vertex_id", "neighbor_id"),
+        [*graph.by, "neighbor_id"],
+    )
+    arcs = offers.unionByName(pivots.selectExpr("*", "vertex_id AS neighbor_id"))
+    return _first_labels(arcs.dropna("all", subset=list(columns)), columns, graph.by)
+
+
+def iterative_pivot_cluster(
+    graph: Graph, seed: int = 0, priorities: DataFrame | None = None, max_rounds: int | None = None
+) -> DataFrame:
+    """Multi-round pivoting, within three times the best cost in expectation (Ailon et al. 2008)."""
+    order = checkpoint(vertex_priorities(graph.vertices, seed) if priorities is None else priorities)
+    return elect_pivots(graph, order, ["priority"], max_rounds).labels.withColumnRenamed("priority", "cluster_id")
 
 
 def pivot_round_trace(graph: Graph, seed: int = 0) -> DataFrame:
     """``(round_no, n_active, n_active_edges, n_pivots, n_claimed)`` of multi-round pivoting."""
     order = checkpoint(vertex_priorities(graph.vertices, seed))
-    rounds = elect_pivots(graph, order.frame, ["priority"]).rounds
+    rounds = elect_pivots(graph, order, ["priority"]).rounds
     rows, n_active = [], order.n_rows
     # Vertices that outlast every edge become pivots in one more round, which needs no job.
     for number, (n_edges, n_outranked, n_claimed) in enumerate([*rounds, ElectionRound(0, 0, 0)], 1):

@@ -47,7 +47,7 @@ def cluster_signed_graph(graph: Graph, seeds: Iterable[int] = SEEDS) -> DataFram
     """
     graph.require_single()
     net = Graph.of(checkpoint(graph.edges.groupBy("src", "dst").agg(expr("sum(weight) AS weight"))))
-    trials = run_trials(Graph(net.edges.where("weight > 0"), net.keys), seeds, "multi_round")
+    trials = run_trials(net.with_edges(net.edges.where("weight > 0")), seeds, "multi_round")
     # A vertex without a positive pair has no label in any trial, and is alone.
     contradicted = (
         total(f"greatest(IF(src_{column} = dst_{column}, -weight, weight), 0)") for column in trials.columns

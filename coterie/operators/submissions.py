@@ -76,7 +76,7 @@ def estimate_costs(graph: Graph, entries: DataFrame, fraction: float = 0.1, seed
     """
     labels = _usable_labels(graph, entries)
     n_edges = graph.edges.count()
-    sample = Graph(graph.edges.sample(fraction, seed), graph.keys).for_solutions([NAME], labels.n_rows)
+    sample = graph.with_edges(graph.edges.sample(fraction, seed)).for_solutions([NAME], labels.n_rows)
     sampled = sample.attach(labels.frame).selectExpr(NAME, "CAST(src_cluster_id = dst_cluster_id AS INT) AS inside")
     totals = (
         stack([submission_names(entries), sampled, cluster_sizes(labels.frame, [NAME])])
@@ -142,5 +142,5 @@ def repair_matchings(graph: Graph, entries: DataFrame) -> DataFrame:
         .where("kept")
     ).frame
     free = _free_edges(graph, _uncovered(graph, sound, submission_names(entries)))
-    added = maximal_matching(free, graph.keys, [NAME])
+    added = maximal_matching(free, graph.ends, [NAME])
     return sound.unionByName(added.selectExpr("*", "false AS kept"))

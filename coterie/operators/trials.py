@@ -54,27 +54,19 @@ def run_trials(graph: Graph, seeds: Iterable[int] = SEEDS, method: Method = "one
     seeds = sorted(set(seeds))
     if not seeds:
         raise ValueError("at least one seed is needed")
-    recipes = {f"trial_{position}": (method, seed) for position, seed in enumerate(seeds)}
-    return Trials(_pivot_labels(graph, recipes), list(recipes), seeds)
-
-
-def _pivot_labels(graph: Graph, recipes: dict[str, tuple[Method, int]]) -> DataFrame:
-    """A vertex table with one column of labels for each ``(method, seed)``."""
-    methods = {method for method, _ in recipes.values()}
-    if not methods <= set(METHODS):
+    if method not in METHODS:
         raise ValueError(f"the pivot method must be one of {METHODS}")
-    orderings = [
-        f"{stratified_priority(seed, 'vertex_id', 'degree')} AS {column}"
-        if method == "stratified"
-        else f"{priority(seed, 'vertex_id')} AS {column}"
-        for column, (method, seed) in recipes.items()
-    ]
-    vertices = graph.degrees if "stratified" in methods else graph.vertices
-    priorities = vertices.selectExpr(*graph.by, "vertex_id", *orderings)
-    if elected := [column for column, (method, _) in recipes.items() if method == "multi_round"]:
-        priorities = elect_pivots(graph, checkpoint(priorities).frame, elected).pivot_priorities
-    labels = first_ranked(graph, priorities, list(recipes))
-    return checkpoint(labels.select(*graph.by, "vertex_id", *recipes)).frame
+    columns = [f"trial_{position}" for position in range(len(seeds))]
+    if method == "stratified":
+        vertices, orders = graph.degrees, [stratified_priority(seed, "vertex_id", "degree") for seed in seeds]
+    else:
+        vertices, orders = graph.vertices, [priority(seed, "vertex_id") for seed in seeds]
+    priorities = vertices.selectExpr(*graph.by, "vertex_id", *map("{} AS {}".format, orders, columns))
+    if method == "multi_round":
+        labels = elect_pivots(graph, checkpoint(priorities), columns).labels
+    else:
+        labels = first_ranked(graph, priorities, columns)
+    return Trials(checkpoint(labels).frame, columns, seeds)
 
 
 def score_trials(graph: Graph, trials: Trials) -> DataFrame:
@@ -132,8 +124,15 @@ def compare_methods(graph: Graph, seed: int = 0) -> DataFrame:
     """``(method, n_clusters, disagreements, per_edge)`` for each pivot method and for ``singletons``."""
     names = ["singletons", *METHODS]
     with graph.cached() as graph:
-        labels = _pivot_labels(graph, {method: (method, seed) for method in METHODS})
-        scores = checkpoint(score_columns(graph, labels.selectExpr("*", "vertex_id AS singletons"), names))
+        ranks = graph.degrees.selectExpr(
+            *graph.by, "vertex_id", f"{stratified_priority(seed, 'vertex_id', 'degree')} AS stratified"
+        )
+        plain = "stratified.priority"
+        priorities = checkpoint(ranks.selectExpr("*", f"{plain} AS one_round", f"{plain} AS multi_round"))
+        quick = first_ranked(graph, priorities.frame, ["one_round", "stratified"])
+        elected = elect_pivots(graph, priorities, ["multi_round"]).labels
+        labels = checkpoint(quick.join(elected, [*graph.by, "vertex_id"]).selectExpr("*", "vertex_id AS singletons"))
+        scores = checkpoint(score_columns(graph, labels.frame, names))
     return scores.frame.selectExpr(
         *graph.by,
         f"{pick('position', map(repr, names))} AS method",

@@ -15,7 +15,7 @@ from coterie.functions.arithmetic import pair_count, total
 from coterie.operators.graph import Graph
 from coterie.operators.joins import KeyProfile, stack
 from coterie.operators.packing import greedy_packing
-from coterie.sources.checkpoints import checkpoint
+from coterie.sources.checkpoints import Checkpoint, checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -34,13 +34,13 @@ def conflict_triple_counts(graph: Graph) -> DataFrame:
     graph.require_single()
     degrees = checkpoint(graph.degrees)
     lists = checkpoint(
-        _upward(graph, degrees.frame).groupBy("low").agg(expr("collect_list(high) AS above")),
+        _upward(graph, degrees).groupBy("low").agg(expr("collect_list(high) AS above")),
         n_edges=total("size(above)"),
     )
     edges = lists.frame.where("size(above) > 1").selectExpr("low", "above", "explode(above) AS middle")
     above_middle = lists.frame.selectExpr("low AS middle", "above AS above_middle")
     closed = (
-        graph.keys.for_table(lists.totals["n_edges"])
+        graph.ends.for_table(lists.totals["n_edges"])
         .join(edges, above_middle, ["middle"])
         .selectExpr("low", "middle", "array_intersect(above, above_middle) AS tops")
     )
@@ -55,7 +55,7 @@ def conflict_triple_counts(graph: Graph) -> DataFrame:
     )
 
 
-def _upward(graph: Graph, degrees: DataFrame) -> DataFrame:
+def _upward(graph: Graph, degrees: Checkpoint) -> DataFrame:
     """Edges as ``(low, high, low_degree, high_degree)``, with the ends ordered by degree and then id."""
     ascending = "src_degree <= dst_degree"
     return graph.attach(degrees).selectExpr(
@@ -74,20 +74,20 @@ def disjoint_conflict_triples(graph: Graph) -> DataFrame:
     be no more than a few per edge, they are all listed and packed greedily.
     """
     graph.require_single()
-    degrees = checkpoint(graph.degrees).frame
+    degrees = checkpoint(graph.degrees)
     edges = checkpoint(_upward(graph, degrees))
     unused, taken_pairs, chosen = edges, edges.frame.select("low", "high"), []
     # Each triple takes two edges and one missing pair, and no vertex pair occurs twice in a table.
     pair_keys = KeyProfile.even(graph.edges.sparkSession, edges.n_rows + edges.n_rows // 2)
     for attempt in count():
-        wedges = _random_wedges(unused.frame, graph.keys, attempt)
+        wedges = _random_wedges(graph.for_table(degrees.n_rows), unused.frame, attempt)
         found = checkpoint(pair_keys.join(wedges, taken_pairs, ["low", "high"], "left_anti"), seen=total("weight"))
         chosen.append(found.frame.select("center", "low", "high"))
         taken_pairs = taken_pairs.unionByName(found.frame.select("low", "high"))
         unused = checkpoint(_without_edges_of(unused.frame, found.frame, pair_keys))
         if found.totals["seen"] <= 2 * edges.n_rows:
             break
-    rest = checkpoint(_open_triples(unused.frame, taken_pairs, graph.keys.for_table(pair_keys.table_rows)))
+    rest = checkpoint(_open_triples(unused.frame, taken_pairs, graph.ends.for_table(pair_keys.table_rows)))
     chosen.append(greedy_packing(rest, PAIRS, pair_keys).drop("position"))
     triples = checkpoint(
         stack(chosen).selectExpr("center AS center_id", "least(low, high) AS end_a", "greatest(low, high) AS end_b")
@@ -96,13 +96,13 @@ def disjoint_conflict_triples(graph: Graph) -> DataFrame:
     return triples.frame
 
 
-def _random_wedges(edges: DataFrame, keys: KeyProfile, attempt: int) -> DataFrame:
+def _random_wedges(graph: Graph, edges: DataFrame, attempt: int) -> DataFrame:
     """Paths ``(center, low, high)`` that share no edge and no pair of ends.
 
     Each edge goes to one of its ends, more likely the busier, and is paired with another one there.
     ``weight`` estimates how many of all paths a row stands for.
     """
-    left = Graph(edges.selectExpr("low AS src", "high AS dst", "low_degree", "high_degree"), keys)
+    left = graph.with_edges(edges.selectExpr("low AS src", "high AS dst", "low_degree", "high_degree"))
     to_src = f"pmod(xxhash64({attempt}, src, dst), src_degree + dst_degree) < src_degree"
     dealt = left.attach(left.degrees).selectExpr(
         f"IF({to_src}, src, dst) AS center",

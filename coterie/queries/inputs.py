@@ -36,14 +36,14 @@ def load_graph(spark: SparkSession, data_dir: str, name: str, simple: bool = Fal
 def with_stored(spark: SparkSession, data_dir: str, name: str, simple: bool = False) -> tuple[Graph, DataFrame]:
     """A graph and its stored clustering as it stands."""
     stored = read_table(spark, data_dir, STORED_CLUSTERINGS[name])
-    return load_graph(spark, data_dir, name, simple).for_table(stored), stored
+    return load_graph(spark, data_dir, name, simple).for_table(stored.count()), stored
 
 
 def with_start(spark: SparkSession, data_dir: str, name: str, simple: bool = False) -> tuple[Graph, DataFrame]:
     """A graph and its stored clustering fitted to the graph's present vertices."""
     graph = load_graph(spark, data_dir, name, simple)
     start = checkpoint(complete_clustering(graph, read_table(spark, data_dir, STORED_CLUSTERINGS[name])))
-    return graph.with_vertex_count(start.n_rows), start.frame
+    return graph.with_vertices(start), start.frame
 
 
 def load_catalog(spark: SparkSession, data_dir: str) -> FileCatalog:

@@ -2,22 +2,36 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results are the same in any session; these settings keep long runs fast and tidy.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Loops repeat the same plans. With these, they reuse compiled code that is already hot.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The largest table to broadcast, in rows times columns. A cell takes about 16 bytes, so by default one
+# table may fill a thirty-second of the smallest heap.
+BROADCAST_CELLS_SETTING = "spark.coterie.broadcastCells"
+HEAP_BYTES_PER_BROADCAST_CELL = 512
+MAX_DEFAULT_BROADCAST_CELLS = 20_000_000
+
+# A key with fewer rows than this is never worth splitting.
+HOT_KEY_ROWS_SETTING = "spark.coterie.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 250_000
+
 
 def build_session(app_name: str = "coterie", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by ``settings``."""
@@ -25,6 +39,30 @@ def build_session(app_name: str = "coterie", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def broadcast_cells(spark: SparkSession) -> int:
+    """The broadcast budget. It is 0 in a session that has turned Spark's own broadcast joins off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return 0
+    default = min(_smallest_heap(spark.sparkContext) // HEAP_BYTES_PER_BROADCAST_CELL, MAX_DEFAULT_BROADCAST_CELLS)
+    return int(spark.conf.get(BROADCAST_CELLS_SETTING, str(default)))
+
+
+@lru_cache(maxsize=1)
+def _smallest_heap(context: SparkContext) -> int:
+    settings = ["spark.driver.memory"]
+    if not context._jsc.isLocal():
+        settings.append("spark.executor.memory")
+    return min(context._jsc.getConf().getSizeAsBytes(setting, "1g") for setting in settings)
+
+
 def side_by_side[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:

@@ -50,5 +50,5 @@ def _without_size_estimate(saved: DataFrame) -> DataFrame:
     Every join multiplies that guess, so in a loop its digits grow geometrically until planning takes
     longer than running. Without it, Spark picks joins by the sizes that it measures at run time.
     """
-    spark, frame = saved.sparkSession, saved._jdf
-    return DataFrame(spark._jsparkSession.createDataFrame(frame.rdd(), frame.schema()), spark)
+    spark, plan = saved.sparkSession, saved._jdf.queryExecution().analyzed()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)

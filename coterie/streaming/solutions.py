@@ -61,8 +61,8 @@ class LiveMatching(StreamJob):
         if self.pairs.exists:
             matched = edge_ends(self.pairs.read(), "true AS matched")
             matched_here = checkpoint(batch.keys.join(matched, batch.vertices, ["vertex_id"], "left_semi"))
-            free = batch.attach(matched_here.frame, "left").where("src_matched IS NULL AND dst_matched IS NULL")
-        self.pairs.upsert(maximal_matching(free, batch.keys), batch_id=batch_id)
+            free = batch.attach(matched_here, "left").where("src_matched IS NULL AND dst_matched IS NULL")
+        self.pairs.upsert(maximal_matching(free, batch.ends), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """``(src, dst)``"""

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from coterie import Graph, build_session
-from coterie.operators.joins import HOT_KEY_ROWS_SETTING
+from coterie.session import HOT_KEY_ROWS_SETTING
 from coterie.sources.tables import CLUSTERING_SCHEMA, EDGE_SCHEMA, report_table
 from tests.folders import DataFolder, odd_tables, write_folder
 
