@@ -59,9 +59,7 @@ def pair_evidence(graph: Graph, pairs: DataFrame) -> DataFrame:
             "greatest(src_degree, dst_degree, 0) AS high_degree",
         )
     )
-    walks = graph.ends.for_table(sized.n_rows).join(
-        both_directions(edges.frame), sized.frame.select("vertex_id", "goal"), ["vertex_id"]
-    )
+    walks = graph.ends.join_many(both_directions(edges.frame), sized, "vertex_id").drop("low_degree", "high_degree")
     last_steps = walks.selectExpr("*", "least(neighbor_id, goal) AS src", "greatest(neighbor_id, goal) AS dst")
     arrivals = (
         KeyProfile.even(pairs.sparkSession, edges.n_rows)

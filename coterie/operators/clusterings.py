@@ -8,6 +8,7 @@ from pyspark.sql.functions import expr
 from coterie.functions.arithmetic import pair_count
 from coterie.operators.graph import Graph
 from coterie.operators.joins import with_group_totals
+from coterie.sources.checkpoints import checkpoint
 
 
 def complete_clustering(graph: Graph, clustering: DataFrame) -> DataFrame:
@@ -17,6 +18,12 @@ def complete_clustering(graph: Graph, clustering: DataFrame) -> DataFrame:
     )
 
 
+def fit_to_graph(graph: Graph, clustering: DataFrame) -> tuple[Graph, DataFrame]:
+    """A checkpointed :func:`complete_clustering`, and the graph that now knows its vertices from it."""
+    start = checkpoint(complete_clustering(graph, clustering))
+    return graph.with_vertices(start), start.frame
+
+
 def cluster_sizes(clustering: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(cluster_id, cluster_size)``"""
     return clustering.groupBy(*by, "cluster_id").agg(expr("count(1) AS cluster_size"))

@@ -43,6 +43,7 @@ class Graph:
         by: columns that tell apart several graphs held in one table, which are then processed together.
         per: further columns that tell apart several vertex tables of one graph; see :meth:`for_solutions`.
         table_rows: a bound on the rows of the vertex tables, if it is not the number of vertices.
+        unfolded: the edges before repeats were removed, from which the vertices follow with one shuffle less.
     """
 
     edges: DataFrame
@@ -50,6 +51,7 @@ class Graph:
     by: tuple[str, ...] = ()
     per: tuple[str, ...] = ()
     table_rows: int | None = None
+    unfolded: DataFrame | None = None
     known_vertices: Checkpoint | None = None
     cache: ArcCache | None = None
 
@@ -57,12 +59,15 @@ class Graph:
     def of(cls, rows: DataFrame | Checkpoint, simple: bool = False, by: Sequence[str] = ()) -> Self:
         """The graph of the rows without a null end. Repeats and loops count unless ``simple`` is set."""
         frame = rows.frame if isinstance(rows, Checkpoint) else rows
-        edges = edge_tables.canonical_edges(frame.select(*by, "src", "dst") if simple else frame, simple)
-        return cls(edges, KeyProfile.of(rows, "src", "dst"), tuple(by))
+        ends = KeyProfile.of(rows, "src", "dst")
+        if not simple:
+            return cls(edge_tables.canonical_edges(frame), ends, tuple(by))
+        pairs = frame.select(*by, "src", "dst").where("src <> dst")
+        return cls(edge_tables.canonical_edges(pairs, simple=True), ends, tuple(by), unfolded=pairs)
 
     def with_edges(self, edges: DataFrame) -> Self:
         """The graph of some of these edges, which needs no profile of its own."""
-        return replace(self, edges=edges, known_vertices=None, cache=None)
+        return replace(self, edges=edges, unfolded=None, known_vertices=None, cache=None)
 
     def with_vertices(self, table: Checkpoint) -> Self:
         """This graph, given a vertex table that lists exactly its vertices, which saves finding them."""
@@ -85,12 +90,17 @@ class Graph:
         """The columns that identify one vertex table."""
         return (*self.by, *self.per)
 
+    def _find_vertices(self) -> DataFrame:
+        if self.known_vertices:
+            return self.known_vertices.frame
+        return edge_tables.vertices(self.edges if self.unfolded is None else self.unfolded, self.by)
+
     @cached_property
     def _counted_vertices(self) -> Checkpoint | None:
         """The vertices, counted unless the number of edges already shows that their tables are small."""
         if self.known_vertices or self.ends.broadcasts(WIDE_TABLE_COLUMNS):
             return self.known_vertices
-        return checkpoint(edge_tables.vertices(self.edges, self.by))
+        return checkpoint(self._find_vertices())
 
     @cached_property
     def keys(self) -> KeyProfile:
@@ -107,7 +117,7 @@ class Graph:
     @cached_property
     def vertices(self) -> DataFrame:
         """``(vertex_id)``"""
-        return self._counted_vertices.frame if self._counted_vertices else edge_tables.vertices(self.edges, self.by)
+        return self._counted_vertices.frame if self._counted_vertices else self._find_vertices()
 
     @cached_property
     def degrees(self) -> DataFrame:
@@ -165,7 +175,7 @@ class Graph:
 
     def restrict(self, table: DataFrame) -> DataFrame:
         """One row per vertex with its values in ``table``, or nulls. Other entries are dropped."""
-        return self.vertices.join(table, [*self.by, "vertex_id"], "left")
+        return self._find_vertices().join(table, [*self.by, "vertex_id"], "left")
 
     def around(self, table: DataFrame) -> DataFrame:
         """The :attr:`arcs`, each with the neighbour's values in a table of this graph's vertices."""

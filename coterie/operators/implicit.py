@@ -56,7 +56,8 @@ def cluster_by_shared_group(memberships: DataFrame, seed: int = 0) -> DataFrame:
 
     active, n_active, claims = members.frame, members.n_rows, []
     while (contests := checkpoint(_with_leader(active, group_keys.for_table(n_active)))).n_rows:
-        n_active, keys = contests.n_rows, vertex_keys.for_table(contests.n_rows)
+        n_active = contests.n_rows
+        keys = KeyProfile.of(contests, "vertex_id", "leader").for_table(n_active)
         behind = contests.compact.where("vertex_id <> leader")
         outranked = behind.selectExpr("vertex_id AS leader").distinct()
         behind_pivot = keys.join(behind, outranked, ["leader"], "left_anti")

@@ -21,6 +21,7 @@ NARROW_TABLE_COLUMNS = 4
 SAMPLED_ROWS_PER_HOT_KEY = 100
 MIN_PARTITION_ROWS = 10_000
 FULL_PARTITION_ROWS = 1_000_000
+MAX_BLOCKS = 8192
 SALT = "_salt"
 
 # For each key that would overload a task, the number of shards that its rows are split into.
@@ -88,13 +89,23 @@ class KeyProfile:
         if not self.hot():
             return rows.join(table, list(on), how)
         salted = rows if SALT in rows.columns else self._salted(rows, on[-1])
-        copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._shards(on[-1]) - 1)))
-        return salted.join(copies, [*on, SALT], how).drop(SALT)
+        return salted.join(self._copied(table, on[-1]), [*on, SALT], how).drop(SALT)
 
-    def _salted(self, rows: DataFrame, key: str) -> DataFrame:
+    def join_many(self, rows: DataFrame, others: Checkpoint, key: str) -> DataFrame:
+        """An inner join in which ``others`` may have hot keys too. Such a key is split on both sides."""
+        own, other = self.for_table(others.n_rows), KeyProfile.of(others, key)
+        if own.broadcasts(len(others.frame.columns)) or not other.hot():
+            return own.join(rows, others.frame, [key])
+        salt = f"{SALT}_of_others"
+        return own.join(other._copied(rows, key, salt), other._salted(others.frame, key, salt), [salt, key]).drop(salt)
+
+    def _salted(self, rows: DataFrame, key: str, salt: str = SALT) -> DataFrame:
         # The partition id takes part so that exact copies of one row are spread as well.
         ids = [name for name, kind in rows.dtypes if kind == "bigint"]
-        return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *ids), self._shards(key)))
+        return rows.withColumn(salt, F.pmod(F.xxhash64(F.spark_partition_id(), *ids), self._shards(key)).cast("int"))
+
+    def _copied(self, table: DataFrame, key: str, salt: str = SALT) -> DataFrame:
+        return table.withColumn(salt, F.explode(F.sequence(F.lit(0), self._shards(key) - 1)))
 
     def _shards(self, key: str) -> Column:
         keys_by_shards = defaultdict(list)
@@ -151,14 +162,14 @@ def with_group_totals(members: DataFrame, group: Sequence[str], *totals: str, ma
     return salted.join(grouped.withColumn(SALT, F.explode(SALT)), [*group, SALT]).drop(SALT)
 
 
-def repeat_for(vertices: DataFrame, names: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """One copy of a vertex table for each row of ``names``, such as the solutions for a graph.
+def repeat_for(rows: DataFrame, names: DataFrame, on: Sequence[str] = (), row_id: str = "vertex_id") -> DataFrame:
+    """Each row once for each of its ``names``, such as a graph's vertices for each solution to it.
 
-    The vertices are dealt into blocks and every name is sent to every block, so the copies are made
-    evenly across the cluster, and the number of names needs no bound.
+    The rows are dealt into blocks by ``row_id`` and every name is sent to every block, so the work is
+    even whichever key is hot, and the number of names needs no bound. Works on streams as well.
     """
-    n_blocks = 4 * shuffle_partitions(vertices.sparkSession)
-    blocks = vertices.selectExpr("*", f"pmod(xxhash64(vertex_id), {n_blocks}) AS {SALT}")
+    n_blocks = min(4 * shuffle_partitions(rows.sparkSession), MAX_BLOCKS)
+    blocks = rows.selectExpr("*", f"pmod(xxhash64({row_id}), {n_blocks}) AS {SALT}")
     copies = names.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1}L)) AS {SALT}")
     return blocks.join(copies, [*on, SALT]).drop(SALT)
 

@@ -59,7 +59,7 @@ def augment_matching(graph: Graph, matching: DataFrame) -> DataFrame:
         if not offers.n_rows:
             break
         made.append(greedy_packing(offers, ["src", "src_wing", "dst_wing"], graph.ends))
-        keys = graph.ends.for_table(2 * offers.n_rows)
+        keys = KeyProfile.of(wings, "src", "wing").for_table(2 * offers.n_rows)
         wings = checkpoint(_open_wings(wings.compact, offers.frame, made[-1], keys))
     if not made:
         return matching

@@ -101,7 +101,7 @@ def _move_apart(proposals: DataFrame) -> DataFrame:
 
 def _move_most(proposals: DataFrame, sweep: int) -> DataFrame:
     """Apply a random part of the moves, which breaks up swaps. Larger gains are likelier to be taken."""
-    held_back = f"pmod(xxhash64({sweep}, vertex_id), 1 + 2 * abs(score)) = 0"
+    held_back = f"pmod(xxhash64({sweep}, vertex_id), 1 + abs(score)) = 0"
     return proposals.selectExpr("vertex_id", f"IF({held_back}, cluster_id, target_id) AS cluster_id")
 
 

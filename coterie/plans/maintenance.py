@@ -8,13 +8,12 @@ from pyspark.sql.functions import expr
 
 from coterie.functions.arithmetic import total
 from coterie.operators.changes import pivot_label_updates
-from coterie.operators.clusterings import complete_clustering
+from coterie.operators.clusterings import fit_to_graph
 from coterie.operators.edges import fold_edges
 from coterie.operators.graph import Graph
 from coterie.operators.moves import propose_moves
 from coterie.operators.submissions import repair_clusterings, repair_matchings, submission_names
 from coterie.operators.verify import check_clustering, require_valid, verify_matching
-from coterie.sources.checkpoints import checkpoint
 from coterie.sources.tables import CLUSTERING_SCHEMA, write_table
 from coterie.sources.versioned import VersionedTable
 
@@ -49,7 +48,7 @@ def clustering_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def sweep_for_table(graph: Graph, table: VersionedTable) -> DataFrame:
     """Every vertex's label after one standard sweep from a stored clustering, ready to merge into it."""
-    proposals = propose_moves(graph, checkpoint(complete_clustering(graph, table.read())).frame)
+    proposals = propose_moves(*fit_to_graph(graph, table.read()))
     return proposals.selectExpr("vertex_id", "target_id AS cluster_id")
 
 

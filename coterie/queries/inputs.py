@@ -4,13 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coterie.operators.clusterings import complete_clustering
+from coterie.operators.clusterings import fit_to_graph
 from coterie.operators.edges import canonical_edges
 from coterie.operators.graph import Graph
 from coterie.operators.joins import stack
 from coterie.plans.catalog import FileCatalog
 from coterie.session import side_by_side
-from coterie.sources.checkpoints import checkpoint
 from coterie.sources.storage import scratch_path
 from coterie.sources.tables import read_table
 from coterie.sources.text import write_edges
@@ -35,15 +34,12 @@ def load_graph(spark: SparkSession, data_dir: str, name: str, simple: bool = Fal
 
 def with_stored(spark: SparkSession, data_dir: str, name: str, simple: bool = False) -> tuple[Graph, DataFrame]:
     """A graph and its stored clustering as it stands."""
-    stored = read_table(spark, data_dir, STORED_CLUSTERINGS[name])
-    return load_graph(spark, data_dir, name, simple).for_table(stored.count()), stored
+    return load_graph(spark, data_dir, name, simple), read_table(spark, data_dir, STORED_CLUSTERINGS[name])
 
 
 def with_start(spark: SparkSession, data_dir: str, name: str, simple: bool = False) -> tuple[Graph, DataFrame]:
     """A graph and its stored clustering fitted to the graph's present vertices."""
-    graph = load_graph(spark, data_dir, name, simple)
-    start = checkpoint(complete_clustering(graph, read_table(spark, data_dir, STORED_CLUSTERINGS[name])))
-    return graph.with_vertices(start), start.frame
+    return fit_to_graph(*with_stored(spark, data_dir, name, simple))
 
 
 def load_catalog(spark: SparkSession, data_dir: str) -> FileCatalog:

@@ -14,9 +14,8 @@ def _judgements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signed_clustering_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of the judgements that each stored friendship cluster contradicts."""
-    stored = read_table(spark, data_dir, "friend_clusters")
     graph = signed.signed_graph(_judgements(spark, data_dir))
-    return signed.signed_cluster_costs(graph.for_table(stored.count()), stored)
+    return signed.signed_cluster_costs(graph, read_table(spark, data_dir, "friend_clusters"))
 
 
 SIGNED_CLUSTERING_COST_SQL = """

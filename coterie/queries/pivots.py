@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coterie.operators import pivot, reshape, trials
+from coterie.operators.graph import Graph
 from coterie.queries import sql_parts as sql
 from coterie.queries.inputs import FOLLOWS, FRIENDS, for_both_graphs, load_graph
 from coterie.sources.tables import read_table
@@ -13,6 +14,11 @@ DEFAULT_PIVOT_KEY = 1.0
 TRACED_ROUNDS = 30
 
 
+def _without_loops(spark: SparkSession, data_dir: str, name: str) -> Graph:
+    """Stands in for the simple graph where repeats cannot change the result, which saves a shuffle."""
+    return Graph.of(read_table(spark, data_dir, name).where("src <> dst"))
+
+
 def vertex_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reproducible random priority of every follower vertex under seed 0."""
     return pivot.vertex_priorities(load_graph(spark, data_dir, FOLLOWS).vertices)
@@ -107,12 +113,12 @@ BEST_OF_SEEDS_SQL = sql.statement(sql.graph(FOLLOWS), sql.trials(), sql.BEST_TRI
 
 def pivot_multi_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """The follower graph clustered by multi-round pivoting, a 3-approximation in expectation."""
-    return pivot.iterative_pivot_cluster(load_graph(spark, data_dir, FOLLOWS, simple=True))
+    return pivot.iterative_pivot_cluster(_without_loops(spark, data_dir, FOLLOWS))
 
 
 def iterative_pivot_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The friendship graph clustered by multi-round pivoting."""
-    return pivot.iterative_pivot_cluster(load_graph(spark, data_dir, FRIENDS, simple=True))
+    return pivot.iterative_pivot_cluster(_without_loops(spark, data_dir, FRIENDS))
 
 
 def pivot_round_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,4 +166,4 @@ TRIAL_EDGE_STABILITY_SQL = sql.statement(
 
 def consensus_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clustering of the friendship graph from ten pivot trials, by majority vote on the edges."""
-    return reshape.consensus_clustering(load_graph(spark, data_dir, FRIENDS, simple=True))
+    return reshape.consensus_clustering(_without_loops(spark, data_dir, FRIENDS))

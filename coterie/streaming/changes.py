@@ -108,7 +108,7 @@ class DailyCutChanges(StreamJob):
         """Add one batch of new changes. They are labelled here, where a busy vertex can be salted."""
         if self.days.has_batch(batch_id):
             return
-        labelled = label_edges(Graph.of(changes).for_table(self._clustering.count()), self._clustering)
+        labelled = label_edges(Graph.of(changes), self._clustering)
         counts = labelled.selectExpr("change_day", "op", "int(inside) AS n_inside", "int(NOT inside) AS n_across")
         totals = (
             stack([self.days.read(), counts])

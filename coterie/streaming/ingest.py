@@ -5,7 +5,7 @@ from pyspark.sql.functions import expr
 from pyspark.sql.streaming import DataStreamWriter
 
 from coterie.operators.edges import canonical_edges
-from coterie.operators.joins import KeyProfile, stack
+from coterie.operators.joins import repeat_for, stack
 from coterie.sources.tables import EDGE_SCHEMA, LINE_SCHEMA
 from coterie.sources.text import malformed_edge_lines, parse_pairs
 from coterie.streaming.job import StreamJob
@@ -14,7 +14,7 @@ from coterie.streaming.job import StreamJob
 class EdgeLineIngest(StreamJob):
     """Split a stream of ``(line_id, file_name, line_text)`` into an edge table and a quarantine table.
 
-    Only the lines of the files named in ``edge_files`` count.
+    Only the lines of the files that ``edge_files`` lists, once each, count.
     """
 
     def __init__(self, spark: SparkSession, folder: str, edge_files: DataFrame):
@@ -22,8 +22,7 @@ class EdgeLineIngest(StreamJob):
         self._edge_files = edge_files.select("file_name")
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        names = KeyProfile.even(self.spark, self._edge_files.count())
-        lines = names.join(stream, self._edge_files, ["file_name"], "left_semi")
+        lines = repeat_for(stream, self._edge_files, ["file_name"], row_id="line_id")
         edges = canonical_edges(parse_pairs(lines).select("line_id", "file_name", "src", "dst"))
         return {
             "edges": self.append_sink(edges, "edges"),

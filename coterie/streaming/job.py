@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coterie.sources.checkpoints import Checkpoint, checkpoint
+from coterie.sources.storage import FileSystem
 
 
 class StreamJob(ABC):
@@ -68,11 +69,20 @@ def batch_sink(rows: DataFrame, take: Callable[[Checkpoint, int], None], mode: s
 def backfill(history: DataFrame, feed_path: str, open_job: Callable[[], StreamJob], n_deliveries: int = 2) -> DataFrame:
     """Feed a stored table to a streaming job in several deliveries, and return the job's result.
 
-    The job is opened afresh for each delivery, as a scheduler would, and resumes from its folder.
+    Rows are dealt out at random, and each delivery appears in the new folder ``feed_path`` at once. The job
+    is opened afresh for every delivery, as a scheduler would, and resumes from its own folder.
     """
-    stream = history.sparkSession.readStream.schema(history.schema)
-    for delivery in history.randomSplit([1.0] * n_deliveries, seed=0):
-        delivery.write.mode("append").parquet(feed_path)
-        job = open_job()
-        job.catch_up(stream.parquet(feed_path))
+    spark = history.sparkSession
+    files = FileSystem(spark, feed_path)
+    files.require_absent(feed_path)
+    files.make_folder(feed_path)
+    stream = spark.readStream.schema(history.schema).parquet(feed_path, recursiveFileLookup=True)
+    with files.workspace(beside=feed_path) as pending:
+        dealt = history.selectExpr("*", f"int(rand(0) * {n_deliveries}) AS delivery")
+        dealt.write.partitionBy("delivery").parquet(f"{pending}/rows")
+        for number in range(n_deliveries):
+            if files.exists(delivery := f"{pending}/rows/delivery={number}"):
+                files.publish(delivery, f"{feed_path}/{number}")
+            job = open_job()
+            job.catch_up(stream)
     return job.result()

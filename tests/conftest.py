@@ -1,27 +1,13 @@
 import os
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from coterie import Graph, build_session
-from coterie.session import HOT_KEY_ROWS_SETTING
 from coterie.sources.tables import CLUSTERING_SCHEMA, EDGE_SCHEMA, report_table
 from tests.folders import DataFolder, odd_tables, write_folder
-
-# Settings under which small tables take the paths of huge ones: nothing is broadcast, and hubs are salted.
-AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "1"}
-
-
-@contextmanager
-def settings(spark, values):
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
+from tests.sessions import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -31,7 +17,11 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny plans run once each, so the optimizing compiler would only cost time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
@@ -41,17 +31,37 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
-def as_if_huge(spark):
-    with settings(spark, AS_IF_HUGE):
-        yield
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
 @pytest.fixture(scope="session", params=["sample", "odd", "empty"])
-def folder(request, tmp_path_factory):
+def folder(request, odd_folder, tmp_path_factory):
     if request.param == "sample":
         return DataFolder(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
-    return write_folder(tmp_path_factory.mktemp(request.param), odd_tables() if request.param == "odd" else {})
+    return odd_folder if request.param == "odd" else write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def finished_queries(request, spark, folder, odd_folder):
+    """Every ``query`` of the selected tests, run on ``folder``. The odd tables are treated as if huge.
+
+    On small tables a query mostly waits for planning, so several run at a time.
+    """
+    parameters = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    queries = dict.fromkeys(values["query"] for values in parameters if "query" in values)
+
+    def run(query):
+        return query(spark, folder.path).toArrow()
+
+    with settings(spark, AS_IF_HUGE if folder is odd_folder else {}), ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
+
+@pytest.fixture
+def result(finished_queries, query):
+    return finished_queries[query].result()
 
 
 @pytest.fixture

@@ -61,9 +61,18 @@ def bag(rows):
 
 
 def labels_of(clustering, column="cluster_id"):
-    rows = clustering.select("vertex_id", column).collect()
-    assert len(dict(rows)) == len(rows)
-    return dict(rows)
+    rows = clustering if isinstance(clustering, list) else clustering.collect()
+    labels = {row.vertex_id: row[column] for row in rows}
+    assert len(labels) == len(rows)
+    return labels
+
+
+def in_order(clustering):
+    return [label for _, label in sorted(labels_of(clustering).items())]
+
+
+def visible_files(folder):
+    return sorted(path for path in folder.iterdir() if path.name[0] not in "._")
 
 
 def write_folder(path: Path, tables: dict) -> DataFolder:
@@ -91,7 +100,7 @@ def odd_edges(seed, n_vertices=90):
 
 def odd_tables():
     draw = random.Random(0)
-    friends, follows = odd_edges(1), odd_edges(2)
+    friends, follows = odd_edges(7), odd_edges(2)
     follows += [(leaf, follows[-4][0]) for leaf in range(500, 530)]
     ids = sorted(brute_force.neighbors(brute_force.orient(friends)))
     weights = [None, 0.0, math.nan, math.inf, -math.inf, 0.5, 0.5, 1.0, 1.0, 2.25, -0.5, -1.0, -3.0]
@@ -153,7 +162,8 @@ def _changes(rows, ids, draw):
         moment = draw.choice([None, *(start + timedelta(hours=12 * step, seconds=-1) for step in range(9))])
         op = draw.choice([*["add", "remove"] * 6, "ADD", "remove ", "", None])
         changes.append((change_id, moment, start, op, *draw.sample(draw.choice(pairs), 2)))
-    leaver = [pair for pair in rows if ids[10] in pair]
+    # One vertex loses every edge that it had or gained.
+    leaver = [pair for pair in [*rows, *pairs] if ids[10] in pair]
     changes += [(1000 + n, start + timedelta(days=9), start, "remove", *pair) for n, pair in enumerate(leaver)]
     return changes + draw.sample(changes, 30)
 

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from statistics import mean
 
 import pytest
+from pyspark.sql import Row
 
 from coterie.queries import feeds, files, graphs, jobs, judgements, matchings, parts, pivots, refinement, submitted
 from coterie.queries.inputs import FOLLOWS, FRIENDS, STORED_CLUSTERINGS
@@ -12,6 +13,15 @@ from tests import brute_force as brute
 from tests.folders import bag, labels_of
 
 
+def checks(query):
+    return pytest.mark.parametrize("query", [query], ids=[pytest.HIDDEN_PARAM])
+
+
+@pytest.fixture
+def rows(result):
+    return [Row(**record) for record in result.to_pylist()]
+
+
 def simple_with_start(folder, name):
     edges = folder.simple_edges(name)
     return edges, brute.fitted(edges, folder.stored(STORED_CLUSTERINGS[name]))
@@ -36,17 +46,19 @@ def with_sizes(labels):
 @pytest.mark.parametrize(
     ("query", "name"), [(pivots.pivot_multi_round, FOLLOWS), (pivots.iterative_pivot_cluster, FRIENDS)]
 )
-def test_multi_round_pivoting_equals_one_pass(spark, folder, query, name):
+def test_multi_round_pivoting_equals_one_pass(folder, rows, name):
     expected = brute.multi_round(folder.simple_edges(name), brute.seeded(0))
-    assert bag(query(spark, folder.path)) == bag(expected.items())
+    assert bag(rows) == bag(expected.items())
 
 
-def test_pivot_round_trace(spark, folder):
+@checks(pivots.pivot_round_trace)
+def test_pivot_round_trace(folder, rows):
     expected = brute.round_trace(folder.simple_edges(FRIENDS), brute.seeded(0))
-    assert bag(pivots.pivot_round_trace(spark, folder.path)) == bag(expected)
+    assert bag(rows) == bag(expected)
 
 
-def test_pivot_method_comparison(spark, folder):
+@checks(pivots.pivot_method_comparison)
+def test_pivot_method_comparison(folder, rows):
     expected = []
     for name in (FRIENDS, FOLLOWS):
         edges = folder.simple_edges(name)
@@ -59,58 +71,63 @@ def test_pivot_method_comparison(spark, folder):
         for method, labels in clusterings.items():
             cost = brute.cost(edges, labels)
             expected.append((name, method, len(set(labels.values())), cost, cost / len(edges) if edges else None))
-    assert bag(pivots.pivot_method_comparison(spark, folder.path)) == bag(expected)
+    assert bag(rows) == bag(expected)
 
 
-def test_consensus_clustering(spark, folder):
+@checks(pivots.consensus_clustering)
+def test_consensus_clustering(folder, rows):
     edges = folder.simple_edges(FRIENDS)
     trials = [brute.one_round(edges, brute.seeded(seed)) for seed in range(10)]
     firm = [(a, b) for a, b in edges if sum(labels[a] == labels[b] for labels in trials) >= 6]
     expected = brute.components(brute.neighbors(edges), firm)
-    assert bag(pivots.consensus_clustering(spark, folder.path)) == bag(expected.items())
+    assert bag(rows) == bag(expected.items())
 
 
-def test_graph_components(spark, folder):
+@checks(graphs.graph_components)
+def test_graph_components(folder, rows):
     edges = folder.edges(FRIENDS)
     expected = brute.components(brute.neighbors(edges), edges)
-    assert bag(graphs.graph_components(spark, folder.path)) == with_sizes(expected)
+    assert bag(rows) == with_sizes(expected)
 
 
-def test_split_disconnected_clusters(spark, folder):
+@checks(refinement.split_disconnected_clusters)
+def test_split_disconnected_clusters(folder, rows):
     edges = folder.edges(FRIENDS)
     start = brute.fitted(edges, folder.stored("friend_clusters"))
     pieces = brute.components(start, [(a, b) for a, b in edges if start[a] == start[b]])
-    assert bag(refinement.split_disconnected_clusters(spark, folder.path)) == before_and_after(start, pieces)
+    assert bag(rows) == before_and_after(start, pieces)
 
 
-def test_cluster_graph_multi_round(spark, folder):
+@checks(jobs.cluster_graph_multi_round)
+def test_cluster_graph_multi_round(folder, rows):
     edges = folder.simple_edges(FRIENDS)
     trial, costs = brute.best_trial(edges, brute.multi_round)
-    result = jobs.cluster_graph_multi_round(spark, folder.path)
-    assert labels_of(result, "pivot_id") == trial
+    assert labels_of(rows, "pivot_id") == trial
     can_improve = bool(brute.proposals(edges, trial, offset=1) or brute.merge_until_stable(edges, trial)[1])
-    assert brute.cost(edges, labels_of(result)) <= min(costs) - can_improve
+    assert brute.cost(edges, labels_of(rows)) <= min(costs) - can_improve
 
 
-def test_cluster_run_resume(spark, folder):
+@checks(jobs.cluster_run_resume)
+def test_cluster_run_resume(folder, rows):
     edges = folder.edges(FRIENDS)
     trial, costs = brute.best_trial(edges)
     expected = [("trial", seed, cost, seed == costs.index(min(costs))) for seed, cost in enumerate(costs)]
     expected += [("sweep", number, cost, kept) for number, _, cost, kept in brute.refine(edges, trial)[1][1:]]
-    assert bag(jobs.cluster_run_resume(spark, folder.path)) == bag(expected)
+    assert bag(rows) == bag(expected)
 
 
-def test_sample_tuned_clustering_runs_with_the_effort_that_it_reports(spark, folder):
+@checks(jobs.sample_tuned_clustering)
+def test_sample_tuned_clustering_runs_with_the_effort_that_it_reports(folder, rows):
     edges = folder.edges(FRIENDS)
-    result = jobs.sample_tuned_clustering(spark, folder.path)
-    labels = labels_of(result)
+    labels = labels_of(rows)
     assert labels.keys() == brute.neighbors(edges).keys()
-    for n_trials, n_sweeps, cost in result.select("n_trials", "n_sweeps", "disagreements").distinct().collect():
+    for n_trials, n_sweeps, cost in {(row.n_trials, row.n_sweeps, row.disagreements) for row in rows}:
         assert labels == brute.refine(edges, brute.best_trial(edges, n_seeds=n_trials)[0], n_sweeps)[0]
         assert cost == brute.cost(edges, labels)
 
 
-def test_graph_results_table(spark, folder):
+@checks(files.graph_results_table)
+def test_graph_results_table(folder, rows):
     malformed = {row[1] for row in folder.rows(files.EDGE_LINE_QUARANTINE_SQL)}
     lines, expected = folder.rows(files.READ_EDGE_FILES_SQL), []
     for (name,) in folder.rows("SELECT file_name FROM data_files WHERE file_kind = 'edges'"):
@@ -118,111 +135,114 @@ def test_graph_results_table(spark, folder):
         labels, _ = brute.refine(edges, brute.best_trial(edges)[0])
         figures = len(edges), len(set(labels.values())), brute.cost(edges, labels)
         expected.append((name, None, None, None) if name in malformed else (name, *figures))
-    assert bag(files.graph_results_table(spark, folder.path)) == bag(expected)
+    assert bag(rows) == bag(expected)
 
 
 @pytest.mark.parametrize(
     ("query", "name"), [(refinement.refine_true_gain, FRIENDS), (refinement.refine_exact, FOLLOWS)]
 )
-def test_exact_refinement(spark, folder, query, name):
+def test_exact_refinement(folder, rows, name):
     edges, start = simple_with_start(folder, name)
-    assert bag(query(spark, folder.path)) == before_and_after(start, brute.refine_exact(edges, start))
+    assert bag(rows) == before_and_after(start, brute.refine_exact(edges, start))
 
 
-def test_refine_until_converged(spark, folder):
+@checks(refinement.refine_until_converged)
+def test_refine_until_converged(folder, rows):
     edges, start = simple_with_start(folder, FRIENDS)
-    result = refinement.refine_until_converged(spark, folder.path)
-    final, allowed = labels_of(result), len(start) // 100
-    assert labels_of(result, "start_cluster") == start
+    final, allowed = labels_of(rows), len(start) // 100
+    assert labels_of(rows, "start_cluster") == start
     assert set(final.values()) <= set(start.values())
     assert len(brute.proposals(edges, final, offset=1)) <= allowed
     must_improve = len(brute.proposals(edges, start, offset=1)) > allowed
     assert brute.cost(edges, final) <= brute.cost(edges, start) - must_improve
 
 
-def test_merge_clusters_until_stable(spark, folder):
+@checks(refinement.merge_clusters_until_stable)
+def test_merge_clusters_until_stable(folder, rows):
     _, history = brute.merge_until_stable(*simple_with_start(folder, FRIENDS))
-    assert bag(refinement.merge_clusters_until_stable(spark, folder.path)) == bag(history)
+    assert bag(rows) == bag(history)
 
 
-def test_refine_submissions_trace(spark, folder):
+@checks(submitted.refine_submissions_trace)
+def test_refine_submissions_trace(folder, rows):
     edges = folder.edges(FRIENDS)
     starts = submitted_starts(folder, edges)
     expected = [(name, *sweep) for name, start in starts.items() for sweep in brute.refine(edges, start)[1]]
-    assert bag(submitted.refine_submissions_trace(spark, folder.path)) == bag(expected)
+    assert bag(rows) == bag(expected)
 
 
-def test_sampled_cost_estimate(spark, folder):
+@checks(submitted.sampled_cost_estimate)
+def test_sampled_cost_estimate(folder, rows):
     edges = folder.edges(FRIENDS)
     starts = submitted_starts(folder, edges)
-    estimates = submitted.sampled_cost_estimate(spark, folder.path).collect()
-    assert sorted(row.submission for row in estimates) == sorted(starts)
-    for name, n_edges, member_pairs, estimate in estimates:
+    assert sorted(row.submission for row in rows) == sorted(starts)
+    for name, n_edges, member_pairs, estimate in rows:
         assert (n_edges, member_pairs) == (len(edges), brute.cost([], starts[name]))
         assert abs(estimate - brute.cost(edges, starts[name])) <= 30 * math.sqrt(n_edges)
 
 
 @pytest.mark.parametrize(("query", "name"), [(jobs.match_graph_greedy, FOLLOWS), (matchings.greedy_matching, FRIENDS)])
-def test_greedy_matching_equals_one_pass(spark, folder, query, name):
+def test_greedy_matching_equals_one_pass(folder, rows, name):
     ordered = sorted(folder.simple_edges(name), key=lambda edge: (brute.priority(0, *edge), edge))
-    assert bag(query(spark, folder.path)) == bag(brute.greedy_matching(ordered))
+    assert bag(rows) == bag(brute.greedy_matching(ordered))
 
 
-def test_matching_augment(spark, folder):
+@checks(matchings.matching_augment)
+def test_matching_augment(folder, rows):
     edges = folder.simple_edges(FRIENDS)
-    pairs = matchings.matching_augment(spark, folder.path).collect()
-    brute.assert_maximal_matching(edges, pairs)
-    brute.assert_no_trade_left(edges, pairs)
+    brute.assert_maximal_matching(edges, rows)
+    brute.assert_no_trade_left(edges, rows)
 
 
-def test_stream_greedy_matching(spark, folder):
-    pairs = feeds.stream_greedy_matching(spark, folder.path).collect()
-    brute.assert_maximal_matching(folder.simple_edges(FRIENDS), pairs)
+@checks(feeds.stream_greedy_matching)
+def test_stream_greedy_matching(folder, rows):
+    brute.assert_maximal_matching(folder.simple_edges(FRIENDS), rows)
 
 
-def test_repair_and_extend_matchings(spark, folder):
+@checks(matchings.repair_and_extend_matchings)
+def test_repair_and_extend_matchings(folder, rows):
     edges, entries = folder.simple_edges(FRIENDS), folder.rows("FROM submitted_matchings")
-    repaired = matchings.repair_and_extend_matchings(spark, folder.path).collect()
-    assert {row.submission for row in repaired} == {name for name, _, _ in entries}
+    assert {row.submission for row in rows} == {name for name, _, _ in entries if edges}
     for name in {name for name, _, _ in entries}:
         true_pairs = set(brute.simple(entry[1:] for entry in entries if entry[0] == name)) & set(edges)
         uses = Counter(vertex for pair in true_pairs for vertex in pair)
-        rows = [row for row in repaired if row.submission == name]
-        assert {row[1:3] for row in rows if row.kept} == {(a, b) for a, b in true_pairs if uses[a] == uses[b] == 1}
-        brute.assert_maximal_matching(edges, [row[1:3] for row in rows])
+        final = [row for row in rows if row.submission == name]
+        assert {row[1:3] for row in final if row.kept} == {(a, b) for a, b in true_pairs if uses[a] == uses[b] == 1}
+        brute.assert_maximal_matching(edges, [row[1:3] for row in final])
 
 
-def test_cost_lower_bound(spark, folder):
-    triples = graphs.cost_lower_bound(spark, folder.path).collect()
-    brute.assert_maximal_disjoint_triples(folder.simple_edges(FRIENDS), triples)
+@checks(graphs.cost_lower_bound)
+def test_cost_lower_bound(folder, rows):
+    brute.assert_maximal_disjoint_triples(folder.simple_edges(FRIENDS), rows)
 
 
-def test_approx_graph_size(spark, folder):
-    estimates = graphs.approx_graph_size(spark, folder.path).collect()
-    assert sorted(row.graph_name for row in estimates) == [FOLLOWS, FRIENDS]
-    for name, n_edges, n_vertices, n_simple in estimates:
+@checks(graphs.approx_graph_size)
+def test_approx_graph_size(folder, rows):
+    assert sorted(row.graph_name for row in rows) == [FOLLOWS, FRIENDS]
+    for name, n_edges, n_vertices, n_simple in rows:
         edges = folder.edges(name)
         assert n_edges == len(edges)
         assert n_vertices == pytest.approx(len(brute.neighbors(edges)), rel=0.05, abs=2)
         assert n_simple == pytest.approx(len(brute.simple(edges)), rel=0.05, abs=2)
 
 
-def test_approx_degree_quantiles(spark, folder):
+@checks(graphs.approx_degree_quantiles)
+def test_approx_degree_quantiles(folder, rows):
     degrees = {name: sorted(map(len, brute.neighbors(folder.edges(name)).values())) for name in (FRIENDS, FOLLOWS)}
-    quantiles = graphs.approx_degree_quantiles(spark, folder.path).collect()
     wanted = [(name, per_mille) for name in degrees if degrees[name] for per_mille in (500, 900, 990, 999)]
-    assert bag(row[:2] for row in quantiles) == bag(wanted)
-    for name, per_mille, degree in quantiles:
+    assert bag(row[:2] for row in rows) == bag(wanted)
+    for name, per_mille, degree in rows:
         n = len(degrees[name])
         places = [place for place, value in enumerate(degrees[name], 1) if value == degree]
         assert any(abs(place - n * per_mille / 1000) <= n / 2000 + 1 for place in places)
 
 
-def test_approx_heavy_hubs(spark, folder):
+@checks(graphs.approx_heavy_hubs)
+def test_approx_heavy_hubs(folder, rows):
     degrees = Counter(vertex for edge in folder.edges(FOLLOWS) for vertex in edge)
-    hubs, n_ends = graphs.approx_heavy_hubs(spark, folder.path).collect(), degrees.total()
-    assert {vertex for vertex, degree in degrees.items() if degree >= 0.002 * n_ends} <= {row[0] for row in hubs}
-    for vertex, estimate, total_ends in hubs:
+    n_ends = degrees.total()
+    assert {vertex for vertex, degree in degrees.items() if degree >= 0.002 * n_ends} <= {row[0] for row in rows}
+    for vertex, estimate, total_ends in rows:
         assert total_ends == n_ends
         assert abs(estimate - degrees[vertex]) <= 0.001 * n_ends <= degrees[vertex]
 
@@ -235,31 +255,33 @@ def pair_weights(folder, combine):
     return {(a, b): weight for a, b, weight in rows}
 
 
-def test_cluster_signed_graph(spark, folder):
+@checks(judgements.cluster_signed_graph)
+def test_cluster_signed_graph(folder, rows):
     net = pair_weights(folder, "sum")
     positive = [pair for pair, weight in net.items() if weight > 0]
     trials = [brute.fitted(net, brute.multi_round(positive, brute.seeded(seed))) for seed in range(10)]
     costs = [sum(abs(w) for (a, b), w in net.items() if (w > 0) != (labels[a] == labels[b])) for labels in trials]
     seed = costs.index(min(costs))
     expected = [(vertex, label, seed, costs[seed]) for vertex, label in trials[seed].items()]
-    assert bag(judgements.cluster_signed_graph(spark, folder.path)) == bag(expected)
+    assert bag(rows) == bag(expected)
 
 
-def test_weighted_greedy_matching(spark, folder):
+@checks(judgements.weighted_greedy_matching)
+def test_weighted_greedy_matching(folder, rows):
     weights = {pair: weight for pair, weight in pair_weights(folder, "max").items() if weight > 0}
     matched = brute.greedy_matching(sorted(weights, key=lambda pair: (-weights[pair], pair)))
     expected = [(*pair, weights[pair]) for pair in matched]
-    assert bag(judgements.weighted_greedy_matching(spark, folder.path)) == bag(expected)
+    assert bag(rows) == bag(expected)
 
 
-def test_learned_pair_affinity_does_as_well_as_common_neighbours_on_held_out_pairs(spark, folder):
+@checks(judgements.learned_pair_affinity)
+def test_learned_pair_affinity_does_as_well_as_common_neighbours_on_held_out_pairs(folder, rows):
     lists = brute.neighbors(folder.simple_edges(FRIENDS))
     pairs = folder.rows(
         "SELECT pair_id, least(src, dst), greatest(src, dst), weight FROM signed_pairs WHERE src <> dst"
     )
-    result = judgements.learned_pair_affinity(spark, folder.path).collect()
-    assert sorted(row.pair_id for row in result) == sorted(pair[0] for pair in pairs)
-    scored, by_pair, held_out = {row.pair_id: row for row in result}, {}, []
+    assert sorted(row.pair_id for row in rows) == sorted(pair[0] for pair in pairs)
+    scored, by_pair, held_out = {row.pair_id: row for row in rows}, {}, []
     for pair_id, a, b, weight in pairs:
         _, role, affinity = scored[pair_id]
         assert role == ("unlabelled" if not weight or math.isnan(weight) else "train" if pair_id % 5 else "test")
@@ -272,14 +294,15 @@ def test_learned_pair_affinity_does_as_well_as_common_neighbours_on_held_out_pai
         assert abs(mean(affinities) - mean(signs)) <= 0.15
 
 
-def test_learned_weight_clustering_covers_the_graph(spark, folder):
-    result = judgements.learned_weight_clustering(spark, folder.path)
-    labels = labels_of(result)
+@checks(judgements.learned_weight_clustering)
+def test_learned_weight_clustering_covers_the_graph(folder, rows):
+    labels = labels_of(rows)
     assert labels.keys() == brute.neighbors(folder.simple_edges(FRIENDS)).keys()
-    assert bag(result) == with_sizes(labels)
+    assert bag(rows) == with_sizes(labels)
 
 
-def test_cluster_copurchased_parts(spark, folder):
+@checks(parts.cluster_copurchased_parts)
+def test_cluster_copurchased_parts(folder, rows):
     together = folder.rows("SELECT a.l_partkey, b.l_partkey FROM lineitem a JOIN lineitem b USING (l_orderkey)")
     expected = brute.multi_round(brute.simple(together), brute.seeded(0))
-    assert bag(parts.cluster_copurchased_parts(spark, folder.path)) == with_sizes(expected)
+    assert bag(rows) == with_sizes(expected)

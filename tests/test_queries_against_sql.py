@@ -19,8 +19,8 @@ def queries_with_sql():
 
 
 @pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-def test_query_equals_its_sql(spark, folder, query, statement):
-    actual, expected = query(spark, folder.path).toArrow(), folder.arrow(statement)
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert bag(actual) == bag(expected)
+def test_query_equals_its_sql(folder, result, statement):
+    expected = folder.arrow(statement)
+    assert result.schema.names == expected.schema.names
+    assert result.schema.types == expected.schema.types
+    assert bag(result) == bag(expected)
