@@ -16,7 +16,9 @@ COMMANDS = {
     "cluster-hub": jobs.cluster_file_hub,
     "cluster-multi-round": jobs.cluster_file_multi_round,
     "cluster-auto": jobs.cluster_file_auto,
+    "cluster-folder": jobs.cluster_folder,
     "match": jobs.match_file,
+    "quarantine": jobs.quarantine_file,
     "verify-clustering": jobs.verify_clustering_file,
     "verify-matching": jobs.verify_matching_file,
 }

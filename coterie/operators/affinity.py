@@ -15,7 +15,7 @@ from pyspark.sql.functions import expr
 from coterie.functions.arithmetic import total
 from coterie.operators.edges import both_directions, canonical_edges
 from coterie.operators.graph import Graph
-from coterie.operators.joins import KeyProfile, lookup, stack
+from coterie.operators.joins import lookup, stack
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 
 log = logging.getLogger(__name__)
@@ -59,11 +59,12 @@ def pair_evidence(graph: Graph, pairs: DataFrame) -> DataFrame:
             "greatest(src_degree, dst_degree, 0) AS high_degree",
         )
     )
-    walks = graph.ends.join_many(both_directions(edges.frame), sized, "vertex_id").drop("low_degree", "high_degree")
-    last_steps = walks.selectExpr("*", "least(neighbor_id, goal) AS src", "greatest(neighbor_id, goal) AS dst")
+    arcs = both_directions(edges.frame)
+    walks = graph.ends.join_many(arcs, sized, "vertex_id").select("vertex_id", "neighbor_id", "goal")
+    closing = arcs.selectExpr("vertex_id AS goal", "neighbor_id", "true AS closes")
     arrivals = (
-        KeyProfile.even(pairs.sparkSession, edges.n_rows)
-        .join(last_steps, edges.frame.selectExpr("*", "true AS closes"), ["src", "dst"], "left")
+        graph.ends.for_table(2 * edges.n_rows)
+        .join(walks, closing, ["goal", "neighbor_id"], "left")
         .where("closes OR neighbor_id = goal")
     )
     return (

@@ -67,21 +67,14 @@ def clustering_agreement(entries: DataFrame, name: str) -> DataFrame:
         .groupBy(*names, "label_a", "label_b")
         .agg(expr("count(1) AS n"))
     )
-    cells_and_margins = (
-        cells.groupingSets(
-            [[*names, "label_a", "label_b"], [*names, "label_a"], [*names, "label_b"]],
-            *names,
-            "label_a",
-            "label_b",
-        )
-        .agg(expr("sum(n) AS n"))
-        .selectExpr("*", f"{pair_count('n')} AS pairs")
+    margins = cells.groupingSets([[*names, "label_a"], [*names, "label_b"]], *names, "label_a", "label_b").agg(
+        expr("sum(n) AS n_members"), expr(f"sum({pair_count('n')}) AS cell_pairs")
     )
-    totals = cells_and_margins.groupBy(*names).agg(
-        expr("sum(n) FILTER (WHERE label_b IS NULL) AS n_common"),
-        expr("sum(pairs) FILTER (WHERE label_a IS NOT NULL AND label_b IS NOT NULL) AS together_both"),
-        expr("sum(pairs) FILTER (WHERE label_b IS NULL) AS together_a"),
-        expr("sum(pairs) FILTER (WHERE label_a IS NULL) AS together_b"),
+    totals = margins.groupBy(*names).agg(
+        expr("sum(n_members) FILTER (WHERE label_b IS NULL) AS n_common"),
+        expr("sum(cell_pairs) FILTER (WHERE label_b IS NULL) AS together_both"),
+        expr(f"sum({pair_count('n_members')}) FILTER (WHERE label_b IS NULL) AS together_a"),
+        expr(f"sum({pair_count('n_members')}) FILTER (WHERE label_a IS NULL) AS together_b"),
     )
     return totals.selectExpr(
         *names,

@@ -1,6 +1,6 @@
 """An undirected graph, with the two joins that every algorithm on it needs."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from coterie.operators import edges as edge_tables
-from coterie.operators.joins import SALT, KeyProfile
+from coterie.operators.joins import KeyProfile
+from coterie.operators.skew import SALT
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 
 # The width of a vertex table that holds ten trials.
@@ -23,10 +24,9 @@ class GraphSize(NamedTuple):
 
 
 class ArcCache(NamedTuple):
-    """Persisted arcs, the end that they are partitioned by, and the size of their graph."""
+    """Persisted arcs, and the size of their graph."""
 
     arcs: DataFrame
-    end: str
     size: GraphSize
 
 
@@ -35,7 +35,7 @@ class Graph:
     """Edges ``(src, dst)`` with ``src <= dst``, and what is known about their size and their hubs.
 
     A *vertex table*, such as a clustering, has one row per ``vertex_id``. :meth:`attach` and
-    :meth:`around` join one to the edges by broadcast if it is proven small, and otherwise by a
+    :meth:`gather` join one to the edges by broadcast if it is proven small, and otherwise by a
     shuffle in which the edges of every hub are split.
 
     Attributes:
@@ -43,7 +43,7 @@ class Graph:
         by: columns that tell apart several graphs held in one table, which are then processed together.
         per: further columns that tell apart several vertex tables of one graph; see :meth:`for_solutions`.
         table_rows: a bound on the rows of the vertex tables, if it is not the number of vertices.
-        unfolded: the edges before repeats were removed, from which the vertices follow with one shuffle less.
+        unfolded: the edges of a simple graph before their repeats were removed.
     """
 
     edges: DataFrame
@@ -62,13 +62,17 @@ class Graph:
         ends = KeyProfile.of(rows, "src", "dst")
         if not simple:
             return cls(edge_tables.canonical_edges(frame), ends, tuple(by))
-        pairs = frame.select(*by, "src", "dst").where("src <> dst")
-        return cls(edge_tables.canonical_edges(pairs, simple=True), ends, tuple(by), unfolded=pairs)
+        pairs = edge_tables.canonical_edges(frame.select(*by, "src", "dst").where("src <> dst"))
+        return cls(pairs.distinct(), ends, tuple(by), unfolded=pairs)
 
     def with_edges(self, edges: DataFrame) -> Self:
         """The graph of some of these edges, which needs no profile of its own."""
         return replace(self, edges=edges, unfolded=None, known_vertices=None, cache=None)
 
+    def ignoring_repeats(self) -> Self:
+        """This graph, for steps to which repeats make no difference, and which need not pay to remove them."""
+        return self if self.unfolded is None or self.cache else replace(self, edges=self.unfolded)
+
     def with_vertices(self, table: Checkpoint) -> Self:
         """This graph, given a vertex table that lists exactly its vertices, which saves finding them."""
         return replace(self, known_vertices=Checkpoint(table.frame.select(*self.by, "vertex_id"), table.n_rows))
@@ -93,7 +97,7 @@ class Graph:
     def _find_vertices(self) -> DataFrame:
         if self.known_vertices:
             return self.known_vertices.frame
-        return edge_tables.vertices(self.edges if self.unfolded is None else self.unfolded, self.by)
+        return edge_tables.vertices(self.ignoring_repeats().edges, self.by)
 
     @cached_property
     def _counted_vertices(self) -> Checkpoint | None:
@@ -124,7 +128,7 @@ class Graph:
         """``(vertex_id, degree)``"""
         if not self.cache:
             return edge_tables.degrees(self.edges, self.by)
-        by_vertex = self.cache.arcs.groupBy(*self.by, expr(f"{self.cache.end} AS vertex_id"))
+        by_vertex = self.cache.arcs.groupBy(*self.by, expr(f"{self._partitioned_end} AS vertex_id"))
         return by_vertex.agg(expr("sum(links) AS degree"))
 
     @cached_property
@@ -161,15 +165,14 @@ class Graph:
         if self.cache:
             yield self
             return
-        end = self._partitioned_end
         salt = [SALT] if self.keys.hot() and not self.keys.broadcasts() else []
-        arcs = self.arcs.sortWithinPartitions(*self.by, end, *salt).persist()
+        arcs = self.arcs.sortWithinPartitions(*self.by, self._partitioned_end, *salt).persist()
         try:
             size = GraphSize(*arcs.selectExpr("count_if(links = 0)", "coalesce(sum(links), 0) DIV 2").first())
             forward = arcs.where("vertex_id <= neighbor_id AND links > 0")
             edges = forward.selectExpr(*self.by, "vertex_id AS src", "neighbor_id AS dst")
             own = Checkpoint(arcs.where("links = 0"), size.n_vertices)
-            yield replace(self, edges=edges, cache=ArcCache(arcs, end, size)).with_vertices(own)
+            yield replace(self, edges=edges, cache=ArcCache(arcs, size)).with_vertices(own)
         finally:
             arcs.unpersist()
 
@@ -182,6 +185,20 @@ class Graph:
         neighbors = table.withColumnRenamed("vertex_id", "neighbor_id")
         return self.keys.join(self.arcs, neighbors, [*self.by, "neighbor_id"])
 
+    def gather(self, table: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``summarise``, whose aggregations all group by ``vertex_id``, to the arcs :meth:`around`.
+
+        An ordinary vertex's few arcs lie in different tasks, so combining them early gains nothing. They
+        are shuffled once, as they are, for all the aggregations. Only a hub's arcs are combined first.
+        """
+        arcs = self.around(table)
+        if self._partitioned_end == "vertex_id":
+            return summarise(arcs)
+        if not self.keys.hot():
+            return summarise(arcs.repartition("vertex_id"))
+        at_hub = self.keys.hot().contains("vertex_id")
+        return summarise(arcs.where(~at_hub).repartition("vertex_id")).unionByName(summarise(arcs.where(at_hub)))
+
     def attach(self, table: DataFrame | Checkpoint, how: str = "inner") -> DataFrame:
         """The edges with both ends' values in a table of this graph's vertices, as ``src_*`` and ``dst_*``."""
         if isinstance(table, Checkpoint):

@@ -4,17 +4,16 @@ A table is broadcast only if a count proves it small. Otherwise it is joined thr
 which the rows of every hot key are salted over several tasks.
 """
 
-import math
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, reduce
-from typing import Any, Self
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coterie.session import broadcast_cells, hot_key_rows, shuffle_partitions
+from coterie.operators.skew import SALT, HotKeys
+from coterie.session import broadcast_cells, shuffle_partitions
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 
 NARROW_TABLE_COLUMNS = 4
@@ -22,10 +21,6 @@ SAMPLED_ROWS_PER_HOT_KEY = 100
 MIN_PARTITION_ROWS = 10_000
 FULL_PARTITION_ROWS = 1_000_000
 MAX_BLOCKS = 8192
-SALT = "_salt"
-
-# For each key that would overload a task, the number of shards that its rows are split into.
-type Shards = Mapping[Any, int]
 
 
 @dataclass(frozen=True)
@@ -42,14 +37,14 @@ class KeyProfile:
     n_rows: int
     table_rows: int
     budget: int
-    hot: Callable[[], Shards] = dict
+    hot: Callable[[], HotKeys] = HotKeys
 
     @classmethod
     def of(cls, rows: DataFrame | Checkpoint, *columns: str) -> Self:
         """Profile the keys in ``columns``, for joins to tables with one row for each of those keys."""
         frame, n_rows = (rows.frame, rows.n_rows) if isinstance(rows, Checkpoint) else (rows, rows.count())
         profile = cls.even(frame.sparkSession, len(columns) * n_rows)
-        return replace(profile, hot=cache(lambda: hot_keys(frame, columns, n_rows)))
+        return replace(profile, hot=cache(lambda: HotKeys.find(frame, columns, n_rows)))
 
     @classmethod
     def even(cls, spark: SparkSession, n_rows: int) -> Self:
@@ -66,7 +61,7 @@ class KeyProfile:
             self,
             n_rows=self.n_rows + other.n_rows,
             table_rows=self.table_rows + other.table_rows,
-            hot=lambda: Counter(self.hot()) | Counter(other.hot()),
+            hot=lambda: self.hot() | other.hot(),
         )
 
     def broadcasts(self, n_columns: int = NARROW_TABLE_COLUMNS) -> bool:
@@ -79,7 +74,7 @@ class KeyProfile:
         wanted = max(spark.sparkContext.defaultParallelism, self.n_rows // FULL_PARTITION_ROWS)
         n_partitions = min(wanted, shuffle_partitions(spark), 2 + self.n_rows // MIN_PARTITION_ROWS)
         if self.hot():
-            return self._salted(rows, on[-1]).repartition(n_partitions, *on, SALT)
+            return self.hot().spread(rows, on[-1]).repartition(n_partitions, *on, SALT)
         return rows.repartition(n_partitions, *on)
 
     def join(self, rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -88,8 +83,8 @@ class KeyProfile:
             return rows.join(F.broadcast(table), list(on), how)
         if not self.hot():
             return rows.join(table, list(on), how)
-        salted = rows if SALT in rows.columns else self._salted(rows, on[-1])
-        return salted.join(self._copied(table, on[-1]), [*on, SALT], how).drop(SALT)
+        salted = rows if SALT in rows.columns else self.hot().spread(rows, on[-1])
+        return salted.join(self.hot().replicate(table, on[-1]), [*on, SALT], how).drop(SALT)
 
     def join_many(self, rows: DataFrame, others: Checkpoint, key: str) -> DataFrame:
         """An inner join in which ``others`` may have hot keys too. Such a key is split on both sides."""
@@ -97,45 +92,8 @@ class KeyProfile:
         if own.broadcasts(len(others.frame.columns)) or not other.hot():
             return own.join(rows, others.frame, [key])
         salt = f"{SALT}_of_others"
-        return own.join(other._copied(rows, key, salt), other._salted(others.frame, key, salt), [salt, key]).drop(salt)
-
-    def _salted(self, rows: DataFrame, key: str, salt: str = SALT) -> DataFrame:
-        # The partition id takes part so that exact copies of one row are spread as well.
-        ids = [name for name, kind in rows.dtypes if kind == "bigint"]
-        return rows.withColumn(salt, F.pmod(F.xxhash64(F.spark_partition_id(), *ids), self._shards(key)).cast("int"))
-
-    def _copied(self, table: DataFrame, key: str, salt: str = SALT) -> DataFrame:
-        return table.withColumn(salt, F.explode(F.sequence(F.lit(0), self._shards(key) - 1)))
-
-    def _shards(self, key: str) -> Column:
-        keys_by_shards = defaultdict(list)
-        for value, n_shards in self.hot().items():
-            keys_by_shards[n_shards].append(value)
-        cases = [F.when(F.col(key).isin(values), n_shards) for n_shards, values in keys_by_shards.items()]
-        return F.coalesce(*cases, F.lit(1))
-
-
-def hot_keys(rows: DataFrame, columns: Sequence[str], n_rows: int) -> Shards:
-    """The keys in ``columns`` that hold more than half a shuffle partition's share of ``n_rows`` rows.
-
-    That leaves room for about two keys per partition at most, however large the data. They are found in
-    a sample, which only steers where rows go and never changes a result.
-    """
-    spark, occurrences = rows.sparkSession, len(columns) * n_rows
-    threshold = max(hot_key_rows(spark), occurrences / (2 * shuffle_partitions(spark)))
-    if n_rows <= threshold:
-        return {}
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    loads = (
-        rows.select(*columns)
-        .sample(fraction, seed=0)
-        .selectExpr(f"explode(array({', '.join(columns)})) AS key")
-        .groupBy("key")
-        .agg(F.expr(f"count(key) / {fraction * threshold}D AS load"))
-        .where("load >= 1")
-    )
-    # Powers of four keep the number of different shard counts, and so the salt expression, small.
-    return {key: 4 ** math.ceil(1 + math.log(load, 4)) for key, load in loads.collect()}
+        copied, spread = other.hot().replicate(rows, key, salt), other.hot().spread(others.frame, key, salt)
+        return own.join(copied, spread, [salt, key]).drop(salt)
 
 
 def lookup(rows: DataFrame, table: DataFrame | Checkpoint, on: Sequence[str], how: str = "inner") -> DataFrame:

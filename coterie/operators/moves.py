@@ -19,16 +19,13 @@ PRESENT_COST = f"{total('disagreements')} DIV 2"
 
 def neighbor_cluster_counts(graph: Graph, clustering: DataFrame) -> DataFrame:
     """``(vertex_id, cluster_id, n_links, is_own)``: each vertex's edges into every adjacent cluster."""
-    return _links(graph, clustering, ["cluster_id"]).where("n_links > 0")
+    columns = [*graph.scope, "vertex_id", "cluster_id"]
+    return _links(graph.around(clustering.select(*columns)), columns).where("n_links > 0")
 
 
-def _links(graph: Graph, clustering: DataFrame, cluster: Sequence[str]) -> DataFrame:
+def _links(arcs: DataFrame, vertex_and_cluster: Sequence[str]) -> DataFrame:
     """Links per vertex and cluster. The own cluster always has a row, if need be with no links."""
-    return (
-        graph.around(clustering.select(*graph.scope, "vertex_id", *cluster))
-        .groupBy(*graph.scope, "vertex_id", *cluster)
-        .agg(expr("sum(links) AS n_links"), expr("bool_or(vertex_id = neighbor_id) AS is_own"))
-    )
+    return arcs.groupBy(*vertex_and_cluster).agg(expr("sum(links) AS n_links"), expr("bool_or(links = 0) AS is_own"))
 
 
 def weigh_moves(graph: Graph, clustering: DataFrame, rules: Sequence[MoveRule]) -> DataFrame:
@@ -37,21 +34,21 @@ def weigh_moves(graph: Graph, clustering: DataFrame, rules: Sequence[MoveRule])
     Returns ``(vertex_id, cluster_id, degree, disagreements)`` and, under each rule's name, a struct
     ``(target_id, score, change)`` that is null if no score is negative. Ties go to the smaller label.
     """
-    sized = with_cluster_size(clustering, graph.scope, graph.keys.table_rows)
-    standing = (
-        _links(graph, sized, ["cluster_id", "cluster_size"])
-        .groupBy(*graph.scope, "vertex_id")
-        .agg(
+    vertex = [*graph.scope, "vertex_id"]
+
+    def standing(arcs: DataFrame) -> DataFrame:
+        links = _links(arcs, [*vertex, "cluster_id", "cluster_size"])
+        return links.groupBy(*vertex).agg(
             expr("max(IF(is_own, cluster_id, NULL)) AS cluster_id"),
             expr("max(IF(is_own, cluster_size, NULL)) AS own_size"),
             expr("max(IF(is_own, n_links, NULL)) AS own_links"),
             expr("sum(n_links) AS degree"),
             *(expr(f"{_best_target(rule)} AS {rule.name}") for rule in rules),
         )
-    )
-    return standing.selectExpr(
-        *graph.scope,
-        "vertex_id",
+
+    sized = with_cluster_size(clustering.select(*vertex, "cluster_id"), graph.scope, graph.keys.table_rows)
+    return graph.gather(sized, standing).selectExpr(
+        *vertex,
         "cluster_id",
         "degree",
         "(own_size - 1 - own_links) + (degree - own_links) AS disagreements",

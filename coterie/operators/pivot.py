@@ -39,13 +39,13 @@ def _first_labels(arcs: DataFrame, columns: Sequence[str], by: Sequence[str]) ->
 
 def first_ranked(graph: Graph, priorities: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A vertex table in which each of ``columns`` holds the first of the vertex and its neighbours."""
-    return _first_labels(graph.around(priorities), columns, graph.by)
+    return graph.gather(priorities, lambda arcs: _first_labels(arcs, columns, graph.by))
 
 
 def _own_and_first(graph: Graph, priorities: DataFrame) -> DataFrame:
     """Each vertex's own ``priority``, and the ``first`` of itself and its neighbours."""
-    by_vertex = graph.around(priorities).groupBy(*graph.by, "vertex_id")
-    return by_vertex.agg(expr("min(IF(links = 0, priority, NULL)) AS priority"), expr(f"{_first('priority')} AS first"))
+    own, first = expr("min(IF(links = 0, priority, NULL)) AS priority"), expr(f"{_first('priority')} AS first")
+    return graph.gather(priorities, lambda arcs: arcs.groupBy(*graph.by, "vertex_id").agg(own, first))
 
 
 def pivot_claims(graph: Graph, priorities: DataFrame) -> DataFrame:
@@ -192,7 +192,8 @@ def iterative_pivot_cluster(
 ) -> DataFrame:
     """Multi-round pivoting, within three times the best cost in expectation (Ailon et al. 2008)."""
     order = checkpoint(vertex_priorities(graph.vertices, seed) if priorities is None else priorities)
-    return elect_pivots(graph, order, ["priority"], max_rounds).labels.withColumnRenamed("priority", "cluster_id")
+    election = elect_pivots(graph.ignoring_repeats(), order, ["priority"], max_rounds)
+    return election.labels.withColumnRenamed("priority", "cluster_id")
 
 
 def pivot_round_trace(graph: Graph, seed: int = 0) -> DataFrame:

@@ -119,7 +119,7 @@ def sweeps(
     ``move`` turns proposals into the next clustering. ``done`` sweeps are already behind the start.
     """
     present = _assess(graph, clustering, rule, max_degree)
-    yield _report(done, present.totals["cost"], True, present.frame)
+    yield _report_start(present, done)
     for number in range(done + 1, max_sweeps + 1):
         before = present.totals["cost"]
         if not present.totals["n_proposed"]:
@@ -146,7 +146,7 @@ def refine_until_converged(
     """
     with graph.cached() as graph:
         present = _assess(graph, clustering, TRUE_CHANGE)
-        tried = [_report(0, present.totals["cost"], True, present.frame)]
+        tried = [_report_start(present)]
         n_accepted = 0
         while present.totals["n_proposed"] > tolerance * present.n_rows and n_accepted != max_sweeps:
             cautious = not tried[-1].accepted
@@ -167,9 +167,13 @@ def _assess(graph: Graph, clustering: DataFrame, rule: MoveRule, max_degree: int
     return checkpoint(proposals, cost=PRESENT_COST, n_proposed=N_PROPOSED)
 
 
+def _report_start(start: Checkpoint, number: int = 0) -> Sweep:
+    log.info("start of refinement: %d disagreements", start.totals["cost"])
+    return Sweep(number, start.totals["cost"], True, start.frame.select("vertex_id", "cluster_id"))
+
+
 def _report(number: int, disagreements: int, accepted: bool, labels: DataFrame) -> Sweep:
-    stage = f"sweep {number}" if number else "start of refinement"
-    log.info("%s: %d disagreements%s", stage, disagreements, "" if accepted else " (discarded)")
+    log.info("sweep %d: %d disagreements%s", number, disagreements, "" if accepted else " (discarded)")
     return Sweep(number, disagreements, accepted, labels.select("vertex_id", "cluster_id"))
 
 

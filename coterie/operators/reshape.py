@@ -27,7 +27,7 @@ def split_disconnected_clusters(graph: Graph, clustering: DataFrame) -> DataFram
 def consensus_clustering(graph: Graph, seeds: Iterable[int] = SEEDS) -> DataFrame:
     """The connected pieces of the edges whose ends share a label in most pivot trials."""
     seeds = set(seeds)
-    firm = edge_stability(graph, seeds).where(f"2 * n_together > {len(seeds)}")
+    firm = edge_stability(graph.ignoring_repeats(), seeds).where(f"2 * n_together > {len(seeds)}")
     return complete_clustering(graph, _pieces(graph, firm))
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from coterie.functions.arithmetic import pick
 from coterie.operators.edges import degrees, edge_ends
 
-# 2^16 registers give a standard error of 0.4%.
-DISTINCT_SKETCH_BITS = 16
+# 2^14 registers give a standard error of 0.8%.
+DISTINCT_SKETCH_BITS = 14
 
 # A quantile's rank is off by at most the number of vertices divided by this.
 QUANTILE_ACCURACY = 10_000

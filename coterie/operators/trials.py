@@ -61,11 +61,11 @@ def run_trials(graph: Graph, seeds: Iterable[int] = SEEDS, method: Method = "one
         vertices, orders = graph.degrees, [stratified_priority(seed, "vertex_id", "degree") for seed in seeds]
     else:
         vertices, orders = graph.vertices, [priority(seed, "vertex_id") for seed in seeds]
-    priorities = vertices.selectExpr(*graph.by, "vertex_id", *map("{} AS {}".format, orders, columns))
+    priorities = checkpoint(vertices.selectExpr(*graph.by, "vertex_id", *map("{} AS {}".format, orders, columns)))
     if method == "multi_round":
-        labels = elect_pivots(graph, checkpoint(priorities), columns).labels
+        labels = elect_pivots(graph, priorities, columns).labels
     else:
-        labels = first_ranked(graph, priorities, columns)
+        labels = first_ranked(graph.with_vertices(priorities), priorities.frame, columns)
     return Trials(checkpoint(labels).frame, columns, seeds)
 
 

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from coterie.operators.edges import HAS_BOTH_ENDS, canonical_edges, vertex_table
+from coterie.operators.edges import HAS_BOTH_ENDS, degrees, fold_edges, vertex_table
 from coterie.operators.graph import Graph
 from coterie.operators.joins import lookup, repeat_for, stack
 from coterie.operators.objective import score_columns
-from coterie.sources.checkpoints import checkpoint
+from coterie.sources.checkpoints import Checkpoint, checkpoint
 
 
 def duplicate_vertices(clustering: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -97,19 +97,25 @@ def verify_clustering(
 
 
 def _pair_counts(matching: DataFrame, by: Sequence[str]) -> DataFrame:
-    return canonical_edges(matching).groupBy(*by, "src", "dst").agg(expr("count(1) AS n_rows"))
+    """``(src, dst, n_rows)`` per unordered pair. All rows with a null end count as one pair of nulls."""
+    return fold_edges(matching, by).drop("both_directions")
 
 
 def duplicate_matched_edges(matching: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(src, dst, n_rows)`` for the pairs listed more than once, in either direction."""
-    return _pair_counts(matching, by).where("n_rows > 1")
+    return _pair_counts(matching.where(HAS_BOTH_ENDS), by).where("n_rows > 1")
 
 
 def foreign_matched_edges(edges: DataFrame, matching: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(src, dst, n_rows)`` for the matched pairs that are not among the oriented ``edges``."""
+    return _foreign(edges, checkpoint(_pair_counts(matching.where(HAS_BOTH_ENDS), by)), by)
+
+
+def _foreign(edges: DataFrame, pairs: Checkpoint, by: Sequence[str]) -> DataFrame:
+    """A matching is far smaller than its graph, so the edges are first cut down to those that it lists."""
     pair = [*(column for column in by if column in edges.columns), "src", "dst"]
-    foreign = _pair_counts(matching, by).join(edges.select(*pair).distinct(), pair, "left_anti")
-    return foreign.select(*by, "src", "dst", "n_rows")
+    found = lookup(edges.select(*pair), pairs, pair, "left_semi").distinct()
+    return pairs.frame.join(found, pair, "left_anti").select(*pairs.frame.columns)
 
 
 def matching_conflicts(matching: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -130,13 +136,14 @@ def verify_matching(
     """
     scope = _scope(solutions)
     reasons = ["malformed_solution", "duplicate_edge", "malformed_graph", "not_in_graph", "shared_vertex"]
+    pairs = checkpoint(_pair_counts(matching, scope))
+    own_fault = "CASE WHEN src IS NULL THEN 'malformed_solution' WHEN n_rows > 1 THEN 'duplicate_edge' END"
     findings = [
-        matching.selectExpr(*scope, "1 AS listed", f"IF({HAS_BOTH_ENDS}, NULL, 'malformed_solution') AS reason"),
-        duplicate_matched_edges(matching, scope).selectExpr(*scope, "'duplicate_edge' AS reason"),
-        foreign_matched_edges(graph.edges, matching, scope).selectExpr(*scope, "'not_in_graph' AS reason"),
-        matching_conflicts(matching, scope).selectExpr(*scope, "'shared_vertex' AS reason"),
+        pairs.frame.selectExpr(*scope, "n_rows", f"{own_fault} AS reason"),
+        _foreign(graph.ignoring_repeats().edges, pairs, scope).selectExpr(*scope, "'not_in_graph' AS reason"),
+        degrees(pairs.frame, scope).where("degree > 1").selectExpr(*scope, "'shared_vertex' AS reason"),
     ]
-    verdicts = _verdicts(findings, reasons, solutions, malformed_graph, "count(listed) AS n_pairs")
+    verdicts = _verdicts(findings, reasons, solutions, malformed_graph, "count(n_rows) AS n_pairs")
     return verdicts.selectExpr(*scope, "valid", "reason", "IF(valid, n_pairs, NULL) AS n_pairs")
 
 

@@ -5,10 +5,11 @@ stages therefore does not grow with the number of files, and one huge file is sp
 """
 
 import logging
+import posixpath
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from coterie.operators.clusterings import cluster_count
@@ -20,8 +21,8 @@ from coterie.operators.trials import best_of_seeds_per_graph
 from coterie.operators.verify import verify_clustering, verify_matching
 from coterie.sources.checkpoints import checkpoint
 from coterie.sources.storage import FileSystem
-from coterie.sources.tables import write_table
-from coterie.sources.text import malformed_edge_lines, parse_pairs, write_clustering_per_graph
+from coterie.sources.tables import TABLE_SCHEMAS, report_table, write_table
+from coterie.sources.text import malformed_edge_lines, parse_pairs, read_lines, write_clustering_per_graph
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,14 @@ class FileCatalog:
     entries: DataFrame
     lines: DataFrame
 
+    @classmethod
+    def of_edge_folder(cls, spark: SparkSession, folder: str) -> Self:
+        """The catalogue of a folder of edge files. Ids tell lines apart and are not positions."""
+        paths = FileSystem(spark, folder).list_files(folder)
+        names = [name for name in map(posixpath.basename, paths) if not name.startswith(("_", "."))]
+        entries = report_table(spark, [(name, "edges", None) for name in names], TABLE_SCHEMAS["data_files"])
+        return cls(entries, read_lines(spark, folder).selectExpr("monotonically_increasing_id() AS line_id", "*"))
+
     def files(self, *kinds: str) -> DataFrame:
         return self.entries.where(self.entries["file_kind"].isin(*kinds))
 

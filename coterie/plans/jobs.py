@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from coterie.operators.graph import Graph
 from coterie.operators.matching import greedy_matching
 from coterie.operators.verify import require_valid, verify_clustering, verify_matching
+from coterie.plans.catalog import FileCatalog, cluster_edge_files
 from coterie.plans.clustering import (
     ClusteringRun,
     auto_cluster,
@@ -20,7 +21,16 @@ from coterie.plans.clustering import (
 )
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 from coterie.sources.storage import FileSystem
-from coterie.sources.text import parse_pairs, read_edges, read_lines, read_matching, write_clustering, write_edges
+from coterie.sources.tables import write_table
+from coterie.sources.text import (
+    malformed_edge_lines,
+    parse_pairs,
+    read_edges,
+    read_lines,
+    read_matching,
+    write_clustering,
+    write_edges,
+)
 
 log = logging.getLogger(__name__)
 
@@ -49,13 +59,26 @@ def _cluster_file(
     spark: SparkSession, input_path: str, output_path: str, recipe: Callable[[Graph], ClusteringRun], simple: bool
 ) -> ClusteringRun:
     FileSystem(spark, output_path).require_absent(output_path)
-    run = recipe(load_graph(spark, input_path, simple))
+    run = recipe(_load_graph(spark, input_path, simple))
     write_clustering(run.clustering, output_path)
     log.info("wrote a clustering with %d disagreements to %s", run.cost, output_path)
     return run
 
 
-def load_graph(spark: SparkSession, path: str, simple: bool = False) -> Graph:
+def cluster_folder(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Cluster every edge file in a folder and write a summary table. A malformed file fails alone."""
+    return cluster_edge_files(FileCatalog.of_edge_folder(spark, input_path), output_path)
+
+
+def quarantine_file(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Write a table of the lines that would fail a job on an edge file, each with the reason."""
+    FileSystem(spark, output_path).require_absent(output_path)
+    malformed = write_table(malformed_edge_lines(read_lines(spark, input_path)), output_path)
+    log.info("wrote %d malformed lines to %s", malformed.count(), output_path)
+    return malformed
+
+
+def _load_graph(spark: SparkSession, path: str, simple: bool = False) -> Graph:
     """Parse an edge file once, failing at once on a malformed line."""
     return Graph.of(checkpoint(read_edges(spark, path)), simple)
 
@@ -63,7 +86,7 @@ def load_graph(spark: SparkSession, path: str, simple: bool = False) -> Graph:
 def match_file(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write a greedy maximal matching of an edge file, and verify what was written."""
     FileSystem(spark, output_path).require_absent(output_path)
-    graph = load_graph(spark, input_path, simple=True)
+    graph = _load_graph(spark, input_path, simple=True)
     write_edges(greedy_matching(graph), output_path)
     written = read_matching(spark, output_path)
     require_valid(verify_matching(graph, written))

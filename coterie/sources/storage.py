@@ -54,7 +54,7 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def list_files(self, folder: str, prefix: str) -> list[str]:
+    def list_files(self, folder: str, prefix: str = "") -> list[str]:
         """The paths in ``folder`` whose names start with ``prefix``, sorted; none if it is absent."""
         if not self.exists(folder):
             return []

@@ -18,8 +18,12 @@ CLUSTERING_LINE = "concat(CAST(vertex_id AS STRING), ',', CAST(cluster_id AS STR
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_text)`` for a file or folder. Only a line feed ends a line."""
-    lines = spark.read.text(path, lineSep="\n")
-    return lines.selectExpr("_metadata.file_path AS file_name", "value AS line_text")
+    # Spark reports the name as part of a URI, in which a plus sign stands for itself.
+    return _scan(spark, path, "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
+
+
+def _scan(spark: SparkSession, path: str, *origin: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n").selectExpr(*origin, "value AS line_text")
 
 
 def parse_pairs(
@@ -63,8 +67,8 @@ def read_matching(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_strictly(spark: SparkSession, path: str, first: str, second: str, extra_columns: bool) -> DataFrame:
-    failure = "raise_error(format_string('malformed line in %s: [%s]', file_name, line_text))"
-    pairs = parse_pairs(read_lines(spark, path), first, second, extra_columns)
+    failure = "raise_error(format_string('malformed line in %s: [%s]', file_path, line_text))"
+    pairs = parse_pairs(_scan(spark, path, "_metadata.file_path"), first, second, extra_columns)
     return pairs.selectExpr(*(f"coalesce({column}, {failure}) AS {column}" for column in (first, second)))
 
 
@@ -75,13 +79,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     brought together, to give each split its offset.
     """
     split = ["file_name", "split_start"]
-    scan = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_name AS file_name",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS position",
-        "value AS line_text",
-    )
-    lines = checkpoint(scan).frame
+    origin = "_metadata.file_name", "_metadata.file_block_start AS split_start"
+    lines = checkpoint(_scan(spark, path, *origin, "monotonically_increasing_id() AS position")).frame
     offsets = (
         lines.groupBy(*split)
         .agg(expr("count(1) AS n_lines"), expr("max(position) AS last_position"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 from pyspark.sql.types import StructType
 
-from coterie.operators.joins import lookup
+from coterie.operators.joins import KeyProfile
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 from coterie.sources.storage import FileSystem
 from coterie.sources.tables import report_table
@@ -60,7 +60,7 @@ class VersionedTable:
 
     def read_keys(self, wanted: Checkpoint) -> DataFrame:
         """The committed rows whose keys are in ``wanted``. If those are few, the table is not shuffled."""
-        return lookup(self.read(), wanted, self.keys, "left_semi")
+        return KeyProfile.even(self.spark, wanted.n_rows).join(self.read(), wanted.frame, self.keys, "left_semi")
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole content."""

@@ -1,7 +1,7 @@
 """Jobs on a stream of edge changes.
 
 A change counts however late it arrives, so there is no watermark, and the state store keeps one small
-row per changed pair or per change. Use the RocksDB state store for long feeds.
+row per changed pair. Use the RocksDB state store for long feeds.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,31 +91,49 @@ class LiveDegrees(LiveEdges):
 
 
 class DailyCutChanges(StreamJob):
-    """Count, per day and operation, the changes inside and across the clusters of ``clustering``."""
+    """Count, per day and operation, the changes inside and across the clusters of ``clustering``.
+
+    The ids of counted changes are kept in a table rather than in ``dropDuplicates`` state, which could
+    never be expired and would send all copies of a change to one task.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, clustering: DataFrame):
         super().__init__(spark, folder)
         self._clustering = clustering
+        self.seen = VersionedTable(spark, f"{folder}/seen", "change_id BIGINT")
         schema = "change_day DATE, op STRING, n_inside BIGINT, n_across BIGINT"
         self.days = VersionedTable(spark, f"{folder}/days", schema)
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        first_deliveries = counted_changes(stream).dropDuplicates(["change_id"])
-        changes = first_deliveries.selectExpr("to_date(changed_at) AS change_day", "op", "src", "dst")
-        return {"days": batch_sink(changes, self.take)}
+        columns = "change_id", "to_date(changed_at) AS change_day", "op", "src", "dst"
+        return {"days": batch_sink(counted_changes(stream).selectExpr(*columns), self.take)}
 
     def take(self, changes: Checkpoint, batch_id: int) -> None:
-        """Add one batch of new changes. They are labelled here, where a busy vertex can be salted."""
-        if self.days.has_batch(batch_id):
+        """Add the changes that arrive for the first time. They are marked as seen only once they are added."""
+        if self.seen.has_batch(batch_id) or not changes.n_rows:
             return
+        fresh = checkpoint(self._unseen(changes))
+        if not self.days.has_batch(batch_id):
+            self.days.replace(self._totals_with(fresh), batch_id=batch_id)
+        self.seen.upsert(fresh.frame, batch_id=batch_id)
+
+    def _unseen(self, changes: Checkpoint) -> DataFrame:
+        distinct = changes.frame.distinct()
+        if not self.seen.exists:
+            return distinct
+        # Ids mostly rise with time, so this range lets Parquet skip most of the older ones.
+        lowest, highest = changes.frame.selectExpr("min(change_id)", "max(change_id)").first()
+        nearby = self.seen.read().where(f"change_id BETWEEN {lowest}L AND {highest}L")
+        return distinct.join(nearby, "change_id", "left_anti")
+
+    def _totals_with(self, changes: Checkpoint) -> DataFrame:
         labelled = label_edges(Graph.of(changes), self._clustering)
         counts = labelled.selectExpr("change_day", "op", "int(inside) AS n_inside", "int(NOT inside) AS n_across")
-        totals = (
+        return (
             stack([self.days.read(), counts])
             .groupBy("change_day", "op")
             .agg(expr("sum(n_inside) AS n_inside"), expr("sum(n_across) AS n_across"))
         )
-        self.days.replace(totals, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """``(change_day, op, n_inside, n_across)``"""

@@ -81,6 +81,20 @@ def test_a_malformed_edge_file_fails_the_job_before_it_writes(command, edge_file
     assert list(edge_file.parent.iterdir()) == [edge_file]
 
 
+def test_in_a_folder_a_malformed_file_fails_alone_and_can_be_quarantined(spark, command, tmp_path):
+    graphs = tmp_path / "graphs"
+    graphs.mkdir()
+    # The header line is made up for the test.
+    for name, content in {"a b+%é.csv": "1,2\n2,3\n1,3\n", "empty.csv": "", "headed.csv": "u,v\n1,2\n"}.items():
+        (graphs / name).write_text(content)
+    assert command("cluster-folder", graphs, tmp_path / "out") == 0
+    summary = spark.read.parquet(str(tmp_path / "out" / "summary")).collect()
+    assert sorted(summary) == [("a b+%é.csv", 3, 1, 0), ("empty.csv", 0, 0, 0), ("headed.csv", None, None, None)]
+    assert [len(path.read_text().splitlines()) for path in visible_files(tmp_path / "out" / "clusterings")] == [3, 0]
+    assert command("quarantine", graphs, tmp_path / "faults") == 0
+    assert spark.read.parquet(str(tmp_path / "faults")).collect() == [("headed.csv", "u,v", "not_integer")]
+
+
 @pytest.mark.parametrize("paths", [["in"], ["in", "out", "more"]])
 def test_a_command_takes_exactly_two_paths(command, paths):
     with pytest.raises(SystemExit):

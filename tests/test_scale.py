@@ -5,10 +5,12 @@ from pyspark.sql.functions import spark_partition_id
 
 from coterie import Graph
 from coterie.operators.clusterings import with_cluster_size
+from coterie.operators.joins import KeyProfile
 from coterie.operators.moves import propose_moves
 from coterie.operators.objective import label_edges, worst_members
 from coterie.session import BROADCAST_CELLS_SETTING
 from coterie.sources.checkpoints import checkpoint
+from tests.folders import bag
 from tests.sessions import AS_IF_HUGE, settings
 
 N_ROWS = 60_000
@@ -53,6 +55,14 @@ def test_a_giant_cluster_is_spread_over_tasks(huge):
     assert largest_task_share(sized) < 0.25
 
 
+def test_a_key_that_is_hot_on_both_sides_loses_and_repeats_no_match(huge):
+    rows = huge.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id AS a")
+    others = huge.range(900).selectExpr("IF(id % 3 = 2, id, id % 3) AS key", "id AS b")
+    joined = KeyProfile.of(rows, "key").join_many(rows, checkpoint(others), "key")
+    assert bag(joined) == bag(rows.join(others, "key"))
+    assert largest_task_share(joined) < 0.25
+
+
 def test_cached_arcs_are_neither_shuffled_nor_sorted_for_a_join(huge):
     with Graph.of(skewed(huge)).cached() as graph:
         above_cache, _, _ = plan(graph.around(clustering(huge))).partition("InMemoryTableScan")
