@@ -37,10 +37,11 @@ def expected_best(costs: Sequence[int], n_trials: int) -> float:
     return sum(wins) / comb(len(costs), n_trials)
 
 
-def choose_effort(sample: Graph, max_trials: int = 12, max_sweeps: int = 5, tolerance: float = 0.01) -> Effort:
+def choose_effort(sample: Graph, max_trials: int = 12, max_sweeps: int = 5, tolerance: float = 0.005) -> Effort:
     """The fewest trials and sweeps whose cost on ``sample`` is within ``tolerance`` of full effort.
 
-    An empty sample says nothing, and gives the defaults.
+    The tolerance is tight because a sample holds only parts of the larger groups, and so understates what
+    later sweeps gain. An empty sample says nothing, and gives the defaults.
     """
     run = correlation_cluster(sample, range(max_trials), max_sweeps)
     if not run.size.n_edges:
