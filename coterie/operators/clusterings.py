@@ -36,7 +36,7 @@ def cluster_count(clustering: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def with_cluster_size(clustering: DataFrame, by: Sequence[str] = (), max_rows: int | None = None) -> DataFrame:
     """Add ``cluster_size`` to every vertex. A known bound ``max_rows`` may allow a broadcast."""
-    return with_group_totals(clustering, [*by, "cluster_id"], "count(1) AS cluster_size", max_rows=max_rows)
+    return with_group_totals(clustering, [*by, "cluster_id"], max_rows, cluster_size="count(1)")
 
 
 def with_start_cluster(clustering: DataFrame, start: DataFrame) -> DataFrame:

@@ -47,8 +47,8 @@ def connected_components(graph: Graph, last_step_edges: int = LAST_STEP_EDGES) -
         members = step.frame.selectExpr("vertex_id AS member", "root AS vertex_id")
         resolved = lookup(members, roots, ["vertex_id"], "left")
         roots = checkpoint(resolved.selectExpr("member AS vertex_id", "coalesce(root, vertex_id) AS root"))
-    totals = "min(vertex_id) AS component_id", "count(1) AS component_size"
-    return with_group_totals(roots.frame, ["root"], *totals, max_rows=roots.n_rows).drop("root")
+    totals = {"component_id": "min(vertex_id)", "component_size": "count(1)"}
+    return with_group_totals(roots.frame, ["root"], roots.n_rows, **totals).drop("root")
 
 
 def _local_roots(arcs: DataFrame, seed: int) -> DataFrame:

@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coterie.operators.skew import SALT, HotKeys
-from coterie.session import broadcast_cells, shuffle_partitions
+from coterie.session import broadcast_cells, hot_key_rows, shuffle_partitions
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 
 NARROW_TABLE_COLUMNS = 4
-SAMPLED_ROWS_PER_HOT_KEY = 100
 MIN_PARTITION_ROWS = 10_000
 FULL_PARTITION_ROWS = 1_000_000
 MAX_BLOCKS = 8192
@@ -105,19 +104,27 @@ def lookup(rows: DataFrame, table: DataFrame | Checkpoint, on: Sequence[str], ho
     return profile.join(rows, saved.frame, on, how)
 
 
-def with_group_totals(members: DataFrame, group: Sequence[str], *totals: str, max_rows: int | None = None) -> DataFrame:
-    """Add aggregates of its group to every row of a vertex table that has at most ``max_rows`` rows.
+def with_group_totals(
+    members: DataFrame, group: Sequence[str], max_rows: int | None = None, **totals: str
+) -> DataFrame:
+    """Add named aggregates of its group to every row of a vertex table that has at most ``max_rows`` rows.
 
-    A window would put a giant group into one task. Here its members are salted by vertex, and the
-    totals are sent to exactly those salts that the group uses, so small groups are not copied.
+    A window puts a whole group into one task, so it only serves tables too small for any group to be hot.
+    If the totals are too many to broadcast, the members are salted by vertex, and the totals are sent to
+    exactly those salts that their group uses, so small groups are not copied.
     """
     spark = members.sparkSession
-    measures = [F.expr(measure) for measure in totals]
+    if max_rows is not None and max_rows <= hot_key_rows(spark):
+        window = f"(PARTITION BY {', '.join(group)})"
+        return members.selectExpr("*", *(f"{value} OVER {window} AS {name}" for name, value in totals.items()))
+    measures = [F.expr(f"{value} AS {name}") for name, value in totals.items()]
     if max_rows is not None and KeyProfile.even(spark, max_rows).broadcasts(len(group) + len(totals)):
-        return members.join(F.broadcast(members.groupBy(*group).agg(*measures)), list(group))
-    salted = members.selectExpr("*", f"pmod(xxhash64(vertex_id), {4 * shuffle_partitions(spark)}) AS {SALT}")
-    grouped = salted.groupBy(*group).agg(*measures, F.expr(f"collect_set({SALT}) AS {SALT}"))
-    return salted.join(grouped.withColumn(SALT, F.explode(SALT)), [*group, SALT]).drop(SALT)
+        joined = members.join(F.broadcast(members.groupBy(*group).agg(*measures)), list(group))
+    else:
+        salted = members.selectExpr("*", f"pmod(xxhash64(vertex_id), {4 * shuffle_partitions(spark)}) AS {SALT}")
+        grouped = salted.groupBy(*group).agg(*measures, F.expr(f"collect_set({SALT}) AS {SALT}"))
+        joined = salted.join(grouped.withColumn(SALT, F.explode(SALT)), [*group, SALT])
+    return joined.select(*members.columns, *totals)
 
 
 def repeat_for(rows: DataFrame, names: DataFrame, on: Sequence[str] = (), row_id: str = "vertex_id") -> DataFrame:

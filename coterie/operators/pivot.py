@@ -120,7 +120,7 @@ def elect_pivots(
             raise RuntimeError(f"{active.n_rows} edges are still active after {max_rounds} rounds")
         keys = graph.ends.for_table(min(priorities.n_rows, active.n_rows))
         outranked = checkpoint(
-            _claims(active.compact, keys, graph.by),
+            _claims(active.frame, keys, graph.by),
             n_claimed="count_if(claimed <> 0)",
             n_waiting="count_if(claimed <> outranked)",
         )
@@ -129,7 +129,7 @@ def elect_pivots(
         log.debug("pivot round %d: %s", len(rounds), rounds[-1])
         if not outranked.totals["n_waiting"]:
             break
-        active = checkpoint(_retire(active.compact, claims[-1], keys, graph.by))
+        active = checkpoint(_retire(active.frame, claims[-1], keys, graph.by)).compacted()
     return Election(_assign(graph, contests.frame, priorities, claims, columns), rounds)
 
 

@@ -48,10 +48,11 @@ def dissolve_sparse_clusters(graph: Graph, clustering: DataFrame) -> DataFrame:
     judged = with_group_totals(
         members.frame,
         [*graph.scope, "cluster_id"],
-        f"{pair_count('count(1)')} > sum(same_degree) AS dissolved",
-        "min(vertex_id) AS smallest_id",
-        max_rows=members.n_rows,
-    )
+        members.n_rows,
+        n_members="count(1)",
+        inside_ends="sum(same_degree)",
+        smallest_id="min(vertex_id)",
+    ).selectExpr("*", f"{pair_count('n_members')} > inside_ends AS dissolved")
     return judged.selectExpr(
         *graph.scope,
         "vertex_id",

@@ -85,4 +85,4 @@ class HotKeys:
 
 
 def _ids(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if kind == "bigint"]
+    return [name for name, kind in rows.dtypes if kind in ("int", "bigint")]

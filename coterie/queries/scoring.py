@@ -45,7 +45,7 @@ def with_cluster_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WITH_CLUSTER_SIZE_SQL = """
-    SELECT cluster_id, vertex_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM follow_clusters"""
+    SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM follow_clusters"""
 
 
 def cut_edge_count(spark: SparkSession, data_dir: str) -> DataFrame:

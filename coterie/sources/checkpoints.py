@@ -1,7 +1,7 @@
 """Reliable checkpoints that also measure what they save."""
 
-from dataclasses import dataclass, field
-from typing import Any
+from dataclasses import dataclass, field, replace
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql.functions import expr
@@ -9,7 +9,7 @@ from pyspark.sql.functions import expr
 from coterie.sources.storage import shared_folder
 
 # Below this many rows, scheduling a shuffle takes longer than the work that it spreads.
-SINGLE_TASK_ROWS = 20_000
+SINGLE_TASK_ROWS = 75_000
 
 
 @dataclass(frozen=True)
@@ -20,14 +20,13 @@ class Checkpoint:
     n_rows: int
     totals: dict[str, Any] = field(default_factory=dict)
 
-    def subset(self, condition: str, n_rows: int) -> "Checkpoint":
+    def subset(self, condition: str, n_rows: int) -> Self:
         """The ``n_rows`` rows that meet a condition, without saving them again."""
-        return Checkpoint(self.frame.where(condition), n_rows)
+        return type(self)(self.frame.where(condition), n_rows)
 
-    @property
-    def compact(self) -> DataFrame:
-        """The rows, in one partition if they are few, which spares a loop's last steps their shuffles."""
-        return self.frame.coalesce(1) if self.n_rows <= SINGLE_TASK_ROWS else self.frame
+    def compacted(self) -> Self:
+        """What is left of a shrinking loop, in one partition if it is little, so that it needs no shuffles."""
+        return replace(self, frame=self.frame.coalesce(1)) if self.n_rows <= SINGLE_TASK_ROWS else self
 
 
 def checkpoint(frame: DataFrame, **totals: str) -> Checkpoint:

@@ -15,7 +15,8 @@ from coterie.sources.checkpoints import Checkpoint, checkpoint
 from coterie.sources.storage import FileSystem
 from coterie.sources.tables import report_table
 
-# A keyed table is rewritten as one part once readers would have to combine more than this many.
+# Once a table has more parts than this, its updates are folded into one. The first part, which holds
+# the bulk, is only ever rewritten by ``replace``.
 MAX_PARTS = 16
 
 
@@ -56,7 +57,15 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The committed rows. Later updates do not change the returned DataFrame."""
-        return self._combine(self.head.parts)
+        if not self.head.parts:
+            return report_table(self.spark, [], self.schema)
+        first, *updates = self.head.parts
+        if self.keys and updates:
+            untouched = self._scan([first]).join(self._scan(updates), self.keys, "left_anti")
+            rows = untouched.unionByName(self._latest(updates))
+        else:
+            rows = self._scan(self.head.parts)
+        return rows.where("NOT deleted").select(*self.columns)
 
     def read_keys(self, wanted: Checkpoint) -> DataFrame:
         """The committed rows whose keys are in ``wanted``. If those are few, the table is not shuffled."""
@@ -73,8 +82,8 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows``, at most one per key. A row whose optional ``deleted`` is true removes its key."""
         parts = [*self.head.parts, self._write(rows)]
-        if self.keys and len(parts) > MAX_PARTS:
-            parts = [self._write(self._combine(parts))]
+        if len(parts) > MAX_PARTS:
+            parts = [parts[0], self._write(self._latest(parts[1:]))]
         self._commit(parts, notes)
 
     def merge(self, rows: DataFrame) -> DataFrame:
@@ -105,17 +114,12 @@ class VersionedTable:
         reader = self.spark.read.schema(f"{self.schema}, deleted BOOLEAN, version BIGINT")
         return reader.parquet(*(f"{self.path}/{part}" for part in parts))
 
-    def _combine(self, parts: Sequence[str]) -> DataFrame:
-        if not parts:
-            return report_table(self.spark, [], self.schema)
-        if self.keys and len(parts) > 1:
-            updates = self._scan(parts[1:])
-            latest = updates.groupBy(*self.keys).agg(expr("max_by(struct(*), version) AS latest"))
-            untouched = self._scan(parts[:1]).join(updates, self.keys, "left_anti")
-            rows = untouched.unionByName(latest.select("latest.*"))
-        else:
-            rows = self._scan(parts)
-        return rows.where("NOT deleted").select(*self.columns)
+    def _latest(self, parts: Sequence[str]) -> DataFrame:
+        """The last row of each key in ``parts``, be it a deletion or not. Without keys, all rows."""
+        rows = self._scan(parts)
+        if not self.keys or len(parts) == 1:
+            return rows
+        return rows.groupBy(*self.keys).agg(expr("max_by(struct(*), version) AS latest")).select("latest.*")
 
 
 def _flagged(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,46 @@ from coterie.queries.inputs import FOLLOWS, FRIENDS, STORED_CLUSTERINGS
 from tests import brute_force as brute
 from tests.folders import bag, labels_of
 
+# The columns of each query. Those without a type are 64-bit integers.
+COLUMNS = {
+    feeds.stream_greedy_matching: "src, dst",
+    files.graph_results_table: "file_name string, n_edges, n_clusters, disagreements",
+    graphs.approx_degree_quantiles: "graph_name string, per_mille int32, degree",
+    graphs.approx_graph_size: "graph_name string, n_edges, approx_vertices, approx_simple_edges",
+    graphs.approx_heavy_hubs: "vertex_id, approx_degree, total_ends",
+    graphs.cost_lower_bound: "center_id, end_a, end_b",
+    graphs.graph_components: "vertex_id, component_id, component_size",
+    jobs.cluster_graph_multi_round: "vertex_id, pivot_id, cluster_id",
+    jobs.cluster_run_resume: "stage string, step int32, disagreements, kept bool",
+    jobs.match_graph_greedy: "src, dst",
+    jobs.sample_tuned_clustering: "vertex_id, cluster_id, n_trials int32, n_sweeps int32, disagreements",
+    judgements.cluster_signed_graph: "vertex_id, cluster_id, seed int32, weighted_cost double",
+    judgements.learned_pair_affinity: "pair_id, role string, affinity double",
+    judgements.learned_weight_clustering: "vertex_id, cluster_id, cluster_size",
+    judgements.weighted_greedy_matching: "src, dst, weight double",
+    matchings.greedy_matching: "src, dst",
+    matchings.matching_augment: "src, dst",
+    matchings.repair_and_extend_matchings: "submission string, src, dst, kept bool",
+    parts.cluster_copurchased_parts: "l_partkey, cluster_id, cluster_size",
+    pivots.consensus_clustering: "vertex_id, cluster_id",
+    pivots.iterative_pivot_cluster: "vertex_id, cluster_id",
+    pivots.pivot_method_comparison: "graph_name string, method string, n_clusters, disagreements, per_edge double",
+    pivots.pivot_multi_round: "vertex_id, cluster_id",
+    pivots.pivot_round_trace: "round_no int32, n_active, n_active_edges, n_pivots, n_claimed",
+    refinement.merge_clusters_until_stable: "absorbed_id, cluster_id, round_no int32, merged_size, cost_change",
+    refinement.refine_exact: "vertex_id, start_cluster, cluster_id",
+    refinement.refine_true_gain: "vertex_id, start_cluster, cluster_id",
+    refinement.refine_until_converged: "vertex_id, start_cluster, cluster_id",
+    refinement.split_disconnected_clusters: "vertex_id, start_cluster, cluster_id",
+    submitted.refine_submissions_trace: "submission string, sweep int32, n_moved, disagreements, accepted bool",
+    submitted.sampled_cost_estimate: "submission string, n_edges, same_cluster_pairs, approx_disagreements",
+}
+
+
+@pytest.mark.parametrize("query", COLUMNS)
+def test_columns(query, result):
+    assert ", ".join(f"{field.name} {field.type}".removesuffix(" int64") for field in result.schema) == COLUMNS[query]
+
 
 def checks(query):
     return pytest.mark.parametrize("query", [query], ids=[pytest.HIDDEN_PARAM])

@@ -50,11 +50,11 @@ def test_a_failed_update_leaves_the_table_as_it_was(spark, table):
     assert labels_of(clustering_table(spark, table.path).read()) == {1: 1, 2: 1, 3: 3}
 
 
-def test_compaction_keeps_the_latest_rows_and_spares_earlier_readers(table, clustering_of, monkeypatch):
+def test_folding_updates_keeps_deletions_and_latest_rows_and_spares_earlier_readers(table, clustering_of, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_PARTS", 3)
     earlier = table.read()
     table.upsert(clustering_of({1: 0, 2: 0}).selectExpr("*", "true AS deleted"))
     table.upsert(clustering_of({2: 5, 4: 5}))
     table.upsert(clustering_of({4: 6}))
-    assert (len(table.head.parts), labels_of(table.read())) == (1, {2: 5, 3: 3, 4: 6})
+    assert (len(table.head.parts), labels_of(table.read())) == (2, {2: 5, 3: 3, 4: 6})
     assert labels_of(earlier) == {1: 1, 2: 1, 3: 3}
