@@ -2,14 +2,13 @@
 
 import posixpath
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-COPY_BUFFER_BYTES = 1 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,9 +38,7 @@ class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        hadoop = spark._jvm.org.apache.hadoop
-        self._path = hadoop.fs.Path
-        self._io = hadoop.io.IOUtils
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -67,7 +64,7 @@ class FileSystem:
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a small file that readers see whole or not at all."""
-        draft = draft_path(path)
+        draft = _draft_path(path)
         with closing(self._fs.create(self._path(draft), False)) as stream:
             stream.write(bytearray(text.encode()))
         self.publish(draft, path)
@@ -78,21 +75,10 @@ class FileSystem:
         if not self._fs.rename(self._path(draft), self._path(path)):
             raise OSError(f"could not rename {draft} to {path}")
 
-    def join_files(self, parts: Sequence[str], path: str) -> None:
-        """Make one file out of the draft files ``parts``, in order, without decoding them."""
-        if len(parts) == 1:
-            self.make_folder(posixpath.dirname(path))
-            self.publish(parts[0], path)
-            return
-        with closing(self._fs.create(self._path(path), False)) as target:
-            for part in parts:
-                with closing(self._fs.open(self._path(part))) as source:
-                    self._io.copyBytes(source, target, COPY_BUFFER_BYTES, False)
-
     @contextmanager
     def workspace(self, beside: str) -> Iterator[str]:
         """A new hidden folder next to a path, removed again with whatever is left in it."""
-        folder = draft_path(beside)
+        folder = _draft_path(beside)
         self.make_folder(folder)
         try:
             yield folder
@@ -100,6 +86,6 @@ class FileSystem:
             self._fs.delete(self._path(folder), True)
 
 
-def draft_path(path: str) -> str:
+def _draft_path(path: str) -> str:
     """An unused hidden name in the folder of ``path``."""
     return posixpath.join(posixpath.dirname(path.rstrip("/")), f"_draft-{uuid4().hex}")

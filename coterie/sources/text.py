@@ -1,6 +1,5 @@
 """Headerless ``id,id`` text files: edge lists, clusterings and matchings."""
 
-import re
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,9 @@ from coterie.operators.joins import lookup
 from coterie.sources.checkpoints import checkpoint
 from coterie.sources.storage import FileSystem
 
-CLUSTERING_FILE = "part-00000.csv"
+# A part file of this many lines has at most 42 MB, and so fits into one row.
+PART_FILES = {"maxRecordsPerFile": 1_000_000}
+
 CLUSTERING_LINE = "concat(CAST(vertex_id AS STRING), ',', CAST(cluster_id AS STRING)) AS line_text"
 
 
@@ -95,22 +96,22 @@ def write_edges(edges: DataFrame, path: str) -> None:
 
 
 def write_clustering(clustering: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write ``vertex,cluster`` lines in text order to a new folder.
+    """Write ``vertex,cluster`` lines in text order to a new folder, which appears in one rename.
 
-    The sort always runs on the whole cluster and leaves ordered part files. ``single_file`` then
-    strings their bytes together and publishes the folder in one rename. Turn it off for clusterings
-    too large to handle as one file.
+    The sort always runs on the whole cluster and leaves ordered part files. ``single_file`` has one
+    task string them together. Turn it off for clusterings too large to handle as one file.
     """
-    files = FileSystem(clustering.sparkSession, path)
+    spark = clustering.sparkSession
+    files = FileSystem(spark, path)
     files.require_absent(path)
-    lines = clustering.selectExpr(CLUSTERING_LINE).orderBy("line_text")
-    if not single_file:
-        lines.write.text(path)
-        return
     with files.workspace(beside=path) as draft:
-        lines.write.text(f"{draft}/parts")
-        files.join_files(_ordered_parts(files, f"{draft}/parts"), f"{draft}/output/{CLUSTERING_FILE}")
-        files.publish(f"{draft}/output", path)
+        parts, joined = f"{draft}/parts", f"{draft}/joined"
+        clustering.selectExpr(CLUSTERING_LINE).orderBy("line_text").write.options(**PART_FILES).text(parts)
+        if single_file and len(files.list_files(parts, "part-")) > 1:
+            _read_as_blocks(spark, parts).coalesce(1).sortWithinPartitions("value").write.text(joined)
+            files.publish(joined, path)
+        else:
+            files.publish(parts, path)
 
 
 def write_clustering_per_graph(clusterings: DataFrame, graphs: DataFrame, path: str) -> None:
@@ -118,23 +119,28 @@ def write_clustering_per_graph(clusterings: DataFrame, graphs: DataFrame, path:
 
     One sort serves all graphs. A graph without vertices gets an empty file.
     """
-    (name,) = graphs.columns
-    files = FileSystem(graphs.sparkSession, path)
+    spark, (name,) = graphs.sparkSession, graphs.columns
+    files = FileSystem(spark, path)
     files.require_absent(path)
-    lines = clusterings.selectExpr(f"sha2({name}, 256) AS graph", CLUSTERING_LINE)
+    # Any string can be a name, so the drafts are filed under its digest.
+    digest = f"sha2({name}, 256) AS graph"
     with files.workspace(beside=path) as draft:
-        lines.orderBy("graph", "line_text").write.partitionBy("graph").text(f"{draft}/parts")
-        files.make_folder(f"{draft}/output")
-        for graph_name, digest in graphs.selectExpr(name, f"sha2({name}, 256)").toLocalIterator():
-            parts = _ordered_parts(files, f"{draft}/parts/graph={digest}")
-            files.join_files(parts, f"{draft}/output/clustering-{quote(graph_name, safe='')}")
-        files.publish(f"{draft}/output", path)
-
-
-def _ordered_parts(files: FileSystem, folder: str) -> list[str]:
-    """Part files by task number and then file number, which may both outgrow their zero padding."""
-
-    def numbers(part: str) -> tuple[int, ...]:
-        return tuple(map(int, re.search(r"/part-(\d+)-[^/]*[.-]c(\d+)\.txt$", part).groups()))
-
-    return sorted(files.list_files(folder, "part-"), key=numbers)
+        lines = clusterings.selectExpr(digest, CLUSTERING_LINE).orderBy("graph", "line_text")
+        lines.write.options(**PART_FILES).partitionBy("graph").text(f"{draft}/parts")
+        filed_under = "regexp_extract(_metadata.file_path, '/graph=([^/]+)/[^/]+$') AS graph"
+        blocks = _read_as_blocks(spark, f"{draft}/parts", filed_under).repartition("graph")
+        blocks.sortWithinPartitions("graph", "value").write.partitionBy("graph").text(f"{draft}/joined")
+        files.make_folder(f"{draft}/named")
+        for graph_name, graph in graphs.selectExpr(name, digest).toLocalIterator():
+            target = f"{draft}/named/clustering-{quote(graph_name, safe='')}"
+            if written := files.list_files(f"{draft}/joined/graph={graph}", "part-"):
+                files.publish(*written, target)
+            else:
+                files.publish_text(target, "")
+        files.publish(f"{draft}/named", path)
+
+
+def _read_as_blocks(spark: SparkSession, parts: str, *origin: str) -> DataFrame:
+    """Each part file as one ``value``. Parts hold consecutive ranges of lines, so they sort as their lines do."""
+    blocks = spark.read.text(parts, wholetext=True, recursiveFileLookup=True)
+    return blocks.selectExpr(r"trim(TRAILING '\n' FROM value) AS value", *origin)
