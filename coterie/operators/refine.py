@@ -17,7 +17,7 @@ from coterie.functions.scores import HUB, STANDARD, TRUE_CHANGE, MoveRule
 from coterie.operators.clusterings import with_start_cluster
 from coterie.operators.edges import HUB_DEGREE
 from coterie.operators.graph import Graph
-from coterie.operators.joins import lookup, stack
+from coterie.operators.joins import lookup, stack, with_group_totals
 from coterie.operators.moves import PRESENT_COST, apply_moves, propose_moves
 from coterie.operators.objective import cost
 from coterie.operators.packing import first_at_every_resource
@@ -99,10 +99,15 @@ def _move_apart(proposals: DataFrame) -> DataFrame:
     return checkpoint(apply_moves(proposals, first_at_every_resource(wanted, ["cluster_id", "target_id"]))).frame
 
 
-def _move_most(proposals: DataFrame, sweep: int) -> DataFrame:
-    """Apply a random part of the moves, which breaks up swaps. Larger gains are likelier to be taken."""
-    held_back = f"pmod(xxhash64({sweep}, vertex_id), 1 + abs(score)) = 0"
-    return proposals.selectExpr("vertex_id", f"IF({held_back}, cluster_id, target_id) AS cluster_id")
+def _move_most(proposals: Checkpoint, sweep: int) -> DataFrame:
+    """Apply a random part of the moves, each with the chance ``gain / max(gain + 1, entrants)``.
+
+    Holding some back breaks up swaps. Every other entrant to the same cluster can cost a mover one unit
+    of its gain, so the chance also thins out a crowd, such as a hub's followers, to what the gain bears.
+    """
+    crowded = with_group_totals(proposals.frame, ["target_id"], proposals.n_rows, entrants="sum(int(score < 0))")
+    moves = f"pmod(xxhash64({sweep}, vertex_id), greatest(1 - score, entrants)) < -score"
+    return crowded.selectExpr("vertex_id", f"IF({moves}, target_id, cluster_id) AS cluster_id")
 
 
 def sweeps(
@@ -150,7 +155,7 @@ def refine_until_converged(
         n_accepted = 0
         while present.totals["n_proposed"] > tolerance * present.n_rows and n_accepted != max_sweeps:
             cautious = not tried[-1].accepted
-            moved = _move_apart(present.frame) if cautious else _move_most(present.frame, len(tried))
+            moved = _move_apart(present.frame) if cautious else _move_most(present, len(tried))
             candidate = _assess(graph, moved, TRUE_CHANGE)
             accepted = candidate.totals["cost"] < present.totals["cost"]
             tried.append(_report(len(tried), candidate.totals["cost"], accepted, candidate.frame))

@@ -50,13 +50,21 @@ def test_the_veto_holds_only_degrees_above_the_limit(graph_of, clustering_of, ma
 
 def test_convergence_recovers_from_failed_sweeps_and_ends_in_a_local_optimum(graph_of, clustering_of, monkeypatch):
     # The worst luck: no vertex is held back, so the ends of every edge swap places.
-    monkeypatch.setattr(refinement, "_move_most", lambda proposals, sweep: refinement._move_all(proposals))
+    monkeypatch.setattr(refinement, "_move_most", lambda proposals, sweep: refinement._move_all(proposals.frame))
     edges = [(2 * pair, 2 * pair + 1) for pair in range(6)]
     result = refine_until_converged(graph_of(edges), clustering_of(brute.fitted(edges, {})), tolerance=0)
     assert not all(sweep.accepted for sweep in result.sweeps)
     assert result.cost == brute.cost(edges, labels_of(result.clustering)) == 0
 
 
+def test_a_giant_cluster_does_not_flock_to_a_hub(graph_of, clustering_of):
+    circles = [pair for start in range(0, 600, 6) for pair in combinations(range(start, start + 6), 2)]
+    edges = circles + [(-1, vertex) for vertex in range(600)]
+    start = {vertex: 0 if vertex % 3 == 0 else vertex for vertex in range(-1, 600)}
+    result = refine_until_converged(graph_of(edges), clustering_of(start), max_sweeps=15)
+    assert len(brute.proposals(edges, labels_of(result.clustering), offset=1)) <= 6
+
+
 def test_repeated_merges_gain_what_they_predict(graph_of, clustering_of):
     edges = brute.simple(odd_edges(7))
     start = brute.fitted(edges, {})
