@@ -13,7 +13,7 @@ from coterie.operators.clusterings import cluster_sizes
 from coterie.operators.edges import both_directions, canonical_edges, vertices
 from coterie.operators.graph import Graph
 from coterie.operators.joins import KeyProfile, stack
-from coterie.sources.checkpoints import checkpoint
+from coterie.sources.checkpoints import Checkpoint, checkpoint
 
 COUNTS = "coalesce(op IN ('add', 'remove') AND changed_at IS NOT NULL AND src <> dst, false)"
 
@@ -38,10 +38,11 @@ def last_changes(changes: DataFrame, *within: str) -> DataFrame:
     )
 
 
-def live_edges(snapshot: DataFrame, last: DataFrame) -> DataFrame:
-    """The edges of a simple graph after its :func:`last_changes`."""
-    unchanged = snapshot.join(last, ["src", "dst"], "left_anti")
-    return unchanged.unionByName(last.where("live").select("src", "dst"))
+def live_edges(snapshot: Graph, last: Checkpoint) -> DataFrame:
+    """The edges after the :func:`last_changes`. If those are few, the snapshot is scanned but not shuffled."""
+    pair = ["src", "dst"]
+    unchanged = snapshot.ends.for_table(last.n_rows).join(snapshot.edges, last.frame.select(*pair), pair, "left_anti")
+    return unchanged.unionByName(last.frame.where("live").select(*pair))
 
 
 def pivot_label_updates(snapshot: Graph, changes: DataFrame, seed: int = 0) -> DataFrame:
@@ -52,7 +53,7 @@ def pivot_label_updates(snapshot: Graph, changes: DataFrame, seed: int = 0) -> D
     """
     last = checkpoint(last_changes(changes))
     touched = checkpoint(vertices(last.frame))
-    live = live_edges(snapshot.edges, last.frame)
+    live = live_edges(snapshot.ignoring_repeats(), last)
     keys = snapshot.ends.plus(KeyProfile.of(last, "src", "dst"))
     arcs = keys.for_table(touched.n_rows).join(both_directions(live), touched.frame, ["vertex_id"], "left_semi")
     return (

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from coterie.operators import edges as edge_tables
+from coterie.operators.arcs import Arcs
 from coterie.operators.joins import KeyProfile
-from coterie.operators.skew import SALT
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 
 # The width of a vertex table that holds ten trials.
@@ -26,7 +26,7 @@ class GraphSize(NamedTuple):
 class ArcCache(NamedTuple):
     """Persisted arcs, and the size of their graph."""
 
-    arcs: DataFrame
+    arcs: Arcs
     size: GraphSize
 
 
@@ -128,36 +128,15 @@ class Graph:
         """``(vertex_id, degree)``"""
         if not self.cache:
             return edge_tables.degrees(self.edges, self.by)
-        by_vertex = self.cache.arcs.groupBy(*self.by, expr(f"{self._partitioned_end} AS vertex_id"))
-        return by_vertex.agg(expr("sum(links) AS degree"))
+        return self.arcs.rows.groupBy(*self.by, "vertex_id").agg(expr("sum(links) AS degree"))
 
     @cached_property
-    def arcs(self) -> DataFrame:
-        """``(vertex_id, neighbor_id, links)``: each vertex's closed neighbourhood.
-
-        An edge gives an arc of one link each way, and a loop one arc of two links. Every vertex also
-        has an arc of no links to itself, so that one aggregation sees its own values beside those of
-        its neighbours.
-        """
-        if self.cache:
-            return self.cache.arcs
-        linked = self.edges.selectExpr(
-            *self.by,
-            """stack(2, src, dst, IF(src = dst, 2, 1), dst, src, IF(src = dst, 0, 1))
-               AS (vertex_id, neighbor_id, links)""",
-        ).where("links > 0")
-        own = self.vertices.selectExpr("*", "vertex_id AS neighbor_id", "0 AS links")
-        return self.keys.partition(linked.unionByName(own), [*self.by, self._partitioned_end])
-
-    @property
-    def _partitioned_end(self) -> str:
-        # Arcs are joined on the neighbour and then grouped by vertex. They are partitioned for the first
-        # of these steps that needs a shuffle, and never so that all arcs of a hub meet in one task.
-        return "vertex_id" if self.keys.broadcasts() and not self.keys.hot() else "neighbor_id"
+    def arcs(self) -> Arcs:
+        return self.cache.arcs if self.cache else Arcs.of(self.edges, self.vertices, self.keys, self.by)
 
     @contextmanager
     def cached(self) -> Iterator[Self]:
-        """Keep the arcs partitioned and sorted on the executors for several passes.
+        """Keep the graph partitioned and sorted on the executors for several passes.
 
         A lost partition is rebuilt from the input. Results that outlive the block should be
         checkpointed inside it. Nested use shares the outer cache.
@@ -165,39 +144,23 @@ class Graph:
         if self.cache:
             yield self
             return
-        salt = [SALT] if self.keys.hot() and not self.keys.broadcasts() else []
-        arcs = self.arcs.sortWithinPartitions(*self.by, self._partitioned_end, *salt).persist()
-        try:
-            size = GraphSize(*arcs.selectExpr("count_if(links = 0)", "coalesce(sum(links), 0) DIV 2").first())
-            forward = arcs.where("vertex_id <= neighbor_id AND links > 0")
+        with self.arcs.cached() as arcs:
+            size = GraphSize(*arcs.rows.selectExpr("count_if(links = 0)", "coalesce(sum(links), 0) DIV 2").first())
+            forward = arcs.rows.where("vertex_id <= neighbor_id AND links > 0")
             edges = forward.selectExpr(*self.by, "vertex_id AS src", "neighbor_id AS dst")
-            own = Checkpoint(arcs.where("links = 0"), size.n_vertices)
+            own = Checkpoint(arcs.rows.where("links = 0"), size.n_vertices)
             yield replace(self, edges=edges, cache=ArcCache(arcs, size)).with_vertices(own)
-        finally:
-            arcs.unpersist()
 
     def restrict(self, table: DataFrame) -> DataFrame:
         """One row per vertex with its values in ``table``, or nulls. Other entries are dropped."""
         return self._find_vertices().join(table, [*self.by, "vertex_id"], "left")
 
-    def around(self, table: DataFrame) -> DataFrame:
-        """The :attr:`arcs`, each with the neighbour's values in a table of this graph's vertices."""
-        neighbors = table.withColumnRenamed("vertex_id", "neighbor_id")
-        return self.keys.join(self.arcs, neighbors, [*self.by, "neighbor_id"])
-
     def gather(self, table: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Apply ``summarise``, whose aggregations all group by ``vertex_id``, to the arcs :meth:`around`.
+        """Aggregate, per vertex, its own and its neighbours' values in a table of this graph's vertices.
 
-        An ordinary vertex's few arcs lie in different tasks, so combining them early gains nothing. They
-        are shuffled once, as they are, for all the aggregations. Only a hub's arcs are combined first.
+        ``summarise`` gets :class:`Arcs` rows with those values. All its aggregations must group by vertex.
         """
-        arcs = self.around(table)
-        if self._partitioned_end == "vertex_id":
-            return summarise(arcs)
-        if not self.keys.hot():
-            return summarise(arcs.repartition("vertex_id"))
-        at_hub = self.keys.hot().contains("vertex_id")
-        return summarise(arcs.where(~at_hub).repartition("vertex_id")).unionByName(summarise(arcs.where(at_hub)))
+        return self.arcs.gather(table, self.keys, summarise)
 
     def attach(self, table: DataFrame | Checkpoint, how: str = "inner") -> DataFrame:
         """The edges with both ends' values in a table of this graph's vertices, as ``src_*`` and ``dst_*``."""

@@ -67,11 +67,14 @@ class KeyProfile:
         """Whether a joined table of this width is proven to fit the broadcast budget."""
         return self.table_rows * n_columns < self.budget
 
+    def n_partitions(self, spark: SparkSession) -> int:
+        """The session's shuffle partitions, or fewer if the rows would not fill them."""
+        wanted = max(spark.sparkContext.defaultParallelism, self.n_rows // FULL_PARTITION_ROWS)
+        return min(wanted, shuffle_partitions(spark), 2 + self.n_rows // MIN_PARTITION_ROWS)
+
     def partition(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Partition ``rows`` as :meth:`join` would, so that a cached copy is never shuffled again."""
-        spark = rows.sparkSession
-        wanted = max(spark.sparkContext.defaultParallelism, self.n_rows // FULL_PARTITION_ROWS)
-        n_partitions = min(wanted, shuffle_partitions(spark), 2 + self.n_rows // MIN_PARTITION_ROWS)
+        n_partitions = self.n_partitions(rows.sparkSession)
         if self.hot():
             return self.hot().spread(rows, on[-1]).repartition(n_partitions, *on, SALT)
         return rows.repartition(n_partitions, *on)
@@ -135,8 +138,9 @@ def repeat_for(rows: DataFrame, names: DataFrame, on: Sequence[str] = (), row_id
     """
     n_blocks = min(4 * shuffle_partitions(rows.sparkSession), MAX_BLOCKS)
     blocks = rows.selectExpr("*", f"pmod(xxhash64({row_id}), {n_blocks}) AS {SALT}")
-    copies = names.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1}L)) AS {SALT}")
-    return blocks.join(copies, [*on, SALT]).drop(SALT)
+    saved = checkpoint(names)
+    copies = saved.frame.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1}L)) AS {SALT}")
+    return KeyProfile.even(rows.sparkSession, saved.n_rows * n_blocks).join(blocks, copies, [*on, SALT]).drop(SALT)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

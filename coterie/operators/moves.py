@@ -20,7 +20,7 @@ PRESENT_COST = f"{total('disagreements')} DIV 2"
 def neighbor_cluster_counts(graph: Graph, clustering: DataFrame) -> DataFrame:
     """``(vertex_id, cluster_id, n_links, is_own)``: each vertex's edges into every adjacent cluster."""
     columns = [*graph.scope, "vertex_id", "cluster_id"]
-    return _links(graph.around(clustering.select(*columns)), columns).where("n_links > 0")
+    return graph.gather(clustering.select(*columns), lambda arcs: _links(arcs, columns)).where("n_links > 0")
 
 
 def _links(arcs: DataFrame, vertex_and_cluster: Sequence[str]) -> DataFrame:

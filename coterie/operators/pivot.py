@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from coterie.functions.ranking import priority, stratified_priority
+from coterie.functions.ranking import priority, rank, stratified_priority
+from coterie.operators.edges import edge_ends
 from coterie.operators.graph import Graph
 from coterie.operators.joins import KeyProfile, stack
 from coterie.sources.checkpoints import Checkpoint, checkpoint
@@ -69,8 +70,11 @@ def pivot_cluster(graph: Graph, seed: int = 0, priorities: DataFrame | None = No
     """
     if priorities is not None:
         return pivot_claims(graph, priorities).drop("pivot_id")
-    firsts = _own_and_first(graph, vertex_priorities(graph.vertices, seed))
-    return firsts.selectExpr(*graph.by, "vertex_id", "priority", "first.neighbor_id AS cluster_id")
+    # For a single ordering, hashing both ends of every edge is cheaper than joining their priorities.
+    first_end = f"least({rank(seed, 'src')}, {rank(seed, 'dst')}) AS first"
+    offers = edge_ends(graph.ignoring_repeats().edges.selectExpr("*", first_end), *graph.by, "first")
+    labels = offers.groupBy(*graph.by, "vertex_id").agg(expr("min(first).id AS cluster_id"))
+    return vertex_priorities(labels, seed).select(*graph.by, "vertex_id", "priority", "cluster_id")
 
 
 def stratified_pivot_cluster(graph: Graph, seed: int = 0) -> DataFrame:

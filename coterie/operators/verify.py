@@ -29,7 +29,11 @@ def duplicate_vertices(clustering: DataFrame, by: Sequence[str] = ()) -> DataFra
 
 def expected_vertices(graph: Graph, solutions: DataFrame | None) -> DataFrame:
     """The vertices that each solution has to account for."""
-    return graph.vertices if solutions is None else repeat_for(graph.vertices, solutions, graph.by)
+    if solutions is None:
+        return graph.vertices
+    # Spark would size the tasks by the vertices, not by their copies.
+    spread = graph.vertices.repartition(graph.ends.n_partitions(solutions.sparkSession), "vertex_id")
+    return repeat_for(spread, solutions, graph.by)
 
 
 def vertex_set_diff(graph: Graph, clustering: DataFrame, solutions: DataFrame | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ def sample_neighborhoods(graph: Graph, share: float, seed: int = 0) -> Graph:
     n_vertices, n_edges = graph.size
     mean_neighborhood = 1 + 2 * n_edges / max(n_vertices, 1)
     is_drawn = f"shiftrightunsigned(xxhash64({int(seed)}, neighbor_id), 1) < {share / mean_neighborhood * 2**63}D"
-    members = checkpoint(graph.arcs.where(is_drawn).select("vertex_id").distinct())
+    members = checkpoint(graph.arcs.rows.where(is_drawn).select("vertex_id").distinct())
     return Graph.of(checkpoint(graph.attach(members.frame).select("src", "dst")))
 
 

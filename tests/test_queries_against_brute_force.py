@@ -343,6 +343,7 @@ def test_learned_weight_clustering_covers_the_graph(folder, rows):
 
 @checks(parts.cluster_copurchased_parts)
 def test_cluster_copurchased_parts(folder, rows):
-    together = folder.rows("SELECT a.l_partkey, b.l_partkey FROM lineitem a JOIN lineitem b USING (l_orderkey)")
+    lines = "(SELECT DISTINCT l_orderkey, l_partkey FROM lineitem)"
+    together = folder.rows(f"SELECT a.l_partkey, b.l_partkey FROM {lines} a JOIN {lines} b USING (l_orderkey)")
     expected = brute.multi_round(brute.simple(together), brute.seeded(0))
     assert bag(rows) == with_sizes(expected)

@@ -8,9 +8,10 @@ from coterie.operators.clusterings import with_cluster_size
 from coterie.operators.joins import KeyProfile
 from coterie.operators.moves import propose_moves
 from coterie.operators.objective import label_edges, worst_members
-from coterie.session import BROADCAST_CELLS_SETTING
+from coterie.session import BROADCAST_CELLS_SETTING, HOT_KEY_ROWS_SETTING
 from coterie.sources.checkpoints import checkpoint
-from tests.folders import bag
+from tests import brute_force as brute
+from tests.folders import bag, odd_edges
 from tests.sessions import AS_IF_HUGE, settings
 
 N_ROWS = 60_000
@@ -46,7 +47,7 @@ def test_a_third_of_the_edges_at_one_vertex_is_spread_over_tasks(huge, other_end
     labelled = label_edges(graph, clustering(huge))
     assert labelled.count() == N_ROWS
     assert largest_task_share(labelled) < 0.25
-    assert largest_task_share(graph.arcs) < 0.25
+    assert largest_task_share(graph.arcs.rows) < 0.25
 
 
 def test_a_giant_cluster_is_spread_over_tasks(huge):
@@ -63,12 +64,28 @@ def test_a_key_that_is_hot_on_both_sides_loses_and_repeats_no_match(huge):
     assert largest_task_share(joined) < 0.25
 
 
-def test_cached_arcs_are_neither_shuffled_nor_sorted_for_a_join(huge):
+def test_a_sweep_shuffles_cached_arcs_once_and_not_for_the_join(huge):
     with Graph.of(skewed(huge)).cached() as graph:
-        above_cache, _, _ = plan(graph.around(clustering(huge))).partition("InMemoryTableScan")
-    assert "SortMergeJoin" in above_cache
-    assert "Exchange" not in above_cache and "Sort [" not in above_cache
-    assert not graph.arcs.is_cached
+        above_cache, _, _ = plan(propose_moves(graph, clustering(huge))).partition("InMemoryTableScan")
+    above_join, join, below_join = above_cache.partition("SortMergeJoin")
+    assert join and above_join.count("Exchange") == 1
+    assert "Exchange" not in below_join and "Sort [" not in below_join
+    assert not graph.arcs.ordinary.is_cached and not graph.arcs.at_hubs.is_cached
+
+
+def test_a_sweep_shuffles_no_cached_arc_while_the_labels_fit_a_broadcast(spark):
+    with Graph.of(skewed(spark)).cached() as graph:
+        above_cache, scan, _ = plan(propose_moves(graph, clustering(spark))).partition("InMemoryTableScan")
+    assert scan and "Exchange" not in above_cache
+
+
+def test_hubs_that_are_kept_apart_get_the_same_proposals(spark, graph_of, clustering_of):
+    edges = brute.orient(odd_edges(1))
+    labels = brute.one_round(edges, brute.seeded(0))
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "1"}), graph_of(edges).cached() as graph:
+        assert graph.arcs.partitioned_by_vertex and graph.arcs.at_hubs is not None
+        moves = propose_moves(graph, clustering_of(labels)).where("score < 0").collect()
+    assert {row.vertex_id: (row.score, row.target_id) for row in moves} == brute.proposals(edges, labels)
 
 
 @pytest.mark.parametrize(("budget", "broadcasts"), [(20 * N_ROWS, True), (N_ROWS, False)])
