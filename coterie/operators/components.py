@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 # The most arcs that a task holds in memory at a time.
 CHUNK_ARCS = 2_000_000
 
-# A contracted graph with no more edges than this is finished in one step.
+# A contracted graph with no more edges than this is finished in one step, as a single chunk.
 LAST_STEP_EDGES = 200_000
 
 
@@ -36,7 +36,7 @@ def connected_components(graph: Graph, last_step_edges: int = LAST_STEP_EDGES) -
         between_roots = graph.attach(steps[-1]).selectExpr("src_root AS src", "dst_root AS dst")
         contracted = checkpoint(canonical_edges(between_roots, simple=True))
         log.debug("contraction %d leaves %d edges", len(steps), contracted.n_rows)
-        if contracted.n_rows <= last_step_edges:
+        if contracted.n_rows <= min(last_step_edges, CHUNK_ARCS // 2):
             break
         graph = Graph.of(contracted)
     if contracted.n_rows:

@@ -2,7 +2,7 @@
 
 A sweep is kept only if it lowers the cost, so no result is worse than its start. One pass over the
 arcs yields both the cost of a clustering and the proposals for the next sweep. Every start must list
-exactly the graph's vertices; see :func:`coterie.operators.clusterings.complete_clustering`.
+exactly the graph's vertices; see :func:`coterie.operators.clusterings.fit_to_graph`.
 """
 
 import logging
