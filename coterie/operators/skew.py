@@ -14,6 +14,9 @@ from coterie.session import hot_key_rows, shuffle_partitions
 SALT = "_salt"
 SAMPLED_ROWS_PER_HOT_KEY = 100
 
+# If all the rows fill no more tasks than this, sampling them takes longer than any imbalance could.
+MIN_TASKS_WORTH_BALANCING = 3
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -32,10 +35,10 @@ class HotKeys:
         That leaves room for about two keys per partition at most, however large the data. They are found
         in a sample, which only steers where rows go and never changes a result.
         """
-        spark = rows.sparkSession
-        threshold = max(hot_key_rows(spark), len(columns) * n_rows / (2 * shuffle_partitions(spark)))
-        if n_rows <= threshold:
+        floor = hot_key_rows(rows.sparkSession)
+        if n_rows <= MIN_TASKS_WORTH_BALANCING * floor:
             return cls()
+        threshold = max(floor, len(columns) * n_rows / (2 * shuffle_partitions(rows.sparkSession)))
         fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
         cutoff = fraction * threshold
         hot = (
