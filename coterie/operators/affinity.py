@@ -101,7 +101,7 @@ class AffinityModel:
         n_positive, n_negative = folded.totals["n_positive"], folded.totals["n_negative"]
         if not n_positive or not n_negative:
             return cls(math.log((n_positive + 1) / (n_negative + 1)), [0.0] * len(FEATURES))
-        rows = folded.compacted().frame.withColumn("features", array_to_vector(expr(f"array({', '.join(FEATURES)})")))
+        rows = folded.frame.withColumn("features", array_to_vector(expr(f"array({', '.join(FEATURES)})")))
         penalty = 1 / (n_positive + n_negative)
         fitted = LogisticRegression(weightCol="n", regParam=penalty, maxIter=30, tol=1e-4).fit(rows)
         return cls(fitted.intercept, fitted.coefficients.toArray().tolist())

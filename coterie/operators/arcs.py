@@ -39,7 +39,7 @@ class Arcs:
         if keys.hot():
             is_hub = keys.hot().contains("vertex_id")
             ordinary, at_hubs = ordinary.where(~is_hub), ordinary.where(is_hub)
-        if keys.broadcasts():
+        if keys.has_room():
             return cls(ordinary.repartition(keys.n_partitions(edges.sparkSession), *by, "vertex_id"), at_hubs, by, True)
         return cls(ordinary, at_hubs, by, False)._map(lambda arcs: keys.partition(arcs, [*by, "neighbor_id"]))
 
@@ -68,9 +68,9 @@ class Arcs:
         An ordinary vertex has few arcs, so combining them before a shuffle gains nothing. They are shuffled
         at most once, as they are, for all the aggregations. Only a hub's arcs are combined first.
         """
-        neighbors, on = table.withColumnRenamed("vertex_id", "neighbor_id"), [*self.by, "neighbor_id"]
+        neighbors, on = keys.sized(table.withColumnRenamed("vertex_id", "neighbor_id")), [*self.by, "neighbor_id"]
         ordinary = keys.join(self.ordinary, neighbors, on)
-        if not (self.partitioned_by_vertex and keys.broadcasts(len(table.columns))):
+        if not (self.partitioned_by_vertex and keys.broadcasts(neighbors)):
             ordinary = ordinary.repartition(*self.by, "vertex_id")
         if self.at_hubs is None:
             return summarise(ordinary)

@@ -34,9 +34,9 @@ def cluster_count(clustering: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return clustering.groupBy(*by).agg(expr("count(DISTINCT cluster_id) AS n_clusters"))
 
 
-def with_cluster_size(clustering: DataFrame, by: Sequence[str] = (), max_rows: int | None = None) -> DataFrame:
-    """Add ``cluster_size`` to every vertex. A known bound ``max_rows`` may allow a broadcast."""
-    return with_group_totals(clustering, [*by, "cluster_id"], max_rows, cluster_size="count(1)")
+def with_cluster_size(clustering: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``cluster_size`` to every vertex."""
+    return with_group_totals(clustering, [*by, "cluster_id"], cluster_size="count(1)")
 
 
 def with_start_cluster(clustering: DataFrame, start: DataFrame) -> DataFrame:

@@ -17,11 +17,8 @@ log = logging.getLogger(__name__)
 # The most arcs that a task holds in memory at a time.
 CHUNK_ARCS = 2_000_000
 
-# A contracted graph with no more edges than this is finished in one step, as a single chunk.
-LAST_STEP_EDGES = 200_000
 
-
-def connected_components(graph: Graph, last_step_edges: int = LAST_STEP_EDGES) -> DataFrame:
+def connected_components(graph: Graph) -> DataFrame:
     """``(vertex_id, component_id, component_size)``, where a component is named by its smallest id.
 
     Arcs are partitioned by vertex, and each task contracts the connected pieces among its own arcs to
@@ -36,11 +33,9 @@ def connected_components(graph: Graph, last_step_edges: int = LAST_STEP_EDGES) -
         between_roots = graph.attach(steps[-1]).selectExpr("src_root AS src", "dst_root AS dst")
         contracted = checkpoint(canonical_edges(between_roots, simple=True))
         log.debug("contraction %d leaves %d edges", len(steps), contracted.n_rows)
-        if contracted.n_rows <= min(last_step_edges, CHUNK_ARCS // 2):
+        if not contracted.n_rows:
             break
         graph = Graph.of(contracted)
-    if contracted.n_rows:
-        steps.append(checkpoint(_local_roots(both_directions(contracted.frame).coalesce(1), seed=len(steps))))
 
     roots = steps.pop()
     for step in reversed(steps):
@@ -48,7 +43,19 @@ def connected_components(graph: Graph, last_step_edges: int = LAST_STEP_EDGES) -
         resolved = lookup(members, roots, ["vertex_id"], "left")
         roots = checkpoint(resolved.selectExpr("member AS vertex_id", "coalesce(root, vertex_id) AS root"))
     totals = {"component_id": "min(vertex_id)", "component_size": "count(1)"}
-    return with_group_totals(roots.frame, ["root"], roots.n_rows, **totals).drop("root")
+    return with_group_totals(roots.frame, ["root"], **totals).drop("root")
+
+
+def smallest_reachable(tails: np.ndarray, heads: np.ndarray, n_vertices: int) -> np.ndarray:
+    """For each of the vertices from 0 on, the smallest that it is connected to by edges which one task holds."""
+    parent = np.arange(n_vertices)
+    while (apart := tails != heads).any():
+        tails, heads = tails[apart], heads[apart]
+        np.minimum.at(parent, np.maximum(tails, heads), np.minimum(tails, heads))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+        tails, heads = parent[tails], parent[heads]
+    return parent
 
 
 def _local_roots(arcs: DataFrame, seed: int) -> DataFrame:
@@ -56,16 +63,11 @@ def _local_roots(arcs: DataFrame, seed: int) -> DataFrame:
 
     def contract(chunk: pd.DataFrame) -> pd.DataFrame:
         codes, ids = pd.factorize(np.concatenate([chunk["vertex_id"], chunk["neighbor_id"]]))
-        shuffled = np.argsort(pd.util.hash_array(pd.util.hash_array(ids) + np.uint64(seed)))
+        draws = pd.util.hash_array(pd.util.hash_array(ids) + np.uint64(seed)).view(np.int64)
+        shuffled = np.argsort(draws)
         tails, heads = np.split(np.argsort(shuffled)[codes], 2)
-        owned, parent = np.unique(tails), np.arange(len(ids))
-        while (apart := tails != heads).any():
-            tails, heads = tails[apart], heads[apart]
-            np.minimum.at(parent, np.maximum(tails, heads), np.minimum(tails, heads))
-            while not np.array_equal(parent, grandparent := parent[parent]):
-                parent = grandparent
-            tails, heads = parent[tails], parent[heads]
-        return pd.DataFrame({"vertex_id": ids[shuffled[owned]], "root": ids[shuffled[parent[owned]]]})
+        roots = shuffled[smallest_reachable(tails, heads, len(ids))]
+        return pd.DataFrame({"vertex_id": ids[shuffled], "root": ids[roots], "draw": draws[roots]})
 
     def contract_in_chunks(batches):
         held, n_held = [], 0
@@ -79,6 +81,6 @@ def _local_roots(arcs: DataFrame, seed: int) -> DataFrame:
             yield contract(pd.concat(held))
 
     stars = arcs.select("vertex_id", "neighbor_id").sortWithinPartitions("vertex_id")
-    roots = stars.mapInPandas(contract_in_chunks, "vertex_id BIGINT, root BIGINT")
-    # A hub is spread over several chunks and gets a root in each. Any one of them will do.
-    return roots.groupBy("vertex_id").agg(expr("min(root) AS root"))
+    roots = stars.mapInPandas(contract_in_chunks, "vertex_id BIGINT, root BIGINT, draw BIGINT")
+    # A vertex gets a root in every chunk that mentions it. Taking the first drawn contracts a star in one step.
+    return roots.groupBy("vertex_id").agg(expr("min_by(root, draw) AS root"))

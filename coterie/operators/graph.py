@@ -102,7 +102,7 @@ class Graph:
     @cached_property
     def _counted_vertices(self) -> Checkpoint | None:
         """The vertices, counted unless the number of edges already shows that their tables are small."""
-        if self.known_vertices or self.ends.broadcasts(WIDE_TABLE_COLUMNS):
+        if self.known_vertices or self.ends.has_room(WIDE_TABLE_COLUMNS):
             return self.known_vertices
         return checkpoint(self._find_vertices())
 
@@ -164,13 +164,12 @@ class Graph:
 
     def attach(self, table: DataFrame | Checkpoint, how: str = "inner") -> DataFrame:
         """The edges with both ends' values in a table of this graph's vertices, as ``src_*`` and ``dst_*``."""
-        if isinstance(table, Checkpoint):
-            return self.for_table(table.n_rows).attach(table.frame, how)
-        values = [column for column in table.columns if column not in (*self.scope, "vertex_id")]
+        sized = table if isinstance(table, Checkpoint) else self.keys.sized(table)
+        values = [column for column in sized.frame.columns if column not in (*self.scope, "vertex_id")]
 
-        def as_end(end: str) -> DataFrame:
+        def as_end(end: str) -> Checkpoint:
             renamed = (f"{column} AS {end}_{column}" for column in values)
-            return table.selectExpr(*self.scope, f"vertex_id AS {end}", *renamed)
+            return sized.select(*self.scope, f"vertex_id AS {end}", *renamed)
 
-        half = self.keys.join(self.edges, as_end("dst"), [*self.by, "dst"], how)
-        return self.keys.join(half, as_end("src"), [*self.scope, "src"], how)
+        half = self.ends.join(self.edges, as_end("dst"), [*self.by, "dst"], how)
+        return self.ends.join(half, as_end("src"), [*self.scope, "src"], how)

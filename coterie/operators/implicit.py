@@ -58,12 +58,11 @@ def cluster_by_shared_group(memberships: DataFrame, seed: int = 0) -> DataFrame:
     while (contests := checkpoint(_with_leader(active, group_keys.for_table(n_active)))).n_rows:
         n_active = contests.n_rows
         keys = KeyProfile.of(contests, "vertex_id", "leader").for_table(n_active)
-        rows = contests.compacted().frame if claims else contests.frame
-        behind = rows.where("vertex_id <> leader")
+        behind = contests.frame.where("vertex_id <> leader")
         outranked = behind.selectExpr("vertex_id AS leader").distinct()
         behind_pivot = keys.join(behind, outranked, ["leader"], "left_anti")
         claims.append(checkpoint(behind_pivot.select("vertex_id").distinct()).frame)
-        active = keys.join(rows.drop("leader"), claims[-1], ["vertex_id"], "left_anti")
+        active = keys.join(contests.frame.drop("leader"), claims[-1], ["vertex_id"], "left_anti")
 
     claimed = stack([members.frame.select("vertex_id").limit(0), *claims]).selectExpr("*", "true AS claimed")
     pivots = (

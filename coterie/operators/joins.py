@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A table is broadcast only if a count proves it small. Otherwise it is joined through a shuffle, in
+A table is broadcast only if its size in bytes is proven small. Otherwise it is joined through a shuffle, in
 which the rows of every hot key are salted over several tasks.
 """
 
@@ -12,14 +12,17 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coterie.functions.sizes import FIELD_BYTES, variable_bytes
 from coterie.operators.skew import SALT, HotKeys
-from coterie.session import broadcast_cells, hot_key_rows, shuffle_partitions
+from coterie.session import broadcast_bytes, shuffle_partitions
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 
 NARROW_TABLE_COLUMNS = 4
 MIN_PARTITION_ROWS = 10_000
 FULL_PARTITION_ROWS = 1_000_000
 MAX_BLOCKS = 8192
+WHOLE_KEY = "_whole_key"
+N_MEMBERS = "_n_members"
 
 
 @dataclass(frozen=True)
@@ -29,7 +32,7 @@ class KeyProfile:
     Attributes:
         n_rows: an upper bound on the occurrences of the key.
         table_rows: an upper bound on the rows of the tables that will be joined on it.
-        budget: the largest table to broadcast, in rows times columns.
+        budget: the largest table to broadcast, in bytes.
         hot: finds the hot keys. It is only called when the rows have to be shuffled.
     """
 
@@ -48,7 +51,7 @@ class KeyProfile:
     @classmethod
     def even(cls, spark: SparkSession, n_rows: int) -> Self:
         """The profile of a key that cannot be hot."""
-        return cls(n_rows, n_rows, broadcast_cells(spark))
+        return cls(n_rows, n_rows, broadcast_bytes(spark))
 
     def for_table(self, table_rows: int) -> Self:
         """The same profile for joining tables of at most ``table_rows`` rows."""
@@ -63,9 +66,19 @@ class KeyProfile:
             hot=lambda: self.hot() | other.hot(),
         )
 
-    def broadcasts(self, n_columns: int = NARROW_TABLE_COLUMNS) -> bool:
-        """Whether a joined table of this width is proven to fit the broadcast budget."""
-        return self.table_rows * n_columns < self.budget
+    def has_room(self, n_columns: int = NARROW_TABLE_COLUMNS) -> bool:
+        """Whether a joined table with this many numbers in a row would fit the broadcast budget."""
+        return self.table_rows * n_columns * FIELD_BYTES < self.budget
+
+    def broadcasts(self, table: Checkpoint) -> bool:
+        return table.n_bytes < self.budget
+
+    def sized(self, table: DataFrame | Checkpoint) -> Checkpoint:
+        """``table`` with a bound on its size. It is saved and measured if strings or arrays decide whether it fits."""
+        if isinstance(table, Checkpoint):
+            return table
+        bounded = Checkpoint(table, self.table_rows)
+        return checkpoint(table) if self.broadcasts(bounded) and variable_bytes(table.schema) else bounded
 
     def n_partitions(self, spark: SparkSession) -> int:
         """The session's shuffle partitions, or fewer if the rows would not fill them."""
@@ -79,57 +92,87 @@ class KeyProfile:
             return self.hot().spread(rows, on[-1]).repartition(n_partitions, *on, SALT)
         return rows.repartition(n_partitions, *on)
 
-    def join(self, rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join of ``rows`` to ``table``; the profiled key is last in ``on``."""
-        if self.broadcasts(len(table.columns)):
-            return rows.join(F.broadcast(table), list(on), how)
+    def join(self, rows: DataFrame, table: DataFrame | Checkpoint, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join of ``rows`` to ``table``; the profiled key is last in ``on``.
+
+        All the rows that ``table`` has for a hot key are copied to each of its shards. If these are many, as in
+        a join on pairs of vertices, use :func:`lookup`.
+        """
+        table = self.sized(table)
+        if self.broadcasts(table):
+            return rows.join(F.broadcast(table.frame), list(on), how)
         if not self.hot():
-            return rows.join(table, list(on), how)
+            return rows.join(table.frame, list(on), how)
         salted = rows if SALT in rows.columns else self.hot().spread(rows, on[-1])
-        return salted.join(self.hot().replicate(table, on[-1]), [*on, SALT], how).drop(SALT)
+        return salted.join(self.hot().replicate(table.frame, on[-1]), [*on, SALT], how).drop(SALT)
 
     def join_many(self, rows: DataFrame, others: Checkpoint, key: str) -> DataFrame:
         """An inner join in which ``others`` may have hot keys too. Such a key is split on both sides."""
-        own, other = self.for_table(others.n_rows), KeyProfile.of(others, key)
-        if own.broadcasts(len(others.frame.columns)) or not other.hot():
-            return own.join(rows, others.frame, [key])
+        other = KeyProfile.of(others, key)
+        if self.broadcasts(others) or not other.hot():
+            return self.join(rows, others, [key])
         salt = f"{SALT}_of_others"
         copied, spread = other.hot().replicate(rows, key, salt), other.hot().spread(others.frame, key, salt)
-        return own.join(copied, spread, [salt, key]).drop(salt)
+        return self.join(copied, replace(others, frame=spread), [salt, key]).drop(salt)
 
 
-def lookup(rows: DataFrame, table: DataFrame | Checkpoint, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """A single :meth:`KeyProfile.join`. ``rows`` is only profiled if ``table`` is too large to broadcast."""
-    saved = table if isinstance(table, Checkpoint) else checkpoint(table)
-    profile = KeyProfile.even(rows.sparkSession, saved.n_rows)
-    if not profile.broadcasts(len(saved.frame.columns)):
-        profile = KeyProfile.of(rows, on[-1]).for_table(saved.n_rows)
-    return profile.join(rows, saved.frame, on, how)
+def join_evenly(rows: DataFrame, table: Checkpoint, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on a key that cannot be hot, such as an id."""
+    return KeyProfile.even(rows.sparkSession, table.n_rows).join(rows, table, on, how)
 
 
-def with_group_totals(
-    members: DataFrame, group: Sequence[str], max_rows: int | None = None, **totals: str
+def lookup(
+    rows: DataFrame | Checkpoint, table: DataFrame | Checkpoint, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Add named aggregates of its group to every row of a vertex table that has at most ``max_rows`` rows.
+    """Join to a table with one row per key, salting only the keys that are hot with all their columns together.
+
+    ``rows`` is only profiled if ``table`` is too large to broadcast.
+    """
+    frame = rows.frame if isinstance(rows, Checkpoint) else rows
+
+    def find_hot_keys() -> HotKeys:
+        n_rows = rows.n_rows if isinstance(rows, Checkpoint) else frame.count()
+        return HotKeys.find(_with_whole_key(frame, on), [WHOLE_KEY], n_rows)
+
+    saved = table if isinstance(table, Checkpoint) else checkpoint(table)
+    return _join_on_whole_key(frame, saved, on, how, find_hot_keys)
 
-    A window puts a whole group into one task, so it only serves tables too small for any group to be hot.
-    If the totals are too many to broadcast, the members are salted by vertex, and the totals are sent to
-    exactly those salts that their group uses, so small groups are not copied.
+
+def with_group_totals(members: DataFrame, group: Sequence[str], **totals: str) -> DataFrame:
+    """Add named aggregates of its group to every row.
+
+    The aggregation also counts the members, so exactly the giant groups are salted on the way back.
     """
-    spark = members.sparkSession
-    if max_rows is not None and max_rows <= hot_key_rows(spark):
-        window = f"(PARTITION BY {', '.join(group)})"
-        return members.selectExpr("*", *(f"{value} OVER {window} AS {name}" for name, value in totals.items()))
-    measures = [F.expr(f"{value} AS {name}") for name, value in totals.items()]
-    if max_rows is not None and KeyProfile.even(spark, max_rows).broadcasts(len(group) + len(totals)):
-        joined = members.join(F.broadcast(members.groupBy(*group).agg(*measures)), list(group))
-    else:
-        salted = members.selectExpr("*", f"pmod(xxhash64(vertex_id), {4 * shuffle_partitions(spark)}) AS {SALT}")
-        grouped = salted.groupBy(*group).agg(*measures, F.expr(f"collect_set({SALT}) AS {SALT}"))
-        joined = salted.join(grouped.withColumn(SALT, F.explode(SALT)), [*group, SALT])
+    measures = (F.expr(f"{value} AS {name}") for name, value in {**totals, N_MEMBERS: "count(1)"}.items())
+    groups = checkpoint(
+        members.groupBy(*group).agg(*measures),
+        n_members=f"coalesce(sum({N_MEMBERS}), 0)",
+        largest=f"coalesce(max({N_MEMBERS}), 0)",
+    )
+
+    def find_giants() -> HotKeys:
+        return HotKeys.counted(_with_whole_key(groups.frame, group).select(WHOLE_KEY, N_MEMBERS), **groups.totals)
+
+    joined = _join_on_whole_key(members, groups.select(*group, *totals), group, "inner", find_giants)
     return joined.select(*members.columns, *totals)
 
 
+def _with_whole_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    return rows.withColumn(WHOLE_KEY, F.xxhash64(*on))
+
+
+def _join_on_whole_key(
+    rows: DataFrame, table: Checkpoint, on: Sequence[str], how: str, find_hot_keys: Callable[[], HotKeys]
+) -> DataFrame:
+    if table.n_bytes < broadcast_bytes(rows.sparkSession) or not (hot := find_hot_keys()):
+        return join_evenly(rows, table, on, how)
+    # Equal keys only hash alike if they have the same type.
+    alike = table.frame.withColumns({key: F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in on})
+    spread = hot.spread(_with_whole_key(rows, on), WHOLE_KEY).drop(WHOLE_KEY)
+    copied = hot.replicate(_with_whole_key(alike, on), WHOLE_KEY).drop(WHOLE_KEY)
+    return spread.join(copied, [*on, SALT], how).drop(SALT)
+
+
 def repeat_for(rows: DataFrame, names: DataFrame, on: Sequence[str] = (), row_id: str = "vertex_id") -> DataFrame:
     """Each row once for each of its ``names``, such as a graph's vertices for each solution to it.
 

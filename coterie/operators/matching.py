@@ -52,15 +52,15 @@ def augment_matching(graph: Graph, matching: DataFrame) -> DataFrame:
     to find a maximal set of trades that share no vertex.
     """
     graph.require_single()
-    wings = checkpoint(_wings(graph, matching)).compacted()
+    wings = checkpoint(_wings(graph, matching))
     made = []
     for attempt in count():
-        offers = checkpoint(_offer_trades(wings.frame, attempt)).compacted()
+        offers = checkpoint(_offer_trades(wings.frame, attempt))
         if not offers.n_rows:
             break
         made.append(greedy_packing(offers, ["src", "src_wing", "dst_wing"], graph.ends))
         keys = KeyProfile.of(wings, "src", "wing").for_table(2 * offers.n_rows)
-        wings = checkpoint(_open_wings(wings.frame, offers.frame, made[-1], keys)).compacted()
+        wings = checkpoint(_open_wings(wings.frame, offers.frame, made[-1], keys))
     if not made:
         return matching
     trades = stack(made)

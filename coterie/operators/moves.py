@@ -46,7 +46,7 @@ def weigh_moves(graph: Graph, clustering: DataFrame, rules: Sequence[MoveRule])
             *(expr(f"{_best_target(rule)} AS {rule.name}") for rule in rules),
         )
 
-    sized = with_cluster_size(clustering.select(*vertex, "cluster_id"), graph.scope, graph.keys.table_rows)
+    sized = with_cluster_size(clustering.select(*vertex, "cluster_id"), graph.scope)
     return graph.gather(sized, standing).selectExpr(
         *vertex,
         "cluster_id",

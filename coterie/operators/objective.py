@@ -137,7 +137,7 @@ def same_cluster_degree(graph: Graph, clustering: DataFrame) -> DataFrame:
 def vertex_disagreements(graph: Graph, clustering: DataFrame) -> DataFrame:
     """Add ``cluster_size`` and the wrong pairs that each vertex is in. Half their sum is the cost."""
     counted = checkpoint(same_cluster_degree(graph, clustering))
-    return with_cluster_size(counted.frame, graph.scope, counted.n_rows).selectExpr(
+    return with_cluster_size(counted.frame, graph.scope).selectExpr(
         *graph.scope,
         "vertex_id",
         "cluster_id",

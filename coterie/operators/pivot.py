@@ -133,7 +133,7 @@ def elect_pivots(
         log.debug("pivot round %d: %s", len(rounds), rounds[-1])
         if not outranked.totals["n_waiting"]:
             break
-        active = checkpoint(_retire(active.frame, claims[-1], keys, graph.by)).compacted()
+        active = checkpoint(_retire(active.frame, claims[-1], keys, graph.by))
     return Election(_assign(graph, contests.frame, priorities, claims, columns), rounds)
 
 

@@ -105,7 +105,7 @@ def _move_most(proposals: Checkpoint, sweep: int) -> DataFrame:
     Holding some back breaks up swaps. Every other entrant to the same cluster can cost a mover one unit
     of its gain, so the chance also thins out a crowd, such as a hub's followers, to what the gain bears.
     """
-    crowded = with_group_totals(proposals.frame, ["target_id"], proposals.n_rows, entrants="sum(int(score < 0))")
+    crowded = with_group_totals(proposals.frame, ["target_id"], entrants="sum(int(score < 0))")
     moves = f"pmod(xxhash64({sweep}, vertex_id), greatest(1 - score, entrants)) < -score"
     return crowded.selectExpr("vertex_id", f"IF({moves}, target_id, cluster_id) AS cluster_id")
 

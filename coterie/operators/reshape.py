@@ -48,7 +48,6 @@ def dissolve_sparse_clusters(graph: Graph, clustering: DataFrame) -> DataFrame:
     judged = with_group_totals(
         members.frame,
         [*graph.scope, "cluster_id"],
-        members.n_rows,
         n_members="count(1)",
         inside_ends="sum(same_degree)",
         smallest_id="min(vertex_id)",

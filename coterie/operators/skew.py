@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coterie.session import hot_key_rows, shuffle_partitions
@@ -14,9 +14,6 @@ from coterie.session import hot_key_rows, shuffle_partitions
 SALT = "_salt"
 SAMPLED_ROWS_PER_HOT_KEY = 100
 
-# If all the rows fill no more tasks than this, sampling them takes longer than any imbalance could.
-MIN_TASKS_WORTH_BALANCING = 3
-
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -35,10 +32,7 @@ class HotKeys:
         That leaves room for about two keys per partition at most, however large the data. They are found
         in a sample, which only steers where rows go and never changes a result.
         """
-        floor = hot_key_rows(rows.sparkSession)
-        if n_rows <= MIN_TASKS_WORTH_BALANCING * floor:
-            return cls()
-        threshold = max(floor, len(columns) * n_rows / (2 * shuffle_partitions(rows.sparkSession)))
+        threshold = _hot_threshold(rows.sparkSession, len(columns) * n_rows)
         fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
         cutoff = fraction * threshold
         hot = (
@@ -51,10 +45,16 @@ class HotKeys:
             .where(f"n_rows >= {cutoff}D")
             .collect()
         )
-        # Powers of four keep the number of different shard counts, and so the salt expression, small.
-        shards = {row.key: 4 ** math.ceil(1 + math.log(row.n_rows / cutoff, 4)) for row in hot}
+        shards = {row.key: _shards_for(row.n_rows / cutoff) for row in hot}
         return cls(shards, any(2 * row.n_copies >= cutoff for row in hot))
 
+    @classmethod
+    def counted(cls, sizes: DataFrame, n_members: int, largest: int) -> Self:
+        """The hot keys among exact ``(key, size)`` rows, given the sum and the maximum of the sizes."""
+        threshold = _hot_threshold(sizes.sparkSession, n_members)
+        hot = sizes.where(sizes[1] >= threshold).collect() if largest >= threshold else []
+        return cls({key: _shards_for(size / threshold) for key, size in hot})
+
     def __bool__(self) -> bool:
         return bool(self.shards)
 
@@ -87,5 +87,14 @@ class HotKeys:
         return F.coalesce(*cases, F.lit(1))
 
 
+def _hot_threshold(spark: SparkSession, n_rows: int) -> float:
+    return max(hot_key_rows(spark), n_rows / (2 * shuffle_partitions(spark)))
+
+
+def _shards_for(overload: float) -> int:
+    """Powers of four keep the number of different shard counts, and so the salt expression, small."""
+    return 4 ** math.ceil(1 + math.log(overload, 4))
+
+
 def _ids(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind in ("int", "bigint")]

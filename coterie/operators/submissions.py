@@ -54,7 +54,7 @@ def repair_clusterings(graph: Graph, entries: DataFrame) -> DataFrame:
     """
     labels = _usable_labels(graph, entries)
     members = labels.frame.selectExpr("*", "n_entries = 0 AS alone")
-    named = with_group_totals(members, [NAME, "alone", "cluster_id"], labels.n_rows, smallest_id="min(vertex_id)")
+    named = with_group_totals(members, [NAME, "alone", "cluster_id"], smallest_id="min(vertex_id)")
     repair = "CASE n_entries WHEN 0 THEN 'added' WHEN 1 THEN 'none' ELSE 'deduplicated' END AS repair"
     return named.selectExpr(NAME, "vertex_id", "smallest_id AS cluster_id", repair)
 

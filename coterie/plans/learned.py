@@ -33,4 +33,4 @@ def cluster_by_learned_weights(
     log.info("kept %d of %d edges", kept.n_rows, evidence.totals["n_edges"])
     run = multi_round_cluster(Graph.of(kept), seeds)
     clustering = checkpoint(complete_clustering(graph, run.clustering))
-    return with_cluster_size(clustering.frame, max_rows=clustering.n_rows)
+    return with_cluster_size(clustering.frame)

@@ -34,4 +34,4 @@ def cluster_copurchased_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parts that are ordered together, clustered by multi-round pivoting."""
     lines = read_table(spark, data_dir, "lineitem").selectExpr("l_orderkey AS group_id", "l_partkey AS vertex_id")
     clustering = checkpoint(cluster_by_shared_group(lines))
-    return with_cluster_size(clustering.frame, max_rows=clustering.n_rows).withColumnRenamed("vertex_id", "l_partkey")
+    return with_cluster_size(clustering.frame).withColumnRenamed("vertex_id", "l_partkey")

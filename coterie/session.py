@@ -22,11 +22,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# The largest table to broadcast, in rows times columns. A cell takes about 16 bytes, so by default one
-# table may fill a thirty-second of the smallest heap.
-BROADCAST_CELLS_SETTING = "spark.coterie.broadcastCells"
-HEAP_BYTES_PER_BROADCAST_CELL = 512
-MAX_DEFAULT_BROADCAST_CELLS = 20_000_000
+# The largest table to broadcast. By default one table may fill a thirty-second of the smallest heap.
+BROADCAST_BYTES_SETTING = "spark.coterie.broadcastBytes"
+BROADCASTS_PER_HEAP = 32
+MAX_DEFAULT_BROADCAST_BYTES = 320_000_000
 
 # A key with fewer rows than this is never worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.coterie.hotKeyRows"
@@ -47,12 +46,12 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def broadcast_cells(spark: SparkSession) -> int:
+def broadcast_bytes(spark: SparkSession) -> int:
     """The broadcast budget. It is 0 in a session that has turned Spark's own broadcast joins off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return 0
-    default = min(_smallest_heap(spark.sparkContext) // HEAP_BYTES_PER_BROADCAST_CELL, MAX_DEFAULT_BROADCAST_CELLS)
-    return int(spark.conf.get(BROADCAST_CELLS_SETTING, str(default)))
+    default = min(_smallest_heap(spark.sparkContext) // BROADCASTS_PER_HEAP, MAX_DEFAULT_BROADCAST_BYTES)
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(default)))
 
 
 @lru_cache(maxsize=1)

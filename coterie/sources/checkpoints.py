@@ -6,27 +6,31 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql.functions import expr
 
+from coterie.functions.sizes import fixed_bytes, variable_bytes
 from coterie.sources.storage import shared_folder
 
-# Below this many rows, scheduling a shuffle takes longer than the work that it spreads.
-SINGLE_TASK_ROWS = 75_000
-
 
 @dataclass(frozen=True)
 class Checkpoint:
-    """Rows saved in the shared folder, with their number and any totals taken on the way."""
+    """Rows saved in the shared folder, with their size and any totals taken on the way."""
 
     frame: DataFrame
     n_rows: int
     totals: dict[str, Any] = field(default_factory=dict)
+    n_variable_bytes: int = 0
+
+    @property
+    def n_bytes(self) -> int:
+        """About how much memory the rows would take as a broadcast."""
+        return self.n_rows * fixed_bytes(self.frame.schema) + self.n_variable_bytes
 
     def subset(self, condition: str, n_rows: int) -> Self:
         """The ``n_rows`` rows that meet a condition, without saving them again."""
-        return type(self)(self.frame.where(condition), n_rows)
+        return replace(self, frame=self.frame.where(condition), n_rows=n_rows, totals={})
 
-    def compacted(self) -> Self:
-        """What is left of a shrinking loop, in one partition if it is little, so that it needs no shuffles."""
-        return replace(self, frame=self.frame.coalesce(1)) if self.n_rows <= SINGLE_TASK_ROWS else self
+    def select(self, *columns: str) -> Self:
+        """Other columns of the same rows, without saving them again. No string or array may grow."""
+        return replace(self, frame=self.frame.selectExpr(*columns))
 
 
 def checkpoint(frame: DataFrame, **totals: str) -> Checkpoint:
@@ -37,10 +41,12 @@ def checkpoint(frame: DataFrame, **totals: str) -> Checkpoint:
     """
     shared_folder(frame.sparkSession)
     observation = Observation()
-    measures = [expr(f"{value} AS {name}") for name, value in {"n_rows": "count(1)", **totals}.items()]
+    sizes = {"n_rows": "count(1)", "n_variable_bytes": f"coalesce(sum({variable_bytes(frame.schema) or 0}), 0)"}
+    measures = [expr(f"{value} AS {name}") for name, value in {**sizes, **totals}.items()]
     saved = frame.observe(observation, *measures).checkpoint()
     measured = dict(observation.get)
-    return Checkpoint(_without_size_estimate(saved), measured.pop("n_rows"), measured)
+    n_rows, n_variable_bytes = (measured.pop(name) for name in sizes)
+    return Checkpoint(_without_size_estimate(saved), n_rows, measured, n_variable_bytes)
 
 
 def _without_size_estimate(saved: DataFrame) -> DataFrame:

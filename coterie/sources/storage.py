@@ -63,10 +63,13 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
 
     def publish_text(self, path: str, text: str) -> None:
+        self.publish_bytes(path, text.encode())
+
+    def publish_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = _draft_path(path)
         with closing(self._fs.create(self._path(draft), False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         self.publish(draft, path)
 
     def publish(self, draft: str, path: str) -> None:

@@ -16,9 +16,9 @@ from tests import brute_force as brute
 from tests.folders import bag, labels_of
 
 
-def test_components_of_long_chains_by_contraction_alone(graph_of):
+def test_components_of_long_chains(graph_of):
     edges = [*pairwise(range(400)), *pairwise(range(1000, 500, -7)), (-5, -5)]
-    labels = labels_of(components.connected_components(graph_of(edges), last_step_edges=0), "component_id")
+    labels = labels_of(components.connected_components(graph_of(edges)), "component_id")
     assert labels == brute.components(brute.neighbors(edges), edges)
 
 

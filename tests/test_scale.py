@@ -8,7 +8,7 @@ from coterie.operators.clusterings import with_cluster_size
 from coterie.operators.joins import KeyProfile
 from coterie.operators.moves import propose_moves
 from coterie.operators.objective import label_edges, worst_members
-from coterie.session import BROADCAST_CELLS_SETTING, HOT_KEY_ROWS_SETTING
+from coterie.session import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from coterie.sources.checkpoints import checkpoint
 from tests import brute_force as brute
 from tests.folders import bag, odd_edges
@@ -88,9 +88,9 @@ def test_hubs_that_are_kept_apart_get_the_same_proposals(spark, graph_of, cluste
     assert {row.vertex_id: (row.score, row.target_id) for row in moves} == brute.proposals(edges, labels)
 
 
-@pytest.mark.parametrize(("budget", "broadcasts"), [(20 * N_ROWS, True), (N_ROWS, False)])
+@pytest.mark.parametrize(("budget", "broadcasts"), [(320 * N_ROWS, True), (N_ROWS, False)])
 def test_vertex_tables_are_broadcast_only_within_the_budget(spark, budget, broadcasts):
-    with settings(spark, {BROADCAST_CELLS_SETTING: str(budget)}):
+    with settings(spark, {BROADCAST_BYTES_SETTING: str(budget)}):
         sweep = plan(propose_moves(Graph.of(skewed(spark)), clustering(spark)))
     assert ("BroadcastHashJoin" in sweep) == broadcasts
     assert not any(node in sweep for node in ("Python", "Cartesian", "NestedLoop"))
