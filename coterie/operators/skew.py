@@ -33,6 +33,9 @@ class HotKeys:
         in a sample, which only steers where rows go and never changes a result.
         """
         threshold = _hot_threshold(rows.sparkSession, len(columns) * n_rows)
+        if len(columns) * n_rows < threshold:
+            # Not even all the rows together would make a hot key.
+            return cls()
         fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
         cutoff = fraction * threshold
         hot = (
