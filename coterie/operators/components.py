@@ -29,9 +29,10 @@ def connected_components(graph: Graph) -> DataFrame:
     steps = []
     while True:
         arcs = graph.ends.partition(both_directions(graph.edges), ["vertex_id"])
-        steps.append(checkpoint(_local_roots(arcs, seed=len(steps))))
+        n_files = graph.ends.n_partitions(arcs.sparkSession)
+        steps.append(checkpoint(_local_roots(arcs, seed=len(steps)).coalesce(n_files)))
         between_roots = graph.attach(steps[-1]).selectExpr("src_root AS src", "dst_root AS dst")
-        contracted = checkpoint(canonical_edges(between_roots, simple=True))
+        contracted = steps[-1].derive(canonical_edges(between_roots, simple=True))
         log.debug("contraction %d leaves %d edges", len(steps), contracted.n_rows)
         if not contracted.n_rows:
             break
@@ -39,11 +40,11 @@ def connected_components(graph: Graph) -> DataFrame:
 
     roots = steps.pop()
     for step in reversed(steps):
-        members = step.frame.selectExpr("vertex_id AS member", "root AS vertex_id")
+        members = step.select("vertex_id AS member", "root AS vertex_id")
         resolved = lookup(members, roots, ["vertex_id"], "left")
-        roots = checkpoint(resolved.selectExpr("member AS vertex_id", "coalesce(root, vertex_id) AS root"))
+        roots = step.derive(resolved.selectExpr("member AS vertex_id", "coalesce(root, vertex_id) AS root"))
     totals = {"component_id": "min(vertex_id)", "component_size": "count(1)"}
-    return with_group_totals(roots.frame, ["root"], **totals).drop("root")
+    return with_group_totals(roots, ["root"], **totals).drop("root")
 
 
 def smallest_reachable(tails: np.ndarray, heads: np.ndarray, n_vertices: int) -> np.ndarray:

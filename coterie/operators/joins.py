@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from coterie.functions.sizes import FIELD_BYTES, variable_bytes
 from coterie.operators.skew import SALT, HotKeys
 from coterie.session import broadcast_bytes, shuffle_partitions
-from coterie.sources.checkpoints import Checkpoint, checkpoint
+from coterie.sources.checkpoints import Checkpoint, Save, checkpoint
 
 NARROW_TABLE_COLUMNS = 4
 MIN_PARTITION_ROWS = 10_000
@@ -128,23 +128,24 @@ def lookup(
 
     ``rows`` is only profiled if ``table`` is too large to broadcast.
     """
-    frame = rows.frame if isinstance(rows, Checkpoint) else rows
+    frame, save = _frame_and_saver(rows)
 
     def find_hot_keys() -> HotKeys:
         n_rows = rows.n_rows if isinstance(rows, Checkpoint) else frame.count()
         return HotKeys.find(_with_whole_key(frame, on), [WHOLE_KEY], n_rows)
 
-    saved = table if isinstance(table, Checkpoint) else checkpoint(table)
+    saved = table if isinstance(table, Checkpoint) else save(table)
     return _join_on_whole_key(frame, saved, on, how, find_hot_keys)
 
 
-def with_group_totals(members: DataFrame, group: Sequence[str], **totals: str) -> DataFrame:
+def with_group_totals(rows: DataFrame | Checkpoint, group: Sequence[str], **totals: str) -> DataFrame:
     """Add named aggregates of its group to every row.
 
     The aggregation also counts the members, so exactly the giant groups are salted on the way back.
     """
     measures = (F.expr(f"{value} AS {name}") for name, value in {**totals, N_MEMBERS: "count(1)"}.items())
-    groups = checkpoint(
+    members, save = _frame_and_saver(rows)
+    groups = save(
         members.groupBy(*group).agg(*measures),
         n_members=f"coalesce(sum({N_MEMBERS}), 0)",
         largest=f"coalesce(max({N_MEMBERS}), 0)",
@@ -157,6 +158,10 @@ def with_group_totals(members: DataFrame, group: Sequence[str], **totals: str) -
     return joined.select(*members.columns, *totals)
 
 
+def _frame_and_saver(rows: DataFrame | Checkpoint) -> tuple[DataFrame, Save]:
+    return (rows.frame, rows.derive) if isinstance(rows, Checkpoint) else (rows, checkpoint)
+
+
 def _with_whole_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return rows.withColumn(WHOLE_KEY, F.xxhash64(*on))
 

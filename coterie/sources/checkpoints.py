@@ -1,5 +1,6 @@
 """Reliable checkpoints that also measure what they save."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
@@ -9,6 +10,10 @@ from pyspark.sql.functions import expr
 from coterie.functions.sizes import fixed_bytes, variable_bytes
 from coterie.sources.storage import shared_folder
 
+type Save = Callable[..., Checkpoint]
+
+BYTES_PER_TASK = 8 << 20
+
 
 @dataclass(frozen=True)
 class Checkpoint:
@@ -18,20 +23,31 @@ class Checkpoint:
     n_rows: int
     totals: dict[str, Any] = field(default_factory=dict)
     n_variable_bytes: int = 0
+    n_source_bytes: int = 0
 
     @property
     def n_bytes(self) -> int:
         """About how much memory the rows would take as a broadcast."""
         return self.n_rows * fixed_bytes(self.frame.schema) + self.n_variable_bytes
 
-    def subset(self, condition: str, n_rows: int) -> Self:
-        """The ``n_rows`` rows that meet a condition, without saving them again."""
+    def subset(self, condition: str, n_rows: int | None = None) -> Self:
+        """The rows that meet a condition, without saving them again. Without ``n_rows``, their size is a bound."""
+        n_rows = self.n_rows if n_rows is None else n_rows
         return replace(self, frame=self.frame.where(condition), n_rows=n_rows, totals={})
 
     def select(self, *columns: str) -> Self:
         """Other columns of the same rows, without saving them again. No string or array may grow."""
         return replace(self, frame=self.frame.selectExpr(*columns))
 
+    def derive(self, frame: DataFrame, **totals: str) -> "Checkpoint":
+        """:func:`checkpoint` a result that is computed from these rows, in no more files than their size calls for.
+
+        Otherwise every small step of a job would write and read a file for each shuffle partition of the session.
+        """
+        n_bytes = max(self.n_bytes, self.n_source_bytes)
+        n_tasks = max(frame.sparkSession.sparkContext.defaultParallelism, n_bytes // BYTES_PER_TASK)
+        return replace(checkpoint(frame.coalesce(n_tasks), **totals), n_source_bytes=n_bytes)
+
 
 def checkpoint(frame: DataFrame, **totals: str) -> Checkpoint:
     """Compute ``frame`` once and save it where it outlives any executor.
