@@ -51,7 +51,9 @@ class BloomFilter:
         return cls(spark.sparkContext.broadcast(blocks))
 
     def may_contain(self, key: Column | str) -> Column:
-        return F.arrow_udf(lambda hashes: pa.array(self._probe(hashes.to_numpy())), "BOOLEAN")(F.xxhash64(key))
+        probe = F.arrow_udf(lambda hashes: pa.array(self._probe(hashes.to_numpy())), "BOOLEAN")
+        # Otherwise Spark would repeat the filter on the other side of the join, where every key passes.
+        return probe.asNondeterministic()(F.xxhash64(key))
 
     def may_contain_each(self, keys: Column | str) -> Column:
         """An array with one answer for each of an array of keys."""

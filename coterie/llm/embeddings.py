@@ -85,10 +85,11 @@ def similar_vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, bl
         .groupBy("label", "digest", "first_id")
         .agg(F.expr("sum(coalesce(n_others, weight - 1)) AS n_links"))
     )
-    counted = checkpoint(lookup(rows.select("vec_id", "label", "digest"), classes, ["label", "digest"], "left"))
+    members = rows.select("vec_id", "label", "digest")
+    counted = checkpoint(lookup(members, distinct.derive(classes), ["label", "digest"], "left"))
     copies = counted.frame.selectExpr("first_id AS src", "vec_id AS dst")
-    links = checkpoint(stack([copies, matches.selectExpr("root_id AS src", "first_id AS dst")]).where("src <> dst"))
-    components = checkpoint(connected_components(Graph.of(links)).selectExpr("vertex_id AS vec_id", "component_id"))
+    links = counted.derive(stack([copies, matches.selectExpr("root_id AS src", "first_id AS dst")]).where("src <> dst"))
+    components = links.derive(connected_components(Graph.of(links)).selectExpr("vertex_id AS vec_id", "component_id"))
     return (
         join_evenly(counted.frame, components, ["vec_id"], "left")
         .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id")
@@ -200,7 +201,7 @@ def _near_blocks(blocks: Checkpoint, epsilon: float) -> DataFrame:
     pairs = addressed.select(*SPACE).distinct().selectExpr("*", "0L AS a_id", "0L AS b_id")
     for shift in reversed(range(0, n_bits, SPLIT_BITS)):
         grouped = addressed.groupBy(*SPACE, F.expr(f"shiftright(address, {shift}) AS id"))
-        intervals = checkpoint(grouped.agg(F.struct(*bounds).alias("box")))
+        intervals = blocks.derive(grouped.agg(F.struct(*bounds).alias("box")))
         for side in "ab":
             parts = intervals.select(*SPACE, f"shiftright(id, {SPLIT_BITS}) AS whole", f"id AS {side}_id", f"box AS {side}")
             pairs = join_evenly(pairs.withColumnRenamed(f"{side}_id", "whole"), parts, [*SPACE, "whole"]).drop("whole")

@@ -17,7 +17,7 @@ from coterie.llm.arrays import GOLDEN_GAMMA, Ragged, mix, split_lines, word_hash
 from coterie.llm.bloom import BloomFilter
 from coterie.llm.frames import ROW, Columns, map_texts, measure_udf, unwrapped, whole_text, with_measures, wrapped
 from coterie.operators.joins import join_evenly, lookup, stack
-from coterie.sources.checkpoints import Checkpoint, checkpoint
+from coterie.sources.checkpoints import Checkpoint, Save, checkpoint
 
 # In a shorter line, one word is too much of the content to overlook.
 MIN_NEAR_WORDS = 8
@@ -55,13 +55,13 @@ def dedup_lines(docs: DataFrame, min_near_words: int = MIN_NEAR_WORDS) -> DataFr
     )
     marked = lookup(lines, repeated.drop("n_lines"), ["forward", "backward"], "left")
     exact = marked.where(f"first < {PLACE}").selectExpr(*DOCUMENT, "line_no AS exact")
-    suspects = _suspect_lines(texts, marked.where(f"first IS NULL OR first = {PLACE}"))
+    suspects = _suspect_lines(texts, marked.where(f"first IS NULL OR first = {PLACE}"), lines.derive)
     near = _near_copies(suspects).selectExpr("place.doc_id", "place.version", "place.line_no AS near")
 
     cuts = stack([exact, near]).groupBy(*DOCUMENT).agg(*(F.collect_set(kind).alias(kind) for kind in ("exact", "near")))
     text = F.col(ROW)["text"]
     return unwrapped(
-        join_evenly(wrapped(docs, **keys), checkpoint(cuts), DOCUMENT, "left"),
+        join_evenly(wrapped(docs, **keys), lines.derive(cuts), DOCUMENT, "left"),
         text=F.when(F.isnull("exact"), text).otherwise(_without_lines(text, F.concat("exact", "near"))),
         n_exact_lines=F.expr("coalesce(array_size(exact), 0L)"),
         n_near_lines=F.expr("coalesce(array_size(near), 0L)"),
@@ -98,19 +98,19 @@ def _hash_lines(min_near_words: int, docs: pa.RecordBatch) -> Columns:
     }
 
 
-def _with_shared(rows: DataFrame, key: str) -> DataFrame:
+def _with_shared(rows: DataFrame, key: str, save: Save) -> DataFrame:
     """The rows whose ``key`` occurs more than once."""
-    return lookup(rows, rows.groupBy(key).count().where("count > 1").select(key), [key], "left_semi")
+    return lookup(rows, save(rows.groupBy(key).count().where("count > 1").select(key)), [key], "left_semi")
 
 
-def _suspect_lines(texts: DataFrame, lines: DataFrame) -> Checkpoint:
+def _suspect_lines(texts: DataFrame, lines: DataFrame, save: Save) -> Checkpoint:
     """``(place, line, variants)`` for the lines that share a half with another.
 
     One edit leaves either half of a line as it is. So no other line can have a neighbour, and its variants, one
     for every word of the corpus, need not be made at all.
     """
     halves = lines.selectExpr(*DOCUMENT, "line_no", "explode(halves) AS half")
-    wanted = checkpoint(_with_shared(halves, "half").groupBy(*DOCUMENT).agg(F.expr("collect_set(line_no) AS numbers")))
+    wanted = save(_with_shared(halves, "half", save).groupBy(*DOCUMENT).agg(F.expr("collect_set(line_no) AS numbers")))
     fetched = join_evenly(texts.where(BloomFilter.of(wanted, "doc_id").may_contain("doc_id")), wanted, DOCUMENT)
 
     def numbered(split: Column) -> Column:
@@ -119,7 +119,7 @@ def _suspect_lines(texts: DataFrame, lines: DataFrame) -> Checkpoint:
     picked = fetched.select(*DOCUMENT, F.inline(_on_lines(F.col("text"), numbered)))
     suspects = picked.distinct().selectExpr(f"{PLACE} AS place", "line")
     vary = measure_udf(texts.sparkSession, _hash_variants, "variants ARRAY<BIGINT>")
-    return checkpoint(with_measures(suspects, vary("line")))
+    return save(with_measures(suspects, vary("line")))
 
 
 def _hash_variants(lines: pa.Array) -> Columns:
@@ -135,20 +135,21 @@ def _hash_variants(lines: pa.Array) -> Columns:
 def _near_copies(suspects: Checkpoint) -> DataFrame:
     """The ``place`` of each line that is one edit from an earlier one."""
     variants = suspects.frame.selectExpr("place.*", "posexplode(variants) AS (own_gap, variant)")
-    shared = checkpoint(_with_shared(variants, "variant")).frame
+    save = suspects.derive
+    shared = save(_with_shared(variants, "variant", save)).frame
 
     def filed_under(if_whole: int, if_cut: int) -> DataFrame:
         gaps = f"IF(own_gap = {NO_GAP}, array({if_whole}), array({if_cut}, own_gap))"
         return shared.selectExpr(*DOCUMENT, "line_no", "variant", f"explode({gaps}) AS gap")
 
     earliest = filed_under(NO_GAP, ANY_GAP).groupBy("variant", "gap").agg(F.expr(f"min({PLACE}) AS earlier"))
-    pairs = checkpoint(
+    pairs = save(
         lookup(filed_under(ANY_GAP, NO_GAP), earliest, ["variant", "gap"])
         .where(f"earlier < {PLACE}")
         .selectExpr(*DOCUMENT, "line_no", f"{PLACE} AS place", "earlier")
     )
-    paired = checkpoint(pairs.frame.selectExpr("explode(array(place, earlier)) AS place").distinct())
-    lines = checkpoint(join_evenly(suspects.frame.drop("variants"), paired, ["place"], "left_semi"))
+    paired = save(pairs.frame.selectExpr("explode(array(place, earlier)) AS place").distinct())
+    lines = save(join_evenly(suspects.frame.drop("variants"), paired, ["place"], "left_semi"))
     with_earlier = lookup(pairs, lines.select("place AS earlier", "line AS earlier_line"), ["earlier"])
     verify = measure_udf(shared.sparkSession, _verify, "one_edit BOOLEAN")
     return join_evenly(with_earlier, lines, ["place"]).where(verify("line", "earlier_line")["one_edit"])

@@ -105,7 +105,7 @@ def _draw(docs: DataFrame, weights: Weights, share: float, max_epochs: float, se
     decided, fan_in = [], SHARD_DOCUMENTS // N_CONSTRAINTS
     while True:
         flights = map_tiles(undecided, ["source_no", "shard"], partial(_draw_shard, seed), DRAW_SCHEMA)
-        level = checkpoint(flights, n_undecided="count_if(chance NOT IN (0, 1))")
+        level = units.derive(flights, n_undecided="count_if(chance NOT IN (0, 1))")
         decided.append(level.frame.where("chance IN (0, 1)"))
         if not level.totals["n_undecided"]:
             break
