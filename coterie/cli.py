@@ -10,6 +10,7 @@ from pyspark.sql import Row, SparkSession
 
 from coterie.plans import jobs
 from coterie.session import build_session
+from coterie.sources.text import HiddenFileError
 
 COMMANDS = {
     "cluster": jobs.cluster_file,
@@ -35,14 +36,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status: 1 for an invalid solution or an existing output."""
+    """Run one command and return its exit status: 1 for an invalid solution, a hidden input or an existing output."""
     paths = vars(_parser().parse_args(argv))
     job = COMMANDS[paths.pop("command")]
     logging.basicConfig(stream=sys.stdout, format="%(asctime)s %(message)s")
     logging.getLogger("coterie").setLevel(logging.INFO)
     try:
         outcome = job(spark or build_session(), **paths)
-    except FileExistsError as error:
+    except (FileExistsError, HiddenFileError) as error:
         print(error, file=sys.stderr)
         return 1
     if isinstance(outcome, Row):

@@ -3,7 +3,7 @@
 import posixpath
 import tempfile
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -34,6 +34,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/coterie/{purpose}-{uuid4().hex}"
 
 
+def scratch_workspace(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the shared folder for the length of a block, for files that no result depends on."""
+    beside = scratch_path(spark, "workspace")
+    return FileSystem(spark, beside).workspace(beside)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
@@ -58,6 +64,12 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(f"{folder}/{name}" for name in names if name.startswith(prefix))
 
+    def hidden_files(self, pattern: str) -> list[str]:
+        """The names of the files with content that a path or glob names itself, but that Spark's readers skip."""
+        matches = self._fs.globStatus(self._path(pattern)) or []
+        names = (status.getPath().getName() for status in matches if status.isFile() and status.getLen())
+        return [name for name in names if name.startswith(("_", ".")) or name.endswith("._COPYING_")]
+
     def read_text(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -11,12 +11,13 @@ from coterie.operators.joins import lookup
 from coterie.sources.checkpoints import checkpoint
 from coterie.sources.storage import FileSystem
 
-# A part file of this many lines has at most 42 MB, and so fits into one row.
-PART_FILES = {"maxRecordsPerFile": 1_000_000}
-
 CLUSTERING_LINE = "concat(CAST(vertex_id AS STRING), ',', CAST(cluster_id AS STRING)) AS line_text"
 
 
+class HiddenFileError(OSError):
+    """An input file has a name for which Spark would read it as empty."""
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_text)`` for a file or folder. Only a line feed ends a line."""
     # Spark reports the name as part of a URI, in which a plus sign stands for itself.
@@ -24,6 +25,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _scan(spark: SparkSession, path: str, *origin: str) -> DataFrame:
+    if hidden := FileSystem(spark, path).hidden_files(path):
+        raise HiddenFileError(f"Spark skips files whose names start with _ or . so please rename {hidden[0]}")
     return spark.read.text(path, lineSep="\n").selectExpr(*origin, "value AS line_text")
 
 
@@ -98,26 +101,21 @@ def write_edges(edges: DataFrame, path: str) -> None:
 def write_clustering(clustering: DataFrame, path: str, single_file: bool = True) -> None:
     """Write ``vertex,cluster`` lines in text order to a new folder, which appears in one rename.
 
-    The sort always runs on the whole cluster and leaves ordered part files. ``single_file`` has one
-    task string them together. Turn it off for clusterings too large to handle as one file.
+    The sort always runs on the whole cluster. With ``single_file``, one task then streams the sorted ranges into
+    the file, a line at a time. Turn it off to get ordered part files that are written in parallel.
     """
-    spark = clustering.sparkSession
-    files = FileSystem(spark, path)
+    files = FileSystem(clustering.sparkSession, path)
     files.require_absent(path)
     with files.workspace(beside=path) as draft:
-        parts, joined = f"{draft}/parts", f"{draft}/joined"
-        clustering.selectExpr(CLUSTERING_LINE).orderBy("line_text").write.options(**PART_FILES).text(parts)
-        if single_file and len(files.list_files(parts, "part-")) > 1:
-            _read_as_blocks(spark, parts).coalesce(1).sortWithinPartitions("value").write.text(joined)
-            files.publish(joined, path)
-        else:
-            files.publish(parts, path)
+        _write_sorted(clustering.selectExpr(CLUSTERING_LINE), f"{draft}/lines", single_file)
+        files.publish(f"{draft}/lines", path)
 
 
 def write_clustering_per_graph(clusterings: DataFrame, graphs: DataFrame, path: str) -> None:
     """Write ``<path>/clustering-<name>`` for every name in the one-column table ``graphs``.
 
-    One sort serves all graphs. A graph without vertices gets an empty file.
+    One sort serves all graphs. Only the few that it splits between tasks are written again as one file. A graph
+    without vertices gets an empty file.
     """
     spark, (name,) = graphs.sparkSession, graphs.columns
     files = FileSystem(spark, path)
@@ -126,21 +124,24 @@ def write_clustering_per_graph(clusterings: DataFrame, graphs: DataFrame, path:
     digest = f"sha2({name}, 256) AS graph"
     with files.workspace(beside=path) as draft:
         lines = clusterings.selectExpr(digest, CLUSTERING_LINE).orderBy("graph", "line_text")
-        lines.write.options(**PART_FILES).partitionBy("graph").text(f"{draft}/parts")
-        filed_under = "regexp_extract(_metadata.file_path, '/graph=([^/]+)/[^/]+$') AS graph"
-        blocks = _read_as_blocks(spark, f"{draft}/parts", filed_under).repartition("graph")
-        blocks.sortWithinPartitions("graph", "value").write.partitionBy("graph").text(f"{draft}/joined")
+        lines.write.partitionBy("graph").text(f"{draft}/parts")
         files.make_folder(f"{draft}/named")
         for graph_name, graph in graphs.selectExpr(name, digest).toLocalIterator():
-            target = f"{draft}/named/clustering-{quote(graph_name, safe='')}"
-            if written := files.list_files(f"{draft}/joined/graph={graph}", "part-"):
+            target, folder = f"{draft}/named/clustering-{quote(graph_name, safe='')}", f"{draft}/parts/graph={graph}"
+            if len(written := files.list_files(folder, "part-")) > 1:
+                _write_sorted(_scan(spark, folder), f"{draft}/{graph}", single_file=True)
+                written = files.list_files(f"{draft}/{graph}", "part-")
+            if written:
                 files.publish(*written, target)
             else:
                 files.publish_text(target, "")
         files.publish(f"{draft}/named", path)
 
 
-def _read_as_blocks(spark: SparkSession, parts: str, *origin: str) -> DataFrame:
-    """Each part file as one ``value``. Parts hold consecutive ranges of lines, so they sort as their lines do."""
-    blocks = spark.read.text(parts, wholetext=True, recursiveFileLookup=True)
-    return blocks.selectExpr(r"trim(TRAILING '\n' FROM value) AS value", *origin)
+def _write_sorted(lines: DataFrame, path: str, single_file: bool) -> None:
+    ordered = lines.orderBy("line_text")
+    if single_file:
+        # Without the checkpoint, the one task would also do the sorting of every range.
+        checkpoint(ordered).frame.coalesce(1).write.option("maxRecordsPerFile", 0).text(path)
+    else:
+        ordered.write.text(path)
