@@ -16,6 +16,7 @@ from coterie.functions.arithmetic import total
 from coterie.operators.edges import both_directions, canonical_edges
 from coterie.operators.graph import Graph
 from coterie.operators.joins import lookup, stack
+from coterie.operators.triples import edge_triangle_counts
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 
 log = logging.getLogger(__name__)
@@ -39,6 +40,13 @@ FEATURES = [
 ]
 
 
+def edge_evidence(graph: Graph) -> DataFrame:
+    """The :func:`pair_evidence` of all edges. Their common neighbours are counted once per triangle, without walks."""
+    graph.require_single()
+    saved = graph.with_edges(checkpoint(graph.edges.select("src", "dst")).frame)
+    return edge_triangle_counts(saved, checkpoint(saved.degrees)).selectExpr("*", "true AS is_edge")
+
+
 def pair_evidence(graph: Graph, pairs: DataFrame) -> DataFrame:
     """``(src, dst, is_edge, n_common, low_degree, high_degree)`` for each distinct oriented pair.
 
@@ -57,16 +65,14 @@ def pair_evidence(graph: Graph, pairs: DataFrame) -> DataFrame:
             f"IF({src_is_low}, dst, src) AS goal",
             "least(coalesce(src_degree, 0), coalesce(dst_degree, 0)) AS low_degree",
             "greatest(src_degree, dst_degree, 0) AS high_degree",
-        )
+        ),
+        n_walks=total("low_degree"),
     )
     arcs = both_directions(edges.frame)
     walks = graph.ends.join_many(arcs, sized, "vertex_id").select("vertex_id", "neighbor_id", "goal")
-    closing = arcs.selectExpr("vertex_id AS goal", "neighbor_id", "true AS closes")
-    arrivals = (
-        graph.ends.for_table(2 * edges.n_rows)
-        .join(walks, closing, ["goal", "neighbor_id"], "left")
-        .where("closes OR neighbor_id = goal")
-    )
+    closing = Checkpoint(arcs.selectExpr("vertex_id AS goal", "neighbor_id", "true AS closes"), 2 * edges.n_rows)
+    ended = lookup(Checkpoint(walks, sized.totals["n_walks"]), closing, ["goal", "neighbor_id"], "left")
+    arrivals = ended.where("closes OR neighbor_id = goal")
     return (
         stack([sized.frame, arrivals])
         .groupBy(expr("least(vertex_id, goal) AS src"), expr("greatest(vertex_id, goal) AS dst"))

@@ -12,7 +12,7 @@ from coterie.functions.ranking import rank
 from coterie.operators.clusterings import cluster_sizes
 from coterie.operators.edges import both_directions, canonical_edges, vertices
 from coterie.operators.graph import Graph
-from coterie.operators.joins import KeyProfile, stack
+from coterie.operators.joins import KeyProfile, lookup, stack
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 
 COUNTS = "coalesce(op IN ('add', 'remove') AND changed_at IS NOT NULL AND src <> dst, false)"
@@ -41,7 +41,7 @@ def last_changes(changes: DataFrame, *within: str) -> DataFrame:
 def live_edges(snapshot: Graph, last: Checkpoint) -> DataFrame:
     """The edges after the :func:`last_changes`. If those are few, the snapshot is scanned but not shuffled."""
     pair = ["src", "dst"]
-    unchanged = snapshot.ends.for_table(last.n_rows).join(snapshot.edges, last.frame.select(*pair), pair, "left_anti")
+    unchanged = lookup(snapshot.edges, last.select(*pair), pair, "left_anti")
     return unchanged.unionByName(last.frame.where("live").select(*pair))
 
 

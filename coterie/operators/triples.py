@@ -33,18 +33,7 @@ def conflict_triple_counts(graph: Graph) -> DataFrame:
     """``(vertex_id, degree, n_triangles, n_conflicts)``: neighbour pairs with and without an edge."""
     graph.require_single()
     degrees = checkpoint(graph.degrees)
-    lists = checkpoint(
-        _upward(graph, degrees).groupBy("low").agg(expr("collect_list(high) AS above")),
-        n_edges=total("size(above)"),
-    )
-    edges = lists.frame.where("size(above) > 1").selectExpr("low", "above", "explode(above) AS middle")
-    above_middle = lists.frame.selectExpr("low AS middle", "above AS above_middle")
-    closed = (
-        graph.ends.for_table(lists.totals["n_edges"])
-        .join(edges, above_middle, ["middle"])
-        .selectExpr("low", "middle", "array_intersect(above, above_middle) AS tops")
-    )
-    corners = closed.selectExpr(
+    corners = _triangles(graph, degrees).selectExpr(
         "size(tops) AS n_tops", "posexplode(concat(array(low, middle), tops)) AS (corner, vertex_id)"
     ).selectExpr("vertex_id", "IF(corner < 2, n_tops, 1) AS n_triangles")
     return (
@@ -55,6 +44,28 @@ def conflict_triple_counts(graph: Graph) -> DataFrame:
     )
 
 
+def edge_triangle_counts(graph: Graph, degrees: Checkpoint) -> DataFrame:
+    """``(src, dst, n_common, low_degree, high_degree)``: each edge with the number of triangles that it lies in."""
+    sides = _triangles(graph, degrees).selectExpr(
+        """inline(concat(array(struct(low, middle AS high, size(tops) AS n)),
+                         transform(tops, top -> struct(low, top AS high, 1 AS n)),
+                         transform(tops, top -> struct(middle AS low, top AS high, 1 AS n))))"""
+    )
+    return (
+        stack([_upward(graph, degrees), sides])
+        .groupBy(expr("least(low, high) AS src"), expr("greatest(low, high) AS dst"))
+        .agg(expr(f"{total('n')} AS n_common"), *(expr(f"max({end}_degree) AS {end}_degree") for end in ("low", "high")))
+    )
+
+
+def _triangles(graph: Graph, degrees: Checkpoint) -> DataFrame:
+    """``(low, middle, tops)``: each triangle once, among the ``tops`` of its two corners of lower degree."""
+    lists = checkpoint(_upward(graph, degrees).groupBy("low").agg(expr("collect_list(high) AS above")))
+    edges = lists.frame.where("size(above) > 1").selectExpr("low", "above", "explode(above) AS middle")
+    joined = graph.ends.join(edges, lists.select("low AS middle", "above AS above_middle"), ["middle"])
+    return joined.selectExpr("low", "middle", "array_intersect(above, above_middle) AS tops")
+
+
 def _upward(graph: Graph, degrees: Checkpoint) -> DataFrame:
     """Edges as ``(low, high, low_degree, high_degree)``, with the ends ordered by degree and then id."""
     ascending = "src_degree <= dst_degree"

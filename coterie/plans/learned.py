@@ -1,12 +1,14 @@
 """Jobs that use a model learned from judged pairs."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from coterie.operators.affinity import LearnedAffinity, learn_affinity, pair_evidence
+from coterie.operators.affinity import LearnedAffinity, edge_evidence, learn_affinity, pair_evidence
 from coterie.operators.clusterings import complete_clustering, with_cluster_size
 from coterie.operators.graph import Graph
+from coterie.operators.trials import SEEDS
 from coterie.plans.clustering import multi_round_cluster
 from coterie.sources.checkpoints import checkpoint
 
@@ -19,18 +21,16 @@ def score_judgements(graph: Graph, judgements: DataFrame) -> LearnedAffinity:
 
 
 def cluster_by_learned_weights(
-    graph: Graph, judgements: DataFrame, min_affinity: float = 0.5, seeds: range = range(3)
+    graph: Graph, judgements: DataFrame, min_affinity: float = 0.5, seeds: Iterable[int] = SEEDS
 ) -> DataFrame:
     """Drop the edges of a simple graph that the model takes for spurious, and cluster what remains.
 
     Returns ``(vertex_id, cluster_id, cluster_size)`` for every vertex of the original graph. One that
     loses all its edges is alone.
     """
-    pairs = graph.edges.select("src", "dst").unionByName(judgements.select("src", "dst"))
-    evidence = checkpoint(pair_evidence(graph, pairs), n_edges="count_if(is_edge)")
-    weighted = learn_affinity(evidence, judgements).model.score(evidence.frame.where("is_edge"))
+    weighted = score_judgements(graph, judgements).model.score(edge_evidence(graph))
     kept = checkpoint(weighted.where(f"affinity >= {float(min_affinity)}D").select("src", "dst"))
-    log.info("kept %d of %d edges", kept.n_rows, evidence.totals["n_edges"])
+    log.info("kept %d edges", kept.n_rows)
     run = multi_round_cluster(Graph.of(kept), seeds)
     clustering = checkpoint(complete_clustering(graph, run.clustering))
     return with_cluster_size(clustering.frame)
