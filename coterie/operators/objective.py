@@ -23,11 +23,11 @@ def label_edges(graph: Graph, clustering: DataFrame, missing: Missing = "self")
     """The edges with ``src_cluster``, ``dst_cluster`` and ``inside``.
 
     An unlisted end takes its own id as label, or fails the job if ``missing`` is ``"error"``. The
-    clustering may list any number of non-vertices, so it is counted to choose the join.
+    clustering may list any number of non-vertices, so it is counted unless the graph has a bound on its rows.
     """
     fallback = {"self": "{0}", "error": "raise_error(format_string('vertex %d has no cluster', {0}))"}[missing]
     listed = clustering.select(*graph.scope, "vertex_id", "cluster_id")
-    ends = graph.for_table(listed.count()).attach(listed, "left")
+    ends = graph.for_table(graph.table_rows or listed.count()).attach(listed, "left")
     labels = (f"coalesce({end}_cluster_id, {fallback.format(end)}) AS {end}_cluster" for end in ("src", "dst"))
     return ends.selectExpr(*graph.per, *graph.edges.columns, *labels).selectExpr(
         "*", "src_cluster = dst_cluster AS inside"

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 from pyspark.sql.types import StructType
 
-from coterie.operators.joins import KeyProfile
+from coterie.operators.joins import join_evenly
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 from coterie.sources.storage import FileSystem
 from coterie.sources.tables import report_table
 
-# Once a table has more parts than this, its updates are folded into one. The first part, which holds
-# the bulk, is only ever rewritten by ``replace``.
-MAX_PARTS = 16
+# This many updates are folded into one part, this many of those into a larger one, and so on. So a row is
+# rewritten O(log n) times in n updates. The first part, which holds the bulk, is only rewritten by ``replace``.
+PARTS_PER_FOLD = 8
 
 
 @dataclass(frozen=True)
@@ -62,14 +62,17 @@ class VersionedTable:
         first, *updates = self.head.parts
         if self.keys and updates:
             untouched = self._scan([first]).join(self._scan(updates), self.keys, "left_anti")
-            rows = untouched.unionByName(self._latest(updates))
+            rows = untouched.unionByName(self._latest(self._scan(updates)))
         else:
             rows = self._scan(self.head.parts)
         return rows.where("NOT deleted").select(*self.columns)
 
     def read_keys(self, wanted: Checkpoint) -> DataFrame:
-        """The committed rows whose keys are in ``wanted``. If those are few, the table is not shuffled."""
-        return KeyProfile.even(self.spark, wanted.n_rows).join(self.read(), wanted.frame, self.keys, "left_semi")
+        """The committed rows whose keys are in ``wanted``. If those are few, no other row is shuffled."""
+        if not self.head.parts:
+            return self.read()
+        versions = join_evenly(self._scan(self.head.parts), wanted.select(*self.keys), self.keys, "left_semi")
+        return self._latest(versions).where("NOT deleted").select(*self.columns)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole content."""
@@ -81,9 +84,10 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows``, at most one per key. A row whose optional ``deleted`` is true removes its key."""
-        parts = [*self.head.parts, self._write(rows)]
-        if len(parts) > MAX_PARTS:
-            parts = [parts[0], self._write(self._latest(parts[1:]))]
+        parts, level = [*self.head.parts, self._write(rows)], 0
+        while sum(part.startswith(f"rows-{level}-") for part in parts[1:]) == PARTS_PER_FOLD:
+            level += 1
+            parts[-PARTS_PER_FOLD:] = [self._write(self._latest(self._scan(parts[-PARTS_PER_FOLD:])), level)]
         self._commit(parts, notes)
 
     def merge(self, rows: DataFrame) -> DataFrame:
@@ -99,8 +103,8 @@ class VersionedTable:
             self.upsert(changes.frame.selectExpr(*self.keys, "new.*", "new IS NULL AS deleted"))
         return changes.frame
 
-    def _write(self, rows: DataFrame) -> str:
-        part = f"rows-{uuid4().hex}"
+    def _write(self, rows: DataFrame, level: int = 0) -> str:
+        part = f"rows-{level}-{uuid4().hex}"
         stamped = _flagged(rows).selectExpr(*self.columns, "deleted", f"{self.head.version + 1}L AS version")
         stamped.write.parquet(f"{self.path}/{part}")
         return part
@@ -114,10 +118,9 @@ class VersionedTable:
         reader = self.spark.read.schema(f"{self.schema}, deleted BOOLEAN, version BIGINT")
         return reader.parquet(*(f"{self.path}/{part}" for part in parts))
 
-    def _latest(self, parts: Sequence[str]) -> DataFrame:
-        """The last row of each key in ``parts``, be it a deletion or not. Without keys, all rows."""
-        rows = self._scan(parts)
-        if not self.keys or len(parts) == 1:
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """The last row of each key, be it a deletion or not. Without keys, all rows."""
+        if not self.keys:
             return rows
         return rows.groupBy(*self.keys).agg(expr("max_by(struct(*), version) AS latest")).select("latest.*")
 

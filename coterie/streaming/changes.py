@@ -99,7 +99,7 @@ class DailyCutChanges(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, clustering: DataFrame):
         super().__init__(spark, folder)
-        self._clustering = clustering
+        self._clustering, self._n_labels = clustering, clustering.count()
         self.seen = VersionedTable(spark, f"{folder}/seen", "change_id BIGINT")
         schema = "change_day DATE, op STRING, n_inside BIGINT, n_across BIGINT"
         self.days = VersionedTable(spark, f"{folder}/days", schema)
@@ -127,7 +127,7 @@ class DailyCutChanges(StreamJob):
         return distinct.join(nearby, "change_id", "left_anti")
 
     def _totals_with(self, changes: Checkpoint) -> DataFrame:
-        labelled = label_edges(Graph.of(changes), self._clustering)
+        labelled = label_edges(Graph.of(changes).for_table(self._n_labels), self._clustering)
         counts = labelled.selectExpr("change_day", "op", "int(inside) AS n_inside", "int(NOT inside) AS n_across")
         return (
             stack([self.days.read(), counts])

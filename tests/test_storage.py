@@ -9,6 +9,7 @@ from coterie.sources import versioned
 from coterie.sources.checkpoints import checkpoint
 from coterie.sources.storage import shared_folder
 from tests.folders import bag, labels_of
+from tests.sessions import settings
 
 
 def test_checkpoints_are_files_in_the_configured_folder(spark):
@@ -51,10 +52,30 @@ def test_a_failed_update_leaves_the_table_as_it_was(spark, table):
 
 
 def test_folding_updates_keeps_deletions_and_latest_rows_and_spares_earlier_readers(table, clustering_of, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PARTS", 3)
+    monkeypatch.setattr(versioned, "PARTS_PER_FOLD", 3)
     earlier = table.read()
     table.upsert(clustering_of({1: 0, 2: 0}).selectExpr("*", "true AS deleted"))
     table.upsert(clustering_of({2: 5, 4: 5}))
     table.upsert(clustering_of({4: 6}))
     assert (len(table.head.parts), labels_of(table.read())) == (2, {2: 5, 3: 3, 4: 6})
     assert labels_of(earlier) == {1: 1, 2: 1, 3: 3}
+
+
+def test_folding_leaves_older_folds_alone(table, clustering_of, monkeypatch):
+    monkeypatch.setattr(versioned, "PARTS_PER_FOLD", 2)
+    parts = []
+    for step in range(1, 7):
+        table.upsert(clustering_of({1: step, 10 + step: step}))
+        parts.append(table.head.parts)
+    assert list(map(len, parts)) == [2, 2, 3, 2, 3, 3] and parts[5][:2] == parts[3]
+    assert labels_of(table.read()) == {1: 6, 2: 1, 3: 3} | {10 + step: step for step in range(1, 7)}
+
+
+def test_reading_a_few_keys_filters_every_part_before_any_shuffle(spark, table, clustering_of):
+    table.upsert(clustering_of({1: 0, 2: 5, 4: 5}).selectExpr("*", "vertex_id = 1 AS deleted"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        found = table.read_keys(checkpoint(clustering_of([0, 0, 0])))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    _, key_filter, below = plan.partition("LeftSemi, BuildRight")
+    assert key_filter and plan.count("FileScan") == below.count("FileScan") == 1 and "hashpartitioning" not in below
+    assert labels_of(found) == {2: 5, 3: 3}
