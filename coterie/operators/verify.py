@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from coterie.functions.arithmetic import total
 from coterie.operators.edges import HAS_BOTH_ENDS, degrees, fold_edges, vertex_table
 from coterie.operators.graph import Graph
-from coterie.operators.joins import lookup, repeat_for, stack
+from coterie.operators.joins import join_evenly, lookup, repeat_for, stack
 from coterie.operators.objective import score_columns
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 
@@ -38,20 +39,14 @@ def expected_vertices(graph: Graph, solutions: DataFrame | None) -> DataFrame:
 
 def vertex_set_diff(graph: Graph, clustering: DataFrame, solutions: DataFrame | None = None) -> DataFrame:
     """``(vertex_id, problem)``: vertices that are ``missing``, and listed ids that are ``extra``."""
-    return (
-        _listings(graph, clustering.where("vertex_id IS NOT NULL"), solutions)
-        .where("in_graph <> (n_rows > 0)")
-        .selectExpr(*_scope(solutions), "vertex_id", "IF(in_graph, 'missing', 'extra') AS problem")
-    )
-
-
-def _listings(graph: Graph, clustering: DataFrame, solutions: DataFrame | None, *figures: str) -> DataFrame:
-    """Per vertex or listed id: whether it is ``in_graph``, its ``n_rows`` and any further aggregates."""
     expected = expected_vertices(graph, solutions).selectExpr("*", "true AS expected")
+    listed = clustering.where("vertex_id IS NOT NULL").selectExpr("*", "false AS expected")
     return (
-        stack([expected, clustering.selectExpr("*", "false AS expected")])
+        stack([expected, listed])
         .groupBy(*_scope(solutions), "vertex_id")
-        .agg(expr("bool_or(expected) AS in_graph"), expr("count_if(NOT expected) AS n_rows"), *map(expr, figures))
+        .agg(expr("bool_or(expected) AS in_graph"), expr("bool_or(NOT expected) AS is_listed"))
+        .where("in_graph <> is_listed")
+        .selectExpr(*_scope(solutions), "vertex_id", "IF(in_graph, 'missing', 'extra') AS problem")
     )
 
 
@@ -66,13 +61,26 @@ def check_clustering(
     ``malformed_graph`` has a row for each solution whose graph could not be read.
     """
     reasons = ["malformed_solution", "duplicate_vertex", "malformed_graph", "vertex_set_mismatch"]
-    findings = _listings(graph, clustering, solutions, "count(cluster_id) AS n_labelled").selectExpr(
-        "*",
-        """CASE WHEN vertex_id IS NULL OR n_labelled < n_rows THEN 'malformed_solution'
+    scope, vertices = _scope(solutions), checkpoint(graph.vertices)
+    listed = clustering.groupBy(*scope, "vertex_id").agg(expr("count(1) AS n_rows"), expr("count(cluster_id) AS n_labels"))
+    matched = join_evenly(listed, vertices.select("*", "true AS in_graph"), [*graph.by, "vertex_id"], "left")
+    faults = matched.selectExpr(
+        *scope,
+        "-1L AS n_missing",
+        """CASE WHEN vertex_id IS NULL OR n_labels < n_rows THEN 'malformed_solution'
                 WHEN n_rows > 1 THEN 'duplicate_vertex'
-                WHEN in_graph <> (n_rows > 0) THEN 'vertex_set_mismatch' END AS reason""",
+                WHEN in_graph IS NULL THEN 'vertex_set_mismatch' END AS reason""",
+    )
+    # If every listed id is a vertex, counting them shows whether any is missing.
+    findings, n_missing = [faults], f"{vertices.n_rows} + {total('n_missing')} AS n_missing"
+    if graph.by:
+        sizes = vertices.frame.groupBy(*graph.by).agg(expr("count(1) AS n_missing"))
+        findings, n_missing = [*findings, solutions.join(sizes, list(graph.by))], f"{total('n_missing')} AS n_missing"
+    return _verdicts(findings, reasons, solutions, malformed_graph, n_missing).selectExpr(
+        *scope,
+        "valid AND n_missing = 0 AS valid",
+        "IF(valid AND n_missing > 0, 'vertex_set_mismatch', reason) AS reason",
     )
-    return _verdicts([findings], reasons, solutions, malformed_graph)
 
 
 def verify_clustering(
