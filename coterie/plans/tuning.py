@@ -1,66 +1,84 @@
 """Choosing the numbers of trials and sweeps on a sample of the graph."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
-from math import comb
+from math import comb, sqrt
 from typing import NamedTuple
 
 from coterie.operators.graph import Graph
-from coterie.operators.refine import MAX_SWEEPS
-from coterie.operators.trials import SEEDS
+from coterie.operators.refine import MAX_SWEEPS, refine_each
+from coterie.operators.trials import SEEDS, run_trials
 from coterie.plans.clustering import ClusteringRun, correlation_cluster
 from coterie.sources.checkpoints import checkpoint
+from coterie.sources.tables import report_table
 
 log = logging.getLogger(__name__)
 
+SAMPLE_SHARE = 0.1
+
 
 class Effort(NamedTuple):
     n_trials: int
     n_sweeps: int
 
 
-def sample_neighborhoods(graph: Graph, share: float, seed: int = 0) -> Graph:
+def sample_neighborhoods(graph: Graph, share: float = SAMPLE_SHARE, seed: int = 0) -> Graph:
     """The subgraph on some random vertices and their neighbours, together at most about ``share`` of all.
 
     Sampling edges would thin out the dense groups that clustering looks for. Whole neighbourhoods keep them.
+    A hub whose neighbours would fill half the sample is never drawn, but it comes in as the neighbour of others.
     """
     n_vertices, n_edges = graph.size
     mean_neighborhood = 1 + 2 * n_edges / max(n_vertices, 1)
-    is_drawn = f"shiftrightunsigned(xxhash64({int(seed)}, neighbor_id), 1) < {share / mean_neighborhood * 2**63}D"
-    members = checkpoint(graph.arcs.rows.where(is_drawn).select("vertex_id").distinct())
-    return Graph.of(checkpoint(graph.attach(members.frame).select("src", "dst")))
+    is_drawn = f"shiftrightunsigned(xxhash64({int(seed)}, vertex_id), 1) < {share / mean_neighborhood * 2**63}D"
+    drawn = graph.degrees.where(f"{is_drawn} AND degree <= {share * n_vertices / 2}D")
+    arcs = graph.ends.join(graph.arcs.rows, checkpoint(drawn.selectExpr("vertex_id AS neighbor_id")), ["neighbor_id"])
+    members = checkpoint(arcs.select("vertex_id").distinct())
+    return Graph.of(checkpoint(graph.attach(members).select("src", "dst")))
 
 
-def expected_best(costs: Sequence[int], n_trials: int) -> float:
-    """The mean of the lowest cost over all ways to choose ``n_trials`` of ``costs``."""
-    wins = (cost * comb(len(costs) - 1 - place, n_trials - 1) for place, cost in enumerate(sorted(costs)))
-    return sum(wins) / comb(len(costs), n_trials)
+def expected_outcome(trials: Sequence[tuple[int, int]], n_trials: int) -> float:
+    """The mean final cost over all ways to run ``n_trials`` of the ``(first, final)`` costs and refine the cheapest."""
+    wins = (final * comb(len(trials) - 1 - place, n_trials - 1) for place, (_, final) in enumerate(sorted(trials)))
+    return sum(wins) / comb(len(trials), n_trials)
 
 
-def choose_effort(sample: Graph, max_trials: int = 12, max_sweeps: int = 5, tolerance: float = 0.005) -> Effort:
-    """The fewest trials and sweeps whose cost on ``sample`` is within ``tolerance`` of full effort.
+def choose_effort(sample: Graph, share: float = SAMPLE_SHARE, max_sweeps: int = 5, tolerance: float = 0.01) -> Effort:
+    """Refine every trial on a ``sample`` that is ``share`` of a graph, and see what effort shows in the final cost.
 
-    The tolerance is tight because a sample holds only parts of the larger groups, and so understates what
-    later sweeps gain. An empty sample says nothing, and gives the defaults.
+    Sweeps often undo the lead of a lucky trial, and luck also evens out over the larger graph. So the trials are
+    the fewest whose expected loss there is within ``tolerance``. Sweeps are cheap to allow, since they stop once
+    one gains nothing; there are as many as helped any trial. A sample without edges gives the untuned effort.
     """
-    run = correlation_cluster(sample, range(max_trials), max_sweeps)
-    if not run.size.n_edges:
+    costs = _costs_by_sweep(sample, max_sweeps)
+    if not costs:
+        log.warning("the sample has no edges, so the effort is not tuned")
         return Effort(len(SEEDS), MAX_SWEEPS)
-
-    def first_good_enough(costs: Sequence[float]) -> int:
-        return next(step for step, cost in enumerate(costs) if cost - min(costs) <= tolerance * abs(min(costs)))
-
-    trial_costs = list(run.trial.costs.values())
-    by_trials = [expected_best(trial_costs, n_trials) for n_trials in range(1, max_trials + 1)]
-    return Effort(1 + first_good_enough(by_trials), first_good_enough([sweep.cost for sweep in run.refinement.sweeps]))
+    outcomes = [expected_outcome([(run[0], run[-1]) for run in costs], n + 1) for n in range(len(costs))]
+    good_enough = min(outcomes) + tolerance * abs(min(outcomes)) / sqrt(share)
+    return Effort(next(n for n, cost in enumerate(outcomes, 1) if cost <= good_enough), max(map(len, costs)) - 1)
 
 
-def tuned_cluster(
-    graph: Graph, sample_share: float = 0.1, min_sample_vertices: int = 500
-) -> tuple[ClusteringRun, Effort]:
+def tuned_cluster(graph: Graph, sample_share: float = SAMPLE_SHARE) -> tuple[ClusteringRun, Effort]:
     """Tune the standard recipe on a sample, then run it on the whole graph."""
     with graph.cached() as graph:
-        share = min(1.0, max(sample_share, min_sample_vertices / max(graph.size.n_vertices, 1)))
-        effort = choose_effort(sample_neighborhoods(graph, share))
+        effort = choose_effort(sample_neighborhoods(graph, sample_share), sample_share)
         log.info("the sample calls for %d trials and %d sweeps", *effort)
-        return correlation_cluster(graph, range(effort.n_trials), effort.n_sweeps), effort
+        return correlation_cluster(graph, SEEDS[: effort.n_trials], effort.n_sweeps), effort
+
+
+def _costs_by_sweep(graph: Graph, max_sweeps: int) -> list[list[int]]:
+    """For each seed, the cost of its trial and after each accepted sweep. All trials share the same passes."""
+    n_labels = len(SEEDS) * graph.size.n_vertices
+    if not n_labels:
+        return []
+    trials = run_trials(graph)
+    labels = trials.labels.selectExpr("vertex_id", f"posexplode(array({', '.join(trials.columns)})) AS (trial, cluster_id)")
+    names = report_table(labels.sparkSession, zip(range(len(SEEDS))), "trial INT")
+    with graph.for_solutions(["trial"], n_labels).cached() as graph:
+        trace = refine_each(graph, labels, names, max_sweeps).trace
+    costs = defaultdict(list)
+    for trial, _, cost in sorted(trace.where("accepted").select("trial", "sweep", "disagreements").collect()):
+        costs[trial].append(cost)
+    return list(costs.values())
