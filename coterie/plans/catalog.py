@@ -48,6 +48,17 @@ class FileCatalog:
         entries = report_table(spark, [(name, "edges", None) for name in names], TABLE_SCHEMAS["data_files"])
         return cls(entries, read_lines(spark, folder).selectExpr("monotonically_increasing_id() AS line_id", "*"))
 
+    def without_byte_order_marks(self) -> Self:
+        """This catalogue without the one byte order mark that may open a file, as a reader of real files drops it."""
+        marked = (
+            self.lines.groupBy("file_name")
+            .agg(expr("min(line_id) AS line_id"), expr(r"min_by(startswith(line_text, '\uFEFF'), line_id) AS marked"))
+            .where("marked")
+        )
+        lines = lookup(self.lines, marked.drop("file_name"), ["line_id"], "left")
+        unmarked = lines.withColumn("line_text", expr("IF(marked, substr(line_text, 2), line_text)"))
+        return type(self)(self.entries, unmarked.select(*self.lines.columns))
+
     def files(self, *kinds: str) -> DataFrame:
         return self.entries.where(self.entries["file_kind"].isin(*kinds))
 

@@ -12,6 +12,7 @@ from coterie.operators.graph import Graph, GraphSize
 from coterie.operators.merge import merge_clusters
 from coterie.operators.refine import MAX_SWEEPS, Refinement, refine, refine_hub, refine_until_converged
 from coterie.operators.trials import SEEDS, BestTrial, Method, best_of_seeds
+from coterie.session import timed
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +57,8 @@ def multi_round_cluster(graph: Graph, seeds: Iterable[int] = SEEDS, max_sweeps:
     improve = partial(refine_until_converged, tolerance=0, max_sweeps=max_sweeps)
     with graph.cached() as graph:
         run = _run("multi_round", graph, seeds, "multi_round", improve)
-        merges = merge_clusters(graph, run.clustering)
+        with timed("merging"):
+            merges = merge_clusters(graph, run.clustering)
     cost = run.cost + merges.cost_change
     log.info("after merging: %d disagreements", cost)
     return replace(run, clustering=merges.clustering.drop("start_cluster"), cost=cost)
@@ -87,7 +89,9 @@ def _run(
 ) -> ClusteringRun:
     with graph.cached() as graph:
         log.info("%d vertices, %d edges", *graph.size)
-        trial = best_of_seeds(graph, seeds, method)
-        refinement = improve(graph, trial.clustering)
+        with timed("trials"):
+            trial = best_of_seeds(graph, seeds, method)
+        with timed("refinement"):
+            refinement = improve(graph, trial.clustering)
     log.info("after refinement: %d disagreements", refinement.cost)
     return ClusteringRun(refinement.clustering, refinement.cost, preset, graph.size, trial, refinement)

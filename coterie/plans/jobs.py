@@ -19,6 +19,7 @@ from coterie.plans.clustering import (
     correlation_cluster_hub,
     multi_round_cluster,
 )
+from coterie.session import timed
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 from coterie.sources.storage import FileSystem
 from coterie.sources.tables import write_table
@@ -59,8 +60,12 @@ def _cluster_file(
     spark: SparkSession, input_path: str, output_path: str, recipe: Callable[[Graph], ClusteringRun], simple: bool
 ) -> ClusteringRun:
     FileSystem(spark, output_path).require_absent(output_path)
-    run = recipe(_load_graph(spark, input_path, simple))
-    write_clustering(run.clustering, output_path)
+    with timed("the whole run"):
+        with timed("load"):
+            graph = _load_graph(spark, input_path, simple)
+        run = recipe(graph)
+        with timed("save"):
+            write_clustering(run.clustering, output_path)
     log.info("wrote a clustering with %d disagreements to %s", run.cost, output_path)
     return run
 

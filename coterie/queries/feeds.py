@@ -23,7 +23,7 @@ def _backfill(
     spark: SparkSession, data_dir: str, feed: str, job: Callable[..., StreamJob], *inputs: DataFrame
 ) -> DataFrame:
     folder = scratch_path(spark, "stream")
-    return backfill(read_table(spark, data_dir, feed), f"{folder}/feed", lambda: job(spark, f"{folder}/job", *inputs))
+    return backfill(read_table(spark, data_dir, feed), lambda: job(spark, folder, *inputs))
 
 
 def stream_edge_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from coterie.operators import verify
 from coterie.plans import catalog
 from coterie.queries import sql_parts as sql
-from coterie.queries.inputs import FOLLOWS, export_edge_file, load_catalog
+from coterie.queries.inputs import FOLLOWS, exported_edge_file, load_catalog
 from coterie.sources import text
+from coterie.sources.checkpoints import checkpoint
 from coterie.sources.storage import scratch_path
 from coterie.sources.tables import read_table
 
 
 def read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The follower edges, exported as an edge file and read back."""
-    return text.read_edges(spark, export_edge_file(spark, data_dir, FOLLOWS))
+    with exported_edge_file(spark, data_dir, FOLLOWS) as path:
+        return checkpoint(text.read_edges(spark, path)).frame
 
 
 READ_EDGES_SQL = "FROM follow_edges WHERE src IS NOT NULL AND dst IS NOT NULL"
@@ -21,7 +23,8 @@ READ_EDGES_SQL = "FROM follow_edges WHERE src IS NOT NULL AND dst IS NOT NULL"
 
 def read_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submitted pairs, exported as a matching file and read back with the smaller id first."""
-    return text.read_matching(spark, export_edge_file(spark, data_dir, "submitted_matchings"))
+    with exported_edge_file(spark, data_dir, "submitted_matchings") as path:
+        return checkpoint(text.read_matching(spark, path)).frame
 
 
 READ_MATCHING_SQL = sql.statement(sql.graph("submitted_matchings"), "FROM edges")
@@ -62,11 +65,16 @@ WRITE_CLUSTERING_FILE_SQL = _NUMBERED_LINES.format("follow_clusters")
 
 
 def read_edge_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The oriented edges of the catalogued edge files that have no malformed line."""
-    return catalog.read_edge_files(load_catalog(spark, data_dir)).edges
+    """The oriented edges of the catalogued edge files that have no malformed line. A file may open with a BOM."""
+    return catalog.read_edge_files(load_catalog(spark, data_dir).without_byte_order_marks()).edges
 
 
 READ_EDGE_FILES_SQL = sql.statement(
+    """file_lines AS (
+        SELECT line_id, file_name,
+               if(line_id = min(line_id) OVER (PARTITION BY file_name) AND starts_with(line_text, chr(65279)),
+                  line_text[2:], line_text) AS line_text
+        FROM file_lines)""",
     sql.PARSED_LINES,
     """SELECT line_id, file_name, least(a, b) AS src, greatest(a, b) AS dst FROM parsed
        WHERE file_kind = 'edges' QUALIFY bool_and(is_edge) OVER (PARTITION BY file_name)""",

@@ -1,6 +1,7 @@
 """The inputs that several queries share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from coterie.operators.graph import Graph
 from coterie.operators.joins import stack
 from coterie.plans.catalog import FileCatalog
 from coterie.session import side_by_side
-from coterie.sources.storage import scratch_path
+from coterie.sources.storage import scratch_workspace
 from coterie.sources.tables import read_table
 from coterie.sources.text import write_edges
 
@@ -46,11 +47,12 @@ def load_catalog(spark: SparkSession, data_dir: str) -> FileCatalog:
     return FileCatalog(read_table(spark, data_dir, "data_files"), read_table(spark, data_dir, "file_lines"))
 
 
-def export_edge_file(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Write a table of pairs as the text that the file jobs read, and return its path."""
-    path = scratch_path(spark, name)
-    write_edges(read_table(spark, data_dir, name), path)
-    return path
+@contextmanager
+def exported_edge_file(spark: SparkSession, data_dir: str, name: str) -> Iterator[str]:
+    """The path of a table of pairs as the text that the file jobs read. The text is removed after the block."""
+    with scratch_workspace(spark) as folder:
+        write_edges(read_table(spark, data_dir, name), f"{folder}/{name}")
+        yield f"{folder}/{name}"
 
 
 def for_both_graphs(spark: SparkSession, query: Callable[[str], DataFrame]) -> DataFrame:

@@ -1,12 +1,17 @@
 """Spark session settings, and helpers that act on a whole session."""
 
-from collections.abc import Callable, Mapping, Sequence
+import logging
+import time
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import lru_cache
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # Results are the same in any session; these settings keep long runs fast and tidy.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -62,6 +67,14 @@ def _smallest_heap(context: SparkContext) -> int:
     return min(context._jsc.getConf().getSizeAsBytes(setting, "1g") for setting in settings)
 
 
+@contextmanager
+def timed(phase: str) -> Iterator[None]:
+    """Log how long a phase of a job took."""
+    started = time.perf_counter()
+    yield
+    log.info("%s took %.1f seconds", phase, time.perf_counter() - started)
+
+
 def side_by_side[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:

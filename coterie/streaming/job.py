@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coterie.sources.checkpoints import Checkpoint, checkpoint
-from coterie.sources.storage import FileSystem
+from coterie.sources.storage import FileSystem, scratch_workspace
 
 
 class StreamJob(ABC):
@@ -66,23 +66,22 @@ def batch_sink(rows: DataFrame, take: Callable[[Checkpoint, int], None], mode: s
     return rows.writeStream.outputMode(mode).foreachBatch(lambda batch, batch_id: take(checkpoint(batch), batch_id))
 
 
-def backfill(history: DataFrame, feed_path: str, open_job: Callable[[], StreamJob], n_deliveries: int = 2) -> DataFrame:
+def backfill(history: DataFrame, open_job: Callable[[], StreamJob], n_deliveries: int = 2) -> DataFrame:
     """Feed a stored table to a streaming job in several deliveries, and return the job's result.
 
-    Rows are dealt out at random, and each delivery appears in the new folder ``feed_path`` at once. The job
-    is opened afresh for every delivery, as a scheduler would, and resumes from its own folder.
+    Rows are dealt out at random, and each delivery appears at once in a feed folder that is removed afterwards.
+    The job is opened afresh for every delivery, as a scheduler would, and resumes from its own folder.
     """
     spark = history.sparkSession
-    files = FileSystem(spark, feed_path)
-    files.require_absent(feed_path)
-    files.make_folder(feed_path)
-    stream = spark.readStream.schema(history.schema).parquet(feed_path, recursiveFileLookup=True)
-    with files.workspace(beside=feed_path) as pending:
+    with scratch_workspace(spark) as folder:
+        files, feed = FileSystem(spark, folder), f"{folder}/feed"
+        files.make_folder(feed)
+        stream = spark.readStream.schema(history.schema).parquet(feed, recursiveFileLookup=True)
         dealt = history.selectExpr("*", f"int(rand(0) * {n_deliveries}) AS delivery")
-        dealt.write.partitionBy("delivery").parquet(f"{pending}/rows")
+        dealt.write.partitionBy("delivery").parquet(f"{folder}/pending")
         for number in range(n_deliveries):
-            if files.exists(delivery := f"{pending}/rows/delivery={number}"):
-                files.publish(delivery, f"{feed_path}/{number}")
+            if files.exists(delivery := f"{folder}/pending/delivery={number}"):
+                files.publish(delivery, f"{feed}/{number}")
             job = open_job()
             job.catch_up(stream)
     return job.result()

@@ -21,6 +21,7 @@ COLUMNS = {
     graphs.approx_heavy_hubs: "vertex_id, approx_degree, total_ends",
     graphs.cost_lower_bound: "center_id, end_a, end_b",
     graphs.graph_components: "vertex_id, component_id, component_size",
+    jobs.cluster_follow_multi_round: "vertex_id, pivot_id, cluster_id",
     jobs.cluster_graph_multi_round: "vertex_id, pivot_id, cluster_id",
     jobs.cluster_run_resume: "stage string, step int32, disagreements, kept bool",
     jobs.match_graph_greedy: "src, dst",
@@ -43,6 +44,7 @@ COLUMNS = {
     refinement.refine_true_gain: "vertex_id, start_cluster, cluster_id",
     refinement.refine_until_converged: "vertex_id, start_cluster, cluster_id",
     refinement.split_disconnected_clusters: "vertex_id, start_cluster, cluster_id",
+    submitted.carry_over_cluster_ids: "submission string, vertex_id, old_cluster, inherited_id, cluster_id, status string",
     submitted.refine_submissions_trace: "submission string, sweep int32, n_moved, disagreements, accepted bool",
     submitted.sampled_cost_estimate: "submission string, n_edges, same_cluster_pairs, approx_disagreements",
 }
@@ -138,9 +140,11 @@ def test_split_disconnected_clusters(folder, rows):
     assert bag(rows) == before_and_after(start, pieces)
 
 
-@checks(jobs.cluster_graph_multi_round)
-def test_cluster_graph_multi_round(folder, rows):
-    edges = folder.simple_edges(FRIENDS)
+@pytest.mark.parametrize(
+    ("query", "name"), [(jobs.cluster_graph_multi_round, FRIENDS), (jobs.cluster_follow_multi_round, FOLLOWS)]
+)
+def test_multi_round_jobs(folder, rows, name):
+    edges = folder.simple_edges(name)
     trial, costs = brute.best_trial(edges, brute.multi_round)
     assert labels_of(rows, "pivot_id") == trial
     can_improve = bool(brute.proposals(edges, trial, offset=1) or brute.merge_until_stable(edges, trial)[1])
@@ -157,13 +161,35 @@ def test_cluster_run_resume(folder, rows):
 
 
 @checks(jobs.sample_tuned_clustering)
-def test_sample_tuned_clustering_runs_with_the_effort_that_it_reports(folder, rows):
+def test_sample_tuned_clustering_reports_its_effort_and_matches_the_untuned_cost(folder, rows):
     edges = folder.edges(FRIENDS)
     labels = labels_of(rows)
     assert labels.keys() == brute.neighbors(edges).keys()
     for n_trials, n_sweeps, cost in {(row.n_trials, row.n_sweeps, row.disagreements) for row in rows}:
         assert labels == brute.refine(edges, brute.best_trial(edges, n_seeds=n_trials)[0], n_sweeps)[0]
         assert cost == brute.cost(edges, labels)
+        assert cost <= 1.02 * brute.cost(edges, brute.refine(edges, brute.best_trial(edges)[0])[0])
+
+
+@checks(submitted.carry_over_cluster_ids)
+def test_carry_over_cluster_ids(folder, rows):
+    old, entries = folder.stored("friend_clusters"), folder.rows("FROM submitted_clusterings ORDER BY cluster_id DESC")
+    new = {(name, vertex): label for name, vertex, label in entries if None not in (vertex, label)}
+    shared, picks = defaultdict(list), {}
+    for (name, vertex), label in new.items():
+        if vertex in old:
+            shared[name, label, old[vertex]].append(vertex)
+    for name, label, old_label in sorted(shared, key=lambda pair: (-len(shared[pair]), min(shared[pair]))):
+        picks.setdefault((name, "new", label), old_label)
+        picks.setdefault((name, "old", old_label), label)
+    assert bag(row[:2] for row in rows) == bag(new)
+    for name, vertex, old_label, inherited, final, status in rows:
+        pick = picks.get((name, "new", new[name, vertex]))
+        assert inherited == (pick if picks.get((name, "old", pick)) == new[name, vertex] else None)
+        assert final == inherited or (inherited is None and final not in old.values())
+        assert (old_label, status) == (old.get(vertex), {None: "new", final: "stayed"}.get(old_label, "moved"))
+    renamed = {(row.submission, new[row[:2]], row.cluster_id) for row in rows}
+    assert len(renamed) == len({names[:2] for names in renamed}) == len({names[::2] for names in renamed})
 
 
 @checks(files.graph_results_table)

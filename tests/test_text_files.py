@@ -2,6 +2,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from coterie import read_clustering, read_edges, read_matching, write_clustering
+from coterie.plans.catalog import FileCatalog, read_edge_files
+from coterie.sources.tables import TABLE_SCHEMAS, report_table
 from coterie.sources.text import malformed_edge_lines, read_lines, read_numbered_lines, write_clustering_per_graph
 from tests.folders import MALFORMED_LINES, MAX_ID, MIN_ID, bag, labels_of, visible_files
 from tests.sessions import settings
@@ -71,3 +73,16 @@ def test_each_graph_gets_one_file_whatever_its_name(spark, clustering_of, tmp_pa
     lines = sorted(f"{label + 1},{label}" for label in range(30))
     written = {path.name: path.read_text().splitlines() for path in visible_files(tmp_path / "out")}
     assert written == {"clustering-a": lines, "clustering-..%2Fb%20c": lines, "clustering-empty": []}
+
+
+def test_only_one_byte_order_mark_at_the_very_start_is_dropped(spark, text_file):
+    assert read_edges(spark, text_file("\ufeff1,2\n")).collect() == [(1, 2)]
+    # The corrupted files are made up for the test.
+    files = {"opening": ["\ufeff2,1", "3,4"], "twice": ["\ufeff\ufeff1,2"], "later": ["1,2", "\ufeff3,4"]}
+    lines = [(name, line) for name in files for line in files[name]]
+    catalog = FileCatalog(
+        report_table(spark, [(name, "edges", None) for name in files], TABLE_SCHEMAS["data_files"]),
+        report_table(spark, [(number, *line) for number, line in enumerate(lines)], TABLE_SCHEMAS["file_lines"]),
+    )
+    edges = read_edge_files(catalog.without_byte_order_marks()).edges
+    assert bag(edges) == bag([(0, "opening", 1, 2), (1, "opening", 3, 4)])
