@@ -1,5 +1,6 @@
 """Components, matchings and triples on the shapes that are hardest for them."""
 
+import logging
 import random
 from itertools import combinations, pairwise, product
 
@@ -7,13 +8,14 @@ import pytest
 
 from coterie import Graph
 from coterie.operators import components, triples
+from coterie.operators.affinity import edge_evidence, pair_evidence
 from coterie.operators.implicit import cluster_by_proximity, cluster_by_shared_group
 from coterie.operators.joins import KeyProfile
 from coterie.operators.matching import augment_matching, weighted_greedy_matching
 from coterie.operators.packing import greedy_packing
 from coterie.sources.checkpoints import checkpoint
 from tests import brute_force as brute
-from tests.folders import bag, labels_of
+from tests.folders import bag, labels_of, odd_edges
 
 
 def test_components_of_long_chains(graph_of):
@@ -22,17 +24,20 @@ def test_components_of_long_chains(graph_of):
     assert labels == brute.components(brute.neighbors(edges), edges)
 
 
-def test_a_chain_of_equal_weights_is_matched_without_a_step_per_pair(pairs):
-    chain = list(pairwise(range(3000)))
+def test_a_long_chain_of_equal_weights_is_matched_in_logarithmically_many_steps(pairs, caplog):
+    caplog.set_level(logging.DEBUG, "coterie.operators.packing")
+    chain = list(pairwise(range(2**13)))
     matched = weighted_greedy_matching(Graph.of(pairs(chain).selectExpr("*", "1D AS weight")))
     assert bag(matched.drop("weight")) == bag(brute.greedy_matching(chain))
+    assert caplog.text.count("packing took") == 2 and caplog.text.count("open chains") <= 13
 
 
-def test_packing_in_several_blocks_equals_one_pass(pairs):
-    chain = list(pairwise(range(100)))
-    candidates = checkpoint(pairs(chain).selectExpr("explode(array('a', 'b')) AS name", "*"))
-    taken = greedy_packing(candidates, ["src", "dst"], KeyProfile.of(candidates, "src", "dst"), ["name"], block_rows=71)
-    assert bag(taken) == bag((name, *pair) for name in "ab" for pair in brute.greedy_matching(chain))
+def test_packing_of_chains_that_fork_and_join_equals_one_pass(pairs):
+    rng = random.Random(0)
+    edges = brute.simple([*pairwise(range(100)), *(rng.sample(range(100), 2) for _ in range(4))])
+    candidates = checkpoint(pairs(edges).selectExpr("explode(array('a', 'b')) AS name", "*"))
+    taken = greedy_packing(candidates, ["src", "dst"], KeyProfile.of(candidates, "src", "dst"), ["name"])
+    assert bag(taken) == bag((name, *pair) for name in "ab" for pair in brute.greedy_matching(edges))
 
 
 @pytest.mark.parametrize(("n_free", "size"), [(1, 6), (7, 9), (30, 12)])
@@ -54,8 +59,17 @@ def test_trades_share_out_contested_wings(graph_of, pairs, n_free, size):
         pytest.param(random.Random(0).sample(list(combinations(range(30), 2)), 330), id="dense"),
     ],
 )
-def test_conflict_triples_are_disjoint_and_maximal(graph_of, edges):
-    brute.assert_maximal_disjoint_triples(edges, triples.disjoint_conflict_triples(graph_of(edges)).collect())
+def test_conflict_triples_are_disjoint_and_maximal(graph_of, edges, caplog):
+    caplog.set_level(logging.INFO, "coterie")
+    found = triples.disjoint_conflict_triples(graph_of(edges)).collect()
+    brute.assert_maximal_disjoint_triples(edges, found)
+    assert f"costs less than {len(found)}\n" in caplog.text
+
+
+def test_triangles_give_edges_the_same_evidence_as_walks(graph_of):
+    graph = graph_of(odd_edges(3), simple=True)
+    by_walks = pair_evidence(graph, graph.edges)
+    assert bag(edge_evidence(graph).select(*by_walks.columns)) == bag(by_walks)
 
 
 def test_a_giant_group_is_clustered_without_its_pairs(spark):

@@ -1,21 +1,23 @@
 import logging
+import os
 from itertools import combinations
-from statistics import mean
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from coterie import Graph, auto_cluster, read_clustering
+from coterie import Graph, auto_cluster, correlation_cluster_hub, multi_round_cluster, read_clustering
 from coterie.cli import main
 from coterie.operators.pivot import pivot_cluster
 from coterie.plans.learned import cluster_by_learned_weights, score_judgements
 from coterie.plans.maintenance import clustering_table, update_pivot_clustering, write_simple_graph
 from coterie.plans.resumable import ResumableRun
-from coterie.plans.tuning import expected_best
+from coterie.queries import jobs
+from coterie.queries import sql_parts as sql
 from coterie.queries.feeds import STREAM_EDGE_TABLE_UPSERT_SQL
 from coterie.sources.tables import TABLE_SCHEMAS, read_table, report_table
 from tests import brute_force as brute
-from tests.folders import labels_of, odd_edges, visible_files
+from tests.folders import DataFolder, bag, labels_of, odd_edges, visible_files
 
 # A graph on which the standard job accepts two sweeps and rejects the third.
 EDGES = brute.orient(odd_edges(7))
@@ -43,6 +45,7 @@ def test_the_clustering_command_reports_and_writes_what_the_verifier_accepts(com
     assert f"{len(labels)} vertices, {len(EDGES)} edges" in caplog.text
     assert all(f"seed {seed}: {cost} disagreements" in caplog.text for seed, cost in enumerate(costs))
     assert all(f"sweep {number}: {cost} disagreements" in caplog.text for number, _, cost, _ in trace[1:])
+    assert all(f"{phase} took" in caplog.text for phase in ("load", "trials", "refinement", "save", "the whole run"))
 
     assert command("verify-clustering", edge_file, output) == 0
     report = f"n_clusters: {len(set(labels.values()))}, disagreements: {brute.cost(EDGES, labels)}"
@@ -81,6 +84,24 @@ def test_a_malformed_edge_file_fails_the_job_before_it_writes(command, edge_file
     assert list(edge_file.parent.iterdir()) == [edge_file]
 
 
+@pytest.mark.parametrize("name", ["_x.csv", ".x.csv"])
+def test_a_file_that_spark_would_skip_is_refused(command, edge_file, capsys, name):
+    hidden, output = edge_file.with_name(name), edge_file.with_name("output")
+    hidden.write_text("1,2\n")
+    attempts = [(job, hidden, output) for job in ("cluster", "match")]
+    for verifier in "verify-clustering", "verify-matching":
+        attempts += [(verifier, edge_file, hidden), (verifier, hidden, edge_file)]
+    for arguments in attempts:
+        assert command(*arguments) == 1
+        assert name in capsys.readouterr().err
+    assert set(edge_file.parent.iterdir()) == {edge_file, hidden}
+
+
+def test_a_truly_empty_matching_is_valid(command, edge_file):
+    edge_file.with_name("empty.csv").touch()
+    assert command("verify-matching", edge_file, edge_file.with_name("empty.csv")) == 0
+
+
 def test_in_a_folder_a_malformed_file_fails_alone_and_can_be_quarantined(spark, command, tmp_path):
     graphs = tmp_path / "graphs"
     graphs.mkdir()
@@ -108,6 +129,48 @@ def test_presets_change_exactly_at_their_limits(graph_of, sparse_edges, max_degr
     assert auto_cluster(graph_of([(0, 1), (0, 2), (0, 3)]), [0], sparse_edges, max_degree).preset == preset
 
 
+def test_the_standard_preset_makes_one_sweep_more_than_the_sparse_one_and_both_are_reported(graph_of, caplog):
+    caplog.set_level(logging.INFO, "coterie")
+    edges = brute.simple(odd_edges(10))
+    trial, highest_degree = brute.one_round(edges, brute.seeded(0)), max(map(len, brute.neighbors(edges).values()))
+    assert brute.refine(edges, trial, 2)[0] != brute.refine(edges, trial, 3)[0]
+    for sparse_edges, preset, n_sweeps in (len(edges), "standard", 3), (len(edges) + 1, "sparse", 2):
+        run = auto_cluster(graph_of(edges), [0], sparse_edges)
+        assert labels_of(run.clustering) == brute.refine(edges, trial, n_sweeps)[0]
+        assert f"preset {preset} for {len(edges)} edges and highest degree {highest_degree}" in caplog.text
+
+
+@pytest.fixture
+def sample():
+    return DataFolder(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.mark.parametrize(("recipe", "is_auto"), [(correlation_cluster_hub, False), (auto_cluster, True)])
+def test_the_hub_limit_reaches_the_sweeps(spark, sample, recipe, is_auto):
+    def first_sweep_cost(max_degree):
+        start = sql.graph("follow_edges", simple=is_auto), sql.trials(stratified=is_auto), sql.BEST_TRIAL
+        sweep = sql.sweeps(sql.HUB_SCORE, 1, max_degree)
+        return sample.rows(sql.statement(*start, sweep, f"SELECT {sql.cost('tried_1')}"))[0][0]
+
+    graph = Graph.of(read_table(spark, sample.path, "follow_edges"), simple=is_auto)
+    sweep = recipe(graph, max_degree=jobs.LOW_HUB_DEGREE).refinement.sweeps[1]
+    assert sweep.cost == first_sweep_cost(jobs.LOW_HUB_DEGREE) != first_sweep_cost(None)
+
+
+@pytest.mark.parametrize("statement", [jobs.CORRELATION_CLUSTER_HUB_SQL, jobs.AUTO_CLUSTER_SQL], ids=["hub", "auto"])
+def test_the_sample_results_depend_on_their_sweeps(sample, statement):
+    assert bag(sample.rows(statement)) != bag(sample.rows(statement.replace("FROM refined", "FROM labels")))
+
+
+def test_the_multi_round_job_reports_the_cost_after_each_stage(graph_of, caplog):
+    caplog.set_level(logging.INFO, "coterie")
+    edges = brute.simple(EDGES)
+    run = multi_round_cluster(graph_of(edges), [0])
+    stages = {"seed 0": run.trial, "after refinement": run.refinement, "after merging": run}
+    for name, stage in stages.items():
+        assert f"{name}: {brute.cost(edges, labels_of(stage.clustering))} disagreements" in caplog.text
+
+
 def test_a_restarted_run_redoes_nothing_and_writes_once(spark, graph_of, tmp_path, caplog):
     caplog.set_level(logging.INFO, "coterie")
     output = tmp_path / "out"
@@ -148,12 +211,6 @@ def test_an_updated_clustering_equals_a_fresh_one(spark, odd_folder, tmp_path):
     assert update_pivot_clustering(table, snapshot, changes).isEmpty()
 
 
-def test_expected_best_is_the_mean_over_all_choices():
-    costs = [9, 4, 4, 7, 12]
-    for n_trials in range(1, 6):
-        assert expected_best(costs, n_trials) == pytest.approx(mean(map(min, combinations(costs, n_trials))))
-
-
 @pytest.fixture
 def planted(spark, graph_of):
     """Cliques of five, and loose pairs whose edges are judged spurious."""

@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql.functions import spark_partition_id
 
 from coterie import Graph
+from coterie.operators.affinity import pair_evidence
+from coterie.operators.changes import live_edges
 from coterie.operators.clusterings import with_cluster_size
-from coterie.operators.joins import KeyProfile
+from coterie.operators.joins import KeyProfile, lookup
 from coterie.operators.moves import propose_moves
 from coterie.operators.objective import label_edges, worst_members
+from coterie.operators.skew import HotKeys
 from coterie.session import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from coterie.sources.checkpoints import checkpoint
 from tests import brute_force as brute
@@ -64,6 +67,42 @@ def test_a_key_that_is_hot_on_both_sides_loses_and_repeats_no_match(huge):
     assert largest_task_share(joined) < 0.25
 
 
+def test_joins_on_pairs_do_not_copy_the_edges_of_a_hub(spark, monkeypatch):
+    copied, replicate = [], HotKeys.replicate
+
+    def counted(hot, table, *names):
+        copied.append((table.count(), replicate(hot, table, *names).count()))
+        return replicate(hot, table, *names)
+
+    def results():
+        graph = Graph.of(skewed(spark), simple=True)
+        judged = graph.edges.where("dst % 2 = 0")
+        return bag(pair_evidence(graph, judged)), bag(live_edges(graph, checkpoint(judged.selectExpr("*", "false AS live"))))
+
+    expected = results()
+    monkeypatch.setattr(HotKeys, "replicate", counted)
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.shuffle.partitions": "200"}):
+        assert results() == expected
+    assert copied and all(n_copies <= 2 * n_rows for n_rows, n_copies in copied)
+
+
+def test_a_pair_that_is_hot_as_a_whole_is_spread_over_tasks(huge):
+    rows = skewed(huge, "IF(id % 3 = 0, 1, id)")
+    joined = lookup(rows, rows.distinct().selectExpr("int(src) AS src", "dst"), ["src", "dst"])
+    assert joined.count() == N_ROWS and largest_task_share(joined) < 0.25
+
+
+@pytest.mark.parametrize(
+    ("value", "broadcasts"),
+    [("'short'", True), ("repeat('x', 2000)", False), ("sequence(1, 200)", False), ("array(struct(space(2000)))", False)],
+)
+def test_a_table_is_sized_in_bytes_before_it_is_broadcast(spark, value, broadcasts):
+    rows = spark.range(100)
+    with settings(spark, {BROADCAST_BYTES_SETTING: "100000", "spark.sql.autoBroadcastJoinThreshold": "1"}):
+        joined = KeyProfile.of(rows, "id").join(rows, rows.selectExpr("id", f"{value} AS value"), ["id"])
+        assert ("BroadcastHashJoin" in plan(joined)) == broadcasts
+
+
 def test_a_sweep_shuffles_cached_arcs_once_and_not_for_the_join(huge):
     with Graph.of(skewed(huge)).cached() as graph:
         above_cache, _, _ = plan(propose_moves(graph, clustering(huge))).partition("InMemoryTableScan")

@@ -1,12 +1,15 @@
 """A crash between a table's commit and Spark's makes Spark repeat the batch. No result may change."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from coterie.queries import feeds
-from coterie.sources.tables import read_table
+from coterie.sources.tables import CHANGE_SCHEMA, read_table, report_table
 from coterie.sources.versioned import VersionedTable
 from coterie.streaming.changes import DailyCutChanges, LiveDegrees, LiveEdges
+from coterie.streaming.ingest import EdgeLineIngest
 from coterie.streaming.job import backfill
 from coterie.streaming.solutions import LiveMatching, LivePivotLabels
 from tests import brute_force as brute
@@ -69,8 +72,30 @@ def test_changes_that_do_not_count_are_set_aside(spark, odd_folder, pairs, tmp_p
     def open_job():
         return LiveEdges(spark, str(tmp_path / "job"), pairs([]))
 
-    backfill(read_table(spark, odd_folder.path, "edge_changes"), str(tmp_path / "feed"), open_job)
+    backfill(read_table(spark, odd_folder.path, "edge_changes"), open_job)
     expected = odd_folder.rows(
         "FROM edge_changes WHERE (op IN ('add', 'remove') AND changed_at IS NOT NULL AND src <> dst) IS NOT TRUE"
     )
     assert bag(open_job().rejected()) == bag(expected)
+
+
+def test_a_vertex_becomes_a_hub_above_degree_50000(spark, tmp_path):
+    stars = spark.range(10, 50_010).selectExpr("explode(array(1L, 2L)) AS src", "id AS dst").where("(src, dst) <> (2L, 10L)")
+    day = datetime(2026, 1, 1)
+    changes = report_table(spark, [(1, day, day, "add", 1, 3), (2, day, day, "add", 2, 3)], CHANGE_SCHEMA)
+    degrees = backfill(changes, lambda: LiveDegrees(spark, str(tmp_path), stars), n_deliveries=1)
+    assert bag(degrees) == bag([(1, 50_000, 50_001, True), (2, 49_999, 50_000, False), (3, 0, 2, False)])
+
+
+def test_line_ingest_restarts_after_a_stop_between_its_two_sinks(spark, odd_folder, tmp_path):
+    lines, files = (read_table(spark, odd_folder.path, name) for name in ("file_lines", "data_files"))
+    feed, opening = str(tmp_path / "feed"), (spark, str(tmp_path / "job"), files.where("file_kind = 'edges'"))
+
+    class StoppedEarly(EdgeLineIngest):
+        def sinks(self, stream):
+            return {"edges": super().sinks(stream)["edges"]}
+
+    for delivery, job_class in enumerate([EdgeLineIngest, StoppedEarly, EdgeLineIngest]):
+        lines.where(f"pmod(xxhash64(line_id), 3) = {delivery}").write.mode("append").parquet(feed)
+        job_class(*opening).catch_up(spark.readStream.schema(lines.schema).parquet(feed))
+    assert bag(EdgeLineIngest(*opening).result()) == bag(odd_folder.rows(feeds.STREAM_EDGE_LINE_INGEST_SQL))
