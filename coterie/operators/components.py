@@ -29,8 +29,7 @@ def connected_components(graph: Graph) -> DataFrame:
     steps = []
     while True:
         arcs = graph.ends.partition(both_directions(graph.edges), ["vertex_id"])
-        n_files = graph.ends.n_partitions(arcs.sparkSession)
-        steps.append(checkpoint(_local_roots(arcs, seed=len(steps)).coalesce(n_files)))
+        steps.append(Checkpoint(arcs, graph.ends.n_rows).derive(_local_roots(arcs, seed=len(steps))))
         between_roots = graph.attach(steps[-1]).selectExpr("src_root AS src", "dst_root AS dst")
         contracted = steps[-1].derive(canonical_edges(between_roots, simple=True))
         log.debug("contraction %d leaves %d edges", len(steps), contracted.n_rows)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql.functions import expr
 
 from coterie.functions.sizes import fixed_bytes, variable_bytes
+from coterie.session import merges_small_partitions, shuffle_partitions
 from coterie.sources.storage import shared_folder
 
 type Save = Callable[..., Checkpoint]
 
-BYTES_PER_TASK = 8 << 20
+BYTES_PER_FILE = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -42,11 +43,15 @@ class Checkpoint:
     def derive(self, frame: DataFrame, **totals: str) -> "Checkpoint":
         """:func:`checkpoint` a result that is computed from these rows, in no more files than their size calls for.
 
-        Otherwise every small step of a job would write and read a file for each shuffle partition of the session.
+        Adaptive execution normally sees to that. In a session without it, every small step of a job would write and
+        read a file for each shuffle partition. Merging those by ``coalesce`` is no cure, because some operators hold
+        the memory of every partition until their task ends.
         """
-        n_bytes = max(self.n_bytes, self.n_source_bytes)
-        n_tasks = max(frame.sparkSession.sparkContext.defaultParallelism, n_bytes // BYTES_PER_TASK)
-        return replace(checkpoint(frame.coalesce(n_tasks), **totals), n_source_bytes=n_bytes)
+        spark, n_bytes = frame.sparkSession, max(self.n_bytes, self.n_source_bytes)
+        n_files = max(spark.sparkContext.defaultParallelism, n_bytes // BYTES_PER_FILE)
+        if not merges_small_partitions(spark) and n_files < shuffle_partitions(spark):
+            frame = frame.repartition(n_files)
+        return replace(checkpoint(frame, **totals), n_source_bytes=n_bytes)
 
 
 def checkpoint(frame: DataFrame, **totals: str) -> Checkpoint:
