@@ -98,9 +98,8 @@ def _hash_lines(min_near_words: int, docs: pa.RecordBatch) -> Columns:
     }
 
 
-def _with_shared(rows: DataFrame, key: str, save: Save) -> DataFrame:
-    """The rows whose ``key`` occurs more than once."""
-    return lookup(rows, save(rows.groupBy(key).count().where("count > 1").select(key)), [key], "left_semi")
+def _repeated(keys: DataFrame) -> DataFrame:
+    return keys.groupBy(*keys.columns).count().where("count > 1").drop("count")
 
 
 def _suspect_lines(texts: DataFrame, lines: DataFrame, save: Save) -> Checkpoint:
@@ -110,7 +109,8 @@ def _suspect_lines(texts: DataFrame, lines: DataFrame, save: Save) -> Checkpoint
     for every word of the corpus, need not be made at all.
     """
     halves = lines.selectExpr(*DOCUMENT, "line_no", "explode(halves) AS half")
-    wanted = save(_with_shared(halves, "half", save).groupBy(*DOCUMENT).agg(F.expr("collect_set(line_no) AS numbers")))
+    shared = lookup(halves, save(_repeated(halves.select("half"))), ["half"], "left_semi")
+    wanted = save(shared.groupBy(*DOCUMENT).agg(F.expr("collect_set(line_no) AS numbers")))
     fetched = join_evenly(texts.where(BloomFilter.of(wanted, "doc_id").may_contain("doc_id")), wanted, DOCUMENT)
 
     def numbered(split: Column) -> Column:
@@ -136,7 +136,9 @@ def _near_copies(suspects: Checkpoint) -> DataFrame:
     """The ``place`` of each line that is one edit from an earlier one."""
     variants = suspects.frame.selectExpr("place.*", "posexplode(variants) AS (own_gap, variant)")
     save = suspects.derive
-    shared = save(_with_shared(variants, "variant", save)).frame
+    # A run of one word gives its line the same variant many times, which does not make that variant shared.
+    in_two_lines = save(_repeated(suspects.frame.selectExpr("explode(array_distinct(variants)) AS variant")))
+    shared = save(lookup(variants, in_two_lines, ["variant"], "left_semi")).frame
 
     def filed_under(if_whole: int, if_cut: int) -> DataFrame:
         gaps = f"IF(own_gap = {NO_GAP}, array({if_whole}), array({if_cut}, own_gap))"
