@@ -29,7 +29,7 @@ from coterie.llm.frames import ROW, Columns, map_tiles, measure_udf, unwrapped,
 from coterie.operators.components import connected_components
 from coterie.operators.graph import Graph
 from coterie.operators.joins import join_evenly, lookup, stack
-from coterie.sources.checkpoints import Checkpoint, checkpoint
+from coterie.sources.checkpoints import Checkpoint, Save, checkpoint
 from coterie.sources.tables import EDGE_SCHEMA
 
 SHINGLE_WORDS = 5
@@ -45,10 +45,11 @@ REQUEST_SCHEMA = "bucket BIGINT, low_block BIGINT, high_block BIGINT, doc_id BIG
 
 
 @dataclass(frozen=True)
-class _Similarity:
+class _Search:
     shingle_words: int
     threshold: float
     band_width: int
+    block_load: int
 
 
 def near_duplicate_groups(
@@ -65,23 +66,24 @@ def near_duplicate_groups(
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
-    similarity = _Similarity(shingle_words, threshold, hyperminhash.band_width(threshold))
+    search = _Search(shingle_words, threshold, hyperminhash.band_width(threshold), block_load)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    summarise = measure_udf(docs.sparkSession, partial(_summarise, similarity), SKETCH_SCHEMA)
+    summarise = measure_udf(docs.sparkSession, partial(_summarise, search), SKETCH_SCHEMA)
     numbered = with_measures(texts, summarise("text")).drop("text").withColumn("row_no", F.monotonically_increasing_id())
-    summaries = checkpoint(numbered).frame
+    summaries = checkpoint(numbered)
+    save = summaries.derive
 
-    distinct_sets, copy_links = _fold_equal_sets(summaries.where("doc_id IS NOT NULL AND n_shingles > 0"))
-    members = _bucket_members(distinct_sets)
-    involved = checkpoint(members.frame.selectExpr("explode(array(doc_id, anchor)) AS doc_id").distinct())
-    sketches = checkpoint(join_evenly(distinct_sets.select("doc_id", "n_shingles", "sketch"), involved, ["doc_id"]))
+    distinct_sets, copy_links = _fold_equal_sets(summaries.subset("doc_id IS NOT NULL AND n_shingles > 0"))
+    members = _bucket_members(distinct_sets, save)
+    involved = save(members.frame.selectExpr("explode(array(doc_id, anchor)) AS doc_id").distinct())
+    sketches = save(join_evenly(distinct_sets.select("doc_id", "n_shingles", "sketch"), involved, ["doc_id"]))
 
-    anchor_links = _confirmed_links(texts, _anchor_requests(members, sketches, similarity, block_load), similarity)
-    placed = checkpoint(_with_component(members.frame, anchor_links))
-    other_links = _confirmed_links(texts, _tile_requests(placed, sketches, similarity, block_load), similarity)
+    anchor_links = _confirmed_links(texts, save(_anchor_requests(members, sketches, search)), search)
+    placed = save(_with_component(members.frame, anchor_links))
+    other_links = _confirmed_links(texts, save(_tile_requests(placed, sketches, search)), search)
 
-    links = checkpoint(stack([copy_links, anchor_links.frame, other_links.frame]))
-    groups = _with_component(summaries.select("doc_id", "n_shingles"), links)
+    links = save(stack([copy_links, anchor_links.frame, other_links.frame]))
+    groups = _with_component(summaries.frame.select("doc_id", "n_shingles"), links)
     return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
 
 
@@ -90,11 +92,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, th
 
     Of several rows with a group's smallest id, the one whose text sorts first stays.
     """
-    exceptions = checkpoint(
-        near_duplicate_groups(docs, shingle_words, threshold)
-        .groupBy("doc_id", "kept")
-        .count()
-        .where("doc_id IS NOT NULL AND (NOT kept OR count > 1)"),
+    groups = checkpoint(near_duplicate_groups(docs, shingle_words, threshold).select("doc_id", "kept"))
+    exceptions = groups.derive(
+        groups.frame.groupBy("doc_id", "kept").count().where("doc_id IS NOT NULL AND (NOT kept OR count > 1)"),
         n_repeated="count_if(kept)",
     )
     rows = wrapped(docs, doc_id=F.col("doc_id").cast("long"))
@@ -106,10 +106,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, th
     return unwrapped(kept)
 
 
-def _summarise(similarity: _Similarity, texts: pa.Array) -> Columns:
-    sets = hyperminhash.shingle_sets(texts, similarity.shingle_words)
+def _summarise(search: _Search, texts: pa.Array) -> Columns:
+    sets = hyperminhash.shingle_sets(texts, search.shingle_words)
     registers = hyperminhash.sketch(sets)
-    bands = hyperminhash.band_keys(registers, similarity.band_width)
+    bands = hyperminhash.band_keys(registers, search.band_width)
     return {
         "n_shingles": sets.sizes,
         "digest": [xxhash.xxh3_128_digest(sets.item(text)) for text in range(len(texts))],
@@ -118,10 +118,10 @@ def _summarise(similarity: _Similarity, texts: pa.Array) -> Columns:
     }
 
 
-def _fold_equal_sets(summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _fold_equal_sets(summaries: Checkpoint) -> tuple[DataFrame, DataFrame]:
     """The first row of each shingle set, and links from the other rows to it."""
     repeated = (
-        summaries.groupBy("digest")
+        summaries.frame.groupBy("digest")
         .agg(F.expr("min(struct(doc_id, row_no)) AS first"), F.expr("count(1) AS n_rows"))
         .where("n_rows > 1")
     )
@@ -130,7 +130,7 @@ def _fold_equal_sets(summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where("first IS NULL OR first.row_no = row_no"), copies
 
 
-def _bucket_members(summaries: DataFrame) -> Checkpoint:
+def _bucket_members(summaries: DataFrame, save: Save) -> Checkpoint:
     """``(bucket, band, doc_id, load, anchor, bucket_load)`` for all the members of a bucket but its anchor."""
     entries = summaries.selectExpr("doc_id", f"{DOCUMENT_LOAD} AS load", "posexplode(bands) AS (band, bucket)")
     shared = (
@@ -138,18 +138,18 @@ def _bucket_members(summaries: DataFrame) -> Checkpoint:
         .agg(F.expr("min(doc_id) AS anchor"), F.expr("sum(load) AS bucket_load"), F.expr("count(1) AS n_members"))
         .where("n_members > 1")
     )
-    return checkpoint(lookup(entries, shared.drop("n_members"), ["bucket"]).where("doc_id <> anchor"))
+    return save(lookup(entries, save(shared.drop("n_members")), ["bucket"]).where("doc_id <> anchor"))
 
 
 def _with_component(rows: DataFrame, links: Checkpoint) -> DataFrame:
     if not links.n_rows:
         return rows.withColumn("component_id", F.col("doc_id"))
-    components = checkpoint(connected_components(Graph.of(links)).selectExpr("vertex_id AS doc_id", "component_id"))
+    components = links.derive(connected_components(Graph.of(links)).selectExpr("vertex_id AS doc_id", "component_id"))
     joined = join_evenly(rows, components, ["doc_id"], "left")
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _anchor_requests(members: Checkpoint, sketches: Checkpoint, similarity: _Similarity, block_load: int) -> DataFrame:
+def _anchor_requests(members: Checkpoint, sketches: Checkpoint, search: _Search) -> DataFrame:
     """Ask for each document to be compared with the anchors that it resembles.
 
     A document goes to one tile only, beside others with the same first anchor, and its anchors come to it.
@@ -157,13 +157,13 @@ def _anchor_requests(members: Checkpoint, sketches: Checkpoint, similarity: _Sim
 
     def compare(own, own_sizes, anchors, anchor_sizes):
         left, right = hyperminhash.unpack(own), hyperminhash.unpack(anchors)
-        close = hyperminhash.may_reach(similarity.threshold, left, own_sizes.to_numpy(), right, anchor_sizes.to_numpy())
+        close = hyperminhash.may_reach(search.threshold, left, own_sizes.to_numpy(), right, anchor_sizes.to_numpy())
         return {"close": close}
 
     estimate = measure_udf(members.frame.sparkSession, compare, "close BOOLEAN")
     pairs = members.frame.groupBy("doc_id", "anchor").agg(F.expr("max(bucket_load) AS bucket_load"))
     anchors = sketches.select("doc_id AS anchor", "sketch AS anchor_sketch", "n_shingles AS anchor_size")
-    n_blocks = f"shiftleft(1L, int(greatest(0, ceil(log2(bucket_load / {block_load})))))"
+    n_blocks = f"shiftleft(1L, int(greatest(0, ceil(log2(bucket_load / {search.block_load})))))"
     requests = (
         join_evenly(lookup(pairs, anchors, ["anchor"]), sketches, ["doc_id"])
         .where(estimate("sketch", "n_shingles", "anchor_sketch", "anchor_size")["close"])
@@ -175,7 +175,7 @@ def _anchor_requests(members: Checkpoint, sketches: Checkpoint, similarity: _Sim
     return requests.selectExpr(*TILE, "needed AS doc_id", "IF(needed = doc_id, anchors, array()) AS partners").distinct()
 
 
-def _tile_requests(members: Checkpoint, sketches: Checkpoint, similarity: _Similarity, block_load: int) -> DataFrame:
+def _tile_requests(members: Checkpoint, sketches: Checkpoint, search: _Search) -> DataFrame:
     """Ask for the comparisons that are still open, between members of a bucket in different components.
 
     The blocks of a bucket's largest component are numbered last. They meet all the other blocks but not each other.
@@ -189,8 +189,8 @@ def _tile_requests(members: Checkpoint, sketches: Checkpoint, similarity: _Simil
         .selectExpr(
             "bucket",
             "main.component_id AS main_id",
-            f"ceil(main.load / {block_load}) AS n_main",
-            f"ceil((load - main.load) / {block_load}) AS n_other",
+            f"ceil(main.load / {search.block_load}) AS n_main",
+            f"ceil((load - main.load) / {search.block_load}) AS n_other",
         )
     )
     is_main, draw = "component_id = main_id", "xxhash64(doc_id)"
@@ -204,15 +204,15 @@ def _tile_requests(members: Checkpoint, sketches: Checkpoint, similarity: _Simil
         .selectExpr("*", "least(block, met) AS low_block", "greatest(block, met) AS high_block")
         .select(*TILE, "band", "block", "doc_id", "component_id", "n_shingles", "sketch")
     )
-    return map_tiles(tiles, TILE, partial(_estimate_tile, similarity), REQUEST_SCHEMA)
+    return map_tiles(tiles, TILE, partial(_estimate_tile, search), REQUEST_SCHEMA)
 
 
-def _estimate_tile(similarity: _Similarity, tile: pa.RecordBatch) -> Columns:
+def _estimate_tile(search: _Search, tile: pa.RecordBatch) -> Columns:
     """The members of a tile that resemble one in another component. A pair belongs to the first band it shares."""
     ids, blocks, components, sizes = (tile[name].to_numpy() for name in ("doc_id", "block", "component_id", "n_shingles"))
     band, low_block, high_block = (tile[name][0].as_py() for name in ("band", "low_block", "high_block"))
     registers = hyperminhash.unpack(tile["sketch"])
-    earlier_bands = hyperminhash.band_keys(registers, similarity.band_width)[:, :band]
+    earlier_bands = hyperminhash.band_keys(registers, search.band_width)[:, :band]
 
     partners, needed = [ids[:0]] * len(ids), np.zeros(len(ids), bool)
     for row in np.flatnonzero(blocks == low_block):
@@ -221,29 +221,28 @@ def _estimate_tile(similarity: _Similarity, tile: pa.RecordBatch) -> Columns:
         others = others[(earlier_bands[others] != earlier_bands[row]).all(axis=1)]
         if len(others):
             own = registers[row], sizes[row]
-            close = others[hyperminhash.may_reach(similarity.threshold, *own, registers[others], sizes[others])]
+            close = others[hyperminhash.may_reach(search.threshold, *own, registers[others], sizes[others])]
             partners[row], needed[close] = ids[close], True
             needed[row] |= len(close) > 0
     rows = np.flatnonzero(needed)
     return {name: tile[name].take(rows) for name in (*TILE, "doc_id")} | {"partners": [partners[row] for row in rows]}
 
 
-def _confirmed_links(texts: DataFrame, requests: DataFrame, similarity: _Similarity) -> Checkpoint:
+def _confirmed_links(texts: DataFrame, wanted: Checkpoint, search: _Search) -> Checkpoint:
     """Send each requested text to its tile once, however many partners it has there, and compare the full sets."""
-    wanted = checkpoint(requests)
     if not wanted.n_rows:
         return wanted.select("doc_id AS src", "doc_id AS dst")
     fetched = texts.where(BloomFilter.of(wanted, "doc_id").may_contain("doc_id")).distinct()
     tiles = join_evenly(fetched, wanted, ["doc_id"])
-    return checkpoint(map_tiles(tiles, TILE, partial(_confirm_tile, similarity), EDGE_SCHEMA))
+    return wanted.derive(map_tiles(tiles, TILE, partial(_confirm_tile, search), EDGE_SCHEMA))
 
 
-def _confirm_tile(similarity: _Similarity, tile: pa.RecordBatch) -> Columns:
+def _confirm_tile(search: _Search, tile: pa.RecordBatch) -> Columns:
     """A spanning forest of the links in a tile. Pairs that it already connects are not compared."""
-    ids, sets = tile["doc_id"].to_numpy(), hyperminhash.shingle_sets(tile["text"], similarity.shingle_words)
+    ids, sets = tile["doc_id"].to_numpy(), hyperminhash.shingle_sets(tile["text"], search.shingle_words)
     codes, distinct = pd.factorize(sets.values)
     sets, sizes = Ragged(codes, sets.offsets), sets.sizes
-    numerator, denominator = Fraction(similarity.threshold).limit_denominator().as_integer_ratio()
+    numerator, denominator = Fraction(search.threshold).limit_denominator().as_integer_ratio()
 
     trees, in_own_set, src, dst = np.arange(len(ids)), np.zeros(len(distinct), bool), [], []
     for row in np.flatnonzero(tile["partners"].value_lengths()):

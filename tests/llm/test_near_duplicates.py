@@ -51,9 +51,9 @@ def test_links_that_avoid_the_anchor_are_found(table):
 def test_a_large_group_of_near_copies_takes_linear_work(table, monkeypatch):
     n_texts_sent, confirm = [], near_duplicates._confirmed_links
 
-    def counted(texts, requests, similarity):
-        n_texts_sent.append(requests.count())
-        return confirm(texts, requests, similarity)
+    def counted(texts, requests, search):
+        n_texts_sent.append(requests.n_rows)
+        return confirm(texts, requests, search)
 
     monkeypatch.setattr(near_duplicates, "_confirmed_links", counted)
     docs = [document(n, edited(prose(2, 300), n, 2)) for n in range(2000)]
