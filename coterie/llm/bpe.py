@@ -69,20 +69,22 @@ class Vocabulary:
         return np.where(self.pairs[found] == wanted, self.pair_ranks[found], NO_RANK)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, round_trip: bool = False) -> DataFrame:
     """Add ``n_tokens`` and ``token_ids`` for every row's whole ``text``, in place of any columns of these names.
 
     The ids are an array, or if ``packed``, little-endian unsigned 32-bit integers as training loaders read them.
-    A null text has no tokens. Special tokens are ordinary text.
+    A null text has no tokens, and special tokens are ordinary text. Each row is encoded by itself. ``round_trip``
+    also does :func:`decode_tokens`, without a second Python worker for each task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode_batch(texts: pa.Array) -> Columns:
         ids = encode(texts, shared.value)
         stored = Ragged(ids.values.astype(PACKED_ID), ids.offsets).to_binary() if packed else ids.to_lists()
-        return {"n_tokens": ids.sizes, "token_ids": stored}
+        columns = {"n_tokens": ids.sizes, "token_ids": stored}
+        return columns | {"decoded": _decode_stored(stored, shared.value)} if round_trip else columns
 
-    schema = f"n_tokens BIGINT, token_ids {'BINARY' if packed else 'ARRAY<INT>'}"
+    schema = f"n_tokens BIGINT, token_ids {'BINARY' if packed else 'ARRAY<INT>'}{', decoded BINARY' * round_trip}"
     return with_measures(docs, measure_udf(docs.sparkSession, encode_batch, schema, BATCH_BYTES)(whole_text()))
 
 
@@ -93,17 +95,17 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    return rows.withColumn("decoded", F.arrow_udf(lambda ids: _decode_stored(ids, shared.value), "BINARY")("token_ids"))
 
-    def decode_batch(ids):
-        if pa.types.is_list(ids.type):
-            values = ids.flatten().fill_null(-1).to_numpy().astype(PACKED_ID)
-            ids = Ragged.of_sizes(values, ids.value_lengths().fill_null(0).to_numpy()).to_binary()
-        ids = ids.fill_null(b"")
-        parts = (utf8(ids[part]) for part in slices(ids, SLICE_BYTES))
-        unpacked = (Ragged(data.view(PACKED_ID), offsets // PACKED_ID.itemsize) for data, offsets in parts)
-        return pa.concat_arrays([decode(part, shared.value) for part in unpacked])
 
-    return rows.withColumn("decoded", F.arrow_udf(decode_batch, "BINARY")("token_ids"))
+def _decode_stored(ids: pa.Array, vocabulary: Vocabulary) -> pa.BinaryArray:
+    if pa.types.is_list(ids.type):
+        values = ids.flatten().fill_null(-1).to_numpy().astype(PACKED_ID)
+        ids = Ragged.of_sizes(values, ids.value_lengths().fill_null(0).to_numpy()).to_binary()
+    ids = ids.fill_null(b"")
+    parts = (utf8(ids[part]) for part in slices(ids, SLICE_BYTES))
+    unpacked = (Ragged(data.view(PACKED_ID), offsets // PACKED_ID.itemsize) for data, offsets in parts)
+    return pa.concat_arrays([decode(part, vocabulary) for part in unpacked])
 
 
 def encode(texts: pa.Array, vocabulary: Vocabulary) -> Ragged:

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coterie.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from coterie.llm.bpe import Vocabulary, encode_texts
 from coterie.llm.embeddings import similar_vector_groups
 from coterie.llm.language import fit_language_model, identify_languages
 from coterie.llm.licenses import scan_licenses
@@ -69,6 +69,6 @@ def tokenize_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     The vocabulary is read from ``tokenizer_dir``, by default the folder in the variable ``TOKENIZER_DIR``.
     """
     vocabulary = Vocabulary.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    decoded = decode_tokens(encode_texts(docs, vocabulary, packed=True).drop("text"), vocabulary)
+    decoded = encode_texts(docs, vocabulary, packed=True, round_trip=True).drop("text")
     digests = "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     return decoded.drop("ids_sha256", "decoded_sha256").selectExpr("* EXCEPT (decoded)", *digests)
