@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coterie.llm.arrays import Ragged, slices, utf8
-from coterie.llm.frames import BATCH_BYTES, SLICE_BYTES, Columns, measure_udf, prepare_workers, whole_text, with_measures
+from coterie.llm.frames import (
+    BATCH_BYTES,
+    SLICE_BYTES,
+    Columns,
+    measure_udf,
+    prepare_workers,
+    whole_text,
+    with_measures,
+)
 from coterie.llm.pretokens import split_pretokens
 
 NO_RANK = np.iinfo(np.int32).max

@@ -35,7 +35,7 @@ def format_conversations(
     keys = [F.col("conv_id")]
     if turns_per_segment is not None:
         keys.append(F.expr(f"turn DIV {int(turns_per_segment)} AS segment"))
-    turn = F.struct(F.isnull("turn").alias("last"), "turn", whole_text("role").alias("role"), whole_text().alias("text"))
+    turn = F.struct(F.isnull("turn"), "turn", *(whole_text(name).alias(name) for name in ("role", "text")))
     conversations = turns.groupBy(*keys).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     # Generators keep each step's array from being computed again wherever the next step refers to it.
     messages = conversations.withColumn("messages", F.explode(F.array(_merge_runs(F.col("turns")))))

@@ -45,10 +45,12 @@ BOX = [f"{side}_{axis}" for side in ("low", "high") for axis in range(N_AXES)]
 CONTENT = ["ids", "digests", "weights", "units"]
 BLOCK_SCHEMA = f"""label STRING, width INT, task INT, position INT, {", ".join(f"{side} DOUBLE" for side in BOX)},
     {", ".join(f"{name} BINARY" for name in CONTENT)}"""
-MATCH_SCHEMA = "first_id BIGINT, digest BINARY, n_others BIGINT, root_id BIGINT"
+MATCH_SCHEMA = "label STRING, first_id BIGINT, digest BINARY, n_others BIGINT, root_id BIGINT"
 
 
-def similar_vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def similar_vector_groups(
+    vectors: DataFrame, min_cosine: float = MIN_COSINE, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for each row of ``(vec_id, embedding, label)``.
 
     Two rows are linked if they have the same label and length and a cosine of at least ``min_cosine``, in double
@@ -78,7 +80,7 @@ def similar_vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, bl
     axes = _principal_axes(distinct)
     blocks = _grid_ordered_blocks(distinct.frame, axes, epsilon, block_bytes)
     join_blocks = partial(_join_blocks, axes, epsilon, min_cosine)
-    matches = checkpoint(_near_blocks(blocks, epsilon).mapInArrow(join_blocks, f"label STRING, {MATCH_SCHEMA}")).frame
+    matches = checkpoint(_near_blocks(blocks, epsilon).mapInArrow(join_blocks, MATCH_SCHEMA)).frame
 
     classes = (
         stack([distinct.frame.select("label", "digest", "first_id", "weight"), matches])
@@ -128,7 +130,8 @@ def _principal_axes(distinct: Checkpoint) -> np.ndarray:
             yield pa.record_batch({"cell": np.arange(moments.size), "moment": moments.ravel()})
 
     usual = distinct.frame.where(f"width = {width}").select("unit")
-    cells, sums = usual.mapInArrow(add_moments, "cell BIGINT, moment DOUBLE").groupBy("cell").sum("moment").toArrow().columns
+    per_task = usual.mapInArrow(add_moments, "cell BIGINT, moment DOUBLE")
+    cells, sums = per_task.groupBy("cell").sum("moment").toArrow().columns
     moments = np.zeros((width + 1, width + 1))
     moments.flat[cells.to_numpy()] = sums.to_numpy()
     moments /= max(moments[-1, -1], 1)
@@ -195,7 +198,7 @@ def _near_blocks(blocks: Checkpoint, epsilon: float) -> DataFrame:
     n_bits = position_bits + blocks.totals["last_task"].bit_length()
     addressed = blocks.frame.withColumn("address", F.expr(f"shiftleft(bigint(task), {position_bits}) + position"))
     bounds = [F.expr(f"{'min' if side.startswith('low') else 'max'}({side})").alias(side) for side in BOX]
-    gaps = (f"pow(greatest(a.low_{axis} - b.high_{axis}, b.low_{axis} - a.high_{axis}, 0), 2)" for axis in range(N_AXES))
+    gaps = (f"pow(greatest(a.low_{n} - b.high_{n}, b.low_{n} - a.high_{n}, 0), 2)" for n in range(N_AXES))
     near = f"a_id <= b_id AND {' + '.join(gaps)} <= {epsilon**2!r}D"
 
     pairs = addressed.select(*SPACE).distinct().selectExpr("*", "0L AS a_id", "0L AS b_id")
@@ -203,7 +206,7 @@ def _near_blocks(blocks: Checkpoint, epsilon: float) -> DataFrame:
         grouped = addressed.groupBy(*SPACE, F.expr(f"shiftright(address, {shift}) AS id"))
         intervals = blocks.derive(grouped.agg(F.struct(*bounds).alias("box")))
         for side in "ab":
-            parts = intervals.select(*SPACE, f"shiftright(id, {SPLIT_BITS}) AS whole", f"id AS {side}_id", f"box AS {side}")
+            parts = intervals.select(*SPACE, f"id DIV {1 << SPLIT_BITS} AS whole", f"id AS {side}_id", f"box AS {side}")
             pairs = join_evenly(pairs.withColumnRenamed(f"{side}_id", "whole"), parts, [*SPACE, "whole"]).drop("whole")
         pairs = pairs.where(near).drop("a", "b").repartition(*SPACE, "a_id", "b_id")
 

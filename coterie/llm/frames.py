@@ -1,22 +1,18 @@
 """What the corpus operators share on the Spark side: running NumPy in tasks, and keeping the caller's columns safe."""
 
-import io
-import zipfile
+import os
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coterie.llm.arrays import slices
-from coterie.sources.storage import FileSystem, scratch_path
 
 type Columns = dict[str, np.ndarray | pa.Array | list]
 
@@ -30,26 +26,15 @@ ROW = "row"
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Let Python workers import this library, and keep their batches small unless the session says otherwise."""
-    _ship_library(spark.sparkContext)
+    """Keep the batches of Python workers small, unless the session says otherwise, and let them find this library.
+
+    Workers on other machines get the library in the usual ways, such as ``--py-files``.
+    """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
-
-
-@lru_cache(maxsize=1)
-def _ship_library(context: SparkContext) -> None:
-    """Send the source files to the executors. A library that was imported from an archive is there already."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as files:
-        for source in sorted(package.rglob("*.py")):
-            files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark = SparkSession(context)
-    path = f"{scratch_path(spark, 'library')}.zip"
-    FileSystem(spark, path).publish_bytes(path, archive.getvalue())
-    context.addPyFile(path)
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
+    paths = filter(None, [*environment.get("PYTHONPATH", "").split(os.pathsep), root])
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
 
 
 def whole_text(column: str = "text") -> Column:
@@ -91,7 +76,9 @@ def map_texts(frame: DataFrame, expand: Callable[[pa.RecordBatch], Columns], sch
     return frame.mapInArrow(run, schema)
 
 
-def map_tiles(frame: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_tiles(
+    frame: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """Call ``work`` on the rows of each value of the integer ``keys``. The caller keeps these tiles small.
 
     Unlike ``applyInArrow``, this moves many tiles in one batch, which matters when most have two or three rows.

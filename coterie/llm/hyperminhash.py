@@ -48,7 +48,8 @@ def sketch(sets: Ragged) -> np.ndarray:
     fraction, n_bits = np.frexp((minima.values & ((1 << REMAINDER_BITS) - 1) | 1).astype(np.float64))
     mantissa = ((2 * fraction - 1) * (1 << MANTISSA_BITS)).astype(np.int32)
     registers = np.zeros((len(sets.sizes), N_BUCKETS), np.uint16)
-    registers[minima.owners, minima.values >> REMAINDER_BITS] = (REMAINDER_BITS - n_bits + 1) << MANTISSA_BITS | mantissa
+    leading_zeros = REMAINDER_BITS - n_bits
+    registers[minima.owners, minima.values >> REMAINDER_BITS] = (leading_zeros + 1) << MANTISSA_BITS | mantissa
     return registers
 
 
@@ -85,7 +86,9 @@ def _densified(registers: np.ndarray) -> np.ndarray:
     return dense
 
 
-def estimate_jaccard(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
+def estimate_jaccard(
+    left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_sizes: np.ndarray
+) -> np.ndarray:
     """Row by row, the share of occupied buckets that agree, less those expected to agree by accident."""
     n_occupied = _n_occupied(left, right)
     n_equal = n_occupied - (left != right).sum(axis=-1, dtype=np.int16)

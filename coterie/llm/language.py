@@ -89,8 +89,9 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_
     """
     rows = labelled.select("lang", whole_text().alias("text")).where("lang IS NOT NULL")
     sizes = collect_few(rows.groupBy("lang").count(), MAX_LANGUAGES, "languages")
-    n_rows = F.create_map(*(F.lit(value) for size in sizes for value in size)).cast("map<string, bigint>")[F.col("lang")]
-    sample = checkpoint(rows.where(F.pmod(F.xxhash64("text"), n_rows) < texts_per_language).distinct()).frame
+    n_rows = F.create_map(*(F.lit(value) for size in sizes for value in size)).cast("map<string, bigint>")
+    is_drawn = F.pmod(F.xxhash64("text"), n_rows[F.col("lang")]) < texts_per_language
+    sample = checkpoint(rows.where(is_drawn).distinct()).frame
 
     counted = (
         map_texts(sample, _count_grams, "lang STRING, feature BIGINT, n BIGINT")

@@ -31,12 +31,13 @@ MIN_SAVING = 0.35
 MIN_AGREEMENT = 0.85
 
 # The fastest levels store unmatched bytes as they are. Entropy coding would blur the savings on short notices.
-COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 5, "hash_log": 12, "window_log": 16}
+COMPRESSION = dict(strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=5, hash_log=12, window_log=16)
 
 WORD = re.compile(r"\d+(?:\.\d+)*(?![^\W_])|[^\W_]+")
+CHANGE_MARKS = "[-%s-]", "{+%s+}"
 NEGATIONS = frozenset(["not", "never"])
 
-FINDING_SCHEMA = """license STRING, start BIGINT, end BIGINT, saved_bytes BIGINT, agreement DOUBLE, differences STRING"""
+FINDING_SCHEMA = "license STRING, start BIGINT, end BIGINT, saved_bytes BIGINT, agreement DOUBLE, differences STRING"
 
 
 class Finding(NamedTuple):
@@ -48,6 +49,16 @@ class Finding(NamedTuple):
     differences: str
 
 
+class _Alignment(NamedTuple):
+    """Where among the words of a window a template lies, and how well it fits there."""
+
+    start: int
+    end: int
+    n_agreeing: int
+    agreement: float
+    differences: str
+
+
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, cues: str = CUES) -> DataFrame:
     """``(doc_id, license, start, end, saved_bytes, agreement, differences)`` for each notice in each whole ``text``.
 
@@ -88,7 +99,8 @@ class Scanner:
         for start, end in self._blocks(text):
             matches = list(WORD.finditer(text, start, end))
             for finding in self._scan_block([match[0].lower() for match in matches]):
-                findings.append(finding._replace(start=matches[finding.start].start(), end=matches[finding.end - 1].end()))
+                first, last = matches[finding.start], matches[finding.end - 1]
+                findings.append(finding._replace(start=first.start(), end=last.end()))
         return findings
 
     def savings(self, words: Sequence[str]) -> np.ndarray:
@@ -113,9 +125,10 @@ class Scanner:
             savings, present = self.savings(window), set(window)
             winners = np.flatnonzero(savings >= MIN_SAVING * self._own_savings)
             for index in sorted(winners, key=lambda index: -savings[index]):
-                for start, end, n_agreeing, *wording in _occurrences(self._words[index], window, present):
-                    finding = Finding(self.templates[index].license, offset + start, offset + end, savings[index], *wording)
-                    confirmed.append((-n_agreeing, -finding.agreement, index, finding))
+                for start, end, n_agreeing, agreement, differences in _occurrences(self._words[index], window, present):
+                    span = offset + start, offset + end
+                    finding = Finding(self.templates[index].license, *span, savings[index], agreement, differences)
+                    confirmed.append((-n_agreeing, -agreement, index, finding))
         taken, findings = np.zeros(len(words), bool), []
         for *_, finding in sorted(confirmed):
             if not taken[finding.start : finding.end].any():
@@ -139,8 +152,8 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=primer, compression_params=parameters)
 
 
-def _occurrences(template: list[str], window: list[str], present: set[str]) -> Iterator[tuple[int, int, int, float, str]]:
-    """``(start, end, agreeing words, agreement, differences)`` for each place where the window has the template."""
+def _occurrences(template: list[str], window: list[str], present: set[str]) -> Iterator[_Alignment]:
+    """Each place where the window has the template, sought around their longest common runs of words."""
     if sum(word in present for word in template) < MIN_AGREEMENT * len(template):
         return
     slack = int(len(template) * (1 / MIN_AGREEMENT - 1))
@@ -157,7 +170,7 @@ def _occurrences(template: list[str], window: list[str], present: set[str]) -> I
         gaps += [(low, at), (at + size, high)]
 
 
-def _compare(template: list[str], window: list[str], start: int, end: int) -> tuple[int, int, int, float, str] | None:
+def _compare(template: list[str], window: list[str], start: int, end: int) -> _Alignment | None:
     """Align the template with a stretch of words. None if too much differs, or anything decisive."""
     stretch = window[start:end]
     steps = SequenceMatcher(None, template, stretch, autojunk=False).get_opcodes()
@@ -172,5 +185,5 @@ def _compare(template: list[str], window: list[str], start: int, end: int) -> tu
     denied = not NEGATIONS.isdisjoint(window[max(0, start + first - 2) : start + first])
     if agreement < MIN_AGREEMENT or decisive or denied:
         return None
-    marked = (form.format(" ".join(words)) for change in changes for form, words in zip(("[-{}-]", "{{+{}+}}"), change) if words)
-    return start + first, start + last, n_agreeing, agreement, " ".join(marked)
+    marked = (mark % " ".join(words) for change in changes for mark, words in zip(CHANGE_MARKS, change) if words)
+    return _Alignment(start + first, start + last, n_agreeing, agreement, " ".join(marked))

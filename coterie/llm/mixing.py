@@ -100,8 +100,8 @@ def _draw(docs: DataFrame, weights: Weights, share: float, max_epochs: float, se
     units = checkpoint(docs.groupBy(*keys, size.alias("size")).agg(F.expr("count(1) AS n_rows")))
     sources = checkpoint(_source_table(units.frame, weights, share, max_epochs))
 
-    undecided = lookup(units, sources.select("struct(source) AS stratum", "source_no", "chance", "n_shards"), ["stratum"])
-    undecided = undecided.drop("stratum").withColumn("shard", F.expr("pmod(xxhash64(doc_id, identity), n_shards)"))
+    rated = lookup(units, sources.select("struct(source) AS stratum", "source_no", "chance", "n_shards"), ["stratum"])
+    undecided = rated.drop("stratum").withColumn("shard", F.expr("pmod(xxhash64(doc_id, identity), n_shards)"))
     decided, fan_in = [], SHARD_DOCUMENTS // N_CONSTRAINTS
     while True:
         flights = map_tiles(undecided, ["source_no", "shard"], partial(_draw_shard, seed), DRAW_SCHEMA)

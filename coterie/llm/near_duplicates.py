@@ -69,8 +69,8 @@ def near_duplicate_groups(
     search = _Search(shingle_words, threshold, hyperminhash.band_width(threshold), block_load)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     summarise = measure_udf(docs.sparkSession, partial(_summarise, search), SKETCH_SCHEMA)
-    numbered = with_measures(texts, summarise("text")).drop("text").withColumn("row_no", F.monotonically_increasing_id())
-    summaries = checkpoint(numbered)
+    sketched = with_measures(texts, summarise("text")).drop("text")
+    summaries = checkpoint(sketched.withColumn("row_no", F.monotonically_increasing_id()))
     save = summaries.derive
 
     distinct_sets, copy_links = _fold_equal_sets(summaries.subset("doc_id IS NOT NULL AND n_shingles > 0"))
@@ -87,7 +87,9 @@ def near_duplicate_groups(
     return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row, with all its columns, for each of the :func:`near_duplicate_groups`, and every row with a null id.
 
     Of several rows with a group's smallest id, the one whose text sorts first stays.
@@ -164,15 +166,16 @@ def _anchor_requests(members: Checkpoint, sketches: Checkpoint, search: _Search)
     pairs = members.frame.groupBy("doc_id", "anchor").agg(F.expr("max(bucket_load) AS bucket_load"))
     anchors = sketches.select("doc_id AS anchor", "sketch AS anchor_sketch", "n_shingles AS anchor_size")
     n_blocks = f"shiftleft(1L, int(greatest(0, ceil(log2(bucket_load / {search.block_load})))))"
-    requests = (
+    return (
         join_evenly(lookup(pairs, anchors, ["anchor"]), sketches, ["doc_id"])
         .where(estimate("sketch", "n_shingles", "anchor_sketch", "anchor_size")["close"])
         .groupBy("doc_id")
         .agg(F.expr("collect_set(anchor) AS anchors"), F.expr("max(bucket_load) AS bucket_load"))
         .selectExpr("*", "array_min(anchors) AS bucket", f"pmod(xxhash64(doc_id), {n_blocks}) AS high_block")
         .selectExpr("*", "0L AS low_block", "explode(array_append(anchors, doc_id)) AS needed")
+        .selectExpr(*TILE, "needed AS doc_id", "IF(needed = doc_id, anchors, array()) AS partners")
+        .distinct()
     )
-    return requests.selectExpr(*TILE, "needed AS doc_id", "IF(needed = doc_id, anchors, array()) AS partners").distinct()
 
 
 def _tile_requests(members: Checkpoint, sketches: Checkpoint, search: _Search) -> DataFrame:
@@ -209,9 +212,9 @@ def _tile_requests(members: Checkpoint, sketches: Checkpoint, search: _Search) -
 
 def _estimate_tile(search: _Search, tile: pa.RecordBatch) -> Columns:
     """The members of a tile that resemble one in another component. A pair belongs to the first band it shares."""
-    ids, blocks, components, sizes = (tile[name].to_numpy() for name in ("doc_id", "block", "component_id", "n_shingles"))
+    ids, blocks, components = (tile[name].to_numpy() for name in ("doc_id", "block", "component_id"))
     band, low_block, high_block = (tile[name][0].as_py() for name in ("band", "low_block", "high_block"))
-    registers = hyperminhash.unpack(tile["sketch"])
+    registers, sizes = hyperminhash.unpack(tile["sketch"]), tile["n_shingles"].to_numpy()
     earlier_bands = hyperminhash.band_keys(registers, search.band_width)[:, :band]
 
     partners, needed = [ids[:0]] * len(ids), np.zeros(len(ids), bool)

@@ -87,21 +87,23 @@ def fit_references(docs: DataFrame, min_documents: int = MIN_REFERENCE_DOCUMENTS
     medians = (
         tallies.selectExpr("*", f"sum(n_docs) OVER ({histogram}) AS n_all")
         .selectExpr("*", f"sum(n_docs) OVER ({histogram} ORDER BY class_share) AS n_up_to")
-        .where(f"class >= 0 AND n_all >= {int(min_documents)} AND n_all BETWEEN 2 * (n_up_to - n_docs) + 1 AND 2 * n_up_to")
+        .where(f"class >= 0 AND n_all >= {int(min_documents)}")
+        .where("n_all BETWEEN 2 * (n_up_to - n_docs) + 1 AND 2 * n_up_to")
     )
-    ranked = tallies.where("class < 0").selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY n_docs DESC, word) AS n")
+    rank = "row_number() OVER (PARTITION BY lang ORDER BY n_docs DESC, word) AS rank"
+    common = tallies.where("class < 0").selectExpr("*", rank).where(f"rank <= {N_COMMON_WORDS}")
     tallies.persist()
     try:
         classes = collect_few(medians, MAX_LANGUAGES * N_CLASSES, "language references")
         n_docs = {row.lang: row.n_all for row in classes}
-        words = ranked.where(f"n <= {N_COMMON_WORDS}").where(F.col("lang").isin(*n_docs)).collect()
+        words = common.where(F.col("lang").isin(*n_docs)).collect()
     finally:
         tallies.unpersist()
 
     references = defaultdict(lambda: Reference([0.0] * N_CLASSES, {}))
     for row in classes:
         references[row.lang].class_shares[row["class"]] = row.class_share / CLASS_SHARE_UNITS
-    for row in sorted(words, key=lambda row: row.n):
+    for row in sorted(words, key=lambda row: row.rank):
         references[row.lang].word_shares[row.word] = row.word_share / n_docs[row.lang] / WORD_SHARE_UNITS
     return dict(sorted(references.items()))
 
@@ -159,7 +161,7 @@ def _tally(docs: pa.RecordBatch) -> Columns:
     counts = _class_histograms(docs["text"])
     owners, classes = np.indices(counts.shape, np.int32).reshape(2, -1)
     shares = (counts * CLASS_SHARE_UNITS // counts.sum(axis=1, keepdims=True)).ravel()
-    by_class = pa.table({"lang": docs["lang"].take(owners), "class": classes, "share": shares, "n_docs": np.ones_like(shares)})
+    by_class = pa.table({"lang": docs["lang"].take(owners), "class": classes, "share": shares})
 
     words = pa.table({"doc": split.value_parent_indices(), "word": split.flatten()})
     short = words.filter(pc.less_equal(pc.utf8_length(words["word"]), COMMON_WORD_LENGTH))
@@ -173,7 +175,7 @@ def _tally(docs: pa.RecordBatch) -> Columns:
     )
     both = pa.concat_tables([by_class, by_word], promote_options="default")
     columns = {name: both[name].combine_chunks() for name in both.column_names}
-    return columns | {"class": columns["class"].fill_null(-1)}
+    return columns | {"class": columns["class"].fill_null(-1), "n_docs": columns["n_docs"].fill_null(1)}
 
 
 def _judge(references: dict[str, Reference], limits: Limits, texts: pa.Array, has_reference: pa.Array) -> Columns:

@@ -60,6 +60,6 @@ def odd_documents():
         document(9006, prose(904)),
         document(9007, prose(905)),
         document(9007, prose(906), "de", ""),
-        document(9008, "no break \x1c \x00 😀 <|> İ\r\n﻿"),
+        document(9008, "no\u00a0break\u2028\x1c \x00 😀 <|> İ\r\n\ufeff"),
         (None, None, None, None, None),
     ]

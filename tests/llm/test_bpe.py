@@ -15,7 +15,7 @@ from tests.folders import bag
 from tests.llm.corpora import document, odd_documents
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TRICKY = [*"'''strevmld   \n\t1٣½.!é中😀 \u0085\u001ć　\x00", "'ll", "'re", "the", "<|endoftext|>"]
+TRICKY = [*"'''strevmld   \n\t1٣½.!é中😀\u00a0\u0085\u001c\u0301\u3000\x00", "'ll", "'re", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -24,18 +24,19 @@ def test_turns_are_ordered_merged_and_masked(table):
 
 def test_hostile_and_odd_turns_can_be_read_back(table):
     rng = random.Random(0)
-    bits = ["<", "|", ">", "\\", "\n", "<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "$1", "﻿", "￾", "😀", " "]
+    bits = [*"<|>\\\n\ufeff\ufffe😀 ", "<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "$1"]
     roles = ["user", "assistant", "assistant", None, "", "two\nlines <|im_end|>+%"]
 
     def text():
         return None if rng.random() < 0.1 else "".join(rng.choices(bits, k=rng.randrange(7)))
 
-    turns = [(rng.choice([None, *range(60)]), rng.choice([None, *range(6)]), rng.choice(roles), text()) for _ in range(600)]
+    choices = [None, *range(60)], [None, *range(6)], roles
+    turns = [(*map(rng.choice, choices), text()) for _ in range(600)]
     turns += [*turns[:20], (99, 0, "assistant", "long " * 100_000)]
     rows = read_back(format_conversations(table(turns, SCHEMA)))
     assert len(rows) == len({conv_id for conv_id, *_ in turns})
     for row in rows:
-        own = sorted((n is None, n, role or "", text or "") for conv_id, n, role, text in turns if conv_id == row.conv_id)
+        own = sorted((n is None, n, role or "", text or "") for key, n, role, text in turns if key == row.conv_id)
         assert row.turns == [(role, text) for *_, role, text in own]
         assert row.loss == [text for *_, role, text in own if role == "assistant"]
 

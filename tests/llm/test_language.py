@@ -50,7 +50,7 @@ def test_odd_rows_are_predicted_from_their_text_alone(table):
     model = fit_language_model(table([*training, document(1, "123", "digits"), document(2, "abc", None)]))
     assert model.languages == sorted(LANGUAGES)
     mostly_russian = f"{prose(1, 300)} {prose(2, 3000, 'ru')}"
-    rows = [*odd_documents(), document(1, mostly_russian, "de"), document(2, "12 + 3 😀 ́")]
+    rows = [*odd_documents(), document(1, mostly_russian, "de"), document(2, "12 + 3 😀 \u0301")]
     found = identify_languages(table(rows), model).collect()
     assert len(found) == len(rows)
     for row in found:

@@ -40,7 +40,7 @@ def test_odd_rows_and_drifting_lines_of_every_length_equal_brute_force(table, an
 
 
 def test_a_template_line_in_every_document_stays_once(spark):
-    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat('you are visitor ', id, ' of this fine page') AS text")
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat('you are visitor ', id, ' of our own page') AS text")
     assert dedup_lines(docs).where("text <> ''").select("doc_id").collect() == [(0,)]
 
 

@@ -39,7 +39,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(run_stages):
     assert ids(good) - ids(cut) == {51} and sum(footer in row[1] for row in cut) == 1
     assert ids(cut) - ids(distinct) == {53}
     assert set(mixed) <= set(distinct) and max(bag(mixed).values()) == 3
-    assert bag((row[0], row[-1]) for row in tokens) == bag((row[0], sha256(row[1].encode()).hexdigest()) for row in mixed)
+    digests = bag((doc_id, sha256(text.encode()).hexdigest()) for doc_id, text, *_ in mixed)
+    assert bag((row[0], row[-1]) for row in tokens) == digests
 
 
 def test_an_empty_table(run_stages):

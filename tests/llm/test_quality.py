@@ -28,7 +28,7 @@ def test_the_sample_has_exact_counts_and_agrees_with_its_labels(spark, sample_di
 
 def test_odd_rows_have_exact_counts(table):
     rng = random.Random(0)
-    texts = ["".join(rng.choices(["a", "A", "é", "#", " ", " ", "\n", "\r", " "], k=n)) for n in range(400)]
+    texts = ["".join(rng.choices(["a", "A", "é", "#", " ", " ", "\n", "\r", "\u00a0"], k=n)) for n in range(400)]
     rows = [document(n, text) for n, text in enumerate(texts)] + odd_documents()
     found = judge_quality(table(rows), fit_references(table(rows))).select(BASE)
     assert bag(found) == bag((row[0], *base_quality(row[1])) for row in rows)
