@@ -54,7 +54,7 @@ def edge_triangle_counts(graph: Graph, degrees: Checkpoint) -> DataFrame:
     return (
         stack([_upward(graph, degrees), sides])
         .groupBy(expr("least(low, high) AS src"), expr("greatest(low, high) AS dst"))
-        .agg(expr(f"{total('n')} AS n_common"), *(expr(f"max({end}_degree) AS {end}_degree") for end in ("low", "high")))
+        .agg(expr(f"{total('n')} AS n_common"), *(expr(f"max({d}) AS {d}") for d in ("low_degree", "high_degree")))
     )
 
 

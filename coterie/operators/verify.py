@@ -62,7 +62,8 @@ def check_clustering(
     """
     reasons = ["malformed_solution", "duplicate_vertex", "malformed_graph", "vertex_set_mismatch"]
     scope, vertices = _scope(solutions), checkpoint(graph.vertices)
-    listed = clustering.groupBy(*scope, "vertex_id").agg(expr("count(1) AS n_rows"), expr("count(cluster_id) AS n_labels"))
+    counts = expr("count(1) AS n_rows"), expr("count(cluster_id) AS n_labels")
+    listed = clustering.groupBy(*scope, "vertex_id").agg(*counts)
     matched = join_evenly(listed, vertices.select("*", "true AS in_graph"), [*graph.by, "vertex_id"], "left")
     faults = matched.selectExpr(
         *scope,

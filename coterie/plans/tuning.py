@@ -74,7 +74,8 @@ def _costs_by_sweep(graph: Graph, max_sweeps: int) -> list[list[int]]:
     if not n_labels:
         return []
     trials = run_trials(graph)
-    labels = trials.labels.selectExpr("vertex_id", f"posexplode(array({', '.join(trials.columns)})) AS (trial, cluster_id)")
+    one_row_each = f"posexplode(array({', '.join(trials.columns)})) AS (trial, cluster_id)"
+    labels = trials.labels.selectExpr("vertex_id", one_row_each)
     names = report_table(labels.sparkSession, zip(range(len(SEEDS))), "trial INT")
     with graph.for_solutions(["trial"], n_labels).cached() as graph:
         trace = refine_each(graph, labels, names, max_sweeps).trace

@@ -44,7 +44,9 @@ COLUMNS = {
     refinement.refine_true_gain: "vertex_id, start_cluster, cluster_id",
     refinement.refine_until_converged: "vertex_id, start_cluster, cluster_id",
     refinement.split_disconnected_clusters: "vertex_id, start_cluster, cluster_id",
-    submitted.carry_over_cluster_ids: "submission string, vertex_id, old_cluster, inherited_id, cluster_id, status string",
+    submitted.carry_over_cluster_ids: (
+        "submission string, vertex_id, old_cluster, inherited_id, cluster_id, status string"
+    ),
     submitted.refine_submissions_trace: "submission string, sweep int32, n_moved, disagreements, accepted bool",
     submitted.sampled_cost_estimate: "submission string, n_edges, same_cluster_pairs, approx_disagreements",
 }

@@ -77,7 +77,8 @@ def test_joins_on_pairs_do_not_copy_the_edges_of_a_hub(spark, monkeypatch):
     def results():
         graph = Graph.of(skewed(spark), simple=True)
         judged = graph.edges.where("dst % 2 = 0")
-        return bag(pair_evidence(graph, judged)), bag(live_edges(graph, checkpoint(judged.selectExpr("*", "false AS live"))))
+        removed = checkpoint(judged.selectExpr("*", "false AS live"))
+        return bag(pair_evidence(graph, judged)), bag(live_edges(graph, removed))
 
     expected = results()
     monkeypatch.setattr(HotKeys, "replicate", counted)
@@ -94,7 +95,7 @@ def test_a_pair_that_is_hot_as_a_whole_is_spread_over_tasks(huge):
 
 @pytest.mark.parametrize(
     ("value", "broadcasts"),
-    [("'short'", True), ("repeat('x', 2000)", False), ("sequence(1, 200)", False), ("array(struct(space(2000)))", False)],
+    [("'short'", True), ("space(2000)", False), ("sequence(1, 200)", False), ("array(struct(space(2000)))", False)],
 )
 def test_a_table_is_sized_in_bytes_before_it_is_broadcast(spark, value, broadcasts):
     rows = spark.range(100)

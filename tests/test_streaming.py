@@ -80,7 +80,8 @@ def test_changes_that_do_not_count_are_set_aside(spark, odd_folder, pairs, tmp_p
 
 
 def test_a_vertex_becomes_a_hub_above_degree_50000(spark, tmp_path):
-    stars = spark.range(10, 50_010).selectExpr("explode(array(1L, 2L)) AS src", "id AS dst").where("(src, dst) <> (2L, 10L)")
+    stars = spark.range(10, 50_010).selectExpr("explode(array(1L, 2L)) AS src", "id AS dst")
+    stars = stars.where("src = 1 OR dst > 10")
     day = datetime(2026, 1, 1)
     changes = report_table(spark, [(1, day, day, "add", 1, 3), (2, day, day, "add", 2, 3)], CHANGE_SCHEMA)
     degrees = backfill(changes, lambda: LiveDegrees(spark, str(tmp_path), stars), n_deliveries=1)
