@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from coterie.functions.sizes import FIELD_BYTES, variable_bytes
 from coterie.operators.skew import SALT, HotKeys
 from coterie.session import broadcast_bytes, shuffle_partitions
-from coterie.sources.checkpoints import Checkpoint, Save, checkpoint
+from coterie.sources.checkpoints import Checkpoint, checkpoint
 
 NARROW_TABLE_COLUMNS = 4
 MIN_PARTITION_ROWS = 10_000
@@ -158,7 +158,7 @@ def with_group_totals(rows: DataFrame | Checkpoint, group: Sequence[str], **tota
     return joined.select(*members.columns, *totals)
 
 
-def _frame_and_saver(rows: DataFrame | Checkpoint) -> tuple[DataFrame, Save]:
+def _frame_and_saver(rows: DataFrame | Checkpoint) -> tuple[DataFrame, Callable[..., Checkpoint]]:
     return (rows.frame, rows.derive) if isinstance(rows, Checkpoint) else (rows, checkpoint)
 
 

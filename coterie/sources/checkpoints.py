@@ -1,6 +1,5 @@
 """Reliable checkpoints that also measure what they save."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
@@ -11,8 +10,6 @@ from coterie.functions.sizes import fixed_bytes, variable_bytes
 from coterie.session import merges_small_partitions, shuffle_partitions
 from coterie.sources.storage import shared_folder
 
-type Save = Callable[..., Checkpoint]
-
 BYTES_PER_FILE = 8 << 20
 
 
@@ -40,6 +37,13 @@ class Checkpoint:
         """Other columns of the same rows, without saving them again. No string or array may grow."""
         return replace(self, frame=self.frame.selectExpr(*columns))
 
+    def expand(self, frame: DataFrame, n_rows: int) -> Self:
+        """A stand-in for at most ``n_rows`` rows that are computed from these, and neither saved nor counted.
+
+        Its strings and arrays are not measured, so it may be joined to a table but should not be that table.
+        """
+        return type(self)(frame, n_rows, n_source_bytes=max(self.n_bytes, self.n_source_bytes))
+
     def derive(self, frame: DataFrame, **totals: str) -> "Checkpoint":
         """:func:`checkpoint` a result that is computed from these rows, in no more files than their size calls for.
 
