@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coterie.functions.arithmetic import total
 from coterie.llm.arrays import GOLDEN_GAMMA, Ragged, mix, split_lines, word_hashes
 from coterie.llm.bloom import BloomFilter
 from coterie.llm.frames import ROW, Columns, map_texts, measure_udf, unwrapped, whole_text, with_measures, wrapped
 from coterie.operators.joins import join_evenly, lookup, stack
-from coterie.sources.checkpoints import Checkpoint, Save, checkpoint
+from coterie.sources.checkpoints import Checkpoint, checkpoint
 
 # In a shorter line, one word is too much of the content to overlook.
 MIN_NEAR_WORDS = 8
@@ -46,7 +47,8 @@ def dedup_lines(docs: DataFrame, min_near_words: int = MIN_NEAR_WORDS) -> DataFr
         raise ValueError("lines that differ by a word need at least two words")
     keys = {"doc_id": F.col("doc_id").cast("long"), "version": F.hash("text")}
     texts = docs.select(*(key.alias(name) for name, key in keys.items()), whole_text().alias("text")).dropna()
-    lines = checkpoint(map_texts(texts, partial(_hash_lines, min_near_words), LINE_SCHEMA))
+    hashed = map_texts(texts, partial(_hash_lines, min_near_words), LINE_SCHEMA)
+    lines = checkpoint(hashed, n_halves=total("size(halves)"))
 
     repeated = (
         lines.frame.groupBy("forward", "backward")
@@ -55,7 +57,8 @@ def dedup_lines(docs: DataFrame, min_near_words: int = MIN_NEAR_WORDS) -> DataFr
     )
     marked = lookup(lines, repeated.drop("n_lines"), ["forward", "backward"], "left")
     exact = marked.where(f"first < {PLACE}").selectExpr(*DOCUMENT, "line_no AS exact")
-    suspects = _suspect_lines(texts, marked.where(f"first IS NULL OR first = {PLACE}"), lines.derive)
+    halves = marked.where(f"first IS NULL OR first = {PLACE}").selectExpr(*DOCUMENT, "line_no", "explode(halves) half")
+    suspects = _suspect_lines(texts, lines.expand(halves, lines.totals["n_halves"]))
     near = _near_copies(suspects).selectExpr("place.doc_id", "place.version", "place.line_no AS near")
 
     cuts = stack([exact, near]).groupBy(*DOCUMENT).agg(*(F.collect_set(kind).alias(kind) for kind in ("exact", "near")))
@@ -102,15 +105,14 @@ def _repeated(keys: DataFrame) -> DataFrame:
     return keys.groupBy(*keys.columns).count().where("count > 1").drop("count")
 
 
-def _suspect_lines(texts: DataFrame, lines: DataFrame, save: Save) -> Checkpoint:
+def _suspect_lines(texts: DataFrame, halves: Checkpoint) -> Checkpoint:
     """``(place, line, variants)`` for the lines that share a half with another.
 
     One edit leaves either half of a line as it is. So no other line can have a neighbour, and its variants, one
     for every word of the corpus, need not be made at all.
     """
-    halves = lines.selectExpr(*DOCUMENT, "line_no", "explode(halves) AS half")
-    shared = lookup(halves, save(_repeated(halves.select("half"))), ["half"], "left_semi")
-    wanted = save(shared.groupBy(*DOCUMENT).agg(F.expr("collect_set(line_no) AS numbers")))
+    shared = lookup(halves, _repeated(halves.frame.select("half")), ["half"], "left_semi")
+    wanted = halves.derive(shared.groupBy(*DOCUMENT).agg(F.expr("collect_set(line_no) AS numbers")))
     fetched = join_evenly(texts.where(BloomFilter.of(wanted, "doc_id").may_contain("doc_id")), wanted, DOCUMENT)
 
     def numbered(split: Column) -> Column:
@@ -119,7 +121,7 @@ def _suspect_lines(texts: DataFrame, lines: DataFrame, save: Save) -> Checkpoint
     picked = fetched.select(*DOCUMENT, F.inline(_on_lines(F.col("text"), numbered)))
     suspects = picked.distinct().selectExpr(f"{PLACE} AS place", "line")
     vary = measure_udf(texts.sparkSession, _hash_variants, "variants ARRAY<BIGINT>")
-    return save(with_measures(suspects, vary("line")))
+    return wanted.derive(with_measures(suspects, vary("line")), n_variants=total("size(variants)"))
 
 
 def _hash_variants(lines: pa.Array) -> Columns:
@@ -138,22 +140,23 @@ def _near_copies(suspects: Checkpoint) -> DataFrame:
     save = suspects.derive
     # A run of one word gives its line the same variant many times, which does not make that variant shared.
     in_two_lines = save(_repeated(suspects.frame.selectExpr("explode(array_distinct(variants)) AS variant")))
-    shared = save(lookup(variants, in_two_lines, ["variant"], "left_semi")).frame
+    bounded = suspects.expand(variants, suspects.totals["n_variants"])
+    shared = save(lookup(bounded, in_two_lines, ["variant"], "left_semi"))
 
     def filed_under(if_whole: int, if_cut: int) -> DataFrame:
         gaps = f"IF(own_gap = {NO_GAP}, array({if_whole}), array({if_cut}, own_gap))"
-        return shared.selectExpr(*DOCUMENT, "line_no", "variant", f"explode({gaps}) AS gap")
+        return shared.frame.selectExpr(*DOCUMENT, "line_no", "variant", f"explode({gaps}) AS gap")
 
     earliest = filed_under(NO_GAP, ANY_GAP).groupBy("variant", "gap").agg(F.expr(f"min({PLACE}) AS earlier"))
     pairs = save(
-        lookup(filed_under(ANY_GAP, NO_GAP), earliest, ["variant", "gap"])
+        lookup(shared.expand(filed_under(ANY_GAP, NO_GAP), 2 * shared.n_rows), earliest, ["variant", "gap"])
         .where(f"earlier < {PLACE}")
         .selectExpr(*DOCUMENT, "line_no", f"{PLACE} AS place", "earlier")
     )
     paired = save(pairs.frame.selectExpr("explode(array(place, earlier)) AS place").distinct())
     lines = save(join_evenly(suspects.frame.drop("variants"), paired, ["place"], "left_semi"))
     with_earlier = lookup(pairs, lines.select("place AS earlier", "line AS earlier_line"), ["earlier"])
-    verify = measure_udf(shared.sparkSession, _verify, "one_edit BOOLEAN")
+    verify = measure_udf(variants.sparkSession, _verify, "one_edit BOOLEAN")
     return join_evenly(with_earlier, lines, ["place"]).where(verify("line", "earlier_line")["one_edit"])
 
 

@@ -29,7 +29,7 @@ from coterie.llm.frames import ROW, Columns, map_tiles, measure_udf, unwrapped,
 from coterie.operators.components import connected_components
 from coterie.operators.graph import Graph
 from coterie.operators.joins import join_evenly, lookup, stack
-from coterie.sources.checkpoints import Checkpoint, Save, checkpoint
+from coterie.sources.checkpoints import Checkpoint, checkpoint
 from coterie.sources.tables import EDGE_SCHEMA
 
 SHINGLE_WORDS = 5
@@ -74,7 +74,7 @@ def near_duplicate_groups(
     save = summaries.derive
 
     distinct_sets, copy_links = _fold_equal_sets(summaries.subset("doc_id IS NOT NULL AND n_shingles > 0"))
-    members = _bucket_members(distinct_sets, save)
+    members = _bucket_members(summaries.expand(distinct_sets, summaries.n_rows), search)
     involved = save(members.frame.selectExpr("explode(array(doc_id, anchor)) AS doc_id").distinct())
     sketches = save(join_evenly(distinct_sets.select("doc_id", "n_shingles", "sketch"), involved, ["doc_id"]))
 
@@ -132,15 +132,17 @@ def _fold_equal_sets(summaries: Checkpoint) -> tuple[DataFrame, DataFrame]:
     return marked.where("first IS NULL OR first.row_no = row_no"), copies
 
 
-def _bucket_members(summaries: DataFrame, save: Save) -> Checkpoint:
+def _bucket_members(summaries: Checkpoint, search: _Search) -> Checkpoint:
     """``(bucket, band, doc_id, load, anchor, bucket_load)`` for all the members of a bucket but its anchor."""
-    entries = summaries.selectExpr("doc_id", f"{DOCUMENT_LOAD} AS load", "posexplode(bands) AS (band, bucket)")
+    entries = summaries.frame.selectExpr("doc_id", f"{DOCUMENT_LOAD} AS load", "posexplode(bands) AS (band, bucket)")
     shared = (
         entries.groupBy("bucket")
         .agg(F.expr("min(doc_id) AS anchor"), F.expr("sum(load) AS bucket_load"), F.expr("count(1) AS n_members"))
         .where("n_members > 1")
     )
-    return save(lookup(entries, save(shared.drop("n_members")), ["bucket"]).where("doc_id <> anchor"))
+    n_entries = summaries.n_rows * (hyperminhash.N_BUCKETS // search.band_width)
+    members = lookup(summaries.expand(entries, n_entries), shared.drop("n_members"), ["bucket"])
+    return summaries.derive(members.where("doc_id <> anchor"))
 
 
 def _with_component(rows: DataFrame, links: Checkpoint) -> DataFrame:
@@ -167,7 +169,7 @@ def _anchor_requests(members: Checkpoint, sketches: Checkpoint, search: _Search)
     anchors = sketches.select("doc_id AS anchor", "sketch AS anchor_sketch", "n_shingles AS anchor_size")
     n_blocks = f"shiftleft(1L, int(greatest(0, ceil(log2(bucket_load / {search.block_load})))))"
     return (
-        join_evenly(lookup(pairs, anchors, ["anchor"]), sketches, ["doc_id"])
+        join_evenly(lookup(members.expand(pairs, members.n_rows), anchors, ["anchor"]), sketches, ["doc_id"])
         .where(estimate("sketch", "n_shingles", "anchor_sketch", "anchor_size")["close"])
         .groupBy("doc_id")
         .agg(F.expr("collect_set(anchor) AS anchors"), F.expr("max(bucket_load) AS bucket_load"))
