@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coterie.operators import clusterings, merge, objective
+from coterie.operators import clusterings, merge, objective, suggestions
 from coterie.queries import sql_parts as sql
 from coterie.queries.inputs import FOLLOWS, FRIENDS, STORED_CLUSTERINGS, for_both_graphs, with_start, with_stored
 from coterie.sources.tables import read_table
@@ -188,3 +188,21 @@ def cluster_pair_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLUSTER_PAIR_LINKS_SQL = sql.statement(sql.stored(FRIENDS), sql.PAIR_LINKS, "FROM pair_links")
+
+
+def suggest_missing_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each friendship vertex, the three cluster mates it has no edge to but most neighbours in common with."""
+    return suggestions.suggest_links(*with_start(spark, data_dir, FRIENDS, simple=True))
+
+
+SUGGEST_MISSING_LINKS_SQL = sql.statement(
+    sql.stored(FRIENDS, simple=True),
+    "fans AS (FROM arcs JOIN labels USING (vertex_id))",
+    """mates AS (
+        SELECT a.vertex_id, b.vertex_id AS neighbor_id, count(*) AS n_common
+        FROM fans a JOIN fans b USING (neighbor_id, cluster_id) WHERE a.vertex_id <> b.vertex_id GROUP BY 1, 2)""",
+    """SELECT vertex_id,
+              (row_number() OVER (PARTITION BY vertex_id ORDER BY n_common DESC, neighbor_id))::INTEGER AS place,
+              neighbor_id AS suggested_id, n_common
+       FROM mates ANTI JOIN arcs USING (vertex_id, neighbor_id) QUALIFY place <= 3""",
+)
