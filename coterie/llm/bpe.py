@@ -140,7 +140,7 @@ class RankQueue:
     """
 
     def __init__(self, n_ranks: int):
-        self._buckets: dict[int, list[np.ndarray]] = defaultdict(list)
+        self._buckets: dict[int, bytearray] = defaultdict(bytearray)
         self._levels = [[0] * (n_ranks // 64 + 1)]
         while len(self._levels[-1]) > 1:
             self._levels.append([0] * ((len(self._levels[-1]) + 63) // 64))
@@ -154,12 +154,12 @@ class RankQueue:
         if not len(ranked):
             return
         order = ranked[ranks[ranked].argsort()]
-        ranks, positions = ranks[order], positions[order]
+        ranks, positions = ranks[order], memoryview(positions[order].astype(np.intp))
         starts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist()]
         for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], None], strict=True):
             if rank not in self._buckets:
                 self._mark(rank)
-            self._buckets[rank].append(positions[start:end])
+            self._buckets[rank] += positions[start:end]
 
     def pop(self) -> tuple[int, np.ndarray]:
         """Remove the lowest rank, and return it with its positions."""
@@ -172,7 +172,7 @@ class RankQueue:
             words[index] &= ~(1 << bit)
             if words[index]:
                 break
-        return rank, np.concatenate(self._buckets.pop(rank))
+        return rank, np.frombuffer(self._buckets.pop(rank), np.intp)
 
     def _mark(self, index: int) -> None:
         for words in self._levels:

@@ -26,7 +26,7 @@ ROW = "row"
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Keep the batches of Python workers small, unless the session says otherwise, and let them find this library.
+    """Keep Python workers and their batches small, unless the session says otherwise, and let them find this library.
 
     Workers on other machines get the library in the usual ways, such as ``--py-files``.
     """
@@ -35,6 +35,8 @@ def prepare_workers(spark: SparkSession) -> None:
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = filter(None, [*environment.get("PYTHONPATH", "").split(os.pathsep), root])
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
+    # Spark reuses workers, and with Arrow's own allocator each would hold on to the most that it ever needed.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
 
 
 def whole_text(column: str = "text") -> Column:
@@ -51,7 +53,9 @@ def measure_udf(
 
     def run(*columns):
         parts = (measure(*(column[part] for column in columns)) for part in slices(columns[0], slice_bytes))
-        return pa.concat_arrays([pa.record_batch(part, fields).to_struct_array() for part in parts])
+        measured = pa.concat_arrays([pa.record_batch(part, fields).to_struct_array() for part in parts])
+        pa.default_memory_pool().release_unused()
+        return measured
 
     return F.arrow_udf(run, schema)
 
