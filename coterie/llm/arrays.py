@@ -32,6 +32,18 @@ class Ragged(NamedTuple):
     def of_sizes(cls, values: np.ndarray, sizes: np.ndarray) -> Self:
         return cls(values, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]))
 
+    @classmethod
+    def of_lists(cls, lists: pa.ListArray) -> Self:
+        """Arrow lists of numbers. A null list is empty."""
+        sizes = lists.value_lengths().fill_null(0).to_numpy()
+        return cls.of_sizes(lists.flatten().to_numpy(zero_copy_only=False), sizes)
+
+    @classmethod
+    def ranges(cls, starts: np.ndarray, sizes: np.ndarray) -> Self:
+        """For each item, ``size`` consecutive integers from its ``start`` on."""
+        steps = cls.of_sizes(np.arange(sizes.sum()), sizes)
+        return cls(steps.values + np.repeat(starts - steps.offsets[:-1], sizes), steps.offsets)
+
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
@@ -108,8 +120,13 @@ def class_table(*patterns: str) -> np.ndarray:
 
 def slices(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
     """Cut a batch between texts into parts of about ``n_bytes``."""
-    parts = utf8(texts).offsets[:-1] // n_bytes
-    cuts = [0, *(1 + np.flatnonzero(np.diff(parts))).tolist(), len(texts)]
+    return portions(utf8(texts).sizes, n_bytes)
+
+
+def portions(loads: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut a sequence into parts whose loads add up to about ``limit``."""
+    parts = (np.cumsum(loads) - loads) // limit
+    cuts = [0, *(1 + np.flatnonzero(np.diff(parts))).tolist(), len(loads)]
     return (slice(start, end) for start, end in pairwise(cuts))
 
 

@@ -1,8 +1,8 @@
 """What the corpus operators share on the Spark side: running NumPy in tasks, and keeping the caller's columns safe."""
 
 import os
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, pairwise, starmap
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +24,9 @@ SLICE_BYTES = 1 << 19
 
 ROW = "row"
 
+# A task that picks the first rows of a group merges this many shortlists.
+SHORTLISTS_PER_TASK = 8
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Keep Python workers and their batches small, unless the session says otherwise, and let them find this library.
@@ -67,48 +70,72 @@ def with_measures(frame: DataFrame, measures: Column) -> DataFrame:
     return frame.drop(*names).select("*", F.inline(F.array(measures)))
 
 
-def map_texts(frame: DataFrame, expand: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """Turn each slice of rows with a ``text`` into any number of other rows."""
-    prepare_workers(frame.sparkSession)
-    fields = _arrow_schema(schema)
+def map_batches(frame: DataFrame, expand: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str) -> DataFrame:
+    """Turn each batch of rows into any number of other batches."""
+    return _map_partitions(frame, lambda batches: chain.from_iterable(map(expand, filter(len, batches))), schema)
 
-    def run(batches):
-        for batch in batches:
-            for part in slices(batch["text"], SLICE_BYTES):
-                yield pa.record_batch(expand(batch[part]), fields)
 
-    return frame.mapInArrow(run, schema)
+def map_texts(frame: DataFrame, expand: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    """Turn each slice of rows with a ``text`` into any number of other rows."""
+    return map_batches(frame, lambda rows: (expand(rows[part]) for part in slices(rows["text"], SLICE_BYTES)), schema)
 
 
 def map_tiles(
-    frame: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Columns], schema: str
+    frame: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Call ``work`` on the rows of each value of the integer ``keys``. The caller keeps these tiles small.
 
     Unlike ``applyInArrow``, this moves many tiles in one batch, which matters when most have two or three rows.
+    Spark sizes tasks by their bytes. Where few bytes bring much work, ``n_tasks`` fixes their number instead.
     """
-    prepare_workers(frame.sparkSession)
+
+    def work_on_each(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
+        done = pa.concat_batches([pa.record_batch(work(rows[start:end]), fields) for start, end in pairwise(offsets)])
+        yield dict(zip(fields.names, done.columns, strict=True))
+
     fields = _arrow_schema(schema)
+    return map_tiles_together(frame, keys, work_on_each, schema, n_tasks)
+
+
+def map_tiles_together(
+    frame: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[pa.RecordBatch, np.ndarray], Iterable[Columns]],
+    schema: str,
+    n_tasks: int | None = None,
+) -> DataFrame:
+    """Like :func:`map_tiles`, but ``work`` gets a batch of whole tiles with their offsets, and yields its results."""
+    dealt = frame.repartition(n_tasks, *keys) if n_tasks else frame.repartition(*keys)
+    return _map_partitions(
+        dealt.sortWithinPartitions(*keys),
+        lambda batches: chain.from_iterable(starmap(work, _whole_tiles(batches, keys))),
+        schema,
+    )
 
-    def run(batches):
-        for tiles in _finished_tiles(batches, keys):
-            yield pa.concat_batches([pa.record_batch(work(tile), fields) for tile in tiles])
 
-    return frame.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+def _map_partitions(
+    frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    prepare_workers(frame.sparkSession)
+    fields = _arrow_schema(schema)
+    return frame.mapInArrow(lambda batches: (pa.record_batch(columns, fields) for columns in work(batches)), schema)
 
 
-def _finished_tiles(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[list[pa.RecordBatch]]:
+def _whole_tiles(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     unfinished = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*unfinished, batch])
         values = np.stack([rows[key].to_numpy() for key in keys])
-        cuts = 1 + np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0))
-        *finished, last = (rows[start:end] for start, end in pairwise([0, *cuts, len(rows)]))
-        unfinished = [last]
-        if finished:
-            yield finished
-    if unfinished:
-        yield unfinished
+        offsets = np.append(0, 1 + np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)))
+        unfinished = [rows[offsets[-1] :]]
+        if offsets[-1]:
+            yield rows[: offsets[-1]], offsets
+    for rows in unfinished:
+        yield rows, np.array([0, len(rows)])
 
 
 def _arrow_schema(schema: str) -> pa.Schema:
@@ -133,3 +160,20 @@ def collect_few(frame: DataFrame, limit: int, what: str) -> list[Row]:
     if len(rows) > limit:
         raise ValueError(f"more than {limit} {what}")
     return rows
+
+
+def first_of_each(rows: DataFrame, group: str, order: str, n_first: int, n_rows: int = 0) -> DataFrame:
+    """The first rows of each group in a total ``order``, with their ``rank`` from 1.
+
+    Spark applies a limit of up to a thousand before the shuffle. For a larger one, pass a bound on ``n_rows``: groups
+    are then thinned out in a tree of shortlists, so that no task sorts more than a few of those.
+    """
+
+    def ranked(frame: DataFrame, keys: str) -> DataFrame:
+        rank = f"row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS rank"
+        return frame.selectExpr("*", rank).where(f"rank <= {int(n_first)}")
+
+    n_shortlists = n_rows // max(n_first, 1)
+    while (n_shortlists := n_shortlists // SHORTLISTS_PER_TASK) > 1:
+        rows = ranked(rows, f"{group}, pmod(xxhash64({', '.join(rows.columns)}), {n_shortlists})").drop("rank")
+    return ranked(rows, group)
