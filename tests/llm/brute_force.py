@@ -1,5 +1,6 @@
 """Plain, slow versions of the corpus operators, which compare everything with everything."""
 
+import re
 import string
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -80,3 +81,26 @@ def base_quality(text):
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(found) < 50 or 2 * len(repeated) > len(found)
     return len(found), sum(map(len, found)), n_symbols, len(lines) - len(set(lines)), len(repeated), failed
+
+
+def letter_runs(text):
+    return re.findall("[a-z\u00c0-\u00ff]+", (text or "").translate(LOWER))
+
+
+def spelling_variants(occurrences, min_length=6, min_count=5, dominance=5):
+    """``(word, form, root, n, n_near, form_n)``"""
+    counts = {word: n for word, n in Counter(occurrences).items() if len(word) >= min_length and n >= min_count}
+    near, forms = defaultdict(list), {}
+    for a, b in combinations(counts, 2):
+        if (a[0] == b[0] or a[-1] == b[-1]) and abs(len(a) - len(b)) < 2 and one_edit_apart(a, b):
+            near[a].append(b)
+            near[b].append(a)
+    for word, others in near.items():
+        commonest = min(others, key=lambda other: (-counts[other], other))
+        if counts[commonest] >= dominance * counts[word]:
+            forms[word] = commonest
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
