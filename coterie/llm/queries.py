@@ -1,17 +1,22 @@
-"""Ready-made ``(spark, data_dir)`` reports over the corpus tables of a data folder."""
+"""Ready-made reports. Most take ``(spark, data_dir)`` and read the corpus tables of that folder."""
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coterie.llm.bpe import Vocabulary, encode_texts
+from coterie.llm.chat import format_conversations, masked_texts, parse_turns
+from coterie.llm.collocations import find_collocations
 from coterie.llm.embeddings import similar_vector_groups
 from coterie.llm.language import fit_language_model, identify_languages
 from coterie.llm.licenses import scan_licenses
 from coterie.llm.lines import dedup_lines
 from coterie.llm.mixing import cycling_weights, plan_mix
 from coterie.llm.near_duplicates import near_duplicate_groups
+from coterie.llm.neighbors import build_index, search_index
 from coterie.llm.quality import fit_references, judge_quality
+from coterie.llm.urls import judge_urls
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -63,6 +68,73 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_corpus_table(spark, data_dir))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is a multiple of 20, the 20 others with the largest inner product that are found."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return search_index(build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best in each language."""
+    docs = read_corpus_table(spark, data_dir)
+    return find_collocations(docs, max_words=3, min_count=10, absorb_percent=50, per_language=2000)
+
+
+PHRASE_COLLOCATIONS_SQL = r"""
+    WITH pieces AS (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents),
+    split AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+    occurrences AS (
+        SELECT lang, unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+        FROM split, range(1, 4) sizes(size)),
+    counts AS MATERIALIZED (SELECT lang, words, count(*) AS a FROM occurrences GROUP BY ALL),
+    totals AS (SELECT lang, sum(a)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang),
+    candidates AS (FROM counts WHERE len(words) > 1 AND a >= 10),
+    held AS (SELECT lang, unnest([words[1:2], words[2:3]]) AS words, a FROM candidates WHERE len(words) = 3),
+    cuts AS (
+        SELECT *, unnest(range(1, len(words))) AS cut
+        FROM candidates c ANTI JOIN held h ON (h.lang, h.words) = (c.lang, c.words) AND 100 * h.a >= 50 * c.a),
+    scored AS (
+        SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.a, x.a AS l, y.a AS r,
+               (1000000::HUGEINT * c.a * c.a // (x.a::HUGEINT * y.a))::BIGINT AS score
+        FROM cuts c
+        JOIN counts x ON x.lang = c.lang AND x.words = c.words[:cut]
+        JOIN counts y ON y.lang = c.lang AND y.words = c.words[cut + 1:]
+        QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, cut) = 1)
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+           phrase, a, l, r, n, score
+    FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000"""
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format rows of ``(conv_id, turn, role, text)``, and digest what can be read back from each conversation.
+
+    ``turns_sha256`` covers the role and text of every turn, and ``loss_sha256`` the text under the loss mask. If they
+    equal the digests of the input, no turn was lost, forged or wrongly masked.
+    """
+    read_back = format_conversations(turns).select(
+        "conv_id",
+        "formatted",
+        parse_turns("formatted").alias("turns"),
+        F.array_join(masked_texts("formatted", "loss_spans"), "").alias("loss"),
+    )
+    return read_back.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        r"sha2(array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), ''), 256) AS turns_sha256",
+        "bigint(length(loss)) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
+        "bigint(length(formatted)) AS formatted_chars",
+    )
+
+
+def page_verdicts(pages: DataFrame, rules: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Whether each page is allowed or blocked, by the longest rule that fits its URL or else by the blocklist."""
+    return judge_urls(pages, rules, blocklist).select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
 def tokenize_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, packed ``token_ids``, ``ids_sha256`` and ``decoded_sha256``.
 
