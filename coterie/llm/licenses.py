@@ -2,13 +2,14 @@
 
 A block of text that holds a notice compresses better once the compressor has seen that notice's template, even if
 it is wrapped, commented out or slightly reworded. The bytes saved rank the templates. Compression cannot tell
-version 2 from version 3, so the best ones are then confirmed word by word.
+version 2 from version 3, nor see one added restriction, so the winners are then aligned with the text word by word.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from difflib import SequenceMatcher
 from functools import lru_cache, partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,27 +19,45 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coterie.llm import license_templates as wordings
 from coterie.llm.frames import Columns, measure_udf, whole_text
 from coterie.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES, Template
 
 # A candidate block reaches this many characters to either side of a cue.
 BLOCK_REACH = 300
 
-# A template is a winner if it saves this share of the bytes that it saves on its own text.
+# Where no sentence ends within this many characters of a notice, one is taken to end there.
+SENTENCE_REACH = 1000
+
+# A template of up to this many words is a one-liner. Its candidates are blocks of twice as many from its first word on.
+ONE_LINER_WORDS = 16
+
+# A template is a winner if it saves this share of the bytes that it saves on its own core.
 MIN_SAVING = 0.35
 
-# A winner is confirmed if this share of its words, and of the words found in their place, is unchanged.
+# A winner is confirmed if this share of its core is found.
 MIN_AGREEMENT = 0.85
 
+# A change of up to this many words rewords a template, and must not touch anything decisive. A longer one is a clause.
+REWORDING_WORDS = 3
+
 # The fastest levels store unmatched bytes as they are. Entropy coding would blur the savings on short notices.
 COMPRESSION = dict(strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=5, hash_log=12, window_log=16)
 
-WORD = re.compile(r"\d+(?:\.\d+)*(?![^\W_])|[^\W_]+")
+WORD = re.compile(r"[^\W_]+(?:(?<=\d)(?:\.\d+)+)?")
+LIST_MARK = re.compile(r"\d|[a-h]")
+SENTENCE_END = re.compile(r"[.!?](?=\W|\Z)|\n[^\w\n]*\n")
+CLAUSE_START = re.compile(rf"{SENTENCE_END.pattern}|;|\n[^\w\n]*(?=[A-Z][a-z]|SPDX)|(?i:{wordings.CONTRAST})")
+LONGER_NAME = re.compile(r"-[^\W_]|\+")
+NEGATION, QUALIFIER, SUBJECT = (
+    re.compile(pattern, re.IGNORECASE) for pattern in (wordings.NEGATION, wordings.QUALIFIER, wordings.SUBJECT)
+)
 CHANGE_MARKS = "[-%s-]", "{+%s+}"
-NEGATIONS = frozenset(["not", "never"])
 
 FINDING_SCHEMA = "license STRING, start BIGINT, end BIGINT, saved_bytes BIGINT, agreement DOUBLE, differences STRING"
 
+type Change = tuple[list[str], list[str]]
+
 
 class Finding(NamedTuple):
     license: str
@@ -49,26 +68,31 @@ class Finding(NamedTuple):
     differences: str
 
 
-class _Alignment(NamedTuple):
-    """Where among the words of a window a template lies, and how well it fits there."""
+class _Match(NamedTuple):
+    """A confirmed template: where it lies in the text, and the missing and added words of each change."""
 
+    score: int
+    template: int
     start: int
     end: int
+    saved_bytes: int
     n_agreeing: int
-    agreement: float
-    differences: str
+    changes: list[Change]
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, cues: str = CUES) -> DataFrame:
     """``(doc_id, license, start, end, saved_bytes, agreement, differences)`` for each notice in each whole ``text``.
 
-    ``start`` and the exclusive ``end`` count code points from 0. ``differences`` lists what departs from the
-    template, as ``[-missing-]`` and ``{+added+}`` words; it is empty for an exact wording. Case, punctuation and
-    line breaks never count. ``cues`` is a regular expression that should match in every template.
+    ``start`` and the exclusive ``end`` count code points from 0. ``differences`` lists what departs from the whole
+    template, as ``[-missing-]`` and ``{+added+}`` words. That includes paragraphs that are left out, and clauses that
+    are put in or that qualify the notice right after it. Only an exact wording has none, and an ``agreement`` of 1.
+    Case, punctuation, line breaks and the numbers of a list never count. A notice that its sentence denies is not
+    reported, nor is a known name that only starts a longer one. ``cues`` is a regular expression that should match
+    every few lines of every template.
 
-    A row without a notice, such as one with a null text, gives one row with nulls. Repeated rows and null ids are
-    scanned like any others, and further columns are ignored. Of overlapping notices, the one with the most
-    agreeing words is reported, and among equals that of the earlier template.
+    A row without a notice, such as one with a null text, gives one row with nulls, and an empty table gives no rows.
+    Repeated rows and null ids are scanned like any others, and further columns are ignored. Of overlapping notices,
+    the best aligned is reported, and among equals that of the shorter and then of the earlier template.
     """
     schema = f"findings ARRAY<STRUCT<{FINDING_SCHEMA}>>"
     scan = measure_udf(docs.sparkSession, partial(_scan_batch, tuple(templates), cues), schema)
@@ -88,27 +112,28 @@ class Scanner:
     def __init__(self, templates: Sequence[Template] = TEMPLATES, cues: str = CUES):
         self.templates = templates
         self._cue = re.compile(cues, re.IGNORECASE)
-        self._words = [WORD.findall(template.text.lower()) for template in templates]
-        self._plain = _compressor(b"")
-        self._primed = [_compressor(_spelled(words)) for words in self._words]
-        self._own_savings = np.array([self.savings(words)[index] for index, words in enumerate(self._words)])
+        self._words = [_words(template.text) for template in templates]
+        self._cores = [_words(template.core) for template in templates]
+        self._plain = _compressor([])
+        self._primed = list(map(_compressor, self._words))
+        self._own_savings = [self.savings(core, [index])[0] for index, core in enumerate(self._cores)]
         self._window = 2 * max(map(len, self._words), default=1)
+        self._passages, self._one_liners = [], defaultdict(list)
+        for index, words in enumerate(self._words):
+            (self._passages if len(words) > ONE_LINER_WORDS else self._one_liners[words[0]]).append(index)
 
     def scan(self, text: str) -> list[Finding]:
-        findings = []
-        for start, end in self._blocks(text):
-            matches = list(WORD.finditer(text, start, end))
-            for finding in self._scan_block([match[0].lower() for match in matches]):
-                first, last = matches[finding.start], matches[finding.end - 1]
-                findings.append(finding._replace(start=first.start(), end=last.end()))
-        return findings
-
-    def savings(self, words: Sequence[str]) -> np.ndarray:
-        """By how many bytes each template shrinks the compressed words."""
+        chosen = [match for start, end in self.blocks(text) for match in self._scan_block(text, start, end)]
+        limits = [*(match.start for match in chosen[1:]), len(text)]
+        return [self._finding(text, match, limit) for match, limit in zip(chosen, limits)]
+
+    def savings(self, words: Sequence[str], indexes: Sequence[int]) -> list[int]:
+        """By how many bytes each of these templates shrinks the compressed words."""
         block = _spelled(words)
-        return len(self._plain.compress(block)) - np.array([len(primed.compress(block)) for primed in self._primed])
+        size = len(self._plain.compress(block))
+        return [size - len(self._primed[index].compress(block)) for index in indexes]
 
-    def _blocks(self, text: str) -> list[list[int]]:
+    def blocks(self, text: str) -> list[list[int]]:
         """The stretches of text around the cues."""
         blocks = []
         for cue in self._cue.finditer(text):
@@ -117,73 +142,151 @@ class Scanner:
             blocks[-1][1] = cue.end() + BLOCK_REACH
         return blocks
 
-    def _scan_block(self, words: list[str]) -> list[Finding]:
-        """Notices that do not overlap, placed by word. A long block is read in windows that overlap by a notice."""
-        confirmed = []
-        for offset in range(0, max(1, len(words) - self._window), self._window):
-            window = words[offset : offset + 2 * self._window]
-            savings, present = self.savings(window), set(window)
-            winners = np.flatnonzero(savings >= MIN_SAVING * self._own_savings)
-            for index in sorted(winners, key=lambda index: -savings[index]):
-                for start, end, n_agreeing, agreement, differences in _occurrences(self._words[index], window, present):
-                    span = offset + start, offset + end
-                    finding = Finding(self.templates[index].license, *span, savings[index], agreement, differences)
-                    confirmed.append((-n_agreeing, -agreement, index, finding))
-        taken, findings = np.zeros(len(words), bool), []
-        for *_, finding in sorted(confirmed):
-            if not taken[finding.start : finding.end].any():
-                taken[finding.start : finding.end] = True
-                findings.append(finding)
-        return sorted(findings, key=lambda finding: finding.start)
+    def winners(self, words: list[str]) -> Iterator[tuple[slice, int, int]]:
+        """Candidates among the words of a block, each with a template that shrinks it well and the bytes saved.
+
+        For the longer templates, a long block is read in windows that overlap by twice the longest.
+        """
+        offsets = range(0, max(1, len(words) - self._window), self._window)
+        candidates = [(slice(at, at + 2 * self._window), self._passages) for at in offsets]
+        openings = ((at, self._one_liners[word]) for at, word in enumerate(words) if word in self._one_liners)
+        candidates += [(slice(at, at + 2 * ONE_LINER_WORDS), indexes) for at, indexes in openings]
+        for part, indexes in candidates:
+            ranked = sorted(zip(self.savings(words[part], indexes), indexes, strict=True), reverse=True)
+            yield from ((part, index, saved) for saved, index in ranked if saved >= MIN_SAVING * self._own_savings[index])
+
+    def _scan_block(self, text: str, start: int, end: int) -> list[_Match]:
+        """The confirmed templates of a block that no better one overlaps, in the order of the text."""
+        spans = list(WORD.finditer(text, start, end))
+        words, confirmed = [span[0].lower() for span in spans], []
+        for part, index, saved in self.winners(words):
+            for score, pairs in _occurrences(self._words[index], self._cores[index], words[part]):
+                first, last = spans[part.start + pairs[0][1]].start(), spans[part.start + pairs[-1][1]].end()
+                changes = self._changes(index, words[part], pairs)
+                if changes is not None and _applies(text, first, last, self._is_tag(index)):
+                    confirmed.append(_Match(score, index, first, last, saved, len(pairs), changes))
+
+        taken, chosen = np.zeros(end - start, bool), []
+        for match in sorted(confirmed, key=lambda m: (-m.score, len(self._words[m.template]), m.template, m.start)):
+            if not (place := taken[match.start - start : match.end - start]).any():
+                place[:] = True
+                chosen.append(match)
+        return sorted(chosen, key=lambda match: match.start)
+
+    def _is_tag(self, index: int) -> bool:
+        return len(self._words[index]) <= ONE_LINER_WORDS and ":" in self.templates[index].core
+
+    def _changes(self, index: int, words: list[str], pairs: list[tuple[int, int]]) -> list[Change] | None:
+        """What an alignment leaves unmatched. None if that is too much of the core, or something decisive in it."""
+        template, n_core = self._words[index], len(self._cores[index])
+        is_one_liner = len(template) <= ONE_LINER_WORDS
+        if sum(own < n_core for own, _ in pairs) < MIN_AGREEMENT * n_core or (is_one_liner and pairs[0][0] > 0):
+            return None
+        changes = []
+        ends = (-1, pairs[0][1] - 1), (len(template), pairs[-1][1] + 1)
+        for (own, found), (next_own, next_found) in pairwise([ends[0], *pairs, ends[1]]):
+            missing, added = template[own + 1 : next_own], words[found + 1 : next_found]
+            if not is_one_liner and not missing and len(added) == 1 and LIST_MARK.fullmatch(added[0]):
+                continue
+            from_core = template[own + 1 : min(next_own, n_core)]
+            if is_one_liner or (own + 1 < n_core and max(len(from_core), len(added)) <= REWORDING_WORDS):
+                numbers = (word[-1].isdigit() for word in from_core + added * is_one_liner)
+                if any(numbers) or not DECISIVE_WORDS.isdisjoint(from_core + added):
+                    return None
+            changes.append((missing, added))
+        return changes
+
+    def _finding(self, text: str, match: _Match, limit: int) -> Finding:
+        end = _end_of_added_clauses(text, match.end, limit)
+        changes = [*match.changes, ([], _words(text[match.end : end]))]
+        n_changed = sum(max(map(len, change)) for change in changes)
+        marked = (mark % " ".join(words) for change in changes for mark, words in zip(CHANGE_MARKS, change) if words)
+        agreement = match.n_agreeing / (match.n_agreeing + n_changed)
+        license = self.templates[match.template].license
+        return Finding(license, match.start, end, match.saved_bytes, agreement, " ".join(marked))
 
 
 _scanner = lru_cache(maxsize=1)(Scanner)
 
 
+def align(template: Sequence[str], words: Sequence[str]) -> tuple[int, list[tuple[int, int]]]:
+    """The best local alignment (Smith and Waterman 1981): its score, and the positions of its equal words.
+
+    An equal word scores 2, and each one that is missing or added between those costs 1.
+    """
+    places = defaultdict(list)
+    for at, word in enumerate(words):
+        places[word].append(at)
+    scores, slope = np.zeros((len(template) + 1, len(words) + 1), np.int64), np.arange(len(words) + 1)
+    for row, word in enumerate(template):
+        reached, equal = np.maximum(scores[row] - 1, 0), np.array(places[word], np.int64)
+        reached[equal + 1] = np.maximum(reached[equal + 1], scores[row, equal] + 2)
+        scores[row + 1] = np.maximum.accumulate(reached + slope) - slope
+
+    row, column = divmod(int(scores.argmax()), len(slope))
+    best, pairs = int(scores[row, column]), []
+    while score := scores[row, column]:
+        if template[row - 1] == words[column - 1] and score == scores[row - 1, column - 1] + 2:
+            row, column = row - 1, column - 1
+            pairs.append((row, column))
+        elif score == scores[row - 1, column] - 1:
+            row -= 1
+        else:
+            column -= 1
+    return best, pairs[::-1]
+
+
+def _occurrences(template: list[str], core: list[str], words: list[str]) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """The best alignment, and then the best to either side of it, as long as they score a point for each core word."""
+    gaps = [(0, len(words))]
+    while gaps:
+        low, high = gaps.pop()
+        if sum(map(set(words[low:high]).__contains__, core)) < MIN_AGREEMENT * len(core):
+            continue
+        score, pairs = align(template, words[low:high])
+        if score >= len(core):
+            yield score, [(own, low + found) for own, found in pairs]
+            gaps += [(low, low + pairs[0][1]), (low + pairs[-1][1] + 1, high)]
+
+
+def _applies(text: str, start: int, end: int, is_tag: bool) -> bool:
+    """Whether words that match a template mean it. A tag needs its colon, and no name may go on or be denied."""
+    low = max(0, start - SENTENCE_REACH)
+    # The search looks a little past the start, since a capital there may open the sentence.
+    opened = max((found.end() for found in CLAUSE_START.finditer(text, low, start + 4) if found.end() <= start), default=low)
+    denied = NEGATION.search(text, opened, start)
+    return not denied and not LONGER_NAME.match(text, end) and (not is_tag or ":" in text[start:end])
+
+
+def _end_of_added_clauses(text: str, end: int, limit: int) -> int:
+    """Where the clauses end that qualify a notice which ends at ``end``. The next notice starts at ``limit``."""
+    while first := WORD.search(text, end, min(limit, end + SENTENCE_REACH)):
+        reach = min(limit, first.start() + SENTENCE_REACH)
+        closed = SENTENCE_END.search(text, first.start(), reach)
+        clause = text[first.start() : closed.start() if closed else reach]
+        stands_alone = "\n" in text[end : first.start()] or SENTENCE_END.search(text, end, first.start())
+        if not QUALIFIER.search(clause) or (stands_alone and not SUBJECT.search(clause)):
+            break
+        end = first.start() + len(clause.rstrip())
+    return end
+
+
+def _words(text: str) -> list[str]:
+    return [word.lower() for word in WORD.findall(text)]
+
+
 def _spelled(words: Sequence[str]) -> bytes:
-    """Words as the compressor sees them. It finds no matches in the last bytes of its input, so these are padding."""
-    return f" {' '.join(words)} ".encode() + bytes(range(1, 13))
+    """Words as the compressor sees them.
+
+    It finds no matches in the last bytes of its input, and stores a block as it is unless it shrinks by some bytes.
+    So the words are followed by padding that always shrinks.
+    """
+    return f" {' '.join(words)} ".encode() + bytes(128)
 
 
-def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    primer = zstandard.ZstdCompressionDict(dictionary or _spelled([]), zstandard.DICT_TYPE_RAWCONTENT)
+def _compressor(template: Sequence[str]) -> zstandard.ZstdCompressor:
+    content = bytes(range(1, 9)) + f" {' '.join(template)} ".encode() + bytes(range(1, 17))
+    primer = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     parameters = zstandard.ZstdCompressionParameters(**COMPRESSION)
     primer.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=primer, compression_params=parameters)
-
-
-def _occurrences(template: list[str], window: list[str], present: set[str]) -> Iterator[_Alignment]:
-    """Each place where the window has the template, sought around their longest common runs of words."""
-    if sum(word in present for word in template) < MIN_AGREEMENT * len(template):
-        return
-    slack = int(len(template) * (1 / MIN_AGREEMENT - 1))
-    search, gaps = SequenceMatcher(None, window, template, autojunk=False), [(0, len(window))]
-    while gaps:
-        low, high = gaps.pop()
-        at, at_template, size = search.find_longest_match(low, high)
-        if size == 0 or size < MIN_AGREEMENT * len(template) / (2 * slack + 1):
-            continue
-        start, end = max(low, at - at_template - slack), min(high, at - at_template + len(template) + slack)
-        if found := _compare(template, window, start, end):
-            yield found
-            at, size = found[0], found[1] - found[0]
-        gaps += [(low, at), (at + size, high)]
-
-
-def _compare(template: list[str], window: list[str], start: int, end: int) -> _Alignment | None:
-    """Align the template with a stretch of words. None if too much differs, or anything decisive."""
-    stretch = window[start:end]
-    steps = SequenceMatcher(None, template, stretch, autojunk=False).get_opcodes()
-    equal = [step for step in steps if step[0] == "equal"]
-    first, last, n_agreeing = equal[0][3], equal[-1][4], sum(step[2] - step[1] for step in equal)
-    changes = [(template[a:b], stretch[max(c, first) : min(d, last)]) for kind, a, b, c, d in steps if kind != "equal"]
-    agreement = n_agreeing / max(len(template), last - first)
-    decisive = any(
-        not DECISIVE_WORDS.isdisjoint(missing + added) or any(word[0].isdigit() for word in missing)
-        for missing, added in changes
-    )
-    denied = not NEGATIONS.isdisjoint(window[max(0, start + first - 2) : start + first])
-    if agreement < MIN_AGREEMENT or decisive or denied:
-        return None
-    marked = (mark % " ".join(words) for change in changes for mark, words in zip(CHANGE_MARKS, change) if words)
-    return _Alignment(start + first, start + last, n_agreeing, agreement, " ".join(marked))

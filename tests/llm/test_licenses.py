@@ -1,12 +1,22 @@
+"""The reworded and restricted licenses here are made up for the tests."""
+
+import random
 import textwrap
+from functools import cache
+from itertools import product
 
 import pytest
 
-from coterie.llm.license_templates import PASSAGES, TEMPLATES
-from coterie.llm.licenses import Scanner, scan_licenses
+from coterie.llm import license_templates as wordings
+from coterie.llm.license_templates import TEMPLATES, Template
+from coterie.llm.licenses import Scanner, align, scan_licenses
 from coterie.llm.queries import license_notices
 from tests.folders import bag
-from tests.llm.corpora import LANGUAGES, document, odd_documents, prose
+from tests.llm.corpora import LANGUAGES, document, edited, odd_documents, prose
+
+PASSAGES = {passage.license: Template(*(" ".join(part.split()) for part in passage)) for passage in wordings.PASSAGES}
+MIT = PASSAGES["MIT"]
+NONCOMMERCIAL = "The Software may not be used for any commercial purpose."
 
 SAMPLE_NOTICES = {
     "Released under the MIT License.": "MIT",
@@ -17,47 +27,129 @@ SAMPLE_NOTICES = {
 }
 
 
+class ExhaustiveScanner(Scanner):
+    """Aligns every template with the whole text, without cues, windows or compression."""
+
+    def blocks(self, text):
+        return [[0, len(text)]]
+
+    def winners(self, words):
+        return ((slice(0, len(words)), index, 0) for index in range(len(self.templates)))
+
+
 @pytest.fixture(scope="module")
 def scanner():
     return Scanner()
 
 
+def summary(findings):
+    return [(finding.license, finding.differences) for finding in findings]
+
+
 def test_every_template_is_found_as_a_wrapped_comment_in_any_prose(scanner):
     for seed, template in enumerate(TEMPLATES):
         comment = textwrap.indent(textwrap.fill(" ".join(template.text.upper().split()), 50), " * ")
         for lang in LANGUAGES:
             before = prose(seed, lang=lang)
             found = scanner.scan(f"{before}\n{comment}\n{prose(-seed - 1, lang=lang)}")
-            assert [(finding.license, finding.differences) for finding in found] == [(template.license, "")]
-            assert found[0].start == len(before) + 4
+            assert summary(found) == [(template.license, "")], template
+            assert (found[0].start, found[0].agreement) == (len(before) + 4, 1)
 
 
 def test_the_right_template_saves_the_most(scanner):
-    savings = scanner.savings(PASSAGES["ISC"].lower().replace(",", "").split())
-    assert TEMPLATES[savings.argmax()].license == "ISC"
+    savings = scanner.savings(PASSAGES["ISC"].core.lower().replace(",", "").split(), range(len(TEMPLATES)))
+    assert TEMPLATES[savings.index(max(savings))].license == "ISC"
+
+
+def test_the_alignment_is_the_best_of_all():
+    @cache
+    def best_from(a, b):
+        if not a or not b:
+            return 0
+        return max(0, best_from(a[1:], b) - 1, best_from(a, b[1:]) - 1, (2 + best_from(a[1:], b[1:])) * (a[0] == b[0]))
+
+    rng = random.Random(0)
+    for _ in range(200):
+        a, b = ("".join(rng.choices("abcd", k=rng.randrange(1, 12))) for _ in range(2))
+        score, pairs = align(a, b)
+        assert score == max(best_from(a[i:], b[j:]) for i, j in product(range(len(a)), range(len(b))))
+        assert all(a[i] == b[j] for i, j in pairs)
+        assert not pairs or score == 4 * len(pairs) - 2 - (sum(pairs[-1]) - sum(pairs[0]))
+
+
+def test_the_scan_equals_aligning_every_template_everywhere(scanner):
+    rng, exhaustive, n_found = random.Random(0), ExhaustiveScanner(), 0
+    for seed in range(40):
+        passages = [edited(passage.text, seed, rng.randrange(4)) for passage in rng.sample(list(PASSAGES.values()), 2)]
+        parts = [*passages, *(template.core for template in rng.sample(TEMPLATES, 4)), NONCOMMERCIAL, prose(seed, 300)]
+        text = "\n".join(rng.sample(parts, len(parts)))
+        found = [finding._replace(saved_bytes=0) for finding in scanner.scan(text)]
+        assert found == exhaustive.scan(text)
+        n_found += len(found)
+    assert n_found > 200
 
 
-def test_a_reworded_notice_is_reported_with_its_differences(scanner):
-    (found,) = scanner.scan(PASSAGES["MIT"].replace("any person", "anyone").replace("publish,", "publish, print,"))
-    assert (found.license, found.differences) == ("MIT", "[-any person-] {+anyone+} {+print+}")
+@pytest.mark.parametrize(
+    ("text", "license", "differences"),
+    [
+        (MIT.text.replace("any person", "anyone").replace("publish,", "publish, print,"), "MIT", "[-any person-] {+anyone+} {+print+}"),
+        (f"{MIT.text}\n\n{NONCOMMERCIAL} Thanks to all.", "MIT", f"{{+{NONCOMMERCIAL[:-1].lower()}+}}"),
+        (MIT.text.replace("Software. THE", "Software. Use it for Good, not Evil. THE"), "MIT", "{+use it for good not evil+}"),
+        (f"{MIT.text}\nNo news came that day.", "MIT", ""),
+        (PASSAGES["BSD-3-Clause"].text.replace("Redistributions", "1. Redistributions"), "BSD-3-Clause", ""),
+        ("Released under the MIT License, for teaching only. Enjoy!", "MIT", "{+for teaching only+}"),
+        ("SPDX-License-Identifier: MIT-0", "MIT-0", ""),
+        ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0-or-later", ""),
+        ("SPDX-License-Identifier: MIT AND Proprietary", "MIT", "{+and proprietary+}"),
+        ("# Do not edit\n# License: MIT", "MIT", ""),
+        ("The license is short. License: MIT", "MIT", ""),
+        ("Licensed under the GPLv3.", "GPL-3.0", ""),
+        ("Licensed under the GPLv2 or later.", "GPL-2.0", "{+or later+}"),
+        ("It is not under the MIT License but under the ISC License.", "ISC", ""),
+    ],
+    ids=lambda value: value[-30:],
+)
+def test_a_notice_is_reported_with_its_differences(scanner, text, license, differences):
+    found = scanner.scan(text)
+    assert summary(found) == [(license, differences)] and (found[0].agreement == 1) == (not differences)
+
+
+def test_a_grant_with_other_conditions_is_never_an_exact_match(scanner):
+    (found,) = scanner.scan(f"{MIT.core} {NONCOMMERCIAL}")
+    assert found.license == "MIT" and found.agreement < 0.5
+    assert "copyright notice" in found.differences and found.differences.endswith("any commercial purpose+}")
+    (found,) = scanner.scan(PASSAGES["BSD-4-Clause"].core)
+    assert found.license == "BSD-4-Clause" and found.differences.startswith("[-this software is provided")
 
 
 @pytest.mark.parametrize(
     "text",
     [
         "A driving license is needed; the copyright talk is at MIT.",
+        "Eine License mit vielen Regeln.",
         "Licensed under the GNU General Public License, version 4.",
+        "SPDX-License-Identifier: MIT-Modern-Variant",
         "This is not released under the MIT License.",
-        PASSAGES["MIT"].replace("is hereby granted", "is not granted"),
+        "This code is not made available under the MIT License.",
+        "# The fonts aren't, whatever the site says,\n# under the MIT License.",
+        MIT.text.replace("is hereby granted", "is not granted"),
     ],
+    ids=lambda text: text[:40],
 )
 def test_near_misses_are_not_confirmed(scanner, text):
     assert scanner.scan(text) == []
 
 
+def test_a_tie_goes_to_the_earlier_template():
+    twins = [Template(name, "under the Twin License") for name in "ab"]
+    assert [Scanner(order).scan("under the Twin License")[0].license for order in (twins, twins[::-1])] == ["a", "b"]
+
+
 def test_every_notice_of_a_long_block_is_found(scanner):
     found = scanner.scan(" ".join(40 * list(SAMPLE_NOTICES)))
     assert [finding.license for finding in found] == 40 * list(SAMPLE_NOTICES.values())
+    found = scanner.scan("\n".join(passage.text for passage in 2 * list(PASSAGES.values())))
+    assert summary(found) == 2 * [(license, "") for license in PASSAGES]
 
 
 def test_the_sample_equals_a_search_for_its_notices(spark, sample_dir, sample):
