@@ -21,14 +21,17 @@ CHUNK_ARCS = 2_000_000
 def connected_components(graph: Graph) -> DataFrame:
     """``(vertex_id, component_id, component_size)``, where a component is named by its smallest id.
 
-    Arcs are partitioned by vertex, and each task contracts the connected pieces among its own arcs to
-    one randomly chosen member. Each step removes a constant share of the vertices in expectation
-    (Bögeholz, Brand and Todor 2020), so even a long chain takes O(log n) steps.
+    Each task contracts the connected pieces among its own arcs to one randomly chosen member. Each step removes a
+    constant share of the vertices in expectation (Bögeholz, Brand and Todor 2020), so even a long chain takes
+    O(log n) steps. The first takes the edges where they lie, which shrinks a star to one edge per partition before
+    any shuffle could bring it together. Later steps partition the arcs by vertex.
     """
     graph.require_single()
     steps = []
     while True:
-        arcs = graph.ends.partition(both_directions(graph.edges), ["vertex_id"])
+        arcs = both_directions(graph.edges)
+        if steps:
+            arcs = graph.ends.partition(arcs, ["vertex_id"])
         steps.append(Checkpoint(arcs, graph.ends.n_rows).derive(_local_roots(arcs, seed=len(steps))))
         between_roots = graph.attach(steps[-1]).selectExpr("src_root AS src", "dst_root AS dst")
         contracted = steps[-1].derive(canonical_edges(between_roots, simple=True))
