@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coterie.llm.arrays import slices
+from coterie.session import shuffle_partitions
 
 type Columns = dict[str, np.ndarray | pa.Array | list]
 
@@ -85,12 +86,12 @@ def map_tiles(
     keys: Sequence[str],
     work: Callable[[pa.RecordBatch], Columns],
     schema: str,
-    n_tasks: int | None = None,
+    n_tiles: int | None = None,
 ) -> DataFrame:
     """Call ``work`` on the rows of each value of the integer ``keys``. The caller keeps these tiles small.
 
     Unlike ``applyInArrow``, this moves many tiles in one batch, which matters when most have two or three rows.
-    Spark sizes tasks by their bytes. Where few bytes bring much work, ``n_tasks`` fixes their number instead.
+    Spark sizes tasks by their bytes. Where few bytes bring much work, pass ``n_tiles`` to spread the tiles thinly.
     """
 
     def work_on_each(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
@@ -98,7 +99,7 @@ def map_tiles(
         yield dict(zip(fields.names, done.columns, strict=True))
 
     fields = _arrow_schema(schema)
-    return map_tiles_together(frame, keys, work_on_each, schema, n_tasks)
+    return map_tiles_together(frame, keys, work_on_each, schema, n_tiles)
 
 
 def map_tiles_together(
@@ -106,9 +107,10 @@ def map_tiles_together(
     keys: Sequence[str],
     work: Callable[[pa.RecordBatch, np.ndarray], Iterable[Columns]],
     schema: str,
-    n_tasks: int | None = None,
+    n_tiles: int | None = None,
 ) -> DataFrame:
     """Like :func:`map_tiles`, but ``work`` gets a batch of whole tiles with their offsets, and yields its results."""
+    n_tasks = n_tiles and 4 * min(n_tiles, shuffle_partitions(frame.sparkSession))
     dealt = frame.repartition(n_tasks, *keys) if n_tasks else frame.repartition(*keys)
     return _map_partitions(
         dealt.sortWithinPartitions(*keys),

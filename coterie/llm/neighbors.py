@@ -5,7 +5,7 @@ random. In every iteration, Spark joins each node's neighbours with the nodes wh
 are neighbours of a neighbour; they are scored, and each keeps the other if it beats one that it has.
 
 A query walks the graph of every shard, so no step of a walk waits for a shuffle. Building takes work in proportion to
-the vectors. A query scores a bounded part of each shard, and so costs in proportion to their number.
+the vectors. A query scores a part of each shard, and so costs in proportion to their number.
 """
 
 import logging
@@ -22,12 +22,11 @@ from coterie.llm.arrays import Ragged
 from coterie.llm.frames import Columns, first_of_each, map_tiles
 from coterie.llm.vectors import packed_vectors, unpack_vectors
 from coterie.operators.joins import lookup, stack
-from coterie.session import shuffle_partitions
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 
 log = logging.getLogger(__name__)
 
-DEGREE = 24
+DEGREE = 32
 MAX_ITERATIONS = 10
 
 # The descent ends once an iteration replaces less than this share of the neighbours.
@@ -40,17 +39,21 @@ NODE_COMPONENTS = "greatest(width, 64)"
 # A table that would fit fewer shards is still spread over this many, as far as each gets a few hundred vectors.
 MIN_SHARDS, MIN_SHARD_ROWS = 8, 256
 
-# A walk remembers its best BEAM nodes, and follows the links of STRIDE of them at a time.
-BEAM, STRIDE = 48, 4
+# A walk remembers a *beam* of its best nodes, and follows the links of this many of them at a time.
+STRIDE = 4
 
-# Links to random nodes, which lead out of a crowd of near copies. The first of them form a ring through the shard.
-N_RANDOM_LINKS = 4
+# Each shard widens its beam until so many of its queries find this share of their true nearest there.
+N_TRIAL_QUERIES, MIN_RECALL = 64, 0.95
+
+# Links to far nodes, which lead out of a crowd of near copies. The first of them form a ring through the shard.
+N_LEAPS = 4
 
 # The components that a task gathers for scoring at a time.
 CHUNK_COMPONENTS = 1 << 21
 
 SHARD = ["width", "shard"]
 GRAPH_SCHEMA = "width INT, shard BIGINT, node INT, neighbors ARRAY<INT>, n_new INT"
+HIT_SCHEMA = "query_id BIGINT, digest BINARY, first_id BIGINT, score DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -95,11 +98,10 @@ def build_index(
     dealt = lookup(rows.expand(distinct, rows.n_rows), shards, ["width"])
     nodes = rows.derive(dealt.selectExpr("* EXCEPT (n_shards)", "pmod(xxhash64(digest), n_shards) AS shard"))
 
-    n_tasks = _n_tasks(nodes.frame, shards.totals["n_shards"])
     graph = nodes.derive(_random_graph(nodes.frame, degree))
     for iteration in range(1, max_iterations + 1):
         joined = stack([nodes.frame.drop("first_id"), _neighborhoods(graph.frame, degree, iteration)])
-        improved = map_tiles(joined, SHARD, _descend, GRAPH_SCHEMA, n_tasks)
+        improved = map_tiles(joined, SHARD, _descend, GRAPH_SCHEMA, shards.totals["n_shards"])
         graph = nodes.derive(improved, n_new=total("n_new"), n_arcs=total("size(neighbors)"))
         log.info("iteration %d replaced %d of %d neighbours", iteration, graph.totals["n_new"], graph.totals["n_arcs"])
         if graph.totals["n_new"] <= SETTLED_SHARE * graph.totals["n_arcs"]:
@@ -107,12 +109,12 @@ def build_index(
     return NeighborIndex(rows.select("vec_id", "digest"), shards, nodes, graph, degree)
 
 
-def search_index(index: NeighborIndex, queries: DataFrame, k: int = 10, beam: int = BEAM) -> DataFrame:
+def search_index(index: NeighborIndex, queries: DataFrame, k: int = 10, min_recall: float = MIN_RECALL) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest that are found for each row of ``(vec_id, embedding)``.
 
     The score is the inner product of the original vectors in double precision, and ties go to the smaller id. A query
     meets the vectors of its own length, except those with its own id, and gets all of them if there are no more than
-    ``k``. A wider ``beam`` finds more of the true nearest and takes longer.
+    ``k``. Each shard tries a few of its queries against brute force, and walks as widely as ``min_recall`` takes.
 
     Queries that :func:`build_index` would leave out get no rows, and neither does an empty table. Rows that repeat an
     id count as one query or one candidate, with the best score of their vectors.
@@ -129,10 +131,8 @@ def search_index(index: NeighborIndex, queries: DataFrame, k: int = 10, beam: in
     shards = stack([index.nodes.frame, _neighborhoods(index.graph.frame, index.degree, seed=0)])
     tiles = stack([shards.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1}L)) AS block"), visits])
     # One more than asked for, since the query's own id may be among them.
-    walk = partial(_search_shard, k + 1, max(beam, 2 * k))
-    n_tasks = _n_tasks(tiles, n_blocks * index.shards.totals["n_shards"])
-    hit_schema = "query_id BIGINT, digest BINARY, first_id BIGINT, score DOUBLE"
-    hits = map_tiles(tiles, [*SHARD, "block"], walk, hit_schema, n_tasks)
+    walk = partial(_search_shard, k + 1, min_recall)
+    hits = map_tiles(tiles, [*SHARD, "block"], walk, HIT_SCHEMA, n_blocks * index.shards.totals["n_shards"])
     return _nearest_members(hits, index.members, k)
 
 
@@ -141,11 +141,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where("vec_id IS NOT NULL AND vector IS NOT NULL")
 
 
-def _n_tasks(frame: DataFrame, n_tiles: int) -> int:
-    """Enough tasks that few of them get two tiles."""
-    return max(1, min(4 * n_tiles, 4 * shuffle_partitions(frame.sparkSession)))
-
-
 def _random_graph(nodes: DataFrame, degree: int) -> DataFrame:
     """Each node draws one neighbour from each of ``degree`` equal stretches of the nodes that follow it."""
     stretch = "((count - 1) DIV degree)"
@@ -237,16 +232,18 @@ def _best_offers(
     return offered[best], scores[best]
 
 
-def _search_shard(n_hits: int, beam: int, tile: pa.RecordBatch) -> Columns:
+def _search_shard(n_hits: int, min_recall: float, tile: pa.RecordBatch) -> Columns:
     """Walk one shard for a block of queries, and score the nodes at which each walk ends exactly."""
     nodes, neighbors, followers = _unpack_shard(tile)
-    queries = tile.filter(tile["query_id"].is_valid())
+    queries = tile.filter(tile["query_id"].is_valid()).sort_by("vector")
     if not len(queries):
         return dict.fromkeys(["query_id", "digest", "first_id", "score"], [])
     vectors, first_ids = unpack_vectors(nodes), nodes["first_id"].to_numpy()
-    leaps = 1 + np.arange(N_RANDOM_LINKS) ** 2 * len(nodes) // (N_RANDOM_LINKS**2 + 1)
+    leaps = 1 + np.arange(N_LEAPS) ** 2 * len(nodes) // (N_LEAPS**2 + 1)
     links = np.hstack([neighbors, followers, (np.arange(len(nodes))[:, None] + leaps) % len(nodes)])
     points, hits = _single_precision(vectors), []
+    trials = unpack_vectors(queries.take(np.unique(np.arange(N_TRIAL_QUERIES) * len(queries) // N_TRIAL_QUERIES)))
+    beam = _wide_enough_beam(_single_precision(trials, axis=1), points, links, min(n_hits, len(nodes)), min_recall)
 
     step = max(1, CHUNK_COMPONENTS // max(beam * vectors.shape[1], len(nodes) // 8))
     for start in range(0, len(queries), step):
@@ -263,6 +260,18 @@ def _search_shard(n_hits: int, beam: int, tile: pa.RecordBatch) -> Columns:
     return {"query_id": queries["query_id"].take(rows), **named, "score": scores}
 
 
+def _wide_enough_beam(trials: np.ndarray, points: np.ndarray, links: np.ndarray, n_hits: int, min_recall: float) -> int:
+    """Vectors that lie in clusters need a narrow beam, and those that spread over many dimensions a wide one."""
+    scores, beam = trials @ points.T, 2 * n_hits
+    is_nearest = scores >= np.partition(scores, -n_hits)[:, [-n_hits]]
+    while beam < len(points):
+        n_found = np.take_along_axis(is_nearest, greedy_search(trials, points, links, beam), axis=1).sum(axis=1)
+        if np.minimum(n_found, n_hits).mean() >= min_recall * n_hits:
+            break
+        beam += beam // 2
+    return beam
+
+
 def greedy_search(queries: np.ndarray, points: np.ndarray, links: np.ndarray, beam: int) -> np.ndarray:
     """For each query, the best ``beam`` nodes that it sees, once it has followed the ``links`` of all of them."""
     beam, everyone = min(beam, len(points)), np.arange(len(queries))
