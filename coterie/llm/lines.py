@@ -1,65 +1,86 @@
-"""Removing the lines of a corpus that repeat an earlier line, exactly or within one edited word.
+"""Removing the lines of a corpus that repeat an earlier line, exactly or within a few edited characters.
 
-This is a deletion-neighbourhood join (Bocek, Hunt and Stiller 2007). A line's *variants* are the line itself and
-the line without each of its words. Two lines are one edit apart if one is a variant of the other, or if they have
-the same variant for the same position. So each line needs comparing with the earliest holder of a variant only,
-and a line that occurs a billion times costs no more than a billion different ones.
+This is a deletion-neighbourhood join (Bocek, Hunt and Stiller 2007). A line's *variants* are what is left of it after
+any deletions within the bound. Two lines are within the bound if they have a variant in common and need few enough
+deletions for it, where two deletions at the same place count as one replacement. So each line needs comparing with
+the earliest holder of a variant only, and a billion lines from one template cost no more than a billion others.
+
+A line has more variants than characters, so two filters first rule out most of them. Neither loses a match.
 """
 
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import lru_cache, partial
+from itertools import batched, combinations, product
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from coterie.functions.arithmetic import total
-from coterie.llm.arrays import GOLDEN_GAMMA, Ragged, mix, split_lines, word_hashes
+from coterie.functions.arithmetic import pick, total
+from coterie.llm.arrays import GOLDEN_GAMMA, Ragged, code_points, mix
 from coterie.llm.bloom import BloomFilter
-from coterie.llm.frames import ROW, Columns, map_texts, measure_udf, unwrapped, whole_text, with_measures, wrapped
+from coterie.llm.frames import (
+    ROW,
+    Columns,
+    map_batches,
+    map_texts,
+    measure_udf,
+    unwrapped,
+    whole_text,
+    with_measures,
+    wrapped,
+)
 from coterie.operators.joins import join_evenly, lookup, stack
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 
-# In a shorter line, one word is too much of the content to overlook.
-MIN_NEAR_WORDS = 8
+MAX_EDITS = 1
+
+# Variants are made for this many characters of a line at a time, or for none of them.
+WINDOW = 16
+
+VARIANTS_PER_BATCH = 100_000
 
 # ``version`` is a hash of the text. It tells apart different texts under one id.
 DOCUMENT = ["doc_id", "version"]
+LINE = [*DOCUMENT, "line_no"]
 PLACE = "struct(doc_id, version, line_no)"
-LINE_SCHEMA = "doc_id BIGINT, version INT, line_no INT, forward BIGINT, backward BIGINT, halves ARRAY<BIGINT>"
-
-# The ``gap`` of a variant is the number of the deleted word, from 1, or one of these.
-NO_GAP, ANY_GAP = 0, -1
+LINE_SCHEMA = "doc_id BIGINT, version INT, line_no INT, high BIGINT, low BIGINT, segments ARRAY<BIGINT>"
+VARIANT_SCHEMA = "doc_id BIGINT, version INT, line_no INT, variant BIGINT, n_dropped BIGINT, n_spare BIGINT"
 
 
-def dedup_lines(docs: DataFrame, min_near_words: int = MIN_NEAR_WORDS) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Every row, with repeated lines cut from its ``text`` and counted in ``n_exact_lines`` and ``n_near_lines``.
 
-    Lines end at line feeds and are ordered by ``doc_id`` and position. A line goes if any earlier line, kept or
-    not, has the same words. It also goes if both have at least ``min_near_words`` words and differ by one word
-    that is inserted, deleted or replaced. Lines without words always stay.
+    Lines end at line feeds and are ordered by ``doc_id`` and position. They are compared as their words joined by
+    single spaces. A line goes if any earlier line, kept or not, equals it or is within ``max_edits`` inserted, deleted
+    or replaced code points. That holds at every length, for very long lines as for those of one character; only lines
+    without words always stay. Above one edit, the work for a line that resembles another grows with that power of
+    its length.
 
     A null text stays null, and a row with a null id is left as it is and affects no other. Repeated rows count as
-    one document and get the same result. Different texts under one id are ordered by a hash. Other columns are
-    kept, except that the two counts replace any of the same names.
+    one document and get the same result. Different texts under one id are ordered by a hash. An empty table stays
+    empty. Other columns are kept, except that the two counts replace any of the same names.
     """
-    if min_near_words < 2:
-        raise ValueError("lines that differ by a word need at least two words")
+    if max_edits < 0:
+        raise ValueError("the number of edits cannot be negative")
     keys = {"doc_id": F.col("doc_id").cast("long"), "version": F.hash("text")}
     texts = docs.select(*(key.alias(name) for name, key in keys.items()), whole_text().alias("text")).dropna()
-    hashed = map_texts(texts, partial(_hash_lines, min_near_words), LINE_SCHEMA)
-    lines = checkpoint(hashed, n_halves=total("size(halves)"))
+    hashed = map_texts(texts, partial(_hash_lines, max_edits), LINE_SCHEMA)
+    lines = checkpoint(hashed, n_segments=total("size(segments)"))
 
     repeated = (
-        lines.frame.groupBy("forward", "backward")
+        lines.frame.groupBy("high", "low")
         .agg(F.expr(f"min({PLACE}) AS first"), F.expr("count(1) AS n_lines"))
         .where("n_lines > 1")
     )
-    marked = lookup(lines, repeated.drop("n_lines"), ["forward", "backward"], "left")
+    marked = lookup(lines, repeated.drop("n_lines"), ["high", "low"], "left")
     exact = marked.where(f"first < {PLACE}").selectExpr(*DOCUMENT, "line_no AS exact")
-    halves = marked.where(f"first IS NULL OR first = {PLACE}").selectExpr(*DOCUMENT, "line_no", "explode(halves) half")
-    suspects = _suspect_lines(texts, lines.expand(halves, lines.totals["n_halves"]))
-    near = _near_copies(suspects).selectExpr("place.doc_id", "place.version", "place.line_no AS near")
+    segments = marked.where(f"first IS NULL OR first = {PLACE}").selectExpr(*LINE, "explode(segments) AS segment")
+    suspects = _suspect_lines(texts, lines.expand(segments, lines.totals["n_segments"]))
+    near = _near_copies(_with_open_windows(suspects, max_edits), max_edits).selectExpr(*DOCUMENT, "line_no AS near")
 
     cuts = stack([exact, near]).groupBy(*DOCUMENT).agg(*(F.collect_set(kind).alias(kind) for kind in ("exact", "near")))
     text = F.col(ROW)["text"]
@@ -71,103 +92,189 @@ def dedup_lines(docs: DataFrame, min_near_words: int = MIN_NEAR_WORDS) -> DataFr
     )
 
 
-def _running_hashes(words: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """Running sums of a hash of each word with its position. The difference of two is the hash of a run of words."""
-    sums = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(mix(words + positions.view(np.uint64) * GOLDEN_GAMMA), out=sums[1:])
-    return sums.view(np.int64)
+def uncut_texts(cut: DataFrame, originals: DataFrame) -> DataFrame:
+    """``(doc_id, text)`` for those ``originals`` that are in ``cut`` with fewer lines.
 
-
-def _hash_lines(min_near_words: int, docs: pa.RecordBatch) -> Columns:
-    """For each line with words: a 128-bit hash in two parts, and hashes of about its first and its last half."""
-    words, lines = split_lines(docs["text"])
-    filled, positions = lines.values > 0, words.positions
-    starts, ends, sizes = words.offsets[:-1][filled], words.offsets[1:][filled], lines.values[filled]
-    forward = _running_hashes(words.values, positions)
-    backward = _running_hashes(words.values, positions - np.repeat(lines.values, lines.values))
-
-    # Two lines are compared on the halves of the shorter. Rounding their length down makes it mostly the same.
-    own, shorter = (np.minimum(np.maximum(n // 8 * 4, min_near_words // 2), sizes) for n in (sizes, sizes - 1))
-    halves = [(forward[starts + n] - forward[starts], backward[ends] - backward[ends - n]) for n in (own, shorter)]
-    used = np.repeat([sizes >= min_near_words, (sizes > min_near_words) & (shorter != own)], 2, axis=0).T
-    owners = lines.owners[filled]
+    An original has the id of its cut text, is longer, and holds its opening. Null ids and texts have no original.
+    """
+    marks = cut.selectExpr("bigint(doc_id) AS doc_id", "octet_length(text) AS n_bytes", "left(text, 16) AS opening")
+    marked = join_evenly(originals.selectExpr("bigint(doc_id) AS doc_id", "text"), checkpoint(marks), ["doc_id"])
+    was_cut = r"octet_length(text) > n_bytes AND contains(text, substring_index(opening, '\n', 1))"
+    return marked.where(was_cut).select("doc_id", "text")
+
+
+def within_edits(line: str, other: str, max_edits: int) -> bool:
+    """Whether the edit distance is at most ``max_edits``. It tries each edit at the first difference."""
+    if max_edits == 0 or abs(len(line) - len(other)) > max_edits:
+        return line == other
+    at = len(commonprefix([line, other]))
+    return any(within_edits(line[at + a :], other[at + b :], max_edits - 1) for a, b in ((1, 1), (1, 0), (0, 1)))
+
+
+def _hash_lines(max_edits: int, docs: pa.RecordBatch) -> Columns:
+    """For each line with words: a 128-bit hash in two parts, and the hashes of its segments."""
+    places, digests, segments = [], [], []
+    for row, text in enumerate(docs["text"].cast(pa.large_binary()).to_pylist()):
+        for line_no, spaced in enumerate(text.split(b"\n")):
+            if line := b" ".join(spaced.split()):
+                own = _hash_segments(line.decode(), max_edits)
+                places += row, line_no, len(own)
+                digests.append(xxh3_128_digest(line))
+                segments += own
+    rows, numbers, sizes = np.array(places, np.int32).reshape(-1, 3).T
+    high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
     return {
-        "doc_id": docs["doc_id"].take(owners),
-        "version": docs["version"].take(owners),
-        "line_no": lines.positions[filled].astype(np.int32),
-        "forward": forward[ends] - forward[starts],
-        "backward": backward[ends] - backward[starts],
-        "halves": Ragged.of_sizes(np.concatenate(halves).T[used], used.sum(axis=1)).to_lists(),
+        **{name: docs[name].take(rows) for name in DOCUMENT},
+        **{"line_no": numbers, "high": high, "low": low},
+        "segments": Ragged.of_sizes(np.array(segments, np.uint64).view(np.int64), sizes).to_lists(),
     }
 
 
-def _repeated(keys: DataFrame) -> DataFrame:
-    return keys.groupBy(*keys.columns).count().where("count > 1").drop("count")
+def _hash_segments(line: str, max_edits: int) -> set[int]:
+    return {xxh3_64_intdigest(line[part].encode(), number) for number, part in _segments(len(line), max_edits)}
 
 
-def _suspect_lines(texts: DataFrame, halves: Checkpoint) -> Checkpoint:
-    """``(place, line, variants)`` for the lines that share a half with another.
+@lru_cache(maxsize=4096)
+def _segments(length: int, max_edits: int) -> list[tuple[int, slice]]:
+    """Numbered stretches of a line, of which it shares at least one with any line within the bound.
 
-    One edit leaves either half of a line as it is. So no other line can have a neighbour, and its variants, one
-    for every word of the corpus, need not be made at all.
+    The shorter of two lines has one segment more than there are edits, so the edits leave one whole. The first and
+    the last then lie at the ends of both lines, and any other has moved by no more than the bound.
     """
-    shared = lookup(halves, _repeated(halves.frame.select("half")), ["half"], "left_semi")
-    wanted = halves.derive(shared.groupBy(*DOCUMENT).agg(F.expr("collect_set(line_no) AS numbers")))
+    found = []
+    # Rounding a width down to its four leading bits makes it mostly the same for all the lengths that may match.
+    widths = (max(shorter, 0) // (max_edits + 1) for shorter in (length, length - max_edits))
+    for width in {width & -(1 << max(width.bit_length() - 4, 0)) for width in widths}:
+        moved = product(range(1, max_edits), range(-max_edits, max_edits + 1))
+        starts = [(0, 0), (max_edits, length - width), *((number, number * width + shift) for number, shift in moved)]
+        found += [(number, slice(start, start + width)) for number, start in starts if start >= 0]
+    return found
+
+
+def _repeated(keys: DataFrame) -> DataFrame:
+    return keys.groupBy(*keys.columns).count().where("count > 1").drop("count")
+
+
+def _suspect_lines(texts: DataFrame, segments: Checkpoint) -> Checkpoint:
+    """The first filter: the ``line`` of each that shares a segment with another. No other can have a neighbour."""
+    shared = lookup(segments, _repeated(segments.frame.select("segment")), ["segment"], "left_semi")
+    wanted = segments.derive(shared.groupBy(*DOCUMENT).agg(F.expr("collect_set(line_no) AS numbers")))
     fetched = join_evenly(texts.where(BloomFilter.of(wanted, "doc_id").may_contain("doc_id")), wanted, DOCUMENT)
 
     def numbered(split: Column) -> Column:
-        return F.transform("numbers", lambda number: F.struct(number.alias("line_no"), split[number].alias("line")))
-
-    picked = fetched.select(*DOCUMENT, F.inline(_on_lines(F.col("text"), numbered)))
-    suspects = picked.distinct().selectExpr(f"{PLACE} AS place", "line")
-    vary = measure_udf(texts.sparkSession, _hash_variants, "variants ARRAY<BIGINT>")
-    return wanted.derive(with_measures(suspects, vary("line")), n_variants=total("size(variants)"))
-
-
-def _hash_variants(lines: pa.Array) -> Columns:
-    """The hash of each line, followed by its hash without each word in turn."""
-    words = word_hashes(lines)
-    starts, ends, positions = words.offsets[:-1], words.offsets[1:], words.positions
-    in_place, moved_up = _running_hashes(words.values, positions), _running_hashes(words.values, positions - 1)
-    deletions = in_place[:-1] - moved_up[1:] + np.repeat(moved_up[ends] - in_place[starts], words.sizes)
-    variants = np.insert(deletions, starts, in_place[ends] - in_place[starts])
-    return {"variants": Ragged.of_sizes(variants, words.sizes + 1).to_lists()}
-
-
-def _near_copies(suspects: Checkpoint) -> DataFrame:
-    """The ``place`` of each line that is one edit from an earlier one."""
-    variants = suspects.frame.selectExpr("place.*", "posexplode(variants) AS (own_gap, variant)")
-    save = suspects.derive
-    # A run of one word gives its line the same variant many times, which does not make that variant shared.
-    in_two_lines = save(_repeated(suspects.frame.selectExpr("explode(array_distinct(variants)) AS variant")))
-    bounded = suspects.expand(variants, suspects.totals["n_variants"])
-    shared = save(lookup(bounded, in_two_lines, ["variant"], "left_semi"))
-
-    def filed_under(if_whole: int, if_cut: int) -> DataFrame:
-        gaps = f"IF(own_gap = {NO_GAP}, array({if_whole}), array({if_cut}, own_gap))"
-        return shared.frame.selectExpr(*DOCUMENT, "line_no", "variant", f"explode({gaps}) AS gap")
-
-    earliest = filed_under(NO_GAP, ANY_GAP).groupBy("variant", "gap").agg(F.expr(f"min({PLACE}) AS earlier"))
-    pairs = save(
-        lookup(shared.expand(filed_under(ANY_GAP, NO_GAP), 2 * shared.n_rows), earliest, ["variant", "gap"])
-        .where(f"earlier < {PLACE}")
-        .selectExpr(*DOCUMENT, "line_no", f"{PLACE} AS place", "earlier")
-    )
-    paired = save(pairs.frame.selectExpr("explode(array(place, earlier)) AS place").distinct())
-    lines = save(join_evenly(suspects.frame.drop("variants"), paired, ["place"], "left_semi"))
-    with_earlier = lookup(pairs, lines.select("place AS earlier", "line AS earlier_line"), ["earlier"])
-    verify = measure_udf(variants.sparkSession, _verify, "one_edit BOOLEAN")
-    return join_evenly(with_earlier, lines, ["place"]).where(verify("line", "earlier_line")["one_edit"])
+        return F.transform("numbers", lambda number: F.struct(number.alias("line_no"), split[number].alias("spaced")))
+
+    def tidy(lines: pa.Array) -> Columns:
+        return {"line": [b" ".join(line.split()) for line in lines.cast(pa.large_binary()).to_pylist()]}
+
+    picked = fetched.select(*DOCUMENT, F.inline(_on_lines(F.col("text"), numbered))).distinct()
+    tidied = with_measures(picked, measure_udf(texts.sparkSession, tidy, "line STRING")("spaced"))
+    return wanted.derive(tidied.drop("spaced"), n_windows=total(f"length(line) DIV {WINDOW} + 1"))
 
 
-def _verify(lines: pa.Array, others: pa.Array) -> Columns:
-    pairs = zip(lines.cast(pa.binary()).to_pylist(), others.cast(pa.binary()).to_pylist(), strict=True)
-    return {"one_edit": [_within_one_edit(*sorted((line.split(), other.split()), key=len)) for line, other in pairs]}
+def _with_open_windows(suspects: Checkpoint, max_edits: int) -> Checkpoint:
+    """The second filter: the ``windows`` of each line in which an edit can lie.
+
+    A single edit leaves all of a line but one window as it is, so another line must agree with it outside that
+    window. Several edits can lie anywhere.
+    """
+    n_variants = total(f"pow({2 * WINDOW} * size(windows) + 1, {max_edits})")
+    if max_edits != 1:
+        everywhere = F.expr(f"sequence(0L, length(line) DIV {WINDOW})")
+        return suspects.derive(suspects.frame.withColumn("windows", everywhere), n_variants=n_variants)
+    mask = measure_udf(suspects.frame.sparkSession, _hash_around_windows, "rests ARRAY<BIGINT>")
+    rests = with_measures(suspects.frame, mask("line")).selectExpr(*LINE, "posexplode(rests) AS (slot, rest)")
+    bounded = suspects.expand(rests, 2 * suspects.totals["n_windows"])
+    shared = lookup(bounded, _repeated(rests.select("rest")), ["rest"], "left_semi")
+    opened = suspects.derive(shared.groupBy(*LINE).agg(F.expr("collect_set(slot DIV 2) AS windows")))
+    return suspects.derive(join_evenly(suspects.frame, opened, LINE), n_variants=n_variants)
+
+
+def _running_hashes(characters: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Running sums of a hash of each character with its position. The difference of two is the hash of a stretch."""
+    sums = np.zeros(len(characters) + 1, np.uint64)
+    np.cumsum(mix(characters + (positions + 1).view(np.uint64) * GOLDEN_GAMMA), out=sums[1:])
+    return sums
+
+
+def _hash_around_windows(lines: pa.Array) -> Columns:
+    """Two hashes of the rest of a line for each window: as it stands, and with a character deleted in the window."""
+    text = code_points(lines)
+    windows = Ragged.ranges(np.zeros(len(lines), np.int64), text.sizes // WINDOW + 1)
+    starts, ends = text.offsets[windows.owners], text.offsets[windows.owners + 1]
+    low = starts + WINDOW * windows.values
+    sums = [_running_hashes(text.values, text.positions - n_deleted) for n_deleted in (0, 1)]
+    rests = [
+        (sums[0][low] - sums[0][starts])
+        + (after[ends] - after[np.minimum(low + WINDOW + n_deleted, ends)])
+        + mix((windows.values << 32 | ends - starts - n_deleted).view(np.uint64))
+        for n_deleted, after in enumerate(sums)
+    ]
+    return {"rests": Ragged(np.column_stack(rests).ravel().view(np.int64), 2 * windows.offsets).to_lists()}
+
+
+def _hash_variants(line: np.ndarray, positions: Sequence[int], max_edits: int) -> Iterator[tuple[np.ndarray, int, int]]:
+    """Hashes of a line without some of its ``positions``, with how many are simply dropped and how many edits are spare.
+
+    A deletion either drops its character or leaves a mark. Equal marks in two lines stand for a replacement.
+    """
+    sums = [_running_hashes(line, np.arange(len(line)) - n_deleted) for n_deleted in range(max_edits + 1)]
+    for n_deleted in range(max_edits + 1):
+        for choices in batched(combinations(positions, n_deleted), VARIANTS_PER_BATCH):
+            hashes, marks = np.full(len(choices), sums[n_deleted][-1]), []
+            for n_before, deleted in enumerate(np.array(choices, np.int64).T):
+                hashes += sums[n_before][deleted] - sums[n_before + 1][deleted + 1]
+                marks.append(mix((deleted - n_before + 1).view(np.uint64)))
+            for n_marked in range(n_deleted + 1):
+                for marked in combinations(marks, n_marked):
+                    yield sum(marked, hashes), n_deleted - n_marked, max_edits - n_deleted
+
+
+def _emit_variants(max_edits: int, lines: pa.RecordBatch) -> Iterator[Columns]:
+    def as_columns(groups: list[tuple]) -> Columns:
+        hashes, *numbers = zip(*groups, strict=True)
+        n_dropped, n_spare, rows = np.repeat(numbers, list(map(len, hashes)), axis=1)
+        variants = {"variant": np.concatenate(hashes).view(np.int64), "n_dropped": n_dropped, "n_spare": n_spare}
+        return {name: lines[name].take(rows) for name in LINE} | variants
+
+    text, held, n_held = code_points(lines["line"]), [], 0
+    for row, windows in enumerate(lines["windows"].to_pylist()):
+        line = text.item(row)
+        positions = [at for start in sorted(windows) for at in range(len(line))[WINDOW * start :][:WINDOW]]
+        for group in _hash_variants(line, positions, max_edits):
+            if n_held >= VARIANTS_PER_BATCH:
+                yield as_columns(held)
+                held, n_held = [], 0
+            held.append((*group, row))
+            n_held += len(group[0])
+    yield as_columns(held)
+
+
+def _near_copies(lines: Checkpoint, max_edits: int) -> DataFrame:
+    """The lines that are within the bound of an earlier one, whose dropped characters must fit their spare edits."""
+    variants = map_batches(lines.frame, partial(_emit_variants, max_edits), VARIANT_SCHEMA)
+    firsts = [f"first_{n_dropped}" for n_dropped in range(max_edits + 1)]
+    earliest = (
+        variants.groupBy("variant")
+        .agg(
+            F.expr(f"max({PLACE}) AS last"),
+            *(F.expr(f"min(IF(n_dropped <= {n}, {PLACE}, NULL)) AS {first}") for n, first in enumerate(firsts)),
+        )
+        .where(f"{firsts[-1]} < last")
+    )
+    pairs = lines.derive(
+        lookup(lines.expand(variants, int(lines.totals["n_variants"])), earliest.drop("last"), ["variant"])
+        .selectExpr(*LINE, f"{pick('int(n_spare)', firsts)} AS earlier")
+        .where(f"earlier < {PLACE}")
+        .distinct()
+    )
+    with_earlier = lookup(pairs, lines.select(f"{PLACE} AS earlier", "line AS earlier_line"), ["earlier"])
 
+    def verify(own: pa.Array, earlier: pa.Array) -> Columns:
+        return {"near": [within_edits(a, b, max_edits) for a, b in zip(own.to_pylist(), earlier.to_pylist())]}
 
-def _within_one_edit(shorter: list[bytes], longer: list[bytes]) -> bool:
-    edit = next((at for at, word in enumerate(shorter) if word != longer[at]), len(shorter))
-    return shorter[edit + (len(shorter) == len(longer)) :] == longer[edit + 1 :]
+    is_near = measure_udf(variants.sparkSession, verify, "near BOOLEAN")("line", "earlier_line")["near"]
+    return join_evenly(with_earlier, lines.select(*LINE, "line"), LINE).where(is_near)
 
 
 def _on_lines(text: Column, use) -> Column:

@@ -4,6 +4,7 @@ import re
 import string
 from collections import Counter, defaultdict
 from itertools import combinations
+from math import inf
 
 from tests.llm.corpora import words
 
@@ -48,26 +49,35 @@ def one_edit_apart(a, b):
     return any(long[:cut] + long[cut + 1 :] == short for cut in range(len(long)))
 
 
-def dedup_lines(docs, min_near_words=8):
+def within_edits(a, b, bound):
+    """The table of edit distances between prefixes, filled in near its diagonal until all exceed the bound."""
+    row = {column: column for column in range(bound + 1)}
+    for at, letter in enumerate(a, 1):
+        above, row = row, {0: at}
+        for column in range(max(1, at - bound), min(len(b), at + bound) + 1):
+            replaced = above.get(column - 1, inf) + (letter != b[column - 1])
+            row[column] = min(replaced, above.get(column, inf) + 1, row.get(column - 1, inf) + 1)
+        if min(row.values()) > bound:
+            return False
+    return row.get(len(b), inf) <= bound
+
+
+def dedup_lines(docs, max_edits=1):
     """``(doc_id, text, n_exact_lines, n_near_lines)``. Texts under one id must not share lines."""
-    seen, by_length, results = set(), defaultdict(list), {}
+    by_length, results = defaultdict(set), {}
     for doc_id, text in sorted({(doc_id, text) for doc_id, text, *_ in docs if None not in (doc_id, text)}):
         kept, n_exact, n_near = [], 0, 0
         for line in text.split("\n"):
-            own = tuple(words(line))
-            earlier = (other for n in (-1, 0, 1) for other in by_length[len(own) + n])
-            if own and own in seen:
+            own = " ".join(words(line))
+            earlier = (other for step in range(-max_edits, max_edits + 1) for other in by_length[len(own) + step])
+            if own in by_length[len(own)]:
                 n_exact += 1
-                continue
-            if len(own) >= min_near_words and any(
-                (own[0] == other[0] or own[-1] == other[-1]) and one_edit_apart(own, other) for other in earlier
-            ):
+            elif own and any(within_edits(own, other, max_edits) for other in earlier):
                 n_near += 1
             else:
                 kept.append(line)
-            seen.add(own)
-            if len(own) >= min_near_words:
-                by_length[len(own)].append(own)
+            if own:
+                by_length[len(own)].add(own)
         results[doc_id, text] = "\n".join(kept), n_exact, n_near
     return [(doc_id, *results.get((doc_id, text), (text, 0, 0))) for doc_id, text, *_ in docs]
 

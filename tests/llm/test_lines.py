@@ -1,42 +1,69 @@
 import random
 
-from coterie.llm.lines import dedup_lines
+import pytest
+
+from coterie.llm import lines as line_dedup
+from coterie.llm.lines import dedup_lines, uncut_texts
 from coterie.llm.queries import deduplicated_lines
 from tests.folders import bag
 from tests.llm import brute_force as brute
-from tests.llm.corpora import document, odd_documents
+from tests.llm.corpora import document, odd_documents, prose
 
 RESULT = ["doc_id", "text", "n_exact_lines", "n_near_lines"]
 
 
+def drifting_documents(lengths, n_lines):
+    """Made-up lines of each length, each a few edits from others, dealt out to twenty documents."""
+    rng, lines = random.Random(0), []
+    for length in lengths:
+        line = rng.choices("aab中😀 ", k=length)
+        for _ in range(12):
+            at = rng.choice([0, len(line), *rng.choices(range(len(line) + 1), k=4)])
+            line[at : at + rng.randint(0, 1)] = rng.choices("ab中😀\x00", k=rng.randint(0, 1))
+            lines.append("".join(line))
+    lines = rng.sample(lines, n_lines)
+    return [document(n, "\n".join(lines[n::20])) for n in range(20)]
+
+
 def test_the_sample_equals_brute_force(spark, sample_dir, sample):
-    expected = brute.dedup_lines(sample("documents"))
-    assert sum(n_near for *_, n_near in expected) > 10
-    assert bag(deduplicated_lines(spark, sample_dir)) == bag(expected)
+    assert bag(deduplicated_lines(spark, sample_dir)) == bag(brute.dedup_lines(sample("documents")))
 
 
-def test_each_kind_of_edit(table):
-    first = "a b c d e f g h i"
-    later = ["a b c d X f g h i", "", "b c d e f g h i", "a b c d e f g h i j", "a  b c d e f g h i\r", ""]
-    staying = ["a b c e d f g h i", "X b c d e f g h Y", "short line", "short lines"]
-    docs = [document(2, "\n".join(later + staying)), document(1, f"{first}\n\n{first}")]
+def test_each_kind_of_edit_at_any_length(table):
+    first = ["Copyright 2023 Acme Inc. All rights reserved", "这是一个没有空格的很长的句子", "Page 1"]
+    later = ["Copyright 2024 Acme Inc. All rights reserved", "", "这是一个没有空格的很长句子", "Page 12", " Page \t1\r", ""]
+    staying = ["Copyright 2032 Acme Inc. All rights reserved", "Pages 2"]
+    docs = [document(2, "\n".join(later + staying)), document(1, "\n".join([*first, "", first[0]]))]
     found = dedup_lines(table(docs))
     assert found.columns == [*table(docs).columns, "n_exact_lines", "n_near_lines"]
-    expected = [(1, f"{first}\n", 1, 0, "extra"), (2, "\n".join(["", "", *staying]), 1, 3, "extra")]
+    expected = [(1, "\n".join([*first, ""]), 1, 0, "extra"), (2, "\n".join(["", "", *staying]), 1, 3, "extra")]
     assert bag(found.select(*RESULT, "version")) == bag(expected)
 
 
 def test_odd_rows_and_drifting_lines_of_every_length_equal_brute_force(table, any_size):
-    rng, lines = random.Random(0), []
-    for length in range(1, 36):
-        line = rng.choices("abcd", k=length)
-        for _ in range(25):
-            at = rng.randrange(len(line) + 1)
-            line[at : at + rng.randint(0, 1)] = rng.choices("abcd", k=rng.randint(0, 1))
-            lines.append(" ".join(line))
-    lines = rng.sample(lines, 500)
-    docs = [document(n, "\n".join(lines[n::50])) for n in range(50)] + odd_documents()
-    assert bag(dedup_lines(table(docs), min_near_words=3).select(RESULT)) == bag(brute.dedup_lines(docs, 3))
+    docs = [*drifting_documents(range(1, 75), 600), *odd_documents(), document(9100, "x" * 123_456 + "y" + "x" * 176_544)]
+    expected = brute.dedup_lines(docs)
+    assert expected[-1] == (9100, "", 0, 1) and bag(dedup_lines(table(docs)).select(RESULT)) == bag(expected)
+
+
+@pytest.mark.parametrize("max_edits", [0, 2, 3])
+def test_other_bounds_equal_brute_force(table, max_edits):
+    docs = drifting_documents(range(1, 64 - 14 * max_edits), 100)
+    assert bag(dedup_lines(table(docs), max_edits).select(RESULT)) == bag(brute.dedup_lines(docs, max_edits))
+
+
+def test_variants_are_only_made_where_two_long_lines_differ(table, monkeypatch):
+    windows, join = [], line_dedup._near_copies
+
+    def watched(lines, max_edits):
+        windows.extend(lines.frame.select("doc_id", "windows").collect())
+        return join(lines, max_edits)
+
+    monkeypatch.setattr(line_dedup, "_near_copies", watched)
+    line = prose(0, 2000, line_words=2000)
+    texts = [line, f"{line[:1000]}#{line[1001:]}", f"{line[:-100]}#{line[-99:-1]}#", prose(1, 2000, line_words=2000)]
+    found = dedup_lines(table([document(n, text) for n, text in enumerate(texts)])).where("n_near_lines > 0")
+    assert found.select("doc_id").collect() == [(1,)] and sorted(windows) == [(0, [1000 // 16]), (1, [1000 // 16])]
 
 
 def test_a_template_line_in_every_document_stays_once(spark):
@@ -44,5 +71,11 @@ def test_a_template_line_in_every_document_stays_once(spark):
     assert dedup_lines(docs).where("text <> ''").select("doc_id").collect() == [(0,)]
 
 
+def test_only_the_true_original_of_a_cut_text_is_found(table):
+    originals = [document(n, "first line\nsecond line") for n in (1, 2, 3, 4, None)]
+    cut = [document(1, "second line"), originals[1], document(3, "unrelated"), document(4, None), document(None, "")]
+    assert uncut_texts(table(cut), table(originals)).collect() == [originals[0][:2]]
+
+
 def test_an_empty_table(table):
     assert dedup_lines(table([])).collect() == []
