@@ -1,7 +1,8 @@
 """Quality rules: counts of repetition, and how far a text's character classes and common words lie from any language.
 
-A language's *reference* is a pair of histograms, learned from a corpus. A document is compared with every reference
-by Jensen-Shannon distance and judged by the nearest, so a wrong language label does not count against it.
+A *reference* is a pair of histograms, learned from a corpus. There is one for each language, and one pooled over all
+texts for those whose language has none. A document is compared with every reference by Jensen-Shannon distance and
+judged by the nearest, so its own language label counts neither for it nor against it.
 """
 
 from collections import defaultdict
@@ -13,11 +14,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coterie.llm.arrays import Ragged, class_table, code_points, split_lines, utf8, window_hashes, word_hashes
-from coterie.llm.frames import Columns, collect_few, map_texts, measure_udf, whole_text, with_measures
+from coterie.llm.frames import Columns, first_of_each, map_texts, measure_udf, whole_text, with_measures
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -36,7 +37,7 @@ RANK_BANDS = slice(0, 2), slice(2, 8), slice(8, None)
 
 MIN_REFERENCE_DOCUMENTS = 10
 MAX_LANGUAGES = 1000
-UNKNOWN_LANGUAGE = "und"
+POOLED = "und"
 
 # Shares are added up as whole numbers of these units, so that the order of addition does not matter.
 WORD_SHARE_UNITS, CLASS_SHARE_UNITS = 1_000_000, 2000
@@ -68,48 +69,58 @@ class Limits:
         return np.sqrt(limit**2 + self.noise_factor * (n_bins - 1) / (8 * np.log(2) * np.maximum(n_words, 1)))
 
 
-def fit_references(docs: DataFrame, min_documents: int = MIN_REFERENCE_DOCUMENTS) -> dict[str, Reference]:
-    """A reference for each ``lang`` that has ``min_documents`` texts of :data:`MIN_WORDS` words, from all such texts.
+def fit_references(
+    docs: DataFrame, min_documents: int = MIN_REFERENCE_DOCUMENTS, max_languages: int = MAX_LANGUAGES
+) -> dict[str, Reference]:
+    """References learned from all the texts that have :data:`MIN_WORDS` words. Without such a text, there are none.
 
-    Class shares are medians over documents, and word shares are means. So junk hardly moves them, however long it
-    is. A null ``lang`` counts as the language ``und``.
+    Every text counts towards the pooled reference, named ``und``. A ``lang`` also gets its own if it has
+    ``min_documents`` texts and is among the ``max_languages`` with the most, where ties go to the first name. So a rare
+    or null label can never make junk the standard by which it is judged. Repeated rows count each time.
 
-    Raises:
-        ValueError: if more than :data:`MAX_LANGUAGES` languages qualify.
+    Class shares are medians over documents, and word shares are means, which junk hardly moves however long it is.
+    The pooled means are taken over as many texts as use the commonest word. Otherwise many languages would thin each
+    other out until text without any common word looked typical.
     """
-    texts = docs.select(_language().alias("lang"), whole_text().alias("text"))
+    texts = docs.select(F.coalesce("lang", F.lit(POOLED)).alias("lang"), whole_text().alias("text"))
+    sums = F.expr("sum(n_docs) AS n_docs"), F.expr("sum(share) AS share")
     tallies = (
         map_texts(texts, _tally, "lang STRING, class INT, word STRING, share BIGINT, n_docs BIGINT")
         .groupBy("lang", "class", "word", F.expr("IF(word IS NULL, share, NULL) AS class_share"))
-        .agg(F.expr("sum(n_docs) AS n_docs"), F.expr("sum(share) AS word_share"))
+        .agg(*sums)
+        .withColumn("lang", F.expr(f"explode(array_distinct(array(lang, '{POOLED}')))"))
+        .groupBy("lang", "class", "word", "class_share")
+        .agg(*sums)
+        .persist()
     )
-    histogram = "PARTITION BY lang, class"
-    medians = (
-        tallies.selectExpr("*", f"sum(n_docs) OVER ({histogram}) AS n_all")
-        .selectExpr("*", f"sum(n_docs) OVER ({histogram} ORDER BY class_share) AS n_up_to")
-        .where(f"class >= 0 AND n_all >= {int(min_documents)}")
-        .where("n_all BETWEEN 2 * (n_up_to - n_docs) + 1 AND 2 * n_up_to")
-    )
-    rank = "row_number() OVER (PARTITION BY lang ORDER BY n_docs DESC, word) AS rank"
-    common = tallies.where("class < 0").selectExpr("*", rank).where(f"rank <= {N_COMMON_WORDS}")
-    tallies.persist()
     try:
-        classes = collect_few(medians, MAX_LANGUAGES * N_CLASSES, "language references")
-        n_docs = {row.lang: row.n_all for row in classes}
-        words = common.where(F.col("lang").isin(*n_docs)).collect()
+        sizes = tallies.where("class = 0").groupBy("lang").agg(*sums)
+        largest = sizes.where(f"n_docs >= {int(min_documents)} AND lang <> '{POOLED}'").orderBy(F.desc("n_docs"), "lang")
+        known = tallies.where(F.col("lang").isin(POOLED, *(row.lang for row in largest.take(max_languages))))
+        histogram = "PARTITION BY lang, class"
+        medians = (
+            known.where("class >= 0")
+            .selectExpr("*", f"sum(n_docs) OVER ({histogram}) AS n_all")
+            .selectExpr("*", f"sum(n_docs) OVER ({histogram} ORDER BY class_share) AS n_up_to")
+            .where("n_all BETWEEN 2 * (n_up_to - n_docs) + 1 AND 2 * n_up_to")
+            .collect()
+        )
+        words = first_of_each(known.where("class < 0"), "lang", "n_docs DESC, share DESC, word", N_COMMON_WORDS).collect()
     finally:
         tallies.unpersist()
 
+    n_docs = {row.lang: row.n_all for row in medians}
+    n_docs |= {POOLED: row.n_docs for row in words if (row.lang, row.rank) == (POOLED, 1)}
     references = defaultdict(lambda: Reference([0.0] * N_CLASSES, {}))
-    for row in classes:
+    for row in medians:
         references[row.lang].class_shares[row["class"]] = row.class_share / CLASS_SHARE_UNITS
     for row in sorted(words, key=lambda row: row.rank):
-        references[row.lang].word_shares[row.word] = row.word_share / n_docs[row.lang] / WORD_SHARE_UNITS
+        references[row.lang].word_shares[row.word] = row.share / n_docs[row.lang] / WORD_SHARE_UNITS
     return dict(sorted(references.items()))
 
 
 def judge_quality(docs: DataFrame, references: dict[str, Reference], limits: Limits = Limits()) -> DataFrame:
-    """Add these columns to every row of ``(text, lang)``, in place of any of the same names.
+    """Add these columns to every row with a ``text``, in place of any of the same names.
 
     - ``n_words``, ``word_chars`` (code points in words) and ``n_symbols`` (any of ``#*$%&|<>``).
     - ``n_dup_lines``: lines with a word that equal an earlier line of the text.
@@ -118,11 +129,13 @@ def judge_quality(docs: DataFrame, references: dict[str, Reference], limits: Lim
     - ``nearest_lang``, ``class_distance`` and ``word_distance``: the reference that fits best, and how well.
     - ``kept``: the base rules hold and the distances are within the ``limits``.
 
-    A null text is empty and so fails. A text whose ``lang`` has no reference is not judged by its words. Without
-    any reference, only the base rules apply and the distances are null. Each row is judged by itself.
+    Every text meets both histograms of every reference, whole and by itself, so repeated rows get the same result.
+    The nearest is a reference that accepts it, if any does. Among those a language comes before the pooled one, then
+    the smaller sum of distances, then the first name. A null text is empty and so fails. With an empty ``references``,
+    only the base rules apply and the distances are null. An empty table gives no rows.
     """
-    judge = measure_udf(docs.sparkSession, partial(_judge, references, limits), MEASURE_SCHEMA)
-    return with_measures(docs, judge(whole_text(), _language().isin(*references)))
+    judge = measure_udf(docs.sparkSession, partial(_judge, dict(sorted(references.items())), limits), MEASURE_SCHEMA)
+    return with_measures(docs, judge(whole_text()))
 
 
 def jensen_shannon_distance(histograms: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -137,10 +150,6 @@ def jensen_shannon_distance(histograms: np.ndarray, reference: np.ndarray) -> np
     return np.sqrt(np.clip((divergence(own) + divergence(other)) / 2, 0, 1))
 
 
-def _language() -> Column:
-    return F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))
-
-
 def _histograms(items: Ragged, bins: np.ndarray, n_bins: int) -> np.ndarray:
     n_items = len(items.sizes)
     cells = np.repeat(np.arange(n_items) * n_bins, items.sizes) + bins
@@ -178,7 +187,7 @@ def _tally(docs: pa.RecordBatch) -> Columns:
     return columns | {"class": columns["class"].fill_null(-1), "n_docs": columns["n_docs"].fill_null(1)}
 
 
-def _judge(references: dict[str, Reference], limits: Limits, texts: pa.Array, has_reference: pa.Array) -> Columns:
+def _judge(references: dict[str, Reference], limits: Limits, texts: pa.Array) -> Columns:
     line_words, lines = split_lines(texts)
     words = Ragged(line_words.values, line_words.offsets[lines.offsets])
     measures = _base_measures(texts, words, lines)
@@ -191,9 +200,10 @@ def _judge(references: dict[str, Reference], limits: Limits, texts: pa.Array, ha
     by_word = _word_distances(words, references)
     strain = np.hypot(
         by_class / limits.widened(limits.class_distance, N_CLASSES, words.sizes),
-        by_word / limits.widened(limits.word_distance, len(RANK_BANDS) + 1, words.sizes) * np.asarray(has_reference),
+        by_word / limits.widened(limits.word_distance, len(RANK_BANDS) + 1, words.sizes),
     )
-    nearest = np.lexsort((by_class + by_word, strain > 1), axis=0)[0], np.arange(len(texts))
+    is_pooled = np.broadcast_to([[lang == POOLED] for lang in references], strain.shape)
+    nearest = np.lexsort((by_class + by_word, is_pooled, strain > 1), axis=0)[0], np.arange(len(texts))
     return measures | {
         "kept": ~measures["base_failed"] & (strain[nearest] <= 1),
         "nearest_lang": pa.array(list(references)).take(pa.array(nearest[0], mask=words.sizes == 0)),

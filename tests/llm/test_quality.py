@@ -1,9 +1,13 @@
+import math
 import random
+from collections import Counter
+from statistics import median_low
 
 import numpy as np
 import pytest
+import regex
 
-from coterie.llm.quality import fit_references, jensen_shannon_distance, judge_quality
+from coterie.llm.quality import CHARACTER_CLASSES, fit_references, jensen_shannon_distance, judge_quality
 from coterie.llm.queries import document_quality
 from tests.folders import bag
 from tests.llm.brute_force import base_quality
@@ -12,6 +16,61 @@ from tests.llm.corpora import LANGUAGES, document, odd_documents, prose, words
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
 
+def class_shares(text):
+    counts = []
+    for pattern in CHARACTER_CLASSES:
+        text, n_removed = regex.subn(pattern, "", text)
+        counts.append(n_removed)
+    return [count / (sum(counts) + len(text)) for count in (*counts, len(text))]
+
+
+def reference_by_definition(texts, pooled):
+    n_texts, shares = Counter(), Counter()
+    for found in map(words, texts):
+        short = Counter(word for word in found if len(word) <= 4)
+        n_texts.update(set(short))
+        shares.update({word: n * 10**6 // len(found) for word, n in short.items()})
+    common = sorted(n_texts, key=lambda word: (-n_texts[word], -shares[word], word))[:32]
+    medians = [median_low(column) for column in zip(*map(class_shares, texts))]
+    return medians, {word: shares[word] / 10**6 / (n_texts[common[0]] if pooled else len(texts)) for word in common}
+
+
+def verdict_by_definition(text, references):
+    """``(kept, nearest_lang, class_distance, word_distance)``"""
+
+    def distance(p, q):
+        pairs = [(a / sum(p), b / sum(q)) for a, b in zip(p, q)]
+        return math.sqrt(sum(x * math.log2(2 * x / sum(pair)) / 2 for pair in pairs for x in pair if x))
+
+    def banded(common, whole):
+        return [sum(common[:2]), sum(common[2:8]), sum(common[8:]), max(whole - sum(common), 0)]
+
+    found, options = words(text), []
+    for lang, (classes, common) in references.items():
+        by_class = distance(class_shares(text), classes)
+        by_word = distance(banded(list(map(found.count, common)), len(found)), banded(list(common.values()), 1))
+        noise = 1 / (2 * math.log(2) * len(found))
+        fails = by_class**2 / (0.16**2 + 5 * noise) + by_word**2 / (0.2**2 + 3 * noise) > 1
+        options.append((fails, lang == "und", by_class + by_word, lang, by_class, by_word))
+    fails, _, _, *nearest = min(options)
+    return not fails and not base_quality(text)[-1], *nearest
+
+
+def test_references_distances_and_verdicts_equal_their_definition(table, sample):
+    docs = [document(n, text, [lang, lang, None, f"rare {n}"][n % 4]) for n, text, lang, *_ in sample("documents")[:300]]
+    references = fit_references(table(docs), max_languages=3)
+    long = [(text, lang) for _, text, lang, *_ in docs if len(words(text)) >= 50]
+    sizes = Counter(sorted(lang for _, lang in long if lang))
+    assert set(references) == {"und", *dict(sizes.most_common(3))}
+    for name, (classes, common) in references.items():
+        expected = reference_by_definition([text for text, lang in long if name in (lang, "und")], name == "und")
+        assert classes == pytest.approx(expected[0], abs=0.001)
+        assert list(common) == list(expected[1]) and common == pytest.approx(expected[1])
+    for row in judge_quality(table(docs), references).where("n_words > 0").collect():
+        found = row.kept, row.nearest_lang, row.class_distance, row.word_distance
+        assert found == pytest.approx(verdict_by_definition(row.text, references))
+
+
 def test_the_distance_runs_from_zero_to_one():
     distances = jensen_shannon_distance(np.array([[4, 0], [0, 7], [3, 3]]), np.array([1.0, 0.0]))
     assert distances == pytest.approx([0, 1, 0.55792], abs=1e-5)
@@ -34,20 +93,30 @@ def test_odd_rows_have_exact_counts(table):
     assert bag(found) == bag((row[0], *base_quality(row[1])) for row in rows)
 
 
-def test_each_histogram_rejects_its_own_kind_of_junk(table):
-    langs = ["en", "de", "ru"]
+def test_each_histogram_rejects_its_own_kind_of_junk_under_any_label(table):
+    langs, labels = ["en", "de", "ru"], ["en", "de", "und", "rare", "", None]
     clean = [document(n, prose(n, 50 + 7 * n, langs[n % 3]), langs[n % 3]) for n in range(90)]
-    clean += [document(90, prose(90, lang="de"), "en"), document(91, prose(91, lang="fr"), "rare")]
+    clean += [document(90, prose(90, lang="de"), label) for label in labels]
     # Deliberately corrupted text, made up for the test.
     source = words(prose(100, 300))
     keywords = " ".join(word for word in source if word not in LANGUAGES["en"][0])
     symbols = " ".join(word if len(word) < 5 else f"{word}$$$$" for word in source)
-    docs = table([*clean, document(100, keywords), document(101, symbols)])
+    junk = [document(n, text, label) for n, text in [(100, keywords), (101, symbols)] for label in labels + 10 * [None]]
+    docs = table(clean + junk)
     references = fit_references(docs)
-    assert list(references) == sorted(langs) and "the" in references["en"].word_shares
-    rejected = {row.doc_id: row for row in judge_quality(docs, references).where("NOT kept").collect()}
-    assert set(rejected) == {100, 101}
-    assert rejected[100].class_distance < 0.1 and rejected[101].word_distance < 0.15
+    assert list(references) == [*sorted(langs), "und"] and "the" in references["en"].word_shares
+    rejected = judge_quality(docs, references).where("NOT kept").collect()
+    assert bag(row[:5] for row in rejected) == bag(junk)
+    assert all(row.class_distance < 0.1 if row.doc_id == 100 else row.word_distance < 0.15 for row in rejected)
+
+
+def test_a_few_unlabelled_texts_are_judged_by_their_pool_and_ties_go_to_the_first_name(table):
+    # The text without common words is made up for the test.
+    keywords = " ".join(word for word in words(prose(9, 300)) if len(word) > 4)
+    docs = table([*(document(n, prose(n, 300), None) for n in range(4)), document(9, keywords, None)])
+    ((name, pool),) = fit_references(docs).items()
+    assert judge_quality(docs, {name: pool}).where("NOT kept").select("doc_id").collect() == [(9,)]
+    assert bag(judge_quality(docs, {"zz": pool, "und": pool, "yy": pool}).select("nearest_lang")) == bag(5 * [("yy",)])
 
 
 def test_without_references_only_the_base_rules_apply(table):
