@@ -5,10 +5,12 @@ Documents that share a band of their sketches meet in a *bucket*. Its pairs are
 1. Documents with equal sets are linked at once, and only the first of them goes on.
 2. Every member of a bucket is compared with the bucket's first, its *anchor*. That is linear work, and it
    connects a group of near copies however large it is.
-3. A bucket whose members now lie in one component is settled. The others are cut into tiles of bounded size,
-   which compare only members of different components. So no link that could change a group is lost.
+3. A bucket whose members now lie in one component is settled. One that still has many outside its largest is
+   *crowded*, as with the pages of a site template. An exact filter on their rarest shingles splits it up.
+4. What is left is cut into tiles of bounded size, which compare only members of different components. So no link
+   that could change a group is lost.
 
-Steps 2 and 3 estimate on sketches first. Only the texts of documents that pass are ever shuffled.
+Steps 2 and 4 estimate on sketches first. Only the texts of documents that pass are ever sent to a tile.
 """
 
 from dataclasses import dataclass
@@ -26,6 +28,7 @@ from coterie.llm import hyperminhash
 from coterie.llm.arrays import Ragged
 from coterie.llm.bloom import BloomFilter
 from coterie.llm.frames import ROW, Columns, map_tiles, measure_udf, unwrapped, whole_text, with_measures, wrapped
+from coterie.llm.rare_shingles import RareLists, rare_lists, telling_shingles
 from coterie.operators.components import connected_components
 from coterie.operators.graph import Graph
 from coterie.operators.joins import join_evenly, lookup, stack
@@ -39,6 +42,9 @@ THRESHOLD = 0.8
 BLOCK_LOAD = 500_000
 DOCUMENT_LOAD = "greatest(n_shingles, 2000)"
 
+# A bucket is crowded if the members outside its largest component fill more than this share of a block.
+CROWDED_SHARE = 1 / 8
+
 SKETCH_SCHEMA = "n_shingles BIGINT, digest BINARY, sketch BINARY, bands ARRAY<BIGINT>"
 TILE = ["bucket", "low_block", "high_block"]
 REQUEST_SCHEMA = "bucket BIGINT, low_block BIGINT, high_block BIGINT, doc_id BIGINT, partners ARRAY<BIGINT>"
@@ -53,23 +59,36 @@ class _Search:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, block_load: int = BLOCK_LOAD
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    other_versions: DataFrame | None = None,
+    block_load: int = BLOCK_LOAD,
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each row of ``(doc_id, text)``; other columns are ignored.
 
     Documents are linked if the Jaccard similarity of their word shingles is at least ``threshold``. A group is
     everything that links connect. It is named by its smallest id, and that document is ``kept``.
 
+    ``other_versions`` has further rows of ``(doc_id, text)`` for these documents, such as their texts before lines
+    were cut. They link like the documents' own texts, and get no rows.
+
     A null text or one without words links with nothing. So does a row with a null id, which has a null
-    ``component_id`` and is kept. Rows that repeat an id count as one document and each get its group.
-    ``block_load`` bounds the memory of a task and has no effect on the result.
+    ``component_id`` and is kept. Rows that repeat an id count as one document and each get its group. Texts of any
+    length are compared whole, and an empty table gives no rows. ``block_load`` bounds the memory of a task and has no
+    effect on the result.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
     search = _Search(shingle_words, threshold, hyperminhash.band_width(threshold), block_load)
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    versions = stack(
+        rows.select(F.col("doc_id").cast("long"), whole_text().alias("text"), F.lit(is_own).alias("is_own"))
+        for rows, is_own in ((docs, True), (other_versions, False))
+        if rows is not None
+    )
+    texts = versions.drop("is_own")
     summarise = measure_udf(docs.sparkSession, partial(_summarise, search), SKETCH_SCHEMA)
-    sketched = with_measures(texts, summarise("text")).drop("text")
+    sketched = with_measures(versions, summarise("text")).drop("text")
     summaries = checkpoint(sketched.withColumn("row_no", F.monotonically_increasing_id()))
     save = summaries.derive
 
@@ -80,21 +99,25 @@ def near_duplicate_groups(
 
     anchor_links = _confirmed_links(texts, save(_anchor_requests(members, sketches, search)), search)
     placed = save(_with_component(members.frame, anchor_links))
-    other_links = _confirmed_links(texts, save(_tile_requests(placed, sketches, search)), search)
+    open_members = _open_members(placed, texts, search)
+    other_links = _confirmed_links(texts, save(_tile_requests(open_members, sketches, search)), search)
 
     links = save(stack([copy_links, anchor_links.frame, other_links.frame]))
-    groups = _with_component(summaries.frame.select("doc_id", "n_shingles"), links)
+    groups = _with_component(summaries.frame.where("is_own").select("doc_id", "n_shingles"), links)
     return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    other_versions: DataFrame | None = None,
 ) -> DataFrame:
     """One row, with all its columns, for each of the :func:`near_duplicate_groups`, and every row with a null id.
 
     Of several rows with a group's smallest id, the one whose text sorts first stays.
     """
-    groups = checkpoint(near_duplicate_groups(docs, shingle_words, threshold).select("doc_id", "kept"))
+    groups = checkpoint(near_duplicate_groups(docs, shingle_words, threshold, other_versions).select("doc_id", "kept"))
     exceptions = groups.derive(
         groups.frame.groupBy("doc_id", "kept").count().where("doc_id IS NOT NULL AND (NOT kept OR count > 1)"),
         n_repeated="count_if(kept)",
@@ -137,20 +160,20 @@ def _bucket_members(summaries: Checkpoint, search: _Search) -> Checkpoint:
     entries = summaries.frame.selectExpr("doc_id", f"{DOCUMENT_LOAD} AS load", "posexplode(bands) AS (band, bucket)")
     shared = (
         entries.groupBy("bucket")
-        .agg(F.expr("min(doc_id) AS anchor"), F.expr("sum(load) AS bucket_load"), F.expr("count(1) AS n_members"))
-        .where("n_members > 1")
+        .agg(F.expr("min(doc_id) AS anchor"), F.expr("sum(load) AS bucket_load"), F.expr("max(doc_id) AS last_id"))
+        .where("anchor < last_id")
     )
     n_entries = summaries.n_rows * (hyperminhash.N_BUCKETS // search.band_width)
-    members = lookup(summaries.expand(entries, n_entries), shared.drop("n_members"), ["bucket"])
+    members = lookup(summaries.expand(entries, n_entries), shared.drop("last_id"), ["bucket"])
     return summaries.derive(members.where("doc_id <> anchor"))
 
 
-def _with_component(rows: DataFrame, links: Checkpoint) -> DataFrame:
+def _with_component(rows: DataFrame, links: Checkpoint, name: str = "component_id") -> DataFrame:
     if not links.n_rows:
-        return rows.withColumn("component_id", F.col("doc_id"))
-    components = links.derive(connected_components(Graph.of(links)).selectExpr("vertex_id AS doc_id", "component_id"))
-    joined = join_evenly(rows, components, ["doc_id"], "left")
-    return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        return rows.withColumn(name, F.col("doc_id"))
+    components = connected_components(Graph.of(links)).selectExpr("vertex_id AS doc_id", f"component_id AS {name}")
+    joined = join_evenly(rows, links.derive(components), ["doc_id"], "left")
+    return joined.withColumn(name, F.coalesce(name, "doc_id"))
 
 
 def _anchor_requests(members: Checkpoint, sketches: Checkpoint, search: _Search) -> DataFrame:
@@ -180,12 +203,9 @@ def _anchor_requests(members: Checkpoint, sketches: Checkpoint, search: _Search)
     )
 
 
-def _tile_requests(members: Checkpoint, sketches: Checkpoint, search: _Search) -> DataFrame:
-    """Ask for the comparisons that are still open, between members of a bucket in different components.
-
-    The blocks of a bucket's largest component are numbered last. They meet all the other blocks but not each other.
-    """
-    unsettled = (
+def _unsettled_buckets(members: Checkpoint, search: _Search) -> Checkpoint:
+    """The buckets with several components: the largest, and how many blocks it and all the others fill."""
+    return members.derive(
         members.frame.groupBy("bucket", "component_id")
         .agg(F.expr("sum(load) AS load"))
         .groupBy("bucket")
@@ -196,18 +216,49 @@ def _tile_requests(members: Checkpoint, sketches: Checkpoint, search: _Search) -
             "main.component_id AS main_id",
             f"ceil(main.load / {search.block_load}) AS n_main",
             f"ceil((load - main.load) / {search.block_load}) AS n_other",
-        )
+            f"load - main.load > {search.block_load * CROWDED_SHARE}D AS crowded",
+        ),
+        n_crowded="count_if(crowded)",
     )
+
+
+def _open_members(members: Checkpoint, texts: DataFrame, search: _Search) -> DataFrame:
+    """The members of unsettled buckets. Those of crowded ones come with their ``rare`` shingles, or not at all.
+
+    Documents that such shingles connect form a *family*. No link leaves one, so each gets buckets of its own.
+    """
+    unsettled = _unsettled_buckets(members, search)
+    placed = lookup(members, unsettled, ["bucket"])
+    plain = placed.where("NOT crowded").withColumn("rare", F.lit(None).cast("array<int>"))
+    if not unsettled.totals["n_crowded"]:
+        return plain
+
+    save = members.derive
+    crowd = save(placed.where("crowded").select("doc_id").distinct())
+    telling = telling_shingles(crowd.expand(_fetch(texts, crowd), crowd.n_rows), search.shingle_words, search.threshold)
+    ties = save(telling.frame.where("first_id < doc_id").selectExpr("first_id AS src", "doc_id AS dst").distinct())
+    families = save(_with_component(rare_lists(telling.frame), ties, "family"))
+    related = join_evenly(placed.where("crowded").select(*members.frame.columns), families, ["doc_id"])
+    split = save(related.withColumn("bucket", F.xxhash64("bucket", "family")).drop("family", "rare"))
+    still_open = lookup(split, _unsettled_buckets(split, search), ["bucket"])
+    return stack([plain, join_evenly(still_open, families.select("doc_id", "rare"), ["doc_id"])])
+
+
+def _tile_requests(members: DataFrame, sketches: Checkpoint, search: _Search) -> DataFrame:
+    """Ask for the comparisons that are still open, between members of a bucket in different components.
+
+    The blocks of a bucket's largest component are numbered last. They meet all the other blocks but not each other.
+    """
     is_main, draw = "component_id = main_id", "xxhash64(doc_id)"
     tiles = (
-        join_evenly(lookup(members, unsettled, ["bucket"]), sketches, ["doc_id"])
+        join_evenly(members, sketches, ["doc_id"])
         .selectExpr(
             "*",
             f"IF({is_main}, n_other + pmod({draw}, n_main), pmod({draw}, n_other)) AS block",
             f"explode(sequence(0L, IF({is_main}, n_other, n_other + n_main) - 1)) AS met",
         )
         .selectExpr("*", "least(block, met) AS low_block", "greatest(block, met) AS high_block")
-        .select(*TILE, "band", "block", "doc_id", "component_id", "n_shingles", "sketch")
+        .select(*TILE, "band", "block", "doc_id", "component_id", "n_shingles", "sketch", "rare")
     )
     return map_tiles(tiles, TILE, partial(_estimate_tile, search), REQUEST_SCHEMA)
 
@@ -218,12 +269,15 @@ def _estimate_tile(search: _Search, tile: pa.RecordBatch) -> Columns:
     band, low_block, high_block = (tile[name][0].as_py() for name in ("band", "low_block", "high_block"))
     registers, sizes = hyperminhash.unpack(tile["sketch"]), tile["n_shingles"].to_numpy()
     earlier_bands = hyperminhash.band_keys(registers, search.band_width)[:, :band]
+    rare = None if tile["rare"].null_count else RareLists.of(tile["rare"])
 
     partners, needed = [ids[:0]] * len(ids), np.zeros(len(ids), bool)
     for row in np.flatnonzero(blocks == low_block):
         across = ids > ids[row] if low_block == high_block else blocks == high_block
         others = np.flatnonzero(across & (components != components[row]))
         others = others[(earlier_bands[others] != earlier_bands[row]).all(axis=1)]
+        if rare and len(others):
+            others = others[rare.may_match(row, others)]
         if len(others):
             own = registers[row], sizes[row]
             close = others[hyperminhash.may_reach(search.threshold, *own, registers[others], sizes[others])]
@@ -233,13 +287,17 @@ def _estimate_tile(search: _Search, tile: pa.RecordBatch) -> Columns:
     return {name: tile[name].take(rows) for name in (*TILE, "doc_id")} | {"partners": [partners[row] for row in rows]}
 
 
+def _fetch(texts: DataFrame, wanted: Checkpoint) -> DataFrame:
+    """Add each distinct ``text`` of its document to the rows of ``wanted``. Few other texts are shuffled."""
+    likely = texts.where(BloomFilter.of(wanted, "doc_id").may_contain("doc_id"))
+    return join_evenly(likely.distinct(), wanted, ["doc_id"])
+
+
 def _confirmed_links(texts: DataFrame, wanted: Checkpoint, search: _Search) -> Checkpoint:
     """Send each requested text to its tile once, however many partners it has there, and compare the full sets."""
     if not wanted.n_rows:
         return wanted.select("doc_id AS src", "doc_id AS dst")
-    fetched = texts.where(BloomFilter.of(wanted, "doc_id").may_contain("doc_id")).distinct()
-    tiles = join_evenly(fetched, wanted, ["doc_id"])
-    return wanted.derive(map_tiles(tiles, TILE, partial(_confirm_tile, search), EDGE_SCHEMA))
+    return wanted.derive(map_tiles(_fetch(texts, wanted), TILE, partial(_confirm_tile, search), EDGE_SCHEMA))
 
 
 def _confirm_tile(search: _Search, tile: pa.RecordBatch) -> Columns:

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -61,6 +63,47 @@ def test_a_large_group_of_near_copies_takes_linear_work(table, monkeypatch):
     assert sum(n_texts_sent) < 2 * len(docs)
 
 
+def templated_pages(n_pages, vocabulary):
+    """Made-up pages that share 300 words and have 60 of their own. Every tenth is followed by a near copy."""
+    rng, texts = random.Random(0), []
+    for n in range(n_pages):
+        own = " ".join(f"w{word}" for word in rng.choices(range(vocabulary), k=60))
+        texts.append(edited(texts[-1], n, 3) if n % 10 == 1 else f"{numbers(0, 300)} {own}")
+    return [document(n, text) for n, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize("vocabulary", [10**9, 200], ids=["own words unique", "own words shared by chance"])
+def test_pages_of_one_template_ask_for_few_comparisons_each(table, monkeypatch, vocabulary):
+    n_pairs, confirm = [], near_duplicates._confirmed_links
+
+    def counted(texts, requests, search):
+        n_pairs.append(requests.frame.selectExpr("explode(partners)").count())
+        return confirm(texts, requests, search)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", counted)
+    found = near_duplicate_groups(table(templated_pages(1200, vocabulary)), shingle_words=2)
+    assert bag(found.where("NOT kept").select("doc_id", "component_id")) == bag((n + 1, n) for n in range(0, 1200, 10))
+    with_anchors, in_tiles = n_pairs
+    assert with_anchors < 12 * 1200 and in_tiles < 40 * 1200 // (1 if vocabulary == 200 else 400)
+
+
+def test_a_crowd_around_the_threshold_equals_brute_force(table, any_size):
+    """Pages with few words of their own are linked by the template alone, and others by words that they share."""
+    rng = random.Random(1)
+    endings = [numbers(start := rng.randrange(1000, 2500), start + rng.randrange(10, 45)) for _ in range(150)]
+    docs = [document(n, f"{numbers(rng.randrange(8), 100)} {ending}") for n, ending in enumerate(endings)]
+    docs += [document(149, f"{numbers(0, 100)} {numbers(5000, 5040)}"), document(150, f"{numbers(1, 100)} {numbers(5000, 5040)}")]
+    expected = brute.near_duplicate_groups(docs, 2)
+    assert 10 < sum(kept for *_, kept in expected) < 120
+    assert bag(near_duplicate_groups(table(docs), shingle_words=2, block_load=16_000)) == bag(expected)
+
+
+def test_other_versions_link_their_documents_and_get_no_rows(table):
+    docs, earlier = [document(n, prose(n)) for n in (1, 2, 3)], [document(3, edited(prose(1), 0, 1))]
+    kept = drop_near_duplicates(table(docs), other_versions=table(earlier))
+    assert bag(kept.select("doc_id", "text")) == bag(row[:2] for row in docs[:2])
+
+
 def test_one_row_of_each_group_stays_with_its_columns(table):
     docs = [document(n, edited(prose(3, 300), n, 1)) for n in (5, 3, 4)] + odd_documents()
     kept = drop_near_duplicates(table(docs))
