@@ -3,7 +3,8 @@
 Unit vectors with a cosine of at least ``c`` lie within ``epsilon = sqrt(2 - 2c)`` of each other, also when projected
 on the leading principal axes. Vectors are sorted by their cells in a grid of that width. Two intervals of this order
 are joined by splitting them, and skipped as soon as their bounding boxes are more than epsilon apart. The splitting
-starts as Spark joins on the boxes alone, down to pairs of blocks, and goes on inside the tasks.
+starts as Spark joins on the boxes alone, down to pairs of *tiles* of some megabytes. Only those are shuffled. The
+splitting goes on inside the tasks, down to a few hundred vectors.
 
 The result is exact. How much is skipped depends on how much of the variance the leading axes hold.
 """
@@ -16,12 +17,13 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coterie.functions.arithmetic import total
 from coterie.llm.arrays import Ragged, utf8
-from coterie.llm.frames import prepare_workers, with_measures
+from coterie.llm.frames import Columns, map_tiles
+from coterie.llm.vectors import narrowed, packed_vectors, unpack_vectors
 from coterie.operators.components import connected_components, smallest_reachable
 from coterie.operators.graph import Graph
 from coterie.operators.joins import join_evenly, lookup, stack
@@ -30,7 +32,12 @@ from coterie.sources.checkpoints import Checkpoint, checkpoint
 
 MIN_COSINE = 0.98
 N_AXES = 8
-BLOCK_BYTES = 1 << 19
+
+# A tile is sent to a task once for every tile that it is near, so the larger the tiles, the less is shuffled.
+TILE_COMPONENTS = 1 << 22
+
+# A tile is stored as this many rows.
+BLOCKS_PER_TILE = 32
 
 # An interval is split into 2 ** SPLIT_BITS by each Spark join, and halved in a task until it has LEAF_ROWS.
 SPLIT_BITS = 4
@@ -42,14 +49,14 @@ ROUNDING_MARGIN = 1e-6
 # Vectors are only compared within a space: one label and one length.
 SPACE = ["label", "width"]
 BOX = [f"{side}_{axis}" for side in ("low", "high") for axis in range(N_AXES)]
-CONTENT = ["ids", "digests", "weights", "units"]
-BLOCK_SCHEMA = f"""label STRING, width INT, task INT, position INT, {", ".join(f"{side} DOUBLE" for side in BOX)},
-    {", ".join(f"{name} BINARY" for name in CONTENT)}"""
+CONTENT = ["ids", "digests", "weights", "components"]
+BLOCK_SCHEMA = f"""label STRING, width INT, task INT, position INT, block_no INT,
+    {", ".join(f"{side} DOUBLE" for side in BOX)}, {", ".join(f"{name} BINARY" for name in CONTENT)}"""
 MATCH_SCHEMA = "label STRING, first_id BIGINT, digest BINARY, n_others BIGINT, root_id BIGINT"
 
 
 def similar_vector_groups(
-    vectors: DataFrame, min_cosine: float = MIN_COSINE, block_bytes: int = BLOCK_BYTES
+    vectors: DataFrame, min_cosine: float = MIN_COSINE, tile_components: int = TILE_COMPONENTS
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for each row of ``(vec_id, embedding, label)``.
 
@@ -58,37 +65,32 @@ def similar_vector_groups(
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null or non-finite
     component. So does a row with a null id, which has a null ``component_id`` and is kept. Repeated rows are linked
-    with each other, and rows with one id are in one group. Other columns are ignored. ``block_bytes`` bounds the
-    memory of a task and has no effect on the result.
+    with each other, and rows with one id are in one group. Other columns are ignored, and an empty table gives no
+    rows. ``tile_components`` bounds the memory of a task and has no effect on the result.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("the cosine must be above 0 and at most 1")
-    prepare_workers(vectors.sparkSession)
     epsilon = math.sqrt(2 - 2 * min_cosine) + ROUNDING_MARGIN
     comparable = F.when(F.expr("vec_id IS NOT NULL AND label IS NOT NULL"), F.col("embedding").cast("array<double>"))
-    rows = with_measures(
-        vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), comparable.alias("embedding")),
-        F.arrow_udf(_normalise, "width INT, unit BINARY, digest BINARY")("embedding"),
+    rows = packed_vectors(
+        vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), comparable.alias("embedding"))
     )
-    # Copies are folded into one weighted vector, so a billion of them are compared once.
-    distinct = checkpoint(
-        rows.where("unit IS NOT NULL")
-        .groupBy(*SPACE, "digest", "unit")
-        .agg(F.expr("min(vec_id) AS first_id"), F.expr("count(1) AS weight")),
-        usual_width="mode(width, true)",
+    members = checkpoint(
+        rows.drop("vector"), usual_width="mode(IF(digest IS NULL, NULL, width), true)", n_components=total("width")
     )
-    axes = _principal_axes(distinct)
-    blocks = _grid_ordered_blocks(distinct.frame, axes, epsilon, block_bytes)
-    join_blocks = partial(_join_blocks, axes, epsilon, min_cosine)
-    matches = checkpoint(_near_blocks(blocks, epsilon).mapInArrow(join_blocks, MATCH_SCHEMA)).frame
-
-    classes = (
-        stack([distinct.frame.select("label", "digest", "first_id", "weight"), matches])
-        .groupBy("label", "digest", "first_id")
-        .agg(F.expr("sum(coalesce(n_others, weight - 1)) AS n_links"))
-    )
-    members = rows.select("vec_id", "label", "digest")
-    counted = checkpoint(lookup(members, distinct.derive(classes), ["label", "digest"], "left"))
+    usable = rows.where("vector IS NOT NULL")
+    axes = _principal_axes(usable, members.totals["usual_width"] or 1)
+
+    # Copies are folded into one weighted vector, so a billion of them are compared once.
+    distinct = usable.groupBy(*SPACE, "digest", "vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("weight"))
+    blocks = _grid_ordered_blocks(distinct, axes, epsilon, tile_components, members.totals["n_components"])
+    visits = blocks.derive(_near_tiles(blocks, epsilon).selectExpr("*", "explode(array_distinct(array(a_id, b_id))) tile"))
+    sent = join_evenly(blocks.frame.select(*SPACE, "tile", "block_no", *CONTENT), visits, ["tile"])
+    join = partial(_join_tiles, axes, epsilon, min_cosine)
+    matches = members.derive(map_tiles(sent, ["a_id", "b_id"], join, MATCH_SCHEMA, visits.n_rows)).frame
+
+    classes = matches.groupBy("label", "digest", "first_id").agg(F.expr("sum(n_others) AS n_links"))
+    counted = members.derive(lookup(members, classes, ["label", "digest"], "left").drop("label", "width", "digest"))
     copies = counted.frame.selectExpr("first_id AS src", "vec_id AS dst")
     links = counted.derive(stack([copies, matches.selectExpr("root_id AS src", "first_id AS dst")]).where("src <> dst"))
     components = links.derive(connected_components(Graph.of(links)).selectExpr("vertex_id AS vec_id", "component_id"))
@@ -99,37 +101,24 @@ def similar_vector_groups(
     )
 
 
-def _normalise(embeddings):
-    """Each vector's length, and if it can be compared, its unit vector as bytes with a digest of those."""
-    widths = embeddings.value_lengths().fill_null(0).to_numpy()
-    raw = Ragged.of_sizes(embeddings.flatten().to_numpy(zero_copy_only=False), widths)
-    units, digests = [None] * len(widths), [None] * len(widths)
-    for width in np.unique(widths[widths > 0]):
-        rows = np.flatnonzero(widths == width)
-        matrix = raw.values[raw.offsets[rows, None] + np.arange(width)]
-        largest = np.abs(matrix).max(axis=1)
-        usable = np.isfinite(largest) & (largest > 0)
-        # Scaling by a power of two is exact, and keeps the squares from overflowing.
-        scaled = np.ldexp(matrix[usable], -np.frexp(largest[usable, None])[1])
-        for row, unit in zip(rows[usable], scaled / np.linalg.norm(scaled, axis=1, keepdims=True), strict=True):
-            units[row], digests[row] = unit.tobytes(), xxhash.xxh3_128_digest(unit)
-    columns = pa.array(widths), pa.array(units, pa.binary()), pa.array(digests, pa.binary())
-    return pa.StructArray.from_arrays(columns, ["width", "unit", "digest"])
-
-
-def _principal_axes(distinct: Checkpoint) -> np.ndarray:
-    """The leading eigenvectors, as columns, of the covariance of all the vectors of the usual length."""
-    width = distinct.totals["usual_width"] or 1
+def _units(vectors: np.ndarray) -> np.ndarray:
+    # Scaling by a power of two is exact, and keeps the squares from overflowing.
+    scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
+    """The leading eigenvectors, as columns, of the covariance of all the unit vectors of one length."""
 
     def add_moments(batches):
         moments = np.zeros((width + 1, width + 1))
-        for batch in batches:
-            extended = np.column_stack([_matrix(batch["unit"], width), np.ones(len(batch))])
+        for batch in filter(len, batches):
+            extended = np.column_stack([_units(unpack_vectors(batch)), np.ones(len(batch))])
             moments += extended.T @ extended
         if moments.any():
             yield pa.record_batch({"cell": np.arange(moments.size), "moment": moments.ravel()})
 
-    usual = distinct.frame.where(f"width = {width}").select("unit")
+    usual = vectors.where(f"width = {width}").select("width", "vector")
     per_task = usual.mapInArrow(add_moments, "cell BIGINT, moment DOUBLE")
     cells, sums = per_task.groupBy("cell").sum("moment").toArrow().columns
     moments = np.zeros((width + 1, width + 1))
@@ -139,124 +128,131 @@ def _principal_axes(distinct: Checkpoint) -> np.ndarray:
     return np.pad(eigenvectors[:, ::-1], [(0, 0), (0, N_AXES)])[:, :N_AXES].copy()
 
 
-def _matrix(units: pa.Array, width: int) -> np.ndarray:
-    return utf8(units).values.view(np.float64).reshape(-1, width)
-
-
 def _project(units: np.ndarray, axes: np.ndarray) -> np.ndarray:
     """Coordinates on the axes. For vectors of another length they are less telling, but still never further apart."""
     shared = min(units.shape[1], len(axes))
     return units[:, :shared] @ axes[:shared]
 
 
-def _grid_ordered_blocks(distinct: DataFrame, axes: np.ndarray, epsilon: float, block_bytes: int) -> Checkpoint:
-    """The vectors in grid order, packed into one row per block with its bounding box."""
+def _grid_ordered_blocks(
+    distinct: DataFrame, axes: np.ndarray, epsilon: float, tile_components: int, n_components: int
+) -> Checkpoint:
+    """The vectors in grid order, packed into one row per block with its bounding box and the number of its ``tile``.
 
-    def find_cells(units):
-        vectors, cells = utf8(units), np.zeros((len(units), N_AXES), np.int32)
-        for size in np.unique(vectors.sizes):
-            rows = np.flatnonzero(vectors.sizes == size)
-            cells[rows] = _project(_matrix(units.take(rows), size // 8), axes) // epsilon
-        return Ragged(cells.ravel(), np.arange(len(units) + 1) * N_AXES).to_lists()
+    These numbers rise with the grid order, so the tiles whose numbers start with the same bits form an interval.
+    """
+
+    def find_cells(widths, vectors):
+        rows, cells = pa.record_batch({"width": widths, "vector": vectors}), np.zeros((len(widths), N_AXES), np.int32)
+        for width in widths.unique():
+            alike = widths.to_numpy() == width.as_py()
+            cells[alike] = _project(_units(unpack_vectors(rows.filter(alike))), axes) // epsilon
+        return Ragged(cells.ravel(), np.arange(len(rows) + 1) * N_AXES).to_lists()
 
     def pack(batches):
-        for position, block in enumerate(_cut_blocks(batches, block_bytes)):
-            points = _project(_matrix(block["unit"], block["width"][0].as_py()), axes)
+        position, block_no, space_before = -1, 0, None
+        for block in _cut_blocks(batches, tile_components // BLOCKS_PER_TILE):
+            space = block[:1].select(SPACE)
+            block_no = (block_no + 1) % BLOCKS_PER_TILE if space == space_before else 0
+            position, space_before = position + (block_no == 0), space
+            vectors = unpack_vectors(block)
+            points = _project(_units(vectors), axes)
             corners = np.concatenate([points.min(axis=0), points.max(axis=0)])
             content = block["first_id"].to_numpy(), utf8(block["digest"]).values, block["weight"].to_numpy()
-            columns = {name: block[name][:1] for name in (*SPACE, "task")} | {"position": np.int32([position])}
+            columns = {name: block[name][:1] for name in (*SPACE, "task")}
+            columns |= {"position": np.int32([position]), "block_no": np.int32([block_no])}
             columns |= {side: [value] for side, value in zip(BOX, corners, strict=True)}
-            parts = zip(CONTENT, (*content, utf8(block["unit"]).values), strict=True)
+            parts = zip(CONTENT, (*content, narrowed(vectors)), strict=True)
             yield pa.record_batch(columns | {name: [values.tobytes()] for name, values in parts})
 
-    order = [*SPACE, "cells", "first_id"]
-    placed = distinct.withColumn("cells", F.arrow_udf(find_cells, "ARRAY<INT>")("unit"))
-    ordered = placed.orderBy(*order).drop("cells").withColumn("task", F.spark_partition_id())
-    last = {f"last_{name}": f"coalesce(max({name}), 0)" for name in ("task", "position")}
-    return checkpoint(ordered.mapInArrow(pack, BLOCK_SCHEMA), **last)
+    # A tile ends with its task, so there are no more tasks than it takes to keep the cluster busy.
+    spark, order = distinct.sparkSession, [*SPACE, "cells", "first_id"]
+    n_tasks = min(max(spark.sparkContext.defaultParallelism, n_components // tile_components), shuffle_partitions(spark))
+    placed = distinct.withColumn("cells", F.arrow_udf(find_cells, "ARRAY<INT>")("width", "vector"))
+    ordered = placed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    packed = ordered.drop("cells").withColumn("task", F.spark_partition_id()).mapInArrow(pack, BLOCK_SCHEMA)
+    blocks = checkpoint(packed, **{name: f"coalesce(max({name}), 0)" for name in ("task", "position")})
+    return blocks.select("*", f"shiftleft(bigint(task), {blocks.totals['position'].bit_length()}) + position AS tile")
 
 
-def _cut_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _cut_blocks(batches: Iterator[pa.RecordBatch], n_components: int) -> Iterator[pa.RecordBatch]:
     """Cut sorted rows at every change of space, and wherever a block is full."""
     unfinished = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*unfinished, batch])
         labels, widths = rows["label"].dictionary_encode().indices.to_numpy(), rows["width"].to_numpy()
         spaces = pairwise([0, *(1 + np.flatnonzero(np.diff(labels) | np.diff(widths))), len(rows)])
-        cuts = [cut for start, end in spaces for cut in range(start, end, max(1, block_bytes // 8 // widths[start]))]
+        cuts = [cut for start, end in spaces for cut in range(start, end, max(1, n_components // widths[start]))]
         yield from (rows[start:end] for start, end in pairwise(cuts))
         unfinished = [rows[cuts[-1] :]]
     yield from unfinished
 
 
-def _near_blocks(blocks: Checkpoint, epsilon: float) -> DataFrame:
-    """The pairs of blocks of one space whose boxes are within epsilon, with the content of both as ``a`` and ``b``.
-
-    A block's address rises with the grid order, so the blocks whose addresses start alike form an interval.
-    """
-    position_bits = blocks.totals["last_position"].bit_length()
-    n_bits = position_bits + blocks.totals["last_task"].bit_length()
-    addressed = blocks.frame.withColumn("address", F.expr(f"shiftleft(bigint(task), {position_bits}) + position"))
+def _near_tiles(blocks: Checkpoint, epsilon: float) -> DataFrame:
+    """``(a_id, b_id)`` for the pairs of tiles of one space whose boxes are within epsilon."""
+    n_bits = max(1, blocks.totals["position"].bit_length() + blocks.totals["task"].bit_length())
     bounds = [F.expr(f"{'min' if side.startswith('low') else 'max'}({side})").alias(side) for side in BOX]
     gaps = (f"pow(greatest(a.low_{n} - b.high_{n}, b.low_{n} - a.high_{n}, 0), 2)" for n in range(N_AXES))
     near = f"a_id <= b_id AND {' + '.join(gaps)} <= {epsilon**2!r}D"
 
-    pairs = addressed.select(*SPACE).distinct().selectExpr("*", "0L AS a_id", "0L AS b_id")
+    pairs = blocks.frame.select(*SPACE).distinct().selectExpr("*", "0L AS a_id", "0L AS b_id")
     for shift in reversed(range(0, n_bits, SPLIT_BITS)):
-        grouped = addressed.groupBy(*SPACE, F.expr(f"shiftright(address, {shift}) AS id"))
+        grouped = blocks.frame.groupBy(*SPACE, F.expr(f"shiftright(tile, {shift}) AS id"))
         intervals = blocks.derive(grouped.agg(F.struct(*bounds).alias("box")))
         for side in "ab":
             parts = intervals.select(*SPACE, f"id DIV {1 << SPLIT_BITS} AS whole", f"id AS {side}_id", f"box AS {side}")
             pairs = join_evenly(pairs.withColumnRenamed(f"{side}_id", "whole"), parts, [*SPACE, "whole"]).drop("whole")
         pairs = pairs.where(near).drop("a", "b").repartition(*SPACE, "a_id", "b_id")
-
-    # A pair is a small row that brings much work, so the number of tasks is not left to Spark's sizing by bytes.
-    for side in "ab":
-        contents = addressed.selectExpr(*SPACE, f"address AS {side}_id", f"struct({', '.join(CONTENT)}) AS {side}")
-        key = [*SPACE, f"{side}_id"]
-        pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), *key).join(contents.hint("merge"), key)
-    return pairs
+    return pairs.drop(*SPACE)
 
 
-class _Block(NamedTuple):
+class _Vectors(NamedTuple):
     ids: np.ndarray
     digests: np.ndarray
     weights: np.ndarray
     units: np.ndarray
-    points: np.ndarray
 
     @classmethod
-    def unpack(cls, content: dict[str, bytes], axes: np.ndarray) -> Self:
-        ids, weights = np.frombuffer(content["ids"], np.int64), np.frombuffer(content["weights"], np.int64)
-        digests = np.frombuffer(content["digests"], np.uint8).reshape(len(ids), -1)
-        units = np.frombuffer(content["units"]).reshape(len(ids), -1)
-        return cls(ids, digests, weights, units, _project(units, axes))
-
-
-def _join_blocks(axes: np.ndarray, epsilon: float, min_cosine: float, batches: Iterator[pa.RecordBatch]):
-    """For each vector with a link in a pair of blocks: how many rows it links with there, and one that it reaches."""
-    for pair in (row for batch in batches for row in batch.to_pylist()):
-        a, b = _Block.unpack(pair["a"], axes), _Block.unpack(pair["b"], axes)
-        linked = np.zeros((len(a.ids), len(b.ids)), bool)
-        same = pair["a_id"] == pair["b_id"]
-        for rows, columns in near_intervals(a.points, b.points, epsilon, same):
-            linked[rows, columns] = a.units[rows] @ b.units[columns].T >= min_cosine
+    def unpack(cls, blocks: pa.RecordBatch) -> Self:
+        ids, digests, weights, components = (utf8(blocks[name]) for name in CONTENT)
+        units = np.empty((len(ids.values) // 8, blocks["width"][0].as_py()))
+        for block, part in enumerate(np.split(units, ids.offsets[1:-1] // 8)):
+            packed = components.item(block)
+            part[:] = _units(packed.view(f"<f{len(packed) // part.size}").reshape(part.shape).astype(np.float64))
+        return cls(ids.values.view(np.int64), digests.values.reshape(len(units), -1), weights.values.view(np.int64), units)
+
+
+def _join_tiles(axes: np.ndarray, epsilon: float, min_cosine: float, blocks: pa.RecordBatch) -> Columns:
+    """For each vector with a link in a pair of tiles: how many rows it links with there, and one that it reaches.
+
+    A tile that is paired with itself also counts the links among the copies of each vector.
+    """
+    blocks = blocks.sort_by([("tile", "ascending"), ("block_no", "ascending")])
+    ids, digests, weights, units = _Vectors.unpack(blocks)
+    n_own = utf8(blocks["ids"]).sizes[blocks["tile"].to_numpy() == blocks["a_id"].to_numpy()].sum() // 8
+    same = n_own == len(ids)
+    b_start, points = 0 if same else n_own, _project(units, axes)
+
+    n_others, roots = (weights - 1) * same, np.arange(len(ids))
+    for rows, in_b in near_intervals(points[:n_own], points[b_start:], epsilon, same):
+        columns = slice(b_start + in_b.start, b_start + in_b.stop)
+        linked = units[rows] @ units[columns].T >= min_cosine
         if not linked.any():
             continue
-        tails, heads = np.nonzero(np.triu(linked, 1) if same else linked)
-        heads = heads + (0 if same else len(a.ids))
-        ids, digests, weights = (np.concatenate(both) for both in zip(a[:3], b[:3], strict=True))
-        n_others = np.bincount(tails, weights[heads], len(ids)) + np.bincount(heads, weights[tails], len(ids))
-        found = np.flatnonzero(n_others)
-        yield pa.record_batch(
-            {
-                "label": pa.array([pair["label"]] * len(found), pa.string()),
-                "first_id": ids[found],
-                "digest": pa.array([digest.tobytes() for digest in digests[found]], pa.binary()),
-                "n_others": n_others[found].astype(np.int64),
-                "root_id": ids[smallest_reachable(tails, heads, len(ids))[found]],
-            }
-        )
+        linked = np.triu(linked, 1 + rows.start - columns.start)
+        n_others[rows] += linked @ weights[columns]
+        n_others[columns] += weights[rows] @ linked
+        tails, heads = np.nonzero(linked & (roots[rows, None] != roots[columns]))
+        if len(tails):
+            roots = smallest_reachable(roots[rows][tails], roots[columns][heads], len(ids))[roots]
+    found = np.flatnonzero(n_others)
+    return {
+        "label": pa.repeat(blocks["label"][0], len(found)),
+        "first_id": ids[found],
+        "digest": [digest.tobytes() for digest in digests[found]],
+        "n_others": n_others[found],
+        "root_id": ids[roots[found]],
+    }
 
 
 def near_intervals(a: np.ndarray, b: np.ndarray, epsilon: float, same: bool = False) -> Iterator[tuple[slice, slice]]:

@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import numpy as np
 
+from coterie.llm import embeddings
 from coterie.llm.embeddings import near_intervals, similar_vector_groups
 from coterie.llm.queries import near_duplicate_embeddings
 from tests.folders import bag
@@ -29,7 +30,7 @@ def test_the_sample_equals_brute_force(spark, sample_dir, sample):
     assert bag(near_duplicate_embeddings(spark, sample_dir)) == bag(brute_force(sample("embeddings")))
 
 
-def test_odd_rows_clouds_and_chains_over_many_blocks_equal_brute_force(table, any_size):
+def test_odd_rows_clouds_and_chains_over_many_tiles_equal_brute_force(table, any_size):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(12, 12))
     clouds = centres[rng.integers(0, 12, 500)] + 0.17 * rng.normal(size=(500, 12))
@@ -39,7 +40,22 @@ def test_odd_rows_clouds_and_chains_over_many_blocks_equal_brute_force(table, an
     rows += [(n, vector, 7) for n, vector in enumerate(2 * odd)]
     rows += [(None, [1.0, 1.0], 7), (50, [1.0, 1.0], None), (51, [1.0, 1.0], None), (52, [1.0, 1.0], 8)]
     rows += [(53, [2.0, 2.0], 7), (53, [2.0, 2.0], 7), (53, [-1.0, 0.0], 7), (54, [-3.0, 0.0], 7)]
-    assert bag(similar_vector_groups(table(rows, SCHEMA), block_bytes=1000)) == bag(brute_force(rows))
+    assert bag(similar_vector_groups(table(rows, SCHEMA), tile_components=800)) == bag(brute_force(rows))
+
+
+def test_scattered_vectors_of_one_label_are_sent_a_few_times_and_a_dense_crowd_is_counted(table, monkeypatch):
+    n_bytes_sent, send = [], embeddings.map_tiles
+
+    def measured(blocks, *arguments):
+        n_bytes_sent.extend(blocks.selectExpr("sum(length(components))").first())
+        return send(blocks, *arguments)
+
+    monkeypatch.setattr(embeddings, "map_tiles", measured)
+    vectors = np.random.default_rng(2).normal(size=(20_000, 64)).astype(np.float32)
+    vectors[:1500] = vectors[0] + vectors[:1500] / 100
+    found = similar_vector_groups(table([(n, vector, 0) for n, vector in enumerate(vectors.tolist())], SCHEMA))
+    assert bag(found.where("n_links > 0").groupBy("n_links", "component_id").count()) == bag([(1499, 0, 1500)])
+    assert n_bytes_sent[0] <= 8 * vectors.nbytes
 
 
 def test_distant_intervals_are_skipped_and_no_near_pair_is():
