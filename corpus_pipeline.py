@@ -1,21 +1,27 @@
 """From raw documents to token ids: quality rules, line dedup, near-dedup, source mixing and BPE encoding.
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``documents``; any others in
-their input are dropped. What nulls, repeated rows and ties give is stated by the operator that a stage calls.
+their input are dropped. What nulls, repeated rows and ties give is stated by the operator that a stage calls. Every
+stage takes texts of any length whole, and turns an empty table into an empty one.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coterie.llm.lines import dedup_lines
+from coterie.llm.lines import dedup_lines, uncut_texts
 from coterie.llm.mixing import cycling_weights, mix_sources
 from coterie.llm.near_duplicates import drop_near_duplicates
-from coterie.llm.quality import fit_references, judge_quality
+from coterie.llm.quality import MIN_WORDS, fit_references, judge_quality
 from coterie.llm.queries import read_corpus_table, tokenize_and_decode
 from coterie.sources.storage import scratch_path
 from coterie.sources.tables import write_table
 
+type Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+HAS_ENOUGH_WORDS = rf"\A\s*+(?:\S++\s*+){{{MIN_WORDS}}}"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,17 +31,26 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that occurred earlier and recount ``n_chars``. A document that loses all its words goes."""
+    """Cut the lines that occurred earlier and recount ``n_chars``.
+
+    A document goes if the cuts leave it shorter than the quality rules allow.
+    """
     deduplicated = dedup_lines(docs.select(*DOCUMENT_COLUMNS))
     was_cut = F.expr("n_exact_lines + n_near_lines > 0")
-    left = deduplicated.where(~was_cut | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    left = deduplicated.where(~was_cut | F.col("text").rlike(HAS_ENOUGH_WORDS))
     n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, keep the one with the smallest id."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=5, threshold=0.8)
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str, shingle_words: int = 5) -> DataFrame:
+    """Of documents that share 80% of their shingles, keep the one with the smallest id.
+
+    Line dedup has taken from a near copy just the lines that it had in common with its original, so what is left of
+    the two may look unlike. Documents are therefore also compared as the table ``documents`` has them, uncut.
+    """
+    docs = docs.select(*DOCUMENT_COLUMNS)
+    uncut = uncut_texts(docs, read_corpus_table(spark, sf_dir))
+    return drop_near_duplicates(docs, shingle_words, threshold=0.8, other_versions=uncut)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +72,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, stages: Sequence[tuple[str, Stage]] = STAGES
+) -> DataFrame:
     """Apply the stages to the table ``documents`` and return the last one's result.
 
     Each stage is written as Parquet to a new folder in ``output_dir``, by default in the cluster's shared folder,
@@ -65,6 +82,6 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """
     output_dir = output_dir or scratch_path(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = write_table(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
     return docs
