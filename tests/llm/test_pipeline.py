@@ -1,9 +1,11 @@
+from functools import partial
 from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from coterie.llm.quality import MIN_WORDS
 from tests.folders import bag
 from tests.llm import brute_force as brute
 from tests.llm.corpora import document, edited, odd_documents, prose, words
@@ -31,13 +33,18 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(run_stages):
     # Deliberately corrupted text, made up for the test.
     junk = document(50, prose(50).replace(" ", "### "))
     copies = [document(51, clean[0][1]), document(52, article), document(53, edited(article, 0, 3))]
-    good, cut, distinct, mixed, tokens = run_stages([*clean, junk, *copies, *odd_documents()])
+    # Each of these loses the lines that it shares with its original, after which the two look unlike.
+    originals = [document(60 + n, prose(600 + n, 800), source=f"s{n % 3}") for n in range(5)]
+    copies += [document(70 + n, edited(original[1], n, 9)) for n, original in enumerate(originals)]
+    stub = document(80, f"{prose(1)}\n{prose(80, 49)}")
+    good, cut, distinct, mixed, tokens = run_stages([*clean, junk, *originals, *copies, stub, *odd_documents()])
 
-    assert ids(clean + copies) <= ids(good) and ids(good).isdisjoint([50, 9001, 9002, 9003, 9004])
-    expected = [(doc_id, text, len(text)) for doc_id, text, *_ in brute.dedup_lines(good) if words(text)]
-    assert bag((row[0], row[1], row[4]) for row in cut) == bag(expected)
-    assert ids(good) - ids(cut) == {51} and sum(footer in row[1] for row in cut) == 1
-    assert ids(cut) - ids(distinct) == {53}
+    assert ids([*clean, *originals, *copies, stub]) <= ids(good) and ids(good).isdisjoint([50, 9001, 9002, 9003, 9004])
+    left = [(doc_id, text, len(text)) for doc_id, text, *_ in brute.dedup_lines(good)]
+    assert bag((row[0], row[1], row[4]) for row in cut) == bag(row for row in left if len(words(row[1])) >= MIN_WORDS)
+    assert ids(good) - ids(cut) == {51, 80} and sum(footer in row[1] for row in cut) == 1
+    assert {row[0] for row in brute.near_duplicate_groups(cut, 5) if not row[-1]} == {53}
+    assert ids(cut) - ids(distinct) == {53, *range(70, 75)}
     assert set(mixed) <= set(distinct) and max(bag(mixed).values()) == 3
     digests = bag((doc_id, sha256(text.encode()).hexdigest()) for doc_id, text, *_ in mixed)
     assert bag((row[0], row[-1]) for row in tokens) == digests
@@ -47,8 +54,20 @@ def test_an_empty_table(run_stages):
     assert run_stages([]) == [[]] * 5
 
 
+@pytest.mark.parametrize("shingle_words", [5, 2])
+def test_near_copies_of_the_sample_go_and_other_documents_stay(spark, sample_dir, tmp_path, shingle_words):
+    near_dedup = "near_dedup", partial(corpus_pipeline.keep_one_of_each_group, shingle_words=shingle_words)
+    left = corpus_pipeline.run(spark, sample_dir, str(tmp_path), [*corpus_pipeline.STAGES[:2], near_dedup]).collect()
+    good, cut = (spark.read.parquet(str(tmp_path / name)).collect() for name, _ in corpus_pipeline.STAGES[:2])
+    uncut = [row for row in good if row.doc_id in ids(cut)]
+    assert ids(left) == {row[0] for row in brute.near_duplicate_groups(list({*uncut, *cut}), shingle_words) if row[-1]}
+    assert len(left) < len(cut) and min(len(words(row.text)) for row in left) >= MIN_WORDS
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
-def test_later_stages_take_odd_rows_that_the_first_would_drop(spark, table, name, stage):
-    rows = stage(spark, table(odd_documents()), "").collect()
+def test_later_stages_take_odd_rows_that_the_first_would_drop(spark, table, tmp_path, name, stage):
+    table(odd_documents()).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = stage(spark, table(odd_documents()), str(tmp_path)).collect()
     assert ids(rows) <= ids(odd_documents())
-    assert name == "source_mixing" or {None, 9001, 9002, 9003} <= ids(rows)
+    # The mix takes its two small sources whole.
+    assert ({-(2**63), 9007} if name == "source_mixing" else {None, 9001, 9002, 9003}) <= ids(rows)
