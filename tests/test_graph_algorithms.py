@@ -13,9 +13,11 @@ from coterie.operators.implicit import cluster_by_proximity, cluster_by_shared_g
 from coterie.operators.joins import KeyProfile
 from coterie.operators.matching import augment_matching, weighted_greedy_matching
 from coterie.operators.packing import greedy_packing
+from coterie.session import shuffle_partitions
 from coterie.sources.checkpoints import checkpoint
 from tests import brute_force as brute
 from tests.folders import bag, labels_of, odd_edges
+from tests.sessions import AS_IF_HUGE, settings
 
 
 def test_components_of_long_chains(graph_of):
@@ -24,6 +26,14 @@ def test_components_of_long_chains(graph_of):
     assert labels == brute.components(brute.neighbors(edges), edges)
 
 
+def test_a_star_is_contracted_before_its_arcs_are_brought_together(spark, monkeypatch):
+    n_arcs, partition = [], KeyProfile.partition
+    monkeypatch.setattr(KeyProfile, "partition", lambda *given: n_arcs.append(given[1].count()) or partition(*given))
+    star = Graph.of(spark.range(1, 20_000, numPartitions=8).selectExpr("0L AS src", "id AS dst"))
+    assert components.connected_components(star).drop("vertex_id").distinct().collect() == [(0, 20_000)]
+    assert max(n_arcs) <= 2 * 8
+
+
 def test_a_long_chain_of_equal_weights_is_matched_in_logarithmically_many_steps(pairs, caplog):
     caplog.set_level(logging.DEBUG, "coterie.operators.packing")
     chain = list(pairwise(range(2**13)))
@@ -32,6 +42,22 @@ def test_a_long_chain_of_equal_weights_is_matched_in_logarithmically_many_steps(
     assert caplog.text.count("packing took") == 2 and caplog.text.count("open chains") <= 13
 
 
+def test_a_long_strip_of_equal_weights_takes_no_more_rounds_than_there_are_partitions(spark, pairs, caplog):
+    caplog.set_level(logging.DEBUG, "coterie.operators.packing")
+    strip = [(vertex, vertex + step) for vertex in range(100_000) for step in (1, 2)]
+    matched = weighted_greedy_matching(Graph.of(pairs(strip).selectExpr("*", "1D AS weight")))
+    assert bag(matched.drop("weight")) == bag(brute.greedy_matching(strip))
+    assert caplog.text.count("packing took") <= 1 + shuffle_partitions(spark)
+
+
+def test_a_grid_and_a_clique_of_equal_weights_equal_one_pass_without_broadcasts(spark, pairs):
+    grid = [(vertex, vertex + step) for vertex in range(10_000) for step in (1, 100)]
+    edges = sorted([*grid, *combinations(range(-60, 0), 2), (-1, 9000), (77, 7777)])
+    with settings(spark, AS_IF_HUGE):
+        matched = weighted_greedy_matching(Graph.of(pairs(edges).selectExpr("*", "1D AS weight")))
+        assert bag(matched.drop("weight")) == bag(brute.greedy_matching(edges))
+
+
 def test_packing_of_chains_that_fork_and_join_equals_one_pass(pairs):
     rng = random.Random(0)
     edges = brute.simple([*pairwise(range(100)), *(rng.sample(range(100), 2) for _ in range(4))])
