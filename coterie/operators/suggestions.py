@@ -2,21 +2,28 @@
 
 A *fan* is the neighbours that one vertex has in one cluster. Two mates have as many common neighbours as they share
 fans. Pairs are only listed within narrow fans, which bounds the work for each edge. Vertices that lie in the same wide
-fans, such as the followers of a hub, form a *class*. Wide fans are counted between classes, and all the members of a
-class draw on one shortlist. The result is exact.
+fans, such as the followers of a hub, form a *class*. The classes of a cluster meet in tiles of bounded size, which
+return only the best few for each, and all the members of a class draw on one shortlist. The result is exact.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from coterie.operators.edges import both_directions
 from coterie.operators.graph import Graph
-from coterie.operators.joins import KeyProfile, join_evenly, lookup, stack, with_group_totals
+from coterie.operators.joins import join_evenly, lookup, stack, with_group_totals
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 
 NARROW_FAN_SIZE = 512
 SHORTLIST_GROWTH = 4
 
+# A tile holds two blocks of classes. A block has about 2,000 classes, or fewer that lie in this many wide fans.
+BLOCK_LOAD = 500_000
+CLASS_LOAD = "greatest(size(hubs), 250)"
+HUBS_PER_PRODUCT = 1024
+
 FAN = ["neighbor_id", "cluster_id"]
 PAIR = ["vertex_id", "suggested_id"]
 
@@ -68,44 +75,67 @@ def _with_wide_fans(candidates: Checkpoint, wide: Checkpoint, linked: Checkpoint
     """Add the wide fans to the candidates' counts, and add the best of the mates that only wide fans lead to."""
     hubs = wide.frame.groupBy("vertex_id", "cluster_id").agg(expr("sort_array(collect_list(neighbor_id)) AS hubs"))
     grouped = with_group_totals(wide.derive(hubs), ["cluster_id", "hubs"], class_id="min(vertex_id)")
-    classes = wide.derive(grouped.select("vertex_id", "class_id"))
-    overlaps = _class_overlaps(wide, classes)
+    classes = wide.derive(grouped)
 
     counted = candidates
-    others = classes.select("vertex_id AS suggested_id", "class_id AS other_class")
-    for table, key in (classes, ["vertex_id"]), (others, ["suggested_id"]), (overlaps, ["class_id", "other_class"]):
-        counted = counted.expand(lookup(counted, table, key, "left"), candidates.n_rows)
-    exact = counted.frame.selectExpr(*PAIR, "n_common + coalesce(n_wide, 0) AS n_common")
-    shortlisted = _shortlisted(classes, overlaps, linked, per_vertex)
+    for end in PAIR:
+        own_hubs = classes.select(f"vertex_id AS {end}", f"hubs AS {end}_hubs")
+        counted = counted.expand(lookup(counted, own_hubs, [end], "left"), candidates.n_rows)
+    n_wide = "coalesce(array_size(array_intersect(vertex_id_hubs, suggested_id_hubs)), 0)"
+    exact = counted.frame.selectExpr(*PAIR, f"n_common + {n_wide} AS n_common")
+    shortlisted = _shortlisted(classes, linked, per_vertex)
     return stack([exact, shortlisted]).groupBy(*PAIR).agg(expr("max(n_common) AS n_common"))
 
 
-def _class_overlaps(wide: Checkpoint, classes: Checkpoint) -> Checkpoint:
-    """``(class_id, other_class, n_wide)``: how many wide fans two classes share, or a class has."""
-    of_firsts = lookup(wide, classes.subset("vertex_id = class_id"), ["vertex_id"])
-    entries = wide.derive(of_firsts.selectExpr("xxhash64(neighbor_id, cluster_id) AS fan", *FAN, "class_id"))
-    others = entries.select("fan", "neighbor_id AS other_hub", "cluster_id AS other_cluster", "class_id AS other_class")
-    return entries.derive(
-        KeyProfile.of(entries, "fan")
-        .join_many(entries.frame, others, "fan")
-        .where("neighbor_id = other_hub AND cluster_id = other_cluster")
-        .groupBy("class_id", "other_class")
-        .agg(expr("count(1) AS n_wide"))
+def _nearest_classes(firsts: Checkpoint, asking: DataFrame, n_nearest: int) -> Checkpoint:
+    """``(class_id, other_class, n_wide)``: for each ``asking`` class, those with which it shares most wide fans.
+
+    A class is named by its smallest member and ties go to the smaller name, so these hold its best ``n_nearest`` mates.
+    """
+
+    def best_in_tile(tile):
+        own, others = (tile.filter(tile["asks"].to_numpy() == asks).sort_by("class_id") for asks in (True, False))
+        lists = [side["hubs"].combine_chunks() for side in (own, others)]
+        entries = [(hubs.value_parent_indices().to_numpy(), hubs.flatten().to_numpy()) for hubs in lists]
+        shared, overlaps = np.intersect1d(*(hubs for _, hubs in entries)), np.zeros((len(own), len(others)), np.int64)
+        for start in range(0, len(shared), HUBS_PER_PRODUCT):
+            some = shared[start : start + HUBS_PER_PRODUCT]
+            bitmaps = [np.zeros((len(side), len(some)), np.float32) for side in (own, others)]
+            for bitmap, (rows, hubs) in zip(bitmaps, entries, strict=True):
+                present = np.isin(hubs, some)
+                bitmap[rows[present], np.searchsorted(some, hubs[present])] = 1
+            overlaps += (bitmaps[0] @ bitmaps[1].T).astype(np.int64)
+        best = np.sort(np.arange(len(others)) - overlaps * len(others), axis=1)[:, :n_nearest]
+        negated, columns = np.divmod(best[best < 0], len(others))
+        names = own["class_id"].take(np.nonzero(best < 0)[0]), others["class_id"].take(columns)
+        return pa.table([*names, -negated], ["class_id", "other_class", "n_wide"])
+
+    def dealt(classes: DataFrame, asks: bool, own: str, met: str) -> DataFrame:
+        blocks = f"pmod(xxhash64(class_id), n_blocks) AS {own}", f"explode(sequence(0L, n_blocks - 1)) AS {met}"
+        return classes.selectExpr("cluster_id", "class_id", "hubs", f"{asks} AS asks", *blocks)
+
+    askers = lookup(firsts, asking, ["class_id"], "left_semi")
+    tiles = stack([dealt(askers, True, "row", "column"), dealt(firsts.frame, False, "column", "row")])
+    offers = tiles.groupBy("cluster_id", "row", "column").applyInArrow(
+        best_in_tile, "class_id BIGINT, other_class BIGINT, n_wide BIGINT"
     )
+    return firsts.derive(_first(offers, "class_id", "n_wide DESC, other_class", n_nearest).drop("place"))
 
 
-def _shortlisted(classes: Checkpoint, overlaps: Checkpoint, linked: Checkpoint, per_vertex: int) -> DataFrame:
+def _shortlisted(classes: Checkpoint, linked: Checkpoint, per_vertex: int) -> DataFrame:
     """For each member of a class, its best mates by wide fans alone, without those that it is linked to.
 
     A vertex whose edges leave too little of the shortlist gets a longer one, so its work grows with its degree.
     """
-    found, waiting, length = [], classes, per_vertex
+    n_blocks = f"ceil(sum({CLASS_LOAD}) / {BLOCK_LOAD})"
+    firsts = classes.derive(with_group_totals(classes.subset("vertex_id = class_id"), ["cluster_id"], n_blocks=n_blocks))
+    found, waiting, length = [], classes.select("vertex_id", "class_id"), per_vertex
     while waiting.n_rows:
         length *= SHORTLIST_GROWTH
         smallest = _first(classes.frame, "class_id", "vertex_id", length)
         heads = smallest.groupBy(expr("class_id AS other_class")).agg(expr("collect_list(vertex_id) AS heads"))
-        wanted = lookup(overlaps, waiting.frame.select("class_id").distinct(), ["class_id"], "left_semi")
-        offers = lookup(overlaps.expand(wanted, overlaps.n_rows), heads, ["other_class"]).selectExpr(
+        nearest = _nearest_classes(firsts, waiting.frame.select("class_id").distinct(), length)
+        offers = lookup(nearest, heads, ["other_class"]).selectExpr(
             "class_id", "explode(heads) AS suggested_id", "n_wide AS n_common"
         )
         shortlists = (

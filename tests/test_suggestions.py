@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from coterie import Graph
+from coterie.operators import suggestions
 from coterie.operators.suggestions import suggest_links
 from tests.folders import bag
 from tests.sessions import AS_IF_HUGE, settings
@@ -35,6 +36,19 @@ def test_suggestions_equal_their_definition(spark, graph_of, clustering_of, narr
         assert bag(found) == bag(suggestions_by_definition(edges, labels))
 
 
+def test_followers_of_fourteen_hubs_keep_only_their_best_classes(graph_of, clustering_of, monkeypatch):
+    stored, find = [], suggestions._nearest_classes
+    monkeypatch.setattr(suggestions, "_nearest_classes", lambda *given: stored.append(find(*given)) or stored[-1])
+    monkeypatch.setattr(suggestions, "BLOCK_LOAD", 100_000)
+    monkeypatch.setattr(suggestions, "HUBS_PER_PRODUCT", 5)
+    rng, n_followers = random.Random(1), 1200
+    edges = [(hub, follower) for hub in range(-14, 0) for follower in range(n_followers) if rng.random() < 0.5]
+    labels = {vertex: 0 for edge in edges for vertex in edge}
+    found = suggest_links(graph_of(edges, simple=True), clustering_of(labels))
+    assert bag(found) == bag(suggestions_by_definition(edges, labels))
+    assert 0 < sum(table.n_rows for table in stored) <= 12 * n_followers
+
+
 def test_suggestions_around_a_hub_with_billions_of_pairs(spark):
     n_followers = 70_000
     star = Graph.of(spark.range(1, n_followers + 1).selectExpr("0L AS src", "id AS dst"), simple=True)
