@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coterie.llm.frames import Columns, collect_few, map_tiles, unwrapped, wrapped
+from coterie.llm.frames import ROW, Columns, collect_few, map_tiles, unwrapped, wrapped
 from coterie.operators.joins import join_evenly, lookup, stack
 from coterie.sources.checkpoints import checkpoint
 from coterie.sources.tables import report_table
@@ -39,7 +39,12 @@ DRAW_SCHEMA = """source_no BIGINT, shard BIGINT, n_shards BIGINT,
 
 
 def plan_mix(
-    docs: DataFrame, weights: Weights, share: float = 1, max_epochs: float = MAX_EPOCHS, seed: int = 0
+    docs: DataFrame,
+    weights: Weights,
+    share: float = 1,
+    max_epochs: float = MAX_EPOCHS,
+    seed: int = 0,
+    max_sources: int = MAX_SOURCES,
 ) -> DataFrame:
     """``(doc_id, size, source_size, target, taken, copies, source)`` for each row of ``(doc_id, text, source)``.
 
@@ -47,24 +52,44 @@ def plan_mix(
     ``weights`` maps sources to weights, 0 if missing, or makes that mapping from the sources in code point order
     with null last. The result depends on the rows and the seed only, not on their order or partitioning.
 
-    A null text has size 0, and a null source or id is a value like any other. Repeated rows are drawn together and
-    each get the same number of ``copies``. Other columns are ignored.
+    A null text has size 0, and a null source or id is a value like any other. Of repeated rows, as many are taken once
+    more as their chances add up to, and only the fraction that is left is drawn. Texts of any length are taken whole
+    or not at all. Other columns are ignored, and an empty table gives no rows.
 
     Raises:
-        ValueError: if there are more than :data:`MAX_SOURCES` sources.
+        ValueError: if there are more than ``max_sources`` sources, whose totals are divided in one process.
     """
-    rows = _draw(docs, weights, share, max_epochs, seed).selectExpr("*", "explode(sequence(1, n_rows))")
+    drawn = _draw(docs, weights, share, max_epochs, seed, max_sources)
+    rows = _repeated(drawn, "n_rows").withColumn("copies", F.expr("epochs + bigint(copy_no < n_extra)"))
     return rows.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, share: float = 1, max_epochs: float = MAX_EPOCHS, seed: int = 0
+    docs: DataFrame,
+    weights: Weights,
+    share: float = 1,
+    max_epochs: float = MAX_EPOCHS,
+    seed: int = 0,
+    max_sources: int = MAX_SOURCES,
 ) -> DataFrame:
-    """Each row, with all its columns, as many times as :func:`plan_mix` takes it."""
-    drawn = _draw(docs, weights, share, max_epochs, seed).where("copies > 0")
-    taken = checkpoint(drawn.selectExpr("coalesce(doc_id, 0) AS doc_id", "identity", "copies"))
+    """Each row, with all its columns, as many times as :func:`plan_mix` takes it.
+
+    Where only some of the rows with one id, source and text are taken once more, one of them stands for those.
+    """
+    drawn = _draw(docs, weights, share, max_epochs, seed, max_sources).where("epochs + n_extra > 0")
+    planned = drawn.selectExpr(
+        "coalesce(doc_id, 0) AS doc_id",
+        "identity",
+        "epochs + n_extra DIV n_rows AS copies",
+        "n_extra % n_rows AS n_odd",
+    )
+    taken, key = checkpoint(planned, n_odd="count_if(n_odd > 0)"), ["doc_id", "identity"]
     rows = wrapped(docs, doc_id=F.expr("coalesce(bigint(doc_id), 0)"), identity=_identity())
-    return unwrapped(join_evenly(rows, taken, ["doc_id", "identity"]).selectExpr("*", "explode(sequence(1, copies))"))
+    chosen = join_evenly(rows, taken, key).select(ROW, "copies")
+    if n_odd := taken.totals["n_odd"]:
+        uneven = lookup(rows, taken.subset("n_odd > 0", n_odd), key).groupBy(*key, "n_odd")
+        chosen = chosen.union(uneven.agg(F.expr(f"min_by({ROW}, string({ROW})) AS {ROW}")).select(ROW, "n_odd"))
+    return unwrapped(_repeated(chosen.where("copies > 0"), "copies"))
 
 
 def cycling_weights(sources: Sequence[Source]) -> dict[Source, int]:
@@ -92,16 +117,24 @@ def _identity() -> Column:
     return F.xxhash64(F.isnull("doc_id"), F.isnull("source"), "source", "text")
 
 
-def _draw(docs: DataFrame, weights: Weights, share: float, max_epochs: float, seed: int) -> DataFrame:
-    """The number of ``copies`` of each distinct row."""
+def _repeated(rows: DataFrame, count: str) -> DataFrame:
+    """Each row ``count`` times with a ``copy_no`` from 0, in two steps so that no array grows with the count."""
+    return rows.selectExpr("*", f"explode(sequence(0L, {count} - 1, 65536L)) AS first_copy").selectExpr(
+        "*", f"explode(sequence(first_copy, least(first_copy + 65536, {count}) - 1)) AS copy_no"
+    )
+
+
+def _draw(docs: DataFrame, weights: Weights, share: float, max_epochs: float, seed: int, max_sources: int) -> DataFrame:
+    """For each distinct row: all its ``n_rows`` are taken ``epochs`` times, and ``n_extra`` of them once more."""
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     # Inside a struct, a null source joins like any other.
     keys = F.col("doc_id").cast("long"), F.struct("source").alias("stratum"), _identity().alias("identity")
     units = checkpoint(docs.groupBy(*keys, size.alias("size")).agg(F.expr("count(1) AS n_rows")))
-    sources = checkpoint(_source_table(units.frame, weights, share, max_epochs))
+    sources = checkpoint(_source_table(units.frame, weights, share, max_epochs, max_sources))
 
     rated = lookup(units, sources.select("struct(source) AS stratum", "source_no", "chance", "n_shards"), ["stratum"])
-    undecided = rated.drop("stratum").withColumn("shard", F.expr("pmod(xxhash64(doc_id, identity), n_shards)"))
+    dealt = {"shard": F.expr("pmod(xxhash64(doc_id, identity), n_shards)"), "chance": F.expr("chance * n_rows % 1")}
+    undecided = rated.drop("stratum").withColumns(dealt)
     decided, fan_in = [], SHARD_DOCUMENTS // N_CONSTRAINTS
     while True:
         flights = map_tiles(undecided, ["source_no", "shard"], partial(_draw_shard, seed), DRAW_SCHEMA)
@@ -111,13 +144,13 @@ def _draw(docs: DataFrame, weights: Weights, share: float, max_epochs: float, se
             break
         pooled = {"shard": F.expr(f"shard DIV {fan_in}"), "n_shards": F.expr(f"ceil(n_shards / {fan_in})")}
         undecided = level.frame.where("chance NOT IN (0, 1)").withColumns(pooled)
-    drawn = lookup(stack(decided), sources.select("* EXCEPT (chance, n_shards)"), ["source_no"])
-    return drawn.withColumn("copies", F.expr("epochs + bigint(chance)"))
+    drawn = lookup(stack(decided), sources.select("* EXCEPT (chance, n_shards)", "chance AS rate"), ["source_no"])
+    return drawn.withColumn("n_extra", F.expr("floor(rate * n_rows) + bigint(chance)"))
 
 
-def _source_table(units: DataFrame, weights: Weights, share: float, max_epochs: float) -> DataFrame:
+def _source_table(units: DataFrame, weights: Weights, share: float, max_epochs: float, max_sources: int) -> DataFrame:
     totals = units.groupBy("stratum.source").agg(F.expr("sum(size * n_rows) AS size"), F.expr("count(1) AS n_units"))
-    sources = sorted(collect_few(totals, MAX_SOURCES, "sources"), key=lambda row: (row.source is None, row.source))
+    sources = sorted(collect_few(totals, max_sources, "sources"), key=lambda row: (row.source is None, row.source))
     sizes = {row.source: row.size for row in sources}
     targets = source_targets(sizes, weights(list(sizes)) if callable(weights) else weights, share, max_epochs)
     rows = []
@@ -131,7 +164,7 @@ def _source_table(units: DataFrame, weights: Weights, share: float, max_epochs:
 def _draw_shard(seed: int, shard: pa.RecordBatch) -> Columns:
     shard = shard.sort_by([("size", "descending"), ("doc_id", "ascending"), ("identity", "ascending")])
     source_no, shard_no, n_shards = (shard[name][0].as_py() for name in ("source_no", "shard", "n_shards"))
-    words = (shard["size"].to_numpy() * shard["n_rows"].to_numpy()).astype(np.float64)
+    words = shard["size"].to_numpy().astype(np.float64)
     chances = flight(shard["chance"].to_numpy(), words, np.random.default_rng([seed, source_no, shard_no, n_shards]))
     columns = dict(zip(shard.schema.names, shard.columns, strict=True))
     return columns | {"chance": landing(chances, words) if n_shards == 1 else chances}

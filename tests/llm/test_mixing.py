@@ -1,4 +1,6 @@
 from collections import Counter
+from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pytest
@@ -16,6 +18,44 @@ def test_capped_sources_pass_their_excess_on_by_weight():
     assert source_targets({"a": 10, None: 90}, {"a": 1}) == {"a": 30, None: 0}
 
 
+def test_targets_equal_resharing_the_excess_until_none_is_left():
+    rng = np.random.default_rng(0)
+    for _ in range(300):
+        sizes = dict(enumerate((rng.integers(0, 12, rng.integers(1, 9)) ** 3).tolist()))
+        weights, capped = cycling_weights(list(sizes)), set()
+        while True:
+            left = sum(sizes.values()) - sum(3 * sizes[source] for source in capped)
+            per_weight = Fraction(left, sum(weights[source] for source in sizes.keys() - capped))
+            expected = {source: per_weight * weights[source] for source in sizes}
+            expected |= {source: 3 * sizes[source] for source in capped}
+            if not (above := {source for source, n in sizes.items() if expected[source] > 3 * n}):
+                break
+            capped |= above
+        assert source_targets(sizes, weights) == expected
+
+
+def test_each_source_gets_one_of_the_best_balanced_of_all_its_possible_mixes(table):
+    sizes = np.random.default_rng(1).integers(20, 400, (12, 10))
+    docs = [document(n, "w " * size, source=f"s{n // 10:02}") for n, size in enumerate(sizes.ravel())]
+    choices, places = np.array(list(product((0, 1), repeat=10))), []
+    for _, source in plan_mix(table(docs), cycling_weights).toPandas().groupby("source"):
+        size, target = source["size"].to_numpy(), source.target.iloc[0]
+        epochs, chance = divmod(target / size.sum(), 1)
+        assert set(source.copies) <= {epochs, epochs + 1} and abs((source.copies - epochs).sum() - 10 * chance) < 2
+        odds = np.where(choices, chance, 1 - chance).prod(axis=1)
+        places.append(odds[np.abs((epochs + choices) @ size - target) < abs(source.taken.sum() - target)].sum())
+    # Independent draws would be beaten by half of their own kind.
+    assert np.mean(places) < 0.15
+
+
+def test_as_many_of_a_thousand_equal_rows_are_taken_as_the_target_asks_for(table):
+    docs = table(1000 * [document(1, "w " * 100, source="a")] + 1000 * [document(2, "w " * 100, source="b")])
+    assert bag(plan_mix(docs, cycling_weights).groupBy("source").sum("taken")) == bag([("a", 66_700), ("b", 133_300)])
+    assert bag(mix_sources(docs, cycling_weights).groupBy("source").count()) == bag([("a", 667), ("b", 1333)])
+    with pytest.raises(ValueError, match="more than 1 sources"):
+        plan_mix(docs, cycling_weights, max_sources=1)
+
+
 @pytest.mark.parametrize("sizes", [[900, 80, 70, 31, 30, 9, 4, 0], [5] * 8, [1000] + [5] * 7])
 def test_a_flight_keeps_both_totals_and_every_chance_on_average(sizes):
     start, sizes = np.linspace(0.1, 0.9, 8), np.array(sizes, float)
