@@ -14,13 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coterie.llm.arrays import GOLDEN_GAMMA, Ragged, class_table, code_points
+from coterie.llm.arrays import GOLDEN_GAMMA, Ragged, class_table, code_points, mix
 from coterie.llm.frames import Columns, collect_few, map_texts, measure_udf, whole_text, with_measures
 from coterie.sources.checkpoints import checkpoint
 
 UNDETERMINED = "und"
 TEXTS_PER_LANGUAGE = 3000
-MAX_LANGUAGES = 256
+MAX_LANGUAGES = 512
 
 LONGEST_GRAM = 3
 FEATURE_BITS = 16
@@ -32,6 +32,9 @@ SMOOTHING = 0.01
 # Up to this many languages, the code has a bit for every way to split them.
 MAX_EXHAUSTIVE_LANGUAGES = 5
 
+# Every bit costs a pass over the text, so a longer code is thinned out to this many.
+MAX_BITS = 127
+
 MIN_CLEAR_SCORE = 0.9
 PREDICTION_SCHEMA = "lang_pred STRING, score DOUBLE, ambiguous BOOLEAN"
 
@@ -78,17 +81,19 @@ class LanguageModel:
         return {"lang_pred": names.take(nearest), "score": scores.round(9), "ambiguous": ambiguous}
 
 
-def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
+def fit_language_model(
+    labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, max_languages: int = MAX_LANGUAGES
+) -> LanguageModel:
     """Learn from the rows of ``(text, lang)`` that have both, by counting n-grams on the cluster.
 
     ``texts_per_language`` bounds the training sample: of a language with more rows, a hash of the text picks that
-    many on average. Repeated texts count once.
+    many on average. Repeated texts count once, and an empty table gives a model without languages.
 
     Raises:
-        ValueError: if there are more than :data:`MAX_LANGUAGES` languages.
+        ValueError: if there are more than ``max_languages`` languages. Fitting takes about 2 MB of memory for each.
     """
     rows = labelled.select("lang", whole_text().alias("text")).where("lang IS NOT NULL")
-    sizes = collect_few(rows.groupBy("lang").count(), MAX_LANGUAGES, "languages")
+    sizes = collect_few(rows.groupBy("lang").count(), max_languages, "languages")
     n_rows = F.create_map(*(F.lit(value) for size in sizes for value in size)).cast("map<string, bigint>")
     is_drawn = F.pmod(F.xxhash64("text"), n_rows[F.col("lang")]) < texts_per_language
     sample = checkpoint(rows.where(is_drawn).distinct()).frame
@@ -113,7 +118,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1 and ``ambiguous`` to every row, in place of any of these names.
 
     Only the row's whole ``text`` is looked at. If that is null or has no letter, or if the model knows no language,
-    the prediction is ``und`` with score 0. Ties go to the language that sorts first.
+    the prediction is ``und`` with score 0. Ties go to the language that sorts first. Repeated rows get the same
+    result, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     predict = measure_udf(docs.sparkSession, lambda texts: shared.value.predict(texts), PREDICTION_SCHEMA, SLICE_BYTES)
@@ -121,12 +127,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def codewords(n_languages: int) -> np.ndarray:
-    """Rows of 1 and -1 that differ in at least half their bits: an exhaustive code, or rows of a Hadamard matrix."""
+    """Rows of 1 and -1 that differ in about half their bits: an exhaustive code, or rows of a Hadamard matrix."""
     if n_languages <= MAX_EXHAUSTIVE_LANGUAGES:
         masks, n_splits = (1 << np.arange(n_languages)) >> 1, (1 << n_languages) >> 1
     else:
         masks, n_splits = np.arange(n_languages), 1 << (n_languages - 1).bit_length()
-    return np.where(np.bitwise_count(masks[:, None] & np.arange(1, n_splits)) % 2, -1, 1)
+    splits = 1 + np.sort(np.argsort(mix(np.arange(1, n_splits, dtype=np.uint64)))[:MAX_BITS])
+    return np.where(np.bitwise_count(masks[:, None] & splits) % 2, -1, 1)
 
 
 def _features(texts: pa.Array) -> tuple[Ragged, Ragged]:
@@ -152,13 +159,14 @@ def _features(texts: pa.Array) -> tuple[Ragged, Ragged]:
 
 
 def _count_grams(docs: pa.RecordBatch) -> Columns:
-    languages = docs["lang"].unique()
-    counts = np.zeros((len(languages), N_FEATURES), np.int64)
-    for index, language in enumerate(languages):
+    languages, features, counts = docs["lang"].unique(), [], []
+    for language in languages:
         words, grams = _features(docs["text"].filter(pc.equal(docs["lang"], language)))
-        counts[index] = np.bincount(grams.values, np.bincount(words.values).take(grams.owners), N_FEATURES)
-    indexes, features = np.nonzero(counts)
-    return {"lang": languages.take(indexes), "feature": features, "n": counts[indexes, features]}
+        tally = np.bincount(grams.values, np.bincount(words.values).take(grams.owners))
+        features.append(np.flatnonzero(tally))
+        counts.append(tally[features[-1]].astype(np.int64))
+    indexes = np.repeat(np.arange(len(languages)), list(map(len, counts)))
+    return {"lang": languages.take(indexes), "feature": np.concatenate(features), "n": np.concatenate(counts)}
 
 
 def _measure_reliability(model: LanguageModel, sample: DataFrame) -> np.ndarray:

@@ -1,5 +1,6 @@
 import random
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from coterie.llm.language import LanguageModel, codewords, fit_language_model, identify_languages
 from coterie.llm.queries import document_languages
-from tests.llm.corpora import LANGUAGES, document, odd_documents, prose
+from tests.llm.corpora import LANGUAGES, document, odd_documents, prose, words
 
 
 @pytest.mark.parametrize("n_languages", [2, 3, 4, 5, 6, 16, 100])
@@ -26,6 +27,42 @@ def test_decoding_corrects_a_wrong_bit_and_flags_a_tie():
     assert scores == pytest.approx(0.5, abs=0.01) and ambiguous.all()
 
 
+def test_predictions_equal_their_definition(table):
+    def grams(text):
+        counts = Counter()
+        for word in words(text.lower()):
+            padded = " " + "".join(letter if letter.isalpha() else " " for letter in word) + " "
+            for gram in (padded[at : at + size] for size in (1, 2, 3) for at in range(len(padded) - size + 1)):
+                feature = 0
+                for letter in gram:
+                    feature = (feature + ord(letter)) * 0x9E3779B97F4A7C15 % 2**64
+                counts[feature >> 48] += not gram.isspace()
+        return np.bincount(list(counts), list(counts.values()), 2**16)
+
+    langs, code = sorted(LANGUAGES), codewords(4)
+    training = [[prose(n, 4 + n, lang) for n in range(12)] for lang in langs]
+    totals = np.array([grams(" ".join(texts)) for texts in training])
+    shares = 0.99 * totals / totals.sum(axis=1, keepdims=True) + 0.01 / 2**16
+    odds = np.array([np.log(shares[bit > 0].mean(axis=0) / shares[bit < 0].mean(axis=0)) for bit in code.T])
+
+    def margins(text):
+        return odds @ grams(text) / np.sqrt(grams(text).sum())
+
+    n_right = np.array([1 + sum(margins(text) * word > 0 for text in texts) for word, texts in zip(code, training)])
+    model = fit_language_model(table([document(0, text, lang) for lang, own in zip(langs, training) for text in own]))
+    mixed = [document(n, f"{prose(n, 2, langs[n % 4])} {prose(n, 1, langs[n % 3])}") for n in range(100, 160)]
+    for row in identify_languages(table(mixed), model).collect():
+        losses = (np.log1p(np.exp(-code * margins(row.text))) * n_right).sum(axis=1) / n_right.mean(axis=1)
+        expected = langs[losses.argmin()], np.exp(-losses).max() / np.exp(-losses).sum()
+        assert (row.lang_pred, row.score) == pytest.approx(expected, abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_name(table):
+    twins = table([document(1, "same text", "b"), document(2, "same text", "a")])
+    found = identify_languages(twins, fit_language_model(twins)).select("lang_pred", "score", "ambiguous")
+    assert found.collect() == 2 * [("a", 0.5, True)]
+
+
 def test_held_out_documents_of_the_sample_are_identified(spark, sample_dir, sample):
     langs = {doc_id: lang for doc_id, _, lang, *_ in sample("documents")}
     found = document_languages(spark, sample_dir).collect()
@@ -34,15 +71,16 @@ def test_held_out_documents_of_the_sample_are_identified(spark, sample_dir, samp
     assert np.mean([row.lang_pred == langs[row.doc_id] for row in found if row.held_out]) > 0.98
 
 
-def test_many_languages_with_one_alphabet_from_a_bounded_sample(table):
+@pytest.mark.parametrize(("n_languages", "n_texts", "n_right"), [(20, 2400, 392), (300, 6400, 360)])
+def test_many_languages_with_one_alphabet_from_a_bounded_sample(table, n_languages, n_texts, n_right):
     def text(lang, seed):
         syllables = ["".join(random.Random(f"{lang} {n}").choices("aeioukmnprst", k=2)) for n in range(25)]
         rng = random.Random(seed)
         return " ".join("".join(rng.choices(syllables, k=3)) for _ in range(30))
 
-    docs = table([document(n, text(n % 20, n), f"l{n % 20}") for n in range(2400)])
+    docs = table([document(n, text(n % n_languages, n), f"l{n % n_languages}") for n in range(n_texts)])
     model = fit_language_model(docs.where("doc_id >= 400"), texts_per_language=40)
-    assert identify_languages(docs.where("doc_id < 400"), model).where("lang = lang_pred").count() >= 392
+    assert identify_languages(docs.where("doc_id < 400"), model).where("lang = lang_pred").count() >= n_right
 
 
 def test_odd_rows_are_predicted_from_their_text_alone(table):
