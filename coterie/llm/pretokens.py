@@ -3,15 +3,21 @@ r"""Cutting texts into the pre-tokens that byte-level BPE encodes one by one.
 The cuts are those of the usual split pattern, worked out for a whole batch at once::
 
     's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
+
+Letters and numbers are those of Arrow's Unicode tables, which like tiktoken's are at version 16. The ``regex`` package
+is ahead of both, and would cut around newer characters differently.
 """
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from coterie.llm.arrays import Ragged, class_table, code_points, slices, utf8
 from coterie.llm.frames import SLICE_BYTES
 
-CLASSES = r"\p{White_Space}", r"\p{L}", r"\p{N}"
+BLANK, OTHER, LETTER, NUMBER = range(4)
 CONTRACTIONS = "s", "t", "re", "ve", "m", "ll", "d"
 
 
@@ -22,16 +28,28 @@ def split_pretokens(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     return Ragged(text.values, np.append(starts, len(text.values))).to_binary(), np.searchsorted(starts, text.offsets)
 
 
+@cache
+def _kinds() -> np.ndarray:
+    """The class of every code point."""
+    kinds = class_table(r"\p{White_Space}").copy()
+    points = np.r_[:0xD800, 0xE000 : len(kinds)].astype("<u4")
+    encoded = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
+    starts = np.flatnonzero(np.append(encoded & 0xC0 != 0x80, True))
+    characters = Ragged(encoded, starts).to_binary().cast(pa.string())
+    kinds[points[pc.utf8_is_alpha(characters)]], kinds[points[pc.utf8_is_numeric(characters)]] = LETTER, NUMBER
+    return kinds
+
+
 def _starts(texts: pa.Array) -> np.ndarray:
     """The byte positions at which pre-tokens start."""
     text = code_points(texts)
-    characters, kinds = text.values, class_table(*CLASSES).take(text.values)
+    characters, kinds = text.values, _kinds().take(text.values)
     starts = np.append(text.changes(kinds), True)
     same_text = np.ones(len(starts), bool)
     same_text[text.offsets] = False
 
     # The last of a run of white space stands alone, or if it is a plain space, opens the next pre-token.
-    last_blanks = np.flatnonzero((kinds[:-1] == 0) & (kinds[1:] != 0) & same_text[1:-1])
+    last_blanks = np.flatnonzero((kinds[:-1] == BLANK) & (kinds[1:] != BLANK) & same_text[1:-1])
     starts[last_blanks] = True
     starts[last_blanks + 1] = characters[last_blanks] != ord(" ")
 

@@ -46,6 +46,18 @@ def test_tricky_texts_and_very_long_pretokens_equal_the_library(vocabulary):
     assert encode(pa.array(texts), vocabulary).to_lists().to_pylist() == list(map(library_encoder(vocabulary), texts))
 
 
+def test_every_code_point_is_cut_as_the_library_cuts_it():
+    """With these merges, the ids show whether a character joins the letter, the digit or the mark after it."""
+    singles = [bytes([byte]) for byte in range(256)]
+    tokens = [*singles, *(single + after for single in singles for after in (b"a", b"1", b"!"))]
+    vocabulary = Vocabulary.of({token: rank for rank, token in enumerate(tokens)})
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    for after in "a1!":
+        texts = [after.join(characters[start : start + 50]) + after for start in range(0, len(characters), 50)]
+        found = encode(pa.array(texts), vocabulary).to_lists().to_pylist()
+        assert found == list(map(library_encoder(vocabulary), texts))
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_merges_that_form_lower_ranks_equal_the_library(seed):
     rng = random.Random(seed)
