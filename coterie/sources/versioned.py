@@ -19,6 +19,12 @@ from coterie.sources.tables import report_table
 # rewritten O(log n) times in n updates. The first part, which holds the bulk, is only rewritten by ``replace``.
 PARTS_PER_FOLD = 8
 
+# Parts are sorted by key, and Parquet skips each page of this many rows whose range holds no wanted key.
+PAGE_ROWS = 4096
+
+# The most keys that a scan is told one by one.
+MAX_PUSHED_KEYS = 256
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -33,8 +39,8 @@ class VersionedTable:
     """A table with one writer, whose updates become visible by publishing a small commit file.
 
     An update writes only its own rows, to a new folder, so a failed update leaves nothing that a
-    reader sees. With ``keys``, later rows replace earlier ones; without, the table only grows. Notes
-    are committed with the rows, which lets a restarted job see what it has already done.
+    reader sees. With integer ``keys``, later rows replace earlier ones; without, the table only grows.
+    Notes are committed with the rows, which lets a restarted job see what it has already done.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
@@ -68,10 +74,22 @@ class VersionedTable:
         return rows.where("NOT deleted").select(*self.columns)
 
     def read_keys(self, wanted: Checkpoint) -> DataFrame:
-        """The committed rows whose keys are in ``wanted``. If those are few, no other row is shuffled."""
+        """The committed rows whose keys are in ``wanted``. If those are few, no other row is shuffled.
+
+        Only the pages are read that can hold a wanted value of the first key column. Beyond :data:`MAX_PUSHED_KEYS`
+        values, these are all the pages from the smallest to the largest.
+        """
         if not self.head.parts:
             return self.read()
-        versions = join_evenly(self._scan(self.head.parts), wanted.select(*self.keys), self.keys, "left_semi")
+        key = self.keys[0]
+        leading = wanted.frame.select(key).dropna()
+        values = [value for (value,) in leading.distinct().orderBy(key).take(MAX_PUSHED_KEYS + 1)]
+        if len(values) > MAX_PUSHED_KEYS:
+            nearby = f"{key} >= {values[0]}L AND {key} <= {leading.groupBy().max(key).first()[0]}L"
+        else:
+            nearby = _is_among(key, values)
+        parts = self._scan(self.head.parts).where(nearby)
+        versions = join_evenly(parts, wanted.select(*self.keys), self.keys, "left_semi")
         return self._latest(versions).where("NOT deleted").select(*self.columns)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
@@ -106,7 +124,8 @@ class VersionedTable:
     def _write(self, rows: DataFrame, level: int = 0) -> str:
         part = f"rows-{level}-{uuid4().hex}"
         stamped = _flagged(rows).selectExpr(*self.columns, "deleted", f"{self.head.version + 1}L AS version")
-        stamped.write.parquet(f"{self.path}/{part}")
+        ordered = stamped.orderBy(*self.keys) if self.keys else stamped
+        ordered.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(f"{self.path}/{part}")
         return part
 
     def _commit(self, parts: Sequence[str], notes: dict[str, Any]) -> None:
@@ -125,5 +144,14 @@ class VersionedTable:
         return rows.groupBy(*self.keys).agg(expr("max_by(struct(*), version) AS latest")).select("latest.*")
 
 
+def _is_among(key: str, values: Sequence[int]) -> str:
+    """A binary search among sorted values. Of an ``IN`` list, Parquet would only use the two extremes."""
+    if len(values) <= 4:
+        return " OR ".join(f"{key} = {value}L" for value in values) or "false"
+    middle = len(values) // 2
+    below, above = _is_among(key, values[:middle]), _is_among(key, values[middle:])
+    return f"{key} < {values[middle]}L AND ({below}) OR {key} >= {values[middle]}L AND ({above})"
+
+
 def _flagged(rows: DataFrame) -> DataFrame:
     return rows if "deleted" in rows.columns else rows.selectExpr("*", "false AS deleted")

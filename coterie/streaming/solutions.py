@@ -1,24 +1,28 @@
 """Clusterings and matchings that follow a stream of edges ``(src, dst)``.
 
-The stored solution is the only state. No edge is kept after its batch.
+State is kept for each vertex. No edge is kept after its batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import expr
 from pyspark.sql.streaming import DataStreamWriter
 
 from coterie.functions.ranking import rank
-from coterie.operators.edges import edge_ends
+from coterie.operators.edges import both_directions
 from coterie.operators.graph import Graph
 from coterie.operators.matching import maximal_matching
-from coterie.operators.pivot import pivot_cluster
 from coterie.sources.checkpoints import Checkpoint, checkpoint
-from coterie.sources.tables import CLUSTERING_SCHEMA, EDGE_SCHEMA
+from coterie.sources.tables import CLUSTERING_SCHEMA
 from coterie.sources.versioned import VersionedTable
 from coterie.streaming.job import StreamJob, batch_sink
 
 
 class LivePivotLabels(StreamJob):
-    """Keep a one-round pivot clustering current. A new edge can only bring an earlier label."""
+    """Keep a one-round pivot clustering current.
+
+    A label is a running minimum, which the state store keeps. So a batch writes only the labels of the vertices that
+    it touches and never reads the table.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, seed: int = 0):
         super().__init__(spark, folder)
@@ -26,16 +30,16 @@ class LivePivotLabels(StreamJob):
         self.labels = VersionedTable(spark, f"{folder}/labels", CLUSTERING_SCHEMA, ["vertex_id"])
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"labels": batch_sink(stream.select("src", "dst"), self.take)}
+        ranks = (f"{rank(self._seed, end)} AS {end}_rank" for end in ("src", "dst"))
+        ranked = stream.select("src", "dst").dropna().selectExpr("*", *ranks)
+        offers = ranked.selectExpr("explode(array(src, dst)) AS vertex_id", "least(src_rank, dst_rank) AS offer")
+        firsts = offers.groupBy("vertex_id").agg(expr("min(offer) AS first"))
+        return {"labels": batch_sink(firsts.selectExpr("vertex_id", "first.id AS cluster_id"), self.take, "update")}
 
-    def take(self, edges: Checkpoint, batch_id: int) -> None:
-        """Cluster one batch by itself, and upsert the labels that are new or beat the stored ones."""
-        if self.labels.has_batch(batch_id):
-            return
-        offered = checkpoint(pivot_cluster(Graph.of(edges), self._seed).drop("priority"))
-        stored = self.labels.read_keys(offered).withColumnRenamed("cluster_id", "stored_id")
-        earlier = f"stored_id IS NULL OR {rank(self._seed, 'cluster_id')} < {rank(self._seed, 'stored_id')}"
-        self.labels.upsert(offered.frame.join(stored, "vertex_id", "left").where(earlier), batch_id=batch_id)
+    def take(self, labels: Checkpoint, batch_id: int) -> None:
+        """Upsert the labels of the vertices that one batch touched."""
+        if not self.labels.has_batch(batch_id):
+            self.labels.upsert(labels.frame, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """``(vertex_id, cluster_id)``"""
@@ -43,11 +47,14 @@ class LivePivotLabels(StreamJob):
 
 
 class LiveMatching(StreamJob):
-    """Match edges as they arrive and never take a pair back. The matching is maximal at all times."""
+    """Match edges as they arrive and never take a pair back. The matching is maximal at all times.
+
+    A pair is stored under both its ends, so that a batch can look up just its own vertices.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.pairs = VersionedTable(spark, f"{folder}/pairs", EDGE_SCHEMA)
+        self.pairs = VersionedTable(spark, f"{folder}/pairs", "vertex_id BIGINT, neighbor_id BIGINT", ["vertex_id"])
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"pairs": batch_sink(stream.select("src", "dst"), self.take)}
@@ -59,11 +66,10 @@ class LiveMatching(StreamJob):
         batch = Graph.of(edges, simple=True)
         free = batch.edges
         if self.pairs.exists:
-            matched = edge_ends(self.pairs.read(), "true AS matched")
-            matched_here = checkpoint(batch.keys.join(matched, batch.vertices, ["vertex_id"], "left_semi"))
-            free = batch.attach(matched_here, "left").where("src_matched IS NULL AND dst_matched IS NULL")
-        self.pairs.upsert(maximal_matching(free, batch.ends), batch_id=batch_id)
+            matched = checkpoint(self.pairs.read_keys(checkpoint(batch.vertices)))
+            free = batch.attach(matched, "left").where("src_neighbor_id IS NULL AND dst_neighbor_id IS NULL")
+        self.pairs.upsert(both_directions(maximal_matching(free, batch.ends)), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """``(src, dst)``"""
-        return self.pairs.read()
+        return self.pairs.read().where("vertex_id < neighbor_id").toDF("src", "dst")

@@ -79,3 +79,17 @@ def test_reading_a_few_keys_filters_every_part_before_any_shuffle(spark, table,
     _, key_filter, below = plan.partition("LeftSemi, BuildRight")
     assert key_filter and plan.count("FileScan") == below.count("FileScan") == 1 and "hashpartitioning" not in below
     assert labels_of(found) == {2: 5, 3: 3}
+
+
+@pytest.mark.parametrize(
+    "keys",
+    [[], [-5, 17, 500_000, 999_999], range(0, 1_000_000, 100_000), range(700_000, 701_000)],
+    ids=["none", "a few", "scattered", "many close together"],
+)
+def test_reading_keys_skips_most_of_a_large_table(spark, table, clustering_of, keys):
+    table.replace(spark.range(1_000_000).selectExpr("id * 7919 % 1000000 AS vertex_id", "1L AS cluster_id"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read_keys(checkpoint(clustering_of(dict.fromkeys(keys, 0))))
+        assert sorted(found.collect()) == [(key, 1) for key in keys if key >= 0]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000 and (not keys or "parquet" in scan.nodeName())
