@@ -22,8 +22,9 @@ from coterie.plans.clustering import (
 from coterie.session import timed
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 from coterie.sources.storage import FileSystem
-from coterie.sources.tables import write_table
+from coterie.sources.tables import EDGE_SCHEMA, report_table, write_table
 from coterie.sources.text import (
+    has_byte_order_mark,
     malformed_edge_lines,
     parse_pairs,
     read_edges,
@@ -119,5 +120,8 @@ def _read_graph_leniently(spark: SparkSession, path: str) -> tuple[Graph, DataFr
 
 
 def _read_leniently(spark: SparkSession, path: str, first: str, second: str) -> Checkpoint:
-    """The first two fields of every line, as nulls where the line is malformed."""
-    return checkpoint(parse_pairs(read_lines(spark, path), first, second, extra_columns=True).select(first, second))
+    """The first two fields of every line, as nulls where the line is malformed. A byte order mark adds such a row."""
+    pairs = parse_pairs(read_lines(spark, path), first, second, extra_columns=True).select(first, second)
+    if has_byte_order_mark(spark, path):
+        pairs = pairs.union(report_table(spark, [(None, None)], EDGE_SCHEMA))
+    return checkpoint(pairs)

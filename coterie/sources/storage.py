@@ -68,7 +68,19 @@ class FileSystem:
         """The names of the files with content that a path or glob names itself, but that Spark's readers skip."""
         matches = self._fs.globStatus(self._path(pattern)) or []
         names = (status.getPath().getName() for status in matches if status.isFile() and status.getLen())
-        return [name for name in names if name.startswith(("_", ".")) or name.endswith("._COPYING_")]
+        return [name for name in names if _is_hidden(name)]
+
+    def openings(self, pattern: str, n_bytes: int) -> Iterator[bytes]:
+        """The first bytes of each file that Spark reads for a file, folder or glob."""
+        waiting = list(self._fs.globStatus(self._path(pattern)) or [])
+        while waiting:
+            status = waiting.pop()
+            if status.isFile():
+                with closing(self._fs.open(status.getPath())) as stream:
+                    yield bytes(stream.readNBytes(n_bytes))
+            else:
+                inside = self._fs.listStatus(status.getPath())
+                waiting += [entry for entry in inside if not _is_hidden(entry.getPath().getName())]
 
     def read_text(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:
@@ -98,6 +110,10 @@ class FileSystem:
             self._fs.delete(self._path(folder), True)
 
 
+def _is_hidden(name: str) -> bool:
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+
+
 def _draft_path(path: str) -> str:
     """An unused hidden name in the folder of ``path``."""
     return posixpath.join(posixpath.dirname(path.rstrip("/")), f"_draft-{uuid4().hex}")

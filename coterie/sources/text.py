@@ -1,5 +1,6 @@
 """Headerless ``id,id`` text files: edge lists, clusterings and matchings."""
 
+from codecs import BOM_UTF8
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _scan(spark, path, "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
 
 
+def has_byte_order_mark(spark: SparkSession, path: str) -> bool:
+    """Whether a file, or any file of a folder, opens with a byte order mark. Spark's reader drops it unseen."""
+    return BOM_UTF8 in FileSystem(spark, path).openings(path, len(BOM_UTF8))
+
+
 def _scan(spark: SparkSession, path: str, *origin: str) -> DataFrame:
     if hidden := FileSystem(spark, path).hidden_files(path):
         raise HiddenFileError(f"Spark skips files whose names start with _ or . so please rename {hidden[0]}")

@@ -65,6 +65,10 @@ def test_the_matching_command_writes_what_the_verifier_accepts(command, edge_fil
         ("verify-clustering", "1,2\n", "1,1\n", "vertex_set_mismatch"),
         ("verify-clustering", "from,to\n1,2\n", "1,1\n2,1\n", "malformed_graph"),
         ("verify-matching", "1,2\n", "1;2\n", "malformed_solution"),
+        ("verify-matching", "1,2\n", "\ufeff1,2\n", "malformed_solution"),
+        ("verify-matching", "1,2\n", "\ufeff", "malformed_solution"),
+        ("verify-clustering", "1,2\n", "\ufeff1,1\n2,1\n", "malformed_solution"),
+        ("verify-clustering", "\ufeff1,2\n", "1,1\n2,1\n", "malformed_graph"),
     ],
 )
 def test_a_failed_check_is_named_and_ends_in_a_failure_status(
