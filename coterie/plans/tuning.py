@@ -1,14 +1,16 @@
 """Choosing the numbers of trials and sweeps on a sample of the graph."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Sequence
+from itertools import pairwise
 from math import comb, sqrt
 from typing import NamedTuple
 
+import numpy as np
+
 from coterie.operators.graph import Graph
 from coterie.operators.refine import MAX_SWEEPS, refine_each
-from coterie.operators.trials import SEEDS, run_trials
+from coterie.operators.trials import SEEDS, run_trials, score_trials
 from coterie.plans.clustering import ClusteringRun, correlation_cluster
 from coterie.sources.checkpoints import checkpoint
 from coterie.sources.tables import report_table
@@ -45,19 +47,23 @@ def expected_outcome(trials: Sequence[tuple[int, int]], n_trials: int) -> float:
 
 
 def choose_effort(sample: Graph, share: float = SAMPLE_SHARE, max_sweeps: int = 5, tolerance: float = 0.01) -> Effort:
-    """Refine every trial on a ``sample`` that is ``share`` of a graph, and see what effort shows in the final cost.
+    """Run all trials on a ``sample`` that is ``share`` of a graph, and see what effort shows in the final cost.
 
-    Sweeps often undo the lead of a lucky trial, and luck also evens out over the larger graph. So the trials are
-    the fewest whose expected loss there is within ``tolerance``. Sweeps are cheap to allow, since they stop once
-    one gains nothing; there are as many as helped any trial. A sample without edges gives the untuned effort.
+    Sweeps often undo the lead of a lucky trial. Refining only the cheapest and the costliest shows how much of a
+    lead lasts, and the others are placed between those two. Luck also evens out over the larger graph. So the trials
+    are the fewest whose expected loss there is within ``tolerance``. The sweeps are those that lowered the cost of
+    either trial by more than that. A sample without edges gives the untuned effort.
     """
-    costs = _costs_by_sweep(sample, max_sweeps)
-    if not costs:
-        log.warning("the sample has no edges, so the effort is not tuned")
-        return Effort(len(SEEDS), MAX_SWEEPS)
-    outcomes = [expected_outcome([(run[0], run[-1]) for run in costs], n + 1) for n in range(len(costs))]
+    with sample.cached() as sample:
+        if not sample.size.n_vertices:
+            log.warning("the sample has no edges, so the effort is not tuned")
+            return Effort(len(SEEDS), MAX_SWEEPS)
+        firsts, runs = _try_extremes(sample, max_sweeps)
+    finals = np.interp(firsts, [run[0] for run in runs], [run[-1] for run in runs])
+    outcomes = [expected_outcome(list(zip(firsts, finals, strict=True)), n + 1) for n in range(len(firsts))]
     good_enough = min(outcomes) + tolerance * abs(min(outcomes)) / sqrt(share)
-    return Effort(next(n for n, cost in enumerate(outcomes, 1) if cost <= good_enough), max(map(len, costs)) - 1)
+    sweeps = (n for run in runs for n, (old, new) in enumerate(pairwise(run), 1) if old - new > tolerance * abs(old))
+    return Effort(next(n for n, cost in enumerate(outcomes, 1) if cost <= good_enough), max(sweeps, default=0))
 
 
 def tuned_cluster(graph: Graph, sample_share: float = SAMPLE_SHARE) -> tuple[ClusteringRun, Effort]:
@@ -68,18 +74,15 @@ def tuned_cluster(graph: Graph, sample_share: float = SAMPLE_SHARE) -> tuple[Clu
         return correlation_cluster(graph, SEEDS[: effort.n_trials], effort.n_sweeps), effort
 
 
-def _costs_by_sweep(graph: Graph, max_sweeps: int) -> list[list[int]]:
-    """For each seed, the cost of its trial and after each accepted sweep. All trials share the same passes."""
-    n_labels = len(SEEDS) * graph.size.n_vertices
-    if not n_labels:
-        return []
+def _try_extremes(graph: Graph, max_sweeps: int) -> tuple[list[int], list[list[int]]]:
+    """The cost of every trial, and of the cheapest and the costliest before and after each accepted sweep."""
     trials = run_trials(graph)
-    one_row_each = f"posexplode(array({', '.join(trials.columns)})) AS (trial, cluster_id)"
-    labels = trials.labels.selectExpr("vertex_id", one_row_each)
-    names = report_table(labels.sparkSession, zip(range(len(SEEDS))), "trial INT")
-    with graph.for_solutions(["trial"], n_labels).cached() as graph:
-        trace = refine_each(graph, labels, names, max_sweeps).trace
-    costs = defaultdict(list)
+    firsts = [cost for _, cost in sorted(score_trials(graph, trials).select("seed", "disagreements").collect())]
+    extremes = [trials.columns[firsts.index(cost)] for cost in (min(firsts), max(firsts))]
+    labels = trials.labels.selectExpr("vertex_id", f"posexplode(array({', '.join(extremes)})) AS (trial, cluster_id)")
+    names = report_table(labels.sparkSession, [(0,), (1,)], "trial INT")
+    trace = refine_each(graph.for_solutions(["trial"], 2 * graph.size.n_vertices), labels, names, max_sweeps).trace
+    runs = [[], []]
     for trial, _, cost in sorted(trace.where("accepted").select("trial", "sweep", "disagreements").collect()):
-        costs[trial].append(cost)
-    return list(costs.values())
+        runs[trial].append(cost)
+    return firsts, runs
