@@ -128,7 +128,8 @@ def _shortlisted(classes: Checkpoint, linked: Checkpoint, per_vertex: int) -> Da
     A vertex whose edges leave too little of the shortlist gets a longer one, so its work grows with its degree.
     """
     n_blocks = f"ceil(sum({CLASS_LOAD}) / {BLOCK_LOAD})"
-    firsts = classes.derive(with_group_totals(classes.subset("vertex_id = class_id"), ["cluster_id"], n_blocks=n_blocks))
+    one_each = classes.subset("vertex_id = class_id")
+    firsts = classes.derive(with_group_totals(one_each, ["cluster_id"], n_blocks=n_blocks))
     found, waiting, length = [], classes.select("vertex_id", "class_id"), per_vertex
     while waiting.n_rows:
         length *= SHORTLIST_GROWTH
