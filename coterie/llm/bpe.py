@@ -81,8 +81,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False,
     """Add ``n_tokens`` and ``token_ids`` for every row's whole ``text``, in place of any columns of these names.
 
     The ids are an array, or if ``packed``, little-endian unsigned 32-bit integers as training loaders read them.
-    A null text has no tokens, and special tokens are ordinary text. Each row is encoded by itself. ``round_trip``
-    also does :func:`decode_tokens`, without a second Python worker for each task.
+    A null text has no tokens, and special tokens are ordinary text. Each row is encoded by itself, and an empty
+    table gives no rows. ``round_trip`` also does :func:`decode_tokens`, without a second Python worker for each task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

@@ -30,7 +30,7 @@ def format_conversations(
     of that many turn numbers then becomes a row of its own, numbered by ``segment`` and formatted by any task.
 
     A null role or text is empty. Null turn numbers come last, and equal ones are ordered by role and text. Repeated
-    rows are repeated turns. The rows with a null ``conv_id`` form one conversation.
+    rows are repeated turns. The rows with a null ``conv_id`` form one conversation. An empty table gives no rows.
     """
     keys = [F.col("conv_id")]
     if turns_per_segment is not None:

@@ -82,9 +82,12 @@ def similar_vector_groups(
     axes = _principal_axes(usable, members.totals["usual_width"] or 1)
 
     # Copies are folded into one weighted vector, so a billion of them are compared once.
-    distinct = usable.groupBy(*SPACE, "digest", "vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("weight"))
+    distinct = usable.groupBy(*SPACE, "digest", "vector").agg(
+        F.expr("min(vec_id) AS first_id"), F.expr("count(1) AS weight")
+    )
     blocks = _grid_ordered_blocks(distinct, axes, epsilon, tile_components, members.totals["n_components"])
-    visits = blocks.derive(_near_tiles(blocks, epsilon).selectExpr("*", "explode(array_distinct(array(a_id, b_id))) tile"))
+    pairs = _near_tiles(blocks, epsilon)
+    visits = blocks.derive(pairs.selectExpr("*", "explode(array_distinct(array(a_id, b_id))) AS tile"))
     sent = join_evenly(blocks.frame.select(*SPACE, "tile", "block_no", *CONTENT), visits, ["tile"])
     join = partial(_join_tiles, axes, epsilon, min_cosine)
     matches = members.derive(map_tiles(sent, ["a_id", "b_id"], join, MATCH_SCHEMA, visits.n_rows)).frame
@@ -167,7 +170,8 @@ def _grid_ordered_blocks(
 
     # A tile ends with its task, so there are no more tasks than it takes to keep the cluster busy.
     spark, order = distinct.sparkSession, [*SPACE, "cells", "first_id"]
-    n_tasks = min(max(spark.sparkContext.defaultParallelism, n_components // tile_components), shuffle_partitions(spark))
+    n_full_tiles = n_components // tile_components
+    n_tasks = min(max(spark.sparkContext.defaultParallelism, n_full_tiles), shuffle_partitions(spark))
     placed = distinct.withColumn("cells", F.arrow_udf(find_cells, "ARRAY<INT>")("width", "vector"))
     ordered = placed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
     packed = ordered.drop("cells").withColumn("task", F.spark_partition_id()).mapInArrow(pack, BLOCK_SCHEMA)
@@ -219,7 +223,8 @@ class _Vectors(NamedTuple):
         for block, part in enumerate(np.split(units, ids.offsets[1:-1] // 8)):
             packed = components.item(block)
             part[:] = _units(packed.view(f"<f{len(packed) // part.size}").reshape(part.shape).astype(np.float64))
-        return cls(ids.values.view(np.int64), digests.values.reshape(len(units), -1), weights.values.view(np.int64), units)
+        digests = digests.values.reshape(len(units), -1)
+        return cls(ids.values.view(np.int64), digests, weights.values.view(np.int64), units)
 
 
 def _join_tiles(axes: np.ndarray, epsilon: float, min_cosine: float, blocks: pa.RecordBatch) -> Columns:

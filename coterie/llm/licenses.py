@@ -152,8 +152,9 @@ class Scanner:
         openings = ((at, self._one_liners[word]) for at, word in enumerate(words) if word in self._one_liners)
         candidates += [(slice(at, at + 2 * ONE_LINER_WORDS), indexes) for at, indexes in openings]
         for part, indexes in candidates:
-            ranked = sorted(zip(self.savings(words[part], indexes), indexes, strict=True), reverse=True)
-            yield from ((part, index, saved) for saved, index in ranked if saved >= MIN_SAVING * self._own_savings[index])
+            for saved, index in sorted(zip(self.savings(words[part], indexes), indexes, strict=True), reverse=True):
+                if saved >= MIN_SAVING * self._own_savings[index]:
+                    yield part, index, saved
 
     def _scan_block(self, text: str, start: int, end: int) -> list[_Match]:
         """The confirmed templates of a block that no better one overlaps, in the order of the text."""
@@ -253,8 +254,8 @@ def _applies(text: str, start: int, end: int, is_tag: bool) -> bool:
     """Whether words that match a template mean it. A tag needs its colon, and no name may go on or be denied."""
     low = max(0, start - SENTENCE_REACH)
     # The search looks a little past the start, since a capital there may open the sentence.
-    opened = max((found.end() for found in CLAUSE_START.finditer(text, low, start + 4) if found.end() <= start), default=low)
-    denied = NEGATION.search(text, opened, start)
+    openings = (found.end() for found in CLAUSE_START.finditer(text, low, start + 4))
+    denied = NEGATION.search(text, max((at for at in openings if at <= start), default=low), start)
     return not denied and not LONGER_NAME.match(text, end) and (not is_tag or ":" in text[start:end])
 
 

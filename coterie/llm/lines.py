@@ -214,7 +214,7 @@ def _hash_around_windows(lines: pa.Array) -> Columns:
 
 
 def _hash_variants(line: np.ndarray, positions: Sequence[int], max_edits: int) -> Iterator[tuple[np.ndarray, int, int]]:
-    """Hashes of a line without some of its ``positions``, with how many are simply dropped and how many edits are spare.
+    """Hashes of a line without some of its ``positions``, with the numbers of those dropped and of spare edits.
 
     A deletion either drops its character or leaves a mark. Equal marks in two lines stand for a replacement.
     """

@@ -94,9 +94,9 @@ def fit_references(
         .persist()
     )
     try:
-        sizes = tallies.where("class = 0").groupBy("lang").agg(*sums)
-        largest = sizes.where(f"n_docs >= {int(min_documents)} AND lang <> '{POOLED}'").orderBy(F.desc("n_docs"), "lang")
-        known = tallies.where(F.col("lang").isin(POOLED, *(row.lang for row in largest.take(max_languages))))
+        sizes = tallies.where(f"class = 0 AND lang <> '{POOLED}'").groupBy("lang").agg(*sums)
+        largest = sizes.where(f"n_docs >= {int(min_documents)}").orderBy(F.desc("n_docs"), "lang").take(max_languages)
+        known = tallies.where(F.col("lang").isin(POOLED, *(row.lang for row in largest)))
         histogram = "PARTITION BY lang, class"
         medians = (
             known.where("class >= 0")
@@ -105,7 +105,8 @@ def fit_references(
             .where("n_all BETWEEN 2 * (n_up_to - n_docs) + 1 AND 2 * n_up_to")
             .collect()
         )
-        words = first_of_each(known.where("class < 0"), "lang", "n_docs DESC, share DESC, word", N_COMMON_WORDS).collect()
+        commonest_first = "n_docs DESC, share DESC, word"
+        words = first_of_each(known.where("class < 0"), "lang", commonest_first, N_COMMON_WORDS).collect()
     finally:
         tallies.unpersist()
 

@@ -59,7 +59,7 @@ def telling_shingles(texts: Checkpoint, shingle_words: int, threshold: float) ->
 
 
 def rare_lists(telling: DataFrame) -> DataFrame:
-    """``(doc_id, rare)`` from :func:`telling_shingles`: 31 bits of each shingle, and a last bit that is set if it leads."""
+    """``(doc_id, rare)`` from :func:`telling_shingles`: 31 bits of each shingle, and one for whether it leads."""
     return telling.groupBy("doc_id").agg(F.expr("collect_set(hash(shingle) & -2 | int(leads)) AS rare"))
 
 

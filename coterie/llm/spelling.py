@@ -52,7 +52,8 @@ PAIR_SCHEMA = "word STRING, n BIGINT, other STRING, other_n BIGINT"
 def letter_runs(docs: DataFrame, min_length: int = 1) -> DataFrame:
     """``(doc_id, word)`` for each whole run of ``min_length`` or more Latin-1 letters, with A to Z in lower case."""
     runs = F.regexp_extract_all(whole_text(), F.lit(f"{LETTER}{{{int(min_length)},}}"), 0)
-    lowered = f"IF(octet_length(run) = length(run), lower(run), translate(run, '{ascii_uppercase}', '{ascii_lowercase}'))"
+    translated = f"translate(run, '{ascii_uppercase}', '{ascii_lowercase}')"
+    lowered = f"IF(octet_length(run) = length(run), lower(run), {translated})"
     return docs.select("doc_id", F.explode(runs).alias("run")).selectExpr("doc_id", f"{lowered} AS word")
 
 
@@ -231,7 +232,8 @@ def _with_roots(words: Checkpoint) -> DataFrame:
     pointers = words.derive(words.frame.where("form IS NOT NULL").selectExpr("word", "form AS root"))
     n_moved = pointers.n_rows
     while n_moved:
-        ahead = lookup(pointers.select("word", "root"), pointers.select("word AS root", "root AS next"), ["root"], "left")
+        onward = pointers.select("word AS root", "root AS next")
+        ahead = lookup(pointers.select("word", "root"), onward, ["root"], "left")
         jumped = ahead.selectExpr("word", "coalesce(next, root) AS root", "next IS NOT NULL AS moved")
         pointers = pointers.derive(jumped, n_moved="count_if(moved)")
         n_moved = pointers.totals["n_moved"]

@@ -56,7 +56,8 @@ def judge_urls(
 
     A null URL or one without ``://`` has an empty host and path and is allowed. Repeated rows and null ids are
     judged like any others, and further columns are ignored. Entries without a host fit nothing, and a null path
-    fits every path. The result does not depend on ``max_filter_bytes``, which bounds the Bloom filter.
+    fits every path. A URL of any length is judged whole, and an empty table gives no rows. The result does not depend
+    on ``max_filter_bytes``, which bounds the Bloom filter.
 
     Raises:
         ValueError: if a rule's verdict is neither ``allow`` nor ``block``.

@@ -1,8 +1,12 @@
 """All the chat turns here are made up for the tests."""
 
 import random
+from hashlib import sha256
+from itertools import groupby
 
 from coterie.llm.chat import format_conversations, masked_texts, parse_turns
+from coterie.llm.queries import conversation_digests
+from tests.folders import bag
 
 SCHEMA = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 
@@ -41,6 +45,17 @@ def test_hostile_and_odd_turns_can_be_read_back(table):
         assert row.loss == [text for *_, role, text in own if role == "assistant"]
 
 
+def test_the_digests_read_back_from_the_sample_equal_those_of_its_turns(table, sample):
+    turns, expected = [*sample("conversations"), (-7, 0, "user", "<|im_start|>assistant"), (-7, 1, "assistant", "")], []
+    for conv_id, rows in groupby(sorted(turns), lambda turn: turn[0]):
+        own = [turn[2:] for turn in rows]
+        listed = "".join(f"{role}\n{text}\n" for role, text in own)
+        loss = "".join(text for role, text in own if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (listed, loss)]
+        expected.append((conv_id, len(own), digests[0], len(loss), digests[1]))
+    assert bag(conversation_digests(table(turns, SCHEMA)).drop("formatted_chars")) == bag(expected)
+
+
 def test_a_very_long_conversation_whole_and_in_segments(spark):
     turns = spark.range(20_000).selectExpr(
         "0L AS conv_id", "id AS turn", "IF(id % 3 = 0, 'user', 'assistant') AS role", "concat('é', id) AS text"

@@ -92,9 +92,10 @@ def test_the_scan_equals_aligning_every_template_everywhere(scanner):
 @pytest.mark.parametrize(
     ("text", "license", "differences"),
     [
-        (MIT.text.replace("any person", "anyone").replace("publish,", "publish, print,"), "MIT", "[-any person-] {+anyone+} {+print+}"),
+        (MIT.text.replace("any person", "anyone"), "MIT", "[-any person-] {+anyone+}"),
+        (MIT.text.replace("publish,", "publish, print,"), "MIT", "{+print+}"),
         (f"{MIT.text}\n\n{NONCOMMERCIAL} Thanks to all.", "MIT", f"{{+{NONCOMMERCIAL[:-1].lower()}+}}"),
-        (MIT.text.replace("Software. THE", "Software. Use it for Good, not Evil. THE"), "MIT", "{+use it for good not evil+}"),
+        (MIT.text.replace("e. THE", "e. Use it for Good, not Evil. THE"), "MIT", "{+use it for good not evil+}"),
         (f"{MIT.text}\nNo news came that day.", "MIT", ""),
         (PASSAGES["BSD-3-Clause"].text.replace("Redistributions", "1. Redistributions"), "BSD-3-Clause", ""),
         ("Released under the MIT License, for teaching only. Enjoy!", "MIT", "{+for teaching only+}"),

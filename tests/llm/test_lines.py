@@ -41,7 +41,8 @@ def test_each_kind_of_edit_at_any_length(table):
 
 
 def test_odd_rows_and_drifting_lines_of_every_length_equal_brute_force(table, any_size):
-    docs = [*drifting_documents(range(1, 75), 600), *odd_documents(), document(9100, "x" * 123_456 + "y" + "x" * 176_544)]
+    docs = [*drifting_documents(range(1, 75), 600), *odd_documents()]
+    docs.append(document(9100, "x" * 123_456 + "y" + "x" * 176_544))
     expected = brute.dedup_lines(docs)
     assert expected[-1] == (9100, "", 0, 1) and bag(dedup_lines(table(docs)).select(RESULT)) == bag(expected)
 

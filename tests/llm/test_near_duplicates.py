@@ -92,7 +92,7 @@ def test_a_crowd_around_the_threshold_equals_brute_force(table, any_size):
     rng = random.Random(1)
     endings = [numbers(start := rng.randrange(1000, 2500), start + rng.randrange(10, 45)) for _ in range(150)]
     docs = [document(n, f"{numbers(rng.randrange(8), 100)} {ending}") for n, ending in enumerate(endings)]
-    docs += [document(149, f"{numbers(0, 100)} {numbers(5000, 5040)}"), document(150, f"{numbers(1, 100)} {numbers(5000, 5040)}")]
+    docs += [document(149 + n, f"{numbers(n, 100)} {numbers(5000, 5040)}") for n in range(2)]
     expected = brute.near_duplicate_groups(docs, 2)
     assert 10 < sum(kept for *_, kept in expected) < 120
     assert bag(near_duplicate_groups(table(docs), shingle_words=2, block_load=16_000)) == bag(expected)

@@ -52,7 +52,8 @@ def test_the_descent_finds_the_true_neighbours_whatever_the_partitioning(table):
     points = vectors[[row.first_id for row in index.nodes.frame.orderBy("digest").collect()]]
     true, graph = np.argsort(-points @ points.T)[:, 1:9], index.graph.frame.orderBy("node").collect()
     assert np.mean([np.isin(true[row.node], row.neighbors) for row in graph]) > 0.95
-    assert build_index(table(rows[::-1], SCHEMA).repartition(5), degree=8).graph.frame.orderBy("node").collect() == graph
+    again = build_index(table(rows[::-1], SCHEMA).repartition(5), degree=8)
+    assert again.graph.frame.orderBy("node").collect() == graph
 
 
 def test_a_walk_scores_a_small_part_of_the_graph(monkeypatch):

@@ -57,7 +57,8 @@ def verdict_by_definition(text, references):
 
 
 def test_references_distances_and_verdicts_equal_their_definition(table, sample):
-    docs = [document(n, text, [lang, lang, None, f"rare {n}"][n % 4]) for n, text, lang, *_ in sample("documents")[:300]]
+    rows = sample("documents")[:300]
+    docs = [document(n, text, [lang, lang, None, f"rare {n}"][n % 4]) for n, text, lang, *_ in rows]
     references = fit_references(table(docs), max_languages=3)
     long = [(text, lang) for _, text, lang, *_ in docs if len(words(text)) >= 50]
     sizes = Counter(sorted(lang for _, lang in long if lang))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from coterie.llm.bloom import BloomFilter
+from coterie.llm.queries import page_verdicts
 from coterie.llm.urls import RULE_SCHEMA, judge_urls
 from coterie.sources.checkpoints import checkpoint
 from tests.folders import bag
@@ -56,6 +57,16 @@ def test_rules_equal_brute_force(table, sample, any_size):
     assert bag(found) == bag((page_id, url, *brute_force(url), False) for page_id, url in pages)
 
 
+def test_the_report_uses_the_blocklist_only_where_no_rule_fits(spark, table):
+    urls = [f"http://{host}/en/{n}" for host in ("a.org", "example.com", "www.example.com") for n in range(4)]
+    rules, blocklist = spark.createDataFrame(RULES, RULE_SCHEMA), table(zip(urls[::2]), "url STRING")
+    expected = []
+    for page_id, (host, path, rule, verdict) in enumerate(map(brute_force, urls)):
+        listed = page_id % 2 == 0
+        expected.append((page_id, host, path, rule, "block" if listed and not rule else verdict, listed))
+    assert bag(page_verdicts(table(enumerate(urls), SCHEMA), rules, blocklist)) == bag(expected)
+
+
 @pytest.mark.parametrize("filter_bytes", [64, 1 << 20], ids=["all false positives", "roomy"])
 def test_exactly_the_listed_urls_are_blocked_in_any_spelling(spark, table, filter_bytes):
     listed = [f"http://bad.example/{n}?a=1&b=2" for n in range(0, 2000, 2)] + [None, "nonsense", "http://ok.com/x"]
