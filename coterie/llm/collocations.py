@@ -4,28 +4,27 @@ Every word has a *place*. Places count up within a piece of text and skip one be
 adjacent in a piece exactly if their places are. The *occurrence relation* of a length holds the sorted places at which
 a frequent phrase of that length starts. Each length takes three steps:
 
-1. Merge-join the relation of the length before with that of single words, on the place where the phrase ends.
+1. Merge-join the relation of the length before with itself, on adjacent places.
 2. Group these candidates by phrase and count them over the whole corpus.
 3. Semi-join the candidates with the frequent groups, and save the result for the next length.
 
 Relations are saved in *runs*, each from a few megabytes of text in one language. A piece never leaves its run, so
-step 1 needs no shuffle. Steps 2 and 3 share one, to which a run sends each of its phrases once, however common. They
-group by a hash, which can only let a rare phrase through; the phrases that are left are counted again by their words.
+step 1 needs no shuffle. Steps 2 and 3 share one: a run sends each of its phrases to a *shard* once, however common it
+is, and gets back one bit for it. All counts are exact.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from coterie.functions.arithmetic import total
 from coterie.llm.arrays import GOLDEN_GAMMA, Ragged, mix, utf8, word_hashes
@@ -39,12 +38,14 @@ UNKNOWN_LANGUAGE = "und"
 ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 IN_WORD = ~ENDS_PIECE & ~np.isin(np.arange(256), list(b" \t"))
 
-# Phrases are counted in shards of their hashes. There is a shard for every so many words of the corpus.
+# A language has a shard for every so many of its words, or more if that leaves tasks idle.
 SHARD_WORDS = 4_000_000
 
-RUN_SCHEMA = "lang STRING, n_words BIGINT, vocabulary BINARY, codes BINARY, relations ARRAY<BINARY>"
-TALLY_SCHEMA = "shard BIGINT, run_id BIGINT, hashes BINARY, counts BINARY"
-VERDICT_SCHEMA = "run_id BIGINT, shard BIGINT, frequent BINARY"
+PART = ["lang", "part"]
+RUN_SCHEMA = "lang STRING, n_words BIGINT, vocabulary BINARY, codes BINARY, relation BINARY"
+TALLY_SCHEMA = "lang STRING, shard BIGINT, run_id BIGINT, phrases BINARY, counts BINARY"
+GROUP_SCHEMA = """lang STRING, shard BIGINT, phrases ARRAY<STRING>, totals ARRAY<BIGINT>,
+    run_ids ARRAY<BIGINT>, verdicts ARRAY<BINARY>"""
 
 
 def find_collocations(
@@ -75,13 +76,18 @@ def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -
     runs = checkpoint(encoded.withColumn("run_id", F.monotonically_increasing_id()), n_words=total("n_words"))
     sizes = runs.derive(runs.frame.groupBy("lang").agg(F.expr("sum(n_words) AS n")))
 
-    n_shards = max(shuffle_partitions(docs.sparkSession), math.ceil(runs.totals["n_words"] / SHARD_WORDS))
-    for _ in range(max_words - 1):
-        runs = checkpoint(_with_next_relation(runs, n_shards, min_count))
-    finished = _with_next_relation(runs, n_shards, min_count)
-    spelled = map_batches(finished, _spell_phrases, "lang STRING, phrase STRING, a BIGINT")
-    counted = spelled.groupBy("lang", "phrase").agg(F.expr("sum(a) AS a")).where(f"a >= {int(min_count)}")
-    return lookup(runs.derive(counted), sizes, ["lang"])
+    shard_words = min(SHARD_WORDS, 1 + runs.totals["n_words"] // (2 * shuffle_partitions(docs.sparkSession)))
+    shards = sizes.select("lang", f"ceil(n / {shard_words}) AS n_shards")
+
+    counted = []
+    for length in range(1, max_words + 1):
+        tallies = map_batches(lookup(runs, shards, ["lang"]), partial(_tally_candidates, length), TALLY_SCHEMA)
+        keyed = tallies.withColumn("tile", F.xxhash64("lang", "shard"))
+        counted.append(checkpoint(map_tiles(keyed, ["tile"], partial(_count_shard, min_count), GROUP_SCHEMA)).frame)
+        if length < max_words:
+            runs = _semi_join(runs, shards, counted[-1], length)
+    sized = lookup(stack(counted), sizes, ["lang"])
+    return sized.selectExpr("lang", "inline(arrays_zip(phrases, totals)) AS (phrase, a)", "n")
 
 
 def rank_collocations(phrases: DataFrame, absorb_percent: int = 50, per_language: int = 2000) -> DataFrame:
@@ -90,81 +96,119 @@ def rank_collocations(phrases: DataFrame, absorb_percent: int = 50, per_language
     Cutting a phrase in two gives parts that occur ``l`` and ``r`` times, and the exact ``score``
     ``floor(1000000 * a * a / (l * r))``. The weakest cut counts, and among equals the first. A phrase is dropped if a
     longer one holds it and has ``absorb_percent`` of its count. Ranks go by score, then by count, then by phrase.
+    ``phrases`` is read several times.
     """
-    counted = checkpoint(phrases, n_cuts=total("regexp_count(phrase, ' ')"))
-    candidates = counted.frame.withColumn("words", F.split("phrase", " ")).where("size(words) > 1")
-    cuts = candidates.selectExpr("*", "explode(sequence(1, size(words) - 1)) AS cut")
-    for count, part in ("l", "slice(words, 1, cut)"), ("r", "slice(words, cut + 1, size(words))"):
-        parts = counted.expand(cuts.withColumn("part", F.expr(f"array_join({part}, ' ')")), counted.totals["n_cuts"])
-        cuts = lookup(parts, counted.select("lang", "phrase AS part", f"a AS {count}"), ["lang", "part"])
-    score = "(CAST(a AS DECIMAL(38, 0)) * a * 1000000) DIV (CAST(l AS DECIMAL(38, 0)) * r)"
-    scored = cuts.selectExpr("lang", "phrase", f"struct({score} AS score, cut, a, l, r, n) AS cut")
-
-    held = (
-        candidates.where("size(words) > 2")
-        .selectExpr("*", "explode(sequence(2, size(words) - 1)) AS length")
-        .selectExpr("*", "explode(sequence(1, size(words) - length + 1)) AS start")
-        .selectExpr("lang", "array_join(slice(words, start, length), ' ') AS phrase", "a AS longer")
+    candidates = phrases.withColumn("n_words", F.expr("size(split(phrase, ' '))")).where("n_words > 1")
+    parts = "substring_index(phrase, ' ', cut)", "substring_index(phrase, ' ', cut - n_words)"
+    held = candidates.selectExpr("*", "explode(sequence(1, n_words - 1)) AS cut").selectExpr(
+        "lang", f"explode(array({', '.join(parts)})) AS part", "a", "n_words"
     )
-    standing = (
-        stack([scored, held])
-        .groupBy("lang", "phrase")
-        .agg(F.expr("min(cut) AS weakest"), F.expr("CAST(max(longer) AS DECIMAL(38, 0)) AS longer"))
-        .where(f"longer IS NULL OR 100 * longer < {int(absorb_percent)} * CAST(weakest.a AS DECIMAL(38, 0))")
-        .select("lang", "phrase", "weakest.*")
+    # A longer phrase is no commoner than its parts, so the commonest to hold a phrase has just one word more.
+    holders = checkpoint(
+        held.groupBy("lang", "part").agg(F.expr("max(a) AS longer"), F.expr("max(n_words) AS n_words")),
+        max_words="coalesce(max(n_words), 2)",
     )
-    best = first_of_each(standing, "lang", "score DESC, a DESC, phrase", per_language, counted.totals["n_cuts"])
+    absorbed = f"100 * {_wide('longer')} >= {int(absorb_percent)} * {_wide('a')} AS absorbed"
+    joined = join_evenly(phrases.selectExpr("lang", "phrase AS part", "a"), holders.select("* EXCEPT (n_words)"), PART)
+    known = holders.derive(joined.selectExpr(*PART, "a", absorbed), n_absorbed="count_if(absorbed)")
+
+    dropped = known.subset("absorbed", known.totals["n_absorbed"]).select("lang", "part AS phrase")
+    standing = join_evenly(candidates, dropped, ["lang", "phrase"], "left_anti")
+    scored = stack(_weakest_cuts(standing, known, n_words) for n_words in range(2, holders.totals["max_words"] + 1))
+    best = first_of_each(scored, "lang", "score DESC, a DESC, phrase", per_language)
     return best.selectExpr("lang", "bigint(rank) AS rank", "phrase", "a", "l", "r", "n", "score")
 
 
+def _wide(count: str) -> str:
+    return f"CAST({count} AS DECIMAL(38, 0))"
+
+
+def _weakest_cuts(candidates: DataFrame, parts: Checkpoint, n_words: int) -> DataFrame:
+    """The candidates of one length, with the ``score``, ``l`` and ``r`` of their weakest cut."""
+    rows, cuts = candidates.where(f"n_words = {n_words}"), []
+    for cut in range(1, n_words):
+        for side, n_taken in (f"l{cut}", cut), (f"r{cut}", cut - n_words):
+            named = rows.withColumn("part", F.substring_index("phrase", " ", n_taken))
+            rows = lookup(named, parts.select(*PART, f"a AS {side}"), PART)
+        score = f"({_wide('a')} * a * 1000000) DIV ({_wide(f'l{cut}')} * r{cut})"
+        cuts.append(f"struct({score} AS score, {cut} AS cut, l{cut} AS l, r{cut} AS r)")
+    return rows.selectExpr("lang", "phrase", "a", "n", f"inline(array(array_min(array({', '.join(cuts)}))))")
+
+
 class _Run(NamedTuple):
-    """``codes`` has the word at each place, as its number in ``vocabulary`` from 1, and 0 between pieces."""
+    """``codes`` has the word at each place, as its number in ``vocabulary`` from 1, and 0 where there is none."""
 
-    lang: str
     vocabulary: pa.Array
     codes: np.ndarray
-    relations: list[np.ndarray]
+    relation: np.ndarray
+
+    def pack(self) -> Columns:
+        marks = np.zeros(len(self.codes), bool)
+        marks[self.relation] = True
+        # The high bytes of codes are mostly zero, and compress better apart from the low ones.
+        planes = self.codes.view(np.uint8).reshape(-1, 4).T
+        parts = _as_lines(self.vocabulary).values, planes, np.packbits(marks)
+        return {name: [ZstdCompressor(1).compress(part.tobytes())] for name, part in zip(self._fields, parts)}
 
     @classmethod
     def unpack(cls, row: dict) -> Self:
-        vocabulary = pc.split_pattern(pa.array([zstandard.decompress(row["vocabulary"])], pa.string()), " ").flatten()
-        planes = np.frombuffer(zstandard.decompress(row["codes"]), np.uint8).reshape(4, -1)
-        relations = [np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8))) for bits in row["relations"]]
-        return cls(row["lang"], vocabulary, np.stack(planes, axis=1).view(np.int32).ravel(), relations)
-
-    def candidates(self) -> np.ndarray:
-        """The places of the longest frequent phrases that a frequent word follows. At first, those of all words."""
-        if not self.relations:
-            return np.flatnonzero(self.codes)
-        length = len(self.relations)
+        lines, planes, marks = (ZstdDecompressor().decompress(row[name]) for name in cls._fields)
+        codes = np.stack(np.frombuffer(planes, np.uint8).reshape(4, -1), axis=1).view(np.int32).ravel()
+        return cls(_from_lines([lines]).flatten(), codes, np.flatnonzero(np.unpackbits(np.frombuffer(marks, np.uint8))))
+
+    def candidates(self, length: int) -> np.ndarray:
+        """The places of the relation whose next place is in it too. For single words, all its places."""
+        if length == 1:
+            return self.relation
         # Both sides are sorted, so pandas joins them in a single merging scan.
-        return pd.Index(self.relations[-1] + length).join(pd.Index(self.relations[0]), how="inner").to_numpy() - length
+        return pd.Index(self.relation).join(pd.Index(self.relation - 1), how="inner").to_numpy()
 
-    def group_keys(self, candidates: np.ndarray, n_shards: int) -> np.ndarray:
-        """For each candidate, its phrase's shard in the upper 32 bits and a hash of the phrase in the lower."""
-        words = word_hashes(self.vocabulary).values
-        hashes = np.full(len(candidates), xxhash.xxh3_64_intdigest(self.lang.encode()), np.uint64)
-        for step in range(len(self.relations) + 1):
-            hashes = mix(hashes * GOLDEN_GAMMA + words[self.codes[candidates + step] - 1])
-        return hashes % np.uint64(n_shards << 32)
+
+class _Groups(NamedTuple):
+    """A run's distinct candidates in the order of their shards: a place of each, and the group of every candidate."""
+
+    places: np.ndarray
+    shards: np.ndarray
+    of_candidates: np.ndarray
+
+    @classmethod
+    def of(cls, run: _Run, candidates: np.ndarray, length: int, n_shards: int) -> Self:
+        groups = np.zeros(len(candidates), np.int64)
+        for step in range(length):
+            groups, distinct = pd.factorize(groups * (len(run.vocabulary) + 1) + run.codes[candidates + step])
+        places, hashes = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.uint64)
+        places[groups] = candidates
+        words = word_hashes(run.vocabulary).values
+        for step in range(length):
+            hashes = mix(hashes * GOLDEN_GAMMA + words[run.codes[places + step] - 1])
+        shards = (hashes % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
+        # Phrases that start alike stay together, which makes them compress well.
+        order = np.argsort(distinct)
+        order = order[np.argsort(shards[order], kind="stable")]
+        ranks = np.empty_like(order)
+        ranks[order] = np.arange(len(order))
+        return cls(places[order], shards[order], ranks[groups])
+
+
+def _as_lines(*words: pa.Array) -> Ragged:
+    """The bytes of each row of words, joined by spaces and closed by a line feed."""
+    spaced = [part for word in words for part in (" ", word)]
+    return utf8(pc.binary_join_element_wise(*spaced[1:], "\n", ""))
+
+
+def _from_lines(texts: list[bytes]) -> pa.ListArray:
+    return pc.split_pattern(pa.array([text[:-1] or None for text in texts], pa.string()), "\n")
 
 
 def _encode_runs(docs: pa.RecordBatch) -> Iterator[Columns]:
-    """One run for each language in a batch of texts."""
+    """One run for each language in a batch of texts. Its relation holds every word."""
     for lang in docs["lang"].unique():
         words, places = _placed_words(pc.ascii_lower(docs["text"].filter(pc.equal(docs["lang"], lang))))
-        if not len(words):
-            continue
-        encoded, codes = words.dictionary_encode(), np.zeros(places[-1] + 1, np.int32)
-        codes[places] = encoded.indices.to_numpy() + 1
-        yield {
-            "lang": [lang.as_py()],
-            "n_words": [len(words)],
-            "vocabulary": [zstandard.compress(b" ".join(encoded.dictionary.to_pylist()), 1)],
-            # The high bytes of codes are mostly zero, and compress better apart from the low ones.
-            "codes": [zstandard.compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)],
-            "relations": [[]],
-        }
+        if len(words):
+            encoded, codes = words.dictionary_encode(), np.zeros(places[-1] + 1, np.int32)
+            codes[places] = encoded.indices.to_numpy() + 1
+            run = _Run(encoded.dictionary.cast(pa.string()), codes, places)
+            yield {"lang": [lang.as_py()], "n_words": [len(words)], **run.pack()}
 
 
 def _placed_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
@@ -178,60 +222,66 @@ def _placed_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     return Ragged.of_sizes(text.values[inside], lengths).to_binary(), np.cumsum(1 + opens_piece[:-1])
 
 
-def _with_next_relation(runs: Checkpoint, n_shards: int, min_count: int) -> DataFrame:
-    """The runs, each with the occurrence relation of one more length."""
-    tallies = map_batches(runs.frame, partial(_tally_candidates, n_shards, min_count), TALLY_SCHEMA)
-    verdicts = map_tiles(tallies, ["shard"], partial(_count_shard, min_count), VERDICT_SCHEMA)
-    by_run = verdicts.groupBy("run_id").agg(F.expr("sort_array(collect_list(struct(shard, frequent))).frequent"))
-    judged = join_evenly(runs.frame, runs.derive(by_run.toDF("run_id", "verdicts")), ["run_id"], "left")
-    return map_batches(judged, partial(_keep_frequent, n_shards), f"{RUN_SCHEMA}, run_id BIGINT")
-
-
-def _tally_candidates(n_shards: int, min_count: int, runs: pa.RecordBatch) -> Iterator[Columns]:
-    """For each run and shard, the sorted hashes of the candidates and their counts, as far as ``min_count``."""
+def _tally_candidates(length: int, runs: pa.RecordBatch) -> Iterator[Columns]:
+    """For each run and shard, the distinct candidates and their counts."""
+    compress = ZstdCompressor(1).compress
     for row in runs.to_pylist():
         run = _Run.unpack(row)
-        keys, counts = np.unique(run.group_keys(run.candidates(), n_shards), return_counts=True)
-        shards, sizes = np.unique(keys >> 32, return_counts=True)
-        enough = np.minimum(counts, min_count).astype(np.min_scalar_type(min_count))
+        groups = _Groups.of(run, run.candidates(length), length, row["n_shards"])
+        phrases = _as_lines(*(run.vocabulary.take(run.codes[groups.places + step] - 1) for step in range(length)))
+        counts = np.bincount(groups.of_candidates).astype(np.uint32)
+        shards, starts = np.unique(groups.shards, return_index=True)
+        cuts = np.append(starts, len(counts))
         yield {
-            "shard": shards.view(np.int64),
-            "run_id": np.full(len(shards), row["run_id"]),
-            "hashes": Ragged.of_sizes(keys.astype(np.uint32), sizes).to_binary(),
-            "counts": Ragged.of_sizes(enough, sizes).to_binary(),
+            **{name: [row[name]] * len(shards) for name in ("lang", "run_id")},
+            "shard": shards.astype(np.int64),
+            "phrases": [compress(phrases.values[start:end]) for start, end in pairwise(phrases.offsets[cuts])],
+            "counts": [compress(counts[start:end]) for start, end in pairwise(cuts)],
         }
 
 
 def _count_shard(min_count: int, tallies: pa.RecordBatch) -> Columns:
-    """Add up a shard's groups, and answer each run with one bit for each of its hashes."""
-    hashes = utf8(tallies["hashes"])
-    groups, _ = pd.factorize(hashes.values.view(np.uint32))
-    totals = np.bincount(groups, utf8(tallies["counts"]).values.view(np.min_scalar_type(min_count)))
-    by_run = np.split((totals >= min_count)[groups], hashes.offsets[1:-1] // 4)
-    frequent = [np.packbits(flags).tobytes() for flags in by_run]
-    return {"run_id": tallies["run_id"], "shard": tallies["shard"], "frequent": frequent}
+    """One row with a shard's frequent phrases, and for each run a bit for each phrase that it sent."""
+    decompress = ZstdDecompressor().decompress
+    sent, counts = (list(map(decompress, tallies[name].to_pylist())) for name in ("phrases", "counts"))
+    phrases = _from_lines(sent)
+    groups = phrases.flatten().dictionary_encode()
+    totals = np.bincount(groups.indices, np.frombuffer(b"".join(counts), np.uint32)).astype(np.int64)
+    is_frequent = totals >= min_count
+    by_run = np.split(is_frequent[groups.indices], phrases.offsets.to_numpy()[1:-1])
+    return {
+        **{name: tallies[name][:1] for name in ("lang", "shard")},
+        "phrases": [groups.dictionary.filter(is_frequent).to_pylist()],
+        "totals": [totals[is_frequent]],
+        "run_ids": [tallies["run_id"].to_numpy()],
+        "verdicts": [[np.packbits(flags).tobytes() for flags in by_run]],
+    }
+
+
+def _semi_join(runs: Checkpoint, shards: Checkpoint, counted: DataFrame, length: int) -> Checkpoint:
+    """The runs with the occurrence relation of one more length."""
+    verdicts = (
+        counted.selectExpr("shard", "inline(arrays_zip(run_ids, verdicts)) AS (run_id, bits)")
+        .groupBy("run_id")
+        .agg(F.expr("sort_array(collect_list(struct(shard, bits))).bits AS verdicts"))
+    )
+    judged = join_evenly(lookup(runs, shards, ["lang"]), runs.derive(verdicts), ["run_id"])
+    return checkpoint(map_batches(judged, partial(_keep_frequent, length), f"{RUN_SCHEMA}, run_id BIGINT"))
 
 
-def _keep_frequent(n_shards: int, runs: pa.RecordBatch) -> Iterator[Columns]:
+def _keep_frequent(length: int, runs: pa.RecordBatch) -> Iterator[Columns]:
+    """Keep each run's frequent candidates, and only the words that these cover."""
     for row in runs.to_pylist():
         run = _Run.unpack(row)
-        candidates = run.candidates()
-        keys, groups = np.unique(run.group_keys(candidates, n_shards), return_inverse=True)
-        _, sizes = np.unique(keys >> 32, return_counts=True)
-        verdicts = utf8(pa.array(row.pop("verdicts") or [], pa.binary()))
-        is_frequent = np.unpackbits(verdicts.values)[Ragged.ranges(8 * verdicts.offsets[:-1], sizes).values]
-        relation = np.zeros(len(run.codes), bool)
-        relation[candidates] = is_frequent[groups]
-        row["relations"].append(np.packbits(relation).tobytes())
-        yield {name: [value] for name, value in row.items()}
-
-
-def _spell_phrases(runs: pa.RecordBatch) -> Iterator[Columns]:
-    """How often each run has each phrase of its relations."""
-    for run in map(_Run.unpack, runs.to_pylist()):
-        for length, places in enumerate(run.relations, 1):
-            codes = pa.table({f"word_{step}": run.codes[places + step] - 1 for step in range(length)})
-            counted = codes.group_by(codes.column_names, use_threads=False).aggregate([([], "count_all")])
-            words = (run.vocabulary.take(counted[name].to_numpy()) for name in codes.column_names)
-            phrases = pc.binary_join_element_wise(*words, " ")
-            yield {"lang": pa.repeat(run.lang, len(phrases)), "phrase": phrases, "a": counted["count_all"].to_numpy()}
+        candidates = run.candidates(length)
+        groups = _Groups.of(run, candidates, length, row["n_shards"])
+        verdicts = utf8(pa.array(row["verdicts"], pa.binary()))
+        bits = Ragged.ranges(8 * verdicts.offsets[:-1], np.unique(groups.shards, return_counts=True)[1])
+        frequent = candidates[np.unpackbits(verdicts.values)[bits.values][groups.of_candidates] > 0]
+
+        codes = np.zeros_like(run.codes)
+        for step in range(length):
+            codes[frequent + step] = run.codes[frequent + step]
+        is_used = np.bincount(codes, minlength=len(run.vocabulary) + 1)[1:] > 0
+        thinned = _Run(run.vocabulary.filter(is_used), np.append(0, is_used).cumsum(dtype=np.int32)[codes], frequent)
+        yield {name: [row[name]] for name in ("lang", "n_words", "run_id")} | thinned.pack()

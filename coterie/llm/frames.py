@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,7 +26,10 @@ SLICE_BYTES = 1 << 19
 
 ROW = "row"
 
-# A task that picks the first rows of a group merges this many shortlists.
+# Spark by itself applies a limit of up to this many rows of a group before a shuffle.
+LARGEST_EARLY_LIMIT = 1000
+
+# A task that picks more rows of a group merges this many shortlists.
 SHORTLISTS_PER_TASK = 8
 
 
@@ -164,18 +168,38 @@ def collect_few(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def first_of_each(rows: DataFrame, group: str, order: str, n_first: int, n_rows: int = 0) -> DataFrame:
-    """The first rows of each group in a total ``order``, with their ``rank`` from 1.
+def first_of_each(rows: DataFrame, group: str, order: str, n_first: int) -> DataFrame:
+    """The first rows for each value of the column ``group``, none null, in a total ``order`` and with their ``rank``.
 
-    Spark applies a limit of up to a thousand before the shuffle. For a larger one, pass a bound on ``n_rows``: groups
-    are then thinned out in a tree of shortlists, so that no task sorts more than a few of those.
+    Each task passes on only its own first rows. If those are many, they are merged in a tree of shortlists, so that no
+    task sorts more than a few of them.
     """
 
     def ranked(frame: DataFrame, keys: str) -> DataFrame:
         rank = f"row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS rank"
         return frame.selectExpr("*", rank).where(f"rank <= {int(n_first)}")
 
-    n_shortlists = n_rows // max(n_first, 1)
-    while (n_shortlists := n_shortlists // SHORTLISTS_PER_TASK) > 1:
-        rows = ranked(rows, f"{group}, pmod(xxhash64({', '.join(rows.columns)}), {n_shortlists})").drop("rank")
+    def heads(batches):
+        current, n_seen = None, 0
+        for batch in batches:
+            for value, start, end in _runs(batch[group]):
+                n_seen = n_seen if value == current else 0
+                if n_seen < n_first:
+                    yield batch[start : min(end, start + n_first - n_seen)]
+                current, n_seen = value, n_seen + end - start
+
+    if n_first > LARGEST_EARLY_LIMIT:
+        spark = rows.sparkSession
+        prepare_workers(spark)
+        rows = spark.sql(f"SELECT * FROM {{rows}} SORT BY {group}, {order}", rows=rows).mapInArrow(heads, rows.schema)
+        n_shortlists = shuffle_partitions(spark)
+        while (n_shortlists := n_shortlists // SHORTLISTS_PER_TASK) > 1:
+            rows = ranked(rows, f"{group}, pmod(xxhash64({', '.join(rows.columns)}), {n_shortlists})").drop("rank")
     return ranked(rows, group)
+
+
+def _runs(values: pa.Array) -> Iterator[tuple[object, int, int]]:
+    """Each stretch of equal values, with its start and end."""
+    encoded = pc.run_end_encode(values)
+    ends = encoded.run_ends.to_pylist()
+    return zip(encoded.values.to_pylist(), [0, *ends], ends)
