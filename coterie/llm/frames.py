@@ -34,15 +34,16 @@ SHORTLISTS_PER_TASK = 8
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Keep Python workers and their batches small, unless the session says otherwise, and let them find this library.
+    """Give the settings that bound the memory of Python workers a default, where the session has none of its own.
 
-    Workers on other machines get the library in the usual ways, such as ``--py-files``.
+    Workers on this machine are also told where the library lies. A cluster needs it shipped, as by ``--py-files``.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
-    paths = filter(None, [*environment.get("PYTHONPATH", "").split(os.pathsep), root])
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
+    if spark.sparkContext.master.startswith("local"):
+        paths = filter(None, [*environment.get("PYTHONPATH", "").split(os.pathsep), root])
+        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
     # Spark reuses workers, and with Arrow's own allocator each would hold on to the most that it ever needed.
     environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
 
