@@ -40,7 +40,9 @@ SHORTEST_GRAM, LONGEST_GRAM = 2, 6
 GRAM_FREQUENCY = 64
 DICTIONARY_GRAMS = 1 << 18
 
+# A tile is crowded above this many words. Longer ones than usual count for more, except in a handful.
 TILE_WORDS = 512
+USUAL_LENGTH, HANDFUL = 16, 4
 
 # A task merges and verifies as many tiles at a time as have this many letters in all their pairs.
 MERGE_LETTERS = 2_000_000
@@ -170,10 +172,11 @@ def _small_tiles(entries: DataFrame, tile_words: int) -> DataFrame:
     tile = F.expr("xxhash64(length, head, tail, left(word, head), right(word, tail))")
     stretch = "(length - head - tail)"
     halves = f"stack(2, int(head + {stretch} DIV 2), tail, head, int(tail + ({stretch} + 1) DIV 2)) AS (head, tail)"
+    load = F.expr(f"sum(sqrt(greatest(length / {USUAL_LENGTH}, 1))) AS load")
     tiled, finished = checkpoint(entries.withColumn("tile", tile)), []
     while True:
-        sizes = tiled.frame.where(f"{stretch} > 1").groupBy("tile").count()
-        crowded = tiled.derive(sizes.where(f"count > {int(tile_words)}").select("tile"))
+        sizes = tiled.frame.where(f"{stretch} > 1").groupBy("tile").agg(F.expr("count(1) AS count"), load)
+        crowded = tiled.derive(sizes.where(f"count > {HANDFUL} AND load > {int(tile_words)}").select("tile"))
         if not crowded.n_rows:
             return stack([*finished, tiled.frame])
         finished.append(lookup(tiled, crowded, ["tile"], "left_anti"))
@@ -187,18 +190,24 @@ def _join_tiles(entries: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Column
     for part in portions(sizes**2 * entries["length"].to_numpy()[offsets[:-1]], MERGE_LETTERS):
         rows = entries[offsets[part.start] : offsets[part.stop]]
         tiles = np.repeat(np.arange(part.stop - part.start), sizes[part])
-        first, second = _merge_lists(tiles, Ragged.of_lists(rows["grams"]), rows["min_shared"].to_numpy())
-        near = _verified(code_points(rows["word"]), rows["length"].to_numpy(), first, second)
+        letters, grams = code_points(rows["word"]), Ragged.of_lists(rows["grams"])
+        is_longer = letters.sizes > rows["length"].to_numpy()
+        near = _verified(letters, *_merge_lists(tiles, is_longer, grams, rows["min_shared"].to_numpy()))
         own, other = (rows.select(["word", "n"]).take(np.concatenate(ends)) for ends in (near, near[::-1]))
         yield {"word": own["word"], "n": own["n"], "other": other["word"], "other_n": other["n"]}
 
 
-def _merge_lists(tiles: np.ndarray, grams: Ragged, min_shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows that meet on as many of their tile's inverted lists as both their bounds ask for."""
+def _merge_lists(
+    tiles: np.ndarray, is_longer: np.ndarray, grams: Ragged, min_shared: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows that meet on as many of their tile's inverted lists as both their bounds ask for.
+
+    The first of a pair has the length of the tile. Two longer words are sought at their own length instead.
+    """
     lists = tiles[grams.owners] << 32 | grams.values.view(np.uint32)
-    order = np.argsort(lists, kind="stable")
+    order = np.argsort(2 * lists + is_longer[grams.owners], kind="stable")
     lists, postings, following = lists[order], grams.owners[order], np.arange(1, len(order) + 1)
-    later = Ragged.ranges(following, np.searchsorted(lists, lists, "right") - following)
+    later = Ragged.ranges(following, (np.searchsorted(lists, lists, "right") - following) * ~is_longer[postings])
     meetings = np.repeat(postings, later.sizes) * len(tiles) + postings[later.values]
     pairs, n_shared = np.unique(meetings, return_counts=True)
     first, second = np.divmod(pairs, len(tiles))
@@ -206,12 +215,9 @@ def _merge_lists(tiles: np.ndarray, grams: Ragged, min_shared: np.ndarray) -> tu
     return first[enough], second[enough]
 
 
-def _verified(letters: Ragged, lengths: np.ndarray, first: np.ndarray, second: np.ndarray) -> list[np.ndarray]:
-    """Those pairs whose shorter word has its tile's length, and whose common start and end leave one edit."""
+def _verified(letters: Ragged, short: np.ndarray, long: np.ndarray) -> list[np.ndarray]:
+    """Those pairs of rows whose common start and common end leave room for one edit only."""
     sizes = letters.sizes
-    short, long = np.where(sizes[first] <= sizes[second], [first, second], [second, first])
-    sought = sizes[short] == lengths[short]
-    short, long = short[sought], long[sought]
     from_start = _common_run(letters.values, letters.offsets[short], letters.offsets[long], sizes[short])
     ends = len(letters.values) - letters.offsets[1:]
     from_end = _common_run(letters.values[::-1], ends[short], ends[long], sizes[short])
