@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from coterie.functions.arithmetic import total
 from coterie.llm.arrays import Ragged, utf8
 from coterie.llm.frames import Columns, map_tiles
-from coterie.llm.vectors import narrowed, packed_vectors, unpack_vectors
+from coterie.llm.vectors import narrowed, packed_vectors, unit_vectors, unpack_vectors
 from coterie.operators.components import connected_components, smallest_reachable
 from coterie.operators.graph import Graph
 from coterie.operators.joins import join_evenly, lookup, stack
@@ -104,19 +104,13 @@ def similar_vector_groups(
     )
 
 
-def _units(vectors: np.ndarray) -> np.ndarray:
-    # Scaling by a power of two is exact, and keeps the squares from overflowing.
-    scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-
-
 def _principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     """The leading eigenvectors, as columns, of the covariance of all the unit vectors of one length."""
 
     def add_moments(batches):
         moments = np.zeros((width + 1, width + 1))
         for batch in filter(len, batches):
-            extended = np.column_stack([_units(unpack_vectors(batch)), np.ones(len(batch))])
+            extended = np.column_stack([unit_vectors(unpack_vectors(batch)), np.ones(len(batch))])
             moments += extended.T @ extended
         if moments.any():
             yield pa.record_batch({"cell": np.arange(moments.size), "moment": moments.ravel()})
@@ -149,7 +143,7 @@ def _grid_ordered_blocks(
         rows, cells = pa.record_batch({"width": widths, "vector": vectors}), np.zeros((len(widths), N_AXES), np.int32)
         for width in widths.unique():
             alike = widths.to_numpy() == width.as_py()
-            cells[alike] = _project(_units(unpack_vectors(rows.filter(alike))), axes) // epsilon
+            cells[alike] = _project(unit_vectors(unpack_vectors(rows.filter(alike))), axes) // epsilon
         return Ragged(cells.ravel(), np.arange(len(rows) + 1) * N_AXES).to_lists()
 
     def pack(batches):
@@ -159,7 +153,7 @@ def _grid_ordered_blocks(
             block_no = (block_no + 1) % BLOCKS_PER_TILE if space == space_before else 0
             position, space_before = position + (block_no == 0), space
             vectors = unpack_vectors(block)
-            points = _project(_units(vectors), axes)
+            points = _project(unit_vectors(vectors), axes)
             corners = np.concatenate([points.min(axis=0), points.max(axis=0)])
             content = block["first_id"].to_numpy(), utf8(block["digest"]).values, block["weight"].to_numpy()
             columns = {name: block[name][:1] for name in (*SPACE, "task")}
@@ -222,7 +216,7 @@ class _Vectors(NamedTuple):
         units = np.empty((len(ids.values) // 8, blocks["width"][0].as_py()))
         for block, part in enumerate(np.split(units, ids.offsets[1:-1] // 8)):
             packed = components.item(block)
-            part[:] = _units(packed.view(f"<f{len(packed) // part.size}").reshape(part.shape).astype(np.float64))
+            part[:] = unit_vectors(packed.view(f"<f{len(packed) // part.size}").reshape(part.shape).astype(np.float64))
         digests = digests.values.reshape(len(units), -1)
         return cls(ids.values.view(np.int64), digests, weights.values.view(np.int64), units)
 

@@ -1,15 +1,18 @@
 """Approximate nearest neighbours by inner product: NN-descent (Dong, Charikar and Li 2011) and greedy graph search.
 
-The distinct vectors are dealt into *shards* that a task can hold, and each shard gets a graph of its own. It starts at
-random. In every iteration, Spark joins each node's neighbours with the nodes whose neighbour it is. Any two of those
-are neighbours of a neighbour; they are scored, and each keeps the other if it beats one that it has.
-
-A query walks the graph of every shard, so no step of a walk waits for a shuffle. Building takes work in proportion to
-the vectors. A query scores a part of each shard, and so costs in proportion to their number.
+The distinct vectors are divided into regions, and these into *shards* that a task can hold. Each shard gets a graph of
+its own, which starts at random. In every iteration, Spark joins each node's neighbours with the nodes whose neighbour
+it is. Any two of those are neighbours of a neighbour; they are scored, and each keeps the other if it beats one that
+it has. Building takes work in proportion to the vectors.
+
+A query walks the graphs of its nearest regions, so no step of a walk waits for a shuffle. How many regions it visits
+and how widely it walks are both measured against brute force on a few queries. Vectors that form clusters need
+little of either. Those that spread evenly over many dimensions need every region.
 """
 
 import logging
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -19,7 +22,8 @@ from pyspark.sql import functions as F
 
 from coterie.functions.arithmetic import total
 from coterie.llm.arrays import Ragged
-from coterie.llm.frames import Columns, first_of_each, map_tiles
+from coterie.llm.frames import Columns, first_of_each, map_tiles, with_measures
+from coterie.llm.regions import Regions
 from coterie.llm.vectors import packed_vectors, unpack_vectors
 from coterie.operators.joins import lookup, stack
 from coterie.sources.checkpoints import Checkpoint, checkpoint
@@ -34,10 +38,10 @@ SETTLED_SHARE = 0.1
 
 # A shard has this many components, as 65,536 vectors of 64 do. Shorter vectors count as that long.
 SHARD_COMPONENTS = 1 << 22
-NODE_COMPONENTS = "greatest(width, 64)"
+MIN_WIDTH = 64
 
-# A table that would fit fewer shards is still spread over this many, as far as each gets a few hundred vectors.
-MIN_SHARDS, MIN_SHARD_ROWS = 8, 256
+# A table that would fit fewer shards still has this many regions, as far as each gets a few hundred vectors.
+MIN_REGIONS, MIN_REGION_ROWS = 8, 256
 
 # A walk remembers a *beam* of its best nodes, and follows the links of this many of them at a time.
 STRIDE = 4
@@ -45,12 +49,16 @@ STRIDE = 4
 # Each shard widens its beam until so many of its queries find this share of their true nearest there.
 N_TRIAL_QUERIES, MIN_RECALL = 64, 0.95
 
+# The regions that a query passes over may hold this share of what its walks are allowed to miss.
+ROUTING_SHARE = 0.2
+
 # Links to far nodes, which lead out of a crowd of near copies. The first of them form a ring through the shard.
 N_LEAPS = 4
 
 # The components that a task gathers for scoring at a time.
 CHUNK_COMPONENTS = 1 << 21
 
+REGION = ["width", "region"]
 SHARD = ["width", "shard"]
 GRAPH_SCHEMA = "width INT, shard BIGINT, node INT, neighbors ARRAY<INT>, n_new INT"
 HIT_SCHEMA = "query_id BIGINT, digest BINARY, first_id BIGINT, score DOUBLE"
@@ -62,9 +70,9 @@ class NeighborIndex:
 
     Attributes:
         members: ``(vec_id, digest)`` for every indexed row.
-        shards: ``(width, n_shards)`` for every length of vector.
-        nodes: ``(width, shard, digest, first_id, vector)`` for every distinct vector. A shard's nodes are numbered in
-            the order of their digests.
+        shards: ``(width, region, n_nodes, n_shards)`` for every region of every length of vector.
+        nodes: ``(width, region, shard, digest, first_id, vector)`` for every distinct vector. A shard's nodes are
+            numbered in the order of their digests.
         graph: ``(width, shard, node, neighbors)``.
     """
 
@@ -72,6 +80,7 @@ class NeighborIndex:
     shards: Checkpoint
     nodes: Checkpoint
     graph: Checkpoint
+    regions: Regions
     degree: int
 
 
@@ -85,28 +94,34 @@ def build_index(
 
     A row takes no part if its id is null, or its vector is null, empty, zero or has a null or non-finite component.
     Equal vectors are one node, however many rows have them. Other columns are ignored, and an empty table gives an
-    index in which nothing is found.
+    index in which nothing is found. Only the regions are fitted on a sample.
     """
     if degree < 1:
         raise ValueError("a node needs at least one neighbour")
-    rows = checkpoint(_usable(vectors))
+    rows = checkpoint(_usable(vectors), usual_width="coalesce(mode(width, true), 1)")
     distinct = rows.frame.groupBy("width", "digest", "vector").agg(F.expr("min(vec_id) AS first_id"))
-    needed = f"ceil(count * {NODE_COMPONENTS} / {int(shard_components)})"
-    n_shards = f"greatest({needed}, least({MIN_SHARDS}, ceil(count / {MIN_SHARD_ROWS}))) AS n_shards"
-    sizes = rows.frame.select("width", "digest").distinct().groupBy("width").count()
-    shards = rows.derive(sizes.selectExpr("width", n_shards), n_shards=total("n_shards"))
-    dealt = lookup(rows.expand(distinct, rows.n_rows), shards, ["width"])
-    nodes = rows.derive(dealt.selectExpr("* EXCEPT (n_shards)", "pmod(xxhash64(digest), n_shards) AS shard"))
+    width = rows.totals["usual_width"]
+    n_full = rows.n_rows * max(width, MIN_WIDTH) / shard_components
+    n_regions = math.ceil(max(n_full, min(MIN_REGIONS, rows.n_rows / MIN_REGION_ROWS), 1))
+    regions = Regions.fit(distinct, width, n_regions)
+
+    placed = rows.derive(with_measures(distinct, F.struct(regions.home(vectors.sparkSession).alias("region"))))
+    # A region with several times its share of the vectors is split even if a task could hold it.
+    capacity = f"least({int(shard_components)} / greatest(width, {MIN_WIDTH}), {1 + 2 * rows.n_rows // n_regions})"
+    sizes = F.expr("count(1) AS n_nodes"), F.expr(f"ceil(count(1) / {capacity}) AS n_shards")
+    shards = placed.derive(placed.frame.groupBy(*REGION).agg(*sizes), n_shards=total("n_shards"))
+    shard = "shiftleft(region, 32) + pmod(xxhash64(digest), n_shards) AS shard"
+    nodes = replace(placed, frame=lookup(placed, shards, REGION).selectExpr(*placed.frame.columns, shard))
 
     graph = nodes.derive(_random_graph(nodes.frame, degree))
     for iteration in range(1, max_iterations + 1):
-        joined = stack([nodes.frame.drop("first_id"), _neighborhoods(graph.frame, degree, iteration)])
+        joined = stack([nodes.frame.drop("region", "first_id"), _neighborhoods(graph.frame, degree, iteration)])
         improved = map_tiles(joined, SHARD, _descend, GRAPH_SCHEMA, shards.totals["n_shards"])
         graph = nodes.derive(improved, n_new=total("n_new"), n_arcs=total("size(neighbors)"))
         log.info("iteration %d replaced %d of %d neighbours", iteration, graph.totals["n_new"], graph.totals["n_arcs"])
         if graph.totals["n_new"] <= SETTLED_SHARE * graph.totals["n_arcs"]:
             break
-    return NeighborIndex(rows.select("vec_id", "digest"), shards, nodes, graph, degree)
+    return NeighborIndex(rows.select("vec_id", "digest"), shards, nodes, graph, regions, degree)
 
 
 def search_index(index: NeighborIndex, queries: DataFrame, k: int = 10, min_recall: float = MIN_RECALL) -> DataFrame:
@@ -114,25 +129,33 @@ def search_index(index: NeighborIndex, queries: DataFrame, k: int = 10, min_reca
 
     The score is the inner product of the original vectors in double precision, and ties go to the smaller id. A query
     meets the vectors of its own length, except those with its own id, and gets all of them if there are no more than
-    ``k``. Each shard tries a few of its queries against brute force, and walks as widely as ``min_recall`` takes.
+    ``k``. The search takes about as much effort as it needs to find ``min_recall`` of the true nearest.
 
     Queries that :func:`build_index` would leave out get no rows, and neither does an empty table. Rows that repeat an
     id count as one query or one candidate, with the best score of their vectors.
     """
     if k < 1:
         raise ValueError("at least one neighbour must be asked for")
-    asked = index.nodes.derive(_usable(queries).selectExpr("width", "vec_id AS query_id", "vector").distinct())
-    n_blocks = 1 + asked.n_bytes // (4 * SHARD_COMPONENTS)
-    visits = lookup(asked, index.shards, ["width"]).selectExpr(
-        "* EXCEPT (n_shards)",
-        f"pmod(xxhash64(query_id, vector), {n_blocks}) AS block",
-        "explode(sequence(0L, n_shards - 1)) AS shard",
-    )
-    shards = stack([index.nodes.frame, _neighborhoods(index.graph.frame, index.degree, seed=0)])
-    tiles = stack([shards.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1}L)) AS block"), visits])
     # One more than asked for, since the query's own id may be among them.
-    walk = partial(_search_shard, k + 1, min_recall)
-    hits = map_tiles(tiles, [*SHARD, "block"], walk, HIT_SCHEMA, n_blocks * index.shards.totals["n_shards"])
+    n_hits = k + 1
+    visits = _visits(index, queries, n_hits, 1 - ROUTING_SHARE * (1 - min_recall))
+    n_blocks = F.expr(f"ceil(count(1) * greatest(width, {MIN_WIDTH}) / {SHARD_COMPONENTS}) AS n_blocks")
+    visited = lookup(visits.frame.groupBy(*REGION).agg(n_blocks), index.shards, REGION).drop("n_nodes")
+    blocks = visits.derive(visited, n_tiles=total("n_blocks * n_shards"))
+
+    asking = lookup(visits, blocks, REGION).selectExpr(
+        "width",
+        "query_id",
+        "vector",
+        "pmod(xxhash64(query_id, vector), n_blocks) AS block",
+        "explode(sequence(shiftleft(region, 32), shiftleft(region, 32) + n_shards - 1)) AS shard",
+    )
+    links = _neighborhoods(index.graph.frame, index.degree, seed=0).withColumn("region", F.shiftright("shard", 32))
+    stored = index.nodes.expand(stack([index.nodes.frame, links]), 2 * index.nodes.n_rows)
+    answering = lookup(stored, blocks, REGION).withColumn("block", F.expr("explode(sequence(0L, n_blocks - 1))"))
+    tiles = stack([answering.drop("region", "n_blocks", "n_shards"), asking])
+    walk = partial(_search_shard, n_hits, min_recall)
+    hits = map_tiles(tiles, [*SHARD, "block"], walk, HIT_SCHEMA, blocks.totals["n_tiles"])
     return _nearest_members(hits, index.members, k)
 
 
@@ -141,6 +164,19 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where("vec_id IS NOT NULL AND vector IS NOT NULL")
 
 
+def _visits(index: NeighborIndex, queries: DataFrame, n_hits: int, share: float) -> Checkpoint:
+    """``(width, region, query_id, vector)`` for as many regions of each query as hold a ``share`` of its nearest."""
+    asked = index.nodes.derive(_usable(queries).withColumnRenamed("vec_id", "query_id").distinct())
+    sizes = np.zeros(len(index.regions.centres), np.int64)
+    for region in index.shards.frame.where(f"width = {index.regions.width}").collect():
+        sizes[region.region] = region.n_nodes
+    reach = index.regions.needed_reach(index.nodes.frame, asked.frame, sizes, n_hits, share)
+    log.info("a query visits the regions of its nearest %d of %d vectors", reach, sizes.sum())
+    nearest = F.explode(index.regions.nearest(queries.sparkSession, sizes, reach)).alias("region")
+    n_visits = asked.n_rows * (1 + int(np.searchsorted(np.sort(sizes).cumsum(), reach)))
+    return asked.expand(asked.frame.select("width", nearest, "query_id", "vector"), n_visits)
+
+
 def _random_graph(nodes: DataFrame, degree: int) -> DataFrame:
     """Each node draws one neighbour from each of ``degree`` equal stretches of the nodes that follow it."""
     stretch = "((count - 1) DIV degree)"
@@ -234,10 +270,10 @@ def _best_offers(
 
 def _search_shard(n_hits: int, min_recall: float, tile: pa.RecordBatch) -> Columns:
     """Walk one shard for a block of queries, and score the nodes at which each walk ends exactly."""
-    nodes, neighbors, followers = _unpack_shard(tile)
     queries = tile.filter(tile["query_id"].is_valid()).sort_by("vector")
-    if not len(queries):
+    if len(queries) in (0, len(tile)):
         return dict.fromkeys(["query_id", "digest", "first_id", "score"], [])
+    nodes, neighbors, followers = _unpack_shard(tile)
     vectors, first_ids = unpack_vectors(nodes), nodes["first_id"].to_numpy()
     leaps = 1 + np.arange(N_LEAPS) ** 2 * len(nodes) // (N_LEAPS**2 + 1)
     links = np.hstack([neighbors, followers, (np.arange(len(nodes))[:, None] + leaps) % len(nodes)])

@@ -31,6 +31,12 @@ def unpack_vectors(rows: pa.RecordBatch) -> np.ndarray:
     return matrix
 
 
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    # Scaling by a power of two is exact, and keeps the squares from overflowing.
+    scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def narrowed(values: np.ndarray) -> np.ndarray:
     """The same numbers in single precision, if they all fit it exactly."""
     with np.errstate(over="ignore"):

@@ -44,6 +44,18 @@ def test_recall_among_uneven_lengths_and_crowds_of_copies(table):
     assert recall(found, nearest_by_definition(rows, rows[::150], 20)) > 0.95
 
 
+def test_a_query_among_clusters_visits_few_of_many_shards(table, monkeypatch):
+    visits, route = [], neighbors._visits
+    monkeypatch.setattr(neighbors, "_visits", lambda *given: visits.append(route(*given)) or visits[-1])
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(200, 32))[rng.integers(0, 200, 16_000)] + 0.2 * rng.normal(size=(16_000, 32))
+    rows = list(enumerate(vectors.tolist()))
+    index = build_index(table(rows, SCHEMA), degree=8, shard_components=64 * 250)
+    found = search_index(index, table(rows[::160], SCHEMA), k=10).collect()
+    assert recall(found, nearest_by_definition(rows, rows[::160], 10)) > 0.9
+    assert len(index.regions.centres) == 64 and visits[0].frame.count() < 8 * len(rows[::160])
+
+
 def test_the_descent_finds_the_true_neighbours_whatever_the_partitioning(table):
     vectors = np.random.default_rng(1).normal(size=(250, 6))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
