@@ -1,16 +1,19 @@
 """A blocked Bloom filter, which spares most rows the shuffle of a join that they would not survive."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coterie.llm.arrays import Ragged
 from coterie.llm.frames import prepare_workers
+from coterie.operators.joins import join_evenly
+from coterie.session import broadcast_bytes
 from coterie.sources.checkpoints import Checkpoint
 
 BITS_PER_KEY = 16
@@ -69,3 +72,10 @@ class BloomFilter:
         words = blocks[(hashes.view(np.uint64) >> 32) % len(blocks)]
         bits = ((hashes & LOW_BITS)[:, None] * np.array(SALTS) >> 26) & 63
         return (words >> bits & 1).all(axis=1)
+
+
+def fetch_rows(rows: DataFrame, wanted: Checkpoint, on: Sequence[str]) -> DataFrame:
+    """Join large ``rows`` to the few that are ``wanted``. If that takes a shuffle, a filter spares most others."""
+    if wanted.n_bytes >= broadcast_bytes(rows.sparkSession):
+        rows = rows.where(BloomFilter.of(wanted, on[0]).may_contain(on[0]))
+    return join_evenly(rows, wanted, on)

@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from coterie.functions.arithmetic import pick, total
 from coterie.llm.arrays import GOLDEN_GAMMA, Ragged, code_points, mix
-from coterie.llm.bloom import BloomFilter
+from coterie.llm.bloom import fetch_rows
 from coterie.llm.frames import (
     ROW,
     Columns,
@@ -93,14 +93,23 @@ def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
 
 
 def uncut_texts(cut: DataFrame, originals: DataFrame) -> DataFrame:
-    """``(doc_id, text)`` for those ``originals`` that are in ``cut`` with fewer lines.
+    """``(doc_id, text)``, saved, for those ``originals`` that are in ``cut`` with fewer lines.
 
-    An original has the id of its cut text, is longer, and holds its opening. Null ids and texts have no original.
+    An original has the id of its cut text, is longer, and holds its opening. Null ids and texts have no original, and
+    of several cut texts with one id only the shortest counts. Few other texts are shuffled.
     """
-    marks = cut.selectExpr("bigint(doc_id) AS doc_id", "octet_length(text) AS n_bytes", "left(text, 16) AS opening")
-    marked = join_evenly(originals.selectExpr("bigint(doc_id) AS doc_id", "text"), checkpoint(marks), ["doc_id"])
-    was_cut = r"octet_length(text) > n_bytes AND contains(text, substring_index(opening, '\n', 1))"
-    return marked.where(was_cut).select("doc_id", "text")
+    cut, originals = (rows.selectExpr("bigint(doc_id) AS doc_id", "text").dropna() for rows in (cut, originals))
+    mark = r"struct(octet_length(text) AS n_bytes, substring_index(left(text, 16), '\n', 1) AS opening) AS mark"
+    shortened = checkpoint(
+        stack([cut.selectExpr("doc_id", mark), originals.selectExpr("doc_id", "octet_length(text) AS n_before")])
+        .groupBy("doc_id")
+        .agg(F.expr("min(mark) AS mark"), F.expr("max(n_before) AS n_before"))
+        .where("mark.n_bytes < n_before")
+        .select("doc_id", "mark.*")
+    )
+    fetched = fetch_rows(originals, shortened, ["doc_id"])
+    found = fetched.where("octet_length(text) > n_bytes AND contains(text, opening)")
+    return checkpoint(found.select("doc_id", "text")).frame
 
 
 def within_edits(line: str, other: str, max_edits: int) -> bool:
@@ -159,7 +168,7 @@ def _suspect_lines(texts: DataFrame, segments: Checkpoint) -> Checkpoint:
     """The first filter: the ``line`` of each that shares a segment with another. No other can have a neighbour."""
     shared = lookup(segments, _repeated(segments.frame.select("segment")), ["segment"], "left_semi")
     wanted = segments.derive(shared.groupBy(*DOCUMENT).agg(F.expr("collect_set(line_no) AS numbers")))
-    fetched = join_evenly(texts.where(BloomFilter.of(wanted, "doc_id").may_contain("doc_id")), wanted, DOCUMENT)
+    fetched = fetch_rows(texts, wanted, DOCUMENT)
 
     def numbered(split: Column) -> Column:
         return F.transform("numbers", lambda number: F.struct(number.alias("line_no"), split[number].alias("spaced")))
