@@ -47,7 +47,7 @@ CROWDED_SHARE = 1 / 8
 
 SKETCH_SCHEMA = "n_shingles BIGINT, digest BINARY, sketch BINARY, bands ARRAY<BIGINT>"
 TILE = ["bucket", "low_block", "high_block"]
-REQUEST_SCHEMA = "bucket BIGINT, low_block BIGINT, high_block BIGINT, doc_id BIGINT, partners ARRAY<BIGINT>"
+REQUEST_SCHEMA = "bucket BIGINT, low_block BIGINT, high_block BIGINT, text_id BIGINT, partners ARRAY<BIGINT>"
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,7 @@ def near_duplicate_groups(
         rows.select(F.col("doc_id").cast("long"), whole_text().alias("text"), F.lit(is_own).alias("is_own"))
         for rows, is_own in ((docs, True), (other_versions, False))
         if rows is not None
-    )
+    ).withColumn("text_id", F.xxhash64("doc_id", "text"))
     texts = versions.drop("is_own")
     summarise = measure_udf(docs.sparkSession, partial(_summarise, search), SKETCH_SCHEMA)
     sketched = with_measures(versions, summarise("text")).drop("text")
@@ -94,8 +94,8 @@ def near_duplicate_groups(
 
     distinct_sets, copy_links = _fold_equal_sets(summaries.subset("doc_id IS NOT NULL AND n_shingles > 0"))
     members = _bucket_members(summaries.expand(distinct_sets, summaries.n_rows), search)
-    involved = save(members.frame.selectExpr("explode(array(doc_id, anchor)) AS doc_id").distinct())
-    sketches = save(join_evenly(distinct_sets.select("doc_id", "n_shingles", "sketch"), involved, ["doc_id"]))
+    involved = save(members.frame.selectExpr("explode(array(text_id, anchor)) AS text_id").distinct())
+    sketches = save(join_evenly(distinct_sets.select("text_id", "n_shingles", "sketch"), involved, ["text_id"]))
 
     anchor_links = _confirmed_links(texts, save(_anchor_requests(members, sketches, search)), search)
     placed = save(_with_component(members.frame, anchor_links))
@@ -156,30 +156,29 @@ def _fold_equal_sets(summaries: Checkpoint) -> tuple[DataFrame, DataFrame]:
 
 
 def _bucket_members(summaries: Checkpoint, search: _Search) -> Checkpoint:
-    """``(bucket, band, doc_id, load, anchor, bucket_load)`` for all the members of a bucket but its anchor."""
-    entries = summaries.frame.selectExpr("doc_id", f"{DOCUMENT_LOAD} AS load", "posexplode(bands) AS (band, bucket)")
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.expr("min(doc_id) AS anchor"), F.expr("sum(load) AS bucket_load"), F.expr("max(doc_id) AS last_id"))
-        .where("anchor < last_id")
+    """``(bucket, band, doc_id, text_id, load, anchor, bucket_load)`` for all the texts in a bucket but its anchor."""
+    entries = summaries.frame.selectExpr(
+        "doc_id", "text_id", f"{DOCUMENT_LOAD} AS load", "posexplode(bands) AS (band, bucket)"
     )
+    totals = "min_by(text_id, doc_id) AS anchor", "sum(load) AS bucket_load", "min(doc_id) < max(doc_id) AS is_shared"
+    shared = entries.groupBy("bucket").agg(*map(F.expr, totals)).where("is_shared")
     n_entries = summaries.n_rows * (hyperminhash.N_BUCKETS // search.band_width)
-    members = lookup(summaries.expand(entries, n_entries), shared.drop("last_id"), ["bucket"])
-    return summaries.derive(members.where("doc_id <> anchor"))
+    members = lookup(summaries.expand(entries, n_entries), shared.drop("is_shared"), ["bucket"])
+    return summaries.derive(members.where("text_id <> anchor"))
 
 
-def _with_component(rows: DataFrame, links: Checkpoint, name: str = "component_id") -> DataFrame:
+def _with_component(rows: DataFrame, links: Checkpoint, key: str = "doc_id", name: str = "component_id") -> DataFrame:
     if not links.n_rows:
-        return rows.withColumn(name, F.col("doc_id"))
-    components = connected_components(Graph.of(links)).selectExpr("vertex_id AS doc_id", f"component_id AS {name}")
-    joined = join_evenly(rows, links.derive(components), ["doc_id"], "left")
-    return joined.withColumn(name, F.coalesce(name, "doc_id"))
+        return rows.withColumn(name, F.col(key))
+    components = connected_components(Graph.of(links)).selectExpr(f"vertex_id AS {key}", f"component_id AS {name}")
+    joined = join_evenly(rows, links.derive(components), [key], "left")
+    return joined.withColumn(name, F.coalesce(name, key))
 
 
 def _anchor_requests(members: Checkpoint, sketches: Checkpoint, search: _Search) -> DataFrame:
-    """Ask for each document to be compared with the anchors that it resembles.
+    """Ask for each text to be compared with the anchors that it resembles.
 
-    A document goes to one tile only, beside others with the same first anchor, and its anchors come to it.
+    A text goes to one tile only, beside others with the same first anchor, and its anchors come to it.
     """
 
     def compare(own, own_sizes, anchors, anchor_sizes):
@@ -188,17 +187,17 @@ def _anchor_requests(members: Checkpoint, sketches: Checkpoint, search: _Search)
         return {"close": close}
 
     estimate = measure_udf(members.frame.sparkSession, compare, "close BOOLEAN")
-    pairs = members.frame.groupBy("doc_id", "anchor").agg(F.expr("max(bucket_load) AS bucket_load"))
-    anchors = sketches.select("doc_id AS anchor", "sketch AS anchor_sketch", "n_shingles AS anchor_size")
+    pairs = members.frame.groupBy("text_id", "anchor").agg(F.expr("max(bucket_load) AS bucket_load"))
+    anchors = sketches.select("text_id AS anchor", "sketch AS anchor_sketch", "n_shingles AS anchor_size")
     n_blocks = f"shiftleft(1L, int(greatest(0, ceil(log2(bucket_load / {search.block_load})))))"
     return (
-        join_evenly(lookup(members.expand(pairs, members.n_rows), anchors, ["anchor"]), sketches, ["doc_id"])
+        join_evenly(lookup(members.expand(pairs, members.n_rows), anchors, ["anchor"]), sketches, ["text_id"])
         .where(estimate("sketch", "n_shingles", "anchor_sketch", "anchor_size")["close"])
-        .groupBy("doc_id")
+        .groupBy("text_id")
         .agg(F.expr("collect_set(anchor) AS anchors"), F.expr("max(bucket_load) AS bucket_load"))
-        .selectExpr("*", "array_min(anchors) AS bucket", f"pmod(xxhash64(doc_id), {n_blocks}) AS high_block")
-        .selectExpr("*", "0L AS low_block", "explode(array_append(anchors, doc_id)) AS needed")
-        .selectExpr(*TILE, "needed AS doc_id", "IF(needed = doc_id, anchors, array()) AS partners")
+        .selectExpr("*", "array_min(anchors) AS bucket", f"pmod(xxhash64(text_id), {n_blocks}) AS high_block")
+        .selectExpr("*", "0L AS low_block", "explode(array_append(anchors, text_id)) AS needed")
+        .selectExpr(*TILE, "needed AS text_id", "IF(needed = text_id, anchors, array()) AS partners")
         .distinct()
     )
 
@@ -225,7 +224,7 @@ def _unsettled_buckets(members: Checkpoint, search: _Search) -> Checkpoint:
 def _open_members(members: Checkpoint, texts: DataFrame, search: _Search) -> DataFrame:
     """The members of unsettled buckets. Those of crowded ones come with their ``rare`` shingles, or not at all.
 
-    Documents that such shingles connect form a *family*. No link leaves one, so each gets buckets of its own.
+    Texts that such shingles connect form a *family*. No link leaves one, so each gets buckets of its own.
     """
     unsettled = _unsettled_buckets(members, search)
     placed = lookup(members, unsettled, ["bucket"])
@@ -234,14 +233,14 @@ def _open_members(members: Checkpoint, texts: DataFrame, search: _Search) -> Dat
         return plain
 
     save = members.derive
-    crowd = save(placed.where("crowded").select("doc_id").distinct())
+    crowd = save(placed.where("crowded").select("text_id").distinct())
     telling = telling_shingles(crowd.expand(_fetch(texts, crowd), crowd.n_rows), search.shingle_words, search.threshold)
-    ties = save(telling.frame.where("first_id < doc_id").selectExpr("first_id AS src", "doc_id AS dst").distinct())
-    families = save(_with_component(rare_lists(telling.frame), ties, "family"))
-    related = join_evenly(placed.where("crowded").select(*members.frame.columns), families, ["doc_id"])
+    ties = save(telling.frame.where("first_id < text_id").selectExpr("first_id AS src", "text_id AS dst").distinct())
+    families = save(_with_component(rare_lists(telling.frame), ties, "text_id", "family"))
+    related = join_evenly(placed.where("crowded").select(*members.frame.columns), families, ["text_id"])
     split = save(related.withColumn("bucket", F.xxhash64("bucket", "family")).drop("family", "rare"))
     still_open = lookup(split, _unsettled_buckets(split, search), ["bucket"])
-    return stack([plain, join_evenly(still_open, families.select("doc_id", "rare"), ["doc_id"])])
+    return stack([plain, join_evenly(still_open, families.select("text_id", "rare"), ["text_id"])])
 
 
 def _tile_requests(members: DataFrame, sketches: Checkpoint, search: _Search) -> DataFrame:
@@ -249,23 +248,23 @@ def _tile_requests(members: DataFrame, sketches: Checkpoint, search: _Search) ->
 
     The blocks of a bucket's largest component are numbered last. They meet all the other blocks but not each other.
     """
-    is_main, draw = "component_id = main_id", "xxhash64(doc_id)"
+    is_main, draw = "component_id = main_id", "xxhash64(text_id)"
     tiles = (
-        join_evenly(members, sketches, ["doc_id"])
+        join_evenly(members, sketches, ["text_id"])
         .selectExpr(
             "*",
             f"IF({is_main}, n_other + pmod({draw}, n_main), pmod({draw}, n_other)) AS block",
             f"explode(sequence(0L, IF({is_main}, n_other, n_other + n_main) - 1)) AS met",
         )
         .selectExpr("*", "least(block, met) AS low_block", "greatest(block, met) AS high_block")
-        .select(*TILE, "band", "block", "doc_id", "component_id", "n_shingles", "sketch", "rare")
+        .select(*TILE, "band", "block", "text_id", "component_id", "n_shingles", "sketch", "rare")
     )
     return map_tiles(tiles, TILE, partial(_estimate_tile, search), REQUEST_SCHEMA)
 
 
 def _estimate_tile(search: _Search, tile: pa.RecordBatch) -> Columns:
     """The members of a tile that resemble one in another component. A pair belongs to the first band it shares."""
-    ids, blocks, components = (tile[name].to_numpy() for name in ("doc_id", "block", "component_id"))
+    ids, blocks, components = (tile[name].to_numpy() for name in ("text_id", "block", "component_id"))
     band, low_block, high_block = (tile[name][0].as_py() for name in ("band", "low_block", "high_block"))
     registers, sizes = hyperminhash.unpack(tile["sketch"]), tile["n_shingles"].to_numpy()
     earlier_bands = hyperminhash.band_keys(registers, search.band_width)[:, :band]
@@ -284,25 +283,26 @@ def _estimate_tile(search: _Search, tile: pa.RecordBatch) -> Columns:
             partners[row], needed[close] = ids[close], True
             needed[row] |= len(close) > 0
     rows = np.flatnonzero(needed)
-    return {name: tile[name].take(rows) for name in (*TILE, "doc_id")} | {"partners": [partners[row] for row in rows]}
+    return {name: tile[name].take(rows) for name in (*TILE, "text_id")} | {"partners": [partners[row] for row in rows]}
 
 
 def _fetch(texts: DataFrame, wanted: Checkpoint) -> DataFrame:
-    """Add each distinct ``text`` of its document to the rows of ``wanted``. Few other texts are shuffled."""
-    likely = texts.where(BloomFilter.of(wanted, "doc_id").may_contain("doc_id"))
-    return join_evenly(likely.distinct(), wanted, ["doc_id"])
+    """Add its ``doc_id`` and ``text`` to each row of ``wanted``. Few other texts are shuffled."""
+    likely = texts.where(BloomFilter.of(wanted, "text_id").may_contain("text_id"))
+    return join_evenly(likely.distinct(), wanted, ["text_id"])
 
 
 def _confirmed_links(texts: DataFrame, wanted: Checkpoint, search: _Search) -> Checkpoint:
     """Send each requested text to its tile once, however many partners it has there, and compare the full sets."""
     if not wanted.n_rows:
-        return wanted.select("doc_id AS src", "doc_id AS dst")
-    return wanted.derive(map_tiles(_fetch(texts, wanted), TILE, partial(_confirm_tile, search), EDGE_SCHEMA))
+        return wanted.select("text_id AS src", "text_id AS dst")
+    links = map_tiles(_fetch(texts, wanted), TILE, partial(_confirm_tile, search), EDGE_SCHEMA)
+    return wanted.derive(links.where("src <> dst"))
 
 
 def _confirm_tile(search: _Search, tile: pa.RecordBatch) -> Columns:
     """A spanning forest of the links in a tile. Pairs that it already connects are not compared."""
-    ids, sets = tile["doc_id"].to_numpy(), hyperminhash.shingle_sets(tile["text"], search.shingle_words)
+    ids, sets = tile["text_id"].to_numpy(), hyperminhash.shingle_sets(tile["text"], search.shingle_words)
     codes, distinct = pd.factorize(sets.values)
     sets, sizes = Ragged(codes, sets.offsets), sets.sizes
     numerator, denominator = Fraction(search.threshold).limit_denominator().as_integer_ratio()
@@ -321,4 +321,4 @@ def _confirm_tile(search: _Search, tile: pa.RecordBatch) -> Columns:
             src.append(trees[row])
             dst.append(tree)
             trees[trees == trees[row]] = tree
-    return {"src": ids[src], "dst": ids[dst]}
+    return {"src": tile["doc_id"].to_numpy()[src], "dst": tile["doc_id"].to_numpy()[dst]}

@@ -1,6 +1,6 @@
 """An exact filter for similar sets that their common parts cannot fool (Xiao, Wang, Lin and Yu 2008).
 
-Put the shingles of every document in one order, the rarest first. Two sets with a large overlap cannot go far in that
+Put the shingles of every text in one order, the rarest first. Two sets with a large overlap cannot go far in that
 order without one in common: it comes within the *prefix* of the larger and within the still shorter *lead* of the
 smaller. Pages of one template resemble each other by its shingles, which come last, and so they fail this test unless
 their own text agrees as well.
@@ -25,15 +25,14 @@ from coterie.sources.checkpoints import Checkpoint
 
 
 def telling_shingles(texts: Checkpoint, shingle_words: int, threshold: float) -> Checkpoint:
-    """``(doc_id, shingle, leads, first_id)`` for the shingles in a prefix that could be the first of a similar pair.
+    """``(text_id, shingle, leads, first_id)`` for the shingles in a prefix that could be the first of a similar pair.
 
-    Such a shingle is in the lead of one document and in the prefix of another; ``first_id`` is the smallest with it.
-    A document of ``(doc_id, text)`` that gets no row has no other within the ``threshold``.
+    Such a shingle is in the lead of one text and in the prefix of another; ``first_id`` is the smallest with it.
+    A row of ``(text_id, text)`` that gets no row has no other within the ``threshold``.
     """
-    listed = map_texts(texts.frame, partial(_list_shingles, shingle_words), "doc_id BIGINT, shingles ARRAY<BIGINT>")
-    numbered = listed.withColumn("text_no", F.monotonically_increasing_id())
-    sets = texts.derive(numbered, n_shingles=total("size(shingles)"))
-    uses = sets.frame.selectExpr("doc_id", "text_no", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+    listed = map_texts(texts.frame, partial(_list_shingles, shingle_words), "text_id BIGINT, shingles ARRAY<BIGINT>")
+    sets = texts.derive(listed, n_shingles=total("size(shingles)"))
+    uses = sets.frame.selectExpr("text_id", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
     repeated = uses.groupBy("shingle").agg(F.expr("count(1) AS n_texts")).where("n_texts > 1")
 
     share, whole = Fraction(threshold).limit_denominator().as_integer_ratio()
@@ -44,27 +43,27 @@ def telling_shingles(texts: Checkpoint, shingle_words: int, threshold: float) ->
     )
     prefixes = sets.derive(
         lookup(sets.expand(uses, sets.totals["n_shingles"]), repeated, ["shingle"])
-        .groupBy("doc_id", "text_no", "size")
+        .groupBy("text_id", "size")
         .agg(F.expr("sort_array(collect_list(struct(n_texts, shingle))).shingle AS ordered"))
-        .selectExpr("doc_id", f"{n_in_lead} AS n_leading", f"slice(ordered, 1, greatest({n_in_prefix}, 0)) AS prefix")
-        .selectExpr("doc_id", "n_leading", "posexplode(prefix) AS (position, shingle)")
-        .selectExpr("doc_id", "shingle", "position < n_leading AS leads")
+        .selectExpr("text_id", f"{n_in_lead} AS n_leading", f"slice(ordered, 1, greatest({n_in_prefix}, 0)) AS prefix")
+        .selectExpr("text_id", "n_leading", "posexplode(prefix) AS (position, shingle)")
+        .selectExpr("text_id", "shingle", "position < n_leading AS leads")
     )
     telling = (
         prefixes.frame.groupBy("shingle")
-        .agg(F.expr("min(doc_id) AS first_id"), F.expr("bool_or(leads) AND min(doc_id) < max(doc_id) AS tells"))
+        .agg(F.expr("min(text_id) AS first_id"), F.expr("bool_or(leads) AND min(text_id) < max(text_id) AS tells"))
         .where("tells")
     )
     return prefixes.derive(lookup(prefixes, telling.drop("tells"), ["shingle"]))
 
 
 def rare_lists(telling: DataFrame) -> DataFrame:
-    """``(doc_id, rare)`` from :func:`telling_shingles`: 31 bits of each shingle, and one for whether it leads."""
-    return telling.groupBy("doc_id").agg(F.expr("collect_set(hash(shingle) & -2 | int(leads)) AS rare"))
+    """``(text_id, rare)`` from :func:`telling_shingles`: 31 bits of each shingle, and one for whether it leads."""
+    return telling.groupBy("text_id").agg(F.expr("collect_set(hash(shingle) & -2 | int(leads)) AS rare"))
 
 
 class RareLists(NamedTuple):
-    """The :func:`rare_lists` of the documents in one tile."""
+    """The :func:`rare_lists` of the texts in one tile."""
 
     codes: Ragged
     leads: np.ndarray
@@ -86,4 +85,4 @@ class RareLists(NamedTuple):
 
 def _list_shingles(shingle_words: int, texts: pa.RecordBatch) -> Columns:
     sets = shingle_sets(texts["text"], shingle_words)
-    return {"doc_id": texts["doc_id"], "shingles": Ragged(sets.values.view(np.int64), sets.offsets).to_lists()}
+    return {"text_id": texts["text_id"], "shingles": Ragged(sets.values.view(np.int64), sets.offsets).to_lists()}
