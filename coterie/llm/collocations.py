@@ -6,7 +6,7 @@ a frequent phrase of that length starts. Each length takes three steps:
 
 1. Merge-join the relation of the length before with itself, on adjacent places.
 2. Group these candidates by phrase and count them over the whole corpus.
-3. Semi-join the candidates with the frequent groups, and save the result for the next length.
+3. Semi-join the candidates with the frequent groups, which gives the relation for the next length.
 
 Relations are saved in *runs*, each from a few megabytes of text in one language. A piece never leaves its run, so
 step 1 needs no shuffle. Steps 2 and 3 share one: a run sends each of its phrases to a *shard* once, however common it
@@ -44,7 +44,7 @@ SHARD_WORDS = 4_000_000
 PART = ["lang", "part"]
 RUN_SCHEMA = "lang STRING, n_words BIGINT, vocabulary BINARY, codes BINARY, relation BINARY"
 TALLY_SCHEMA = "lang STRING, shard BIGINT, run_id BIGINT, phrases BINARY, counts BINARY"
-GROUP_SCHEMA = """lang STRING, shard BIGINT, phrases ARRAY<STRING>, totals ARRAY<BIGINT>,
+GROUP_SCHEMA = """lang STRING, shard BIGINT, phrases STRING, totals ARRAY<BIGINT>,
     run_ids ARRAY<BIGINT>, verdicts ARRAY<BINARY>"""
 
 
@@ -81,13 +81,15 @@ def frequent_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -
 
     counted = []
     for length in range(1, max_words + 1):
+        if counted:
+            kept = _semi_join(runs, shards, counted[-1], length - 1)
+            # The last relation is read only once, so it is not worth saving.
+            runs = checkpoint(kept) if length < max_words else runs.expand(kept, runs.n_rows)
         tallies = map_batches(lookup(runs, shards, ["lang"]), partial(_tally_candidates, length), TALLY_SCHEMA)
         keyed = tallies.withColumn("tile", F.xxhash64("lang", "shard"))
         counted.append(checkpoint(map_tiles(keyed, ["tile"], partial(_count_shard, min_count), GROUP_SCHEMA)).frame)
-        if length < max_words:
-            runs = _semi_join(runs, shards, counted[-1], length)
     sized = lookup(stack(counted), sizes, ["lang"])
-    return sized.selectExpr("lang", "inline(arrays_zip(phrases, totals)) AS (phrase, a)", "n")
+    return sized.selectExpr("lang", r"inline(arrays_zip(split(phrases, '\n'), totals)) AS (phrase, a)", "n")
 
 
 def rank_collocations(phrases: DataFrame, absorb_percent: int = 50, per_language: int = 2000) -> DataFrame:
@@ -224,7 +226,7 @@ def _placed_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
 
 def _tally_candidates(length: int, runs: pa.RecordBatch) -> Iterator[Columns]:
     """For each run and shard, the distinct candidates and their counts."""
-    compress = ZstdCompressor(1).compress
+    compress = ZstdCompressor().compress
     for row in runs.to_pylist():
         run = _Run.unpack(row)
         groups = _Groups.of(run, run.candidates(length), length, row["n_shards"])
@@ -251,14 +253,14 @@ def _count_shard(min_count: int, tallies: pa.RecordBatch) -> Columns:
     by_run = np.split(is_frequent[groups.indices], phrases.offsets.to_numpy()[1:-1])
     return {
         **{name: tallies[name][:1] for name in ("lang", "shard")},
-        "phrases": [groups.dictionary.filter(is_frequent).to_pylist()],
+        "phrases": ["\n".join(groups.dictionary.filter(is_frequent).to_pylist()) or None],
         "totals": [totals[is_frequent]],
         "run_ids": [tallies["run_id"].to_numpy()],
         "verdicts": [[np.packbits(flags).tobytes() for flags in by_run]],
     }
 
 
-def _semi_join(runs: Checkpoint, shards: Checkpoint, counted: DataFrame, length: int) -> Checkpoint:
+def _semi_join(runs: Checkpoint, shards: Checkpoint, counted: DataFrame, length: int) -> DataFrame:
     """The runs with the occurrence relation of one more length."""
     verdicts = (
         counted.selectExpr("shard", "inline(arrays_zip(run_ids, verdicts)) AS (run_id, bits)")
@@ -266,7 +268,7 @@ def _semi_join(runs: Checkpoint, shards: Checkpoint, counted: DataFrame, length:
         .agg(F.expr("sort_array(collect_list(struct(shard, bits))).bits AS verdicts"))
     )
     judged = join_evenly(lookup(runs, shards, ["lang"]), runs.derive(verdicts), ["run_id"])
-    return checkpoint(map_batches(judged, partial(_keep_frequent, length), f"{RUN_SCHEMA}, run_id BIGINT"))
+    return map_batches(judged, partial(_keep_frequent, length), f"{RUN_SCHEMA}, run_id BIGINT")
 
 
 def _keep_frequent(length: int, runs: pa.RecordBatch) -> Iterator[Columns]:

@@ -14,7 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coterie.llm.arrays import slices
+from coterie.operators.joins import lookup
 from coterie.session import shuffle_partitions
+from coterie.sources.checkpoints import checkpoint
 
 type Columns = dict[str, np.ndarray | pa.Array | list]
 
@@ -29,9 +31,6 @@ ROW = "row"
 # Spark by itself applies a limit of up to this many rows of a group before a shuffle.
 LARGEST_EARLY_LIMIT = 1000
 
-# A task that picks more rows of a group merges this many shortlists.
-SHORTLISTS_PER_TASK = 8
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Give the settings that bound the memory of Python workers a default, where the session has none of its own.
@@ -172,14 +171,10 @@ def collect_few(frame: DataFrame, limit: int, what: str) -> list[Row]:
 def first_of_each(rows: DataFrame, group: str, order: str, n_first: int) -> DataFrame:
     """The first rows for each value of the column ``group``, none null, in a total ``order`` and with their ``rank``.
 
-    Each task passes on only its own first rows. If those are many, they are merged in a tree of shortlists, so that no
-    task sorts more than a few of them.
+    Each task passes on only its own first rows. If those are many, the whole cluster sorts them. Each range then
+    numbers its own rows, and only their counts are brought together.
     """
 
-    def ranked(frame: DataFrame, keys: str) -> DataFrame:
-        rank = f"row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS rank"
-        return frame.selectExpr("*", rank).where(f"rank <= {int(n_first)}")
-
     def heads(batches):
         current, n_seen = None, 0
         for batch in batches:
@@ -189,14 +184,23 @@ def first_of_each(rows: DataFrame, group: str, order: str, n_first: int) -> Data
                     yield batch[start : min(end, start + n_first - n_seen)]
                 current, n_seen = value, n_seen + end - start
 
-    if n_first > LARGEST_EARLY_LIMIT:
-        spark = rows.sparkSession
-        prepare_workers(spark)
-        rows = spark.sql(f"SELECT * FROM {{rows}} SORT BY {group}, {order}", rows=rows).mapInArrow(heads, rows.schema)
-        n_shortlists = shuffle_partitions(spark)
-        while (n_shortlists := n_shortlists // SHORTLISTS_PER_TASK) > 1:
-            rows = ranked(rows, f"{group}, pmod(xxhash64({', '.join(rows.columns)}), {n_shortlists})").drop("rank")
-    return ranked(rows, group)
+    if n_first <= LARGEST_EARLY_LIMIT:
+        ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS rank")
+        return ranked.where(f"rank <= {int(n_first)}")
+
+    spark = rows.sparkSession
+    prepare_workers(spark)
+    shortlists = spark.sql(f"SELECT * FROM {{rows}} SORT BY {group}, {order}", rows=rows).mapInArrow(heads, rows.schema)
+    merged = spark.sql(f"SELECT * FROM {{rows}} ORDER BY {group}, {order}", rows=checkpoint(shortlists).frame)
+    places = "spark_partition_id() AS range_no", "monotonically_increasing_id() AS place"
+    ranges = checkpoint(merged.selectExpr("*", *places))
+    shifts = (
+        ranges.frame.groupBy(group, "range_no")
+        .agg(F.expr("count(1) AS n_rows"), F.expr("max(place) AS last"))
+        .selectExpr(group, "range_no", f"sum(n_rows) OVER (PARTITION BY {group} ORDER BY range_no) - last AS shift")
+    )
+    ranked = lookup(ranges, shifts, [group, "range_no"]).selectExpr(*rows.columns, "place + shift AS rank")
+    return ranked.where(f"rank <= {int(n_first)}")
 
 
 def _runs(values: pa.Array) -> Iterator[tuple[object, int, int]]:

@@ -63,6 +63,15 @@ def test_scores_are_exact_beyond_64_bits(spark):
     assert rank_collocations(phrases).collect() == [("en", 1, "x y", a, left, right, 2**62, 999_999)]
 
 
+def test_long_rankings_are_merged_across_tasks_with_their_ties(spark):
+    pairs = [(lang, f"x {n:04}", 10 + n % 3, 0) for lang in "ab" for n in range(5000)]
+    parts = [(lang, phrase[2:], 100, 0) for lang, phrase, *_ in pairs] + [(lang, "x", 100, 0) for lang in "ab"]
+    phrases = report_table(spark, pairs + parts, "lang STRING, phrase STRING, a BIGINT, n BIGINT").repartition(3)
+    best = sorted(pairs[:5000], key=lambda row: (-row[2], row[1]))[:1200]
+    found = rank_collocations(phrases, per_language=1200).select("lang", "rank", "phrase")
+    assert bag(found) == bag((lang, rank, row[1]) for lang in "ab" for rank, row in enumerate(best, 1))
+
+
 def test_an_empty_table(table):
     assert find_collocations(table([])).collect() == []
     with pytest.raises(ValueError):
