@@ -31,7 +31,7 @@ from coterie.llm.frames import ROW, Columns, map_tiles, measure_udf, unwrapped,
 from coterie.llm.rare_shingles import RareLists, rare_lists, telling_shingles
 from coterie.operators.components import connected_components
 from coterie.operators.graph import Graph
-from coterie.operators.joins import join_evenly, lookup, stack
+from coterie.operators.joins import join_evenly, lookup, stack, with_group_totals
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 from coterie.sources.tables import EDGE_SCHEMA
 
@@ -45,6 +45,9 @@ DOCUMENT_LOAD = "greatest(n_shingles, 2000)"
 # A bucket is crowded if the members outside its largest component fill more than this share of a block.
 CROWDED_SHARE = 1 / 8
 
+# The band of a bucket that stands in for all the bands of its members.
+ANY_BAND = -1
+
 SKETCH_SCHEMA = "n_shingles BIGINT, digest BINARY, sketch BINARY, bands ARRAY<BIGINT>"
 TILE = ["bucket", "low_block", "high_block"]
 REQUEST_SCHEMA = "bucket BIGINT, low_block BIGINT, high_block BIGINT, text_id BIGINT, partners ARRAY<BIGINT>"
@@ -99,8 +102,8 @@ def near_duplicate_groups(
 
     anchor_links = _confirmed_links(texts, save(_anchor_requests(members, sketches, search)), search)
     placed = save(_with_component(members.frame, anchor_links))
-    open_members = _open_members(placed, texts, search)
-    other_links = _confirmed_links(texts, save(_tile_requests(open_members, sketches, search)), search)
+    open_members = _open_members(placed, sketches, texts, search)
+    other_links = _confirmed_links(texts, save(_tile_requests(open_members, search)), search)
 
     links = save(stack([copy_links, anchor_links.frame, other_links.frame]))
     groups = _with_component(summaries.frame.where("is_own").select("doc_id", "n_shingles"), links)
@@ -202,56 +205,72 @@ def _anchor_requests(members: Checkpoint, sketches: Checkpoint, search: _Search)
     )
 
 
-def _unsettled_buckets(members: Checkpoint, search: _Search) -> Checkpoint:
-    """The buckets with several components: the largest, and how many blocks it and all the others fill."""
+def _unsettled_buckets(members: Checkpoint, search: _Search, *carry: str) -> Checkpoint:
+    """The buckets with several components: the largest, the blocks that it and the others fill, and their ``work``."""
     return members.derive(
-        members.frame.groupBy("bucket", "component_id")
+        members.frame.groupBy("bucket", *carry, "component_id")
         .agg(F.expr("sum(load) AS load"))
-        .groupBy("bucket")
+        .groupBy("bucket", *carry)
         .agg(F.expr("max(struct(load, component_id)) AS main"), F.expr("sum(load) AS load"))
         .where("load > main.load")
         .selectExpr(
             "bucket",
+            *carry,
             "main.component_id AS main_id",
             f"ceil(main.load / {search.block_load}) AS n_main",
             f"ceil((load - main.load) / {search.block_load}) AS n_other",
+            "double(load) * (load - main.load) AS work",
             f"load - main.load > {search.block_load * CROWDED_SHARE}D AS crowded",
         ),
         n_crowded="count_if(crowded)",
     )
 
 
-def _open_members(members: Checkpoint, texts: DataFrame, search: _Search) -> DataFrame:
-    """The members of unsettled buckets. Those of crowded ones come with their ``rare`` shingles, or not at all.
+def _open_members(members: Checkpoint, sketches: Checkpoint, texts: DataFrame, search: _Search) -> DataFrame:
+    """The members of unsettled buckets with their sketches. Those of crowded ones need ``rare`` shingles to go on.
 
-    Texts that such shingles connect form a *family*. No link leaves one, so each gets buckets of its own.
+    Texts that such shingles connect form a *family*, and no link leaves one.
     """
     unsettled = _unsettled_buckets(members, search)
     placed = lookup(members, unsettled, ["bucket"])
-    plain = placed.where("NOT crowded").withColumn("rare", F.lit(None).cast("array<int>"))
+    plain = join_evenly(placed.where("NOT crowded"), sketches, ["text_id"])
     if not unsettled.totals["n_crowded"]:
-        return plain
+        return plain.withColumn("rare", F.lit(None).cast("array<int>"))
+
+    save, crowded = members.derive, placed.where("crowded")
+    crowd = save(crowded.select("text_id", "load", "component_id").distinct())
+    fetched = crowd.expand(_fetch(texts, crowd), crowd.n_rows)
+    telling = telling_shingles(fetched, search.shingle_words, search.threshold).frame
+    ties = save(telling.where("first_id < text_id").selectExpr("first_id AS src", "text_id AS dst").distinct())
+    related = join_evenly(join_evenly(rare_lists(telling), crowd, ["text_id"]), sketches, ["text_id"])
+    families = save(_with_component(related, ties, "text_id", "family"))
+    return stack([plain, _family_members(crowded.select("bucket", "band", "text_id"), families, search)])
 
-    save = members.derive
-    crowd = save(placed.where("crowded").select("text_id").distinct())
-    telling = telling_shingles(crowd.expand(_fetch(texts, crowd), crowd.n_rows), search.shingle_words, search.threshold)
-    ties = save(telling.frame.where("first_id < text_id").selectExpr("first_id AS src", "text_id AS dst").distinct())
-    families = save(_with_component(rare_lists(telling.frame), ties, "text_id", "family"))
-    related = join_evenly(placed.where("crowded").select(*members.frame.columns), families, ["text_id"])
-    split = save(related.withColumn("bucket", F.xxhash64("bucket", "family")).drop("family", "rare"))
-    still_open = lookup(split, _unsettled_buckets(split, search), ["bucket"])
-    return stack([plain, join_evenly(still_open, families.select("text_id", "rare"), ["text_id"])])
 
+def _family_members(entries: DataFrame, families: Checkpoint, search: _Search) -> DataFrame:
+    """The members of the buckets that are still unsettled once each family has its own.
 
-def _tile_requests(members: DataFrame, sketches: Checkpoint, search: _Search) -> DataFrame:
+    A group of near copies meets again in nearly every band. Where it is less work, a family is a single bucket instead.
+    """
+    placed = families.select("text_id", "family", "load", "component_id")
+    whole = placed.frame.selectExpr("*", "0L AS bucket", f"{ANY_BAND} AS band")
+    either = stack([join_evenly(entries, placed, ["text_id"]), whole])
+    members = families.derive(either.withColumn("bucket", F.xxhash64("bucket", "family")))
+    work = {"at_once": f"sum(IF(band = {ANY_BAND}, work, 0))", "by_band": f"sum(IF(band = {ANY_BAND}, 0, work))"}
+    priced = with_group_totals(_unsettled_buckets(members, search, "family", "band"), ["family"], **work)
+    cheaper = priced.where(f"(band = {ANY_BAND}) = (at_once <= by_band)").drop("family", "band")
+    details = families.select("text_id", "n_shingles", "sketch", "rare")
+    return join_evenly(lookup(members, cheaper, ["bucket"]), details, ["text_id"])
+
+
+def _tile_requests(members: DataFrame, search: _Search) -> DataFrame:
     """Ask for the comparisons that are still open, between members of a bucket in different components.
 
     The blocks of a bucket's largest component are numbered last. They meet all the other blocks but not each other.
     """
     is_main, draw = "component_id = main_id", "xxhash64(text_id)"
     tiles = (
-        join_evenly(members, sketches, ["text_id"])
-        .selectExpr(
+        members.selectExpr(
             "*",
             f"IF({is_main}, n_other + pmod({draw}, n_main), pmod({draw}, n_other)) AS block",
             f"explode(sequence(0L, IF({is_main}, n_other, n_other + n_main) - 1)) AS met",
@@ -267,14 +286,15 @@ def _estimate_tile(search: _Search, tile: pa.RecordBatch) -> Columns:
     ids, blocks, components = (tile[name].to_numpy() for name in ("text_id", "block", "component_id"))
     band, low_block, high_block = (tile[name][0].as_py() for name in ("band", "low_block", "high_block"))
     registers, sizes = hyperminhash.unpack(tile["sketch"]), tile["n_shingles"].to_numpy()
-    earlier_bands = hyperminhash.band_keys(registers, search.band_width)[:, :band]
+    bands = hyperminhash.band_keys(registers, search.band_width)
     rare = None if tile["rare"].null_count else RareLists.of(tile["rare"])
 
     partners, needed = [ids[:0]] * len(ids), np.zeros(len(ids), bool)
     for row in np.flatnonzero(blocks == low_block):
         across = ids > ids[row] if low_block == high_block else blocks == high_block
         others = np.flatnonzero(across & (components != components[row]))
-        others = others[(earlier_bands[others] != earlier_bands[row]).all(axis=1)]
+        agreeing = bands[others] == bands[row]
+        others = others[agreeing.any(axis=1) if band == ANY_BAND else agreeing.argmax(axis=1) == band]
         if rare and len(others):
             others = others[rare.may_match(row, others)]
         if len(others):

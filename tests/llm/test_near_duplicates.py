@@ -63,6 +63,20 @@ def test_a_large_group_of_near_copies_takes_linear_work(table, monkeypatch):
     assert sum(n_texts_sent) < 2 * len(docs)
 
 
+def test_a_group_with_many_outliers_is_tiled_once_and_not_in_every_band(table, monkeypatch):
+    n_members, tile = [], near_duplicates._tile_requests
+
+    def counted(members, search):
+        n_members.append(members.count())
+        return tile(members, search)
+
+    monkeypatch.setattr(near_duplicates, "_tile_requests", counted)
+    monkeypatch.setattr(near_duplicates, "CROWDED_SHARE", 0)
+    docs = [document(n, edited(prose(2, 300), n, 8 if n % 4 == 3 else 1)) for n in range(200)]
+    assert bag(near_duplicate_groups(table(docs))) == bag(brute.near_duplicate_groups(docs, 5))
+    assert 0 < n_members[0] <= len(docs)
+
+
 def templated_pages(n_pages, vocabulary):
     """Made-up pages that share 300 words and have 60 of their own. Every tenth is followed by a near copy."""
     rng, texts = random.Random(0), []
