@@ -98,7 +98,8 @@ def near_duplicate_groups(
     distinct_sets, copy_links = _fold_equal_sets(summaries.subset("doc_id IS NOT NULL AND n_shingles > 0"))
     members = _bucket_members(summaries.expand(distinct_sets, summaries.n_rows), search)
     involved = save(members.frame.selectExpr("explode(array(text_id, anchor)) AS text_id").distinct())
-    sketches = save(join_evenly(distinct_sets.select("text_id", "n_shingles", "sketch"), involved, ["text_id"]))
+    kept_sketches = distinct_sets.selectExpr("text_id", "doc_id AS owner", "n_shingles", "sketch")
+    sketches = save(join_evenly(kept_sketches, involved, ["text_id"]))
 
     anchor_links = _confirmed_links(texts, save(_anchor_requests(members, sketches, search)), search)
     placed = save(_with_component(members.frame, anchor_links))
@@ -191,14 +192,20 @@ def _anchor_requests(members: Checkpoint, sketches: Checkpoint, search: _Search)
 
     estimate = measure_udf(members.frame.sparkSession, compare, "close BOOLEAN")
     pairs = members.frame.groupBy("text_id", "anchor").agg(F.expr("max(bucket_load) AS bucket_load"))
-    anchors = sketches.select("text_id AS anchor", "sketch AS anchor_sketch", "n_shingles AS anchor_size")
+    anchors = sketches.select(
+        "text_id AS anchor", "owner AS anchor_owner", "sketch AS anchor_sketch", "n_shingles AS anchor_size"
+    )
     n_blocks = f"shiftleft(1L, int(greatest(0, ceil(log2(bucket_load / {search.block_load})))))"
     return (
         join_evenly(lookup(members.expand(pairs, members.n_rows), anchors, ["anchor"]), sketches, ["text_id"])
         .where(estimate("sketch", "n_shingles", "anchor_sketch", "anchor_size")["close"])
         .groupBy("text_id")
-        .agg(F.expr("collect_set(anchor) AS anchors"), F.expr("max(bucket_load) AS bucket_load"))
-        .selectExpr("*", "array_min(anchors) AS bucket", f"pmod(xxhash64(text_id), {n_blocks}) AS high_block")
+        .agg(
+            F.expr("collect_set(anchor) AS anchors"),
+            F.expr("min(struct(anchor_owner, anchor)).anchor AS bucket"),
+            F.expr("max(bucket_load) AS bucket_load"),
+        )
+        .selectExpr("*", f"pmod(xxhash64(text_id), {n_blocks}) AS high_block")
         .selectExpr("*", "0L AS low_block", "explode(array_append(anchors, text_id)) AS needed")
         .selectExpr(*TILE, "needed AS text_id", "IF(needed = text_id, anchors, array()) AS partners")
         .distinct()
