@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from itertools import pairwise
 from math import comb, sqrt
 from typing import NamedTuple
 
@@ -51,8 +50,8 @@ def choose_effort(sample: Graph, share: float = SAMPLE_SHARE, max_sweeps: int =
 
     Sweeps often undo the lead of a lucky trial. Refining only the cheapest and the costliest shows how much of a
     lead lasts, and the others are placed between those two. Luck also evens out over the larger graph. So the trials
-    are the fewest whose expected loss there is within ``tolerance``. The sweeps are those that lowered the cost of
-    either trial by more than that. A sample without edges gives the untuned effort.
+    are the fewest whose expected loss there is within ``tolerance``. Sweeps are cheap to allow, since they stop once
+    one gains nothing; there are as many as helped either trial. A sample without edges gives the untuned effort.
     """
     with sample.cached() as sample:
         if not sample.size.n_vertices:
@@ -62,8 +61,7 @@ def choose_effort(sample: Graph, share: float = SAMPLE_SHARE, max_sweeps: int =
     finals = np.interp(firsts, [run[0] for run in runs], [run[-1] for run in runs])
     outcomes = [expected_outcome(list(zip(firsts, finals, strict=True)), n + 1) for n in range(len(firsts))]
     good_enough = min(outcomes) + tolerance * abs(min(outcomes)) / sqrt(share)
-    sweeps = (n for run in runs for n, (old, new) in enumerate(pairwise(run), 1) if old - new > tolerance * abs(old))
-    return Effort(next(n for n, cost in enumerate(outcomes, 1) if cost <= good_enough), max(sweeps, default=0))
+    return Effort(next(n for n, cost in enumerate(outcomes, 1) if cost <= good_enough), max(map(len, runs)) - 1)
 
 
 def tuned_cluster(graph: Graph, sample_share: float = SAMPLE_SHARE) -> tuple[ClusteringRun, Effort]:
