@@ -3,6 +3,8 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from heapq import nlargest
+from itertools import pairwise
 from typing import Any
 from uuid import uuid4
 
@@ -22,8 +24,12 @@ PARTS_PER_FOLD = 8
 # Parts are sorted by key, and Parquet skips each page of this many rows whose range holds no wanted key.
 PAGE_ROWS = 4096
 
-# The most keys that a scan is told one by one.
-MAX_PUSHED_KEYS = 256
+# A scan is told at most this many ranges of keys. They are joined from at most this many narrower ones.
+MAX_PUSHED_RANGES = 256
+MAX_LISTED_RANGES = 16_384
+
+# A range of keys, both ends included.
+type KeyRange = tuple[int, int]
 
 
 @dataclass(frozen=True)
@@ -76,19 +82,13 @@ class VersionedTable:
     def read_keys(self, wanted: Checkpoint) -> DataFrame:
         """The committed rows whose keys are in ``wanted``. If those are few, no other row is shuffled.
 
-        Only the pages are read that can hold a wanted value of the first key column. Beyond :data:`MAX_PUSHED_KEYS`
-        values, these are all the pages from the smallest to the largest.
+        Only the pages are read that can hold a wanted value of the first key column. Beyond :data:`MAX_PUSHED_RANGES`
+        values, the scan skips the widest gaps between them and reads through the others.
         """
         if not self.head.parts:
             return self.read()
-        key = self.keys[0]
-        leading = wanted.frame.select(key).dropna()
-        values = [value for (value,) in leading.distinct().orderBy(key).take(MAX_PUSHED_KEYS + 1)]
-        if len(values) > MAX_PUSHED_KEYS:
-            nearby = f"{key} >= {values[0]}L AND {key} <= {leading.groupBy().max(key).first()[0]}L"
-        else:
-            nearby = _is_among(key, values)
-        parts = self._scan(self.head.parts).where(nearby)
+        ranges = _close_narrow_gaps(_occupied_ranges(wanted.frame, self.keys[0]))
+        parts = self._scan(self.head.parts).where(_is_within(self.keys[0], ranges))
         versions = join_evenly(parts, wanted.select(*self.keys), self.keys, "left_semi")
         return self._latest(versions).where("NOT deleted").select(*self.columns)
 
@@ -144,13 +144,42 @@ class VersionedTable:
         return rows.groupBy(*self.keys).agg(expr("max_by(struct(*), version) AS latest")).select("latest.*")
 
 
-def _is_among(key: str, values: Sequence[int]) -> str:
-    """A binary search among sorted values. Of an ``IN`` list, Parquet would only use the two extremes."""
-    if len(values) <= 4:
-        return " OR ".join(f"{key} = {value}L" for value in values) or "false"
-    middle = len(values) // 2
-    below, above = _is_among(key, values[:middle]), _is_among(key, values[middle:])
-    return f"{key} < {values[middle]}L AND ({below}) OR {key} >= {values[middle]}L AND ({above})"
+def _occupied_ranges(rows: DataFrame, key: str) -> list[KeyRange]:
+    """At most :data:`MAX_LISTED_RANGES` sorted, disjoint ranges that hold every value of an integer column.
+
+    Each value is a range of its own if they are that few. Otherwise a range has those that agree in their high bits.
+    """
+    values = rows.selectExpr(f"bigint({key}) AS value").dropna()
+
+    def listed(low_bits: int) -> list[KeyRange]:
+        cells = values.groupBy(expr(f"shiftright(value, {low_bits})"))
+        ranges = cells.agg(expr("min(value) AS low"), expr("max(value) AS high")).select("low", "high")
+        return list(map(tuple, ranges.orderBy("low").take(MAX_LISTED_RANGES + 1)))
+
+    if len(ranges := listed(0)) <= MAX_LISTED_RANGES:
+        return ranges
+    widths = range(3, 64, 4)
+    estimates = values.selectExpr(*(f"approx_count_distinct(shiftright(value, {bits}))" for bits in widths)).first()
+    promising = (listed(bits) for bits, n_cells in zip(widths, estimates) if n_cells <= MAX_LISTED_RANGES)
+    return next(ranges for ranges in promising if len(ranges) <= MAX_LISTED_RANGES)
+
+
+def _close_narrow_gaps(ranges: Sequence[KeyRange]) -> Sequence[KeyRange]:
+    """The :data:`MAX_PUSHED_RANGES` ranges of the least total width that cover some sorted, disjoint ones."""
+    if len(ranges) <= MAX_PUSHED_RANGES:
+        return ranges
+    cuts = nlargest(MAX_PUSHED_RANGES - 1, range(1, len(ranges)), key=lambda cut: ranges[cut][0] - ranges[cut - 1][1])
+    return [(ranges[start][0], ranges[end - 1][1]) for start, end in pairwise([0, *sorted(cuts), len(ranges)])]
+
+
+def _is_within(key: str, ranges: Sequence[KeyRange]) -> str:
+    """A binary search among sorted ranges. Of an ``IN`` list, Parquet would only use the two extremes."""
+    if len(ranges) <= 4:
+        tests = (f"{key} = {low}L" if low == high else f"{key} >= {low}L AND {key} <= {high}L" for low, high in ranges)
+        return " OR ".join(tests) or "false"
+    middle = len(ranges) // 2
+    below, above = _is_within(key, ranges[:middle]), _is_within(key, ranges[middle:])
+    return f"{key} < {ranges[middle][0]}L AND ({below}) OR {key} >= {ranges[middle][0]}L AND ({above})"
 
 
 def _flagged(rows: DataFrame) -> DataFrame:

@@ -83,8 +83,15 @@ def test_reading_a_few_keys_filters_every_part_before_any_shuffle(spark, table,
 
 @pytest.mark.parametrize(
     "keys",
-    [[], [-5, 17, 500_000, 999_999], range(0, 1_000_000, 100_000), range(700_000, 701_000)],
-    ids=["none", "a few", "scattered", "many close together"],
+    [
+        [],
+        [-5, 17, 500_000, 999_999],
+        range(0, 1_000_000, 100_000),
+        range(700_000, 701_000),
+        [*range(500), 400_000, *range(999_000, 1_000_000, 3)],
+        [-(2**63), *range(10_000), 400_000, *range(990_000, 1_000_000)],
+    ],
+    ids=["none", "a few", "scattered", "many close together", "many at both ends", "too many to list"],
 )
 def test_reading_keys_skips_most_of_a_large_table(spark, table, clustering_of, keys):
     table.replace(spark.range(1_000_000).selectExpr("id * 7919 % 1000000 AS vertex_id", "1L AS cluster_id"))
@@ -93,3 +100,13 @@ def test_reading_keys_skips_most_of_a_large_table(spark, table, clustering_of, k
         assert sorted(found.collect()) == [(key, 1) for key in keys if key >= 0]
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() < 100_000 and (not keys or "parquet" in scan.nodeName())
+
+
+@pytest.mark.parametrize(("n_pushed", "n_listed"), [(1, 2), (3, 8), (6, 100)])
+def test_no_key_is_lost_however_few_ranges_cover_them(table, clustering_of, monkeypatch, n_pushed, n_listed):
+    monkeypatch.setattr(versioned, "MAX_PUSHED_RANGES", n_pushed)
+    monkeypatch.setattr(versioned, "MAX_LISTED_RANGES", n_listed)
+    keys = sorted({-(2**63), 0, 2**63 - 1, *(sign * 3**power for sign in (1, -1) for power in range(39))})
+    table.replace(clustering_of(dict.fromkeys(keys, 1)))
+    wanted = dict.fromkeys(keys[::2], 1)
+    assert labels_of(table.read_keys(checkpoint(clustering_of(wanted | {None: 1, 2: 1})))) == wanted
