@@ -60,10 +60,16 @@ def edge_triangle_counts(graph: Graph, degrees: Checkpoint) -> DataFrame:
 
 def _triangles(graph: Graph, degrees: Checkpoint) -> DataFrame:
     """``(low, middle, tops)``: each triangle once, among the ``tops`` of its two corners of lower degree."""
-    lists = checkpoint(_upward(graph, degrees).groupBy("low").agg(expr("collect_list(high) AS above")))
-    edges = lists.frame.where("size(above) > 1").selectExpr("low", "above", "explode(above) AS middle")
-    joined = graph.ends.join(edges, lists.select("low AS middle", "above AS above_middle"), ["middle"])
-    return joined.selectExpr("low", "middle", "array_intersect(above, above_middle) AS tops")
+    in_order = expr("sort_array(collect_list(struct(high_degree, high))).high AS above")
+    lists = checkpoint(_upward(graph, degrees).groupBy("low").agg(in_order))
+    joined = graph.ends.join(_later_neighbors(lists.frame), lists.select("low AS middle", "above"), ["middle"])
+    return joined.selectExpr("low", "middle", "array_intersect(later, above) AS tops")
+
+
+def _later_neighbors(lists: DataFrame) -> DataFrame:
+    """``(low, middle, later)``. A top comes after the middle, so an edge carries only that end of a sorted list."""
+    edges = lists.selectExpr("low", "above", "posexplode(slice(above, 1, size(above) - 1)) AS (place, middle)")
+    return edges.selectExpr("low", "middle", "slice(above, place + 2, size(above)) AS later")
 
 
 def _upward(graph: Graph, degrees: Checkpoint) -> DataFrame:

@@ -104,3 +104,19 @@ def test_a_giant_group_is_clustered_without_its_pairs(spark):
     assert cluster_by_shared_group(members).groupBy("cluster_id").count().collect() == [(first, 100_000)]
     by_proximity = cluster_by_proximity(members, radius=2)
     assert by_proximity.groupBy("cluster_id", "disagreements").count().collect() == [(first, 0, 100_000)]
+
+
+def test_the_edges_of_a_clique_carry_one_neighbor_for_each_triangle(graph_of, monkeypatch):
+    carried, later_neighbors = [], triples._later_neighbors
+
+    def counted(lists):
+        carried.extend(later_neighbors(lists).selectExpr("sum(size(later))").first())
+        return later_neighbors(lists)
+
+    monkeypatch.setattr(triples, "_later_neighbors", counted)
+    clique = [(one, other) for one in range(20) for other in range(one)]
+    # These leaves put the clique's order by degree against its order by id.
+    leaves = [(member, 100 * (member + 1) + leaf) for member in range(20) for leaf in range((20 - member) // 2)]
+    counts = triples.conflict_triple_counts(graph_of(clique + leaves, simple=True)).where("n_triangles > 0")
+    assert dict(counts.select("vertex_id", "n_triangles").collect()) == dict.fromkeys(range(20), 19 * 18 // 2)
+    assert carried == [20 * 19 * 18 // 6]
