@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from coterie.llm.arrays import slices
 from coterie.operators.joins import lookup
-from coterie.session import shuffle_partitions
+from coterie.session import hot_key_rows, shuffle_partitions
 from coterie.sources.checkpoints import checkpoint
 
 type Columns = dict[str, np.ndarray | pa.Array | list]
@@ -160,6 +160,18 @@ def unwrapped(frame: DataFrame, **results: Column) -> DataFrame:
     return frame.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def in_portions(rows: DataFrame, count: str) -> DataFrame:
+    """Split each row that stands for a ``count`` of copies into portions, so that no task has to rebuild them all.
+
+    A portion has its own ``count``, and in ``n_before`` that of the portions before it. The first stays where it is.
+    """
+    size = hot_key_rows(rows.sparkSession)
+    starts = f"explode(sequence({size}L, {count} - 1, {size}L)) AS n_before"
+    later = rows.where(f"{count} > {size}").selectExpr("*", starts).repartition(shuffle_partitions(rows.sparkSession))
+    portions = rows.selectExpr("*", "0L AS n_before").unionByName(later)
+    return portions.withColumn(count, F.expr(f"least({count} - n_before, {size})"))
+
+
 def collect_few(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All the rows of a table that is expected to be small. Raises ValueError if there are more than ``limit``."""
     rows = frame.limit(limit + 1).repartition(1).collect()

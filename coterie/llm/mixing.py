@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coterie.llm.frames import ROW, Columns, collect_few, map_tiles, unwrapped, wrapped
+from coterie.llm.frames import ROW, Columns, collect_few, in_portions, map_tiles, unwrapped, wrapped
 from coterie.operators.joins import join_evenly, lookup, stack
 from coterie.sources.checkpoints import checkpoint
 from coterie.sources.tables import report_table
@@ -60,7 +60,8 @@ def plan_mix(
         ValueError: if there are more than ``max_sources`` sources, whose totals are divided in one process.
     """
     drawn = _draw(docs, weights, share, max_epochs, seed, max_sources)
-    rows = _repeated(drawn, "n_rows").withColumn("copies", F.expr("epochs + bigint(copy_no < n_extra)"))
+    copies = F.expr("epochs + bigint(n_before + copy_no < n_extra)")
+    rows = _repeated(in_portions(drawn, "n_rows"), "n_rows").withColumn("copies", copies)
     return rows.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
 
 
@@ -88,7 +89,8 @@ def mix_sources(
     chosen = join_evenly(rows, taken, key).select(ROW, "copies")
     if n_odd := taken.totals["n_odd"]:
         uneven = lookup(rows, taken.subset("n_odd > 0", n_odd), key).groupBy(*key, "n_odd")
-        chosen = chosen.union(uneven.agg(F.expr(f"min_by({ROW}, string({ROW})) AS {ROW}")).select(ROW, "n_odd"))
+        stand_ins = uneven.agg(F.expr(f"min_by({ROW}, string({ROW})) AS {ROW}"))
+        chosen = chosen.union(in_portions(stand_ins, "n_odd").select(ROW, "n_odd"))
     return unwrapped(_repeated(chosen.where("copies > 0"), "copies"))
 
 

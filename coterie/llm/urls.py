@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coterie.llm.bloom import MAX_BYTES, BloomFilter
-from coterie.llm.frames import with_measures
+from coterie.llm.frames import in_portions, with_measures
 from coterie.operators.joins import lookup, stack
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 
@@ -70,7 +70,7 @@ def judge_urls(
     probed = with_measures(keyed, F.struct(F.array_compact(passing).alias("hits")))
 
     hits = checkpoint(probed.select(*PAGE, F.posexplode("hits").alias("position", "key")))
-    confirmed = (
+    distinct = (
         lookup(hits, entries.select("key", "rule", "verdict"), ["key"], "left")
         .groupBy(*PAGE)
         .agg(
@@ -78,7 +78,9 @@ def judge_urls(
             F.expr("bool_or(rule IS NULL AND verdict IS NOT NULL) AS listed"),
             F.expr("count_if(position = 0) AS n_rows"),
         )
-        .selectExpr(*PAGE, "best.rule", "best.verdict", "listed", "explode(sequence(1, n_rows)) AS copy")
+    )
+    confirmed = in_portions(distinct, "n_rows").selectExpr(
+        *PAGE, "best.rule", "best.verdict", "listed", "explode(sequence(1, n_rows)) AS copy"
     )
     return stack([confirmed, probed.where("size(hits) = 0").select(*PAGE)]).selectExpr(
         *PAGE, "rule", f"coalesce(verdict, '{ALLOW}') AS verdict", "coalesce(listed, false) AS listed"
