@@ -49,6 +49,7 @@ CROWDED_SHARE = 1 / 8
 ANY_BAND = -1
 
 SKETCH_SCHEMA = "n_shingles BIGINT, digest BINARY, sketch BINARY, bands ARRAY<BIGINT>"
+ASKER = ["owner", "text_id", "load"]
 TILE = ["bucket", "low_block", "high_block"]
 REQUEST_SCHEMA = "bucket BIGINT, low_block BIGINT, high_block BIGINT, text_id BIGINT, partners ARRAY<BIGINT>"
 
@@ -101,7 +102,8 @@ def near_duplicate_groups(
     kept_sketches = distinct_sets.selectExpr("text_id", "doc_id AS owner", "n_shingles", "sketch")
     sketches = save(join_evenly(kept_sketches, involved, ["text_id"]))
 
-    anchor_links = _confirmed_links(texts, save(_anchor_requests(members, sketches, search)), search)
+    resembled = members.expand(_resembled_anchors(members, sketches, search), members.n_rows)
+    anchor_links = _anchor_links(texts, resembled, search)
     placed = save(_with_component(members.frame, anchor_links))
     open_members = _open_members(placed, sketches, texts, search)
     other_links = _confirmed_links(texts, save(_tile_requests(open_members, search)), search)
@@ -160,11 +162,11 @@ def _fold_equal_sets(summaries: Checkpoint) -> tuple[DataFrame, DataFrame]:
 
 
 def _bucket_members(summaries: Checkpoint, search: _Search) -> Checkpoint:
-    """``(bucket, band, doc_id, text_id, load, anchor, bucket_load)`` for all the texts in a bucket but its anchor."""
+    """``(bucket, band, doc_id, text_id, load, anchor)`` for all the texts in a bucket but its anchor."""
     entries = summaries.frame.selectExpr(
         "doc_id", "text_id", f"{DOCUMENT_LOAD} AS load", "posexplode(bands) AS (band, bucket)"
     )
-    totals = "min_by(text_id, doc_id) AS anchor", "sum(load) AS bucket_load", "min(doc_id) < max(doc_id) AS is_shared"
+    totals = "min_by(text_id, doc_id) AS anchor", "min(doc_id) < max(doc_id) AS is_shared"
     shared = entries.groupBy("bucket").agg(*map(F.expr, totals)).where("is_shared")
     n_entries = summaries.n_rows * (hyperminhash.N_BUCKETS // search.band_width)
     members = lookup(summaries.expand(entries, n_entries), shared.drop("is_shared"), ["bucket"])
@@ -179,11 +181,8 @@ def _with_component(rows: DataFrame, links: Checkpoint, key: str = "doc_id", nam
     return joined.withColumn(name, F.coalesce(name, key))
 
 
-def _anchor_requests(members: Checkpoint, sketches: Checkpoint, search: _Search) -> DataFrame:
-    """Ask for each text to be compared with the anchors that it resembles.
-
-    A text goes to one tile only, beside others with the same first anchor, and its anchors come to it.
-    """
+def _resembled_anchors(members: Checkpoint, sketches: Checkpoint, search: _Search) -> DataFrame:
+    """``(owner, text_id, load, anchor_owner, anchor)`` for each anchor that the sketch of a text resembles."""
 
     def compare(own, own_sizes, anchors, anchor_sizes):
         left, right = hyperminhash.unpack(own), hyperminhash.unpack(anchors)
@@ -191,21 +190,48 @@ def _anchor_requests(members: Checkpoint, sketches: Checkpoint, search: _Search)
         return {"close": close}
 
     estimate = measure_udf(members.frame.sparkSession, compare, "close BOOLEAN")
-    pairs = members.frame.groupBy("text_id", "anchor").agg(F.expr("max(bucket_load) AS bucket_load"))
+    pairs = members.frame.select("text_id", "load", "anchor").distinct()
     anchors = sketches.select(
         "text_id AS anchor", "owner AS anchor_owner", "sketch AS anchor_sketch", "n_shingles AS anchor_size"
     )
-    n_blocks = f"shiftleft(1L, int(greatest(0, ceil(log2(bucket_load / {search.block_load})))))"
     return (
         join_evenly(lookup(members.expand(pairs, members.n_rows), anchors, ["anchor"]), sketches, ["text_id"])
         .where(estimate("sketch", "n_shingles", "anchor_sketch", "anchor_size")["close"])
-        .groupBy("text_id")
-        .agg(
-            F.expr("collect_set(anchor) AS anchors"),
-            F.expr("min(struct(anchor_owner, anchor)).anchor AS bucket"),
-            F.expr("max(bucket_load) AS bucket_load"),
-        )
-        .selectExpr("*", f"pmod(xxhash64(text_id), {n_blocks}) AS high_block")
+        .select(*ASKER, "anchor_owner", "anchor")
+    )
+
+
+def _anchor_links(texts: DataFrame, pairs: Checkpoint, search: _Search) -> Checkpoint:
+    """Compare each text with the first anchor that it resembles, then with those to which that has not linked it.
+
+    In a group of near copies, a text's other anchors have the same first one as it has. So most texts move only once.
+    """
+    save, in_order = pairs.derive, F.expr("sort_array(collect_list(struct(anchor_owner, anchor))) AS anchors")
+    asking = save(pairs.frame.groupBy(*ASKER).agg(in_order))
+    firsts = asking.select(*ASKER, "slice(anchors, 1, 1) AS anchors")
+    links = _confirmed_links(texts, save(_anchor_requests(firsts, search)), search)
+
+    heads = save(links.frame.groupBy("src").agg(F.expr("min(dst) AS head")))
+    headed = join_evenly(asking.frame, heads.select("src AS owner", "head"), ["owner"], "left")
+    later = pairs.expand(headed.selectExpr(*ASKER, "head", "inline(slice(anchors, 2, size(anchors)))"), pairs.n_rows)
+    both = lookup(later, heads.select("src AS anchor_owner", "head AS anchor_head"), ["anchor_owner"], "left")
+    apart = both.where("coalesce(head, owner) <> coalesce(anchor_head, anchor_owner)")
+    if not (asking := save(apart.groupBy(*ASKER).agg(in_order))).n_rows:
+        return links
+    more = _confirmed_links(texts, save(_anchor_requests(asking, search)), search)
+    return links.expand(stack([links.frame, more.frame]), links.n_rows + more.n_rows)
+
+
+def _anchor_requests(asking: Checkpoint, search: _Search) -> DataFrame:
+    """Ask for each text to be compared with its ``anchors``.
+
+    A text goes to one tile only, beside others with the same first anchor, and its anchors come to it. They are about
+    as long as the text, and count towards the load of the tile.
+    """
+    listed = asking.select("text_id", "load", "anchors.anchor AS anchors", "anchors[0].anchor AS bucket")
+    return (
+        with_group_totals(listed, ["bucket"], n_blocks=f"ceil(sum(load * (1 + size(anchors))) / {search.block_load})")
+        .selectExpr("*", "pmod(xxhash64(text_id), n_blocks) AS high_block")
         .selectExpr("*", "0L AS low_block", "explode(array_append(anchors, text_id)) AS needed")
         .selectExpr(*TILE, "needed AS text_id", "IF(needed = text_id, anchors, array()) AS partners")
         .distinct()

@@ -97,8 +97,8 @@ def test_pages_of_one_template_ask_for_few_comparisons_each(table, monkeypatch,
     monkeypatch.setattr(near_duplicates, "_confirmed_links", counted)
     found = near_duplicate_groups(table(templated_pages(1200, vocabulary)), shingle_words=2)
     assert bag(found.where("NOT kept").select("doc_id", "component_id")) == bag((n + 1, n) for n in range(0, 1200, 10))
-    with_anchors, in_tiles = n_pairs
-    assert with_anchors < 12 * 1200 and in_tiles < 40 * 1200 // (1 if vocabulary == 200 else 400)
+    *with_anchors, in_tiles = n_pairs
+    assert sum(with_anchors) < 12 * 1200 and in_tiles < 40 * 1200 // (1 if vocabulary == 200 else 400)
 
 
 def test_a_crowd_around_the_threshold_equals_brute_force(table, any_size):
@@ -153,3 +153,18 @@ def test_shingles_do_not_depend_on_the_batch():
     together = hyperminhash.shingle_sets(pa.array(texts), 5)
     for index, text in enumerate(texts):
         assert together.item(index).tolist() == hyperminhash.shingle_sets(pa.array([text]), 5).values.tolist()
+
+
+def test_anchors_count_towards_the_load_of_the_tile_that_they_come_to(table, monkeypatch):
+    sizes, confirm = [], near_duplicates._confirmed_links
+
+    def measured(texts, wanted, search):
+        sizes.append([row["count"] for row in wanted.frame.groupBy(*near_duplicates.TILE).count().collect()])
+        return confirm(texts, wanted, search)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", measured)
+    original = prose(1, 200)
+    copies = [document(n, edited(original, n, 4)) for n in range(1500)]
+    groups = near_duplicate_groups(table(copies), 2, block_load=100 * 2000)
+    assert bag(groups.select("component_id")) == {(0,): 1500}
+    assert max(sizes[0]) <= 100 and sum(map(sum, sizes)) <= 1.2 * len(copies)
