@@ -6,7 +6,7 @@ stages therefore does not grow with the number of files, and one huge file is sp
 
 import logging
 import posixpath
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,8 +88,13 @@ def read_edge_files(catalog: FileCatalog) -> EdgeFiles:
 
 
 def quarantine_edge_lines(catalog: FileCatalog, path: str) -> DataFrame:
-    """Write every malformed line of the edge files, with its ``reason``, to a new table."""
-    return write_table(malformed_edge_lines(catalog.edge_lines()), path)
+    """Write every malformed line of the edge files, with its ``reason``, to a new table.
+
+    A line is judged without the byte order mark that may open its file, but is stored as it was written.
+    """
+    with_originals = replace(catalog, lines=catalog.lines.selectExpr("*", "line_text AS as_written"))
+    malformed = malformed_edge_lines(with_originals.without_byte_order_marks().edge_lines())
+    return write_table(malformed.withColumn("line_text", expr("as_written")).drop("as_written"), path)
 
 
 def read_solution_files(catalog: FileCatalog) -> DataFrame:

@@ -69,12 +69,14 @@ def read_edge_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read_edge_files(load_catalog(spark, data_dir).without_byte_order_marks()).edges
 
 
-READ_EDGE_FILES_SQL = sql.statement(
-    """file_lines AS (
-        SELECT line_id, file_name,
+_UNMARKED_LINES = """
+    file_lines AS (
+        SELECT line_id, file_name, line_text AS as_written,
                if(line_id = min(line_id) OVER (PARTITION BY file_name) AND starts_with(line_text, chr(65279)),
                   line_text[2:], line_text) AS line_text
-        FROM file_lines)""",
+        FROM file_lines)"""
+READ_EDGE_FILES_SQL = sql.statement(
+    _UNMARKED_LINES,
     sql.PARSED_LINES,
     """SELECT line_id, file_name, least(a, b) AS src, greatest(a, b) AS dst FROM parsed
        WHERE file_kind = 'edges' QUALIFY bool_and(is_edge) OVER (PARTITION BY file_name)""",
@@ -87,11 +89,12 @@ def edge_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EDGE_LINE_QUARANTINE_SQL = sql.statement(
+    _UNMARKED_LINES,
     sql.PARSED_LINES,
-    """SELECT line_id, file_name, line_text,
+    """SELECT line_id, file_name, file_lines.as_written AS line_text,
               CASE WHEN body = '' THEN 'blank' WHEN n_fields <> 2 THEN 'field_count'
                    WHEN NOT integers THEN 'not_integer' ELSE 'out_of_range' END AS reason
-       FROM parsed WHERE file_kind = 'edges' AND NOT is_edge""",
+       FROM parsed JOIN file_lines USING (line_id, file_name) WHERE file_kind = 'edges' AND NOT is_edge""",
 )
 
 
@@ -191,4 +194,5 @@ VERIFY_MATCHING_FILES_SQL = sql.statement(
 
 def graph_results_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster every catalogued edge file, and tabulate its edges, clusters and disagreements."""
-    return catalog.cluster_edge_files(load_catalog(spark, data_dir), scratch_path(spark, "graph-results"))
+    unmarked = load_catalog(spark, data_dir).without_byte_order_marks()
+    return catalog.cluster_edge_files(unmarked, scratch_path(spark, "graph-results"))

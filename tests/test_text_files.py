@@ -3,9 +3,10 @@ from pyspark.errors import PySparkException
 
 from coterie import read_clustering, read_edges, read_matching, write_clustering
 from coterie.plans.catalog import FileCatalog, read_edge_files
+from coterie.queries.files import EDGE_LINE_QUARANTINE_SQL, edge_line_quarantine, graph_results_table
 from coterie.sources.tables import TABLE_SCHEMAS, report_table
 from coterie.sources.text import malformed_edge_lines, read_lines, read_numbered_lines, write_clustering_per_graph
-from tests.folders import MALFORMED_LINES, MAX_ID, MIN_ID, bag, labels_of, visible_files
+from tests.folders import MALFORMED_LINES, MAX_ID, MIN_ID, bag, labels_of, visible_files, write_folder
 from tests.sessions import settings
 
 SEVERAL_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -86,3 +87,36 @@ def test_only_one_byte_order_mark_at_the_very_start_is_dropped(spark, text_file)
     )
     edges = read_edge_files(catalog.without_byte_order_marks()).edges
     assert bag(edges) == bag([(0, "opening", 1, 2), (1, "opening", 3, 4)])
+
+
+@pytest.fixture
+def marked_files(tmp_path):
+    # The corrupted files are made up for the test. A file opens with its lowest id, wherever that row lies.
+    lines = [
+        (2, "opening", "2,3"),
+        (1, "opening", "\ufeff3,2\r"),
+        (3, "twice", "\ufeff\ufeff1,2"),
+        (5, "later", "\ufeff3,4"),
+        (4, "later", "1,2"),
+        (6, "mark alone", "\ufeff\r"),
+        (7, "too large", f"\ufeff{MAX_ID + 1},1"),
+    ]
+    entries = {(name, "edges", None) for _, name, _ in lines}
+    return write_folder(tmp_path, {"data_files": entries, "file_lines": lines})
+
+
+def test_a_quarantined_line_is_judged_without_its_opening_mark_and_stored_with_it(spark, marked_files):
+    expected = [
+        (3, "twice", "\ufeff\ufeff1,2", "not_integer"),
+        (5, "later", "\ufeff3,4", "not_integer"),
+        (6, "mark alone", "\ufeff\r", "blank"),
+        (7, "too large", f"\ufeff{MAX_ID + 1},1", "out_of_range"),
+    ]
+    found = edge_line_quarantine(spark, marked_files.path)
+    assert found.columns == ["line_id", "file_name", "line_text", "reason"]
+    assert bag(found) == bag(expected) == bag(marked_files.rows(EDGE_LINE_QUARANTINE_SQL))
+
+
+def test_a_graph_that_opens_with_a_mark_is_clustered(spark, marked_files):
+    refused = [(name, None, None, None) for name in ("twice", "later", "mark alone", "too large")]
+    assert bag(graph_results_table(spark, marked_files.path)) == bag([("opening", 2, 1, -1), *refused])
