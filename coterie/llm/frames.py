@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from coterie.llm.arrays import slices
 from coterie.operators.joins import lookup
-from coterie.session import hot_key_rows, shuffle_partitions
-from coterie.sources.checkpoints import checkpoint
+from coterie.session import broadcast_bytes, hot_key_rows, shuffle_partitions
+from coterie.sources.checkpoints import Checkpoint, checkpoint
 
 type Columns = dict[str, np.ndarray | pa.Array | list]
 
@@ -172,6 +172,13 @@ def in_portions(rows: DataFrame, count: str) -> DataFrame:
     return portions.withColumn(count, F.expr(f"least({count} - n_before, {size})"))
 
 
+def lookup_once(rows: Checkpoint, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A :func:`lookup` that several jobs read. It is saved if it takes a shuffle, which each of them would repeat."""
+    saved = rows.derive(table)
+    joined = lookup(rows, saved, on, how)
+    return joined if saved.n_bytes < broadcast_bytes(table.sparkSession) else rows.derive(joined).frame
+
+
 def collect_few(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All the rows of a table that is expected to be small. Raises ValueError if there are more than ``limit``."""
     rows = frame.limit(limit + 1).repartition(1).collect()

@@ -25,6 +25,7 @@ from coterie.llm.bloom import fetch_rows
 from coterie.llm.frames import (
     ROW,
     Columns,
+    lookup_once,
     map_batches,
     map_texts,
     measure_udf,
@@ -76,7 +77,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
         .agg(F.expr(f"min({PLACE}) AS first"), F.expr("count(1) AS n_lines"))
         .where("n_lines > 1")
     )
-    marked = lookup(lines, repeated.drop("n_lines"), ["high", "low"], "left")
+    marked = lookup_once(lines, repeated.drop("n_lines"), ["high", "low"], "left")
     exact = marked.where(f"first < {PLACE}").selectExpr(*DOCUMENT, "line_no AS exact")
     segments = marked.where(f"first IS NULL OR first = {PLACE}").selectExpr(*LINE, "explode(segments) AS segment")
     suspects = _suspect_lines(texts, lines.expand(segments, lines.totals["n_segments"]))

@@ -27,7 +27,17 @@ from pyspark.sql import functions as F
 from coterie.llm import hyperminhash
 from coterie.llm.arrays import Ragged
 from coterie.llm.bloom import BloomFilter
-from coterie.llm.frames import ROW, Columns, map_tiles, measure_udf, unwrapped, whole_text, with_measures, wrapped
+from coterie.llm.frames import (
+    ROW,
+    Columns,
+    lookup_once,
+    map_tiles,
+    measure_udf,
+    unwrapped,
+    whole_text,
+    with_measures,
+    wrapped,
+)
 from coterie.llm.rare_shingles import RareLists, rare_lists, telling_shingles
 from coterie.operators.components import connected_components
 from coterie.operators.graph import Graph
@@ -156,7 +166,7 @@ def _fold_equal_sets(summaries: Checkpoint) -> tuple[DataFrame, DataFrame]:
         .agg(F.expr("min(struct(doc_id, row_no)) AS first"), F.expr("count(1) AS n_rows"))
         .where("n_rows > 1")
     )
-    marked = lookup(summaries, repeated.drop("n_rows"), ["digest"], "left")
+    marked = lookup_once(summaries, repeated.drop("n_rows"), ["digest"], "left")
     copies = marked.where("first.doc_id <> doc_id").selectExpr("first.doc_id AS src", "doc_id AS dst")
     return marked.where("first IS NULL OR first.row_no = row_no"), copies
 
