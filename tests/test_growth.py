@@ -5,9 +5,10 @@ import re
 import pytest
 
 from coterie import Graph
-from coterie.operators import trials
+from coterie.operators import moves, trials
 from coterie.operators.joins import KeyProfile
 from coterie.session import TASK_ROWS_SETTING
+from coterie.sources.checkpoints import checkpoint
 from tests import brute_force as brute
 from tests.folders import bag
 from tests.sessions import AS_IF_HUGE, settings
@@ -51,6 +52,10 @@ def most_values(shuffles):
     return max(len(re.findall(r":(?:bigint|int|string)\b", types)) for types in shuffles)
 
 
+def n_tasks(frame):
+    return frame.rdd.getNumPartitions()
+
+
 def test_partitions_grow_with_the_rows_beyond_those_of_the_session(spark):
     assert [KeyProfile.even(spark, n * 10**8).n_partitions(spark) for n in (1, 7)] == [100, 700]
 
@@ -68,3 +73,12 @@ def test_grades_give_the_labels_of_whole_priorities_under_more_seeds_than_a_colu
         labels = trials.run_trials(graph, range(12)).labels.collect()
     for seed in range(12):
         assert {row.vertex_id: row[f"trial_{seed}"] for row in labels} == brute.one_round(edges, brute.seeded(seed))
+
+
+def test_a_sweep_of_many_clusterings_gets_tasks_for_the_arcs_of_all(spark, rows):
+    names = "explode(array('a', 'b', 'c', 'd')) AS name"
+    labels = checkpoint(Graph.of(rows).vertices.selectExpr(names, "vertex_id", "vertex_id DIV 3 AS cluster_id"))
+    expected = bag(moves.propose_moves(Graph.of(rows).for_solutions(["name"], labels.n_rows), labels.frame))
+    with settings(spark, SMALL_TASKS), Graph.of(rows).for_solutions(["name"], labels.n_rows).cached() as graph:
+        proposals = moves.propose_moves(graph, labels.frame)
+        assert n_tasks(proposals) >= 4 * 2 * N_EDGES // TASK_ROWS and bag(proposals) == expected
