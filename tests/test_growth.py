@@ -5,7 +5,7 @@ import re
 import pytest
 
 from coterie import Graph
-from coterie.operators import moves, trials
+from coterie.operators import moves, pivot, trials
 from coterie.operators.joins import KeyProfile
 from coterie.session import TASK_ROWS_SETTING
 from coterie.sources.checkpoints import checkpoint
@@ -60,7 +60,7 @@ def test_partitions_grow_with_the_rows_beyond_those_of_the_session(spark):
     assert [KeyProfile.even(spark, n * 10**8).n_partitions(spark) for n in (1, 7)] == [100, 700]
 
 
-@pytest.mark.parametrize("method", ["one_round", "stratified"])
+@pytest.mark.parametrize("method", ["one_round", "stratified", "multi_round"])
 def test_trials_shuffle_no_priorities(spark, rows, shuffled, method):
     with settings(spark, SMALL_TASKS):
         trials.run_trials(Graph.of(rows.where("src > 1")), method=method)
@@ -82,3 +82,10 @@ def test_a_sweep_of_many_clusterings_gets_tasks_for_the_arcs_of_all(spark, rows)
     with settings(spark, SMALL_TASKS), Graph.of(rows).for_solutions(["name"], labels.n_rows).cached() as graph:
         proposals = moves.propose_moves(graph, labels.frame)
         assert n_tasks(proposals) >= 4 * 2 * N_EDGES // TASK_ROWS and bag(proposals) == expected
+
+
+def test_an_election_by_grades_equals_one_by_priorities(spark, rows):
+    expected = bag(pivot.iterative_pivot_cluster(Graph.of(rows, simple=True), seed=5))
+    with settings(spark, SMALL_TASKS):
+        labels = trials.run_trials(Graph.of(rows, simple=True), [2, 5], "multi_round").labels
+    assert bag(labels.select("vertex_id", "trial_1")) == expected
