@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql.functions import expr, row_number
 
 from coterie.functions.arithmetic import pick
-from coterie.functions.ranking import packed_grades, priority
+from coterie.functions.ranking import packed_grades
 from coterie.operators.graph import Graph
 from coterie.operators.joins import lookup
 from coterie.operators.objective import score_columns
@@ -120,10 +120,9 @@ def compare_methods(graph: Graph, seed: int = 0) -> DataFrame:
     """``(method, n_clusters, disagreements, per_edge)`` for each pivot method and for ``singletons``."""
     names = ["singletons", *METHODS]
     with graph.cached() as graph:
-        priorities = checkpoint(graph.vertices.selectExpr("*", f"{priority(seed, 'vertex_id')} AS multi_round"))
         stratified = first_ranked(graph, [seed], ["stratified"], stratified=True)
         quick = first_ranked(graph, [seed], ["one_round"]).join(stratified, [*graph.by, "vertex_id"])
-        elected = elect_pivots(graph, priorities, ["multi_round"]).labels
+        elected = elect_pivots(graph, graph.known_vertices, ["multi_round"], seeds=[seed]).labels
         labels = checkpoint(quick.join(elected, [*graph.by, "vertex_id"]).selectExpr("*", "vertex_id AS singletons"))
         scores = checkpoint(score_columns(graph, labels.frame, names))
     return scores.frame.selectExpr(
