@@ -16,6 +16,10 @@ from coterie.sources.checkpoints import checkpoint
 # The cost of the clustering that a table of proposals was made for.
 PRESENT_COST = f"{total('disagreements')} DIV 2"
 
+# A target is ranked by ``term * TERM_UNIT + cluster_id``. The unit is over twice any label, so rounding parts them.
+TERM_DIGITS = 20
+TERM_UNIT = f"{10**TERM_DIGITS}BD"
+
 
 def neighbor_cluster_counts(graph: Graph, clustering: DataFrame) -> DataFrame:
     """``(vertex_id, cluster_id, n_links, is_own)``: each vertex's edges into every adjacent cluster."""
@@ -38,13 +42,12 @@ def weigh_moves(graph: Graph, clustering: DataFrame, rules: Sequence[MoveRule])
 
     def standing(arcs: DataFrame) -> DataFrame:
         links = _links(arcs, [*vertex, "cluster_id", "cluster_size"])
-        # This aggregation sorts, which is much faster if its first key tells most rows apart.
-        return links.groupBy("vertex_id", *graph.scope).agg(
+        return links.groupBy(*vertex).agg(
             expr("max(IF(is_own, cluster_id, NULL)) AS cluster_id"),
             expr("max(IF(is_own, cluster_size, NULL)) AS own_size"),
             expr("max(IF(is_own, n_links, NULL)) AS own_links"),
             expr("sum(n_links) AS degree"),
-            *(expr(f"{_best_target(rule)} AS {rule.name}") for rule in rules),
+            *(expr(figure) for rule in rules for figure in _best_target(rule)),
         )
 
     sized = with_cluster_size(clustering.select(*vertex, "cluster_id"), graph.scope)
@@ -57,16 +60,18 @@ def weigh_moves(graph: Graph, clustering: DataFrame, rules: Sequence[MoveRule])
     )
 
 
-def _best_target(rule: MoveRule) -> str:
+def _best_target(rule: MoveRule) -> list[str]:
+    """The best target's rank and true term. The least number, unlike the least struct, is found without sorting."""
     competes = "n_links > 0" if rule.own_competes else "NOT is_own"
-    target = f"struct({rule.target_term} AS term, cluster_id, {TRUE_CHANGE.target_term} AS true_term)"
-    return f"min(IF({competes}, {target}, NULL))"
+    rank = f"IF({competes}, ({rule.target_term}) * {TERM_UNIT} + cluster_id, NULL)"
+    return [f"min({rank}) AS {rule.name}", f"min_by({TRUE_CHANGE.target_term}, {rank}) AS {rule.name}_true_term"]
 
 
 def _move_if_negative(rule: MoveRule) -> str:
-    score = f"{rule.name}.term + {rule.own_term}"
-    change = f"{rule.name}.true_term + {TRUE_CHANGE.own_term}"
-    move = f"struct({rule.name}.cluster_id AS target_id, {score} AS score, {change} AS change)"
+    units = f"round({rule.name}, -{TERM_DIGITS})"
+    score = f"{units} DIV {TERM_UNIT} + {rule.own_term}"
+    change = f"{rule.name}_true_term + {TRUE_CHANGE.own_term}"
+    move = f"struct(bigint({rule.name} - {units}) AS target_id, {score} AS score, {change} AS change)"
     return f"IF({score} < 0, {move}, NULL)"
 
 
