@@ -1,14 +1,15 @@
 """Cleaning and describing edge tables.
 
-Every aggregate here combines rows before it shuffles them, so a hub costs one row per task.
+Every aggregate here combines a hub's rows before it shuffles them, so a hub costs one row per task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import expr
 
 from coterie.functions.arithmetic import total
+from coterie.operators.joins import KeyProfile
 
 # The degree above which a vertex counts as a hub.
 HUB_DEGREE = 50_000
@@ -37,6 +38,11 @@ def both_directions(edges: DataFrame, *carry: str) -> DataFrame:
     return edges.selectExpr(*carry, "stack(2, src, dst, dst, src) AS (vertex_id, neighbor_id)")
 
 
+def _profile(rows: DataFrame, ends: KeyProfile | None) -> KeyProfile:
+    """The profile that bounds the tasks of an aggregation. Without one, Spark sizes them."""
+    return ends or KeyProfile.even(rows.sparkSession, 0)
+
+
 def vertices(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct ends, as ``vertex_id``."""
     return edge_ends(edges, *by).distinct()
@@ -57,7 +63,7 @@ def graph_stats(edges: DataFrame) -> DataFrame:
     return degrees(edges).selectExpr("count(1) AS n_vertices", f"{total('degree')} DIV 2 AS n_edges")
 
 
-def fold_edges(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def fold_edges(rows: DataFrame, by: Sequence[str] = (), ends: KeyProfile | None = None) -> DataFrame:
     """``(src, dst, n_rows, both_directions)`` per unordered pair of raw rows.
 
     All rows with a null end fold into one pair of two nulls, so that nothing goes uncounted.
@@ -68,9 +74,8 @@ def fold_edges(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         f"IF({HAS_BOTH_ENDS}, greatest(src, dst), NULL) AS dst",
         "src < dst AS ascending",
     )
-    return oriented.groupBy(*by, "src", "dst").agg(
-        expr("count(1) AS n_rows"), expr("min(ascending) <> max(ascending) AS both_directions")
-    )
+    totals = expr("count(1) AS n_rows"), expr("min(ascending) <> max(ascending) AS both_directions")
+    return _profile(rows, ends).aggregate(oriented, by, ["src", "dst"], *totals, nulls=True)
 
 
 def vertex_table(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -78,16 +83,20 @@ def vertex_table(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Rows with a null end count towards the degree of a null vertex.
     """
-    ends = edge_ends(fold_edges(rows, by), *by, "n_rows", "src = dst AS is_loop")
-    return ends.groupBy(*by, "vertex_id").agg(
+    ends = KeyProfile.of(rows, "src", "dst")
+    return ends.aggregate(
+        edge_ends(fold_edges(rows, by, ends), *by, "n_rows", "src = dst AS is_loop"),
+        by,
+        ["vertex_id"],
         expr("sum(n_rows) AS degree"),
         expr("count_if(NOT is_loop) AS n_neighbors"),
         expr("sum(IF(is_loop, n_rows, 0)) DIV 2 AS n_loops"),
+        nulls=True,
     )
 
 
 def graph_profile(rows: DataFrame) -> DataFrame:
-    """One row with the size, the dirt and the highest degree of a raw edge list, from a single scan."""
+    """One row with the size, the dirt and the highest degree of a raw edge list."""
     degree = "IF(vertex_id IS NULL, 0, degree)"
     return vertex_table(rows).selectExpr(
         "count(vertex_id) AS n_vertices",

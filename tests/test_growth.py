@@ -5,6 +5,7 @@ import re
 import pytest
 
 from coterie import Graph
+from coterie.operators import edges as edge_tables
 from coterie.operators import moves, pivot, trials
 from coterie.operators.joins import KeyProfile
 from coterie.session import TASK_ROWS_SETTING
@@ -89,3 +90,18 @@ def test_an_election_by_grades_equals_one_by_priorities(spark, rows):
     with settings(spark, SMALL_TASKS):
         labels = trials.run_trials(Graph.of(rows, simple=True), [2, 5], "multi_round").labels
     assert bag(labels.select("vertex_id", "trial_1")) == expected
+
+
+def test_a_comparison_of_methods_shuffles_no_edge_with_a_priority(spark, rows, shuffled):
+    expected = bag(trials.compare_methods(Graph.of(rows, simple=True)))
+    with settings(spark, SMALL_TASKS):
+        assert bag(trials.compare_methods(Graph.of(rows, simple=True))) == expected
+    assert not any("priority" in types for types in shuffled)
+
+
+def test_a_profile_counts_hubs_copies_and_null_ends_in_small_tasks(spark, rows):
+    expected = bag(edge_tables.graph_profile(rows)), bag(edge_tables.vertex_table(rows))
+    with settings(spark, SMALL_TASKS):
+        table = edge_tables.vertex_table(rows)
+        assert (bag(edge_tables.graph_profile(rows)), bag(table)) == expected
+        assert n_tasks(table) >= 2 * N_EDGES // TASK_ROWS
