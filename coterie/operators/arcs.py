@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
 
 from coterie.operators.joins import KeyProfile, stack
 from coterie.operators.skew import SALT
@@ -60,6 +61,12 @@ class Arcs:
         salt = [SALT] if SALT in forward.columns else []
         return forward.selectExpr(*self.by, "vertex_id AS src", "neighbor_id AS dst", *salt)
 
+    @property
+    def degrees(self) -> DataFrame:
+        """``(vertex_id, degree)``. Every arc has its reverse, so they are counted at the end that partitions them."""
+        end = "vertex_id" if self.partitioned_by_vertex else "neighbor_id"
+        return self.rows.groupBy(*self.by, expr(f"{end} AS vertex_id")).agg(expr("sum(links) AS degree"))
+
     @contextmanager
     def cached(self) -> Iterator[Self]:
         """The same arcs, sorted and kept on the executors for the length of the block."""

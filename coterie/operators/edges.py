@@ -43,14 +43,14 @@ def _profile(rows: DataFrame, ends: KeyProfile | None) -> KeyProfile:
     return ends or KeyProfile.even(rows.sparkSession, 0)
 
 
-def vertices(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def vertices(edges: DataFrame, by: Sequence[str] = (), ends: KeyProfile | None = None) -> DataFrame:
     """The distinct ends, as ``vertex_id``."""
-    return edge_ends(edges, *by).distinct()
+    return _profile(edges, ends).aggregate(edge_ends(edges, *by), by, ["vertex_id"])
 
 
-def degrees(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def degrees(edges: DataFrame, by: Sequence[str] = (), ends: KeyProfile | None = None) -> DataFrame:
     """``(vertex_id, degree)``. Repeats count, and a loop counts twice."""
-    return edge_ends(edges, *by).groupBy(*by, "vertex_id").agg(expr("count(1) AS degree"))
+    return _profile(edges, ends).aggregate(edge_ends(edges, *by), by, ["vertex_id"], expr("count(1) AS degree"))
 
 
 def hub_vertices(edges: DataFrame, max_degree: int = HUB_DEGREE) -> DataFrame:

@@ -64,7 +64,7 @@ class Graph:
         if not simple:
             return cls(edge_tables.canonical_edges(frame), ends, tuple(by))
         pairs = edge_tables.canonical_edges(frame.select(*by, "src", "dst").where("src <> dst"))
-        return cls(pairs.distinct(), ends, tuple(by), unfolded=pairs)
+        return cls(ends.aggregate(pairs, by, ["src", "dst"]), ends, tuple(by), unfolded=pairs)
 
     def with_edges(self, edges: DataFrame) -> Self:
         """The graph of some of these edges, which needs no profile of its own."""
@@ -98,7 +98,7 @@ class Graph:
     def _find_vertices(self) -> DataFrame:
         if self.known_vertices:
             return self.known_vertices.frame
-        return edge_tables.vertices(self.ignoring_repeats().edges, self.by)
+        return edge_tables.vertices(self.ignoring_repeats().edges, self.by, self.ends)
 
     @cached_property
     def _counted_vertices(self) -> Checkpoint | None:
@@ -128,8 +128,8 @@ class Graph:
     def degrees(self) -> DataFrame:
         """``(vertex_id, degree)``"""
         if not self.cache:
-            return edge_tables.degrees(self.edges, self.by)
-        return self.arcs.rows.groupBy(*self.by, "vertex_id").agg(expr("sum(links) AS degree"))
+            return edge_tables.degrees(self.edges, self.by, self.ends)
+        return self.arcs.degrees
 
     @cached_property
     def arcs(self) -> Arcs:

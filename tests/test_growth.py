@@ -105,3 +105,11 @@ def test_a_profile_counts_hubs_copies_and_null_ends_in_small_tasks(spark, rows):
         table = edge_tables.vertex_table(rows)
         assert (bag(edge_tables.graph_profile(rows)), bag(table)) == expected
         assert n_tasks(table) >= 2 * N_EDGES // TASK_ROWS
+
+
+@pytest.mark.parametrize("table", ["edges", "vertices", "degrees"])
+def test_the_tables_of_a_simple_graph_are_made_in_small_tasks(spark, rows, table):
+    expected = bag(getattr(Graph.of(rows, simple=True), table))
+    with settings(spark, SMALL_TASKS):
+        found = getattr(Graph.of(rows, simple=True), table)
+        assert n_tasks(found) >= 2 * N_EDGES // TASK_ROWS and bag(found) == expected
