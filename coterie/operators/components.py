@@ -10,12 +10,13 @@ from pyspark.sql.functions import expr
 from coterie.operators.edges import both_directions, canonical_edges
 from coterie.operators.graph import Graph
 from coterie.operators.joins import lookup, with_group_totals
+from coterie.session import task_rows
 from coterie.sources.checkpoints import Checkpoint
 
 log = logging.getLogger(__name__)
 
-# The most arcs that a task holds in memory at a time.
-CHUNK_ARCS = 2_000_000
+# Python cannot spill, and needs several times the JVM's memory for an arc. So it takes a full task in parts.
+CHUNKS_PER_TASK = 2
 
 
 def connected_components(graph: Graph) -> DataFrame:
@@ -63,6 +64,7 @@ def smallest_reachable(tails: np.ndarray, heads: np.ndarray, n_vertices: int) ->
 
 def _local_roots(arcs: DataFrame, seed: int) -> DataFrame:
     """``(vertex_id, root)``: for each vertex, the representative of its piece within one task's arcs."""
+    chunk_arcs = task_rows(arcs.sparkSession) / CHUNKS_PER_TASK
 
     def contract(chunk: pd.DataFrame) -> pd.DataFrame:
         codes, ids = pd.factorize(np.concatenate([chunk["vertex_id"], chunk["neighbor_id"]]))
@@ -77,7 +79,7 @@ def _local_roots(arcs: DataFrame, seed: int) -> DataFrame:
         for batch in batches:
             held.append(batch)
             n_held += len(batch)
-            if n_held >= CHUNK_ARCS:
+            if n_held >= chunk_arcs:
                 yield contract(pd.concat(held))
                 held, n_held = [], 0
         if n_held:

@@ -60,9 +60,13 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def full_partitions(spark: SparkSession, n_rows: int) -> int:
     """How many tasks ``n_rows`` rows fill."""
-    return n_rows // int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return n_rows // task_rows(spark)
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

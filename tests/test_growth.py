@@ -5,8 +5,8 @@ import re
 import pytest
 
 from coterie import Graph
+from coterie.operators import components, moves, pivot, trials
 from coterie.operators import edges as edge_tables
-from coterie.operators import moves, pivot, trials
 from coterie.operators.joins import KeyProfile
 from coterie.session import TASK_ROWS_SETTING
 from coterie.sources.checkpoints import checkpoint
@@ -113,3 +113,16 @@ def test_the_tables_of_a_simple_graph_are_made_in_small_tasks(spark, rows, table
     with settings(spark, SMALL_TASKS):
         found = getattr(Graph.of(rows, simple=True), table)
         assert n_tasks(found) >= 2 * N_EDGES // TASK_ROWS and bag(found) == expected
+
+
+def test_components_hold_only_a_part_of_a_task_in_python(spark, rows, monkeypatch):
+    expected, reach, limit = bag(components.connected_components(Graph.of(rows))), components.smallest_reachable, 300
+
+    def bounded(tails, heads, n_vertices):
+        if len(tails) > limit:
+            raise MemoryError(f"{len(tails)} arcs at once")
+        return reach(tails, heads, n_vertices)
+
+    monkeypatch.setattr(components, "smallest_reachable", bounded)
+    with settings(spark, {**SMALL_TASKS, "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert bag(components.connected_components(Graph.of(rows))) == expected
