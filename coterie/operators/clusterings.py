@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from coterie.functions.arithmetic import pair_count
+from coterie.functions.arithmetic import pair_count, total
 from coterie.operators.graph import Graph
-from coterie.operators.joins import with_group_totals
+from coterie.operators.joins import BLOCK, KeyProfile, in_blocks, with_group_totals
 from coterie.sources.checkpoints import checkpoint
 
 
@@ -57,24 +57,41 @@ def clustering_agreement(entries: DataFrame, name: str) -> DataFrame:
     Vertex pairs are counted from the contingency table of two clusterings and never listed. A vertex
     that is listed several times takes its smallest label.
     """
-    labels = entries.dropna().groupBy(name, "vertex_id").agg(expr("min(cluster_id) AS label"))
-    names = [f"{name}_a", f"{name}_b"]
-    side_a = labels.selectExpr("vertex_id", f"{name} AS {names[0]}", "label AS label_a")
-    side_b = labels.selectExpr("vertex_id", f"{name} AS {names[1]}", "label AS label_b")
+    listed, names = entries.dropna(), [f"{name}_a", f"{name}_b"]
+    keys = KeyProfile.of(listed, "vertex_id")
+    labels = keys.aggregate(listed, [name], ["vertex_id"], expr("min(cluster_id) AS label"))
+    in_order = expr(f"sort_array(collect_list(struct({name} AS name, label))) AS labels")
+    lists = checkpoint(
+        keys.aggregate(labels, [], ["vertex_id"], in_order), n_pairs=total(pair_count("bigint(size(labels))"))
+    )
+    n_pairs = lists.totals["n_pairs"]
+    cell, margin = [*names, "label_a", "label_b"], [*names, "is_a", "label"]
+    # Each count is first taken within the blocks that its rows lie in, so a giant cluster sends one row a block.
+    pairs = (
+        in_blocks(lists.frame, ["vertex_id"], n_pairs)
+        .selectExpr(BLOCK, "labels", "posexplode(labels) AS (place, a)")
+        .selectExpr(BLOCK, "a", "explode(slice(labels, place + 2, size(labels))) AS b")
+        .selectExpr(BLOCK, "a.name", "b.name", "a.label", "b.label")
+        .toDF(BLOCK, *cell)
+    )
     cells = (
-        side_a.join(side_b, "vertex_id")
-        .where(f"{names[0]} < {names[1]}")
-        .groupBy(*names, "label_a", "label_b")
-        .agg(expr("count(1) AS n"))
+        in_blocks(pairs.groupBy(BLOCK, *cell).agg(expr("count(1) AS n")), cell, 2 * n_pairs)
+        .groupBy(BLOCK, *cell)
+        .agg(expr("sum(n) AS n"))
+        .selectExpr("*", "stack(2, true, label_a, false, label_b) AS (is_a, label)")
+        .groupBy(BLOCK, *margin)
+        .agg(expr("sum(n) AS n_members"), expr(f"sum({pair_count('n')}) AS cell_pairs"))
     )
-    margins = cells.groupingSets([[*names, "label_a"], [*names, "label_b"]], *names, "label_a", "label_b").agg(
-        expr("sum(n) AS n_members"), expr(f"sum({pair_count('n')}) AS cell_pairs")
+    margins = (
+        in_blocks(cells, margin, 2 * n_pairs)
+        .groupBy(BLOCK, *margin)
+        .agg(expr("sum(n_members) AS n_members"), expr("sum(cell_pairs) AS cell_pairs"))
     )
     totals = margins.groupBy(*names).agg(
-        expr("sum(n_members) FILTER (WHERE label_b IS NULL) AS n_common"),
-        expr("sum(cell_pairs) FILTER (WHERE label_b IS NULL) AS together_both"),
-        expr(f"sum({pair_count('n_members')}) FILTER (WHERE label_b IS NULL) AS together_a"),
-        expr(f"sum({pair_count('n_members')}) FILTER (WHERE label_a IS NULL) AS together_b"),
+        expr("sum(n_members) FILTER (WHERE is_a) AS n_common"),
+        expr("sum(cell_pairs) FILTER (WHERE is_a) AS together_both"),
+        expr(f"sum({pair_count('n_members')}) FILTER (WHERE is_a) AS together_a"),
+        expr(f"sum({pair_count('n_members')}) FILTER (WHERE NOT is_a) AS together_b"),
     )
     return totals.selectExpr(
         *names,

@@ -21,6 +21,8 @@ from coterie.sources.checkpoints import Checkpoint, checkpoint
 NARROW_TABLE_COLUMNS = 4
 MIN_PARTITION_ROWS = 10_000
 MAX_BLOCKS = 8192
+BLOCKS_PER_TASK = 16
+BLOCK = "_block"
 WHOLE_KEY = "_whole_key"
 N_MEMBERS = "_n_members"
 
@@ -225,6 +227,15 @@ def repeat_for(rows: DataFrame, names: DataFrame, on: Sequence[str] = (), row_id
     return KeyProfile.even(rows.sparkSession, saved.n_rows * n_blocks).join(blocks, copies, [*on, SALT]).drop(SALT)
 
 
+def in_blocks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Deal rows by ``keys``, none hot, into blocks, and these to as many tasks as ``n_rows`` rows call for.
+
+    Grouping the result by ``BLOCK`` and any other columns takes no further shuffle.
+    """
+    n_tasks = KeyProfile.even(rows.sparkSession, n_rows).n_partitions(rows.sparkSession)
+    return rows.withColumn(BLOCK, F.pmod(F.xxhash64(*keys), BLOCKS_PER_TASK * n_tasks)).repartition(n_tasks, BLOCK)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name, with nulls for missing columns.
 

@@ -7,6 +7,7 @@ import pytest
 from coterie import Graph
 from coterie.operators import components, moves, pivot, trials
 from coterie.operators import edges as edge_tables
+from coterie.operators.clusterings import clustering_agreement
 from coterie.operators.joins import KeyProfile
 from coterie.session import TASK_ROWS_SETTING
 from coterie.sources.checkpoints import checkpoint
@@ -126,3 +127,17 @@ def test_components_hold_only_a_part_of_a_task_in_python(spark, rows, monkeypatc
     monkeypatch.setattr(components, "smallest_reachable", bounded)
     with settings(spark, {**SMALL_TASKS, "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         assert bag(components.connected_components(Graph.of(rows))) == expected
+
+
+def test_agreement_gets_tasks_for_all_pairs_of_labels(spark):
+    labels = "stack(3, 'a', 0L, 'b', id DIV 2, 'c', id DIV 4) AS (name, cluster_id)"
+    with settings(spark, SMALL_TASKS):
+        agreement = clustering_agreement(spark.range(2000).selectExpr("id AS vertex_id", labels), "name")
+        found = {(row.name_a, row.name_b): (row.together_both, row.only_a, row.only_b) for row in agreement.collect()}
+    assert found == {
+        ("a", "b"): (1000, 1_998_000, 0),
+        ("a", "c"): (3000, 1_996_000, 0),
+        ("b", "c"): (1000, 0, 2000),
+    }
+    widths = re.findall(r"hashpartitioning\(.*, (\d+)\)", agreement._jdf.queryExecution().executedPlan().toString())
+    assert max(map(int, widths)) >= 3 * 2000 // TASK_ROWS
