@@ -275,8 +275,8 @@ def iterative_pivot_cluster(
     graph: Graph, seed: int = 0, priorities: DataFrame | None = None, max_rounds: int | None = None
 ) -> DataFrame:
     """Multi-round pivoting, within three times the best cost in expectation (Ailon et al. 2008)."""
-    order = checkpoint(vertex_priorities(graph.vertices, seed) if priorities is None else priorities)
-    election = elect_pivots(graph.ignoring_repeats(), order, ["priority"], max_rounds)
+    order, seeds = (graph.vertices, [seed]) if priorities is None else (priorities, [])
+    election = elect_pivots(graph.ignoring_repeats(), checkpoint(order), ["priority"], max_rounds, seeds)
     return election.labels.withColumnRenamed("priority", "cluster_id")
 
 

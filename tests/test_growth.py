@@ -87,7 +87,8 @@ def test_a_sweep_of_many_clusterings_gets_tasks_for_the_arcs_of_all(spark, rows)
 
 
 def test_an_election_by_grades_equals_one_by_priorities(spark, rows):
-    expected = bag(pivot.iterative_pivot_cluster(Graph.of(rows, simple=True), seed=5))
+    graph = Graph.of(rows, simple=True)
+    expected = bag(pivot.iterative_pivot_cluster(graph, priorities=pivot.vertex_priorities(graph.vertices, 5)))
     with settings(spark, SMALL_TASKS):
         labels = trials.run_trials(Graph.of(rows, simple=True), [2, 5], "multi_round").labels
     assert bag(labels.select("vertex_id", "trial_1")) == expected
@@ -141,3 +142,9 @@ def test_agreement_gets_tasks_for_all_pairs_of_labels(spark):
     }
     widths = re.findall(r"hashpartitioning\(.*, (\d+)\)", agreement._jdf.queryExecution().executedPlan().toString())
     assert max(map(int, widths)) >= 3 * 2000 // TASK_ROWS
+
+
+def test_an_election_under_one_seed_shuffles_no_priorities(spark, rows, shuffled):
+    with settings(spark, SMALL_TASKS):
+        pivot.iterative_pivot_cluster(Graph.of(rows.where("src = 0"), simple=True))
+    assert shuffled and not any("priority" in types or "grades" in types for types in shuffled)
