@@ -148,3 +148,11 @@ def test_an_election_under_one_seed_shuffles_no_priorities(spark, rows, shuffled
     with settings(spark, SMALL_TASKS):
         pivot.iterative_pivot_cluster(Graph.of(rows.where("src = 0"), simple=True))
     assert shuffled and not any("priority" in types or "grades" in types for types in shuffled)
+
+
+def test_links_to_adjacent_clusters_are_counted_in_small_tasks(spark, rows):
+    labels = Graph.of(rows).vertices.selectExpr("vertex_id", "vertex_id DIV 3 AS cluster_id")
+    expected = bag(moves.neighbor_cluster_counts(Graph.of(rows), labels))
+    with settings(spark, SMALL_TASKS):
+        links = moves.neighbor_cluster_counts(Graph.of(rows), labels)
+        assert n_tasks(links) >= 2 * N_EDGES // TASK_ROWS and bag(links) == expected
