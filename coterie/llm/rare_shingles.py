@@ -18,37 +18,32 @@ from pyspark.sql import functions as F
 
 from coterie.functions.arithmetic import total
 from coterie.llm.arrays import Ragged
-from coterie.llm.frames import Columns, map_texts
+from coterie.llm.frames import Columns, map_texts, map_tiles
 from coterie.llm.hyperminhash import shingle_sets
-from coterie.operators.joins import lookup
+from coterie.operators.joins import lookup, stack
 from coterie.sources.checkpoints import Checkpoint
 
+# About how many shingles a block of texts holds, and a shard of their counts.
+BLOCK_SHINGLES = 500_000
+COUNT_SCHEMA = "block BIGINT, shard BIGINT, shingles ARRAY<BIGINT>, counts ARRAY<BIGINT>"
+
 
 def telling_shingles(texts: Checkpoint, shingle_words: int, threshold: float) -> Checkpoint:
     """``(text_id, shingle, leads, first_id)`` for the shingles in a prefix that could be the first of a similar pair.
 
     Such a shingle is in the lead of one text and in the prefix of another; ``first_id`` is the smallest with it.
     A row of ``(text_id, text)`` that gets no row has no other within the ``threshold``.
+
+    Texts are counted in blocks. A shingle is sent to be totalled once for a block, however many of its texts have it.
     """
     listed = map_texts(texts.frame, partial(_list_shingles, shingle_words), "text_id BIGINT, shingles ARRAY<BIGINT>")
     sets = texts.derive(listed, n_shingles=total("size(shingles)"))
-    uses = sets.frame.selectExpr("text_id", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
-    repeated = uses.groupBy("shingle").agg(F.expr("count(1) AS n_texts")).where("n_texts > 1")
-
-    share, whole = Fraction(threshold).limit_denominator().as_integer_ratio()
-    # Shingles that only one text has come before all others, and are only counted.
-    n_in_prefix, n_in_lead = (
-        f"int(size(ordered) + 1 - (size * {part} + {of - 1}) DIV {of})"
-        for part, of in ((share, whole), (2 * share, share + whole))
-    )
-    prefixes = sets.derive(
-        lookup(sets.expand(uses, sets.totals["n_shingles"]), repeated, ["shingle"])
-        .groupBy("text_id", "size")
-        .agg(F.expr("sort_array(collect_list(struct(n_texts, shingle))).shingle AS ordered"))
-        .selectExpr("text_id", f"{n_in_lead} AS n_leading", f"slice(ordered, 1, greatest({n_in_prefix}, 0)) AS prefix")
-        .selectExpr("text_id", "n_leading", "posexplode(prefix) AS (position, shingle)")
-        .selectExpr("text_id", "shingle", "position < n_leading AS leads")
-    )
+    n_blocks = 1 + sets.totals["n_shingles"] // BLOCK_SHINGLES
+    blocks = sets.frame.selectExpr("*", f"pmod(xxhash64(text_id), {n_blocks}) AS block")
+    counted = map_tiles(blocks, ["block"], partial(_count_block, n_blocks), COUNT_SCHEMA)
+    repeated = map_tiles(counted, ["shard"], _total_shard, COUNT_SCHEMA).drop("shard")
+    schema = "text_id BIGINT, shingle BIGINT, leads BOOLEAN"
+    prefixes = sets.derive(map_tiles(stack([blocks, repeated]), ["block"], partial(_list_prefixes, threshold), schema))
     telling = (
         prefixes.frame.groupBy("shingle")
         .agg(F.expr("min(text_id) AS first_id"), F.expr("bool_or(leads) AND min(text_id) < max(text_id) AS tells"))
@@ -86,3 +81,52 @@ class RareLists(NamedTuple):
 def _list_shingles(shingle_words: int, texts: pa.RecordBatch) -> Columns:
     sets = shingle_sets(texts["text"], shingle_words)
     return {"text_id": texts["text_id"], "shingles": Ragged(sets.values.view(np.int64), sets.offsets).to_lists()}
+
+
+def _count_block(n_shards: int, block: pa.RecordBatch) -> Columns:
+    """The distinct shingles of a block with their numbers of texts, as one row for each shard."""
+    shingles, counts = np.unique(Ragged.of_lists(block["shingles"]).values, return_counts=True)
+    order = np.argsort(shingles % n_shards)
+    shards, sizes = np.unique(shingles % n_shards, return_counts=True)
+    return {
+        "block": np.full(len(shards), block["block"][0].as_py()),
+        "shard": shards,
+        "shingles": Ragged.of_sizes(shingles[order], sizes).to_lists(),
+        "counts": Ragged.of_sizes(counts[order], sizes).to_lists(),
+    }
+
+
+def _total_shard(shard: pa.RecordBatch) -> Columns:
+    """The same rows with the counts of all blocks together, and without the shingles that only one text has."""
+    shingles = Ragged.of_lists(shard["shingles"])
+    codes = pd.factorize(shingles.values)[0]
+    counts = np.bincount(codes, Ragged.of_lists(shard["counts"]).values).astype(np.int64)[codes]
+    return {
+        "block": shard["block"],
+        "shard": shard["shard"],
+        "shingles": shingles.where(counts > 1).to_lists(),
+        "counts": Ragged(counts, shingles.offsets).where(counts > 1).to_lists(),
+    }
+
+
+def _list_prefixes(threshold: float, block: pa.RecordBatch) -> Columns:
+    """The repeated shingles in the prefix of each text, given a block's texts and its totalled counts."""
+    texts, totals = block.filter(block["counts"].is_null()), block.filter(block["counts"].is_valid())
+    sets, shingles, counts = map(Ragged.of_lists, (texts["shingles"], totals["shingles"], totals["counts"]))
+    rarest_first = shingles.values[np.lexsort((shingles.values, counts.values))]
+    places = pd.Index(rarest_first).get_indexer(sets.values)
+    repeated = Ragged(places, sets.offsets).where(places >= 0)
+    owners, positions = repeated.owners, repeated.positions
+    ordered = repeated.values[np.lexsort((repeated.values, owners))]
+
+    share, whole = Fraction(threshold).limit_denominator().as_integer_ratio()
+    # Shingles that only one text has come before all others, and are only counted.
+    in_prefix, in_lead = (
+        positions < (repeated.sizes + 1 - (sets.sizes * part + of - 1) // of)[owners]
+        for part, of in ((share, whole), (2 * share, share + whole))
+    )
+    return {
+        "text_id": texts["text_id"].take(owners[in_prefix]),
+        "shingle": rarest_first[ordered[in_prefix]],
+        "leads": in_lead[in_prefix],
+    }
