@@ -88,13 +88,21 @@ class Arcs:
         ``summarise_hubs`` if ``summarise`` needs all the arcs of a vertex in one task. ``table`` has
         ``n_copies`` rows for a vertex.
         """
+        return self.with_values(table, keys, n_copies).summarise(summarise, summarise_hubs)
+
+    def with_values(self, table: DataFrame, keys: KeyProfile, n_copies: int = 1) -> Self:
+        """These arcs with their neighbours' values in ``table``, partitioned by vertex."""
         neighbors, on = keys.sized(table.withColumnRenamed("vertex_id", "neighbor_id")), [*self.by, "neighbor_id"]
         ordinary = keys.join(self.ordinary, neighbors, on)
         if not (self.partitioned_by_vertex and keys.broadcasts(neighbors)):
             spark, joined = ordinary.sparkSession, replace(keys, n_rows=keys.n_rows * n_copies)
             n_partitions = [joined.n_partitions(spark)] if joined.overfills(spark) else []
             ordinary = ordinary.repartition(*n_partitions, *self.by, "vertex_id")
+        at_hubs = None if self.at_hubs is None else keys.join(self.at_hubs, neighbors, on)
+        return replace(self, ordinary=ordinary, at_hubs=at_hubs, partitioned_by_vertex=True)
+
+    def summarise(self, summarise: Step, summarise_hubs: Step | None = None) -> DataFrame:
+        """The last step of :meth:`gather`, for arcs that have their values."""
         if self.at_hubs is None:
-            return summarise(ordinary)
-        hubs = (summarise_hubs or summarise)(keys.join(self.at_hubs, neighbors, on))
-        return summarise(ordinary).unionByName(hubs)
+            return summarise(self.ordinary)
+        return summarise(self.ordinary).unionByName((summarise_hubs or summarise)(self.at_hubs))

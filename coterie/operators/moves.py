@@ -10,6 +10,7 @@ from coterie.functions.scores import HUB, STANDARD, TRUE_CHANGE, MoveRule
 from coterie.operators.clusterings import with_cluster_size
 from coterie.operators.edges import HUB_DEGREE
 from coterie.operators.graph import Graph
+from coterie.operators.labelled_arcs import LabelledArcs
 from coterie.operators.objective import score_columns
 from coterie.sources.checkpoints import checkpoint
 
@@ -28,11 +29,14 @@ def _links(arcs: DataFrame, vertex_and_cluster: Sequence[str]) -> DataFrame:
     return arcs.groupBy(*vertex_and_cluster).agg(expr("sum(links) AS n_links"), expr("bool_or(links = 0) AS is_own"))
 
 
-def weigh_moves(graph: Graph, clustering: DataFrame, rules: Sequence[MoveRule]) -> DataFrame:
+def weigh_moves(
+    graph: Graph, clustering: DataFrame, rules: Sequence[MoveRule], kept: LabelledArcs | None = None
+) -> DataFrame:
     """Each vertex's standing and its best move under each rule, from one pass over the arcs.
 
     Returns ``(vertex_id, cluster_id, degree, disagreements)`` and, under each rule's name, a struct
     ``(target_id, score, change)`` that is null if no score is negative. Ties go to the smaller label.
+    ``kept`` lets a series of calls share one shuffle of the arcs.
     """
     vertex = [*graph.scope, "vertex_id"]
 
@@ -47,8 +51,9 @@ def weigh_moves(graph: Graph, clustering: DataFrame, rules: Sequence[MoveRule])
             *(expr(f"{_best_target(rule)} AS {rule.name}") for rule in rules),
         )
 
-    sized = with_cluster_size(clustering.select(*vertex, "cluster_id"), graph.scope)
-    return graph.gather(sized, standing).selectExpr(
+    labels = clustering.select(*vertex, "cluster_id")
+    weighed = kept.gather(labels, standing) if kept else graph.gather(with_cluster_size(labels, graph.scope), standing)
+    return weighed.selectExpr(
         *vertex,
         "cluster_id",
         "degree",
@@ -71,7 +76,11 @@ def _move_if_negative(rule: MoveRule) -> str:
 
 
 def propose_moves(
-    graph: Graph, clustering: DataFrame, rule: MoveRule = STANDARD, max_degree: int | None = None
+    graph: Graph,
+    clustering: DataFrame,
+    rule: MoveRule = STANDARD,
+    max_degree: int | None = None,
+    kept: LabelledArcs | None = None,
 ) -> DataFrame:
     """``(vertex_id, cluster_id, target_id, score, vetoed, degree, disagreements)`` for every vertex.
 
@@ -80,7 +89,7 @@ def propose_moves(
     """
     vetoed = "false" if max_degree is None else f"degree > {int(max_degree)}"
     stays = f"{vetoed} OR {rule.name} IS NULL"
-    return weigh_moves(graph, clustering, [rule]).selectExpr(
+    return weigh_moves(graph, clustering, [rule], kept).selectExpr(
         *graph.scope,
         "vertex_id",
         "cluster_id",

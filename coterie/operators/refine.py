@@ -18,6 +18,7 @@ from coterie.operators.clusterings import with_start_cluster
 from coterie.operators.edges import HUB_DEGREE
 from coterie.operators.graph import Graph
 from coterie.operators.joins import lookup, stack, with_group_totals
+from coterie.operators.labelled_arcs import LabelledArcs
 from coterie.operators.moves import PRESENT_COST, apply_moves, propose_moves
 from coterie.operators.objective import cost
 from coterie.operators.packing import first_at_every_resource
@@ -105,9 +106,10 @@ def _move_most(proposals: Checkpoint, sweep: int) -> DataFrame:
     Holding some back breaks up swaps. Every other entrant to the same cluster can cost a mover one unit
     of its gain, so the chance also thins out a crowd, such as a hub's followers, to what the gain bears.
     """
-    crowded = with_group_totals(proposals.frame, ["target_id"], entrants="sum(int(score < 0))")
+    crowded = with_group_totals(proposals.frame.where("score < 0"), ["target_id"], entrants="count(1)")
     moves = f"pmod(xxhash64({sweep}, vertex_id), greatest(1 - score, entrants)) < -score"
-    return crowded.selectExpr("vertex_id", f"IF({moves}, target_id, cluster_id) AS cluster_id")
+    settled = proposals.frame.where("score >= 0").select("vertex_id", "cluster_id")
+    return stack([settled, crowded.selectExpr("vertex_id", f"IF({moves}, target_id, cluster_id) AS cluster_id")])
 
 
 def sweeps(
@@ -149,14 +151,14 @@ def refine_until_converged(
     one with a single move per cluster, which cannot fail. The cost thus keeps falling, and the loop
     ends by itself, or after ``max_sweeps`` accepted sweeps.
     """
-    with graph.cached() as graph:
-        present = _assess(graph, clustering, TRUE_CHANGE)
+    with graph.cached() as graph, LabelledArcs(graph) as kept:
+        present = _assess(graph, clustering, TRUE_CHANGE, kept=kept)
         tried = [_report_start(present)]
         n_accepted = 0
         while present.totals["n_proposed"] > tolerance * present.n_rows and n_accepted != max_sweeps:
             cautious = not tried[-1].accepted
             moved = _move_apart(present.frame) if cautious else _move_most(present, len(tried))
-            candidate = _assess(graph, moved, TRUE_CHANGE)
+            candidate = _assess(graph, moved, TRUE_CHANGE, kept=kept)
             accepted = candidate.totals["cost"] < present.totals["cost"]
             tried.append(_report(len(tried), candidate.totals["cost"], accepted, candidate.frame))
             if accepted:
@@ -166,9 +168,11 @@ def refine_until_converged(
     return Refinement(tried)
 
 
-def _assess(graph: Graph, clustering: DataFrame, rule: MoveRule, max_degree: int | None = None) -> Checkpoint:
+def _assess(
+    graph: Graph, clustering: DataFrame, rule: MoveRule, max_degree: int | None = None, kept: LabelledArcs | None = None
+) -> Checkpoint:
     graph.require_single()
-    proposals = propose_moves(graph, clustering, rule, max_degree).drop("vetoed", "degree")
+    proposals = propose_moves(graph, clustering, rule, max_degree, kept).drop("vetoed", "degree")
     return checkpoint(proposals, cost=PRESENT_COST, n_proposed=N_PROPOSED)
 
 
