@@ -40,22 +40,32 @@ FEATURES = [
 ]
 
 
-def edge_evidence(graph: Graph) -> DataFrame:
+class SavedGraph(NamedTuple):
+    """A graph's edges and degrees, found once for all the evidence that is drawn from them."""
+
+    edges: Checkpoint
+    degrees: Checkpoint
+
+    @classmethod
+    def of(cls, graph: Graph) -> Self:
+        graph.require_single()
+        edges = checkpoint(graph.edges.select("src", "dst"))
+        return cls(edges, checkpoint(graph.with_edges(edges.frame).degrees))
+
+
+def edge_evidence(graph: Graph, saved: SavedGraph | None = None) -> DataFrame:
     """The :func:`pair_evidence` of all edges. Their common neighbours are counted once per triangle, without walks."""
-    graph.require_single()
-    saved = graph.with_edges(checkpoint(graph.edges.select("src", "dst")).frame)
-    return edge_triangle_counts(saved, checkpoint(saved.degrees)).selectExpr("*", "true AS is_edge")
+    edges, degrees = saved or SavedGraph.of(graph)
+    return edge_triangle_counts(graph.with_edges(edges.frame), degrees).selectExpr("*", "true AS is_edge")
 
 
-def pair_evidence(graph: Graph, pairs: DataFrame) -> DataFrame:
+def pair_evidence(graph: Graph, pairs: DataFrame, saved: SavedGraph | None = None) -> DataFrame:
     """``(src, dst, is_edge, n_common, low_degree, high_degree)`` for each distinct oriented pair.
 
     Common neighbours are found by walking out from the end of lower degree and looking for an edge to
     the other end, so a hub's neighbours are only read for a pair of two hubs.
     """
-    graph.require_single()
-    edges = checkpoint(graph.edges.select("src", "dst"))
-    degrees = checkpoint(graph.with_edges(edges.frame).degrees)
+    edges, degrees = saved or SavedGraph.of(graph)
     src_is_low = "coalesce(src_degree, 0) <= coalesce(dst_degree, 0)"
     sized = checkpoint(
         Graph.of(pairs, simple=True)

@@ -33,7 +33,7 @@ def conflict_triple_counts(graph: Graph) -> DataFrame:
     """``(vertex_id, degree, n_triangles, n_conflicts)``: neighbour pairs with and without an edge."""
     graph.require_single()
     degrees = checkpoint(graph.degrees)
-    corners = _triangles(graph, degrees).selectExpr(
+    corners = _triangles(graph, _upward(graph, degrees)).selectExpr(
         "size(tops) AS n_tops", "posexplode(concat(array(low, middle), tops)) AS (corner, vertex_id)"
     ).selectExpr("vertex_id", "IF(corner < 2, n_tops, 1) AS n_triangles")
     return (
@@ -46,22 +46,24 @@ def conflict_triple_counts(graph: Graph) -> DataFrame:
 
 def edge_triangle_counts(graph: Graph, degrees: Checkpoint) -> DataFrame:
     """``(src, dst, n_common, low_degree, high_degree)``: each edge with the number of triangles that it lies in."""
-    sides = _triangles(graph, degrees).selectExpr(
+    upward = checkpoint(_upward(graph, degrees)).frame
+    sides = _triangles(graph, upward).selectExpr(
         """inline(concat(array(struct(low, middle AS high, size(tops) AS n)),
                          transform(tops, top -> struct(low, top AS high, 1 AS n)),
                          transform(tops, top -> struct(middle AS low, top AS high, 1 AS n))))"""
     )
     return (
-        stack([_upward(graph, degrees), sides])
+        stack([upward, sides.where("n > 0")])
         .groupBy(expr("least(low, high) AS src"), expr("greatest(low, high) AS dst"))
         .agg(expr(f"{total('n')} AS n_common"), *(expr(f"max({d}) AS {d}") for d in ("low_degree", "high_degree")))
     )
 
 
-def _triangles(graph: Graph, degrees: Checkpoint) -> DataFrame:
+def _triangles(graph: Graph, upward: DataFrame) -> DataFrame:
     """``(low, middle, tops)``: each triangle once, among the ``tops`` of its two corners of lower degree."""
     in_order = expr("sort_array(collect_list(struct(high_degree, high))).high AS above")
-    lists = checkpoint(_upward(graph, degrees).groupBy("low").agg(in_order))
+    low_ends = KeyProfile.even(upward.sparkSession, graph.ends.n_rows)
+    lists = checkpoint(low_ends.aggregate(upward, [], ["low"], in_order, wide=True))
     joined = graph.ends.join(_later_neighbors(lists.frame), lists.select("low AS middle", "above"), ["middle"])
     return joined.selectExpr("low", "middle", "array_intersect(later, above) AS tops")
 

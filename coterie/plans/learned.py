@@ -5,7 +5,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from coterie.operators.affinity import LearnedAffinity, edge_evidence, learn_affinity, pair_evidence
+from coterie.operators.affinity import LearnedAffinity, SavedGraph, edge_evidence, learn_affinity, pair_evidence
 from coterie.operators.clusterings import complete_clustering, with_cluster_size
 from coterie.operators.graph import Graph
 from coterie.operators.trials import SEEDS
@@ -15,9 +15,9 @@ from coterie.sources.checkpoints import checkpoint
 log = logging.getLogger(__name__)
 
 
-def score_judgements(graph: Graph, judgements: DataFrame) -> LearnedAffinity:
+def score_judgements(graph: Graph, judgements: DataFrame, saved: SavedGraph | None = None) -> LearnedAffinity:
     """Learn from the judged pairs and give every pair in ``judgements``, judged or not, an affinity."""
-    return learn_affinity(checkpoint(pair_evidence(graph, judgements)), judgements)
+    return learn_affinity(checkpoint(pair_evidence(graph, judgements, saved)), judgements)
 
 
 def cluster_by_learned_weights(
@@ -28,9 +28,10 @@ def cluster_by_learned_weights(
     Returns ``(vertex_id, cluster_id, cluster_size)`` for every vertex of the original graph. One that
     loses all its edges is alone.
     """
-    weighted = score_judgements(graph, judgements).model.score(edge_evidence(graph))
+    saved = SavedGraph.of(graph)
+    weighted = score_judgements(graph, judgements, saved).model.score(edge_evidence(graph, saved))
     kept = checkpoint(weighted.where(f"affinity >= {float(min_affinity)}D").select("src", "dst"))
     log.info("kept %d edges", kept.n_rows)
     run = multi_round_cluster(Graph.of(kept), seeds)
-    clustering = checkpoint(complete_clustering(graph, run.clustering))
+    clustering = checkpoint(complete_clustering(graph.with_vertices(saved.degrees), run.clustering))
     return with_cluster_size(clustering.frame)

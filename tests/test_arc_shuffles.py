@@ -4,10 +4,11 @@ from itertools import combinations
 
 import pytest
 
-from coterie.operators import refine
+from coterie.operators import edges, refine, triples
 from coterie.operators.arcs import Arcs
 from coterie.operators.labelled_arcs import LabelledArcs
 from coterie.operators.moves import propose_moves
+from coterie.plans.learned import cluster_by_learned_weights
 from coterie.session import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from tests import brute_force as brute
 from tests.folders import bag
@@ -61,3 +62,11 @@ def test_kept_labels_are_renewed_once_too_many_vertices_have_moved(spark, graph_
             moves = propose_moves(graph, clustering_of(labels), kept=kept).where("score < 0").collect()
             assert {row.vertex_id: (row.score, row.target_id) for row in moves} == brute.proposals(WITH_HUB, labels)
             assert len(arc_joins) == n_joins
+
+
+def test_learned_weights_find_degrees_and_orient_edges_once(spark, graph_of, calls):
+    judgements = spark.range(1, 5).selectExpr("id AS pair_id", "0L AS src", "id AS dst", "1D AS weight")
+    counted, oriented = calls(edges, "degrees"), calls(triples, "_upward")
+    clustering = cluster_by_learned_weights(graph_of(CIRCLES, simple=True), judgements, seeds=[0])
+    assert [row.cluster_size for row in clustering.collect()] == [6] * 120
+    assert (len(counted), len(oriented)) == (1, 1)
