@@ -1,10 +1,13 @@
 """Large graphs move their arcs only where a result depends on it."""
 
+from hashlib import md5
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from coterie.operators import edges, refine, triples
+from coterie.functions.batch_ranking import priorities
+from coterie.operators import edges, refine, trials, triples
 from coterie.operators.arcs import Arcs
 from coterie.operators.labelled_arcs import LabelledArcs
 from coterie.operators.moves import propose_moves
@@ -12,7 +15,7 @@ from coterie.plans.learned import cluster_by_learned_weights
 from coterie.session import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from tests import brute_force as brute
 from tests.folders import bag
-from tests.sessions import settings
+from tests.sessions import AS_IF_HUGE, settings
 
 CIRCLES = [pair for start in range(0, 120, 6) for pair in combinations(range(start, start + 6), 2)]
 WITH_HUB = CIRCLES + [(-1, vertex) for vertex in range(120)]
@@ -70,3 +73,19 @@ def test_learned_weights_find_degrees_and_orient_edges_once(spark, graph_of, cal
     clustering = cluster_by_learned_weights(graph_of(CIRCLES, simple=True), judgements, seeds=[0])
     assert [row.cluster_size for row in clustering.collect()] == [6] * 120
     assert (len(counted), len(oriented)) == (1, 1)
+
+
+def test_priorities_of_a_batch_equal_those_of_md5():
+    seeds, ids = [0, 9, -17, 2**63 - 1], [0, -1, -(2**63), 2**63 - 1, *(10**power for power in range(19))]
+    for seed, found in zip(seeds, priorities(seeds, np.array(ids)), strict=True):
+        assert found.tolist() == [int(md5(f"{seed}:{vertex}".encode()).hexdigest()[:15], 16) for vertex in ids]
+
+
+def test_trials_rank_cached_arcs_where_they_lie(spark, graph_of, arc_joins):
+    rows = [*WITH_HUB, (0, 1), (500, 500), (-(2**63), 2**63 - 1)]
+    small_batches = {**AS_IF_HUGE, "spark.sql.execution.arrow.maxRecordsPerBatch": "5"}
+    with settings(spark, small_batches), graph_of(rows).cached() as graph:
+        labels = trials.run_trials(graph, range(3)).labels
+    expected = [brute.one_round(rows, brute.seeded(seed)) for seed in range(3)]
+    assert bag(labels) == bag([(vertex, *(trial[vertex] for trial in expected)) for vertex in expected[0]])
+    assert not arc_joins
