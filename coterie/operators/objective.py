@@ -124,6 +124,12 @@ def cost(graph: Graph, clustering: DataFrame) -> int:
     return score_columns(graph, clustering).select("disagreements").first()[0]
 
 
+def least_cost(graph: Graph, clustering: DataFrame) -> int:
+    """A lower bound on :func:`cost` from the cluster sizes: the pairs that are missing even if no edge is cut."""
+    (n_pairs,) = cluster_sizes(clustering).selectExpr(total(pair_count("cluster_size"))).first()
+    return n_pairs - graph.size.n_edges
+
+
 def same_cluster_degree(graph: Graph, clustering: DataFrame) -> DataFrame:
     """``(vertex_id, cluster_id, degree, same_degree)``: a vertex's edge ends, and those in its cluster."""
     ends = label_edges(graph, clustering).selectExpr(

@@ -20,7 +20,7 @@ from coterie.operators.graph import Graph
 from coterie.operators.joins import lookup, stack, with_group_totals
 from coterie.operators.labelled_arcs import LabelledArcs
 from coterie.operators.moves import PRESENT_COST, apply_moves, propose_moves
-from coterie.operators.objective import cost
+from coterie.operators.objective import cost, least_cost
 from coterie.operators.packing import first_at_every_resource
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 from coterie.sources.tables import report_table
@@ -131,12 +131,14 @@ def sweeps(
         before = present.totals["cost"]
         if not present.totals["n_proposed"]:
             labels, after = present.frame, before
-        elif number == max_sweeps:
-            labels = move(present.frame)
-            after = cost(graph, labels)
         else:
-            present = _assess(graph, move(present.frame), rule, max_degree)
-            labels, after = present.frame, present.totals["cost"]
+            labels = move(present.frame)
+            # No move follows the last sweep or one that is sure to be rejected, so these are only scored.
+            if number == max_sweeps or least_cost(graph, labels) >= before:
+                after = cost(graph, labels)
+            else:
+                present = _assess(graph, labels, rule, max_degree)
+                labels, after = present.frame, present.totals["cost"]
         yield _report(number, after, after < before, labels)
         if after >= before:
             return

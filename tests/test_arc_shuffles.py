@@ -89,3 +89,13 @@ def test_trials_rank_cached_arcs_where_they_lie(spark, graph_of, arc_joins):
     expected = [brute.one_round(rows, brute.seeded(seed)) for seed in range(3)]
     assert bag(labels) == bag([(vertex, *(trial[vertex] for trial in expected)) for vertex in expected[0]])
     assert not arc_joins
+
+
+@pytest.mark.parametrize("method", [refine.refine, refine.refine_hub])
+def test_a_sweep_that_flocks_to_a_hub_is_scored_without_proposals(graph_of, clustering_of, arc_joins, method):
+    star = [(0, leaf) for leaf in range(1, 40)]
+    start = {vertex: 0 if vertex < 3 and method is refine.refine_hub else vertex for vertex in range(40)}
+    result = method(graph_of(star), clustering_of(start))
+    tried = brute.cost(star, dict(result.sweeps[1].clustering.collect()))
+    assert result.trace().collect() == [(0, brute.cost(star, start), True), (1, tried, False)]
+    assert len(arc_joins) == 1
