@@ -11,6 +11,7 @@ from coterie.operators import edges, refine, trials, triples
 from coterie.operators.arcs import Arcs
 from coterie.operators.labelled_arcs import LabelledArcs
 from coterie.operators.moves import propose_moves
+from coterie.plans.clustering import multi_round_cluster
 from coterie.plans.learned import cluster_by_learned_weights
 from coterie.session import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from tests import brute_force as brute
@@ -99,3 +100,11 @@ def test_a_sweep_that_flocks_to_a_hub_is_scored_without_proposals(graph_of, clus
     tried = brute.cost(star, dict(result.sweeps[1].clustering.collect()))
     assert result.trace().collect() == [(0, brute.cost(star, start), True), (1, tried, False)]
     assert len(arc_joins) == 1
+
+
+def test_the_sweeps_of_the_multi_round_job_share_one_shuffle_of_the_arcs(spark, graph_of, arc_joins):
+    bridged = CIRCLES + [(vertex, vertex + 6) for vertex in range(114) if vertex % 12 < 3]
+    with settings(spark, SMALL_BROADCASTS):
+        run = multi_round_cluster(graph_of(bridged, simple=True), seeds=[0])
+    assert len(run.refinement.sweeps) > 1 and len(arc_joins) == 1
+    assert run.cost == brute.cost(bridged, dict(run.clustering.collect())) < run.trial.cost
