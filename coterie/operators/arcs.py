@@ -32,16 +32,22 @@ class Arcs:
 
     @classmethod
     def of(cls, edges: DataFrame, vertices: DataFrame, keys: KeyProfile, by: Sequence[str]) -> Self:
-        linked = edges.selectExpr(
-            *by,
-            """stack(2, src, dst, IF(src = dst, 2, 1), dst, src, IF(src = dst, 0, 1))
-               AS (vertex_id, neighbor_id, links)""",
-        )
         own = vertices.selectExpr("*", "vertex_id AS neighbor_id", "0 AS links")
-        ordinary, at_hubs = linked.where("links > 0").unionByName(own), None
+
+        def arcs_of(pairs: DataFrame) -> DataFrame:
+            linked = pairs.selectExpr(
+                *by,
+                """stack(2, src, dst, IF(src = dst, 2, 1), dst, src, IF(src = dst, 0, 1))
+                   AS (vertex_id, neighbor_id, links)""",
+            )
+            return linked.where("links > 0").unionByName(own)
+
+        ordinary, at_hubs = arcs_of(edges), None
         if keys.hot():
-            is_hub = keys.hot().contains("vertex_id")
-            ordinary, at_hubs = ordinary.where(~is_hub), ordinary.where(is_hub)
+            is_hub = keys.hot().contains
+            ordinary = ordinary.where(~is_hub("vertex_id"))
+            # A filter on the edges reaches their scan, so the hubs' part does not remove all repeats a second time.
+            at_hubs = arcs_of(edges.where(is_hub("src") | is_hub("dst"))).where(is_hub("vertex_id"))
         if keys.has_room():
             return cls(ordinary.repartition(keys.n_partitions(edges.sparkSession), *by, "vertex_id"), at_hubs, by, True)
         return cls(ordinary, at_hubs, by, False)._map(lambda arcs: keys.partition(arcs, [*by, "neighbor_id"]))

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from coterie import Graph
 from coterie.functions.batch_ranking import priorities
 from coterie.operators import edges, refine, trials, triples
 from coterie.operators.arcs import Arcs
@@ -14,6 +15,7 @@ from coterie.operators.moves import propose_moves
 from coterie.plans.clustering import multi_round_cluster
 from coterie.plans.learned import cluster_by_learned_weights
 from coterie.session import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
+from coterie.sources.checkpoints import checkpoint
 from tests import brute_force as brute
 from tests.folders import bag
 from tests.sessions import AS_IF_HUGE, settings
@@ -108,3 +110,11 @@ def test_the_sweeps_of_the_multi_round_job_share_one_shuffle_of_the_arcs(spark,
         run = multi_round_cluster(graph_of(bridged, simple=True), seeds=[0])
     assert len(run.refinement.sweeps) > 1 and len(arc_joins) == 1
     assert run.cost == brute.cost(bridged, dict(run.clustering.collect())) < run.trial.cost
+
+
+def test_the_arcs_of_hubs_remove_repeats_among_their_own_edges_only(spark, pairs):
+    with settings(spark, AS_IF_HUGE):
+        at_hubs = Graph.of(checkpoint(pairs(WITH_HUB * 2)), simple=True).arcs.at_hubs
+        _, distinct, below = at_hubs._jdf.queryExecution().optimizedPlan().toString().partition("Aggregate")
+        assert distinct and "= -1" in below.partition("LogicalRDD")[0]
+        assert sorted(row.neighbor_id for row in at_hubs.collect()) == list(range(-1, 120))
