@@ -118,3 +118,11 @@ def test_the_arcs_of_hubs_remove_repeats_among_their_own_edges_only(spark, pairs
         _, distinct, below = at_hubs._jdf.queryExecution().optimizedPlan().toString().partition("Aggregate")
         assert distinct and "= -1" in below.partition("LogicalRDD")[0]
         assert sorted(row.neighbor_id for row in at_hubs.collect()) == list(range(-1, 120))
+
+
+def test_the_best_trial_is_found_without_joining_grades_to_the_arcs(spark, graph_of, arc_joins):
+    with settings(spark, AS_IF_HUGE):
+        best = trials.best_of_seeds(graph_of(WITH_HUB))
+    expected = [brute.one_round(WITH_HUB, brute.seeded(seed)) for seed in trials.SEEDS]
+    assert dict(best.clustering.collect()) == min(expected, key=lambda labels: brute.cost(WITH_HUB, labels))
+    assert not arc_joins
