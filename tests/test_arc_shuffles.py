@@ -126,3 +126,11 @@ def test_the_best_trial_is_found_without_joining_grades_to_the_arcs(spark, graph
     expected = [brute.one_round(WITH_HUB, brute.seeded(seed)) for seed in trials.SEEDS]
     assert dict(best.clustering.collect()) == min(expected, key=lambda labels: brute.cost(WITH_HUB, labels))
     assert not arc_joins
+
+
+def test_trials_without_hubs_are_scored_without_joining_grades_to_the_arcs(spark, graph_of, arc_joins):
+    chain = [(vertex, vertex + 1) for vertex in range(200)]
+    with settings(spark, AS_IF_HUGE):
+        costs = dict(trials.seed_scores(graph_of(chain)).select("seed", "disagreements").collect())
+    assert costs == {seed: brute.cost(chain, brute.one_round(chain, brute.seeded(seed))) for seed in trials.SEEDS}
+    assert not arc_joins
