@@ -98,6 +98,9 @@ class Arcs:
 
     def with_values(self, table: DataFrame, keys: KeyProfile, n_copies: int = 1) -> Self:
         """These arcs with their neighbours' values in ``table``, partitioned by vertex."""
+        if not self.partitioned_by_vertex:
+            # A broadcast would save these arcs no shuffle, and every task would hold the whole table.
+            keys = replace(keys, budget=0)
         neighbors, on = keys.sized(table.withColumnRenamed("vertex_id", "neighbor_id")), [*self.by, "neighbor_id"]
         ordinary = keys.join(self.ordinary, neighbors, on)
         if not (self.partitioned_by_vertex and keys.broadcasts(neighbors)):

@@ -11,7 +11,7 @@ from coterie.functions.batch_ranking import priorities
 from coterie.operators import edges, refine, trials, triples
 from coterie.operators.arcs import Arcs
 from coterie.operators.labelled_arcs import LabelledArcs
-from coterie.operators.moves import propose_moves
+from coterie.operators.moves import neighbor_cluster_counts, propose_moves
 from coterie.plans.clustering import multi_round_cluster
 from coterie.plans.learned import cluster_by_learned_weights
 from coterie.session import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
@@ -134,3 +134,12 @@ def test_trials_without_hubs_are_scored_without_joining_grades_to_the_arcs(spark
         costs = dict(trials.seed_scores(graph_of(chain)).select("seed", "disagreements").collect())
     assert costs == {seed: brute.cost(chain, brute.one_round(chain, brute.seeded(seed))) for seed in trials.SEEDS}
     assert not arc_joins
+
+
+def test_arcs_that_are_partitioned_by_neighbor_get_only_their_share_of_the_labels(spark, graph_of, clustering_of):
+    labels = clustering_of({vertex: vertex // 4 for vertex in range(120)})
+    expected = bag(neighbor_cluster_counts(graph_of(CIRCLES), labels))
+    with settings(spark, {BROADCAST_BYTES_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "1"}):
+        links = neighbor_cluster_counts(graph_of(CIRCLES), labels)
+        assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+        assert bag(links) == expected
