@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from coterie.operators import edges as edge_tables
+from coterie.operators.adjacency import Adjacency
 from coterie.operators.arcs import Arcs, Step
-from coterie.operators.joins import KeyProfile
+from coterie.operators.joins import NARROW_TABLE_COLUMNS, KeyProfile
 from coterie.operators.skew import SALT
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 
@@ -25,10 +26,11 @@ class GraphSize(NamedTuple):
 
 
 class ArcCache(NamedTuple):
-    """Persisted arcs, and the size of their graph."""
+    """Persisted arcs, and the size of their graph. Those of a large graph are read from its ``adjacency``."""
 
     arcs: Arcs
     size: GraphSize
+    adjacency: Adjacency | None = None
 
 
 @dataclass(frozen=True)
@@ -135,16 +137,48 @@ class Graph:
     def arcs(self) -> Arcs:
         return self.cache.arcs if self.cache else Arcs.of(self.edges, self.vertices, self.keys, self.by)
 
+    @property
+    def adjacency(self) -> Adjacency | None:
+        """The lists of neighbours, while a large graph is cached and has one vertex table at a time."""
+        return self.cache.adjacency if self.cache and not self.scope else None
+
+    def _outgrows_broadcasts(self, n_columns: int) -> bool:
+        """Whether vertex tables of this width do. An estimate is enough, as it only chooses the layout."""
+        if self.ends.has_room(n_columns):
+            return False
+        if self.known_vertices:
+            return not self.keys.has_room(n_columns)
+        ends = edge_tables.edge_ends(self.ignoring_repeats().edges)
+        (n_vertices,) = ends.selectExpr("approx_count_distinct(vertex_id)").first()
+        return not self.ends.for_table(n_vertices).has_room(n_columns)
+
+    @contextmanager
+    def _cached_as_lists(self) -> Iterator[Self]:
+        # The copies of a hot edge lie in different lists, so they have to be removed beforehand.
+        fold = self.unfolded is not None and not self.ends.hot().copies
+        vertices = self.known_vertices.frame if self.known_vertices else None
+        with Adjacency.of(self.unfolded if fold else self.edges, self.ends, vertices, fold).cached() as adjacency:
+            n_loops = "size(neighbors) - size(array_remove(neighbors, vertex_id))"
+            n_edges = f"coalesce(sum(size(neighbors) + {n_loops}), 0) DIV 2"
+            size, arcs = GraphSize(*adjacency.lists.selectExpr("count_if(is_home)", n_edges).first()), adjacency.arcs
+            own = Checkpoint(adjacency.lists.where("is_home"), size.n_vertices)
+            yield replace(self, edges=arcs.edges.drop(SALT), cache=ArcCache(arcs, size, adjacency)).with_vertices(own)
+
     @contextmanager
-    def cached(self) -> Iterator[Self]:
+    def cached(self, n_columns: int = NARROW_TABLE_COLUMNS) -> Iterator[Self]:
         """Keep the graph partitioned and sorted on the executors for several passes.
 
         A lost partition is rebuilt from the input. Results that outlive the block should be
-        checkpointed inside it. Nested use shares the outer cache.
+        checkpointed inside it. Nested use shares the outer cache. A single graph is kept as lists
+        of neighbours if its vertex tables of ``n_columns`` columns are too large to broadcast.
         """
         if self.cache:
             yield self
             return
+        if not self.scope and dict(self.edges.dtypes)["src"] == "bigint" and self._outgrows_broadcasts(n_columns):
+            with self._cached_as_lists() as graph:
+                yield graph
+            return
         with self.arcs.cached() as arcs:
             size = GraphSize(*arcs.rows.selectExpr("count_if(links = 0)", "coalesce(sum(links), 0) DIV 2").first())
             own = Checkpoint(arcs.rows.where("links = 0"), size.n_vertices)
@@ -165,12 +199,24 @@ class Graph:
     def attach(self, table: DataFrame | Checkpoint, how: str = "inner") -> DataFrame:
         """The edges with both ends' values in a table of this graph's vertices, as ``src_*`` and ``dst_*``."""
         sized = table if isinstance(table, Checkpoint) else self.keys.sized(table)
-        values = [column for column in sized.frame.columns if column not in (*self.scope, "vertex_id")]
-
-        def as_end(end: str) -> Checkpoint:
-            renamed = (f"{column} AS {end}_{column}" for column in values)
-            return sized.select(*self.scope, f"vertex_id AS {end}", *renamed)
-
+        return self.attach_end(self.attach_dst(sized, how), sized, "src", how)
+
+    def attach_dst(self, table: Checkpoint, how: str = "inner") -> DataFrame:
+        """The first half of :meth:`attach`, for which a large cached graph moves no edge."""
+        values = self._as_end(table, "dst")
+        if self.adjacency:
+            lists = self.adjacency.join(values.frame, "dst", how)
+            return lists.selectExpr("explode(neighbors) AS src", *values.frame.columns).where("src <= dst")
         edges = self.cache.arcs.edges if self.cache else self.edges
-        half = self.ends.join(edges, as_end("dst"), [*self.by, "dst"], how).drop(SALT)
-        return self.ends.join(half, as_end("src"), [*self.scope, "src"], how)
+        return self.ends.join(edges, values, [*self.by, "dst"], how).drop(SALT)
+
+    def attach_end(self, rows: DataFrame, table: Checkpoint, end: str, how: str = "inner") -> DataFrame:
+        """Add the values of one ``end`` to rows that stem from :meth:`attach_dst`."""
+        if self.adjacency and not self.ends.broadcasts(table):
+            # With the partitions of the lists, one shuffle of the table serves both ends.
+            rows = self.ends.partition(rows, [end])
+        return self.ends.join(rows, self._as_end(table, end), [*self.scope, end], how)
+
+    def _as_end(self, table: Checkpoint, end: str) -> Checkpoint:
+        values = [column for column in table.frame.columns if column not in (*self.scope, "vertex_id")]
+        return table.select(*self.scope, f"vertex_id AS {end}", *(f"{column} AS {end}_{column}" for column in values))

@@ -58,8 +58,9 @@ def run_trials(graph: Graph, seeds: Iterable[int] = SEEDS, method: Method = "one
         raise ValueError(f"the pivot method must be one of {METHODS}")
     columns = [f"trial_{position}" for position in range(len(seeds))]
     if method == "multi_round":
-        grades = checkpoint(graph.vertices.selectExpr("*", *packed_grades(seeds, "vertex_id")))
-        labels = elect_pivots(graph, grades, columns, seeds=seeds).labels
+        grades = packed_grades(seeds, "vertex_id")
+        order = graph.known_vertices if graph.adjacency else checkpoint(graph.vertices.selectExpr("*", *grades))
+        labels = elect_pivots(graph, order, columns, seeds=seeds).labels
     else:
         labels = first_ranked(graph, seeds, columns, stratified=method == "stratified")
     return Trials(checkpoint(labels).frame, columns, seeds)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from coterie.operators.edges import HUB_DEGREE
-from coterie.operators.graph import Graph, GraphSize
+from coterie.operators.graph import WIDE_TABLE_COLUMNS, Graph, GraphSize
 from coterie.operators.merge import merge_clusters
 from coterie.operators.refine import MAX_SWEEPS, Refinement, refine, refine_hub, refine_until_converged
 from coterie.operators.trials import SEEDS, BestTrial, Method, best_of_seeds
@@ -55,7 +55,7 @@ def multi_round_cluster(graph: Graph, seeds: Iterable[int] = SEEDS, max_sweeps:
     This is the recipe with a guarantee: its expected cost is within three times the best.
     """
     improve = partial(refine_until_converged, tolerance=0, max_sweeps=max_sweeps)
-    with graph.cached() as graph:
+    with graph.cached(WIDE_TABLE_COLUMNS) as graph:
         run = _run("multi_round", graph, seeds, "multi_round", improve)
         with timed("merging"):
             merges = merge_clusters(graph, run.clustering)
