@@ -12,6 +12,7 @@ from pyspark.sql.functions import expr
 from coterie.functions.arithmetic import pair_count, total
 from coterie.functions.ranking import degree_band
 from coterie.operators.clusterings import cluster_sizes, with_cluster_size
+from coterie.operators.cuts import cut_totals
 from coterie.operators.graph import Graph
 from coterie.operators.joins import stack
 from coterie.sources.checkpoints import checkpoint
@@ -97,16 +98,9 @@ def score_columns(graph: Graph, labels: DataFrame, columns: Sequence[str] = ("cl
     where ``position`` is an index into ``columns``.
     """
     scope = graph.scope
-    cut_counts = ", ".join(f"count_if(src_{column} <> dst_{column})" for column in columns)
-    edge_totals = (
-        graph.attach(labels.select(*scope, "vertex_id", *columns))
-        .groupBy(*scope)
-        .agg(expr("count(1) AS n_edges"), expr(f"array({cut_counts}) AS cuts"))
-        .selectExpr(*scope, "n_edges", "posexplode(cuts) AS (position, pos_across)")
-    )
     members = labels.selectExpr(*scope, f"posexplode(array({', '.join(columns)})) AS (position, cluster_id)")
     return (
-        stack([edge_totals, cluster_sizes(members, [*scope, "position"])])
+        stack([cut_totals(graph, labels, columns), cluster_sizes(members, [*scope, "position"])])
         .groupBy(*scope, "position")
         .agg(
             expr("count(cluster_size) AS n_clusters"),

@@ -13,7 +13,7 @@ from pyspark.sql.functions import expr, row_number
 
 from coterie.functions.arithmetic import pick
 from coterie.functions.ranking import packed_grades
-from coterie.operators.graph import Graph
+from coterie.operators.graph import WIDE_TABLE_COLUMNS, Graph
 from coterie.operators.joins import lookup
 from coterie.operators.objective import score_columns
 from coterie.operators.pivot import elect_pivots, first_ranked
@@ -90,7 +90,7 @@ def seed_scores(graph: Graph, seeds: Iterable[int] = SEEDS, method: Method = "on
 def best_of_seeds(graph: Graph, seeds: Iterable[int] = SEEDS, method: Method = "one_round") -> BestTrial:
     """Keep the cheapest trial of a single graph, and the lower seed among equals."""
     graph.require_single()
-    with graph.cached() as graph:
+    with graph.cached(WIDE_TABLE_COLUMNS) as graph:
         trials = run_trials(graph, seeds, method)
         costs = dict(sorted(score_trials(graph, trials).select("seed", "disagreements").collect()))
     best = min(costs, key=costs.get)
