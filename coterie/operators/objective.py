@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from coterie.functions.arithmetic import pair_count, total
+from coterie.functions.batch_sizes import add_members, count_members
+from coterie.functions.parcels import regroup
 from coterie.functions.ranking import degree_band
 from coterie.operators.clusterings import cluster_sizes, with_cluster_size
 from coterie.operators.cuts import cut_totals
 from coterie.operators.graph import Graph
-from coterie.operators.joins import stack
+from coterie.operators.joins import KeyProfile, stack
 from coterie.sources.checkpoints import checkpoint
 
 type Missing = Literal["self", "error"]
@@ -98,9 +100,8 @@ def score_columns(graph: Graph, labels: DataFrame, columns: Sequence[str] = ("cl
     where ``position`` is an index into ``columns``.
     """
     scope = graph.scope
-    members = labels.selectExpr(*scope, f"posexplode(array({', '.join(columns)})) AS (position, cluster_id)")
     return (
-        stack([cut_totals(graph, labels, columns), cluster_sizes(members, [*scope, "position"])])
+        stack([cut_totals(graph, labels, columns), _sizes_by_position(graph, labels, columns)])
         .groupBy(*scope, "position")
         .agg(
             expr("count(cluster_size) AS n_clusters"),
@@ -113,6 +114,21 @@ def score_columns(graph: Graph, labels: DataFrame, columns: Sequence[str] = ("cl
     )
 
 
+def _sizes_by_position(graph: Graph, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(position, cluster_id, cluster_size)``.
+
+    A task of a large graph rarely holds two members of a small cluster, so there is nearly a count for every
+    vertex and column. These are shuffled in parcels.
+    """
+    spark, clusterings = labels.sparkSession, labels.select(*columns)
+    if graph.adjacency and len(columns) > 1 and all(kind == "bigint" for _, kind in clusterings.dtypes):
+        schema = "position INT, cluster_id BIGINT, cluster_size BIGINT"
+        n_tasks = KeyProfile.even(spark, graph.size.n_vertices * len(columns)).n_partitions(spark)
+        return regroup(clusterings, count_members, add_members, schema, n_tasks)
+    members = labels.selectExpr(*graph.scope, f"posexplode(array({', '.join(columns)})) AS (position, cluster_id)")
+    return cluster_sizes(members, [*graph.scope, "position"])
+
+
 def cost(graph: Graph, clustering: DataFrame) -> int:
     """The disagreements of one complete clustering."""
     return score_columns(graph, clustering).select("disagreements").first()[0]
