@@ -1,4 +1,4 @@
-"""Making lists of neighbours, for :func:`coterie.functions.parcels.regroup`."""
+"""Making lists of neighbours, and counting their cut edges, for :func:`coterie.functions.parcels.regroup`."""
 
 import sys
 from collections.abc import Sequence
@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from coterie.functions.parcels import run_starts
+from coterie.functions.parcels import flatten, run_starts
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,3 +40,36 @@ def collect_lists(fold: bool, vertices: np.ndarray, neighbors: np.ndarray, is_ed
     owners = ordered[run_starts(ordered)]
     offsets = np.append(np.searchsorted(vertices[edges], owners), len(edges)).astype(np.int32)
     return owners, pa.ListArray.from_arrays(offsets, neighbors[edges]), np.isin(owners, vertices[is_edge == 0])
+
+
+def labelled_edges(hubs: Sequence[int], lists: pa.Table) -> np.ndarray:
+    """Entries of a vertex, a label and its edges to that label; the vertex's own label comes with none.
+
+    Each edge goes to one end, and to a hub only from another hub, with its repeats combined.
+    """
+    owners, labels, is_home = (lists[column].to_numpy() for column in ("vertex_id", "cluster_id", "is_home"))
+    rows, ends = flatten(lists["neighbors"])
+    from_hub, to_hub = np.isin(owners, hubs)[rows], np.isin(ends, hubs)
+    goes = np.where(from_hub == to_hub, ends <= owners[rows], from_hub)
+    single, combined = goes & ~to_hub, goes & to_hub
+    between_hubs, n_edges = np.unique([ends[combined], labels[rows[combined]]], axis=1, return_counts=True)
+    return np.hstack(
+        [
+            [owners[is_home], labels[is_home], np.zeros(is_home.sum(), np.int64)],
+            [ends[single], labels[rows[single]], np.ones(single.sum(), np.int64)],
+            [*between_hubs, n_edges],
+        ]
+    )
+
+
+def count_cuts(vertices: np.ndarray, labels: np.ndarray, n_edges: np.ndarray) -> Sequence:
+    """The number of edges, and of those whose label is not their vertex's own."""
+    order = pair_order(vertices, labels)
+    vertices, labels, n_edges = vertices[order], labels[order], n_edges[order]
+
+    def n_matches(*keys: np.ndarray) -> int:
+        starts = run_starts(*keys)
+        return int(np.add.reduceat(n_edges, starts) @ np.add.reduceat(n_edges == 0, starts, dtype=np.int64))
+
+    n_all = n_matches(vertices)
+    return [n_all], [n_all - n_matches(vertices, labels)]

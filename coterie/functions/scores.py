@@ -7,24 +7,29 @@ from dataclasses import dataclass
 class MoveRule:
     """A move score, ``target_term + own_term``. The lowest score below zero wins.
 
-    ``target_term`` reads ``n_links`` (the vertex's edges into the target) and ``cluster_size`` (the
+    ``target_term`` weighs ``n_links`` (the vertex's edges into the target) and ``cluster_size`` (the
     target's members). ``own_term`` reads ``own_links`` and ``own_size``, the same for the present
     cluster. As the terms are separate, the best target follows from the first alone, so one
     aggregation per vertex finds it without joining the vertex's own figures to every candidate.
     """
 
     name: str
-    target_term: str
+    size_weight: int
+    link_weight: int
     own_term: str
     own_competes: bool = False
 
+    def target_term(self, prefix: str = "") -> str:
+        """The expression for that term, over columns whose names have got a ``prefix``."""
+        return f"{self.size_weight} * {prefix}cluster_size + {self.link_weight} * {prefix}n_links"
+
 
 # What the move does to the cost if no other vertex moves.
-TRUE_CHANGE = MoveRule("true_change", "cluster_size - 2 * n_links", "2 * own_links - own_size + 1")
+TRUE_CHANGE = MoveRule("true_change", size_weight=1, link_weight=-2, own_term="2 * own_links - own_size + 1")
 
 # One below the true change, so it also takes moves that leave the cost as it is.
-STANDARD = MoveRule("standard", "cluster_size - 2 * n_links", "2 * own_links - own_size")
+STANDARD = MoveRule("standard", size_weight=1, link_weight=-2, own_term="2 * own_links - own_size")
 
 # The score of the follower-graph job. It favours large targets and is no change in cost, so it relies
 # on each sweep being checked as a whole.
-HUB = MoveRule("hub", "2 * n_links - cluster_size", "own_links - own_size", own_competes=True)
+HUB = MoveRule("hub", size_weight=-1, link_weight=2, own_term="own_links - own_size", own_competes=True)

@@ -1,11 +1,16 @@
 """Counting the edges that each of several clusterings cuts. The clusterings are columns of one vertex table."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr, when
 
+from coterie.functions.arithmetic import total
+from coterie.functions.batch_lists import count_cuts, labelled_edges
+from coterie.functions.parcels import regroup
+from coterie.operators.adjacency import Adjacency
 from coterie.operators.edges import edge_ends
 from coterie.operators.graph import Graph
 from coterie.operators.joins import KeyProfile
@@ -28,10 +33,19 @@ def cut_totals(graph: Graph, labels: DataFrame, columns: Sequence[str]) -> DataF
     table = graph.keys.sized(labels.select(*graph.scope, "vertex_id", *columns))
     if graph.adjacency and len(columns) >= MIN_TAGGED_LABELS and _cuts_most_edges(graph, table, columns):
         return _cut_totals_by_tags(graph, table, columns)
+    if graph.adjacency and [kind for _, kind in labels.select(*columns).dtypes] == ["bigint"]:
+        return _cut_totals_in_parcels(graph.adjacency, table.frame.toDF("vertex_id", "cluster_id"))
     cuts = [f"count_if(src_{column} <> dst_{column})" for column in columns]
     return _totals(graph.attach(table), graph.scope, "count(1)", cuts)
 
 
+def _cut_totals_in_parcels(graph: Adjacency, clustering: DataFrame) -> DataFrame:
+    send = partial(labelled_edges, list(graph.keys.hot().shards))
+    n_tasks = graph.keys.n_partitions(clustering.sparkSession)
+    counts = regroup(graph.join(clustering.dropna()), send, count_cuts, "n_edges BIGINT, pos_across BIGINT", n_tasks)
+    return _totals(counts, (), total("n_edges"), [total("pos_across")])
+
+
 def _cuts_most_edges(graph: Graph, table: Checkpoint, columns: Sequence[str]) -> bool:
     """Judged from a sample of the edges, which only chooses how labels travel and never changes a result."""
     sample = checkpoint(graph.edges.sample(SAMPLED_EDGES / max(graph.size.n_edges, SAMPLED_EDGES), seed=0))

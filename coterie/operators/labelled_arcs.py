@@ -5,7 +5,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 
 from coterie.operators.arcs import Arcs, Step
-from coterie.operators.clusterings import cluster_sizes, with_cluster_size
+from coterie.operators.clusterings import cluster_sizes
 from coterie.operators.graph import Graph
 from coterie.sources.checkpoints import Checkpoint, checkpoint
 
@@ -23,12 +23,15 @@ class LabelledArcs(ExitStack):
         self._graph = graph
         self._arcs: Arcs | None = None
 
-    def gather(self, clustering: DataFrame, summarise: Step) -> DataFrame:
-        """:meth:`Graph.gather` of ``cluster_id`` and ``cluster_size``. Save the result before the next call."""
+    def gather(self, clustering: DataFrame, summarise: Step) -> DataFrame | None:
+        """:meth:`Graph.gather` of ``cluster_id`` and ``cluster_size``, or None if kept arcs would save no shuffle.
+
+        Save the result before the next call.
+        """
         graph, keys = self._graph, self._graph.keys
         sizes = None if graph.arcs.partitioned_by_vertex else _sizes_above_one(clustering)
         if sizes is None or not keys.broadcasts(sizes):
-            return graph.gather(with_cluster_size(clustering), summarise)
+            return None
         moved = self._catch_up(clustering)
 
         def summarise_as_of_now(arcs: DataFrame) -> DataFrame:

@@ -1,12 +1,17 @@
 """Moves of single vertices between clusters. Every clustering here lists exactly the graph's vertices."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from coterie.functions.arithmetic import pick, total
+from coterie.functions.batch_moves import labelled_arcs, standings
+from coterie.functions.parcels import regroup
 from coterie.functions.scores import HUB, STANDARD, TRUE_CHANGE, MoveRule
+from coterie.operators.adjacency import Adjacency, list_arcs
+from coterie.operators.arcs import Step
 from coterie.operators.clusterings import with_cluster_size
 from coterie.operators.edges import HUB_DEGREE
 from coterie.operators.graph import Graph
@@ -52,7 +57,11 @@ def weigh_moves(
         )
 
     labels = clustering.select(*vertex, "cluster_id")
-    weighed = kept.gather(labels, standing) if kept else graph.gather(with_cluster_size(labels, graph.scope), standing)
+    weighed = kept.gather(labels, standing) if kept else None
+    if weighed is None:
+        sized = with_cluster_size(labels, graph.scope)
+        in_batches = graph.adjacency and dict(labels.dtypes)["cluster_id"] == "bigint"
+        weighed = _weigh_lists(graph.adjacency, sized, rules, standing) if in_batches else graph.gather(sized, standing)
     return weighed.selectExpr(
         *vertex,
         "cluster_id",
@@ -62,10 +71,34 @@ def weigh_moves(
     )
 
 
+def _weigh_lists(graph: Adjacency, sized: DataFrame, rules: Sequence[MoveRule], standing: Step) -> DataFrame:
+    """The ``standing`` of every vertex of a large graph. Only the arcs of hubs become rows, to be combined at once."""
+    lists, hot = graph.join(sized), graph.keys.hot()
+    own = ["vertex_id", "cluster_id", "own_size", "own_links", "degree"]
+    best = [f"{rule.name}_{figure}" for rule in rules for figure in ("cluster_id", "cluster_size", "n_links")]
+    weighed = regroup(
+        lists,
+        partial(labelled_arcs, list(hot.shards)),
+        partial(standings, [(rule.size_weight, rule.link_weight, rule.own_competes) for rule in rules]),
+        ", ".join(f"{name} BIGINT" for name in own + best),
+        graph.keys.n_partitions(lists.sparkSession),
+    )
+    targets = (f"IF({r.name}_cluster_id IS NULL, NULL, {_target(r, f'{r.name}_')}) AS {r.name}" for r in rules)
+    ordinary = weighed.selectExpr(*own, *targets)
+    if not hot:
+        return ordinary
+    at_hubs = list_arcs(lists, "cluster_id", "cluster_size").where(hot.contains("vertex_id"))
+    return ordinary.unionByName(standing(at_hubs))
+
+
+def _target(rule: MoveRule, prefix: str = "") -> str:
+    term, true_term = rule.target_term(prefix), TRUE_CHANGE.target_term(prefix)
+    return f"struct({term} AS term, {prefix}cluster_id AS cluster_id, {true_term} AS true_term)"
+
+
 def _best_target(rule: MoveRule) -> str:
     competes = "n_links > 0" if rule.own_competes else "NOT is_own"
-    target = f"struct({rule.target_term} AS term, cluster_id, {TRUE_CHANGE.target_term} AS true_term)"
-    return f"min(IF({competes}, {target}, NULL))"
+    return f"min(IF({competes}, {_target(rule)}, NULL))"
 
 
 def _move_if_negative(rule: MoveRule) -> str:
